@@ -1,0 +1,24 @@
+"""Where jobs save their results, and what they call the columns."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vicinal.plans.scratch import scratch_path
+from vicinal.sources.folders import Location
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder, which must be new, or else one in the application's scratch space."""
+    if output is None:
+        return scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    return output
+
+
+def with_point_id(df: DataFrame) -> DataFrame:
+    """Give ``id`` back the name that it has in the points table."""
+    return df.withColumnRenamed("id", "point_id")
+
+
+def as_graph(neighbours: DataFrame, key: str) -> DataFrame:
+    """Name a self-join's two ends ``key`` and ``neighbour_id``."""
+    return neighbours.withColumnsRenamed({"query_id": key, "id": "neighbour_id"})

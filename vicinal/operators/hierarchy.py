@@ -1,0 +1,118 @@
+"""Clusters of any density, chosen by stability as in HDBSCAN (Campello et al., 2013).
+
+That method follows clusters while a radius grows, one merge at a time, which cannot be spread
+over a cluster. Here the radius doubles from level to level instead. At level ``b`` a location
+takes part once it has enough neighbours within the radius, and stands for its whole cell of side
+``2 ** b``, in which everything is within the radius of everything else. The cells of all levels
+form one graph, so a single run of connected components yields the entire hierarchy.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.functions.vectors import Grid
+from vicinal.operators.clusters import location_graph, with_component
+from vicinal.plans.scratch import checkpoint
+from vicinal.plans.skew import lookup
+
+_LEVELS_PER_CHECKPOINT = 4
+
+
+def stable_clusters(places: DataFrame, grid: Grid, k: int, min_size: int) -> DataFrame:
+    """Per clustered location ``z``: ``cluster_id``, its smallest id, and its ``stability``.
+
+    Density is measured by the distance to the k-th nearest location, and a cluster needs
+    ``min_size`` locations. Locations that are in no chosen cluster are noise and get no row.
+    """
+    graph = checkpoint(location_graph(places, k).select("query_id", "src", "dst", "dist_sq"))
+    cores = graph.groupBy(F.col("src").alias("z"), F.col("query_id").alias("id"))
+    cores = checkpoint(cores.agg(F.expr(f"{_level('max(dist_sq)', grid)} AS born")))
+    stages = cores.selectExpr("z", "id", f"explode(sequence(born, {grid.bits})) AS level")
+    stages = stages.withColumn("cell", F.expr(_cell("z", grid)))
+
+    cells = stages.groupBy("cell", "level").agg(F.count("*").alias("size"))
+    cells = checkpoint(with_component(cells, "cell", _cell_links(graph, cores, grid)))
+    winners = _winners(cells, grid, min_size).select("component", "stability")
+    winning_cells = lookup(cells.select("cell", "component"), winners, "component", "cell")
+
+    # Where winners nest, the outermost has outweighed all of those inside it.
+    members = lookup(stages, winning_cells, "cell", "z").groupBy("z", "id")
+    members = checkpoint(
+        members.agg(*(F.max_by(name, "level").alias(name) for name in ("component", "stability")))
+    )
+    names = members.groupBy("component").agg(F.min("id").alias("cluster_id"))
+    return lookup(members, names, "component", "z").select("z", "cluster_id", "stability")
+
+
+def _radius_bits(grid: Grid) -> int:
+    """The radius at level ``b`` is ``2 ** (b + this)``, enough for a cell's diagonal."""
+    return math.ceil(math.log2(grid.dims) / 2)
+
+
+def _level(dist_sq: str, grid: Grid) -> str:
+    """SQL for the first level whose radius reaches a squared distance."""
+    return f"int(greatest((length(bin({dist_sq} - 1)) + 1) DIV 2 - {_radius_bits(grid)}, 0))"
+
+
+def _cell(z: str, grid: Grid) -> str:
+    """SQL for a key's cell at ``level``; a leading one keeps cells of different levels apart."""
+    return f"shiftrightunsigned({z} | shiftleft(1L, {grid.dims * grid.bits}), {grid.dims} * level)"
+
+
+def _cell_links(graph: DataFrame, cores: DataFrame, grid: Grid) -> DataFrame:
+    """Link the cells of two neighbours on every level where both take part and still differ."""
+    edges = graph.join(cores.selectExpr("z AS src", "born AS src_born"), "src").join(
+        cores.selectExpr("z AS dst", "born AS dst_born"), "dst"
+    )
+    spans = edges.selectExpr(
+        "least(src, dst) AS low",
+        "greatest(src, dst) AS high",
+        "greatest(src_born, dst_born) AS first",
+        f"int((length(bin(src ^ dst)) - 1) DIV {grid.dims}) AS last",
+    )
+    levels = spans.where("first <= last").selectExpr("*", "explode(sequence(first, last)) AS level")
+    links = levels.selectExpr(f"{_cell('low', grid)} AS src", f"{_cell('high', grid)} AS dst")
+    return links.distinct()
+
+
+def _winners(cells: DataFrame, grid: Grid, min_size: int) -> DataFrame:
+    """The groups whose ``stability`` is at least the best that the groups inside them reach.
+
+    A group earns its size times the span of 1 / radius that its level covers. With exactly one
+    large enough group inside, it is that cluster living on and inherits its stability.
+    """
+    groups = cells.groupBy("component", "level").agg(F.sum("size").alias("size"))
+    groups = groups.where(F.col("size") >= min_size).withColumn(
+        "cell", F.shiftrightunsigned("component", grid.dims)
+    )
+    tree = groups.join(cells.selectExpr("cell", "component AS parent"), "cell", "left").selectExpr(
+        "component",
+        "parent",
+        "level",
+        f"size / pow(2, level + {_radius_bits(grid) + 1}) AS stability",
+        "0D AS inside",
+    )
+    tree = checkpoint(tree)
+    for level in sorted(tree.agg(F.collect_set("level")).first()[0])[:-1]:
+        reports = tree.selectExpr(
+            f"""stack(2,
+                component, 0, parent, level, stability, 0D, inside, inside,
+                IF(level = {level}, parent, NULL), 1, NULL, NULL, 0D, stability, inside,
+                    greatest(stability, inside)
+            ) AS (component, is_child, parent, level, own, inherited, inside, best)"""
+        )
+        tree = (
+            reports.dropna(subset="component")
+            .groupBy("component")
+            .agg(
+                F.expr("max(parent) AS parent"),
+                F.expr("max(level) AS level"),
+                F.expr("sum(own) + IF(sum(is_child) = 1, sum(inherited), 0) AS stability"),
+                F.expr("IF(sum(is_child) = 1, sum(inside), sum(best)) AS inside"),
+            )
+        )
+        if level % _LEVELS_PER_CHECKPOINT == 0:
+            tree = checkpoint(tree)
+    return tree.where("stability >= inside")

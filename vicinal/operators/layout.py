@@ -1,0 +1,91 @@
+"""A two-dimensional map of wide vectors in which neighbours stay close.
+
+The map starts from the two principal components, which fixes the overall arrangement. Each pass
+then pulls every vector towards its neighbours, by a join along the graph, and pushes crowded
+regions apart. The push comes from a coarse histogram of the map rather than from pairs of points.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vicinal.operators.projection import Projection
+from vicinal.operators.wide_graph import high_recall_graph
+from vicinal.plans.scratch import checkpoint, scratch_table
+from vicinal.plans.skew import lookup
+
+_GRAPH_RECALL = 0.7
+_MESH_CELLS = 64
+_MESH_REACH = 2.0
+_PULL = 0.8
+_PUSH = 0.3
+# A neighbour at twice the squared distance of the nearest few has about 2% of their weight.
+_FALL_OFF = 4.0
+_NEAREST_FEW = 3
+
+
+def layout_2d(points: DataFrame, dims: int, k: int = 8, passes: int = 4) -> DataFrame:
+    """Each point's ``x`` and ``y``, mostly within the unit circle. Equal vectors coincide."""
+    distinct = checkpoint(points.groupBy("vec").agg(F.min("id").alias("id")))
+    graph = high_recall_graph(distinct, k, _GRAPH_RECALL)
+    scale = F.max(F.when(F.col("rank") <= _NEAREST_FEW, F.col("dist_sq")))
+    excess = F.greatest(F.col("dist_sq") / scale.over(Window.partitionBy("query_id")), F.lit(1.0))
+    edges = checkpoint(graph.select("query_id", "id", F.exp(-_FALL_OFF * excess).alias("weight")))
+
+    projection = Projection.fit(distinct, dims, 2)
+    radius = math.sqrt(2 * max(sum(projection.variances), 0)) or 1.0
+    places = checkpoint(
+        projection.transform(distinct).selectExpr(
+            "id", f"projected[0] / {radius}D AS x", f"projected[1] / {radius}D AS y"
+        )
+    )
+    for _ in range(passes):
+        pulled = _pulled(places, edges)
+        places = scratch_table(pulled.select("id", _pushed(places).alias("at")).select("id", "at.*"))
+    mapped = distinct.join(places, "id").drop("id")
+    return lookup(points.select("id", "vec"), mapped, "vec", "id").drop("vec")
+
+
+def _pulled(places: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move each point most of the way to the weighted mean of its neighbours."""
+    means = (
+        lookup(edges, places, "id", "query_id")
+        .groupBy("query_id")
+        .agg(*(F.expr(f"sum(weight * {c}) / sum(weight) AS mean_{c}") for c in "xy"))
+        .withColumnRenamed("query_id", "id")
+    )
+    moved = (f"{c} + {_PULL}D * coalesce(mean_{c} - {c}, 0) AS {c}" for c in "xy")
+    return places.join(means, "id", "left").selectExpr("id", *moved)
+
+
+def _pushed(places: DataFrame) -> Column:
+    """Move ``x`` and ``y`` part of the way to where the map's repulsion points.
+
+    Points repel with a force of 1 / distance. In an evenly filled unit circle the mean force at
+    a position equals that position, so this is the state that the map tends to.
+    """
+    width = 2 * _MESH_REACH / _MESH_CELLS
+    cells = (
+        F.expr(f"least(greatest(round(({c} + {_MESH_REACH}) / {width}), 0), {_MESH_CELLS})")
+        for c in "xy"
+    )
+    density = np.zeros((_MESH_CELLS + 1, _MESH_CELLS + 1))
+    for column, row, count in places.groupBy(*cells).count().collect():
+        density[int(column), int(row)] = count
+    steps = np.fft.fftfreq(2 * len(density), 1 / (2 * len(density))) * width
+    apart = steps[:, None] + 1j * steps
+    force = np.fft.fft2(apart / (np.abs(apart) ** 2 + width**2))
+    field = np.fft.ifft2(np.fft.fft2(density / max(density.sum(), 1), force.shape) * force)
+
+    def push(x: pa.Array, y: pa.Array) -> pa.Array:
+        at = np.array([x.to_numpy(), y.to_numpy()])
+        (across, up), corner = np.modf(np.clip((at + _MESH_REACH) / width, 0, _MESH_CELLS))
+        column, row = corner.astype(int)
+        left, right = (field[c, row] * (1 - up) + field[c, row + 1] * up for c in (column, column + 1))
+        moved = (1 - _PUSH) * (at[0] + 1j * at[1]) + _PUSH * (left * (1 - across) + right * across)
+        return pa.StructArray.from_arrays([moved.real, moved.imag], ["x", "y"])
+
+    return F.arrow_udf(push, "x double, y double")("x", "y")

@@ -1,0 +1,57 @@
+"""Reducing wide vectors to the few directions along which they vary most."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.kernels.batches import matrix, vector_column
+from vicinal.sources.models import Model
+
+
+@dataclass(frozen=True)
+class Projection(Model):
+    """Principal components: the ``mean`` and mutually perpendicular unit ``directions``."""
+
+    mean: list[float]
+    directions: list[list[float]]
+    variances: list[float]
+
+    @classmethod
+    def fit(cls, points: DataFrame, dims: int, n_directions: int) -> "Projection":
+        """Learn from all points in one scan; each task adds one small matrix of products."""
+        first = points.select("vec").first()
+        # Measuring from any one point keeps a large common offset from swamping the variance.
+        origin = np.array(first.vec if first else [0] * dims, float)
+
+        def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((dims + 1, dims + 1))
+            for batch in filter(len, batches):
+                rows = np.column_stack([np.ones(len(batch)), matrix(batch["vec"]) - origin])
+                total += rows.T @ rows
+            yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+        parts = points.select("vec").mapInArrow(add_products, "cell long, product double")
+        products = np.zeros((dims + 1, dims + 1))
+        for cell, total in parts.groupBy("cell").sum("product").collect():
+            products.flat[cell] = total
+        moments = products / max(products[0, 0], 1)
+        mean = moments[0, 1:]
+        variances, directions = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
+        widest = slice(None, -n_directions - 1, -1)
+        return cls(
+            (origin + mean).tolist(), directions.T[widest].tolist(), variances[widest].tolist()
+        )
+
+    def transform(self, df: DataFrame, name: str = "projected") -> DataFrame:
+        """Add each vector's coordinates along the directions, measured from the mean."""
+        mean, directions = np.array(self.mean), np.array(self.directions)
+
+        def project(vectors: pa.Array) -> pa.Array:
+            # Unlike a matrix product, this adds in one order, so equal vectors stay equal.
+            return vector_column(np.einsum("ij,kj->ik", matrix(vectors) - mean, directions))
+
+        return df.withColumn(name, F.arrow_udf(project, "array<double>")("vec"))

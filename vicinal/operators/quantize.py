@@ -1,0 +1,48 @@
+"""Mapping signed or real vectors onto the integer grid that Z-order keys need."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.functions.vectors import Grid, axes, constant_axes
+from vicinal.sources.models import Model
+
+
+@dataclass(frozen=True)
+class Quantizer(Model):
+    """Subtracts each axis's minimum and applies one scale to all, which keeps shapes intact."""
+
+    minima: list[float]
+    extent: float
+    max_coord: int
+
+    @classmethod
+    def fit(cls, points: DataFrame, dims: int, bits: int) -> "Quantizer":
+        """Measure the points, so that their widest axis just fills ``bits`` binary digits."""
+        coords = axes("vec", dims, "double")
+        lows, highs = points.selectExpr(
+            *(
+                f"array({', '.join(f'coalesce({bound}({x}), 0D)' for x in coords)})"
+                for bound in ("min", "max")
+            )
+        ).first()
+        extent = max(high - low for low, high in zip(lows, highs, strict=True))
+        return cls(lows, extent, (1 << bits) - 1)
+
+    @property
+    def grid(self) -> Grid:
+        return Grid(len(self.minima), self.max_coord)
+
+    def transform(self, df: DataFrame, name: str = "grid_vec") -> DataFrame:
+        """Add each vector's grid position. Values beyond the measured range go to the rim."""
+        (extent,) = constant_axes([self.extent or float("inf")])
+        pairs = zip(axes("vec", len(self.minima), "double"), constant_axes(self.minima), strict=True)
+        scaled = (f"floor(({x} - {low}) / {extent} * {self.max_coord}D)" for x, low in pairs)
+        clamped = (F.expr(f"least(greatest({x}, 0), {self.max_coord})") for x in scaled)
+        return df.withColumn(name, F.array(*clamped))
+
+
+def quantize(points: DataFrame, dims: int, bits: int) -> DataFrame:
+    """Add ``grid_vec``, each vector's position on a grid fitted to the table."""
+    return Quantizer.fit(points, dims, bits).transform(points)

@@ -1,0 +1,76 @@
+"""A long neighbour join that is saved batch by batch and can be stopped and taken up again."""
+
+from dataclasses import asdict
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vicinal.operators.curve_index import CurveIndex
+from vicinal.operators.curves import Curves
+from vicinal.sources.folders import Location
+from vicinal.sources.parts import PartTable
+
+
+class ResumableJoin:
+    """The join whose state lies in one folder.
+
+    The first run saves an index of the points and the queries cut into batches. Later runs use
+    those, so all batches see the same input, even if the source tables have changed since.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder = Location(spark, path)
+        self._plan = self._folder / "plan.json"
+        self._answers = PartTable(spark, (self._folder / "neighbours").path)
+
+    def run(
+        self,
+        queries: DataFrame,
+        points: DataFrame,
+        k: int,
+        curves: Curves,
+        n_batches: int,
+        *,
+        include_equal: bool = True,
+        max_batches: int | None = None,
+    ) -> list[int]:
+        """Do the unfinished batches, or up to ``max_batches`` of them, and return their numbers."""
+        settings = {
+            "k": k,
+            "curves": asdict(curves),
+            "n_batches": n_batches,
+            "include_equal": include_equal,
+        }
+        batch_no = F.pmod(F.xxhash64("query_id"), F.lit(n_batches)).alias("batch_no")
+        batched = queries.select("query_id", "vec", batch_no)
+        if not self._plan.exists():
+            name = f"input-{uuid4().hex}"
+            inputs = self._folder / name
+            CurveIndex.build(points, curves, (inputs / "index").path, k, with_entries=False)
+            batched.write.parquet((inputs / "queries").path, partitionBy="batch_no")
+            self._plan.write_json({"settings": settings, "input": name})
+
+        plan = self._plan.read_json()
+        if plan["settings"] != settings:
+            raise ValueError(f"{self._folder.path} holds a join with other settings")
+        inputs = self._folder / plan["input"]
+        index = CurveIndex.open(self._spark, (inputs / "index").path)
+        saved = self._spark.read.schema(batched.schema).parquet((inputs / "queries").path)
+        todo = self.unfinished()[:max_batches]
+        for number in todo:
+            batch = saved.where(F.col("batch_no") == number)
+            self._answers.add(number, index.knn_join(batch, k, include_equal=include_equal))
+        return todo
+
+    def unfinished(self) -> list[int]:
+        """The numbers of the batches that are still to do."""
+        n_batches = self._plan.read_json()["settings"]["n_batches"]
+        return sorted(set(range(n_batches)) - set(self._answers.parts()))
+
+    def neighbours(self) -> DataFrame:
+        """The saved neighbour table, which must be complete."""
+        if missing := self.unfinished():
+            raise RuntimeError(f"Batches {missing} are unfinished; run the join again")
+        return self._answers.read()

@@ -1,0 +1,87 @@
+"""Learning axis weights, for classifying vectors whose axes have very different units."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.functions.vectors import axes, constant_axes
+from vicinal.operators.exact_join import knn_self_join_exact
+from vicinal.operators.predict import votes
+from vicinal.plans.scratch import checkpoint
+from vicinal.sources.models import Model
+
+VOTER_COUNTS = (5, 11)
+# Labels may cover only part of the data. A model that overturns more of the standardised one's
+# calls on the unlabelled rows than this allows is not trusted, however well it scores.
+MIN_AGREEMENT = 0.65
+
+
+@dataclass(frozen=True)
+class AxisWeights(Model):
+    """A factor per axis, and the number of voters that suits it."""
+
+    weights: list[float]
+    k: int
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Multiply ``vec`` by the weights."""
+        coords = axes("vec", len(self.weights), "double")
+        pairs = zip(coords, constant_axes(self.weights), strict=True)
+        return df.withColumn("vec", F.expr(f"array({', '.join(f'{x} * {w}' for x, w in pairs)})"))
+
+
+def learn_axis_weights(points: DataFrame, dims: int, label: str) -> tuple[AxisWeights, DataFrame]:
+    """Pick weights and voters by leave-one-out accuracy; also return every ``predicted`` class.
+
+    Plain standardisation competes with scaling by the spread within classes, which outliers
+    cannot inflate and which stretches the axes that tell classes apart.
+    """
+    points = points.select("id", "vec", label, F.col(label).alias("actual"))
+    candidates = [_by_deviation(points, dims), _by_spread_within_classes(points, dims, label)]
+
+    def predictions(number: int) -> DataFrame:
+        scaled = AxisWeights(candidates[number], max(VOTER_COUNTS)).transform(points)
+        voters = knn_self_join_exact(
+            scaled,
+            max(VOTER_COUNTS),
+            among=F.col(label).isNotNull(),
+            query_cols=["actual"],
+            point_cols=[label],
+        )
+        return votes(voters, label, VOTER_COUNTS, ["actual"]).withColumn("model", F.lit(number))
+
+    tried = checkpoint(predictions(0).union(predictions(1)))
+    plain = tried.where(f"model = 0 AND k = {VOTER_COUNTS[0]}")
+    best = (
+        tried.join(plain.selectExpr("query_id", "predicted AS plain"), "query_id")
+        .groupBy("model", "k")
+        .agg(
+            F.expr("count_if(predicted = actual) AS n_correct"),
+            F.expr("avg(int(predicted = plain)) FILTER (WHERE actual IS NULL) AS agreement"),
+        )
+        .where(f"coalesce(agreement, 1) >= {MIN_AGREEMENT}")
+        .orderBy(F.desc("n_correct"), "model", "k")
+        .first()
+    )
+    model, k = (best.model, best.k) if best else (0, VOTER_COUNTS[0])
+    chosen = tried.where(f"model = {model} AND k = {k}").selectExpr("query_id AS id", "predicted")
+    return AxisWeights(candidates[model], k), points.select("id").join(chosen, "id", "left")
+
+
+def _inverses(spreads: DataFrame) -> list[float]:
+    return [1 / spread if spread and spread > 0 else 0.0 for spread in spreads.first()]
+
+
+def _by_deviation(points: DataFrame, dims: int) -> list[float]:
+    return _inverses(points.selectExpr(*(f"stddev_pop({x})" for x in axes("vec", dims, "double"))))
+
+
+def _by_spread_within_classes(points: DataFrame, dims: int, label: str) -> list[float]:
+    quartiles = (
+        F.expr(f"percentile_approx({x}, array(0.25, 0.75), 1000) AS quartiles{axis}")
+        for axis, x in enumerate(axes("vec", dims, "double"))
+    )
+    classes = points.dropna(subset=label).groupBy(label).agg(F.count("*").alias("n"), *quartiles)
+    spreads = (f"sum(n * (quartiles{a}[1] - quartiles{a}[0])) / sum(n)" for a in range(dims))
+    return _inverses(classes.selectExpr(*spreads))

@@ -1,0 +1,115 @@
+"""Fetching the rows around a place in a sorted table with one equi-join.
+
+Consecutive rows are packed into pages, one array each. A page repeats a margin of the adjoining
+pages' rows, so a probe finds all that it needs in a single joined row.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.functions.vectors import long_array
+from vicinal.plans.ordering import Numbered, place_among
+from vicinal.plans.skew import lookup
+
+MIN_PAGE_ROWS = 128
+SHARD_PAGES = 16_384
+MIN_SHARDS_TO_PRUNE = 64
+MAX_LISTED_SHARDS = 50_000
+
+
+@dataclass(frozen=True)
+class SortedPages:
+    """A table sorted by ``key``, as ``pages`` with page_no, rows, first_key and shard.
+
+    Both ways of probing add ``rows``, the probe's page, and ``slot``, how many of those rows lie
+    before the probe's ``position``. Slice ``rows`` in the very next projection, so that a page
+    is not copied per probe. Up to ``max_broadcast`` probes are broadcast, which spares the
+    pages a shuffle.
+    """
+
+    pages: DataFrame
+    n_rows: int
+    margin: int
+    page_rows: int
+    shard_pages: int
+
+    @classmethod
+    def pack(cls, table: Numbered, payload: Sequence[str], margin: int) -> "SortedPages":
+        """Pack rows that were numbered by ``(key, *payload)``."""
+        size = max(MIN_PAGE_ROWS, 4 * margin)
+        copies = table.rows.selectExpr(
+            "*",
+            f"explode(sequence(greatest(position - {margin}, 0) DIV {size},"
+            f" least(position + {margin}, {table.n_rows - 1}) DIV {size})) AS page_no",
+        )
+        pages = (
+            copies.groupBy("page_no")
+            .agg(F.sort_array(F.collect_list(F.struct("key", *payload))).alias("rows"))
+            .selectExpr(
+                "*",
+                f"rows[IF(page_no = 0, 0, {margin})].key AS first_key",
+                f"page_no DIV {SHARD_PAGES} AS shard",
+            )
+        )
+        return cls(pages, table.n_rows, margin, size, SHARD_PAGES)
+
+    def write(self, path: str) -> None:
+        """Save the pages with one folder per shard, so that a small batch can skip most."""
+        in_order = self.pages.hint("rebalance", "shard").sortWithinPartitions("shard", "page_no")
+        in_order.write.parquet(path, partitionBy="shard")
+
+    def at_positions(self, probes: Numbered, spread_by: str, max_broadcast: int) -> DataFrame:
+        """Fetch pages for probes that know their ``position``, from 0 to ``n_rows``."""
+        page_no = f"greatest(position - 1, 0) DIV {self.page_rows} AS page_no"
+        paged = probes.rows.selectExpr("*", page_no)
+        found = _join(paged, self.pages, spread_by, probes.n_rows <= max_broadcast)
+        return found.selectExpr("*", f"int(position - {self._page_start}) AS slot")
+
+    def at_keys(self, probes: DataFrame, spread_by: str, max_broadcast: int) -> DataFrame:
+        """Fetch pages by ``key``, and add ``position``, the number of rows with a smaller key.
+
+        Only the pages' first keys are sorted with the probes; the table itself is not.
+        """
+        pages, page_no = self.pages, "fence"
+        if shards := self._shards_in_use(probes, spread_by):
+            listed, size = long_array(shards), self.shard_pages
+            pages = pages.where(f"shard IN ({', '.join(map(str, shards))})")
+            page_no = f"{listed}[int(fence DIV {size})] * {size} + fence % {size}"
+        placed = _behind_fences(probes, pages, spread_by)
+        paged = placed.rows.selectExpr(*probes.columns, f"{page_no} AS page_no")
+        return _join(paged, pages, spread_by, placed.n_rows <= max_broadcast).selectExpr(
+            "*",
+            "int(array_position(sort_array(concat(rows.key, array(key))), key)) - 1 AS slot",
+            f"{self._page_start} + slot AS position",
+        )
+
+    @property
+    def _page_start(self) -> str:
+        return f"greatest(page_no * {self.page_rows} - {self.margin}, 0)"
+
+    def _shards_in_use(self, probes: DataFrame, spread_by: str) -> list[int] | None:
+        """The shards that the probes fall into, or None where listing them would not pay."""
+        if self.n_rows < MIN_SHARDS_TO_PRUNE * self.shard_pages * self.page_rows:
+            return None
+        first_pages = self.pages.where(f"page_no = shard * {self.shard_pages}")
+        used = _behind_fences(probes, first_pages, spread_by).rows.select("fence").distinct()
+        shards = sorted(row.fence for row in used.take(MAX_LISTED_SHARDS + 1))
+        return shards if len(shards) <= MAX_LISTED_SHARDS else None
+
+
+def _behind_fences(probes: DataFrame, pages: DataFrame, spread_by: str) -> Numbered:
+    """Add ``fence``: which of the given pages is the last to start below the key, or else 0."""
+    fences = pages.selectExpr("first_key AS key")
+    fences = probes.limit(0).unionByName(fences, allowMissingColumns=True)
+    _, placed = place_among(fences, probes, "key", spread_by)
+    return placed._replace(rows=placed.rows.selectExpr("*", "greatest(position - 1, 0) AS fence"))
+
+
+def _join(probes: DataFrame, pages: DataFrame, spread_by: str, few: bool) -> DataFrame:
+    pages = pages.select("page_no", "rows")
+    if few:
+        return pages.join(F.broadcast(probes), "page_no")
+    return lookup(probes, pages.hint("merge"), "page_no", spread_by)
