@@ -17,7 +17,8 @@ K = 4
 def knn_join_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every query's four true nearest points."""
     tables = Tables(spark, sf_dir)
-    return with_point_id(exact_join.knn_join_exact(tables.queries(), tables.points(), K))
+    neighbours = exact_join.knn_join_exact(tables.queries(), tables.points(), K)
+    return with_point_id(neighbours).withColumn("distance", F.sqrt("dist_sq"))
 
 
 def knn_self_join_exact(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
