@@ -1,10 +1,16 @@
-"""Running SQL in DuckDB and comparing tables."""
+"""Building small tables, running SQL in DuckDB and comparing results."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from random import Random
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from vicinal.plans.sizing import small_table
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -29,3 +35,41 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             assert actual[name].null_count == expected[name].null_count, name
             np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
+
+
+def frame(spark: SparkSession, vectors: dict, key: str = "id", dtype: str = "long") -> DataFrame:
+    """A table of ``key`` and ``vec`` from a dictionary of vectors."""
+    return small_table(spark, vectors.items(), f"{key} long, vec array<{dtype}>")
+
+
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples."""
+    return sorted(map(tuple, df.select(*columns or df.columns).collect()))
+
+
+def as_vectors(df: DataFrame) -> dict:
+    return {row.id: tuple(row.vec) for row in df.select("id", "vec").collect()}
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def lumpy_vectors(n: int, seed: int, dims: int = 3, top: int = 1000) -> dict:
+    """Vectors with gaps in their ids: a third on one spot, clusters with ties, strays, corners."""
+    random = Random(seed)
+    centres = [[Random(c * dims + a).randint(0, top) for a in range(dims)] for c in range(5)]
+
+    def draw() -> tuple[int, ...]:
+        kind = random.random()
+        if kind < 0.33:
+            return tuple(centres[0])
+        if kind < 0.40:
+            return tuple(random.randint(0, top) for _ in range(dims))
+        if kind < 0.43:
+            return (random.choice([0, top]),) * dims
+        return tuple(min(max(x + random.randint(-6, 6), 0), top) for x in random.choice(centres))
+
+    return {key - 2**40: draw() for key in random.sample(range(2**41), n)}

@@ -1 +1,171 @@
 """Nearest-neighbour search, joins and analysis on Spark DataFrames."""
+
+from vicinal.functions.vectors import Grid
+from vicinal.operators.audit import audit_sample, recall_at_k, recall_by_rounds
+from vicinal.operators.cells import (
+    block_directory,
+    cell_pyramid,
+    occupied_cells,
+    range_splits,
+    with_block_no,
+)
+from vicinal.operators.centres import (
+    LearnedCells,
+    farthest_point_centres,
+    refine_anchors,
+    two_nearest_anchors,
+)
+from vicinal.operators.changes import NeighbourTable, apply_changes, as_changes, latest_changes
+from vicinal.operators.clusters import (
+    density_clusters,
+    mutual_components,
+    mutual_edges,
+    spanning_forest,
+)
+from vicinal.operators.components import connected_components, minimum_spanning_forest
+from vicinal.operators.curve_index import CurveIndex
+from vicinal.operators.curve_join import (
+    WindowSearch,
+    knn_join,
+    knn_join_until_stable,
+    knn_self_join,
+    nearest_candidates,
+    pool_candidates,
+    side_counts,
+)
+from vicinal.operators.curves import Curves, random_shifts, shifted_copies, with_z_value, z_sort
+from vicinal.operators.exact_join import (
+    closest_pairs,
+    knn_join_exact,
+    knn_join_few,
+    knn_join_own_k,
+    knn_self_join_exact,
+    nearest_other_class,
+)
+from vicinal.operators.hierarchy import stable_clusters
+from vicinal.operators.layout import layout_2d
+from vicinal.operators.live_index import LiveIndex
+from vicinal.operators.points import (
+    fetch_rows,
+    locations,
+    measure_grid,
+    profile_points,
+    spread_to_points,
+    to_points,
+    with_distance,
+    with_row_id,
+)
+from vicinal.operators.predict import choose_k, knn_classify, knn_impute, knn_regress
+from vicinal.operators.projection import Projection
+from vicinal.operators.quantize import Quantizer, quantize
+from vicinal.operators.range_join import (
+    CellPyramid,
+    box_counts,
+    near_counts,
+    pairs_within,
+    radius_counts,
+    radius_join,
+)
+from vicinal.operators.resumable import ResumableJoin
+from vicinal.operators.scaling import AxisWeights, learn_axis_weights
+from vicinal.operators.search import knn_exact, knn_search, merge_candidates, z_candidates
+from vicinal.operators.spreading import spread_labels
+from vicinal.operators.statistics import (
+    coverage,
+    distance_outliers,
+    kth_distance_quantiles,
+    local_outlier_factor,
+    novelty_scores,
+    reverse_neighbour_counts,
+)
+from vicinal.operators.wide_graph import high_recall_graph, refined_curve_graph
+from vicinal.session import get_session
+from vicinal.sources.text import read_vector_files, write_neighbours
+
+__all__ = [
+    "AxisWeights",
+    "CellPyramid",
+    "CurveIndex",
+    "Curves",
+    "Grid",
+    "LearnedCells",
+    "LiveIndex",
+    "NeighbourTable",
+    "Projection",
+    "Quantizer",
+    "ResumableJoin",
+    "WindowSearch",
+    "apply_changes",
+    "as_changes",
+    "audit_sample",
+    "block_directory",
+    "box_counts",
+    "cell_pyramid",
+    "choose_k",
+    "closest_pairs",
+    "connected_components",
+    "coverage",
+    "density_clusters",
+    "distance_outliers",
+    "farthest_point_centres",
+    "fetch_rows",
+    "get_session",
+    "high_recall_graph",
+    "knn_classify",
+    "knn_exact",
+    "knn_impute",
+    "knn_join",
+    "knn_join_exact",
+    "knn_join_few",
+    "knn_join_own_k",
+    "knn_join_until_stable",
+    "knn_regress",
+    "knn_search",
+    "knn_self_join",
+    "knn_self_join_exact",
+    "kth_distance_quantiles",
+    "latest_changes",
+    "layout_2d",
+    "learn_axis_weights",
+    "local_outlier_factor",
+    "locations",
+    "measure_grid",
+    "merge_candidates",
+    "minimum_spanning_forest",
+    "mutual_components",
+    "mutual_edges",
+    "near_counts",
+    "nearest_candidates",
+    "nearest_other_class",
+    "novelty_scores",
+    "occupied_cells",
+    "pairs_within",
+    "pool_candidates",
+    "profile_points",
+    "quantize",
+    "radius_counts",
+    "radius_join",
+    "random_shifts",
+    "range_splits",
+    "read_vector_files",
+    "recall_at_k",
+    "recall_by_rounds",
+    "refine_anchors",
+    "refined_curve_graph",
+    "reverse_neighbour_counts",
+    "shifted_copies",
+    "side_counts",
+    "spanning_forest",
+    "spread_labels",
+    "spread_to_points",
+    "stable_clusters",
+    "to_points",
+    "two_nearest_anchors",
+    "with_block_no",
+    "with_distance",
+    "with_row_id",
+    "with_z_value",
+    "write_neighbours",
+    "z_candidates",
+    "z_sort",
+]

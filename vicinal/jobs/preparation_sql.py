@@ -56,5 +56,6 @@ SELECT cell_bits, {sql.z_value([f"x{axis} >> cell_bits" for axis in range(3)])}
 FROM {sql.POINTS}, (VALUES (0), (4), (8), (12), (16)) levels(cell_bits) GROUP BY ALL"""
 
 EXACT_OCCUPIED_CELLS = f"""
-SELECT cell_bits, count(DISTINCT (x0 >> cell_bits, x1 >> cell_bits, x2 >> cell_bits)) AS n_cells
+SELECT cell_bits::INT AS cell_bits,
+       count(DISTINCT (x0 >> cell_bits, x1 >> cell_bits, x2 >> cell_bits)) AS n_cells
 FROM {sql.POINTS}, range(20) levels(cell_bits) GROUP BY ALL"""

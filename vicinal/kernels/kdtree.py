@@ -11,7 +11,7 @@ from vicinal.kernels.matches import Matches, Points, Queries, distances
 
 LEAF_ROWS = 12
 _QUERIES_AT_ONCE = 4096
-_MAX_PAIRS = 4_000_000
+MAX_PAIRS = 4_000_000
 _CROWDED_NODES = 12
 
 
@@ -108,7 +108,7 @@ class KdTree:
         while pending:
             rows = pending.pop()
             width = min(2 * queries.k[rows].max(), len(self.order))
-            fits = len(rows) <= max(min(_QUERIES_AT_ONCE, _MAX_PAIRS // width), 1)
+            fits = len(rows) <= max(min(_QUERIES_AT_ONCE, MAX_PAIRS // width), 1)
             result = work(queries.take(rows), leaf.take(rows)) if fits else None
             if result is None:
                 pending += np.array_split(rows, 2)
@@ -134,7 +134,7 @@ class KdTree:
             dist_sq = distances(queries, query, self.points, point, equal)
             return Matches(query, point, dist_sq).within(np.minimum(bound, queries.limit))
 
-        budget = _MAX_PAIRS if len(queries) > 1 else np.inf
+        budget = MAX_PAIRS if len(queries) > 1 else np.inf
         timed = self.points.latest > queries.times.min()
         bound, guessed = self._guess(queries, leaf, equal)
         witnesses, leaves = [guessed], []

@@ -166,10 +166,11 @@ def needed_copies(points: Points, k: int) -> np.ndarray:
     if points.times.min() == points.times.max():
         needed[order[place_in_run(run) < k]] = True
         return needed
-    # In time order, peel off k times over the copies that have the smallest id so far.
+    # In time order, each turn finds the smallest row so far and hands on what it displaces, so
+    # turn k finds the k-th smallest. Later runs get lower values, which restarts the minimum.
+    value = rest = order - run * len(points)
     for _ in range(min(k, np.bincount(run).max())):
-        falling = order - run * len(points)
-        record = falling == np.minimum.accumulate(falling)
-        needed[order[record]] = True
-        order, run = order[~record], run[~record]
+        smallest = np.minimum.accumulate(rest)
+        rest = np.maximum(rest, np.r_[len(points), smallest[:-1]])
+    needed[order[value <= smallest]] = True
     return needed

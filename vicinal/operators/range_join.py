@@ -23,7 +23,7 @@ from vicinal.plans.skew import lookup
 MAX_BROADCAST_PROBES = 200_000
 
 _CHILD_KEY_BITS = 12
-_SHAPES_PER_SALT = 10_000
+_TYPICAL_CHILDREN = 10
 
 
 class CellPyramid:
@@ -160,7 +160,7 @@ def _descend(
         if n_probes <= MAX_BROADCAST_PROBES:
             pairs = children.join(F.broadcast(probes), "cell")
         else:
-            pairs = lookup(probes, children, "cell", "query_id", rows_per_salt=_SHAPES_PER_SALT)
+            pairs = lookup(probes, children, "cell", "query_id", fan_out=_TYPICAL_CHILDREN)
         if level == step:
             settled.append(pairs.where(touches))
             break

@@ -14,7 +14,7 @@ def lookup(
     key: str,
     spread_by: str,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
@@ -22,7 +22,9 @@ def lookup(
     key's rows are dealt out by the hash of ``spread_by`` over as many salts as they need, and
     the table's rows for that key are copied to each. Only the list of hot keys is broadcast. A
     key that misses the list joins unsalted and holds about one in ``MAX_HOT_KEYS`` rows at most.
+    A ``fan_out`` above 1 says that a row matches many, and makes salts that much smaller.
     """
+    rows_per_salt = max(ROWS_PER_SALT // fan_out, 1)
     fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)
     hot_keys = (
         rows.select(key)

@@ -35,7 +35,7 @@ _QUERY_SAMPLE_SHARE = 8
 _MATCHES_PER_SEARCH = 8
 _ROUTED_AT_ONCE = 25_000
 _SMALL_TASK_ROWS = 100_000
-_MANY_TILES = 64
+MANY_TILES = 64
 
 Placement = Callable[[pa.Table], tuple[pa.Table, np.ndarray]]
 Report = Callable[[pa.Table, pa.Table, Matches], pa.Table]
@@ -98,7 +98,7 @@ class Tiling:
             tile_rows=sampled / point_share,
             n_queries=n_queries,
             query_sample=drawn.filter(pc.invert(drawn["_is_point"])),
-            loose=n_tiles > _MANY_TILES and sampled.mean() < TIGHT_SAMPLE_ROWS * mean_k,
+            loose=n_tiles > MANY_TILES and sampled.mean() < TIGHT_SAMPLE_ROWS * mean_k,
         )
 
     def search(
