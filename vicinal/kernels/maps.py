@@ -1,0 +1,72 @@
+"""Forces that arrange points on a flat map."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from vicinal.kernels.dense import nearest_centres
+
+MESH_CELLS = 64
+MESH_REACH = 2.0
+MESH_WIDTH = 2 * MESH_REACH / MESH_CELLS
+
+_PATCH_ROWS = 384
+_STEPS = 60
+_FIRST_STEP = 4.0
+_MOMENTUM = 0.7
+_GENTLE_FORCE = 0.05
+_REPULSION = 0.1
+_ROOM_PER_POINT = 3.0
+_WEIGHT_PER_RANK = 0.82
+
+
+def repulsion_field(counts: np.ndarray) -> np.ndarray:
+    """At each mesh node, as ``x + iy``, the mean push of points that repel with 1 / distance."""
+    steps = np.fft.fftfreq(2 * len(counts), 1 / (2 * len(counts))) * MESH_WIDTH
+    apart = steps[:, None] + 1j * steps
+    force = np.fft.fft2(apart / (np.abs(apart) ** 2 + MESH_WIDTH**2))
+    return np.fft.ifft2(np.fft.fft2(counts / max(counts.sum(), 1), force.shape) * force)
+
+
+def field_at(field: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The field between its mesh nodes."""
+    (across, up), corner = np.modf(np.clip((places.T + MESH_REACH) / MESH_WIDTH, 0, MESH_CELLS))
+    column, row = corner.astype(int)
+    left, right = (field[c, row] * (1 - up) + field[c, row + 1] * up for c in (column, column + 1))
+    force = left * (1 - across) + right * across
+    return np.column_stack([force.real, force.imag])
+
+
+def patches(z: np.ndarray) -> Iterator[slice]:
+    """Cut sorted Z-order keys into small runs, always at the wall of the largest cell."""
+    pending = [(0, len(z))]
+    while pending:
+        start, stop = pending.pop()
+        if stop - start <= _PATCH_ROWS:
+            yield slice(start, stop)
+            continue
+        walls = z[start : stop - 1] ^ z[start + 1 : stop]
+        cut = start + 1 + walls.argmax() if walls.any() else (start + stop) // 2
+        pending += [(start, cut), (cut, stop)]
+
+
+def unfold(vectors: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
+    """Rearrange a patch of distinct vectors on the spot: neighbours attract, all others repel."""
+    n_rows, k = len(vectors), min(k, len(vectors) - 1)
+    centre, radius = places.mean(axis=0), np.sqrt(places.var(axis=0).sum())
+    if k < 2 or radius == 0:
+        return places
+    neighbours = nearest_centres(vectors, vectors, k + 1).point.reshape(n_rows, -1)[:, 1:]
+    weights, pull = _WEIGHT_PER_RANK ** np.arange(k), np.zeros((n_rows, n_rows), np.float32)
+    np.put_along_axis(pull, neighbours, weights / weights.sum(), axis=1)
+    pull = (pull + pull.T) / 2
+
+    zoom = _ROOM_PER_POINT * np.sqrt(n_rows) / radius
+    nudge = np.random.default_rng(0).normal(0, 0.01, places.shape)
+    at, speed = ((places - centre) * zoom + nudge).astype(np.float32), 0.0
+    for step in np.linspace(_FIRST_STEP, 0, _STEPS, endpoint=False).tolist():
+        closeness = 1 / (1 + np.square(at[:, :1] - at[:, 0]) + np.square(at[:, 1:] - at[:, 1]))
+        force = (pull - _REPULSION * closeness) * closeness
+        speed = _MOMENTUM * speed + force @ at - force.sum(axis=1, keepdims=True) * at
+        at += step * speed / (np.linalg.norm(speed, axis=1, keepdims=True) + _GENTLE_FORCE)
+    return centre + at / zoom

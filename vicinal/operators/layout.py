@@ -1,33 +1,40 @@
 """A two-dimensional map of wide vectors in which neighbours stay close.
 
-The map starts from the two principal components, which fixes the overall arrangement. Each pass
-then pulls every vector towards its neighbours, by a join along the graph, and pushes crowded
-regions apart. The push comes from a coarse histogram of the map rather than from pairs of points.
+The map starts from the two principal components, which fix the overall arrangement. Each pass
+then pulls every vector towards its neighbours, by a join along the graph, and spreads crowded
+regions, by a force that comes from a coarse histogram rather than from pairs of points. That
+gathers neighbours into small patches of the map, which tasks finally unfold one by one.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vicinal.functions.zorder import z_key
+from vicinal.kernels import maps
+from vicinal.kernels.batches import chunks, matrix, vector_column, with_column
 from vicinal.operators.projection import Projection
+from vicinal.operators.quantize import Quantizer
 from vicinal.operators.wide_graph import high_recall_graph
-from vicinal.plans.scratch import checkpoint, scratch_table
+from vicinal.plans.ordering import sort_globally
+from vicinal.plans.scratch import checkpoint
+from vicinal.plans.sizing import partition_count
 from vicinal.plans.skew import lookup
 
 _GRAPH_RECALL = 0.7
-_MESH_CELLS = 64
-_MESH_REACH = 2.0
-_PULL = 0.8
+_PULL = 0.9
 _PUSH = 0.3
 # A neighbour at twice the squared distance of the nearest few has about 2% of their weight.
 _FALL_OFF = 4.0
 _NEAREST_FEW = 3
+_UNFOLDED_AT_ONCE = 50_000
 
 
-def layout_2d(points: DataFrame, dims: int, k: int = 8, passes: int = 4) -> DataFrame:
+def layout_2d(points: DataFrame, dims: int, k: int = 8, passes: int = 2) -> DataFrame:
     """Each point's ``x`` and ``y``, mostly within the unit circle. Equal vectors coincide."""
     distinct = checkpoint(points.groupBy("vec").agg(F.min("id").alias("id")))
     graph = high_recall_graph(distinct, k, _GRAPH_RECALL)
@@ -37,55 +44,61 @@ def layout_2d(points: DataFrame, dims: int, k: int = 8, passes: int = 4) -> Data
 
     projection = Projection.fit(distinct, dims, 2)
     radius = math.sqrt(2 * max(sum(projection.variances), 0)) or 1.0
-    places = checkpoint(
-        projection.transform(distinct).selectExpr(
-            "id", f"projected[0] / {radius}D AS x", f"projected[1] / {radius}D AS y"
-        )
-    )
+    start = f"array(projected[0] / {radius}D, projected[1] / {radius}D) AS place"
+    places = checkpoint(projection.transform(distinct).selectExpr("id", start))
     for _ in range(passes):
-        pulled = _pulled(places, edges)
-        places = scratch_table(pulled.select("id", _pushed(places).alias("at")).select("id", "at.*"))
-    mapped = distinct.join(places, "id").drop("id")
-    return lookup(points.select("id", "vec"), mapped, "vec", "id").drop("vec")
+        places = checkpoint(_pushed(_pulled(places, edges), crowd=places))
+    mapped = _unfolded(checkpoint(distinct.join(places, "id")), k)
+    return lookup(points.select("id", "vec"), mapped, "vec", "id").selectExpr(
+        "id", "place[0] AS x", "place[1] AS y"
+    )
 
 
 def _pulled(places: DataFrame, edges: DataFrame) -> DataFrame:
     """Move each point most of the way to the weighted mean of its neighbours."""
     means = (
         lookup(edges, places, "id", "query_id")
-        .groupBy("query_id")
-        .agg(*(F.expr(f"sum(weight * {c}) / sum(weight) AS mean_{c}") for c in "xy"))
-        .withColumnRenamed("query_id", "id")
+        .groupBy(F.col("query_id").alias("id"))
+        .agg(*(F.expr(f"sum(weight * place[{a}]) / sum(weight) AS mean{a}") for a in (0, 1)))
     )
-    moved = (f"{c} + {_PULL}D * coalesce(mean_{c} - {c}, 0) AS {c}" for c in "xy")
-    return places.join(means, "id", "left").selectExpr("id", *moved)
+    moved = ", ".join(f"place[{a}] + {_PULL}D * coalesce(mean{a} - place[{a}], 0)" for a in (0, 1))
+    return places.join(means, "id", "left").selectExpr("id", f"array({moved}) AS place")
+
 
+def _mesh(n_cells: int, offset: float = 0.0) -> Quantizer:
+    return Quantizer([-maps.MESH_REACH - offset] * 2, 2 * maps.MESH_REACH, n_cells)
 
-def _pushed(places: DataFrame) -> Column:
-    """Move ``x`` and ``y`` part of the way to where the map's repulsion points.
 
-    Points repel with a force of 1 / distance. In an evenly filled unit circle the mean force at
-    a position equals that position, so this is the state that the map tends to.
+def _pushed(places: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Move each point part of the way to where the crowd's repulsion points.
+
+    In an evenly filled unit circle, the repulsion at a position equals that position, so this is
+    the state that the map tends to.
     """
-    width = 2 * _MESH_REACH / _MESH_CELLS
-    cells = (
-        F.expr(f"least(greatest(round(({c} + {_MESH_REACH}) / {width}), 0), {_MESH_CELLS})")
-        for c in "xy"
-    )
-    density = np.zeros((_MESH_CELLS + 1, _MESH_CELLS + 1))
-    for column, row, count in places.groupBy(*cells).count().collect():
-        density[int(column), int(row)] = count
-    steps = np.fft.fftfreq(2 * len(density), 1 / (2 * len(density))) * width
-    apart = steps[:, None] + 1j * steps
-    force = np.fft.fft2(apart / (np.abs(apart) ** 2 + width**2))
-    field = np.fft.ifft2(np.fft.fft2(density / max(density.sum(), 1), force.shape) * force)
-
-    def push(x: pa.Array, y: pa.Array) -> pa.Array:
-        at = np.array([x.to_numpy(), y.to_numpy()])
-        (across, up), corner = np.modf(np.clip((at + _MESH_REACH) / width, 0, _MESH_CELLS))
-        column, row = corner.astype(int)
-        left, right = (field[c, row] * (1 - up) + field[c, row + 1] * up for c in (column, column + 1))
-        moved = (1 - _PUSH) * (at[0] + 1j * at[1]) + _PUSH * (left * (1 - across) + right * across)
-        return pa.StructArray.from_arrays([moved.real, moved.imag], ["x", "y"])
-
-    return F.arrow_udf(push, "x double, y double")("x", "y")
+    nodes = _mesh(maps.MESH_CELLS, maps.MESH_WIDTH / 2).transform(crowd, "place", "node")
+    counts = np.zeros((maps.MESH_CELLS + 1, maps.MESH_CELLS + 1))
+    for node, count in nodes.groupBy("node").count().collect():
+        counts[tuple(node)] = count
+    field = maps.repulsion_field(counts)
+
+    def push(column: pa.Array) -> pa.Array:
+        at = matrix(column)
+        return vector_column((1 - _PUSH) * at + _PUSH * maps.field_at(field, at))
+
+    return places.withColumn("place", F.arrow_udf(push, "array<double>")("place"))
+
+
+def _unfolded(placed: DataFrame, k: int) -> DataFrame:
+    """Give the points of each patch, which the passes have bunched up, room and order."""
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _UNFOLDED_AT_ONCE):
+            vectors, at = matrix(chunk["vec"]), matrix(chunk["place"]).copy()
+            for patch in maps.patches(chunk["z"].to_numpy()):
+                at[patch] = maps.unfold(vectors[patch], at[patch], k)
+            yield from with_column(chunk.select(["vec"]), "place", vector_column(at)).to_batches()
+
+    fine = _mesh(2**31 - 1)
+    keyed = fine.transform(placed, "place", "z").withColumn("z", z_key("z", fine.grid))
+    ordered = sort_globally(keyed, ["z", "id"], partition_count(placed))
+    return ordered.mapInArrow(unfold, placed.select("vec", "place").schema.toNullable())

@@ -34,10 +34,10 @@ class Quantizer(Model):
     def grid(self) -> Grid:
         return Grid(len(self.minima), self.max_coord)
 
-    def transform(self, df: DataFrame, name: str = "grid_vec") -> DataFrame:
+    def transform(self, df: DataFrame, vec: str = "vec", name: str = "grid_vec") -> DataFrame:
         """Add each vector's grid position. Values beyond the measured range go to the rim."""
         (extent,) = constant_axes([self.extent or float("inf")])
-        pairs = zip(axes("vec", len(self.minima), "double"), constant_axes(self.minima), strict=True)
+        pairs = zip(axes(vec, len(self.minima), "double"), constant_axes(self.minima), strict=True)
         scaled = (f"floor(({x} - {low}) / {extent} * {self.max_coord}D)" for x, low in pairs)
         clamped = (F.expr(f"least(greatest({x}, 0), {self.max_coord})") for x in scaled)
         return df.withColumn(name, F.array(*clamped))
