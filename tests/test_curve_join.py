@@ -13,8 +13,9 @@ from vicinal import (
     random_shifts,
     recall_at_k,
 )
-from vicinal.operators import curve_join
-from vicinal.plans import pages, skew
+from vicinal.functions import steps
+from vicinal.operators import curve_index
+from vicinal.plans import sections, tasks
 from vicinal.plans.sizing import small_table
 
 
@@ -23,13 +24,13 @@ def curves(dims=3, rounds=3):
 
 
 @pytest.fixture
-def like_a_large_table(monkeypatch, many_partitions):
-    """Small pages and shards, no broadcast of probes, and salting from a few rows on."""
-    monkeypatch.setattr(curve_join, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(pages, "MIN_PAGE_ROWS", 1)
-    monkeypatch.setattr(pages, "SHARD_PAGES", 3)
-    monkeypatch.setattr(pages, "MIN_SHARDS_TO_PRUNE", 2)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+def like_a_large_table(monkeypatch):
+    """Many sections, a thin sample, and copies of the sections that draw many queries."""
+    monkeypatch.setattr(sections, "MIN_SECTION_ROWS", 1)
+    monkeypatch.setattr(sections, "WANTED_OVERLAP_RATIO", 8)
+    monkeypatch.setattr(sections, "MIN_MARK_SPACING", 4)
+    monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", 300)
+    monkeypatch.setattr(curve_index, "MAX_LISTED_PROBES", 200)
 
 
 @pytest.mark.parametrize("dims", [3, 10])
@@ -43,6 +44,20 @@ def test_windows_match_their_definition(spark, like_a_large_table, dims, include
     )
 
 
+@pytest.mark.parametrize("dims", [3, 10])
+def test_a_table_too_large_to_sample_is_cut_by_positions(
+    spark, like_a_large_table, monkeypatch, dims
+):
+    monkeypatch.setattr(sections, "MAX_MARK_BYTES", 2000)
+    monkeypatch.setattr(steps, "MAX_INLINE_CUTS", 2)
+    points, queries = lumpy_vectors(400, 1, dims), lumpy_vectors(120, 2, dims)
+    asked, known = frame(spark, queries, "query_id"), frame(spark, points)
+    found = knn_join(asked, known, 3, curves(dims), include_equal=False)
+    assert rows(found) == brute_force.curve_neighbours(
+        queries, points, 3, curves(dims).shifts, include_equal=False
+    )
+
+
 @pytest.mark.parametrize("n_points", [1, 5, 300])
 def test_a_point_takes_no_place_in_its_own_window(spark, like_a_large_table, n_points):
     points = lumpy_vectors(n_points, 3)
@@ -52,25 +67,26 @@ def test_a_point_takes_no_place_in_its_own_window(spark, like_a_large_table, n_p
 
 @pytest.mark.parametrize("dims", [3, 10])
 def test_a_saved_index_answers_like_a_fresh_join(spark, like_a_large_table, tmp_path, dims):
-    points, folder = lumpy_vectors(400, 4, dims), str(tmp_path / "index")
-    CurveIndex.build(frame(spark, points), curves(dims), folder, max_k=3)
+    points, folder = lumpy_vectors(2000, 4, dims), str(tmp_path / "index")
+    CurveIndex.build(frame(spark, points), curves(dims), folder)
     index = CurveIndex.open(spark, folder)
-    for n_queries, k, include_equal in (2, 3, False), (90, 2, True):
+    for n_queries, k, include_equal in (2, 3, False), (60, 1, False), (90, 20, True):
         queries = lumpy_vectors(n_queries, 5, dims)
         found = index.knn_join(frame(spark, queries, "query_id"), k, include_equal=include_equal)
         assert rows(found) == brute_force.curve_neighbours(
             queries, points, k, index.curves.shifts, include_equal=include_equal
         )
-    with pytest.raises(ValueError, match="max_k"):
-        index.knn_join(frame(spark, queries, "query_id"), 4)
     with pytest.raises(FileExistsError):
         CurveIndex.build(frame(spark, points), curves(dims), folder)
 
 
 @pytest.mark.parametrize("n_rounds", [1, 5])
 def test_queries_stop_when_their_answer_holds(spark, n_rounds):
-    points, queries, shifts = lumpy_vectors(400, 6), lumpy_vectors(80, 7), random_shifts(3, n_rounds)
-    answers = [brute_force.curve_neighbours(queries, points, 2, shifts[: r + 1]) for r in range(n_rounds)]
+    points, queries = lumpy_vectors(400, 6), lumpy_vectors(80, 7)
+    shifts = random_shifts(3, n_rounds)
+    answers = [
+        brute_force.curve_neighbours(queries, points, 2, shifts[: r + 1]) for r in range(n_rounds)
+    ]
     expected = []
     for q in sorted(queries):
         own = [[row for row in answer if row[0] == q] for answer in answers]
@@ -84,15 +100,23 @@ def test_zero_neighbours(spark):
     assert knn_self_join(frame(spark, lumpy_vectors(20, 8)), 0, curves()).count() == 0
 
 
-def test_the_join_needs_neither_python_nor_all_pairs(spark):
-    vectors = lumpy_vectors(50, 9)
+def test_the_join_shuffles_each_side_once_and_the_shortlists_once(spark, like_a_large_table):
+    vectors = lumpy_vectors(500, 9)
     plan = plan_of(knn_join(frame(spark, vectors, "query_id"), frame(spark, vectors), 2, curves()))
-    for unwanted in "Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition":
+    assert plan.count(") Exchange") == 3
+    for unwanted in "BatchEvalPython", "Cartesian", "NestedLoop", "SinglePartition":
         assert unwanted not in plan
 
 
+def test_a_small_batch_pushes_its_key_ranges_into_the_scan(spark, like_a_large_table, tmp_path):
+    index = CurveIndex.build(frame(spark, lumpy_vectors(900, 4)), curves(), f"{tmp_path}/index")
+    plan = plan_of(index.knn_join(frame(spark, {1: (500, 500, 500)}, "query_id"), 1))
+    assert "Or(LessThanOrEqual(key," in plan
+
+
 def test_recall_keeps_queries_without_any_hit(spark):
     schema = "query_id long, id long, dist_sq long"
     exact = small_table(spark, [(1, 1, 1), (1, 2, 4), (2, 1, 0), (3, 1, 1)], schema)
     found = small_table(spark, [(1, 1, 1), (1, 3, 16), (2, 9, 0)], schema)
-    assert rows(recall_at_k(found, exact)) == [(1, 1, 0.5, 2.0), (2, 0, 0.0, 1.0), (3, 0, 0.0, None)]
+    expected = [(1, 1, 0.5, 2.0), (2, 0, 0.0, 1.0), (3, 0, 0.0, None)]
+    assert rows(recall_at_k(found, exact)) == expected

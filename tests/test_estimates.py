@@ -37,7 +37,8 @@ def hit_rate(both, key):
 
 
 def test_occupied_cells(beside):
-    both = beside(preparation.occupied_cells_estimate, preparation_sql.EXACT_OCCUPIED_CELLS, "cell_bits")
+    sql = preparation_sql.EXACT_OCCUPIED_CELLS
+    both = beside(preparation.occupied_cells_estimate, sql, "cell_bits")
     assert ((both.n_cells - both.n_cells_true).abs() <= 0.05 * both.n_cells_true).all()
 
 
@@ -59,7 +60,8 @@ def test_recall_of_wide_curves_from_a_sample(beside, monkeypatch):
 
 def test_target_recall(beside):
     sql = exact_joins_sql.TEN_TRUE_NEIGHBOURS
-    assert hit_rate(beside(exact_joins.knn_join_target_recall, sql, "query_id", "rank"), "query_id") >= 0.95
+    both = beside(exact_joins.knn_join_target_recall, sql, "query_id", "rank")
+    assert hit_rate(both, "query_id") >= 0.95
 
 
 def test_distance_factor(beside):
@@ -69,5 +71,6 @@ def test_distance_factor(beside):
 
 
 def test_descriptor_graph_recall(beside):
-    both = beside(graphs.descriptor_knn_graph, graphs_sql.TRUE_DESCRIPTOR_GRAPH, "descriptor_id", "rank")
+    sql = graphs_sql.TRUE_DESCRIPTOR_GRAPH
+    both = beside(graphs.descriptor_knn_graph, sql, "descriptor_id", "rank")
     assert hit_rate(both, "descriptor_id") >= 0.9

@@ -18,7 +18,7 @@ from vicinal import (
 )
 from vicinal.kernels.layouts import BoxLayout, PivotLayout
 from vicinal.operators import exact_join
-from vicinal.plans import tiling
+from vicinal.plans import tasks, tiling
 from vicinal.plans.sizing import small_table
 
 POINTS = lumpy_vectors(1200, seed=1)
@@ -30,7 +30,7 @@ def like_a_large_table(monkeypatch):
     """A thin sample, many tiles, a tightening pass, and tiles that need slices and copies."""
     monkeypatch.setattr(tiling, "SAMPLE_ROWS_PER_TILE", 16)
     monkeypatch.setattr(tiling, "MANY_TILES", 4)
-    monkeypatch.setattr(tiling, "MAX_MATCHES_PER_TASK", 1500)
+    monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", 1500)
     for layout in BoxLayout, PivotLayout:
         monkeypatch.setattr(layout, "max_tiles", 10)
         monkeypatch.setattr(layout, "max_tile_rows", 70)
@@ -68,9 +68,12 @@ def test_graph_of_real_vectors(spark, monkeypatch, dims, longest_list):
 def test_each_query_has_its_own_unlimited_k(spark):
     wanted = {q: Random(q).choice([None, -1, 0, 1, 7, 7, 60]) for q in QUERIES}
     wanted[min(QUERIES)] = 2**31 - 1
-    found = knn_join_own_k(tagged(spark, QUERIES, "query_id", wanted, "int"), frame(spark, POINTS), "tag")
+    queries = tagged(spark, QUERIES, "query_id", wanted, "int")
+    found = knn_join_own_k(queries, frame(spark, POINTS), "tag")
     assert rows(found) == sorted(
-        row for q, k in wanted.items() for row in brute_force.ranked(q, QUERIES[q], POINTS, POINTS, k or 0)
+        row
+        for q, k in wanted.items()
+        for row in brute_force.ranked(q, QUERIES[q], POINTS, POINTS, k or 0)
     )
 
 
@@ -93,7 +96,8 @@ def test_later_points_are_invisible(spark, smaller_ids_come_later):
     time = {i: moment(i) for i in [*POINTS, *QUERIES]}
     queries = tagged(spark, QUERIES, "query_id", time, "timestamp")
     points = tagged(spark, POINTS, "id", time, "timestamp")
-    assert rows(knn_join_exact(queries, points, 3, as_of=("tag", "tag"))) == brute_force.true_neighbours(
+    found = knn_join_exact(queries, points, 3, as_of=("tag", "tag"))
+    assert rows(found) == brute_force.true_neighbours(
         QUERIES, POINTS, 3, lambda q, p: time[q] and time[p] and time[p] <= time[q]
     )
 

@@ -41,14 +41,16 @@ def saved_column(folder, name):
 
 
 def saved_lines(folder):
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()]
+    files = sorted(folder.glob("part-*"))
+    return [line for file in files for line in file.read_text().splitlines()]
 
 
 def test_bad_lines_are_quarantined_unchanged(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/b.txt").write_text("\n".join([*BAD_LINES, *GOOD_LINES]), "utf-8")
     (tmp_path / "in/a_.txt").write_text("Vector(12, 0, 7)\n")
-    points, bad = programs.import_vector_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", grid=GRID)
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    points, bad = programs.import_vector_files(spark, *folders, grid=GRID)
     assert rows(points, "id", "vec") == list(enumerate([[12, 0, 7], *GOOD_LINES.values()]))
     assert rows(bad) == [("b.txt", number, line) for number, line in enumerate(BAD_LINES)]
 
@@ -67,7 +69,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_an_existing_output_folder_is_left_alone(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
-        programs.search_to_text(frame(spark, {1: (1, 2, 3)}), (1, 1, 1), 1, 2, str(tmp_path), grid=GRID)
+        programs.search_to_text(frame(spark, {}), (1, 1, 1), 1, 2, str(tmp_path), grid=GRID)
     assert [file.name for file in tmp_path.iterdir()] == ["precious.txt"]
 
 
@@ -101,7 +103,8 @@ def test_the_command_line_from_text_to_answers(spark, tmp_path, capsys):
         main(command.replace("~", str(tmp_path)).split())
 
     (tmp_path / "text").mkdir()
-    (tmp_path / "text/a.txt").write_text("Vector(9, 9)\nVector(1, 5)\noops\nVector(2, 3)\nVector(1, 4)\n")
+    lines = ["Vector(9, 9)", "Vector(1, 5)", BAD_LINES[-1], "Vector(2, 3)", "Vector(1, 4)"]
+    (tmp_path / "text/a.txt").write_text("\n".join(lines))
     run("search-files ~/text --query 1,5 -k 2 --output ~/from-text")
     run("import-files ~/text --dims 2 --output ~/loaded")
     run("validate ~/loaded/points --dims 2 --max-coord 5 --output ~/checked")
@@ -114,7 +117,8 @@ def test_the_command_line_from_text_to_answers(spark, tmp_path, capsys):
     run("join ~/queries ~/loaded/points --dims 2 -k 1 --output ~/joined")
     run("build-index ~/loaded/points --dims 2 --output ~/index")
     run("search-index ~/queries ~/index -k 1 --output ~/answers")
-    assert saved_column(tmp_path / "joined", "id") == saved_column(tmp_path / "answers", "id") == [0]
+    for folder in "joined", "answers":
+        assert saved_column(tmp_path / folder, "id") == [0]
 
     run("jobs")
     assert "knn_join_exact" in capsys.readouterr().out

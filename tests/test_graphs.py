@@ -57,7 +57,7 @@ def test_components_of_a_graph_that_needs_many_passes(spark, monkeypatch):
 
 def test_forest_of_a_graph_that_needs_many_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 250)
-    weighted = [(hash(frozenset(edge)) % 7, min(edge), max(edge), *edge) for edge in awkward_edges()]
+    weighted = [(hash(frozenset(edge)) % 7, *sorted(edge), *edge) for edge in awkward_edges()]
     table = small_table(spark, weighted, "weight long, a long, b long, src long, dst long")
     groups = Groups()
     expected = [edge[:3] for edge in sorted(weighted) if groups.join(*edge[3:])]
@@ -144,7 +144,8 @@ def refine_by_definition(vectors, k, passes):
     order = sorted(vectors, key=lambda i: (brute_force.z_value(vectors[i]), i))
     pools = {i: set(order[max(at - k, 0) : at + k + 1]) for at, i in enumerate(order)}
     for _ in range(passes + 1):
-        lists = [r for i in order for r in brute_force.ranked(i, vectors[i], vectors, pools[i] - {i}, k)]
+        best = (brute_force.ranked(i, vectors[i], vectors, pools[i] - {i}, k) for i in order)
+        lists = [row for own in best for row in own]
         linked = defaultdict(set)
         for q, _, i, _ in lists:
             linked[q].add(i)

@@ -55,7 +55,8 @@ def test_the_projection_keeps_the_most_variance(spark, data_dir, tmp_path):
     descriptors = as_vectors(Tables(spark, data_dir).descriptors())
     vectors = np.array([descriptors[i] for i in sorted(descriptors)], float)
     output = str(tmp_path / "model")
-    found = np.array([row[1:] for row in rows(learning.learned_projection(spark, data_dir, output))])
+    projected = learning.learned_projection(spark, data_dir, output)
+    found = np.array([row[1:] for row in rows(projected)])
     directions = np.array(Projection.load(spark, output).directions)
     np.testing.assert_allclose(directions @ directions.T, np.eye(3), atol=1e-9)
     np.testing.assert_allclose(found, (vectors - vectors.mean(0)) @ directions.T, atol=1e-7)
@@ -106,8 +107,11 @@ def test_learned_weights_hold_up_against_standardising(spark, data_dir, tmp_path
     vectors, label = as_vectors(table), dict(table.select("id", "class_no").collect())
     deviations = np.std(list(vectors.values()), axis=0)
     scaled = {i: (vector / deviations).tolist() for i, vector in vectors.items()}
-    voters = brute_force.true_neighbours(scaled, scaled, 5, lambda q, p: q != p and label[p] is not None)
-    plain = {i: brute_force.most_frequent(label[p] for q, _, p, _ in voters if q == i) for i in label}
+    labelled = {i: vector for i, vector in scaled.items() if label[i] is not None}
+    voters = brute_force.true_neighbours(scaled, labelled, 5, lambda q, p: q != p)
+    plain = {
+        i: brute_force.most_frequent(label[p] for q, _, p, _ in voters if q == i) for i in label
+    }
     found = dict(rows(learning.knn_classify_learned_scale(spark, data_dir, output)))
     assert sum(found[i] == label[i] for i in label) >= sum(plain[i] == label[i] for i in label)
     assert np.mean([found[i] == plain[i] for i in label if label[i] is None]) >= 0.6

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import dist_sq
 from tests.support import frame, lumpy_vectors, rows
-from vicinal import CellPyramid, Grid, box_counts, locations, pairs_within, radius_counts, radius_join
+from vicinal import (
+    CellPyramid,
+    Grid,
+    box_counts,
+    locations,
+    pairs_within,
+    radius_counts,
+    radius_join,
+)
 from vicinal.operators import range_join
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
@@ -60,7 +68,8 @@ def test_boxes_of_every_shape(spark):
     expected = []
     for b, low, high in boxes:
         inside = [i for i, v in points.items() if all(low[a] <= v[a] <= high[a] for a in range(3))]
-        expected.append((b, len(inside), len({points[i] for i in inside}), min(inside, default=None)))
+        n_vectors = len({points[i] for i in inside})
+        expected.append((b, len(inside), n_vectors, min(inside, default=None)))
     table = small_table(spark, boxes, "query_id long, low_vec array<long>, high_vec array<long>")
     assert rows(box_counts(table, pyramid(spark, points, 3))) == sorted(expected)
 

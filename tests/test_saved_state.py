@@ -16,21 +16,25 @@ CURVES = Curves(Grid(3, 1000), random_shifts(3, 2))
 def changes(spark, *values):
     """Changes from tuples of id, day, change_id and vector."""
     dated = [(i, datetime(2025, 3, day, tzinfo=UTC), *rest) for i, day, *rest in values]
-    return small_table(spark, dated, "id long, changed_at timestamp, change_id long, vec array<long>")
+    schema = "id long, changed_at timestamp, change_id long, vec array<long>"
+    return small_table(spark, dated, schema)
 
 
 @pytest.mark.parametrize("max_pending", [0, 9])
 def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, max_pending):
     start = frame(spark, {1: (0, 0, 1), 2: (0, 0, 2), 3: (0, 0, 3)})
     index = LiveIndex.create(start, CURVES, str(tmp_path / "index"))
-    newer = changes(spark, (1, 5, 10, None), (2, 5, 11, (9, 9, 9)), (2, 5, 12, (0, 1, 2)), (8, 5, 13, None))
+    moves = [(2, 5, 11, (9, 9, 9)), (2, 5, 12, (0, 1, 2))]
+    newer = changes(spark, (1, 5, 10, None), *moves, (8, 5, 13, None))
+    older = changes(spark, (1, 4, 20, (5, 5, 5)), (2, 4, 21, None), (4, 1, 22, (0, 0, 0)))
     index.merge(newer, max_pending)
-    index.merge(changes(spark, (1, 4, 20, (5, 5, 5)), (2, 4, 21, None), (4, 1, 22, (0, 0, 0))), max_pending)
+    index.merge(older, max_pending)
     files = set(tmp_path.rglob("*"))
     index.merge(newer, max_pending)
     assert set(tmp_path.rglob("*")) == files
     saved = LiveIndex(spark, str(tmp_path / "index")).read()
-    assert rows(saved.where("round_no = 0"), "id", "z", "change_id") == [(2, 10, 12), (3, 9, None), (4, 0, 22)]
+    expected = [(2, 10, 12), (3, 9, None), (4, 0, 22)]
+    assert rows(saved.where("round_no = 0"), "id", "z", "change_id") == expected
     assert saved.count() == 6
 
 
@@ -38,7 +42,8 @@ def test_a_refresh_rewrites_only_the_answers_that_changed(spark, tmp_path):
     points, queries = lumpy_vectors(300, 1), lumpy_vectors(60, 2)
     before = brute_force.true_neighbours(queries, points, 3)
     gone, moved = before[0][2], before[-1][2]
-    later = {i: v for i, v in points.items() if i != gone} | {moved: (1, 1, 1), 7: queries[before[30][0]]}
+    later = points | {moved: (1, 1, 1), 7: queries[before[30][0]]}
+    del later[gone]
     after = brute_force.true_neighbours(queries, later, 3)
 
     table, asked = NeighbourTable(spark, str(tmp_path), 3), frame(spark, queries, "query_id")
@@ -47,7 +52,8 @@ def test_a_refresh_rewrites_only_the_answers_that_changed(spark, tmp_path):
     assert table.refresh(asked, frame(spark, points), batch) == 1
     assert rows(table.read().drop("since")) == after
     rewritten = spark.read.parquet(f"{tmp_path}/data/part_no=1")
-    assert {q for (q,) in rows(rewritten, "query_id")} == {row[0] for row in set(before) ^ set(after)}
+    changed = {row[:1] for row in set(before) ^ set(after)}
+    assert set(rows(rewritten, "query_id")) == changed
 
 
 def test_a_join_resumes_after_a_crash(spark, tmp_path, monkeypatch):

@@ -25,7 +25,8 @@ def march(day, hour=0):
 
 
 FIRST_REQUESTS = [(1, (12, 0), march(9, 5)), (2, (900, 900), march(9, 5)), (3, None, march(9))]
-LATER_REQUESTS = [*FIRST_REQUESTS, (4, (70, 5), march(1)), (5, (70, 6), None), (6, (0, 0), march(9, 5))]
+NEW_REQUESTS = [(4, (70, 5), march(1)), (5, (70, 6), None), (6, (0, 0), march(9, 5))]
+LATER_REQUESTS = FIRST_REQUESTS + NEW_REQUESTS
 REQUESTS = [[(*row, march(10)) for row in batch] for batch in (FIRST_REQUESTS * 2, LATER_REQUESTS)]
 
 
@@ -59,7 +60,7 @@ def changes_in(feed):
     return as_changes(feed.withColumnRenamed("point_id", "id"), GRID)
 
 
-def test_each_request_is_answered_once_despite_a_crash(spark, deliver, output, tmp_path, monkeypatch):
+def test_requests_are_answered_once_despite_a_crash(spark, deliver, output, tmp_path, monkeypatch):
     index = CurveIndex.build(frame(spark, POINTS), CURVES, f"{tmp_path}/index")
     add = PartTable.add
 
@@ -81,7 +82,11 @@ def test_each_request_is_answered_once_despite_a_crash(spark, deliver, output, t
 
 def test_a_point_at_exactly_the_radius_prevents_an_alert(spark, deliver, output):
     pyramid = CellPyramid(locations(frame(spark, POINTS), GRID), GRID, keep=True)
-    deliver("query_feed", REQUESTS, lambda feed: requests.alert_on_far_requests(feed, pyramid, 5, output))
+
+    def start(feed):
+        return requests.alert_on_far_requests(feed, pyramid, 5, output)
+
+    deliver("query_feed", REQUESTS, start)
     assert rows(PartTable(spark, output).read(), "query_id") == [(2,), (5,), (6,)]
 
 
@@ -120,7 +125,8 @@ def test_a_late_point_updates_its_old_windows(spark, deliver, output):
         return point_id, (x, 0), None, None, None, time, None
 
     def start(feed):
-        valid, origin = valid_rows(feed, "point_id", grid=GRID), frame(spark, {0: (0, 0)}, "query_id")
+        valid = valid_rows(feed, "point_id", grid=GRID)
+        origin = frame(spark, {0: (0, 0)}, "query_id")
         return points.track_sliding_windows(valid, origin, 1, "seen_at", 2, output)
 
     first = [seen(1, 5, march(3, 23)), seen(2, 9, march(4)), seen(3, 0, None)]

@@ -35,7 +35,9 @@ def test_known_keys(spark, vector, z):
 @pytest.mark.parametrize(("dims", "bits"), [(2, 31), (3, 21), (3, 22), (9, 7), (8, 8), (33, 9)])
 def test_keys_of_any_width_sort_like_their_numbers(spark, many_partitions, dims, bits):
     random, top = Random(dims), 2**bits - 1
-    points = {i: [random.choice([0, top, random.randint(0, top)]) for _ in range(dims)] for i in range(60)}
+    points = {
+        i: [random.choice([0, top, random.randint(0, top)]) for _ in range(dims)] for i in range(60)
+    }
     found = sorted(z_sort(frame(spark, points), Grid(dims, top)).collect(), key=lambda r: r.z_pos)
     numbers = [(r.z if isinstance(r.z, int) else int.from_bytes(r.z), r.id) for r in found]
     assert numbers == sorted((brute_force.z_value(v), i) for i, v in points.items())
@@ -54,7 +56,8 @@ def test_status_names_the_first_fault(spark):
         ("too_large", [10, 0]),
     ]
     grid, table = Grid(2, 9), small_table(spark, faults, "expected string, vec array<long>")
-    for expected, status, valid in table.select("expected", grid.status(), grid.contains()).collect():
+    checked = table.select("expected", grid.status(), grid.contains())
+    for expected, status, valid in checked.collect():
         assert (status, valid) == (expected, expected == "ok")
 
 

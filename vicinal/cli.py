@@ -53,7 +53,6 @@ _ARGUMENTS = {
     "--result": {"help": "folder to create for the result; without it, some rows are shown"},
     "--query": {"required": True, "type": _vector, "help": "coordinates, such as 1,5,3"},
     "-k": {"type": int, "default": 4, "help": "number of neighbours"},
-    "--max-k": {"type": int, "default": 8, "help": "most neighbours that a search may ask for"},
     "--id-column": {"default": "id", "help": "name of the points' id column"},
     "--include-equal": {"action": "store_true", "help": "let points equal to a query qualify"},
     "--dims": {"type": int, "default": POINT_GRID.dims, "help": "number of axes"},
@@ -64,16 +63,17 @@ _ARGUMENTS = {
     "--shifts": {"help": "Parquet table with round_no and shift_vec, instead of random shifts"},
 }
 _CURVE_OPTIONS = "--max-coord --rounds --seed --shift-range --shifts"
+_SEARCH_OPTIONS = f"-k --output --include-equal {_CURVE_OPTIONS}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("vicinal", description="Nearest neighbours on Spark.")
     commands = parser.add_subparsers(required=True)
     for name, action, arguments in (
-        ("search", _search, f"points --query -k --output --id-column --include-equal {_CURVE_OPTIONS}"),
-        ("search-files", _search_files, f"folder --query -k --output --include-equal {_CURVE_OPTIONS}"),
-        ("join", _join, f"queries points -k --output --id-column --include-equal --dims {_CURVE_OPTIONS}"),
-        ("build-index", _build_index, f"points --output --max-k --id-column --dims {_CURVE_OPTIONS}"),
+        ("search", _search, f"points --query --id-column {_SEARCH_OPTIONS}"),
+        ("search-files", _search_files, f"folder --query {_SEARCH_OPTIONS}"),
+        ("join", _join, f"queries points --id-column --dims {_SEARCH_OPTIONS}"),
+        ("build-index", _build_index, f"points --output --id-column --dims {_CURVE_OPTIONS}"),
         ("search-index", _search_index, "queries index -k --output --include-equal"),
         ("import-files", _import_files, "folder --output --dims --max-coord"),
         ("validate", _validate, "points --output --dims --max-coord"),
@@ -136,7 +136,7 @@ def _build_index(args: argparse.Namespace) -> None:
     """Save a search index of a table."""
     curves = _curves(args)
     points = valid_rows(_points(args), "id", grid=curves.grid)
-    CurveIndex.build(points, curves, args.output, args.max_k)
+    CurveIndex.build(points, curves, args.output)
 
 
 def _search_index(args: argparse.Namespace) -> None:

@@ -102,6 +102,14 @@ def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
     return sum_of_squares(f"{a} - {b}" for a, b in zip(left, right, strict=True))
 
 
+def from_double(dist_sq: str, dtype: str) -> Column:
+    """A squared distance that was added up in doubles, which is exact for integers below 2^53."""
+    if dtype == "double":
+        return F.col(dist_sq)
+    inexact = "raise_error('A squared distance exceeds 2^53; cast the vectors to doubles')"
+    return F.expr(f"IF({dist_sq} >= {2**53}D, {inexact}, bigint({dist_sq}))")
+
+
 def long_array(values: Iterable[int]) -> str:
     """SQL for a constant array that stays a single node of the plan, however long it is."""
     return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"

@@ -26,7 +26,7 @@ def z_number(vector: Sequence[int]) -> int:
 
 
 def z_long(coords: Sequence[str], bits: int) -> Column:
-    """The key of coordinates of ``bits`` digits each, as a BIGINT."""
+    """The key of coordinates that are known to have at most ``bits`` digits, as a BIGINT."""
     dims = len(coords)
     if dims * bits > LONG_KEY_BITS:
         raise ValueError(f"{dims} axes of {bits} bits do not fit a {LONG_KEY_BITS}-bit key")
@@ -38,30 +38,31 @@ def z_long(coords: Sequence[str], bits: int) -> Column:
         for axis, coord in enumerate(coords)
         for low in range(0, bits, step)
     )
-    return F.expr(" | ".join(pieces))
+    return _never_null(F.expr(" | ".join(pieces)))
 
 
-def z_bytes(vec: str, bits: int, shift: str | None = None) -> Column:
+def z_bytes(vec: str, grid: Grid, bits: int, shift: str | None = None) -> Column:
     """The key of ``vec + shift`` as big-endian bytes of one length, which sort like the number.
 
     As an expression, a key of hundreds of bits would outgrow the methods that the JVM compiles.
     """
-    arguments = [F.expr(part) for part in (vec, shift) if part]
+    arguments = [_if_on_grid(F.expr(vec), vec, grid), *([shift] if shift else [])]
     return F.arrow_udf(lambda *parts: interleave(parts, bits), "binary")(*arguments)
 
 
-def on_grid(vec: str, grid: Grid) -> Column:
-    """The vector itself, or an error where keying it would silently lose bits."""
-    message = F.concat(
-        F.lit(f"Cannot key a vector that is off {grid} ("),
-        grid.status(vec),
-        F.lit("); filter with Grid.contains or map real values with quantize"),
-    )
-    return F.when(grid.contains(vec), F.expr(vec)).otherwise(F.raise_error(message))
-
-
 def z_key(vec: str, grid: Grid) -> Column:
     """The key of a vector on ``grid``: a BIGINT where that is wide enough, otherwise bytes."""
-    if grid.dims * grid.bits <= LONG_KEY_BITS:
-        return z_long(axes(vec, grid.dims), grid.bits)
-    return z_bytes(vec, grid.bits)
+    if grid.dims * grid.bits > LONG_KEY_BITS:
+        return z_bytes(vec, grid, grid.bits)
+    return _never_null(_if_on_grid(z_long(axes(vec, grid.dims), grid.bits), vec, grid))
+
+
+def _if_on_grid(value: Column, vec: str, grid: Grid) -> Column:
+    """The value, or an error where keying the vector would silently lose bits."""
+    problem = f"Cannot key a vector off {grid}; see Grid.status, or quantize signed and real values"
+    return F.when(grid.contains(vec), value).otherwise(F.raise_error(problem))
+
+
+def _never_null(key: Column) -> Column:
+    """Spare joins and filters on the key a null check, for which they would compute it twice."""
+    return F.coalesce(key, F.lit(-1))

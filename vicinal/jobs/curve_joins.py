@@ -48,7 +48,8 @@ def knn_self_join_float(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measurements' approximate graph: a grid picks candidates, the real values rank them."""
     tables = Tables(spark, sf_dir)
     quantizer = Quantizer.fit(tables.measurements(), MEASUREMENT_AXES, MEASUREMENT_BITS)
-    gridded, curves = quantizer.transform(tables.measurements()), tables.curves(ROUNDS, quantizer.grid)
+    gridded = quantizer.transform(tables.measurements())
+    curves = tables.curves(ROUNDS, quantizer.grid)
     return as_graph(curve_join.knn_self_join(gridded, K, curves, on="grid_vec"), "measurement_id")
 
 

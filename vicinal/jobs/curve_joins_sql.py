@@ -48,7 +48,8 @@ SELECT q.id AS query_id, count(*) FILTER (p.z < q.z) AS n_below,
        least(greatest(4, 8 - n_below), n_above)::INT AS upper_quota
 FROM q, p GROUP BY q.id"""
 
-CANDIDATE_WINDOWS = f"SELECT query_id, round_no, id AS point_id, side, side_rank FROM {_FOUR_ROUNDS}"
+CANDIDATE_WINDOWS = f"""
+SELECT query_id, round_no, id AS point_id, side, side_rank FROM {_FOUR_ROUNDS}"""
 
 CANDIDATE_POOL = f"""
 SELECT query_id, id AS point_id, min(round_no) AS first_round, count(*)::INT AS n_rounds, x0, x1, x2

@@ -20,7 +20,8 @@ NEIGHBOURS_WITH_EQUALS = _neighbours(4, equal=True)
 EIGHT_ROUND_NEIGHBOURS = _neighbours(8, equal=False)
 
 MERGED_INDEX = f"""
-SELECT id AS point_id, {sql.z_value()} AS z, change_id AS last_change_id FROM {sql.CHANGED_POINTS}"""
+SELECT id AS point_id, {sql.z_value()} AS z, change_id AS last_change_id
+FROM {sql.CHANGED_POINTS}"""
 
 REFRESHED_NEIGHBOURS = f"""
 SELECT query_id, later.rank, id AS point_id, later.dist_sq, earlier.rank IS NULL AS is_new

@@ -29,7 +29,8 @@ _PART_VECTORS = r"""(SELECT p_partkey, [
     TRY_CAST(regexp_extract(p_brand, '\ABrand#([0-9]+)\z', 1) AS BIGINT)] AS vec FROM part)"""
 _PARTS = sql.vectors(_PART_VECTORS, "p_partkey", sql.on_grid())
 _PART_WINDOWS = sql.candidates(sql.one_vector((25, 10, 13)), _PARTS, 5, _DRAWN_SHIFTS, equal=True)
-CLOSEST_PARTS = f"SELECT rank, id AS p_partkey, dist_sq FROM {sql.best_candidates(_PART_WINDOWS, 5)}"
+CLOSEST_PARTS = f"""
+SELECT rank, id AS p_partkey, dist_sq FROM {sql.best_candidates(_PART_WINDOWS, 5)}"""
 
 DISTANCES_TO_QUERY = f"""
 SELECT point_id, {sql.dist_sq()} AS dist_sq, sqrt({sql.dist_sq()}) AS distance

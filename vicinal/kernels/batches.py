@@ -15,6 +15,14 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.
     return values.astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
+def sortable(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Integer keys, or binary keys of one length, as an array that sorts the way Spark does."""
+    if pa.types.is_integer(keys.type):
+        return keys.to_numpy()
+    width = len(keys[0].as_py()) if len(keys) else 1
+    return keys.to_numpy(zero_copy_only=False).astype(f"S{width}")
+
+
 def vector_column(rows: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of vectors."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]

@@ -1,4 +1,4 @@
-"""Bit interleaving for keys that are wider than a machine integer."""
+"""Hashes, and bit interleaving for keys that are wider than a machine integer."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,10 @@ def pack_rows(bits: np.ndarray) -> pa.Array:
     keys = np.packbits(bits, axis=1)
     fixed = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
     return fixed.cast(pa.binary())
+
+
+def scramble(words: np.ndarray) -> np.ndarray:
+    """Hash 64-bit values, one to one."""
+    # The multiplier is 2^64 over the golden ratio.
+    mixed = words.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(32)

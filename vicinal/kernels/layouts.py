@@ -13,7 +13,7 @@ import numpy as np
 from vicinal.kernels.batches import sorted_distinct
 from vicinal.kernels.dense import nearest_centres, nearest_dense, rough_centres, rough_distances
 from vicinal.kernels.kdtree import KdTree, box_gaps
-from vicinal.kernels.matches import Matches, Points, Queries, fingerprints
+from vicinal.kernels.matches import Matches, Points, Queries, fingerprints, needed_copies
 
 
 class Visits(NamedTuple):
@@ -131,7 +131,8 @@ class PivotLayout:
         from_query = rough_distances(queries.vectors, self.centres)
         from_home = rough_distances(self.centres[home.point], self.centres)
         codes = []
-        for (rows, rough, error), (_, apart, apart_error) in zip(from_query, from_home, strict=True):
+        for rows, rough, error in from_query:
+            _, apart, apart_error = next(from_home)
             lead = np.maximum(rough - home.dist_sq[rows, None] - 4 * error, 0)
             with np.errstate(invalid="ignore"):
                 walled_off = np.square(lead) > 4 * (apart + apart_error) * limit[rows, None]
@@ -154,8 +155,11 @@ class SpareCopies:
     def others(self, points: Points) -> np.ndarray:
         """The row numbers of the points that are not spare."""
         keep = np.ones(len(points), bool)
-        if self.winners is not None:
-            rows = np.flatnonzero(np.isin(fingerprints(points.vectors), self.repeated))
+        rows = np.flatnonzero(np.isin(fingerprints(points.vectors), self.repeated))
+        if len(rows):
+            rows = rows[np.argsort(points.ids[rows])]
+            keep[rows] = needed_copies(points.take(rows), self.k)
+            rows = rows[keep[rows]]
             copies = points.take(rows)
             asked = Queries.plain(copies.vectors, self.k)
             asked = replace(asked, limit=np.zeros(len(rows)), times=copies.times)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from vicinal.kernels.batches import matrix, place_in_run, sorted_distinct
+from vicinal.kernels.bits import scramble
 
 
 def _column(table: pa.Table, name: str, default: float) -> np.ndarray:
@@ -61,10 +62,10 @@ class Queries(_Rows):
     times: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "Queries":
+    def of(cls, table: pa.Table, k: int = 1) -> "Queries":
         return cls(
             matrix(table["vec"]),
-            table["_k"].to_numpy(),
+            _column(table, "_k", k),
             _column(table, "_limit", np.inf),
             _column(table, "_slack", 1.0),
             _column(table, "_time", 0),
@@ -149,8 +150,7 @@ def fingerprints(vectors: np.ndarray) -> np.ndarray:
     """A hash per vector, to bring copies together without sorting on every axis."""
     mixed = np.zeros(len(vectors), np.uint64)
     for axis in (vectors + 0.0).view(np.uint64).T:
-        mixed = (mixed ^ axis) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
+        mixed = scramble(mixed ^ axis)
     return mixed
 
 

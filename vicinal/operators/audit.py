@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vicinal.operators.exact_join import knn_join_few
 from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import checkpoint
+from vicinal.plans.sizing import spread_over_cores
 
 
 def recall_at_k(approximate: DataFrame, exact: DataFrame) -> DataFrame:
@@ -64,5 +65,6 @@ def audit_sample(
     """
     share = min(n_queries / max(n_points, 1), 1.0)
     queries = checkpoint(points.sample(share, seed=0).selectExpr("id AS query_id", "vec"))
+    points = spread_over_cores(points, "id", n_points)
     others = knn_join_few(queries, points, k + 1).where("id <> query_id")
     return queries, top_rows_per_group(others, ["query_id"], ["dist_sq", "id"], k)

@@ -28,6 +28,7 @@ _ASSIGNED_AT_ONCE = 100_000
 _SAMPLE_ROWS_PER_CELL = 500
 _MAX_SAMPLE_ROWS = 200_000
 _SAMPLE_PASSES = 15
+_PICKS_PER_CHECKPOINT = 4
 
 
 def two_nearest_anchors(points: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -153,10 +154,11 @@ def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:
     """
     points = checkpoint(points.select("id", "vec"))
     picks = points.selectExpr("*", "NULL AS gap_sq").orderBy("id").take(min(n_centres, 1))
-    distances = []
+    gaps = points.withColumn("gap_sq", F.lit(None))
     while 0 < len(picks) < n_centres:
-        distances.append(distance_to(points, picks[-1].vec))
-        gaps = points.withColumn("gap_sq", F.least(F.lit(None), *distances))
+        gaps = gaps.withColumn("gap_sq", F.least("gap_sq", distance_to(points, picks[-1].vec)))
+        if len(picks) % _PICKS_PER_CHECKPOINT == 0:
+            gaps = checkpoint(gaps)
         farthest = gaps.orderBy(F.desc("gap_sq"), "id").first()
         if farthest.gap_sq == 0:
             break
@@ -211,7 +213,8 @@ class LearnedCells(Model):
             rows = matrix(vectors)
             cell = nearest_centres(rows, seeds).point
             dist_sq = np.square(rows - centres[cell]).sum(axis=1)
-            return pa.StructArray.from_arrays([cell.astype(np.int32), dist_sq], ["cell_no", "dist_sq"])
+            columns = {"cell_no": cell.astype(np.int32), "dist_sq": dist_sq}
+            return pa.record_batch(columns).to_struct_array()
 
         placed = df.withColumn("_cell", F.arrow_udf(place, "cell_no int, dist_sq double")("vec"))
         return placed.select(*df.columns, "_cell.*")

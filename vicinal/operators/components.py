@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vicinal.kernels.batches import chunks, with_column
+from vicinal.kernels.bits import scramble
 from vicinal.kernels.graphs import component_roots, lightest_forest
-from vicinal.kernels.matches import fingerprints
 from vicinal.plans.ordering import sort_globally
 from vicinal.plans.scratch import checkpoint, scratch_table
 from vicinal.plans.sizing import partition_count
@@ -67,7 +67,7 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
 
     def local_roots(chunk: pa.Table) -> pa.Table:
         # Random roots, new at each depth, shrink even a long chain by a constant factor.
-        nodes, a, b = _numbered(chunk, lambda n: fingerprints(np.c_[n >> 32, n % 2**32] + depth / 4))
+        nodes, a, b = _numbered(chunk, lambda nodes: scramble(scramble(nodes) + depth))
         return pa.table({"node": nodes, "component": nodes[component_roots(a, b, len(nodes))]})
 
     schema = "node long, component long"

@@ -1,40 +1,48 @@
 """Approximate nearest-neighbour joins along shifted Z-order curves.
 
 In each round a query's candidates are the ``k`` points on either side of it in ``(z, id)``
-order; a short side is made up from the other. Points and queries of all rounds are sorted
-together once, which tells each query its position. One equi-join then fetches the points around
-that position, so a query meets ``2k`` points per round, however crowded its surroundings are.
+order; a short side is made up from the other. Spark keys both tables for all rounds and shuffles
+them once into sections of the curves (see :mod:`vicinal.plans.sections`), where a task looks up
+each query's window. A query thus meets ``2k`` points per round, however crowded its surroundings
+are, and a second shuffle pools its rounds.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import Grid, arithmetic_type, axes, long_array, squared_distance
+from vicinal.functions.vectors import Grid, arithmetic_type, from_double
+from vicinal.kernels.windows import windows
 from vicinal.operators.curves import Curves, require_k, side_quota
-from vicinal.plans.ordering import place_among
-from vicinal.plans.pages import SortedPages
+from vicinal.plans.ordering import number_rows, place_among
 from vicinal.plans.scratch import checkpoint
+from vicinal.plans.sections import Marks, Sections, marks_to_sample, most_marks, section_count
 
-MAX_BROADCAST_BYTES = 32 << 20
+_SAMPLED_PROBES_PER_TASK = 250
 
 
 @dataclass(frozen=True)
 class WindowSearch:
     """What a query takes from each curve.
 
-    Without ``include_equal``, points equal to the query never qualify; with it they open the
-    upper side. With ``exclude_self``, the point that has the query's id and vector takes no
-    place. ``on`` names the integer vectors that are keyed; distances always use ``vec``.
+    Attributes:
+        include_equal: Points equal to the query open the upper side, rather than being skipped.
+        exclude_self: The point that has the query's id and vector takes no place.
+        shortlist: Keep only each window's ``k`` nearest, which is all that ranking needs.
+        on: The column of integer vectors that is keyed; distances always use ``vec``.
     """
 
     curves: Curves
     k: int
     include_equal: bool = True
     exclude_self: bool = False
+    shortlist: bool = False
     on: str = "vec"
 
     def __post_init__(self) -> None:
@@ -45,107 +53,93 @@ class WindowSearch:
         """How far along a curve a window can extend from the query."""
         return 2 * self.k + 1
 
-    @property
-    def max_broadcast(self) -> int:
-        """How many probes are sure to fit a broadcast."""
-        return MAX_BROADCAST_BYTES // (96 + 16 * self.curves.grid.dims)
-
-    def entries(self, points: DataFrame, rounds: Sequence[int] | None = None) -> DataFrame:
-        """The points' keys on every curve."""
-        return self.curves.keyed(points, self.on, rounds).select("round_no", "key", "id", "vec")
-
     def probes(self, queries: DataFrame, rounds: Sequence[int] | None = None) -> DataFrame:
-        """The keys to look up: the query's, and one ``past_equal`` points if they are skipped."""
+        """The queries' keys on every curve."""
         keyed = self.curves.keyed(queries, self.on, rounds)
-        keys = ["key"] if self.include_equal else ["key", self.curves.next_key(F.col("key"))]
-        return keyed.select(
-            "round_no",
-            F.col("query_id").alias("id"),
-            "vec",
-            F.posexplode(F.array(*keys)).alias("past_equal", "key"),
-        )
+        return keyed.select("round_no", "key", "query_id", "vec")
 
-    def windows(
+    def candidates(
         self, queries: DataFrame, points: DataFrame, rounds: Sequence[int] | None = None
     ) -> DataFrame:
-        """One row per query and round, with its ``lower`` and ``upper`` candidates."""
-        entries = self.entries(points, rounds).withColumn("past_equal", F.lit(0))
-        numbered, placed = place_among(entries, self.probes(queries, rounds), "key", "id")
-        pages = SortedPages.pack(numbered, ["id", "vec"], self.reach)
-        return self.cut(pages.at_positions(placed, "id", self.max_broadcast), pages.n_rows, rounds)
-
-    def cut(self, found: DataFrame, n_entries: int, rounds: Sequence[int] | None) -> DataFrame:
-        """Cut windows from the probes' pages, on curves that hold ``n_entries`` in all."""
-        rounds = list(range(self.curves.n_rounds)) if rounds is None else sorted(rounds)
-        n_points = n_entries // len(rounds)
-        earlier_curves = f"(array_position({long_array(rounds)}, round_no) - 1)"
-        n_below = F.expr(f"position - {earlier_curves} * {n_points}")
-        n_lower = F.least(n_below, F.lit(2 * self.k)).cast("int")
-        n_upper = F.least(n_points - n_below, F.lit(self.reach)).cast("int")
-        lower = F.reverse(F.slice("rows", F.col("slot") - n_lower + 1, n_lower))
-        upper = F.slice("rows", F.col("slot") + 1, n_upper)
-        if not self.include_equal:
-            lower = F.when(F.expr("past_equal = 0"), lower)
-            upper = F.when(F.expr("past_equal = 1"), upper)
-        elif self.exclude_self:
-            upper = F.array_remove(upper, F.struct("key", "id", "vec"))
-        query = [F.col("id").alias("query_id"), "round_no", "vec"]
-        sides = found.select(*query, lower.alias("lower"), upper.alias("upper"))
-        if not self.include_equal:
-            # Partitioning by query alone also serves whatever pools the rounds afterwards.
-            halves = sides.repartition("query_id").groupBy("query_id", "round_no")
-            sides = halves.agg(*(F.first(c, True).alias(c) for c in ("vec", "lower", "upper")))
-        n_lower, n_upper = F.size("lower"), F.size("upper")
-        return sides.withColumns(
-            {
-                "lower": F.slice("lower", 1, side_quota(n_lower, n_upper, self.k)),
-                "upper": F.slice("upper", 1, side_quota(n_upper, n_lower, self.k)),
-            }
-        )
-
-    def unpack(self, windows: DataFrame) -> DataFrame:
-        """One row per query, round and candidate.
+        """Every query's candidates in all rounds, or the given ones; see :meth:`match`."""
+        rounds, dims = rounds or range(self.curves.n_rounds), self.curves.grid.dims
+        entries = self.curves.keyed(points, self.on, rounds).select("round_no", "key", "id", "vec")
+        both = points.select("id", self.on)
+        both = both.unionByName(queries.select(self.on), allowMissingColumns=True)
+        counts = both.selectExpr("count(id)", "count_if(id IS NULL)").first()
+        n_entries, n_probes = (n_rows * len(rounds) for n_rows in counts)
+
+        n_sections = section_count(entries, n_entries, dims)
+        n_marks = marks_to_sample(n_sections, self.reach, dims)
+        n_tasks = max(n_sections, section_count(entries, n_probes, dims))
+        query_share = min(n_tasks * _SAMPLED_PROBES_PER_TASK, most_marks(dims)) / max(n_probes, 1)
+        share = f"IF(id IS NULL, {query_share}D, {n_marks / max(n_entries, 1)}D)"
+        drawn = self.curves.keyed(both.where(f"rand(0) < {share}"), self.on, rounds)
+        drawn = drawn.select("key", "id").toArrow()
+        if n_marks:
+            marks = Marks.of(drawn.drop_null())
+        else:
+            numbered = number_rows(entries.select("key", "id"), ["key", "id"])
+            marks = Marks.evenly_spaced(numbered, dims)
+
+        sections = Sections(marks, self.reach, n_sections)
+        probe_keys = drawn["key"].filter(drawn["id"].is_null())
+        return self.match(self.probes(queries, rounds), entries, sections, probe_keys, n_probes)
+
+    def match(
+        self,
+        probes: DataFrame,
+        entries: DataFrame,
+        sections: Sections,
+        sampled_keys: pa.ChunkedArray,
+        n_probes: int,
+    ) -> DataFrame:
+        """One row per probe and candidate: ``query_id``, ``round_no``, ``id`` and ``dist_sq``.
 
-        Columns: ``query_id``, ``round_no``, ``side``, ``side_rank`` (from 1, outward from the
-        query), the candidate's ``id`` and unshifted ``vec``, and ``dist_sq``.
+        Unless only a shortlist is wanted, also the candidate's unshifted ``vec``, its ``side``
+        and its ``side_rank``, which counts from 1 outward from the query.
         """
-        dims, dtype = self.curves.grid.dims, arithmetic_type(windows)
-        distance = squared_distance(axes("vec", dims, dtype), axes("point.vec", dims, dtype))
-        flat = windows.selectExpr(
-            "*", "size(lower) AS n_lower", "posexplode(concat(lower, upper)) AS (place, point)"
-        )
-        return flat.withColumn("dist_sq", distance).selectExpr(
-            "query_id",
-            "round_no",
-            "IF(place < n_lower, 'lower', 'upper') AS side",
-            "IF(place < n_lower, place, place - n_lower) + 1 AS side_rank",
-            "point.id",
-            "point.vec",
-            "dist_sq",
-        )
-
-    def candidates(
-        self, queries: DataFrame, points: DataFrame, rounds: Sequence[int] | None = None
-    ) -> DataFrame:
-        """Every query's candidates in all rounds, or the given ones; see :meth:`unpack`."""
-        return self.unpack(self.windows(queries, points, rounds))
+        fields = [probes.schema["query_id"], probes.schema["round_no"], entries.schema["id"]]
+        schema = StructType(fields).add("dist_sq", "double")
+        if not self.shortlist:
+            schema.add(entries.schema["vec"]).add("step", "long")
+        n_matches = n_probes * self.reach
+        found = sections.meet(
+            probes, entries, sampled_keys, n_matches, partial(_answer, self), schema.toNullable()
+        ).withColumn("dist_sq", from_double("dist_sq", arithmetic_type(probes, entries)))
+        if self.shortlist:
+            return found
+        side = "IF(step < 0, 'lower', 'upper') AS side"
+        return found.selectExpr("* EXCEPT (step)", side, "int(abs(step)) AS side_rank")
+
+
+def _answer(search: WindowSearch, probes: pa.Table, section: pa.Table) -> pa.Table:
+    if not probes.num_rows or not section.num_rows:
+        return pa.table({})
+    section, parts = section.sort_by("id"), []
+    rules = (search.k, search.include_equal, search.exclude_self)
+    for some, found, step in windows(probes, section, *rules):
+        if search.shortlist:
+            found, details = found.best(np.full(len(some), search.k)), {}
+        else:
+            details = {"vec": section["vec"].take(found.point), "step": step}
+        asked = {name: some[name].take(found.query) for name in ("query_id", "round_no")}
+        pairs = {"id": section["id"].take(found.point), "dist_sq": found.dist_sq}
+        parts.append(pa.table(asked | pairs | details))
+    return pa.concat_tables(parts)
 
 
 def nearest_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` nearest among a bounded number of candidates, which may repeat."""
-    # Repeats share a dense rank, so they need no shuffle of their own to be removed.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("dist_sq", "id"))
-    ranked = candidates.select("query_id", rank.alias("rank"), "id", "dist_sq")
-    return ranked.where(F.col("rank") <= k).distinct()
+    pooled = candidates.select("query_id", "id", "dist_sq").repartition("query_id").distinct()
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("dist_sq", "id"))
+    return pooled.select("query_id", rank.alias("rank"), "id", "dist_sq").where(F.col("rank") <= k)
 
 
 def pool_candidates(candidates: DataFrame) -> DataFrame:
     """Each query's candidates once, with the ``first_round`` and ``n_rounds`` that found them."""
-    return candidates.groupBy("query_id", "id").agg(
-        F.min("round_no").alias("first_round"),
-        F.count("*").cast("int").alias("n_rounds"),
-        F.first("vec").alias("vec"),
-        F.first("dist_sq").alias("dist_sq"),
+    return candidates.groupBy("query_id", "id", "vec", "dist_sq").agg(
+        F.min("round_no").alias("first_round"), F.count("*").cast("int").alias("n_rounds")
     )
 
 
@@ -153,7 +147,7 @@ def knn_join(
     queries: DataFrame, points: DataFrame, k: int, curves: Curves, *, include_equal: bool = True
 ) -> DataFrame:
     """Each query's approximate ``k`` nearest points: the best of its candidates in all rounds."""
-    search = WindowSearch(curves, k, include_equal)
+    search = WindowSearch(curves, k, include_equal, shortlist=True)
     return nearest_candidates(search.candidates(queries, points), k)
 
 
@@ -162,7 +156,7 @@ def knn_self_join(points: DataFrame, k: int, curves: Curves, *, on: str = "vec")
 
     For real vectors, let ``on`` name the column of their grid positions.
     """
-    search = WindowSearch(curves, k, exclude_self=True, on=on)
+    search = WindowSearch(curves, k, exclude_self=True, shortlist=True, on=on)
     queries = points.withColumnRenamed("id", "query_id")
     return nearest_candidates(search.candidates(queries, points), k)
 
@@ -175,7 +169,7 @@ def knn_join_until_stable(
     That round, or the last, is its ``last_round``. Rounds run in stages of doubling length
     (0-1, 2-3, 4-7, ...), and only the queries that are still changing enter the next stage.
     """
-    search = WindowSearch(curves, k, include_equal)
+    search = WindowSearch(curves, k, include_equal, shortlist=True)
     finished = []
     known = None
     first = 0
@@ -192,7 +186,8 @@ def knn_join_until_stable(
             break
         queries = checkpoint(queries.join(changing.select("query_id"), "query_id", "left_semi"))
         known = changing.select("query_id", F.inline("answer"))
-    listed = reduce(DataFrame.union, finished).selectExpr("*", "posexplode(answer) AS (place, best)")
+    answers = reduce(DataFrame.union, finished)
+    listed = answers.selectExpr("*", "posexplode(answer) AS (place, best)")
     return listed.selectExpr(
         "query_id", "place + 1 AS rank", "best.id", "best.dist_sq", "last_round"
     )
@@ -210,7 +205,8 @@ def _answers_after(candidates: DataFrame, k: int, stage: range, final_round: int
         return f"NOT array_contains({answer(round_no)}.round_no, {round_no})"
 
     return (
-        candidates.groupBy("query_id", "dist_sq", "id")
+        candidates.repartition("query_id")
+        .groupBy("query_id", "dist_sq", "id")
         .agg(F.min("round_no").alias("round_no"))
         .groupBy("query_id")
         .agg(F.expr("sort_array(collect_list(struct(dist_sq, id, round_no))) AS pool"))
@@ -227,9 +223,10 @@ def side_counts(queries: DataFrame, points: DataFrame, k: int, grid: Grid) -> Da
 
     ``lower_quota`` and ``upper_quota`` are the sides' shares of a window that skips equal points.
     """
-    search = WindowSearch(Curves.unshifted(grid), k, include_equal=False)
-    entries = search.entries(points).select("key", "id", F.lit(0).alias("past_equal"))
-    probes = search.probes(queries).select(entries.columns)
+    curve = Curves.unshifted(grid)
+    entries = curve.keyed(points, "vec").select("key", "id")
+    around_equals = F.explode(F.array("key", curve.next_key(F.col("key"))))
+    probes = curve.keyed(queries, "vec").select(around_equals, "query_id").toDF("key", "id")
     numbered, placed = place_among(entries, probes, "key", "id")
     n_below, n_above = F.min("position"), numbered.n_rows - F.max("position")
     return placed.rows.groupBy(F.col("id").alias("query_id")).agg(

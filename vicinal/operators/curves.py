@@ -7,13 +7,12 @@ Adding the same offset to every vector moves the walls, so another round gets an
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes, long_array
-from vicinal.functions.zorder import LONG_KEY_BITS, on_grid, z_bytes, z_key, z_long, z_number
+from vicinal.functions.vectors import Grid, long_array
+from vicinal.functions.zorder import LONG_KEY_BITS, z_bytes, z_key, z_number
 from vicinal.plans.ordering import number_rows
 
 Shifts = Sequence[Sequence[int]]
@@ -57,6 +56,11 @@ class Curves:
             raise ValueError(f"Give at least one shift of {self.grid.dims} non-negative integers")
         object.__setattr__(self, "shifts", shifts)
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> "Curves":
+        """The reverse of ``dataclasses.asdict``."""
+        return cls(Grid(**saved["grid"]), saved["shifts"])
+
     @classmethod
     def unshifted(cls, grid: Grid) -> "Curves":
         """The plain Z-order curve alone."""
@@ -87,20 +91,33 @@ class Curves:
         curves end to end and lets a single sort order them all.
         """
         rounds = range(self.n_rounds) if rounds is None else rounds
-        copies = _copy_per_round(df.withColumn(vec, on_grid(vec, self.grid)), self.shifts, rounds)
-        if self._fits_long:
-            z = z_long(_shifted_axes(vec, self.grid.dims), self._bits)
-            key = F.shiftleft(F.col("round_no").cast("long"), self.grid.dims * self._bits) + z
-        else:
-            prefix = F.unhex(F.lpad(F.hex("round_no"), 2 * _ROUND_BYTES, "0"))
-            key = F.concat(prefix, z_bytes(vec, self._bits, "_shift"))
-        return copies.withColumn("key", key).drop("_shift")
-
-    def shifted(self, vec: str) -> Column:
-        """The vector plus the shift of the row's ``round_no``."""
-        dims, offsets = self.grid.dims, long_array(chain.from_iterable(self.shifts))
-        coords = enumerate(axes(vec, dims))
-        return F.array(*(F.expr(f"{x} + {offsets}[round_no * {dims} + {a}]") for a, x in coords))
+        if not self._fits_long:
+            prefix = F.expr(f"unhex(lpad(hex(round_no), {2 * _ROUND_BYTES}, '0'))")
+            key = F.concat(prefix, z_bytes(vec, self.grid, self._bits, "_shift"))
+            return _copy_per_round(df, self.shifts, rounds).withColumn("key", key).drop("_shift")
+
+        # Bits are interleaved once per row. A shift is then applied to each axis's bits in place:
+        # subtracting its complement, unlike adding, carries across the other axes' bits.
+        dims, bits = self.grid.dims, self._bits
+        masks = [z_number([(1 << bits) - 1] + [0] * (dims - 1)) >> axis for axis in range(dims)]
+        complements = [z_number([-x % (1 << bits) for x in shift]) for shift in self.shifts]
+        copies = ", ".join(f"struct({number}, {complements[number]}L)" for number in rounds)
+        z = " | ".join(f"((_z & {mask}L) - (_complement & {mask}L)) & {mask}L" for mask in masks)
+        return (
+            df.withColumn("_z", z_key(vec, self.grid))
+            .selectExpr("*", f"inline(array({copies})) AS (round_no, _complement)")
+            .selectExpr(
+                "* EXCEPT (_z, _complement)",
+                f"shiftleft(bigint(round_no), {dims * bits}) | {z} AS key",
+            )
+        )
+
+    def shifted(self, vec: str, sign: int = 1) -> Column:
+        """The vector plus the shift of the row's ``round_no``; a ``sign`` of -1 takes it off."""
+        dims = self.grid.dims
+        offsets = long_array(sign * offset for shift in self.shifts for offset in shift)
+        coords = (f"{vec}[{axis}] + {offsets}[round_no * {dims} + {axis}]" for axis in range(dims))
+        return F.expr(f"array({', '.join(coords)})")
 
     def keys_of(self, vector: Sequence[int]) -> list[int | bytes]:
         """One vector's key in every round."""
@@ -128,20 +145,16 @@ def _copy_per_round(df: DataFrame, shifts: Shifts, rounds: Sequence[int]) -> Dat
     return df.selectExpr("*", f"inline(array({copies})) AS (round_no, _shift)")
 
 
-def _shifted_axes(vec: str, dims: int) -> list[str]:
-    return [f"{x} + _shift[{axis}]" for axis, x in enumerate(axes(vec, dims))]
-
-
 def shifted_copies(df: DataFrame, shifts: Shifts, vec: str = "vec") -> DataFrame:
     """One copy of each row per shift, with ``round_no`` and the ``shifted`` vector."""
-    shifted = F.array(*map(F.expr, _shifted_axes(vec, len(shifts[0]))))
+    shifted = F.array(*(F.expr(f"{vec}[{a}] + _shift[{a}]") for a in range(len(shifts[0]))))
     copies = _copy_per_round(df, shifts, range(len(shifts)))
     return copies.withColumn("shifted", shifted).drop("_shift")
 
 
 def with_z_value(df: DataFrame, grid: Grid, vec: str = "vec") -> DataFrame:
     """Add the Z-order key ``z``. A vector that is off the grid raises an error."""
-    return df.withColumn(vec, on_grid(vec, grid)).withColumn("z", z_key(vec, grid))
+    return df.withColumn("z", z_key(vec, grid))
 
 
 def z_sort(points: DataFrame, grid: Grid) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import arithmetic_type
+from vicinal.functions.vectors import arithmetic_type, from_double
 from vicinal.kernels.batches import chunks, split_by
 from vicinal.kernels.dense import nearest_dense
 from vicinal.kernels.layouts import BoxLayout, Layout, PivotLayout
@@ -30,7 +30,6 @@ MAX_LIST_LENGTH = 1024
 MAX_FEW_QUERIES = 8192
 
 _SCANNED_AT_ONCE = 32_768
-_EXACT_DOUBLES = float(2**53)
 # A group becomes two more axes on which groups lie this far apart, beyond any query's limit.
 _GROUP_SPACING = 2.0**200
 
@@ -104,14 +103,14 @@ def knn_join_exact(
         lists, short = queries.sparkSession.createDataFrame([], schema), True
     else:
         lists = tiling.search(asked, known, report, schema, 1 - recall)
-        short = tiling.max_k <= MAX_LIST_LENGTH
+        short = tiling.sizes.max_k <= MAX_LIST_LENGTH
     merge = _merge_in_row if short else _merge_by_window
     return merge(lists.repartition("query_id"), kept, exclude_self).select(
         "query_id",
         *query_cols,
         "rank",
         "_point.id",
-        _as_type("_point.dist_sq", arithmetic_type(queries, points)).alias("dist_sq"),
+        from_double("_point.dist_sq", arithmetic_type(queries, points)).alias("dist_sq"),
         *(f"_point.{name}" for name in point_cols),
     )
 
@@ -150,14 +149,6 @@ def _merge_by_window(lists: DataFrame, keys: Sequence[str], exclude_self: bool)
     return ranked.where(f"rank <= _k - {int(exclude_self)}")
 
 
-def _as_type(dist_sq: str, dtype: str) -> Column:
-    """Tasks measure in doubles, which is exact for integers as long as the sum fits 53 bits."""
-    if dtype == "double":
-        return F.col(dist_sq)
-    inexact = F.raise_error("A squared distance exceeds 2^53; cast the vectors to doubles")
-    return F.when(F.col(dist_sq) >= _EXACT_DOUBLES, inexact).otherwise(F.col(dist_sq).cast(dtype))
-
-
 def knn_self_join_exact(
     points: DataFrame, k: int, *, among: Column | None = None, **options: Any
 ) -> DataFrame:
@@ -196,7 +187,7 @@ def knn_join_few(
     require_k(k)
     groups = [per] if per else []
     points = points.select(*groups, "id", "vec").dropna(subset=[*groups, "id"])
-    few = collect_if_small(queries.select("query_id", "vec", F.lit(k).alias("_k")), MAX_FEW_QUERIES)
+    few = collect_if_small(queries.select("query_id", "vec"), MAX_FEW_QUERIES)
     if few is None or few.num_rows == 0 or k == 0:
         if per:
             queries = queries.withColumn(per, points.agg(F.collect_set(per)).scalar())
@@ -204,7 +195,7 @@ def knn_join_few(
         return knn_join_exact(queries, points, k, same=per, query_cols=groups)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = Queries.of(few)
+        asked = Queries.of(few, k)
         for chunk in chunks(batches, _SCANNED_AT_ONCE):
             for group in split_by(chunk.sort_by([(c, "ascending") for c in (*groups, "id")]), per):
                 group = group.filter(needed_copies(Points.of(group), k))
@@ -216,7 +207,7 @@ def knn_join_few(
     schema = points.drop("vec").schema.add(queries.schema["query_id"]).add("dist_sq", "double")
     pairs = points.mapInArrow(scan, schema)
     best = top_rows_per_group(pairs, ["query_id", *groups], ["dist_sq", "id"], k)
-    dist_sq = _as_type("dist_sq", arithmetic_type(queries, points)).alias("dist_sq")
+    dist_sq = from_double("dist_sq", arithmetic_type(queries, points)).alias("dist_sq")
     return best.select("query_id", *groups, "rank", "id", dist_sq)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid
 from vicinal.operators.clusters import location_graph, with_component
-from vicinal.plans.scratch import checkpoint
+from vicinal.plans.scratch import checkpoint, scratch_table
 from vicinal.plans.skew import lookup
 
 _LEVELS_PER_CHECKPOINT = 4
@@ -29,19 +29,24 @@ def stable_clusters(places: DataFrame, grid: Grid, k: int, min_size: int) -> Dat
     graph = checkpoint(location_graph(places, k).select("query_id", "src", "dst", "dist_sq"))
     cores = graph.groupBy(F.col("src").alias("z"), F.col("query_id").alias("id"))
     cores = checkpoint(cores.agg(F.expr(f"{_level('max(dist_sq)', grid)} AS born")))
-    stages = cores.selectExpr("z", "id", f"explode(sequence(born, {grid.bits})) AS level")
-    stages = stages.withColumn("cell", F.expr(_cell("z", grid)))
+    cell = F.expr(_cell("z", grid)).alias("cell")
+    stages = cores.selectExpr("z", f"explode(sequence(born, {grid.bits})) AS level")
+    cells = stages.groupBy(cell, "level").agg(F.count("*").alias("size"))
+    cells = scratch_table(with_component(cells, "cell", _cell_links(graph, cores, grid)))
+    groups = checkpoint(cells.groupBy("component", "level").agg(F.sum("size").alias("size")))
 
-    cells = stages.groupBy("cell", "level").agg(F.count("*").alias("size"))
-    cells = checkpoint(with_component(cells, "cell", _cell_links(graph, cores, grid)))
-    winners = _winners(cells, grid, min_size).select("component", "stability")
-    winning_cells = lookup(cells.select("cell", "component"), winners, "component", "cell")
+    def by_cell(by_group: DataFrame) -> DataFrame:
+        joined = lookup(cells.select("cell", "component"), by_group, "component", "cell")
+        return joined.drop("component")
 
     # Where winners nest, the outermost has outweighed all of those inside it.
-    members = lookup(stages, winning_cells, "cell", "z").groupBy("z", "id")
-    members = checkpoint(
-        members.agg(*(F.max_by(name, "level").alias(name) for name in ("component", "stability")))
-    )
+    above = groups.selectExpr("component", f"explode(sequence(0, {grid.bits} - level)) AS up")
+    above = above.selectExpr("*", f"shiftrightunsigned(component, {grid.dims} * up) AS cell")
+    within = lookup(above, by_cell(_winners(groups, cells, grid, min_size)), "cell", "component")
+    chosen = by_cell(within.groupBy("component").agg(F.max_by("winner", "up").alias("winner")))
+
+    entering = cores.withColumnRenamed("born", "level").select("z", "id", cell)
+    members = checkpoint(entering.join(chosen, "cell").select("z", "id", "winner.*"))
     names = members.groupBy("component").agg(F.min("id").alias("cluster_id"))
     return lookup(members, names, "component", "z").select("z", "cluster_id", "stability")
 
@@ -53,7 +58,8 @@ def _radius_bits(grid: Grid) -> int:
 
 def _level(dist_sq: str, grid: Grid) -> str:
     """SQL for the first level whose radius reaches a squared distance."""
-    return f"int(greatest((length(bin({dist_sq} - 1)) + 1) DIV 2 - {_radius_bits(grid)}, 0))"
+    level = f"(length(bin({dist_sq} - 1)) + 1) DIV 2 - {_radius_bits(grid)}"
+    return f"int(least(greatest({level}, 0), {grid.bits}))"
 
 
 def _cell(z: str, grid: Grid) -> str:
@@ -77,13 +83,12 @@ def _cell_links(graph: DataFrame, cores: DataFrame, grid: Grid) -> DataFrame:
     return links.distinct()
 
 
-def _winners(cells: DataFrame, grid: Grid, min_size: int) -> DataFrame:
+def _winners(groups: DataFrame, cells: DataFrame, grid: Grid, min_size: int) -> DataFrame:
     """The groups whose ``stability`` is at least the best that the groups inside them reach.
 
     A group earns its size times the span of 1 / radius that its level covers. With exactly one
     large enough group inside, it is that cluster living on and inherits its stability.
     """
-    groups = cells.groupBy("component", "level").agg(F.sum("size").alias("size"))
     groups = groups.where(F.col("size") >= min_size).withColumn(
         "cell", F.shiftrightunsigned("component", grid.dims)
     )
@@ -115,4 +120,5 @@ def _winners(cells: DataFrame, grid: Grid, min_size: int) -> DataFrame:
         )
         if level % _LEVELS_PER_CHECKPOINT == 0:
             tree = checkpoint(tree)
-    return tree.where("stability >= inside")
+    winner = F.struct("component", "stability").alias("winner")
+    return tree.where("stability >= inside").select("component", winner)

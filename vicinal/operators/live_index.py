@@ -11,7 +11,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid
 from vicinal.operators.changes import CHANGE_COLUMNS, effective_changes, latest_changes
 from vicinal.operators.curves import Curves
 from vicinal.plans.ordering import sort_globally
@@ -27,8 +26,7 @@ class LiveIndex:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = Location(spark, path)
-        saved = (folder / _MANIFEST).read_json()
-        self.curves = Curves(Grid(**saved["grid"]), saved["shifts"])
+        self.curves = Curves.from_dict((folder / _MANIFEST).read_json())
         self._snapshots = PartTable(spark, (folder / "snapshots").path)
         self._changes = PartTable(spark, (folder / "changes").path)
 

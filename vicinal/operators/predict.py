@@ -43,7 +43,8 @@ def knn_regress(queries: DataFrame, points: DataFrame, k: int, target: str) -> D
     """
     neighbours = knn_join_exact(queries, points.where(is_finite(target)), k, point_cols=[target])
     weight = "try_divide(1D, sqrt(dist_sq))"
-    mean = f"coalesce(avg({target}) FILTER (WHERE dist_sq = 0), sum({weight} * {target}) / sum({weight}))"
+    weighted = f"sum({weight} * {target}) / sum({weight})"
+    mean = f"coalesce(avg({target}) FILTER (WHERE dist_sq = 0), {weighted})"
     # Rounding must not carry a mean of equal values outside their range.
     prediction = F.expr(f"least(greatest({mean}, min({target})), max({target})) AS prediction")
     predicted = neighbours.groupBy("query_id").agg(prediction)

@@ -48,7 +48,7 @@ class ResumableJoin:
         if not self._plan.exists():
             name = f"input-{uuid4().hex}"
             inputs = self._folder / name
-            CurveIndex.build(points, curves, (inputs / "index").path, k, with_entries=False)
+            CurveIndex.build(points, curves, (inputs / "index").path)
             batched.write.parquet((inputs / "queries").path, partitionBy="batch_no")
             self._plan.write_json({"settings": settings, "input": name})
 

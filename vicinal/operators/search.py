@@ -1,4 +1,4 @@
-"""The nearest neighbours of one vector. Every search here is a single scan of the points."""
+"""The nearest neighbours of one vector. Only the candidates are ever sorted or shuffled."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -45,7 +45,8 @@ def z_candidates(
         "_stretch", 2 * F.col("round_no") + is_upper.cast("int")
     )
     outward = [F.when(is_upper, key), F.when(is_upper, F.col("id")), key.desc(), F.desc("id")]
-    nearby = top_rows_per_group(sided, ["_stretch"], outward, 2 * k, "side_rank")
+    shortlist = _nearest_keys(sided, 2 * k)
+    nearby = top_rows_per_group(shortlist, ["_stretch"], outward, 2 * k, "side_rank")
     own = F.count("*").over(Window.partitionBy("_stretch"))
     other = F.count("*").over(Window.partitionBy("round_no")) - own
     return (
@@ -56,6 +57,24 @@ def z_candidates(
     )
 
 
+def _nearest_keys(sided: DataFrame, n_wanted: int) -> DataFrame:
+    """Drop nearly all rows that are not among the first ``n_wanted`` of their stretch.
+
+    The rows are dealt into that many piles by a hash. Each pile's nearest key takes only an
+    aggregation to find, and the farthest of those has enough rows before it. Odd stretches
+    ascend from the query and even ones descend.
+    """
+    pile = F.pmod(F.hash("id"), F.lit(max(n_wanted, 1)))
+    bounds = (
+        sided.groupBy("_stretch", pile)
+        .agg(F.expr("IF(_stretch % 2 = 1, min(key), max(key)) AS key"))
+        .groupBy("_stretch")
+        .agg(F.count("*").alias("_piles"), F.min("key").alias("_low"), F.max("key").alias("_high"))
+    )
+    near = f"_piles < {n_wanted} OR key BETWEEN _low AND _high"
+    return sided.join(F.broadcast(bounds), "_stretch").where(near).select(sided.columns)
+
+
 def merge_candidates(*candidates: DataFrame) -> DataFrame:
     """Pool candidates so that each id occurs once; equal vectors with different ids all stay."""
     pooled = reduce(DataFrame.unionByName, (df.drop(*_CANDIDATE_COLUMNS) for df in candidates))

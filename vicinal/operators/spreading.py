@@ -26,7 +26,8 @@ def spread_labels(points: DataFrame, k: int, label: str, grid: Grid) -> DataFram
     Labelled points keep their integer class, at step 0. In each later step, a point without a
     class takes the most frequent one among its ``k`` neighbours, the smallest on ties.
     """
-    unlabelled = with_z_value(points.where(F.isnull(label)), grid).withColumnRenamed("id", "query_id")
+    unlabelled = with_z_value(points.where(F.isnull(label)), grid)
+    unlabelled = unlabelled.withColumnRenamed("id", "query_id")
     edges = checkpoint(
         knn_join_exact(
             unlabelled, points, k, exclude_self=True, query_cols=["z"], point_cols=[label]

@@ -133,7 +133,8 @@ def _search_runs(
                 needed = np.flatnonzero(needed_copies(members, k + 1))
                 lists = nearest_dense(members.take(needed), Queries.plain(members.vectors, k + 1))
                 lists = lists._replace(point=needed[lists.point])
-                yield from _edges(run["id"], lists.where(lists.query != lists.point), dtype).to_batches()
+                others = lists.where(lists.query != lists.point)
+                yield from _edges(run["id"], others, dtype).to_batches()
 
     schema = points.selectExpr("*", "0L AS ordering", "X'' AS sides").schema.toNullable()
     keyed = points.mapInArrow(add_sides, schema)

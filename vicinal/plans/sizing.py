@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROWS_WORTH_A_SHUFFLE = 25_000
+_ROWS_OF_A_SMALL_PARTITION = 100_000
+
 
 def task_count(df: DataFrame) -> int:
     """Into how many parts to cut work on a small table, so that it still uses the cluster."""
@@ -21,6 +24,13 @@ def partition_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_count(df))
 
 
+def spread_over_cores(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Repartition a table of costly rows that is too small to arrive in enough partitions."""
+    if _ROWS_WORTH_A_SHUFFLE < n_rows < task_count(df) * _ROWS_OF_A_SMALL_PARTITION:
+        return df.repartition(task_count(df), key)
+    return df
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """The whole table, or None if it has more than ``max_rows`` rows."""
     table = df.limit(max_rows + 1).toArrow()

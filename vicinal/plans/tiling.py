@@ -11,6 +11,7 @@ that is too large for one task is cut into slices, each of which sees all of the
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,34 @@ from pyspark.sql.types import StructType
 from vicinal.kernels.batches import chunks, matrix, ranges, with_column
 from vicinal.kernels.layouts import Layout, SpareCopies
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
-from vicinal.plans.sizing import partition_count, task_count
+from vicinal.plans.sizing import spread_over_cores, task_count
+from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed
 
 MIN_TILE_ROWS = 1_000
 SAMPLE_ROWS_PER_TILE = 2_000
 MAX_SAMPLE_VALUES = 16_000_000
-MAX_MATCHES_PER_TASK = 4_000_000
-# Below this many sampled points per tile and wanted neighbour, the sample's limits are loose.
+# With many tiles and fewer sampled points than this per tile and wanted neighbour, the sample's
+# limits are so loose that it pays to search each query's own tile first.
 TIGHT_SAMPLE_ROWS = 64
+MANY_TILES = 64
 
-_QUERY_SAMPLE_SHARE = 8
-_MATCHES_PER_SEARCH = 8
+_SAMPLED_QUERIES_PER_TASK = 250
+_SEARCH_COST_IN_MATCHES = 8
 _ROUTED_AT_ONCE = 25_000
-_SMALL_TASK_ROWS = 100_000
-MANY_TILES = 64
+_POINTS_PER_QUERY_COST = 10
 
 Placement = Callable[[pa.Table], tuple[pa.Table, np.ndarray]]
 Report = Callable[[pa.Table, pa.Table, Matches], pa.Table]
 
 
+class Sizes(NamedTuple):
+    n_points: int
+    n_queries: int
+    max_k: int
+    mean_k: float
+    dims: int
+
+
 @dataclass(frozen=True)
 class Tiling:
     """A layout with the estimates that are needed to spread its tiles evenly over tasks.
@@ -51,54 +61,56 @@ class Tiling:
 
     layout: Layout
     spare: SpareCopies
-    max_k: int
+    sizes: Sizes
     equal: bool
     tile_rows: np.ndarray
-    n_queries: int
     query_sample: pa.Table
     loose: bool
 
     @classmethod
     def plan(
-        cls, queries: DataFrame, points: DataFrame, equal: bool, choose: Callable[[int], type[Layout]]
+        cls,
+        queries: DataFrame,
+        points: DataFrame,
+        equal: bool,
+        layout_for: Callable[[int], type[Layout]],
     ) -> "Tiling | None":
         """Measure and sample both sides, or return None if one of them is empty.
 
-        ``choose`` picks the kind of layout from the number of axes.
+        ``layout_for`` picks the kind of layout from the number of axes.
         """
         both = points.selectExpr("true AS _is_point", "id", *_search_columns(points)).unionByName(
             queries.selectExpr("false AS _is_point", *_search_columns(queries)),
             allowMissingColumns=True,
         )
-        n_points, n_queries, max_k, mean_k, dims = _measure(both)
-        if not n_points or not n_queries:
+        sizes = _measure(both)
+        if not sizes.n_points or not sizes.n_queries:
             return None
-        kind = choose(dims)
-        n_tiles = max(
-            min(task_count(points), math.ceil(n_points / MIN_TILE_ROWS)),
-            math.ceil(2 * n_points / kind.max_tile_rows),
-        )
-        n_tiles = min(n_tiles, kind.max_tiles)
-        most = MAX_SAMPLE_VALUES // (dims + 1)
-        n_tasks = max(n_tiles, n_queries * mean_k / MAX_MATCHES_PER_TASK)
-        point_share = min(min(n_tiles * SAMPLE_ROWS_PER_TILE, most) / n_points, 1.0)
-        query_rows = min(n_tasks * SAMPLE_ROWS_PER_TILE, most) / _QUERY_SAMPLE_SHARE
-        query_share = min(query_rows / n_queries, 1.0)
+        kind = layout_for(sizes.dims)
+        for_cores = min(task_count(points), math.ceil(sizes.n_points / MIN_TILE_ROWS))
+        for_memory = math.ceil(2 * sizes.n_points / kind.max_tile_rows)
+        n_tiles = min(max(for_cores, for_memory), kind.max_tiles)
+        n_tasks = max(n_tiles, sizes.n_queries * sizes.mean_k / MAX_MATCHES_PER_TASK)
+
+        def share(wanted: float, n_rows: int) -> float:
+            return min(wanted, MAX_SAMPLE_VALUES // (sizes.dims + 1), n_rows) / n_rows
+
+        point_share = share(n_tiles * SAMPLE_ROWS_PER_TILE, sizes.n_points)
+        query_share = share(n_tasks * _SAMPLED_QUERIES_PER_TASK, sizes.n_queries)
         drawn = both.where(f"rand(0) < IF(_is_point, {point_share}D, {query_share}D)").toArrow()
 
         sample = Points.of(drawn.filter(drawn["_is_point"]).sort_by("id"))
-        needed = needed_copies(sample, max_k)
+        needed = needed_copies(sample, sizes.max_k)
         layout = kind(sample.take(needed), n_tiles)
         sampled = np.bincount(layout.tile_of(sample.vectors[needed]), minlength=layout.n_tiles)
         return cls(
             layout=layout,
-            spare=SpareCopies(sample, needed, max_k),
-            max_k=max_k,
+            spare=SpareCopies(sample, needed, sizes.max_k),
+            sizes=sizes,
             equal=equal,
             tile_rows=sampled / point_share,
-            n_queries=n_queries,
             query_sample=drawn.filter(pc.invert(drawn["_is_point"])),
-            loose=n_tiles > MANY_TILES and sampled.mean() < TIGHT_SAMPLE_ROWS * mean_k,
+            loose=n_tiles > MANY_TILES and sampled.mean() < TIGHT_SAMPLE_ROWS * sizes.mean_k,
         )
 
     def search(
@@ -122,9 +134,8 @@ class Tiling:
             visits = layout.visits(Queries.of(table), equal, rough_share)
             return with_column(table, "_limit", visits.limit).take(visits.query), visits.tile
 
-        if _ROUTED_AT_ONCE < self.n_queries < task_count(queries) * _SMALL_TASK_ROWS:
-            # A small table arrives in too few partitions to keep the cores busy with routing.
-            queries = queries.repartition(task_count(queries), "query_id")
+        queries = spread_over_cores(queries, "query_id", self.sizes.n_queries)
+        points = spread_over_cores(points, "id", self.sizes.n_points // _POINTS_PER_QUERY_COST)
         if self.loose:
             queries = self._meet(queries, points, at_home, _with_limits, queries.schema, False)
         return self._meet(queries, points, in_reach, report, schema, True)
@@ -139,9 +150,9 @@ class Tiling:
         every_slice: bool,
     ) -> DataFrame:
         """Cogroup both sides by task: one task for each tile, slice and copy."""
-        layout, spare, max_k, equal = self.layout, self.spare, self.max_k, self.equal
+        layout, spare, max_k, equal = self.layout, self.spare, self.sizes.max_k, self.equal
         slices = np.ceil(self.tile_rows / layout.max_tile_rows).clip(1).astype(np.int64)
-        copies = self._copies(place_queries, task_count(points))
+        copies = copies_needed(self._work_per_tile(place_queries), task_count(points))
         first_task = np.cumsum(slices * copies) - slices * copies
         search = layout.search
 
@@ -149,16 +160,16 @@ class Tiling:
             some = Points.of(table)
             row = spare.others(some)
             tile = layout.tile_of(some.vectors[row])
-            task = first_task[tile] + table["_task"].to_numpy()[row] % slices[tile] * copies[tile]
-            times = copies[tile]
-            return table.take(np.repeat(row, times)), ranges(task, times)
+            own_slice = table["_task"].to_numpy()[row] % slices[tile]
+            tasks = ranges(first_task[tile] + own_slice * copies[tile], copies[tile])
+            return table.take(np.repeat(row, copies[tile])), tasks
 
         def route_queries(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
             table, tile = place_queries(table)
             task = first_task[tile] + table["_task"].to_numpy() % copies[tile]
-            times = slices[tile] if every_slice else np.ones_like(tile)
-            row = np.repeat(np.arange(len(tile)), times)
-            return table.take(row), task[row] + ranges(0, times) * copies[tile[row]]
+            n_slices = slices[tile] if every_slice else np.ones_like(tile)
+            row = np.repeat(np.arange(len(tile)), n_slices)
+            return table.take(row), task[row] + ranges(0, n_slices) * copies[tile[row]]
 
         def answer(asked: pa.Table, tile: pa.Table) -> pa.Table:
             matches = Matches.concat([])
@@ -168,29 +179,25 @@ class Tiling:
                 matches = search(Points.of(tile), Queries.of(asked), equal)
             return report(asked.drop_columns("_task"), tile, matches)
 
-        n_tasks = int((slices * copies).sum())
-        asked = _by_task(queries, "query_id", route_queries, n_tasks)
-        tiles = _by_task(points, "id", route_points, n_tasks)
-        return asked.groupBy("_task").cogroup(tiles.groupBy("_task")).applyInArrow(answer, schema)
+        asked = _with_task(queries, "query_id", route_queries)
+        tiles = _with_task(points, "id", route_points)
+        return cogroup_by_task(asked, tiles, int((slices * copies).sum()), answer, schema)
 
-    def _copies(self, place_queries: Placement, n_cores: int) -> np.ndarray:
-        """How many tasks share each tile's queries."""
+    def _work_per_tile(self, place_queries: Placement) -> np.ndarray:
         if self.query_sample.num_rows == 0:
-            return np.ones(self.layout.n_tiles, np.int64)
+            return np.zeros(self.layout.n_tiles)
         placed, tile = place_queries(self.query_sample)
-        matches = np.minimum(placed["_k"].to_numpy(), self.tile_rows[tile]) + _MATCHES_PER_SEARCH
-        work = np.bincount(tile, matches, self.layout.n_tiles)
-        work *= self.n_queries / self.query_sample.num_rows
-        fair = max(1.5 * work.sum() / n_cores, MIN_TILE_ROWS * _MATCHES_PER_SEARCH)
-        return np.ceil(work / min(fair, MAX_MATCHES_PER_TASK)).clip(1).astype(np.int64)
+        matches = np.minimum(placed["_k"].to_numpy(), self.tile_rows[tile])
+        work = np.bincount(tile, matches + _SEARCH_COST_IN_MATCHES, self.layout.n_tiles)
+        return work * self.sizes.n_queries / self.query_sample.num_rows
 
 
 def _search_columns(df: DataFrame) -> list[str]:
     return [name for name in ("vec", "_time", "_k", "_limit", "_slack") if name in df.columns]
 
 
-def _measure(both: DataFrame) -> tuple[int, int, int, float, int]:
-    *sizes, shortest, longest, n_broken = both.selectExpr(
+def _measure(both: DataFrame) -> Sizes:
+    *counts, shortest, longest, n_broken = both.selectExpr(
         "count_if(_is_point)",
         "count_if(NOT _is_point)",
         "max(_k)",
@@ -202,11 +209,11 @@ def _measure(both: DataFrame) -> tuple[int, int, int, float, int]:
     ).first()
     if n_broken or shortest != longest:
         raise ValueError("All vectors must have the same length and hold finite numbers only")
-    return (*sizes, longest)
+    return Sizes(*counts, dims=longest)
 
 
-def _by_task(df: DataFrame, id_column: str, route: Placement, n_tasks: int) -> DataFrame:
-    """Shuffle rows to the tasks that ``route`` names; it finds a hash of the id in ``_task``."""
+def _with_task(df: DataFrame, id_column: str, route: Placement) -> DataFrame:
+    """Copy rows for the tasks that ``route`` names; it finds a hash of the id in ``_task``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in chunks(batches, _ROUTED_AT_ONCE):
@@ -214,8 +221,7 @@ def _by_task(df: DataFrame, id_column: str, route: Placement, n_tasks: int) -> D
             yield from with_column(routed, "_task", task.astype(np.int32)).to_batches()
 
     hashed = df.withColumn("_task", F.hash(id_column))
-    most = max(partition_count(df), 4 * task_count(df))
-    return hashed.mapInArrow(run, hashed.schema).repartitionById(min(n_tasks, most), "_task")
+    return hashed.mapInArrow(run, hashed.schema)
 
 
 def _with_limits(asked: pa.Table, _: pa.Table, matches: Matches) -> pa.Table:

@@ -31,14 +31,14 @@ def start_batches(
     crash the last batch can come again, so ``handle`` must be safe to repeat.
     """
     spark = stream.sparkSession
-    view = f"vicinal_batch_{uuid4().hex}"
+    database, view = spark.conf.get("spark.sql.globalTempDatabase"), f"batch_{uuid4().hex}"
 
     def run(batch: DataFrame, batch_no: int) -> None:
         # Reading the batch exactly once commits its state. The view then moves it out of the
         # stream's own session, in which adaptive execution is switched off.
         checkpoint(batch).createOrReplaceGlobalTempView(view)
         try:
-            handle(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_no)
+            handle(spark.table(f"{database}.{view}"), batch_no)
         finally:
             spark.catalog.dropGlobalTempView(view)
 
