@@ -96,6 +96,12 @@ def test_queries_stop_when_their_answer_holds(spark, n_rounds):
     assert rows(knn_join_until_stable(asked, known, 2, curves(3, n_rounds))) == expected
 
 
+def test_a_number_of_rounds_draws_its_own_curves(spark):
+    points, queries = lumpy_vectors(200, 1, 2), lumpy_vectors(30, 2, 2, top=5000)
+    found = knn_join(frame(spark, queries, "query_id"), frame(spark, points), 2, 3)
+    assert rows(found) == brute_force.curve_neighbours(queries, points, 2, random_shifts(2, 3))
+
+
 def test_zero_neighbours(spark):
     assert knn_self_join(frame(spark, lumpy_vectors(20, 8)), 0, curves()).count() == 0
 

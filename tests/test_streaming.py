@@ -56,6 +56,11 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture(params=[1, 32])
+def any_compaction(request, monkeypatch):
+    monkeypatch.setattr(points, "MAX_PARTS_TO_READ", request.param)
+
+
 def changes_in(feed):
     return as_changes(feed.withColumnRenamed("point_id", "id"), GRID)
 
@@ -107,6 +112,7 @@ def test_the_index_follows_changes_that_arrive_out_of_order(spark, deliver, outp
     assert rows(index.read(), "id", "z") == expected
 
 
+@pytest.mark.usefixtures("any_compaction")
 @pytest.mark.parametrize("spare", [1, 4])
 def test_the_next_nearest_replaces_a_neighbour_that_leaves(spark, deliver, output, spare):
     queries = {100: (0, 0), 101: (990, 0)}
@@ -120,6 +126,7 @@ def test_the_next_nearest_replaces_a_neighbour_that_leaves(spark, deliver, outpu
     assert rows(found) == brute_force.true_neighbours(queries, CHANGED, 2)
 
 
+@pytest.mark.usefixtures("any_compaction")
 def test_a_late_point_updates_its_old_windows(spark, deliver, output):
     def seen(point_id, x, time):
         return point_id, (x, 0), None, None, None, time, None

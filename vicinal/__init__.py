@@ -4,6 +4,7 @@ from vicinal.functions.vectors import Grid
 from vicinal.operators.audit import audit_sample, recall_at_k, recall_by_rounds
 from vicinal.operators.cells import (
     block_directory,
+    blocks_near,
     cell_pyramid,
     occupied_cells,
     range_splits,
@@ -99,6 +100,7 @@ __all__ = [
     "as_changes",
     "audit_sample",
     "block_directory",
+    "blocks_near",
     "box_counts",
     "cell_pyramid",
     "choose_k",

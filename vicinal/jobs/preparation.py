@@ -8,11 +8,12 @@ from vicinal.jobs.output import output_folder
 from vicinal.operators import cells, points
 from vicinal.operators.curves import with_z_value, z_sort
 from vicinal.operators.quantize import Quantizer
-from vicinal.programs import validate_table
+from vicinal.programs import save_blocks, validate_table
 from vicinal.sources.folders import save_table
 from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, Tables
 
 MEASUREMENT_BITS = 14
+BLOCK_ROWS = 256
 
 
 def validate_points(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -35,6 +36,18 @@ def fetch_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("point_id", *named_axes("vec", 3), "source_id", "remark")
 
 
+def line_items_as_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Make a table without a key searchable: line items as (quantity, discount, tax) with ids."""
+    coords = [
+        F.expr(f"try_cast(round({value}) AS BIGINT)")
+        for value in ("l_quantity", "100 * l_discount", "100 * l_tax")
+    ]
+    vectors = Tables(spark, sf_dir).raw("lineitem").select("l_orderkey", F.array(*coords))
+    usable = vectors.toDF("l_orderkey", "vec").where(POINT_GRID.contains())
+    numbered = points.with_row_id(usable, ["l_orderkey", "vec"], "point_id")
+    return numbered.select("point_id", "l_orderkey", *named_axes("vec", 3))
+
+
 def z_sort_table(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points in Z-order, and list their keys and positions."""
     ordered = z_sort(Tables(spark, sf_dir).points().select("id", "vec"), POINT_GRID)
@@ -50,10 +63,8 @@ def z_keys_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def z_block_layout(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points in Z-ordered blocks of 256, with a directory of their bounding boxes."""
-    output = output_folder(spark, output)
-    blocks = cells.with_block_no(Tables(spark, sf_dir).points(), POINT_GRID, 256)
-    saved = save_table(blocks.withColumnRenamed("id", "point_id"), f"{output}/points")
-    directory = save_table(cells.block_directory(saved, POINT_GRID), f"{output}/directory")
+    rows, output = Tables(spark, sf_dir).raw("points"), output_folder(spark, output)
+    _, directory = save_blocks(rows, BLOCK_ROWS, output, grid=POINT_GRID, id_name="point_id")
     corners = [*named_axes("low", 3, "low"), *named_axes("high", 3, "high")]
     return directory.select("block_no", "n_points", "z_min", "z_max", *corners)
 

@@ -26,6 +26,13 @@ FETCHED_ROWS = f"""
 SELECT id AS point_id, x0, x1, x2, source_id, remark FROM {sql.POINTS}
 WHERE id IN (SELECT point_id FROM point_changes)"""
 
+_LINE_ITEMS = """(SELECT l_orderkey, list_transform(
+    [l_quantity, 100 * l_discount, 100 * l_tax], lambda x: TRY_CAST(round(x) AS BIGINT)) AS vec
+    FROM lineitem)"""
+NUMBERED_LINE_ITEMS = f"""
+SELECT row_number() OVER (ORDER BY id, vec) - 1 AS point_id, id AS l_orderkey, x0, x1, x2
+FROM {sql.vectors(_LINE_ITEMS, "l_orderkey", sql.on_grid())}"""
+
 CURVE_POSITIONS = f"SELECT id AS point_id, z, z_pos FROM {_CURVE}"
 
 WIDE_KEYS = f"""

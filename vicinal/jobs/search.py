@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import named_axes
-from vicinal.jobs.output import output_folder
+from vicinal.jobs.output import output_folder, with_point_id
+from vicinal.jobs.preparation import BLOCK_ROWS
+from vicinal.operators.cells import blocks_near
 from vicinal.operators.points import to_points, with_distance
 from vicinal.operators.search import knn_exact, knn_search, z_candidates
-from vicinal.programs import search_to_text
+from vicinal.programs import save_blocks, search_to_text
 from vicinal.sources.tables import POINT_GRID, Tables
 from vicinal.sources.text import read_lines
 
@@ -34,8 +36,20 @@ def knn_search_random_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def knn_search_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One vector's three true nearest neighbours."""
-    found = knn_exact(Tables(spark, sf_dir).points(), QUERY, 3).withColumnRenamed("id", "point_id")
-    return found.select("rank", "point_id", *named_axes("vec", 3), "dist_sq", "distance")
+    return _listed(knn_exact(Tables(spark, sf_dir).points(), QUERY, 3))
+
+
+def knn_search_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Save the points in blocks, then find three true neighbours by reading only a few of them."""
+    rows, output = Tables(spark, sf_dir).raw("points"), output_folder(spark, output)
+    points = rows.selectExpr("point_id AS id", "vec")
+    blocks, directory = save_blocks(points, BLOCK_ROWS, output, grid=POINT_GRID)
+    return _listed(knn_exact(blocks_near(blocks, directory, QUERY, 3), QUERY, 3))
+
+
+def _listed(found: DataFrame) -> DataFrame:
+    coords = named_axes("vec", 3)
+    return with_point_id(found).select("rank", "point_id", *coords, "dist_sq", "distance")
 
 
 def knn_search_from_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,27 +7,40 @@ import numpy as np
 from vicinal.kernels.matches import Matches, Points, Queries, distances
 
 _CELLS_AT_ONCE = 500_000
-_MIN_ROWS_AT_ONCE = 16
+_MIN_ROWS_AT_ONCE = 32
+_MEDIAN_ROWS = 100
+_MIN_PILES = 64
 
 
 def rough_distances(
     vectors: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Squared distances to all ``others``, a few rows at a time, with each row's error bound."""
-    origin = np.round(np.median(others, axis=0))
+    origin = np.median(others[:: len(others) // _MEDIAN_ROWS + 1], axis=0)
     others = others - origin
     norms = np.square(others).sum(axis=1)
-    rounding = 8 * (others.shape[1] + 2) * np.finfo(float).eps
+    # Two more axes make the product |a|^2 - 2 a.b + |b|^2.
+    right = np.column_stack([others, norms, np.ones(len(others))]).T
+    rounding = 8 * len(right) * np.finfo(float).eps
     step = max(_CELLS_AT_ONCE // len(others), _MIN_ROWS_AT_ONCE)
     for first in range(0, len(vectors), step):
         some = vectors[first : first + step] - origin
         own = np.square(some).sum(axis=1, keepdims=True)
-        rough = (-2 * some) @ others.T
-        rough += norms
-        rough += own
+        rough = np.column_stack([-2 * some, np.ones(len(some)), own]) @ right
         yield slice(first, first + len(some)), rough, rounding * (own + norms.max())
 
 
+def _kth_bound(values: np.ndarray, k: int) -> np.ndarray:
+    """At least each row's k-th smallest value, from the minima of a few piles of columns."""
+    if k == 1:
+        return values.min(axis=1)
+    depth = max(values.shape[1] // max(2 * int(k), _MIN_PILES), 1)
+    # Interleaved piles also separate near points that happen to have consecutive ids.
+    piles = values[:, : values.shape[1] // depth * depth].reshape(len(values), depth, -1)
+    minima = piles.min(axis=1)
+    return np.sort(minima, axis=1)[:, min(k, minima.shape[1]) - 1]
+
+
 def nearest_dense(points: Points, queries: Queries, equal: bool = True) -> Matches:
     """Each query's nearest points, in (query, distance, point) order.
 
@@ -36,12 +49,10 @@ def nearest_dense(points: Points, queries: Queries, equal: bool = True) -> Match
     found = []
     for rows, rough, error in rough_distances(queries.vectors, points.vectors):
         some = queries.take(rows)
-        if points.times.max() > some.times.min():
+        if points.latest > some.times.min():
             rough[points.times > some.times[:, None]] = np.inf
         sure = rough if equal else np.where(rough > error, rough, np.inf)
-        last = min(some.k.max(), len(points)) - 1
-        kth = sure.min(axis=1) if last == 0 else np.partition(sure, last, axis=1)[:, last]
-        cutoff = np.minimum(kth, some.limit)[:, None] + 2 * error
+        cutoff = np.minimum(_kth_bound(sure, some.k.max()), some.limit)[:, None] + 2 * error
         query, point = np.divmod(np.flatnonzero(~(rough > cutoff)), len(points))
         met = Matches(query, point, distances(some, query, points, point, equal))
         best = met.within(some.limit).best(some.k)
@@ -74,3 +85,15 @@ def rough_centres(sample: np.ndarray, n_centres: int, passes: int, seed: int = 0
         sizes = np.bincount(cell, minlength=len(centres))
         centres = sum_by(cell, sample, len(centres))[sizes > 0] / sizes[sizes > 0, None]
     return centres
+
+
+def farthest_first(vectors: np.ndarray, n_picks: int) -> tuple[list[int], list[float]]:
+    """From row 0 on, the rows that are each farthest from all before, and their squared gaps."""
+    picks, widths, gaps = [0], [], np.inf
+    while len(picks) < n_picks:
+        gaps = np.minimum(gaps, np.square(vectors - vectors[picks[-1]]).sum(axis=1))
+        if gaps.max() == 0:
+            break
+        picks.append(gaps.argmax())
+        widths.append(gaps.max())
+    return picks, widths

@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes
+from vicinal.functions.vectors import Grid, axes, constant_axes, sum_of_squares
 from vicinal.functions.zorder import z_long
 from vicinal.operators.curves import with_z_value, z_sort
 from vicinal.plans.ordering import number_rows
+from vicinal.plans.sizing import collect_if_small
+
+MAX_LISTED_BLOCKS = 1_000
 
 # 2 ** 15 registers give a standard error of about 0.5%.
 _SKETCH_BITS = 15
@@ -68,6 +71,25 @@ def block_directory(blocks: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def blocks_near(blocks: DataFrame, directory: DataFrame, query: Sequence[int], k: int) -> DataFrame:
+    """The points of just those blocks that can hold one of the query's ``k`` nearest.
+
+    A block of at least ``k`` points has that many within the distance of its farthest corner, so
+    blocks that begin beyond the least such distance are not read.
+    """
+    sides = [(f"low[{a}]", x, f"high[{a}]") for a, x in enumerate(constant_axes(query))]
+    nearest = sum_of_squares(f"greatest({low} - {x}, {x} - {high}, 0)" for low, x, high in sides)
+    farthest = sum_of_squares(f"greatest({x} - {low}, {high} - {x})" for low, x, high in sides)
+    (limit,) = directory.where(F.col("n_points") >= k).agg(F.min(farthest)).first()
+    if limit is None:
+        return blocks
+    wanted = directory.where(nearest <= limit).select("block_no")
+    listed = collect_if_small(wanted, MAX_LISTED_BLOCKS)
+    if listed is None:
+        return blocks.join(wanted, "block_no", "left_semi")
+    return blocks.where(f"block_no IN ({', '.join(map(str, listed['block_no']))})")
+
+
 def range_splits(points: DataFrame, grid: Grid, n_ranges: int) -> DataFrame:
     """Cut the curve into ranges whose sizes differ by one at most, splitting repeats if need be.
 

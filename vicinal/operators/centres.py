@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import arithmetic_type
+from vicinal.functions.vectors import arithmetic_type, from_double
 from vicinal.kernels.batches import chunks, matrix, vector_column
-from vicinal.kernels.dense import nearest_centres, rough_centres, sum_by
+from vicinal.kernels.dense import farthest_first, nearest_centres, rough_centres, sum_by
 from vicinal.operators.exact_join import knn_join_exact
-from vicinal.operators.points import distance_to
-from vicinal.plans.scratch import checkpoint
+from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.sizing import collect_if_small, small_table
 from vicinal.sources.models import Model
 
@@ -28,7 +27,7 @@ _ASSIGNED_AT_ONCE = 100_000
 _SAMPLE_ROWS_PER_CELL = 500
 _MAX_SAMPLE_ROWS = 200_000
 _SAMPLE_PASSES = 15
-_PICKS_PER_CHECKPOINT = 4
+_RIVALS_PER_STEP = 128
 
 
 def two_nearest_anchors(points: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -151,22 +150,46 @@ def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:
 
     One row per pick: ``pick_no``, ``id`` and ``gap_sq``, its squared distance to them. No vector
     is picked twice, so there may be fewer than ``n_centres``.
+
+    Rather than scanning once per pick, all picks are guessed from a small pool of points. One
+    scan then adds the points that are truly farthest at every step of the guess. A guess that
+    this leaves unchanged is proven, and every scan proves at least one more step.
     """
-    points = checkpoint(points.select("id", "vec"))
-    picks = points.selectExpr("*", "NULL AS gap_sq").orderBy("id").take(min(n_centres, 1))
-    gaps = points.withColumn("gap_sq", F.lit(None))
-    while 0 < len(picks) < n_centres:
-        gaps = gaps.withColumn("gap_sq", F.least("gap_sq", distance_to(points, picks[-1].vec)))
-        if len(picks) % _PICKS_PER_CHECKPOINT == 0:
-            gaps = checkpoint(gaps)
-        farthest = gaps.orderBy(F.desc("gap_sq"), "id").first()
-        if farthest.gap_sq == 0:
+    if not 0 < n_centres <= MAX_CENTRES:
+        raise ValueError(f"n_centres must be between 1 and {MAX_CENTRES}")
+    points = points.select("id", "vec")
+    pool, picks, gaps = dict(points.orderBy("id").take(1)), [], []
+    while pool:
+        ids = sorted(pool)
+        rows, gaps = farthest_first(np.array([pool[i] for i in ids], float), n_centres)
+        guess = [ids[row] for row in rows]
+        if guess == picks:
             break
-        picks.append(farthest)
-    rows = [(number, pick.id, pick.gap_sq) for number, pick in enumerate(picks, 1)]
+        picks = guess
+        pool.update(_farthest_at_each_step(points, np.array([pool[i] for i in picks], float)))
+    rows = zip(range(1, len(picks) + 1), picks, [None, *gaps], strict=False)
     id_type = points.schema["id"].dataType.simpleString()
-    schema = f"pick_no int, id {id_type}, gap_sq {arithmetic_type(points)}"
-    return small_table(points.sparkSession, rows, schema)
+    table = small_table(points.sparkSession, rows, f"pick_no int, id {id_type}, gap_sq double")
+    return table.withColumn("gap_sq", from_double("gap_sq", arithmetic_type(points)))
+
+
+def _farthest_at_each_step(points: DataFrame, picks: np.ndarray) -> list[Row]:
+    """For the first pick, the first two and so on, the few points that are farthest from them."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _ASSIGNED_AT_ONCE):
+            chunk, gaps = chunk.sort_by("id"), np.inf
+            vectors, n_rivals = matrix(chunk["vec"]), min(_RIVALS_PER_STEP, len(chunk))
+            for step, pick in enumerate(picks):
+                gaps = np.minimum(gaps, np.square(vectors - pick).sum(axis=1))
+                rows = np.union1d(np.argpartition(gaps, -n_rivals)[-n_rivals:], [gaps.argmax()])
+                rivals = chunk.take(rows).append_column("step", [np.full(len(rows), step)])
+                yield from rivals.append_column("gap_sq", [gaps[rows]]).to_batches()
+
+    schema = points.schema.toNullable().add("step", "long").add("gap_sq", "double")
+    rivals, order = points.mapInArrow(scan, schema), [F.desc("gap_sq"), "id"]
+    farthest = top_rows_per_group(rivals, ["step"], order, _RIVALS_PER_STEP)
+    return farthest.select("id", "vec").collect()
 
 
 @dataclass(frozen=True)

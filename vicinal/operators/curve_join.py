@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from vicinal.functions.vectors import Grid, arithmetic_type, from_double
 from vicinal.kernels.windows import windows
-from vicinal.operators.curves import Curves, require_k, side_quota
+from vicinal.operators.curves import Curves, random_shifts, require_k, side_quota
+from vicinal.operators.points import measure_grid
 from vicinal.plans.ordering import number_rows, place_among
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sections import Marks, Sections, marks_to_sample, most_marks, section_count
 
 _SAMPLED_PROBES_PER_TASK = 250
+_FIRST_STAGE_ROUNDS = 4
 
 
 @dataclass(frozen=True)
@@ -144,9 +146,20 @@ def pool_candidates(candidates: DataFrame) -> DataFrame:
 
 
 def knn_join(
-    queries: DataFrame, points: DataFrame, k: int, curves: Curves, *, include_equal: bool = True
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    curves: Curves | int = 4,
+    *,
+    include_equal: bool = True,
 ) -> DataFrame:
-    """Each query's approximate ``k`` nearest points: the best of its candidates in all rounds."""
+    """Each query's approximate ``k`` nearest points: the best of its candidates in all rounds.
+
+    For ``curves``, a plain number of rounds measures both tables and draws that many shifts.
+    """
+    if not isinstance(curves, Curves):
+        grid = measure_grid(queries, points) or Grid(1, 0)
+        curves = Curves(grid, random_shifts(grid.dims, curves))
     search = WindowSearch(curves, k, include_equal, shortlist=True)
     return nearest_candidates(search.candidates(queries, points), k)
 
@@ -167,14 +180,14 @@ def knn_join_until_stable(
     """Like :func:`knn_join`, but a query stops after the first round that changes nothing.
 
     That round, or the last, is its ``last_round``. Rounds run in stages of doubling length
-    (0-1, 2-3, 4-7, ...), and only the queries that are still changing enter the next stage.
+    (0-3, 4-7, 8-15, ...), and only the queries that are still changing enter the next stage.
     """
     search = WindowSearch(curves, k, include_equal, shortlist=True)
     finished = []
     known = None
     first = 0
     while first < curves.n_rounds:
-        stage = range(first, min(max(2 * first, 2), curves.n_rounds))
+        stage = range(first, min(max(2 * first, _FIRST_STAGE_ROUNDS), curves.n_rounds))
         found = search.candidates(queries, points, stage)
         found = found.select("query_id", "dist_sq", "id", "round_no")
         pooled = found if known is None else found.unionByName(known)

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from vicinal.functions.vectors import Grid, axes, squared_distance, sum_of_squares
 from vicinal.functions.zorder import z_long
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sizing import partition_count
 from vicinal.plans.skew import lookup
 
 MAX_BROADCAST_PROBES = 200_000
 
 _CHILD_KEY_BITS = 12
-_TYPICAL_CHILDREN = 10
+_FAN_OUT = 20
 
 
 class CellPyramid:
@@ -160,7 +159,7 @@ def _descend(
         if n_probes <= MAX_BROADCAST_PROBES:
             pairs = children.join(F.broadcast(probes), "cell")
         else:
-            pairs = lookup(probes, children, "cell", "query_id", fan_out=_TYPICAL_CHILDREN)
+            pairs = lookup(probes, children, "cell", "query_id", fan_out=_FAN_OUT)
         if level == step:
             settled.append(pairs.where(touches))
             break
@@ -190,8 +189,8 @@ def pairs_within(
     """Join rows to the locations within one small ``radius``, in a single grid join.
 
     The locations' columns get the prefix ``other_``, and ``dist_sq`` is added. A cell holds at
-    most ``(2 * radius) ** dims`` locations, since they are distinct. For a self-join, ``one_way``
-    gives each pair of different locations once.
+    most ``(2 * radius) ** dims`` locations, since they are distinct, and crowded cells are
+    salted. For a self-join, ``one_way`` gives each pair of different locations once.
     """
     side = max(2 * radius, 1)
     own = [f"_own{axis}" for axis in range(grid.dims)]
@@ -210,11 +209,9 @@ def pairs_within(
         *(F.expr(x).alias(name) for x, name in zip(coords, other, strict=True)),
         z_long([f"{x} DIV {side}" for x in coords], grid.bits).alias("cell"),
     )
-    n_partitions = partition_count(places)
+    probes = _with_cells(flat, spans, grid)
     pairs = (
-        _with_cells(flat, spans, grid)
-        .repartition(n_partitions, "cell")
-        .join(cells.repartition(n_partitions, "cell").hint("merge"), "cell")
+        lookup(probes, cells.hint("merge"), "cell", "id", fan_out=_FAN_OUT)
         .withColumn("dist_sq", squared_distance(own, other))
         .where(F.col("dist_sq") <= radius**2)
     )

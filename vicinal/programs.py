@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinal.functions.vectors import Grid
+from vicinal.operators.cells import block_directory, with_block_no
 from vicinal.operators.curve_index import CurveIndex
 from vicinal.operators.curve_join import knn_join
 from vicinal.operators.curves import Curves, Shifts, random_shifts
 from vicinal.operators.search import knn_search
 from vicinal.plans.scratch import checkpoint
 from vicinal.sources.folders import Location, save_table
+from vicinal.sources.tables import valid_rows
 from vicinal.sources.text import read_vector_files, write_neighbours
 
 
@@ -105,6 +107,16 @@ def validate_table(rows: DataFrame, output: str, *, grid: Grid) -> tuple[DataFra
     return save_table(accepted, f"{output}/points"), save_table(rejected, f"{output}/quarantine")
 
 
+def save_blocks(
+    points: DataFrame, block_rows: int, output: str, *, grid: Grid, id_name: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Save Z-ordered blocks under ``points`` and their bounding boxes under ``directory``."""
+    Location(points.sparkSession, output).require_absent()
+    blocks = with_block_no(valid_rows(points, id_name, grid=grid), grid, block_rows)
+    saved = save_table(blocks.withColumnRenamed("id", id_name), f"{output}/points")
+    return saved, save_table(block_directory(saved, grid), f"{output}/directory")
+
+
 def _first_rounds(shifts: Shifts | None, grid: Grid, rounds: int) -> Shifts:
     if shifts is None:
         return random_shifts(grid.dims, rounds)

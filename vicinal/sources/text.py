@@ -26,28 +26,8 @@ def parse_vector(line: str, grid: Grid) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder's UTF-8 files: ``file_name``, ``line_no`` from 0 and ``line_text``.
-
-    Large files are read in splits. A line's number is its place in its split plus the lengths of
-    the file's earlier splits, so no task has to see a whole file.
-    """
-    lines = checkpoint(
-        spark.read.text(folder).selectExpr(
-            "_metadata.file_name AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
-    up_to_here = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    splits = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-        .select("file_name", "split", (up_to_here - 1 - F.col("last")).alias("offset"))
-    )
-    return lines.join(splits, ["file_name", "split"]).selectExpr(
-        "file_name", "serial + offset AS line_no", "line_text"
-    )
+    """Each line of the folder's UTF-8 files: ``file_name``, ``line_no`` from 0, ``line_text``."""
+    return _with_line_no(_scan(spark, folder))
 
 
 def read_vector_files(spark: SparkSession, folder: str, grid: Grid) -> tuple[DataFrame, DataFrame]:
@@ -55,13 +35,39 @@ def read_vector_files(spark: SparkSession, folder: str, grid: Grid) -> tuple[Dat
 
     Points are numbered from 0 by file name and line. Both keep ``file_name`` and ``line_no``.
     """
-    lines = read_lines(spark, folder).withColumn("vec", parse_vector("line_text", grid))
-    lines = checkpoint(lines.withColumn("line_text", F.expr("IF(vec IS NULL, line_text, NULL)")))
+    parsed = _scan(spark, folder).withColumn("vec", parse_vector("line_text", grid))
+    only_if_bad = F.when(F.isnull("vec"), F.col("line_text"))
+    lines = _with_line_no(parsed.withColumn("line_text", only_if_bad))
     good = lines.dropna(subset="vec").drop("line_text")
     points = number_rows(good, ["file_name", "line_no"], "id").rows
     return points, lines.where("vec IS NULL").drop("vec")
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder).selectExpr(
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line_text",
+    )
+
+
+def _with_line_no(scanned: DataFrame) -> DataFrame:
+    """Turn each line's place in its split into its place in its file.
+
+    That only takes the lengths of the file's earlier splits, so no task sees a whole file.
+    """
+    lines = checkpoint(scanned)
+    up_to_here = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    splits = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("n_lines"), F.max("line_no").alias("last"))
+        .select("file_name", "split", (up_to_here - 1 - F.col("last")).alias("offset"))
+    )
+    placed = lines.join(splits, ["file_name", "split"])
+    return placed.withColumn("line_no", F.expr("line_no + offset")).drop("split", "offset")
+
+
 def write_neighbours(neighbours: DataFrame, folder: str) -> None:
     """Save one search's neighbours as text lines, nearest first. An existing folder is refused."""
     neighbours.orderBy("rank").select(format_vector()).write.text(folder)

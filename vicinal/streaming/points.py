@@ -21,7 +21,15 @@ from vicinal.plans.scratch import checkpoint
 from vicinal.sources.parts import PartTable
 from vicinal.streaming.batches import start_batches
 
+MAX_PARTS_TO_READ = 32
+
 _SECONDS_PER_DAY = 86_400
+_WINDOW_KEYS = ("window_start", "query_id")
+
+
+def _sums_up(batch_no: int) -> bool:
+    """Whether this batch saves the whole state, so that later ones need not read all parts."""
+    return batch_no > 0 and batch_no % MAX_PARTS_TO_READ == 0
 
 
 def follow_changes(
@@ -57,8 +65,10 @@ def track_standing_queries(
     def update(batch: DataFrame, batch_no: int) -> None:
         if lists.has(batch_no + 1):
             return
-        earlier = applied.read(range(batch_no)) if batch_no else batch.limit(0)
-        applied.add(batch_no, effective_changes(batch, earlier))
+        effective = effective_changes(batch, applied.read() if batch_no else batch.limit(0))
+        if whole := _sums_up(batch_no):
+            effective = latest_changes(effective.unionByName(applied.read()))
+        applied.add(batch_no, effective, whole=whole)
         points_now = apply_changes(points, latest_changes(applied.read()))
         old, latest = lists.read([batch_no]), applied.read([batch_no])
         new = refresh_neighbours(old, queries, latest, points_now, k, spare, knn_join_few)
@@ -97,16 +107,18 @@ def track_sliding_windows(
             .selectExpr("*", f"explode(sequence(day - {days - 1}, day)) AS first")
             .selectExpr("date_from_unix_date(first) AS window_start", "query_id", "id", "dist_sq")
         )
-        if batch_no:
+        if whole := _sums_up(batch_no):
+            rivals = rivals.union(saved.read().select(rivals.columns))
+        elif batch_no:
             rivals = checkpoint(rivals)
             affected = saved.read().join(rivals, "window_start", "left_semi")
             rivals = rivals.union(affected.select(rivals.columns))
-        per_list = ["window_start", "query_id"]
-        saved.add(batch_no, top_rows_per_group(rivals.distinct(), per_list, ["dist_sq", "id"], k))
+        best = top_rows_per_group(rivals.distinct(), _WINDOW_KEYS, ["dist_sq", "id"], k)
+        saved.add(batch_no, best, whole=whole)
 
     return start_batches(dated.select("id", "vec", "day"), update, output, interval)
 
 
 def read_sliding_neighbours(spark: SparkSession, output: str) -> DataFrame:
     """The current neighbours of :func:`track_sliding_windows`, with their ``window_start``."""
-    return PartTable(spark, output).read_latest(["window_start", "query_id"])
+    return PartTable(spark, output).read_latest(_WINDOW_KEYS)
