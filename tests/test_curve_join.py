@@ -14,7 +14,7 @@ from vicinal import (
     recall_at_k,
 )
 from vicinal.functions import steps
-from vicinal.operators import curve_index
+from vicinal.operators import curve_join
 from vicinal.plans import sections, tasks
 from vicinal.plans.sizing import small_table
 
@@ -30,7 +30,7 @@ def like_a_large_table(monkeypatch):
     monkeypatch.setattr(sections, "WANTED_OVERLAP_RATIO", 8)
     monkeypatch.setattr(sections, "MIN_MARK_SPACING", 4)
     monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", 300)
-    monkeypatch.setattr(curve_index, "MAX_LISTED_PROBES", 200)
+    monkeypatch.setattr(curve_join, "MAX_LISTED_PROBES", 200)
 
 
 @pytest.mark.parametrize("dims", [3, 10])

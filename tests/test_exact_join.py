@@ -30,6 +30,7 @@ def like_a_large_table(monkeypatch):
     """A thin sample, many tiles, a tightening pass, and tiles that need slices and copies."""
     monkeypatch.setattr(tiling, "SAMPLE_ROWS_PER_TILE", 16)
     monkeypatch.setattr(tiling, "MANY_TILES", 4)
+    monkeypatch.setattr(tiling, "MAX_MEAN_VISITS", 1.5)
     monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", 1500)
     for layout in BoxLayout, PivotLayout:
         monkeypatch.setattr(layout, "max_tiles", 10)
@@ -51,6 +52,12 @@ def test_true_neighbours(spark):
     assert rows(found) == brute_force.true_neighbours(QUERIES, POINTS, 4)
 
 
+def test_queries_far_from_all_points(spark):
+    far = {q: [50 * x - 30_000 for x in vector] for q, vector in QUERIES.items()}
+    found = knn_join_exact(frame(spark, far, "query_id"), frame(spark, POINTS), 2)
+    assert rows(found) == brute_force.true_neighbours(far, POINTS, 2)
+
+
 def test_only_unequal_points_within_a_limit(spark):
     assert rows(join(spark, 3, include_equal=False, max_dist_sq=2)) == brute_force.true_neighbours(
         QUERIES, POINTS, 3, lambda q, p: 0 < brute_force.dist_sq(QUERIES[q], POINTS[p]) <= 2

@@ -60,6 +60,22 @@ def test_queries_visit_the_tiles_of_all_their_neighbours(seed, kind, equal):
         assert (q, tile[p]) in visited and distance <= visits.limit[q]
 
 
+def test_measured_regions_keep_far_queries_out_of_most_tiles():
+    random = np.random.default_rng(0)
+    points = Points(random.normal(0, 40, (20_000, 3)), np.arange(20_000), np.zeros(20_000))
+    queries = Queries.plain(random.uniform(-1e5, 1e5, (200, 3)), 4)
+    layout = BoxLayout(points.take(slice(None, None, 3)), 64)
+    before = len(layout.visits(queries, True, 0.0).tile)
+    region = layout.region_of(points.vectors)
+    members = [points.vectors[region == number] for number in np.unique(region)]
+    corners = (np.array([bound(own, axis=0) for own in members]) for bound in (np.min, np.max))
+    layout.shrink(np.unique(region), *corners)
+    visits = layout.visits(queries, True, 0.0)
+    assert len(visits.tile) < before / 2
+    visited, tile = set(zip(visits.query, visits.tile, strict=True)), layout.tile_of(points.vectors)
+    assert all((q, tile[p]) in visited for q, p, _ in true_matches(points, queries, True))
+
+
 @thorough
 @given(seeds, st.integers(1, 4))
 def test_dropped_copies_are_nobodys_neighbours(seed, k):
@@ -73,7 +89,9 @@ def test_dropped_copies_are_nobodys_neighbours(seed, k):
 def test_only_a_few_copies_of_a_hot_vector_are_shuffled():
     points = Points(np.ones((50_000, 3)), np.arange(50_000), np.zeros(50_000))
     sample = points.take(slice(None, None, 100))
-    assert len(SpareCopies(sample, needed_copies(sample, 4), 4).others(points)) == 301
+    spare = SpareCopies(sample, needed_copies(sample, 4), 4)
+    assert spare.others(points).tolist() == [0, 1, 2, 3]
+    assert spare.others(points.take(slice(301, None))).tolist() == []
 
 
 @thorough

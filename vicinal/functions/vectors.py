@@ -92,6 +92,11 @@ def named_axes(vec: str, dims: int, prefix: str = "x") -> list[Column]:
     return [F.expr(f"get({vec}, {axis}) AS {prefix}{axis}") for axis in range(dims)]
 
 
+def per_axis(aggregate: str, vec: str, dims: int, dtype: str = "long") -> Column:
+    """A vector of one SQL aggregate, such as ``"min"``, over each axis."""
+    return F.expr(f"array({', '.join(f'{aggregate}({x})' for x in axes(vec, dims, dtype))})")
+
+
 def sum_of_squares(terms: Iterable[str]) -> Column:
     """Add the squares from left to right, so that real-valued sums are reproducible."""
     return F.expr(" + ".join(f"({term}) * ({term})" for term in terms))

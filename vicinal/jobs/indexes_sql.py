@@ -3,8 +3,8 @@
 from vicinal.jobs import shared_sql as sql
 
 
-def _neighbours(n_rounds: int, equal: bool) -> str:
-    windows = sql.candidates(sql.QUERIES, sql.POINTS, 4, sql.first_shifts(n_rounds), equal=equal)
+def _neighbours(n_rounds: int, equal: bool, points: str = sql.POINTS) -> str:
+    windows = sql.candidates(sql.QUERIES, points, 4, sql.first_shifts(n_rounds), equal=equal)
     return sql.neighbour_table(sql.best_candidates(windows, 4))
 
 
@@ -18,6 +18,7 @@ FROM (SELECT *, {sql.z_value(("s0", "s1", "s2"))} AS z FROM shifted)"""
 
 NEIGHBOURS_WITH_EQUALS = _neighbours(4, equal=True)
 EIGHT_ROUND_NEIGHBOURS = _neighbours(8, equal=False)
+NEIGHBOURS_AFTER_CHANGES = _neighbours(4, equal=True, points=sql.CHANGED_POINTS)
 
 MERGED_INDEX = f"""
 SELECT id AS point_id, {sql.z_value()} AS z, change_id AS last_change_id

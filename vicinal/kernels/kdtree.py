@@ -68,14 +68,14 @@ class KdTree:
             start = np.column_stack([start[inner], start[inner] + halves[:, 0]]).ravel()
             size = halves.ravel()
 
-    def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that the cuts lead each vector to."""
+    def descend(self, vectors: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """Follow the cuts with each vector, as far as the first node that ``is_last``."""
         node = np.zeros(len(vectors), np.int64)
-        row = np.flatnonzero(self.left[node])
+        row = np.flatnonzero(~is_last[node])
         while len(row):
             at = node[row]
             node[row] = at = self.left[at] + (vectors[row, self.axis[at]] >= self.cut[at])
-            row = row[self.left[at] > 0]
+            row = row[~is_last[at]]
         return node
 
     def children(self, query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,7 @@ class KdTree:
 
     def _in_groups(self, queries: Queries, work: Callable) -> Iterator[tuple[np.ndarray, Any]]:
         """Work on similar queries together, and on fewer at once if the work returns None."""
-        leaf = self.leaf_of(queries.vectors)
+        leaf = self.descend(queries.vectors, self.left == 0)
         k_class = np.frexp(np.maximum(queries.k, LEAF_ROWS))[1]
         order = np.argsort(k_class.astype(np.int64) * len(self.order) + self.start.take(leaf))
         pending = np.split(order, np.flatnonzero(np.diff(k_class[order])) + 1) if len(order) else []

@@ -56,8 +56,9 @@ class BoxLayout:
         self.undivided = (tree.left == 0) | (self.tile == last_tile)
         # Unlike the tree's boxes, these regions also cover the points that were not sampled.
         self.low, self.high = np.full_like(tree.low, -np.inf), np.full_like(tree.high, np.inf)
-        node = np.array([0])
+        node, self._divided = np.array([0]), []
         while len(node := node[~self.undivided[node]]):
+            self._divided.append(node)
             left, right = tree.left[node], tree.left[node] + 1
             for corner in self.low, self.high:
                 corner[:, left] = corner[:, right] = corner[:, node]
@@ -65,7 +66,19 @@ class BoxLayout:
             node = np.concatenate([left, right])
 
     def tile_of(self, vectors: np.ndarray) -> np.ndarray:
-        return self.tile[self.tree.leaf_of(vectors)]
+        return self.tile[self.region_of(vectors)]
+
+    def region_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The largest node around each vector that lies within one tile."""
+        return self.tree.descend(vectors, self.undivided)
+
+    def shrink(self, regions: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> None:
+        """Replace every region by the measured bounding box of all of its points."""
+        self.low[:, regions], self.high[:, regions] = lows.T, highs.T
+        for node in reversed(self._divided):
+            left = self.tree.left[node]
+            self.low[:, node] = np.minimum(self.low[:, left], self.low[:, left + 1])
+            self.high[:, node] = np.maximum(self.high[:, left], self.high[:, left + 1])
 
     def visits(self, queries: Queries, equal: bool, rough_share: float) -> Visits:
         limit = np.minimum(self.tree.rough_bound(queries, equal), queries.limit)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes, constant_axes, sum_of_squares
+from vicinal.functions.vectors import Grid, axes, constant_axes, per_axis, sum_of_squares
 from vicinal.functions.zorder import z_long
 from vicinal.operators.curves import with_z_value, z_sort
 from vicinal.plans.ordering import number_rows
@@ -58,16 +58,12 @@ def with_block_no(points: DataFrame, grid: Grid, block_rows: int) -> DataFrame:
 
 def block_directory(blocks: DataFrame, grid: Grid) -> DataFrame:
     """Per block: ``n_points``, its range of keys and its bounding box from ``low`` to ``high``."""
-
-    def corner(bound: str) -> Column:
-        return F.expr(f"array({', '.join(f'{bound}({x})' for x in axes('vec', grid.dims))})")
-
     return blocks.groupBy("block_no").agg(
         F.count("*").alias("n_points"),
         F.min("z").alias("z_min"),
         F.max("z").alias("z_max"),
-        corner("min").alias("low"),
-        corner("max").alias("high"),
+        per_axis("min", "vec", grid.dims).alias("low"),
+        per_axis("max", "vec", grid.dims).alias("high"),
     )
 
 

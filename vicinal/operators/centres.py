@@ -17,7 +17,7 @@ from vicinal.kernels.batches import chunks, matrix, vector_column
 from vicinal.kernels.dense import farthest_first, nearest_centres, rough_centres, sum_by
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.plans.ordering import top_rows_per_group
-from vicinal.plans.sizing import collect_if_small, small_table
+from vicinal.plans.sizing import collect_if_small, sample_share, small_table
 from vicinal.sources.models import Model
 
 MAX_CENTRES = 4096
@@ -214,7 +214,7 @@ class LearnedCells(Model):
         n_points = points.count()
         if n_points == 0:
             return cls([], [])
-        share = min(min(n_cells * _SAMPLE_ROWS_PER_CELL, _MAX_SAMPLE_ROWS) / n_points, 1.0)
+        share = sample_share(min(n_cells * _SAMPLE_ROWS_PER_CELL, _MAX_SAMPLE_ROWS), n_points)
         sample = matrix(points.select("vec").sample(share, seed=0).toArrow()["vec"])
         centres, seeds = rough_centres(sample, n_cells, _SAMPLE_PASSES), None
         for _ in range(MAX_PASSES):

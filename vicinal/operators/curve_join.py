@@ -21,9 +21,12 @@ from vicinal.functions.vectors import Grid, arithmetic_type, from_double
 from vicinal.kernels.windows import windows
 from vicinal.operators.curves import Curves, random_shifts, require_k, side_quota
 from vicinal.operators.points import measure_grid
-from vicinal.plans.ordering import number_rows, place_among
+from vicinal.plans.ordering import place_among
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sections import Marks, Sections, marks_to_sample, most_marks, section_count
+from vicinal.plans.sections import Marks, Sections, most_marks, section_count
+from vicinal.plans.sizing import sample_share
+
+MAX_LISTED_PROBES = 1_000_000
 
 _SAMPLED_PROBES_PER_TASK = 250
 _FIRST_STAGE_ROUNDS = 4
@@ -55,40 +58,59 @@ class WindowSearch:
         """How far along a curve a window can extend from the query."""
         return 2 * self.k + 1
 
-    def probes(self, queries: DataFrame, rounds: Sequence[int] | None = None) -> DataFrame:
-        """The queries' keys on every curve."""
-        keyed = self.curves.keyed(queries, self.on, rounds)
-        return keyed.select("round_no", "key", "query_id", "vec")
-
     def candidates(
         self, queries: DataFrame, points: DataFrame, rounds: Sequence[int] | None = None
     ) -> DataFrame:
-        """Every query's candidates in all rounds, or the given ones; see :meth:`match`."""
+        """Every query's candidates in all rounds, or in the given ones.
+
+        Columns: ``query_id``, ``round_no``, ``id`` and ``dist_sq``. Unless only a shortlist is
+        wanted, also the candidate's unshifted ``vec``, its ``side`` and its ``side_rank``, which
+        counts from 1 outward from the query.
+        """
         rounds, dims = rounds or range(self.curves.n_rounds), self.curves.grid.dims
-        entries = self.curves.keyed(points, self.on, rounds).select("round_no", "key", "id", "vec")
+        entries = self._keyed(points, "id", rounds)
         both = points.select("id", self.on)
         both = both.unionByName(queries.select(self.on), allowMissingColumns=True)
         counts = both.selectExpr("count(id)", "count_if(id IS NULL)").first()
         n_entries, n_probes = (n_rows * len(rounds) for n_rows in counts)
 
-        n_sections = section_count(entries, n_entries, dims)
-        n_marks = marks_to_sample(n_sections, self.reach, dims)
-        n_tasks = max(n_sections, section_count(entries, n_probes, dims))
-        query_share = min(n_tasks * _SAMPLED_PROBES_PER_TASK, most_marks(dims)) / max(n_probes, 1)
-        share = f"IF(id IS NULL, {query_share}D, {n_marks / max(n_entries, 1)}D)"
+        mark_share = Marks.share_to_sample(entries, n_entries, self.reach, dims)
+        share = f"IF(id IS NULL, {self._probe_share(entries, n_entries, n_probes)}D, {mark_share}D)"
         drawn = self.curves.keyed(both.where(f"rand(0) < {share}"), self.on, rounds)
         drawn = drawn.select("key", "id").toArrow()
-        if n_marks:
-            marks = Marks.of(drawn.drop_null())
+        marks = Marks.of(drawn.drop_null()) if mark_share else Marks.by_sorting(entries, dims)
+
+        sections = Sections(marks, self.reach, section_count(entries, n_entries, dims))
+        probes, keys = self._keyed(queries, "query_id", rounds), drawn.filter(drawn["id"].is_null())
+        return self._match(probes, entries, sections, keys["key"], n_probes)
+
+    def candidates_in_index(
+        self, queries: DataFrame, entries: DataFrame, n_entries: int, marks: Marks
+    ) -> DataFrame:
+        """Like :meth:`candidates`, for points that already have ``round_no`` and ``key``.
+
+        A small batch reads and shuffles only the stretches of the curves around its queries.
+        """
+        probes, dims = self._keyed(queries, "query_id", None), self.curves.grid.dims
+        sections = Sections(marks, self.reach, section_count(entries, n_entries, dims))
+        entries, n_probes = entries.select("round_no", "key", "id", "vec"), probes.count()
+        if n_probes <= min(MAX_LISTED_PROBES, len(marks.entries)):
+            keys = probes.select("key").toArrow()
+            entries = entries.where(sections.near(keys["key"]))
         else:
-            numbered = number_rows(entries.select("key", "id"), ["key", "id"])
-            marks = Marks.evenly_spaced(numbered, dims)
+            share = self._probe_share(entries, n_entries, n_probes)
+            keys = probes.select("key").sample(share, seed=0).toArrow()
+        return self._match(probes, entries, sections, keys["key"], n_probes)
 
-        sections = Sections(marks, self.reach, n_sections)
-        probe_keys = drawn["key"].filter(drawn["id"].is_null())
-        return self.match(self.probes(queries, rounds), entries, sections, probe_keys, n_probes)
+    def _keyed(self, df: DataFrame, id_column: str, rounds: Sequence[int] | None) -> DataFrame:
+        return self.curves.keyed(df, self.on, rounds).select("round_no", "key", id_column, "vec")
 
-    def match(
+    def _probe_share(self, entries: DataFrame, n_entries: int, n_probes: int) -> float:
+        dims = self.curves.grid.dims
+        n_tasks = section_count(entries, max(n_entries, n_probes), dims)
+        return sample_share(min(n_tasks * _SAMPLED_PROBES_PER_TASK, most_marks(dims)), n_probes)
+
+    def _match(
         self,
         probes: DataFrame,
         entries: DataFrame,
@@ -96,11 +118,6 @@ class WindowSearch:
         sampled_keys: pa.ChunkedArray,
         n_probes: int,
     ) -> DataFrame:
-        """One row per probe and candidate: ``query_id``, ``round_no``, ``id`` and ``dist_sq``.
-
-        Unless only a shortlist is wanted, also the candidate's unshifted ``vec``, its ``side``
-        and its ``side_rank``, which counts from 1 outward from the query.
-        """
         fields = [probes.schema["query_id"], probes.schema["round_no"], entries.schema["id"]]
         schema = StructType(fields).add("dist_sq", "double")
         if not self.shortlist:

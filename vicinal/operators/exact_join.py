@@ -1,7 +1,9 @@
-"""Exact nearest-neighbour joins that never pair every query with every point.
+"""Exact nearest-neighbour joins.
 
 Spark shuffles points and queries into tiles (see :mod:`vicinal.plans.tiling`), each task lists
-its queries' nearest points in its tile, and one aggregation merges a query's few lists.
+its queries' nearest points in its tile, and one aggregation merges a query's few lists. No pairs
+beyond those lists ever leave a task. In many dimensions only clustered data lets a query skip
+tiles; without clusters the arithmetic is quadratic, as it is for any exact method.
 """
 
 import math
@@ -223,6 +225,7 @@ def nearest_other_class(points: DataFrame, label: str) -> DataFrame:
     sides = points.select("*", F.explode(F.lit(bits).cast("array<int>")).alias("_bit")).selectExpr(
         "id", "vec", label, f"2 * _bit + getbit(bigint({label}), _bit) AS _side"
     )
+    # A point's searches share its query_id, so the join's merge keeps the nearest of them all.
     opposite = sides.selectExpr("id AS query_id", "vec", "_side ^ 1 AS _side")
     nearest = (
         knn_join_exact(opposite, sides, 1, same="_side", point_cols=[label])

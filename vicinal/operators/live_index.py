@@ -1,4 +1,4 @@
-"""A saved table of Z-order keys that follows inserts, moves and deletes.
+"""A saved search index that follows inserts, moves and deletes.
 
 Rewriting a large index for every small batch would cost far more than the batch. So a batch only
 saves its effective changes, which readers lay over the last snapshot, and now and then both are
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.operators.changes import CHANGE_COLUMNS, effective_changes, latest_changes
+from vicinal.operators.curve_join import WindowSearch, nearest_candidates
 from vicinal.operators.curves import Curves
 from vicinal.plans.ordering import sort_globally
 from vicinal.plans.scratch import checkpoint
+from vicinal.plans.sections import Marks
 from vicinal.sources.folders import Location
 from vicinal.sources.parts import PartTable
 
@@ -47,6 +49,18 @@ class LiveIndex:
         """One row per round and point: ``round_no``, ``z``, ``id``, ``vec`` and its last change."""
         return self._rows().dropna(subset="round_no")
 
+    def knn_join(self, queries: DataFrame, k: int, *, include_equal: bool = True) -> DataFrame:
+        """The same answer as :func:`vicinal.knn_join` gives on the current points."""
+        search = WindowSearch(self.curves, k, include_equal, shortlist=True)
+        entries = self.read().select("round_no", "key", "id", "vec")
+        entries = checkpoint(entries) if self._pending() else entries
+        n_entries, dims = entries.count(), self.curves.grid.dims
+        if share := Marks.share_to_sample(entries, n_entries, search.reach, dims):
+            marks = Marks.of(entries.select("key", "id").sample(share, seed=0).toArrow())
+        else:
+            marks = Marks.by_sorting(entries, dims)
+        return nearest_candidates(search.candidates_in_index(queries, entries, n_entries, marks), k)
+
     def merge(self, changes: DataFrame, max_pending: int = 0) -> None:
         """Merge a batch of changes, and compact if more than ``max_pending`` batches wait.
 
@@ -79,7 +93,7 @@ class LiveIndex:
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         keyed = self.curves.keyed(rows, "vec")
-        return keyed.withColumn("z", self.curves.z_of(F.col("key"))).drop("key")
+        return keyed.withColumn("z", self.curves.z_of(F.col("key")))
 
     def _save_snapshot(self, number: int, rows: DataFrame) -> None:
-        self._snapshots.add(number, sort_globally(rows, ["round_no", "z", "id"]), "round_no")
+        self._snapshots.add(number, sort_globally(rows, ["round_no", "key", "id"]), "round_no")

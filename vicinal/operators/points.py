@@ -12,6 +12,7 @@ from vicinal.functions.vectors import (
     axes,
     constant_axes,
     is_real_vector,
+    per_axis,
     squared_distance,
 )
 from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, with_z_value
@@ -105,13 +106,12 @@ def locations(points: DataFrame, grid: Grid) -> DataFrame:
 
     Copies are added up before the shuffle, so it does not matter how often a vector repeats.
     """
-    coords = ", ".join(f"min({x})" for x in axes("vec", grid.dims))
     return checkpoint(
         with_z_value(points, grid)
         .groupBy("z")
         .agg(
             F.min("id").alias("id"),
-            F.expr(f"array({coords})").alias("vec"),
+            per_axis("min", "vec", grid.dims).alias("vec"),
             F.count("*").alias("n_points"),
         )
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes, constant_axes
+from vicinal.functions.vectors import Grid, axes, constant_axes, per_axis
 from vicinal.sources.models import Model
 
 
@@ -20,13 +20,8 @@ class Quantizer(Model):
     @classmethod
     def fit(cls, points: DataFrame, dims: int, bits: int) -> "Quantizer":
         """Measure the points, so that their widest axis just fills ``bits`` binary digits."""
-        coords = axes("vec", dims, "double")
-        lows, highs = points.selectExpr(
-            *(
-                f"array({', '.join(f'coalesce({bound}({x}), 0D)' for x in coords)})"
-                for bound in ("min", "max")
-            )
-        ).first()
+        bounds = (per_axis(bound, "vec", dims, "double") for bound in ("min", "max"))
+        lows, highs = ([x or 0.0 for x in corner] for corner in points.agg(*bounds).first())
         extent = max(high - low for low, high in zip(lows, highs, strict=True))
         return cls(lows, extent, (1 << bits) - 1)
 

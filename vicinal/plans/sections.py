@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from vicinal.functions.steps import key_literal, step_function
 from vicinal.kernels.batches import sortable
-from vicinal.plans.ordering import Numbered
-from vicinal.plans.sizing import task_count
+from vicinal.plans.ordering import Numbered, number_rows
+from vicinal.plans.sizing import sample_share, task_count
 from vicinal.plans.tasks import cogroup_by_task, copies_needed
 
 MIN_SECTION_ROWS = 5_000
@@ -48,13 +48,6 @@ def section_count(entries: DataFrame, n_entries: int, dims: int) -> int:
     return max(for_cores, math.ceil(n_entries * (24 + 8 * dims) / MAX_SECTION_BYTES), 1)
 
 
-def marks_to_sample(n_sections: int, reach: int, dims: int) -> int:
-    """How many entries to sample as marks, or 0 if a sample that may be collected is too thin."""
-    if n_sections * reach * LOWEST_OVERLAP_RATIO > most_marks(dims):
-        return 0
-    return min(n_sections * reach * WANTED_OVERLAP_RATIO, most_marks(dims))
-
-
 @dataclass(frozen=True)
 class Marks:
     """The ``key`` and ``id`` of some entries, sorted, and at least ``spacing`` places apart."""
@@ -74,6 +67,20 @@ class Marks:
         at_marks = table.rows.where(F.col("position") % spacing == 0)
         return cls.of(at_marks.select("key", "id").toArrow(), spacing)
 
+    @classmethod
+    def by_sorting(cls, entries: DataFrame, dims: int) -> "Marks":
+        """Evenly spaced marks for entries without positions, at the price of sorting the keys."""
+        return cls.evenly_spaced(number_rows(entries.select("key", "id"), ["key", "id"]), dims)
+
+    @staticmethod
+    def share_to_sample(entries: DataFrame, n_entries: int, reach: int, dims: int) -> float:
+        """The share of entries to draw as marks; 0 if all that may be collected is too little."""
+        one_overlap_each = section_count(entries, n_entries, dims) * reach
+        if one_overlap_each * LOWEST_OVERLAP_RATIO > most_marks(dims):
+            return 0.0
+        wanted = min(one_overlap_each * WANTED_OVERLAP_RATIO, most_marks(dims))
+        return sample_share(wanted, n_entries)
+
 
 class Sections:
     """Sections in which any probe finds ``reach`` entries on either side of its equals.

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 _ROWS_WORTH_A_SHUFFLE = 25_000
 _ROWS_OF_A_SMALL_PARTITION = 100_000
+_LARGEST_SAMPLE_SHARE = 0.1
+_FEW_ROWS = 200
 
 
 def task_count(df: DataFrame) -> int:
@@ -31,6 +33,11 @@ def spread_over_cores(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     return df
 
 
+def sample_share(wanted: float, n_rows: int) -> float:
+    """The share of a table to draw for about ``wanted`` rows; never a large part of it."""
+    return min(wanted, max(n_rows * _LARGEST_SAMPLE_SHARE, _FEW_ROWS), n_rows) / max(n_rows, 1)
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """The whole table, or None if it has more than ``max_rows`` rows."""
     table = df.limit(max_rows + 1).toArrow()

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vicinal.functions.vectors import per_axis
 from vicinal.kernels.batches import chunks, matrix, ranges, with_column
-from vicinal.kernels.layouts import Layout, SpareCopies
+from vicinal.kernels.layouts import BoxLayout, Layout, SpareCopies
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
-from vicinal.plans.sizing import spread_over_cores, task_count
+from vicinal.plans.sizing import sample_share, spread_over_cores, task_count
 from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed
 
 MIN_TILE_ROWS = 1_000
@@ -33,6 +34,9 @@ MAX_SAMPLE_VALUES = 16_000_000
 # limits are so loose that it pays to search each query's own tile first.
 TIGHT_SAMPLE_ROWS = 64
 MANY_TILES = 64
+# The outer tiles extend without end, so queries far from the data visit many. Beyond this mean
+# number of visits, one more scan measures where each tile's points really are.
+MAX_MEAN_VISITS = 3
 
 _SAMPLED_QUERIES_PER_TASK = 250
 _SEARCH_COST_IN_MATCHES = 8
@@ -91,25 +95,27 @@ class Tiling:
         for_memory = math.ceil(2 * sizes.n_points / kind.max_tile_rows)
         n_tiles = min(max(for_cores, for_memory), kind.max_tiles)
         n_tasks = max(n_tiles, sizes.n_queries * sizes.mean_k / MAX_MATCHES_PER_TASK)
-
-        def share(wanted: float, n_rows: int) -> float:
-            return min(wanted, MAX_SAMPLE_VALUES // (sizes.dims + 1), n_rows) / n_rows
-
-        point_share = share(n_tiles * SAMPLE_ROWS_PER_TILE, sizes.n_points)
-        query_share = share(n_tasks * _SAMPLED_QUERIES_PER_TASK, sizes.n_queries)
+        most = MAX_SAMPLE_VALUES // (sizes.dims + 1)
+        point_share = sample_share(min(n_tiles * SAMPLE_ROWS_PER_TILE, most), sizes.n_points)
+        query_share = sample_share(min(n_tasks * _SAMPLED_QUERIES_PER_TASK, most), sizes.n_queries)
         drawn = both.where(f"rand(0) < IF(_is_point, {point_share}D, {query_share}D)").toArrow()
 
         sample = Points.of(drawn.filter(drawn["_is_point"]).sort_by("id"))
         needed = needed_copies(sample, sizes.max_k)
         layout = kind(sample.take(needed), n_tiles)
         sampled = np.bincount(layout.tile_of(sample.vectors[needed]), minlength=layout.n_tiles)
+        asked = drawn.filter(pc.invert(drawn["_is_point"]))
+        if isinstance(layout, BoxLayout) and n_tiles > MANY_TILES and asked.num_rows:
+            n_visits = len(layout.visits(Queries.of(asked), equal, 0.0).tile)
+            if n_visits > MAX_MEAN_VISITS * asked.num_rows:
+                _shrink_regions(layout, points, sizes.dims)
         return cls(
             layout=layout,
             spare=SpareCopies(sample, needed, sizes.max_k),
             sizes=sizes,
             equal=equal,
             tile_rows=sampled / point_share,
-            query_sample=drawn.filter(pc.invert(drawn["_is_point"])),
+            query_sample=asked,
             loose=n_tiles > MANY_TILES and sampled.mean() < TIGHT_SAMPLE_ROWS * sizes.mean_k,
         )
 
@@ -212,6 +218,14 @@ def _measure(both: DataFrame) -> Sizes:
     return Sizes(*counts, dims=longest)
 
 
+def _shrink_regions(layout: BoxLayout, points: DataFrame, dims: int) -> None:
+    """Collect one bounding box per region; there are fewer regions than sampled points."""
+    region = F.arrow_udf(lambda vec: pa.array(layout.region_of(matrix(vec))), "long")("vec")
+    corners = (per_axis(bound, "vec", dims, "double") for bound in ("min", "max"))
+    regions, lows, highs = points.groupBy(region).agg(*corners).toArrow().columns
+    layout.shrink(regions.to_numpy(), matrix(lows), matrix(highs))
+
+
 def _with_task(df: DataFrame, id_column: str, route: Placement) -> DataFrame:
     """Copy rows for the tasks that ``route`` names; it finds a hash of the id in ``_task``."""
 

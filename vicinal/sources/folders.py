@@ -18,12 +18,13 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self) -> tuple[Any, Any]:
+    def resolve(self) -> tuple[Any, Any]:
+        """Hadoop's FileSystem and Path objects for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def require_absent(self) -> None:
@@ -33,7 +34,7 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it is missing."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
@@ -41,7 +42,7 @@ class Location:
     def make_temporary_folder(self, prefix: str) -> "Location":
         """Create a folder of a new name in this one, which goes when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
-        file_system, path = folder._resolve()
+        file_system, path = folder.resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
@@ -49,7 +50,7 @@ class Location:
     def write_json(self, value: Any) -> None:
         """Create a small file that readers see either whole or not at all."""
         self.require_absent()
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
@@ -60,7 +61,7 @@ class Location:
             raise OSError(f"Could not publish {self.path}")
 
     def read_json(self) -> Any:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
