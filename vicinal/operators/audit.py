@@ -10,6 +10,8 @@ from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sizing import spread_over_cores
 
+_ROWS_OF_A_SMALL_FILE = 100_000
+
 
 def recall_at_k(approximate: DataFrame, exact: DataFrame) -> DataFrame:
     """Per query with true neighbours: ``n_shared``, ``recall`` and ``distance_ratio``.
@@ -65,6 +67,6 @@ def audit_sample(
     """
     share = min(n_queries / max(n_points, 1), 1.0)
     queries = checkpoint(points.sample(share, seed=0).selectExpr("id AS query_id", "vec"))
-    points = spread_over_cores(points, "id", n_points)
+    points = spread_over_cores(points, "id", n_points, n_points // _ROWS_OF_A_SMALL_FILE)
     others = knn_join_few(queries, points, k + 1).where("id <> query_id")
     return queries, top_rows_per_group(others, ["query_id"], ["dist_sq", "id"], k)

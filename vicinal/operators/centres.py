@@ -21,13 +21,15 @@ from vicinal.plans.sizing import collect_if_small, sample_share, small_table
 from vicinal.sources.models import Model
 
 MAX_CENTRES = 4096
+MAX_PICKS = 512
 MAX_PASSES = 100
 
 _ASSIGNED_AT_ONCE = 100_000
 _SAMPLE_ROWS_PER_CELL = 500
 _MAX_SAMPLE_ROWS = 200_000
 _SAMPLE_PASSES = 15
-_RIVALS_PER_STEP = 128
+_FIRST_POOL_ROWS = 20_000
+_RIVALS_PER_STEP = 512
 
 
 def two_nearest_anchors(points: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -151,14 +153,15 @@ def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:
     One row per pick: ``pick_no``, ``id`` and ``gap_sq``, its squared distance to them. No vector
     is picked twice, so there may be fewer than ``n_centres``.
 
-    Rather than scanning once per pick, all picks are guessed from a small pool of points. One
+    Rather than scanning once per pick, all picks are guessed from a small random pool. One
     scan then adds the points that are truly farthest at every step of the guess. A guess that
     this leaves unchanged is proven, and every scan proves at least one more step.
     """
-    if not 0 < n_centres <= MAX_CENTRES:
-        raise ValueError(f"n_centres must be between 1 and {MAX_CENTRES}")
+    if not 0 < n_centres <= MAX_PICKS:
+        raise ValueError(f"n_centres must be between 1 and {MAX_PICKS}")
     points = points.select("id", "vec")
-    pool, picks, gaps = dict(points.orderBy("id").take(1)), [], []
+    sample = points.sample(sample_share(_FIRST_POOL_ROWS, points.count()), seed=0)
+    pool, picks, gaps = dict(points.orderBy("id").limit(1).union(sample).collect()), [], []
     while pool:
         ids = sorted(pool)
         rows, gaps = farthest_first(np.array([pool[i] for i in ids], float), n_centres)
@@ -179,7 +182,8 @@ def _farthest_at_each_step(points: DataFrame, picks: np.ndarray) -> list[Row]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _ASSIGNED_AT_ONCE):
             chunk, gaps = chunk.sort_by("id"), np.inf
-            vectors, n_rivals = matrix(chunk["vec"]), min(_RIVALS_PER_STEP, len(chunk))
+            vectors = np.asfortranarray(matrix(chunk["vec"]))
+            n_rivals = min(_RIVALS_PER_STEP, len(chunk))
             for step, pick in enumerate(picks):
                 gaps = np.minimum(gaps, np.square(vectors - pick).sum(axis=1))
                 rows = np.union1d(np.argpartition(gaps, -n_rivals)[-n_rivals:], [gaps.argmax()])

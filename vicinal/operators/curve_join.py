@@ -28,7 +28,7 @@ from vicinal.plans.sizing import sample_share
 
 MAX_LISTED_PROBES = 1_000_000
 
-_SAMPLED_PROBES_PER_TASK = 250
+_SAMPLED_PROBES_PER_SECTION = 250
 _FIRST_STAGE_ROUNDS = 4
 
 
@@ -74,13 +74,14 @@ class WindowSearch:
         counts = both.selectExpr("count(id)", "count_if(id IS NULL)").first()
         n_entries, n_probes = (n_rows * len(rounds) for n_rows in counts)
 
-        mark_share = Marks.share_to_sample(entries, n_entries, self.reach, dims)
-        share = f"IF(id IS NULL, {self._probe_share(entries, n_entries, n_probes)}D, {mark_share}D)"
+        n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
+        mark_share = Marks.share_to_sample(n_entries, n_sections, self.reach, dims)
+        share = f"IF(id IS NULL, {self._probe_share(n_sections, n_probes)}D, {mark_share}D)"
         drawn = self.curves.keyed(both.where(f"rand(0) < {share}"), self.on, rounds)
         drawn = drawn.select("key", "id").toArrow()
         marks = Marks.of(drawn.drop_null()) if mark_share else Marks.by_sorting(entries, dims)
 
-        sections = Sections(marks, self.reach, section_count(entries, n_entries, dims))
+        sections = Sections(marks, self.reach, n_sections)
         probes, keys = self._keyed(queries, "query_id", rounds), drawn.filter(drawn["id"].is_null())
         return self._match(probes, entries, sections, keys["key"], n_probes)
 
@@ -92,23 +93,23 @@ class WindowSearch:
         A small batch reads and shuffles only the stretches of the curves around its queries.
         """
         probes, dims = self._keyed(queries, "query_id", None), self.curves.grid.dims
-        sections = Sections(marks, self.reach, section_count(entries, n_entries, dims))
         entries, n_probes = entries.select("round_no", "key", "id", "vec"), probes.count()
+        n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
+        sections = Sections(marks, self.reach, n_sections)
         if n_probes <= min(MAX_LISTED_PROBES, len(marks.entries)):
             keys = probes.select("key").toArrow()
             entries = entries.where(sections.near(keys["key"]))
         else:
-            share = self._probe_share(entries, n_entries, n_probes)
+            share = self._probe_share(n_sections, n_probes)
             keys = probes.select("key").sample(share, seed=0).toArrow()
         return self._match(probes, entries, sections, keys["key"], n_probes)
 
     def _keyed(self, df: DataFrame, id_column: str, rounds: Sequence[int] | None) -> DataFrame:
         return self.curves.keyed(df, self.on, rounds).select("round_no", "key", id_column, "vec")
 
-    def _probe_share(self, entries: DataFrame, n_entries: int, n_probes: int) -> float:
-        dims = self.curves.grid.dims
-        n_tasks = section_count(entries, max(n_entries, n_probes), dims)
-        return sample_share(min(n_tasks * _SAMPLED_PROBES_PER_TASK, most_marks(dims)), n_probes)
+    def _probe_share(self, n_sections: int, n_probes: int) -> float:
+        wanted = min(n_sections * _SAMPLED_PROBES_PER_SECTION, most_marks(self.curves.grid.dims))
+        return sample_share(wanted, n_probes)
 
     def _match(
         self,

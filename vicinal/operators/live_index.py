@@ -16,7 +16,7 @@ from vicinal.operators.curve_join import WindowSearch, nearest_candidates
 from vicinal.operators.curves import Curves
 from vicinal.plans.ordering import sort_globally
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sections import Marks
+from vicinal.plans.sections import Marks, section_count
 from vicinal.sources.folders import Location
 from vicinal.sources.parts import PartTable
 
@@ -55,7 +55,8 @@ class LiveIndex:
         entries = self.read().select("round_no", "key", "id", "vec")
         entries = checkpoint(entries) if self._pending() else entries
         n_entries, dims = entries.count(), self.curves.grid.dims
-        if share := Marks.share_to_sample(entries, n_entries, search.reach, dims):
+        n_sections = section_count(entries, n_entries, dims)
+        if share := Marks.share_to_sample(n_entries, n_sections, search.reach, dims):
             marks = Marks.of(entries.select("key", "id").sample(share, seed=0).toArrow())
         else:
             marks = Marks.by_sorting(entries, dims)

@@ -23,7 +23,7 @@ from vicinal.functions.steps import key_literal, step_function
 from vicinal.kernels.batches import sortable
 from vicinal.plans.ordering import Numbered, number_rows
 from vicinal.plans.sizing import sample_share, task_count
-from vicinal.plans.tasks import cogroup_by_task, copies_needed
+from vicinal.plans.tasks import cogroup_by_task, copies_needed, piece_count
 
 MIN_SECTION_ROWS = 5_000
 MAX_SECTION_BYTES = 128 << 20
@@ -42,10 +42,10 @@ def most_marks(dims: int) -> int:
     return MAX_MARK_BYTES // (8 + max(8, 2 * dims))
 
 
-def section_count(entries: DataFrame, n_entries: int, dims: int) -> int:
-    """Enough sections to use every core, and for each to fit a task's memory."""
-    for_cores = min(task_count(entries), math.ceil(n_entries / MIN_SECTION_ROWS))
-    return max(for_cores, math.ceil(n_entries * (24 + 8 * dims) / MAX_SECTION_BYTES), 1)
+def section_count(entries: DataFrame, n_entries: int, dims: int, n_matches: int = 0) -> int:
+    """Enough sections to share out the matches, and for each to fit a task's memory."""
+    sizes = (MIN_SECTION_ROWS, MAX_SECTION_BYTES // (24 + 8 * dims))
+    return piece_count(n_entries, sizes, n_matches, task_count(entries))
 
 
 @dataclass(frozen=True)
@@ -73,9 +73,9 @@ class Marks:
         return cls.evenly_spaced(number_rows(entries.select("key", "id"), ["key", "id"]), dims)
 
     @staticmethod
-    def share_to_sample(entries: DataFrame, n_entries: int, reach: int, dims: int) -> float:
+    def share_to_sample(n_entries: int, n_sections: int, reach: int, dims: int) -> float:
         """The share of entries to draw as marks; 0 if all that may be collected is too little."""
-        one_overlap_each = section_count(entries, n_entries, dims) * reach
+        one_overlap_each = n_sections * reach
         if one_overlap_each * LOWEST_OVERLAP_RATIO > most_marks(dims):
             return 0.0
         wanted = min(one_overlap_each * WANTED_OVERLAP_RATIO, most_marks(dims))

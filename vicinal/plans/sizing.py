@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_WORTH_A_SHUFFLE = 25_000
-_ROWS_OF_A_SMALL_PARTITION = 100_000
 _LARGEST_SAMPLE_SHARE = 0.1
 _FEW_ROWS = 200
 
@@ -26,9 +25,9 @@ def partition_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_count(df))
 
 
-def spread_over_cores(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Repartition a table of costly rows that is too small to arrive in enough partitions."""
-    if _ROWS_WORTH_A_SHUFFLE < n_rows < task_count(df) * _ROWS_OF_A_SMALL_PARTITION:
+def spread_over_cores(df: DataFrame, key: str, n_rows: int, n_partitions: int) -> DataFrame:
+    """Repartition a table of costly rows that arrives in too few partitions to use the cores."""
+    if n_rows > _ROWS_WORTH_A_SHUFFLE and 2 * n_partitions <= task_count(df):
         return df.repartition(task_count(df), key)
     return df
 

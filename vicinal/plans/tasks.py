@@ -1,5 +1,6 @@
-"""Cogrouping two tables by a task number that a planner has given each row."""
+"""Sizing the tasks of a search, and cogrouping its two sides by task number."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +17,16 @@ _TOLERATED_IMBALANCE = 1.5
 _PARTITIONS_PER_CORE = 4
 
 
+def piece_count(n_rows: int, sizes: tuple[int, int], n_matches: float, n_cores: int) -> int:
+    """Into how many pieces of ``sizes[0]`` to ``sizes[1]`` rows to cut a table that is searched.
+
+    Within those sizes: enough to share out the matches, and the same number for every core.
+    """
+    fewest, most = (max(math.ceil(n_rows / size), 1) for size in reversed(sizes))
+    wanted = max(fewest, _TOLERATED_IMBALANCE * n_matches / MAX_MATCHES_PER_TASK)
+    return max(min(math.ceil(wanted / n_cores) * n_cores, most), fewest)
+
+
 def copies_needed(work: np.ndarray, n_cores: int) -> np.ndarray:
     """Over how many tasks to spread each piece of work, measured in matches, to even it out."""
     fair = _TOLERATED_IMBALANCE * work.sum() / n_cores

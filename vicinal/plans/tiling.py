@@ -8,7 +8,6 @@ A tile that draws many queries is copied, and the queries are dealt out among th
 that is too large for one task is cut into slices, each of which sees all of the tile's queries.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,7 +24,7 @@ from vicinal.kernels.batches import chunks, matrix, ranges, with_column
 from vicinal.kernels.layouts import BoxLayout, Layout, SpareCopies
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
 from vicinal.plans.sizing import sample_share, spread_over_cores, task_count
-from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed
+from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed, piece_count
 
 MIN_TILE_ROWS = 1_000
 SAMPLE_ROWS_PER_TILE = 2_000
@@ -52,6 +51,8 @@ class Sizes(NamedTuple):
     n_queries: int
     max_k: int
     mean_k: float
+    point_partitions: int
+    query_partitions: int
     dims: int
 
 
@@ -91,10 +92,11 @@ class Tiling:
         if not sizes.n_points or not sizes.n_queries:
             return None
         kind = layout_for(sizes.dims)
-        for_cores = min(task_count(points), math.ceil(sizes.n_points / MIN_TILE_ROWS))
-        for_memory = math.ceil(2 * sizes.n_points / kind.max_tile_rows)
-        n_tiles = min(max(for_cores, for_memory), kind.max_tiles)
-        n_tasks = max(n_tiles, sizes.n_queries * sizes.mean_k / MAX_MATCHES_PER_TASK)
+        work = sizes.n_queries * (min(sizes.mean_k, sizes.n_points) + _SEARCH_COST_IN_MATCHES)
+        tile_sizes = (MIN_TILE_ROWS, kind.max_tile_rows // 2)
+        n_tiles = piece_count(sizes.n_points, tile_sizes, work, task_count(points))
+        n_tiles = min(n_tiles, kind.max_tiles)
+        n_tasks = max(n_tiles, work / MAX_MATCHES_PER_TASK)
         most = MAX_SAMPLE_VALUES // (sizes.dims + 1)
         point_share = sample_share(min(n_tiles * SAMPLE_ROWS_PER_TILE, most), sizes.n_points)
         query_share = sample_share(min(n_tasks * _SAMPLED_QUERIES_PER_TASK, most), sizes.n_queries)
@@ -140,8 +142,10 @@ class Tiling:
             visits = layout.visits(Queries.of(table), equal, rough_share)
             return with_column(table, "_limit", visits.limit).take(visits.query), visits.tile
 
-        queries = spread_over_cores(queries, "query_id", self.sizes.n_queries)
-        points = spread_over_cores(points, "id", self.sizes.n_points // _POINTS_PER_QUERY_COST)
+        sizes = self.sizes
+        queries = spread_over_cores(queries, "query_id", sizes.n_queries, sizes.query_partitions)
+        point_work = sizes.n_points // _POINTS_PER_QUERY_COST
+        points = spread_over_cores(points, "id", point_work, sizes.point_partitions)
         if self.loose:
             queries = self._meet(queries, points, at_home, _with_limits, queries.schema, False)
         return self._meet(queries, points, in_reach, report, schema, True)
@@ -203,11 +207,16 @@ def _search_columns(df: DataFrame) -> list[str]:
 
 
 def _measure(both: DataFrame) -> Sizes:
-    *counts, shortest, longest, n_broken = both.selectExpr(
+    placed = both.withColumn("_part", F.spark_partition_id())
+    *counts, shortest, longest, n_broken = placed.selectExpr(
         "count_if(_is_point)",
         "count_if(NOT _is_point)",
         "max(_k)",
         "avg(_k)",
+        *(
+            f"max(_part) FILTER (WHERE {side}) - min(_part) FILTER (WHERE {side}) + 1"
+            for side in ("_is_point", "NOT _is_point")
+        ),
         "min(size(vec))",
         "max(size(vec))",
         "count_if(get(sort_array(vec), 0) IS NULL OR"
