@@ -58,14 +58,15 @@ def two_nearest_anchors(points: DataFrame, anchors: DataFrame) -> DataFrame:
             columns = {"id": chunk["id"]}
             for place, prefix in enumerate(prefixes):
                 columns[f"{prefix}anchor_id"] = few["id"].take(nearest.point[place::2])
-                columns[f"{prefix}dist_sq"] = nearest.dist_sq[place::2].astype(dtype)
+                columns[f"{prefix}dist_sq"] = nearest.dist_sq[place::2]
             yield from pa.table(columns).to_batches()
 
     schema = StructType([points.schema["id"]])
     for prefix in prefixes:
         schema.add(f"{prefix}anchor_id", anchors.schema["id"].dataType)
-        schema.add(f"{prefix}dist_sq", dtype)
-    return points.select("id", "vec").mapInArrow(assign, schema)
+        schema.add(f"{prefix}dist_sq", "double")
+    typed = {f"{prefix}dist_sq": from_double(f"{prefix}dist_sq", dtype) for prefix in prefixes}
+    return points.select("id", "vec").mapInArrow(assign, schema).withColumns(typed)
 
 
 def _totals_by_centre(
@@ -119,7 +120,7 @@ def _totals_by_centre(
 
 
 def refine_anchors(points: DataFrame, anchors: DataFrame, passes: int) -> DataFrame:
-    """Move each anchor ``passes`` times to the mean of its points, rounded down (Lloyd's method).
+    """Move each integer anchor ``passes`` times to the mean of its points, rounded down.
 
     One row per anchor: ``id``, its new ``vec``, ``n_points`` and their ``mean_dist_sq``.
     """

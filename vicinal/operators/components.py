@@ -2,7 +2,8 @@
 
 Edges have the BIGINT columns ``src`` and ``dst``. Both operators first let each task shrink a
 range of nodes by itself. They are therefore fastest when close nodes have close numbers, as with
-Z-order keys, which leave only the edges between ranges for the later passes.
+Z-order keys, which leave only the edges between ranges for the later passes. Only a
+remainder that has been counted at ``MAX_TASK_EDGES`` or fewer is finished in one task.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -38,10 +39,8 @@ def _by_node_range(edges: DataFrame) -> DataFrame:
 def _per_chunk(
     edges: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    size = MAX_TASK_EDGES
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, size):
+        for chunk in chunks(batches, MAX_TASK_EDGES):
             yield from work(chunk).to_batches()
 
     return edges.mapInArrow(run, schema)

@@ -31,6 +31,7 @@ _PUSH = 0.3
 # A neighbour at twice the squared distance of the nearest few has about 2% of their weight.
 _FALL_OFF = 4.0
 _NEAREST_FEW = 3
+_MIN_PARTITION_ROWS = 3_000
 _UNFOLDED_AT_ONCE = 50_000
 
 
@@ -100,5 +101,7 @@ def _unfolded(placed: DataFrame, k: int) -> DataFrame:
 
     fine = _mesh(2**31 - 1)
     keyed = fine.transform(placed, "place", "z").withColumn("z", z_key("z", fine.grid))
-    ordered = sort_globally(keyed, ["z", "id"], partition_count(placed))
+    # A partition's end tears through a patch, so each partition should hold many of them.
+    n_partitions = min(partition_count(placed), placed.count() // _MIN_PARTITION_ROWS + 1)
+    ordered = sort_globally(keyed, ["z", "id"], n_partitions)
     return ordered.mapInArrow(unfold, placed.select("vec", "place").schema.toNullable())

@@ -38,7 +38,7 @@ def with_row_id(df: DataFrame, order_by: SortKeys, name: str = "id") -> DataFram
 
 def fetch_rows(points: DataFrame, wanted: DataFrame) -> DataFrame:
     """The points whose ``id`` occurs in ``wanted``, once each, however often it occurs there."""
-    # Spark would drop a distinct below a semi-join and shuffle every repeat of a hot id.
+    # The distinct merges the repeats of a hot id before they are shuffled.
     return points.join(wanted.select("id").distinct(), "id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import Grid, arithmetic_type
+from vicinal.functions.vectors import Grid, arithmetic_type, from_double
 from vicinal.kernels.batches import chunks, matrix, place_in_run, split_by
 from vicinal.kernels.bits import pack_rows
 from vicinal.kernels.dense import nearest_dense
@@ -33,17 +33,21 @@ _STANDARD_ERRORS = 4
 
 
 def _edge_schema(points: DataFrame) -> StructType:
-    dist_sq = f"CAST(NULL AS {arithmetic_type(points)}) AS dist_sq"
-    return points.selectExpr("id AS query_id", "0 AS rank", "id", dist_sq).schema.toNullable()
+    columns = points.selectExpr("id AS query_id", "0 AS rank", "id", "0D AS dist_sq")
+    return columns.schema.toNullable()
 
 
-def _edges(ids: pa.ChunkedArray, lists: Matches, dtype: str) -> pa.Table:
+def _typed(edges: DataFrame, points: DataFrame) -> DataFrame:
+    return edges.withColumn("dist_sq", from_double("dist_sq", arithmetic_type(points)))
+
+
+def _edges(ids: pa.ChunkedArray, lists: Matches) -> pa.Table:
     return pa.table(
         {
             "query_id": ids.take(lists.query),
             "rank": place_in_run(lists.query).astype(np.int32) + 1,
             "id": ids.take(lists.point),
-            "dist_sq": lists.dist_sq.astype(dtype),
+            "dist_sq": lists.dist_sq,
         }
     )
 
@@ -71,10 +75,10 @@ def refined_curve_graph(points: DataFrame, grid: Grid, k: int, passes: int) -> D
         position = block["position"].to_numpy()
         lists = refine_lists(matrix(block["vec"]), np.argsort(position), k, passes)
         own = position // size == block["block"][0].as_py()
-        return _edges(block["id"], lists.where(own[lists.query]), "long")
+        return _edges(block["id"], lists.where(own[lists.query]))
 
     blocks = copies.repartitionById(partition_count(points), "block").groupBy("block")
-    return blocks.applyInArrow(refine, _edge_schema(points))
+    return _typed(blocks.applyInArrow(refine, _edge_schema(points)), points)
 
 
 def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
@@ -115,7 +119,6 @@ def _search_runs(
     one, other = pivots[np.random.default_rng(seed).integers(len(pivots), size=shape)]
     normals = one - other
     offsets = (normals * (one + other) / 2).sum(axis=2)
-    dtype, run_rows = arithmetic_type(points), RUN_ROWS
 
     def add_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -126,7 +129,7 @@ def _search_runs(
                 yield numbered.append_column("sides", sides)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, run_rows):
+        for chunk in chunks(batches, RUN_ROWS):
             for run in split_by(chunk, "ordering"):
                 run = run.sort_by("id")
                 members = Points.of(run)
@@ -134,9 +137,9 @@ def _search_runs(
                 lists = nearest_dense(members.take(needed), Queries.plain(members.vectors, k + 1))
                 lists = lists._replace(point=needed[lists.point])
                 others = lists.where(lists.query != lists.point)
-                yield from _edges(run["id"], others, dtype).to_batches()
+                yield from _edges(run["id"], others).to_batches()
 
     schema = points.selectExpr("*", "0L AS ordering", "X'' AS sides").schema.toNullable()
     keyed = points.mapInArrow(add_sides, schema)
     ordered = sort_globally(keyed, ["ordering", "sides", "id"], partition_count(points))
-    return ordered.drop("sides").mapInArrow(search, _edge_schema(points))
+    return _typed(ordered.drop("sides").mapInArrow(search, _edge_schema(points)), points)

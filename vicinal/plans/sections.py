@@ -111,18 +111,20 @@ class Sections:
         ``sampled_keys``, a sample of the probes' keys, tells how their ``n_matches`` spread. A
         busy section is copied, and its probes are dealt out among the copies by ``query_id``.
         """
-        section = np.searchsorted(self._cuts, sortable(sampled_keys), "right")
-        shares = np.bincount(section, minlength=len(self._cuts) + 1) / max(len(section), 1)
+        sampled = sortable(sampled_keys)
+        cuts = self._cuts_around_hot_keys(sampled)
+        section = np.searchsorted(cuts, sampled, "right")
+        shares = np.bincount(section, minlength=len(cuts) + 1) / max(len(section), 1)
         copies = copies_needed(shares * n_matches, task_count(entries))
         last_task = np.cumsum(copies) - 1
         first_task = last_task - copies + 1
 
-        own_copy = F.pmod(F.hash("query_id"), step_function("key", self._cuts, copies, "right"))
-        own_task = step_function("key", self._cuts, first_task, "right") + own_copy
+        own_copy = F.pmod(F.hash("query_id"), step_function("key", cuts, copies, "right"))
+        own_task = step_function("key", cuts, first_task, "right") + own_copy
         dealt = probes.withColumn("_task", own_task)
 
         # An entry goes to every section that neither ends below it nor starts above it.
-        starts, ends = self._surroundings(self._cuts)
+        starts, ends = self._surroundings(cuts)
         starts, ends = self._keys[starts[starts >= 0]], self._keys[ends[ends < len(self._keys)]]
         first = step_function("key", ends, first_task, "left")
         last = step_function("key", starts, last_task[-len(starts) - 1 :], "right")
@@ -151,6 +153,14 @@ class Sections:
         gaps_entered = step_function("key", starts, counts, "left")
         return coarse & (gaps_entered <= step_function("key", ends, counts, "right"))
 
+    def _cuts_around_hot_keys(self, sampled: np.ndarray) -> np.ndarray:
+        """Give a key with half a section's worth of probes a tiny one that is cheap to copy."""
+        keys, counts = np.unique(sampled, return_counts=True)
+        hot = keys[counts > len(sampled) / (len(self._cuts) + 1) / 2]
+        following = np.searchsorted(self._keys, hot, "right")
+        following = self._keys[following[following < len(self._keys)]]
+        return np.unique(np.concatenate([self._cuts, hot, following]))
+
     def _surroundings(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The marks that lie far enough below and above each key; some may not exist."""
         below, above = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))

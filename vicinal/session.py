@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Loops and streams checkpoint on every pass; Spark drops those that fall out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

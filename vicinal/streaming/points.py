@@ -111,7 +111,7 @@ def track_sliding_windows(
             rivals = rivals.union(saved.read().select(rivals.columns))
         elif batch_no:
             rivals = checkpoint(rivals)
-            affected = saved.read().join(rivals, "window_start", "left_semi")
+            affected = saved.read().join(rivals.select("window_start").distinct(), "window_start")
             rivals = rivals.union(affected.select(rivals.columns))
         best = top_rows_per_group(rivals.distinct(), _WINDOW_KEYS, ["dist_sq", "id"], k)
         saved.add(batch_no, best, whole=whole)
