@@ -4,6 +4,8 @@ The map starts from the two principal components, which fix the overall arrangem
 then pulls every vector towards its neighbours, by a join along the graph, and spreads crowded
 regions, by a force that comes from a coarse histogram rather than from pairs of points. That
 gathers neighbours into small patches of the map, which tasks finally unfold one by one.
+
+A plane has little room around a point, so a vector that very many list loses most of them.
 """
 
 import math

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # They also repeat more plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every Column takes a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
