@@ -81,7 +81,9 @@ def candidate_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recall_at_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How close the approximate join comes to the true neighbours, query by query."""
     tables = Tables(spark, sf_dir)
-    found = curve_join.nearest_candidates(_candidates(tables, ROUNDS), K)
+    found = curve_join.knn_join(
+        tables.queries(), tables.points(), K, tables.curves(ROUNDS), include_equal=False
+    )
     return audit.recall_at_k(found, _true_neighbours(tables))
 
 

@@ -58,10 +58,10 @@ def _numbered(
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, and its ``component``, named after one of its nodes."""
-    return _contract(checkpoint(edges.select("src", "dst")), depth=0)
+    return _merge_local_components(checkpoint(edges.select("src", "dst")), depth=0)
 
 
-def _contract(edges: DataFrame, depth: int) -> DataFrame:
+def _merge_local_components(edges: DataFrame, depth: int) -> DataFrame:
     """Replace each task's components by single nodes, and solve the graph that links those."""
 
     def local_roots(chunk: pa.Table) -> pa.Table:
@@ -81,7 +81,8 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
         )
     )
     links = claims.where("component <> root").selectExpr("root AS src", "component AS dst")
-    merged = _contract(checkpoint(links.distinct()), depth + 1).withColumnRenamed("node", "root")
+    merged = _merge_local_components(checkpoint(links.distinct()), depth + 1)
+    merged = merged.withColumnRenamed("node", "root")
     roots = claims.where("claim = 1").select("node", "root")
     return lookup(roots, merged, "root", "node", "left").selectExpr(
         "node", "coalesce(component, root) AS component"

@@ -24,7 +24,7 @@ from vicinal.operators.points import measure_grid
 from vicinal.plans.ordering import place_among
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sections import Marks, Sections, most_marks, section_count
-from vicinal.plans.sizing import sample_share
+from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores
 
 MAX_LISTED_PROBES = 1_000_000
 
@@ -68,11 +68,14 @@ class WindowSearch:
         counts from 1 outward from the query.
         """
         rounds, dims = rounds or range(self.curves.n_rounds), self.curves.grid.dims
-        entries = self._keyed(points, "id", rounds)
         both = points.select("id", self.on)
         both = both.unionByName(queries.select(self.on), allowMissingColumns=True)
-        counts = both.selectExpr("count(id)", "count_if(id IS NULL)").first()
-        n_entries, n_probes = (n_rows * len(rounds) for n_rows in counts)
+        sides = ("id IS NOT NULL", "id IS NULL")
+        sizes = (f"struct(count_if({side}), {partitions_of(side)})" for side in sides)
+        known, asked = both.withColumn("_part", F.spark_partition_id()).selectExpr(*sizes).first()
+        n_entries, n_probes = known[0] * len(rounds), asked[0] * len(rounds)
+        entries = self._keyed(spread_over_cores(points, "id", *known), "id", rounds)
+        probes = self._keyed(spread_over_cores(queries, "query_id", *asked), "query_id", rounds)
 
         n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
         mark_share = Marks.share_to_sample(n_entries, n_sections, self.reach, dims)
@@ -82,8 +85,8 @@ class WindowSearch:
         marks = Marks.of(drawn.drop_null()) if mark_share else Marks.by_sorting(entries, dims)
 
         sections = Sections(marks, self.reach, n_sections)
-        probes, keys = self._keyed(queries, "query_id", rounds), drawn.filter(drawn["id"].is_null())
-        return self._match(probes, entries, sections, keys["key"], n_probes)
+        probe_keys = drawn["key"].filter(drawn["id"].is_null())
+        return self._match(probes, entries, sections, probe_keys, n_probes)
 
     def candidates_in_index(
         self, queries: DataFrame, entries: DataFrame, n_entries: int, marks: Marks

@@ -25,6 +25,11 @@ def partition_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_count(df))
 
 
+def partitions_of(side: str) -> str:
+    """SQL that counts the partitions of one side of a union, given their ids in ``_part``."""
+    return f"coalesce(max(_part) FILTER (WHERE {side}) - min(_part) FILTER (WHERE {side}) + 1, 0)"
+
+
 def spread_over_cores(df: DataFrame, key: str, n_rows: int, n_partitions: int) -> DataFrame:
     """Repartition a table of costly rows that arrives in too few partitions to use the cores."""
     if n_rows > _ROWS_WORTH_A_SHUFFLE and 2 * n_partitions <= task_count(df):

@@ -23,7 +23,7 @@ from vicinal.functions.vectors import per_axis
 from vicinal.kernels.batches import chunks, matrix, ranges, with_column
 from vicinal.kernels.layouts import BoxLayout, Layout, SpareCopies
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
-from vicinal.plans.sizing import sample_share, spread_over_cores, task_count
+from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores, task_count
 from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed, piece_count
 
 MIN_TILE_ROWS = 1_000
@@ -213,10 +213,8 @@ def _measure(both: DataFrame) -> Sizes:
         "count_if(NOT _is_point)",
         "max(_k)",
         "avg(_k)",
-        *(
-            f"max(_part) FILTER (WHERE {side}) - min(_part) FILTER (WHERE {side}) + 1"
-            for side in ("_is_point", "NOT _is_point")
-        ),
+        partitions_of("_is_point"),
+        partitions_of("NOT _is_point"),
         "min(size(vec))",
         "max(size(vec))",
         "count_if(get(sort_array(vec), 0) IS NULL OR"
