@@ -23,6 +23,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         file_system, path = self.resolve()
         return file_system.exists(path)
@@ -48,13 +53,16 @@ class Location:
         return folder
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         self.require_absent()
         file_system, path = self.resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(value).encode()))
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):
