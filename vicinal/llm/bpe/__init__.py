@@ -1,0 +1 @@
+"""Byte-level BPE encoding and decoding through a memory-mapped lexicon of frequent words."""

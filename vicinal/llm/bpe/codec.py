@@ -1,0 +1,121 @@
+"""Encoding columns of text to token ids and back, exactly as the tokenizers library would.
+
+Ids are arrays of integers or, if ``packed``, the little-endian unsigned 32-bit integers that
+training jobs read from disk. Nothing is shuffled.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
+
+from vicinal.llm.bpe.lexicon import TEXT_BYTES_AT_ONCE, Lexicon, Tables
+from vicinal.llm.bpe.words import Splitter
+from vicinal.llm.buffers import bounds_of, pack, slices, unpack
+from vicinal.llm.expressions import column, text_of
+
+
+class Codec:
+    """Encodes and decodes the batches of one task."""
+
+    def __init__(self, tables: Tables) -> None:
+        self._vocabulary, self._transducer = tables
+        self._splitter = Splitter(self._vocabulary.spell(self._vocabulary.special_ids).to_pylist())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Look up each distinct word of the batch in the lexicon, and merge those it lacks."""
+        words, bounds = self._splitter.split(texts)
+        words = words.dictionary_encode()
+        known, listed = self._transducer.translate(words.dictionary)
+        merged = self._vocabulary.merge(words.dictionary.filter(~known))
+        places = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
+        by_word = pa.concat_arrays([listed, merged])
+        packed = pack(by_word.values.to_numpy(), by_word.offsets.to_numpy()).take(places)
+        ids, word_bounds = unpack(packed.take(words.indices), np.int32)
+        return pa.ListArray.from_arrays(word_bounds[bounds], ids)
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Join the tokens' bytes. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+        known = (ids >= 0) & (ids < len(self._vocabulary.spelling_bounds) - 1)
+        if not known.all():
+            ids, bounds = ids[known], bounds_of(known)[bounds]
+        data, token_bounds = unpack(self._vocabulary.spell(ids))
+        joined = pack(data, token_bounds[bounds])
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
+
+
+def encode_texts(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    *,
+    text_col: str = "text",
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
+    """Replace the text by its ``ids`` and ``n_tokens``; the other columns pass through.
+
+    With ``round_trip``, the same pass decodes the ids again into ``decoded``. No special tokens
+    are added, but one that a text spells out becomes its id.
+
+    Null and empty texts have no ids, and none is truncated. Every row is encoded by itself,
+    repeated or not. Columns named like the new ones are replaced, and an empty table stays empty.
+    """
+
+    def encode(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        lists = codec.encode(texts)
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        columns = [pack(ids.astype("<u4"), bounds) if packed else lists, pa.array(np.diff(bounds))]
+        return [*columns, codec.decode(ids, bounds)] if round_trip else columns
+
+    added = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    added += ", decoded string" * round_trip
+    return _convert(docs, lexicon, text_col, text_of(text_col), encode, added)
+
+
+def decode_ids(encoded: DataFrame, lexicon: Lexicon, *, ids_col: str = "ids") -> DataFrame:
+    """Replace ids, packed or not, by their ``text``; the other columns pass through.
+
+    Special tokens are spelled out. Null or empty ids give an empty text, null and unknown ids are
+    skipped, and bytes that are not UTF-8 become U+FFFD. A column named ``text`` is replaced.
+    """
+    ids = column(ids_col)
+    packed = encoded.select(ids).schema[0].dataType == BinaryType()
+
+    def decode(codec: Codec, values: pa.Array) -> list[pa.Array]:
+        if packed:
+            return [codec.decode(*unpack(values, "<u4"))]
+        bounds = bounds_of(values.value_lengths().to_numpy())
+        return [codec.decode(values.flatten().fill_null(-1).to_numpy(), bounds)]
+
+    if packed:
+        ids = F.substring(ids, 1, F.length(ids) - F.length(ids) % 4)
+    filled = F.coalesce(ids, F.lit(b"") if packed else F.array())
+    return _convert(encoded, lexicon, ids_col, filled, decode, "text string")
+
+
+def _convert(
+    df: DataFrame,
+    lexicon: Lexicon,
+    name: str,
+    values: Column,
+    work: Callable[[Codec, pa.Array], list[pa.Array]],
+    added: str,
+) -> DataFrame:
+    """Replace the named column by the ``added`` ones that ``work`` makes of its ``values``."""
+    new = StructType.fromDDL(added)
+    given = df.withColumn(name, values).drop(*(set(new.names) - {name}))
+    schema = StructType([*given.drop(name).schema, *new])
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(lexicon.tables())
+        for batch in slices(batches, name, TEXT_BYTES_AT_ONCE):
+            columns = [*batch.drop_columns(name).columns, *work(codec, batch[name])]
+            yield pa.record_batch(columns, names=schema.names)
+
+    return given.mapInArrow(convert, schema)

@@ -1,0 +1,126 @@
+"""The lexicon file: a corpus's frequent words, compiled once and mapped by every task."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vicinal.llm.bpe.transducer import Transducer
+from vicinal.llm.bpe.vocabulary import Vocabulary
+from vicinal.llm.bpe.words import Splitter
+from vicinal.llm.buffers import slices
+from vicinal.llm.expressions import text_of
+from vicinal.llm.frames import stored
+from vicinal.plans.scratch import scratch_path
+from vicinal.sources.folders import Location
+
+TEXT_BYTES_AT_ONCE = 4 << 20
+# Longer words are left to exact merging, like rare ones.
+MAX_WORD_BYTES = 64
+
+_COUNTS_AT_ONCE = 1_000_000
+
+
+class Tables(NamedTuple):
+    """What a lexicon file holds."""
+
+    vocabulary: Vocabulary
+    transducer: Transducer
+
+    def to_bytes(self) -> bytes:
+        """An Arrow file of one row with a list for each array."""
+        arrays = self.vocabulary._asdict() | self.transducer._asdict()
+        row = pa.record_batch({name: [values] for name, values in arrays.items()})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_file(sink, row.schema) as writer:
+            writer.write(row)
+        return sink.getvalue().to_pybytes()
+
+    @classmethod
+    def mapped(cls, local_path: str) -> Self:
+        """Views of a file's pages, which all processes on a machine share. Nothing is copied."""
+        row = pa.ipc.open_file(pa.memory_map(local_path)).get_batch(0)
+        kinds = (Vocabulary, Transducer)
+        return cls(*(kind(*(row[f].values.to_numpy() for f in kind._fields)) for kind in kinds))
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """A lexicon file that every executor fetches, also one that joins later."""
+
+    file_name: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """Use a saved lexicon. Within one application, files need different names."""
+        spark.sparkContext.addFile(Location(spark, path).uri())
+        return cls(path.rpartition("/")[2])
+
+    def tables(self) -> Tables:
+        return Tables.mapped(SparkFiles.get(self.file_name))
+
+
+def compile_lexicon(
+    docs: DataFrame,
+    tokenizer_path: str,
+    *,
+    text_col: str = "text",
+    max_words: int = 100_000,
+    output: str | None = None,
+) -> Lexicon:
+    """Count the words of all texts and compile up to ``max_words`` of the most frequent.
+
+    The lexicon only decides how fast a word is encoded, never how. It is saved as ``output``, a
+    new file in shared storage, or else in the application's scratch space. Null texts have no
+    words, and a table without words gives a lexicon of the special tokens alone.
+    """
+    spark, vocabulary = docs.sparkSession, Vocabulary.read(tokenizer_path)
+    special = vocabulary.spell(vocabulary.special_ids).to_pylist()
+    counts = word_counts(docs, special, text_col=text_col)
+    words = _most_frequent(counts.where(F.length("word") <= MAX_WORD_BYTES), max_words)
+    entries = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist(), strict=True))
+    entries |= dict(zip(special, vocabulary.special_ids[:, None].tolist(), strict=True))
+    path = output or scratch_path(spark, "lexicon")
+    Location(spark, path).write_bytes(Tables(vocabulary, Transducer.compile(entries)).to_bytes())
+    return Lexicon.open(spark, path)
+
+
+def word_counts(
+    docs: DataFrame, special: Sequence[bytes] = (), *, text_col: str = "text"
+) -> DataFrame:
+    """How often, ``n``, each ``word`` occurs in all texts. Tasks add up before they shuffle."""
+
+    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        grouped = pa.Table.from_batches(parts).group_by("values", use_threads=False)
+        return grouped.aggregate([("counts", "sum")]).rename_columns(["word", "n"]).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, pending = Splitter(special), []
+        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
+            words, _ = splitter.split(batch["text"])
+            pending.append(pa.RecordBatch.from_struct_array(words.value_counts()))
+            if sum(map(len, pending)) > _COUNTS_AT_ONCE:
+                yield from added_up(pending)
+                pending = []
+        if pending:
+            yield from added_up(pending)
+
+    counted = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "word binary, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _most_frequent(counts: DataFrame, max_words: int) -> pa.Array:
+    """The repeated words from the lowest count on that leaves no more than ``max_words``.
+
+    A histogram finds that count, so no task has to merge every partition's best words.
+    """
+    repeated = stored(counts.where("n > 1"))
+    histogram = repeated.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toArrow()
+    fitting = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= max_words]
+    lowest = int(fitting.min(initial=np.iinfo(np.int64).max))
+    return repeated.where(F.col("n") >= lowest).select("word").toArrow()["word"].combine_chunks()

@@ -1,0 +1,91 @@
+"""A minimal acyclic transducer from words to ids (Mihov and Maurel, CIAA 2000).
+
+Arcs read one byte and write any number of ids, each as early as all words beyond agree on it.
+States that then read and write the same are one state, so words share their endings as well as
+their beginnings. A last arc reads the end of the word.
+"""
+
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+from os.path import commonprefix
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+
+from vicinal.llm.buffers import bounds_of, unpack
+
+_END_OF_WORD = 0
+# A byte b is read as the label b + 1.
+_N_LABELS = 257
+
+_Arc = tuple[int, int, tuple[int, ...]]
+
+
+class Transducer(NamedTuple):
+    """Arcs sorted by ``keys``, which are ``state * 257 + label``. The last state is the start."""
+
+    keys: np.ndarray
+    targets: np.ndarray
+    outputs: np.ndarray
+    output_bounds: np.ndarray
+
+    @classmethod
+    def compile(cls, entries: Mapping[bytes, Sequence[int]]) -> Self:
+        """Build from the leaves up, reusing any state whose arcs are already known."""
+        words = sorted(entries)
+        outputs = [tuple(entries[word]) for word in words]
+        agreed = [len(commonprefix(pair)) for pair in pairwise(outputs)]
+        states: dict[tuple[_Arc, ...], int] = {(): 0}
+
+        def state_for(first: int, last: int, n_read: int, n_written: int) -> int:
+            arcs = []
+            while first < last:
+                word, ids = words[first], outputs[first]
+                if len(word) == n_read:
+                    arcs.append((_END_OF_WORD, 0, ids[n_written:]))
+                    first += 1
+                    continue
+                end = bisect_left(words, word[n_read] + 1, first + 1, last, key=lambda w: w[n_read])
+                n_sure = min(agreed[first : end - 1], default=len(ids))
+                target = state_for(first, end, n_read + 1, n_sure)
+                arcs.append((word[n_read] + 1, target, ids[n_written:n_sure]))
+                first = end
+            return states.setdefault(tuple(arcs), len(states))
+
+        state_for(0, len(words), 0, 0)
+        keys = [state * _N_LABELS + arc[0] for arcs, state in states.items() for arc in arcs]
+        arcs = [arc for arcs in states for arc in arcs]
+        return cls(
+            keys=np.array(keys, np.int64),
+            targets=np.array([target for _, target, _ in arcs], np.int32),
+            outputs=np.array([number for _, _, ids in arcs for number in ids], np.int32),
+            output_bounds=bounds_of([len(ids) for _, _, ids in arcs]).astype(np.int32),
+        )
+
+    @property
+    def n_states(self) -> int:
+        return int(self.keys[-1]) // _N_LABELS + 1 if len(self.keys) else 1
+
+    def translate(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which words are accepted, and their ids. All words advance one byte per step."""
+        data, bounds = unpack(words)
+        labels = np.insert(data.astype(np.int16) + 1, bounds[1:], _END_OF_WORD)
+        n_labels = np.diff(bounds) + 1
+        path, accepted = np.zeros(len(labels), np.int32), np.zeros(len(words), bool)
+        walking = np.arange(len(words) if len(self.keys) else 0)
+        places, states = bounds_of(n_labels)[walking], np.full(len(walking), self.n_states - 1)
+        while len(walking):
+            wanted = states * _N_LABELS + labels[places]
+            arcs = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found, ended = self.keys[arcs] == wanted, labels[places] == _END_OF_WORD
+            path[places] = arcs
+            accepted[walking[found & ended]] = True
+            onward = found & ~ended
+            walking, places = walking[onward], places[onward] + 1
+            states = self.targets[arcs[onward]].astype(np.int64)
+        by_arc = pa.ListArray.from_arrays(self.output_bounds, self.outputs)
+        written = by_arc.take(path[np.repeat(accepted, n_labels)])
+        word_bounds = written.offsets.take(bounds_of(n_labels[accepted]))
+        return accepted, pa.ListArray.from_arrays(word_bounds, written.values)

@@ -1,0 +1,127 @@
+"""The tokens and merges of a byte-level BPE, and exact merging of many words at once."""
+
+import json
+from pathlib import Path
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+
+from vicinal.llm.buffers import bounds_of, pack, unpack
+
+_NO_MERGE = np.iinfo(np.int32).max
+
+
+class Vocabulary(NamedTuple):
+    """Flat arrays only, so that a vocabulary can be used straight from a mapped file.
+
+    ``pairs`` are the sorted codes of adjacent ids that merge, ``ranks`` their priorities, and
+    ``merged`` the id that each rank yields.
+    """
+
+    spellings: np.ndarray
+    spelling_bounds: np.ndarray
+    special_ids: np.ndarray
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    merged: np.ndarray
+
+    @classmethod
+    def read(cls, path: str) -> Self:
+        """Read a local JSON file of the tokenizers library; other kinds of model are refused."""
+        file = json.loads(Path(path).read_text(encoding="utf-8"))
+        _require_plain_byte_level(file)
+        ids = file["model"]["vocab"]
+        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
+        special = {token["id"]: token["content"].encode() for token in file["added_tokens"]}
+        spelled |= special
+        spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)])
+
+        merges = (m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"])
+        triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
+        left, right, merged = np.array(triples, np.int64).reshape(-1, 3).T
+        made_at = np.full(len(spellings), -1)
+        np.maximum.at(made_at, merged, np.arange(len(merged)))
+        if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merged))).any():
+            raise ValueError("Every merge must come after those that make its parts")
+        codes = np.append(left << 32 | right, np.iinfo(np.int64).max)
+        ranks = np.argsort(codes).astype(np.int32)
+        return cls(
+            *unpack(spellings),
+            special_ids=np.array(list(special), np.int32),
+            byte_ids=np.array([ids[character] for character in byte_of], np.int32),
+            pairs=codes[ranks],
+            ranks=ranks,
+            merged=merged.astype(np.int32),
+        )
+
+    def spell(self, ids: np.ndarray) -> pa.Array:
+        """The bytes of each token."""
+        return pack(self.spellings, self.spelling_bounds).take(ids)
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words that are not empty.
+
+        In each pass, every unfinished word merges all occurrences of its best pair. A merge only
+        ever makes pairs of a later rank, so this equals merging them one at a time.
+        """
+        data, bounds = unpack(words)
+        ids, sizes, unfinished = self.byte_ids[data], np.diff(bounds), np.arange(len(words))
+        ranks = self._ranks_at(ids, np.arange(len(ids)))
+        done = [(unfinished[:0], sizes[:0], ids[:0])]
+        while len(unfinished):
+            bounds = bounds_of(sizes)
+            ranks[bounds[1:] - 1] = _NO_MERGE
+            best = np.minimum.reduceat(ranks, bounds[:-1])
+            finished, wanted = best == _NO_MERGE, np.repeat(best, sizes)
+            stays = wanted != _NO_MERGE
+            done.append((unfinished[finished], sizes[finished], ids[~stays]))
+
+            places = _without_overlap(np.flatnonzero((ranks == wanted) & stays))
+            ids[places] = self.merged[ranks[places]]
+            stays[places + 1] = False
+            stale = np.zeros(len(ids), bool)
+            stale[places] = stale[places - 1] = True
+            sizes = np.add.reduceat(stays, bounds[:-1], dtype=np.int64)[~finished]
+            ids, ranks, unfinished = ids[stays], ranks[stays], unfinished[~finished]
+            changed = np.flatnonzero(stale[stays])
+            ranks[changed] = self._ranks_at(ids, changed)
+        order, sizes, ids = map(np.concatenate, zip(*done, strict=True))
+        return pa.ListArray.from_arrays(bounds_of(sizes), ids).take(np.argsort(order))
+
+    def _ranks_at(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        codes = ids[places].astype(np.int64) << 32 | ids.take(places + 1, mode="clip")
+        distinct = pa.array(codes).dictionary_encode()
+        codes = distinct.dictionary.to_numpy()
+        found = np.searchsorted(self.pairs, codes)
+        ranks = np.where(self.pairs[found] == codes, self.ranks[found], _NO_MERGE)
+        return ranks[distinct.indices.to_numpy()]
+
+
+def _without_overlap(places: np.ndarray) -> np.ndarray:
+    """Every other place of each run of consecutive ones, as when ``aaa`` becomes ``aa`` ``a``."""
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+    return places[(places - run_starts) % 2 == 0]
+
+
+def _byte_characters() -> list[str]:
+    """How vocabularies print bytes: visible Latin-1 as itself, the rest as U+0100 and onwards."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+
+
+def _require_plain_byte_level(file: dict) -> None:
+    model, splitting = file["model"], file.get("pre_tokenizer") or {}
+    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    token_options = ("single_word", "lstrip", "rstrip")
+    if (
+        (model.get("type"), splitting.get("type")) != ("BPE", "ByteLevel")
+        or file.get("normalizer")
+        or splitting.get("add_prefix_space")
+        or not splitting.get("use_regex", True)
+        or any(model.get(option) for option in model_options)
+        or any(token.get(option) for token in file["added_tokens"] for option in token_options)
+    ):
+        raise ValueError("Only byte-level BPE without normalisation or prefix space is supported")

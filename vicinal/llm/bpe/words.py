@@ -1,0 +1,100 @@
+r"""Cutting texts into the words that byte-level BPE encodes one by one.
+
+The cuts are those of the usual pattern, found for a whole batch at once from character classes::
+
+    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+"""
+
+import re
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from tokenizers.pre_tokenizers import ByteLevel
+
+from vicinal.kernels.batches import ranges
+from vicinal.llm.buffers import pack, unpack
+
+_UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
+# The endings that the pattern takes together with an apostrophe.
+_CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+
+
+class Splitter:
+    """Splits texts; each of the ``special`` strings is a word by itself wherever it occurs.
+
+    Unicode versions disagree about new characters. The class of each is therefore asked of the
+    tokenizers library when it first turns up, so that both always cut alike.
+    """
+
+    def __init__(self, special: Sequence[bytes] = ()) -> None:
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, longest_first))) if special else None
+        self._library = ByteLevel(add_prefix_space=False)
+        self._classes = np.zeros(sys.maxunicode + 1, np.uint8)
+        self._classify(np.arange(0x80))
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of valid texts as byte strings, and the bounds of each text's words."""
+        data, bounds = unpack(texts)
+        special_starts, special_ends = self._find_special(data, bounds)
+        fence = np.zeros(len(data) + 1, bool)
+        fence[np.concatenate([bounds, special_starts, special_ends])] = True
+        classes = self._byte_classes(data)
+        cut = fence.copy()
+        cut[1:-1] |= classes[1:] != classes[:-1]
+        _hand_over_spaces(data, classes, fence, cut)
+        _join_contractions(data, fence, cut)
+        cut[ranges(special_starts + 1, special_ends - special_starts - 1)] = False
+        cuts = np.flatnonzero(cut)
+        return pack(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _find_special(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        spans = []
+        if self._special and self._special.search(data.data):
+            for start, end in zip(bounds, bounds[1:], strict=False):
+                spans += [match.span() for match in self._special.finditer(data.data, start, end)]
+        return np.array(spans, np.int64).reshape(-1, 2).T
+
+    def _byte_classes(self, data: np.ndarray) -> np.ndarray:
+        """The class of the character that each byte belongs to."""
+        classes = np.frombuffer(bytearray(data).translate(self._classes[:256].data), np.uint8)
+        beyond_ascii = np.flatnonzero(data >= 0x80)
+        characters = data[beyond_ascii].tobytes().decode()
+        codes = np.frombuffer(characters.encode("utf-32-le"), "<u4")
+        n_bytes = 2 + (codes >= 0x800) + (codes >= 0x10000)
+        classes[beyond_ascii] = np.repeat(self._classify(codes), n_bytes)
+        return classes
+
+    def _classify(self, codes: np.ndarray) -> np.ndarray:
+        for code in np.unique(codes[self._classes[codes] == _UNKNOWN]):
+            self._classes[code] = _SPACE
+            for example, kind in (("a", _LETTER), ("1", _NUMBER), ("!", _OTHER)):
+                if len(self._library.pre_tokenize_str(example + chr(code))) == 1:
+                    self._classes[code] = kind
+        return self._classes[codes]
+
+
+def _hand_over_spaces(
+    data: np.ndarray, classes: np.ndarray, fence: np.ndarray, cut: np.ndarray
+) -> None:
+    """Cut the last character off white space before a word; a plain space joins that word."""
+    space = classes == _SPACE
+    last = space[:-1] & ~space[1:] & ~fence[1:-1]
+    cut[1:-1] &= ~(last & (data[:-1] == ord(" ")))
+    cut[:-2] |= last & (data[:-1] < 0x80)
+    wide = np.flatnonzero(last & (data[:-1] >= 0x80))
+    cut[np.where(data[wide - 1] >= 0xC0, wide - 1, wide - 2)] = True
+
+
+def _join_contractions(data: np.ndarray, fence: np.ndarray, cut: np.ndarray) -> None:
+    """Let an apostrophe that starts a word take a contraction's letters, and end the word there."""
+    apostrophes = np.flatnonzero((data == ord("'")) & cut[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for offset, letter in enumerate(ending, 1):
+            found = found[~fence[found + offset]]
+            found = found[data[found + offset] == letter]
+        cut[found + 1] = False
+        cut[found + 1 + len(ending)] = True

@@ -1,0 +1,161 @@
+"""Ready-made corpus jobs over a folder of Parquet tables. Each takes ``(spark, sf_dir)``."""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vicinal.llm.bpe.codec import encode_texts
+from vicinal.llm.bpe.lexicon import compile_lexicon
+from vicinal.llm.embedding_duplicates import embedding_duplicates
+from vicinal.llm.language import identify_languages
+from vicinal.llm.language_model import LanguageModel
+from vicinal.llm.mixing import Level, Recipe, mix_sources
+from vicinal.llm.near_duplicates import near_duplicate_classes
+from vicinal.llm.quality import judge_by_host
+from vicinal.llm.secret_model import SecretModel, labelled_samples
+from vicinal.llm.secret_scan import MODEL_KIND, PATTERNS, find_secrets
+from vicinal.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity, flag_toxicity
+from vicinal.llm.url_filter import UrlRule, filter_urls
+from vicinal.sources.tables import Tables
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+# Curated sources are few and weigh much, so they repeat; every other source counts as web text.
+SOURCE_DOMAINS = {
+    "src1": "books",
+    "src2": "books",
+    "src3": "reference",
+    "src4": "reference",
+    "src5": "reference",
+    "src6": "forums",
+    "src7": "forums",
+    "src8": "forums",
+}
+RECIPE = Recipe(
+    levels=(
+        Level(
+            "source",
+            {"web": 0.45, "books": 0.2, "reference": 0.25, "forums": 0.1},
+            groups=SOURCE_DOMAINS,
+            default_group="web",
+        ),
+        Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, default=0.05),
+        Level("source"),
+    ),
+    share=0.8,
+    max_epochs=2,
+)
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The standard tokenizer in the folder, which defaults to the variable ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def host_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure every document and judge it together with the others of its source."""
+    return judge_by_host(Tables(spark, sf_dir).raw("documents"))
+
+
+def fused_language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Identify the language of every document and every page, by a model of the documents' labels.
+
+    A row has either a ``doc_id`` or a ``page_id``. Pages bring markup and addresses as evidence;
+    documents only have their source, which stands for the host.
+    """
+    tables = Tables(spark, sf_dir)
+    model = LanguageModel.fit(tables.raw("documents"))
+    docs = identify_languages(tables.raw("documents"), model)
+    pages = identify_languages(
+        tables.raw("pages"), model, id_col="page_id", text_col="html", address_col="url", markup=True
+    ).withColumnRenamed("doc_id", "page_id")
+    return docs.unionByName(pages, allowMissingColumns=True).drop("text_key")
+
+
+def weighted_minhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document its class of exact and near copies, and mark the one that stays."""
+    classes = near_duplicate_classes(Tables(spark, sf_dir).raw("documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
+def hierarchical_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List which documents ``RECIPE`` reads, in which epochs and at which place."""
+    mixed = mix_sources(Tables(spark, sf_dir).raw("documents"), RECIPE)
+    domain = RECIPE.levels[0].node().alias("domain")
+    return mixed.select("doc_id", domain, "lang", "source", "epoch", "place")
+
+
+def markov_secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report every document's secrets as ``kind:start:end``, with counts by kind.
+
+    ``base_sha256`` digests the spans of the fixed patterns, which no model can change.
+    """
+    docs = Tables(spark, sf_dir).raw("documents")
+    found = find_secrets(docs, SecretModel.fit(labelled_samples(docs)))
+    base_kinds = [pattern.kind for pattern in PATTERNS]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds(MODEL_KIND)).cast("long").alias(f"n_{MODEL_KIND}"),
+    )
+
+
+def convolutional_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out for evaluation.
+
+    ``predicted`` cuts the score at 0.5, and ``flagged`` at the threshold of the language.
+    """
+    tables = Tables(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = tables.raw("documents"), tables.raw("labels").where(~held_out)
+    return flag_toxicity(docs, fit_toxicity(docs, labels), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def url_model_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, and the rest by models learned from those."""
+    return filter_urls(Tables(spark, sf_dir).raw("pages"), URL_RULES)
+
+
+def quantised_embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count every embedding's near duplicates, and mark the one that stays of each group."""
+    return embedding_duplicates(Tables(spark, sf_dir).raw("embeddings"))
+
+
+def lexicon_bpe_round_trip(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and digest both results for comparison."""
+    docs = Tables(spark, sf_dir).raw("documents").select("doc_id", "text")
+    lexicon = compile_lexicon(docs, tokenizer_path(tokenizer_dir))
+    return encode_texts(docs, lexicon, packed=True, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

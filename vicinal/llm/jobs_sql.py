@@ -1,0 +1,65 @@
+"""DuckDB SQL that restates the corpus jobs' results, as far as no learned model decides them."""
+
+TEXT_METRICS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(
+               string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+           ) AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS five
+    FROM placed
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(five) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+URL_RULE_MATCHES = """
+WITH rules(rule_host, rule_path) AS (
+    VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'),
+           ('com', '/de/')
+), parts AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM parts LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
+
+EMBEDDING_LINKS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vec FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.vec) = len(b.vec) THEN list_cosine_similarity(a.vec, b.vec) >= 0.95 END
+), reach(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reach.vec_id, links.other FROM reach JOIN links ON links.vec_id = reach.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = component_id AS kept
+FROM reach GROUP BY vec_id
+"""

@@ -1,0 +1,152 @@
+"""Telling random strings from ordinary identifiers by two Markov chains over characters."""
+
+import string
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.llm.expressions import column, let, number_table, text_of, uniform
+
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/=_-")
+ALPHABET = "".join(_CLASSES)
+TOKEN_CHARACTER = "[A-Za-z0-9+/=_-]"
+
+# The alphabets in which keys are commonly written: hexadecimal, base 32, 36, 62 and 64.
+_KEY_ALPHABETS = (
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_uppercase + "234567",
+    string.ascii_lowercase + string.digits,
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+)
+_FIRST_CODE = ord(min(ALPHABET))
+_N_CODES = ord(max(ALPHABET)) - _FIRST_CODE + 1
+# The least share of a chain's probability that follows classes of characters, such as digits.
+_CLASS_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class SecretModel:
+    """``log_ratios[a, b]``: how much likelier character b follows a in a secret, in nats."""
+
+    log_ratios: np.ndarray
+
+    @classmethod
+    def fit(cls, samples: DataFrame, text_col: str = "sample", label_col: str = "secret") -> Self:
+        """Count the transitions in all labelled samples; at most 2 x 67 x 67 counts are collected.
+
+        Rows with a null label or text and characters outside ``ALPHABET`` teach nothing. Unless
+        both labels occur, every ratio is 0, and so the model finds nothing.
+        """
+
+        def pairs(characters: Column) -> Column:
+            return F.transform(characters, lambda c, i: F.concat(F.get(characters, i - 1), c))
+
+        transitions = samples.select(
+            column(label_col).cast("boolean").alias("secret"),
+            F.explode(let(F.split(text_of(text_col), ""), pairs)).alias("pair"),
+        ).where(F.isnotnull("secret") & F.col("pair").rlike(f"{TOKEN_CHARACTER}{{2}}"))
+        counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
+        for secret, (a, b), n in transitions.groupBy("secret", "pair").count().collect():
+            counts[int(secret), ALPHABET.index(a), ALPHABET.index(b)] = n
+        ordinary, random = counts
+        if not (ordinary.any() and random.any()):
+            return cls(np.zeros_like(random))
+        return cls(np.log(_chain(random) / _chain(ordinary)))
+
+    def log_ratio(self, token: Column) -> Column:
+        """The log-likelihood ratio of a token of ``ALPHABET``; positive speaks for a secret."""
+        places = [ord(character) - _FIRST_CODE for character in ALPHABET]
+        by_code = np.zeros((_N_CODES, _N_CODES))
+        by_code[np.ix_(places, places)] = self.log_ratios
+        table = number_table(by_code.ravel())
+
+        def total(codes: Column) -> Column:
+            return F.aggregate(
+                F.transform(codes, lambda c, i: F.get(table, F.get(codes, i - 1) * _N_CODES + c)),
+                F.lit(0.0),
+                lambda so_far, step: so_far + F.coalesce(step, F.lit(0.0)),
+            )
+
+        return let(F.transform(F.split(token, ""), lambda c: F.ascii(c) - _FIRST_CODE), total)
+
+
+def _chain(counts: np.ndarray) -> np.ndarray:
+    """Transition probabilities, mixed with those between classes of characters.
+
+    The classes carry what holds for words that the samples lack: letters follow letters.
+    """
+    member = np.array([[character in group for group in _CLASSES] for character in ALPHABET], float)
+    between = member.T @ counts @ member + 1
+    by_class = member @ (between / between.sum(1, keepdims=True)) @ (member / member.sum(0)).T
+    imagined = len(ALPHABET)
+    observed = (counts + imagined * by_class) / (counts.sum(1, keepdims=True) + imagined)
+    return (1 - _CLASS_SHARE) * observed + _CLASS_SHARE * by_class
+
+
+def labelled_samples(
+    docs: DataFrame, *, text_col: str = "text", max_docs: int = 1000, phrases_per_doc: int = 16
+) -> DataFrame:
+    """Rows of ``sample`` and ``secret`` to train on, for a corpus that nobody has labelled.
+
+    Phrases are drawn from at most ``max_docs`` distinct texts, chosen by hash. Each is spelled as
+    an identifier in one of the usual styles, and seeds a random key in one of the usual alphabets.
+    """
+    texts = docs.select(text_of(text_col).alias("text"))
+    draw = uniform(F.col("text"))
+    chosen = texts.where(draw < max_docs / max(texts.count(), 1)).distinct()
+
+    def phrases(words: Column) -> Column:
+        step = F.greatest(F.ceil(F.size(words) / phrases_per_doc).cast("int"), F.lit(1))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), step)
+        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, 3)))
+
+    words = F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z0-9])[a-z]{3,30}(?![a-z0-9])"), 0)
+    drawn = chosen.orderBy(draw).limit(max_docs).select(F.explode(let(words, phrases)).alias("p"))
+    both = F.stack(F.lit(2), _identifier(F.col("p")), F.lit(False), _key(F.col("p")), F.lit(True))
+    return drawn.where("p <> ''").select(both.alias("sample", "secret"))
+
+
+def _pick(options: list[Column], *seed: Column) -> Column:
+    return F.get(F.array(*options), _below(F.lit(len(options)), *seed))
+
+
+def _below(limit: Column, *seed: Column) -> Column:
+    return F.pmod(F.xxhash64(*seed), limit).cast("int")
+
+
+def _identifier(phrase: Column) -> Column:
+    """The phrase as a name or path; now and then a plain number or a ruled line in its place."""
+
+    def joined(words: Column, separator: str) -> Column:
+        return F.replace(words, F.lit(" "), F.lit(separator))
+
+    number = F.shiftrightunsigned(F.xxhash64(phrase), 1).cast("string")
+    filler = _pick([F.lit(character) for character in "-=_+/xXA0"], phrase, F.lit("filler"))
+    styles = [
+        *(joined(phrase, separator) for separator in ("", "_", "-", "/")),
+        *(joined(F.initcap(phrase), separator) for separator in ("", "", "-")),
+        *(joined(F.upper(phrase), separator) for separator in ("", "_")),
+        F.concat(joined(phrase, "_"), F.lit("="), F.right(number, F.lit(3))),
+        F.concat(joined(phrase, "-"), F.right(number, F.lit(2))),
+        F.concat_ws("/", F.right(number, F.lit(4)), joined(phrase, "-")),
+        F.regexp_replace(number, r"(\d{4})\B", "$1-"),
+        number,
+        F.repeat(filler, 16),
+    ]
+    return _pick(styles, phrase, F.lit("style"))
+
+
+def _key(phrase: Column) -> Column:
+    def spell(alphabet: Column) -> Column:
+        def character(place: Column) -> Column:
+            return F.substring(alphabet, _below(F.length(alphabet), phrase, place) + 1, 1)
+
+        return F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(32)), character))
+
+    return let(_pick([F.lit(letters) for letters in _KEY_ALPHABETS], phrase, F.lit("key")), spell)
