@@ -6,8 +6,9 @@ from vicinal.session import get_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Tiny tables never repay the optimizing compiler.
@@ -19,14 +20,33 @@ def spark():
     return session
 
 
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir():
+    """An optional copy of the tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := _tables("odd")):
+        pytest.skip(f"{folder} is missing")
+    return folder
+
+
+@pytest.fixture(params=["data_dir", "odd_data_dir"])
+def any_data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
