@@ -1,6 +1,6 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,11 +54,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def number_table(values: Iterable[float]) -> Column:
-    """A constant array of doubles, handed to the JVM in one call however long it is."""
-    return F.split(F.lit(",".join(f"{value:.6g}" for value in values)), ",").cast("array<double>")
-
-
 def mapped(key: Column, values: Mapping[str, str | float], default: str | float | None) -> Column:
     """The value that a small mapping has for the key, or else the default."""
     if not values:

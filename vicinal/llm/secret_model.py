@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.llm.expressions import column, let, number_table, text_of, uniform
+from vicinal.llm.expressions import column, let, text_of, uniform
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/=_-")
 ALPHABET = "".join(_CLASSES)
@@ -64,7 +64,7 @@ class SecretModel:
         places = [ord(character) - _FIRST_CODE for character in ALPHABET]
         by_code = np.zeros((_N_CODES, _N_CODES))
         by_code[np.ix_(places, places)] = self.log_ratios
-        table = number_table(by_code.ravel())
+        table = F.lit(by_code.ravel())
 
         def total(codes: Column) -> Column:
             return F.aggregate(
