@@ -19,9 +19,9 @@ from vicinal.llm.buffers import bounds_of, hash_words, is_letter, lowered
 _POSITIONS_AT_ONCE = 16_384
 # Adam's usual rates of decay.
 _DECAYS = (0.9, 0.999)
-_EMBEDDING_BOOST = 5.0
+_EMBEDDING_BOOST = 30.0
 # A word's first leaning is shrunk as if it had also occurred in this many average texts.
-_PRIOR_TEXTS = 10
+_PRIOR_TEXTS = 6
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class NetworkSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     min_texts_per_word: int = 2
-    steps: int = 300
+    steps: int = 800
     batch_size: int = 32
     learning_rate: float = 0.02
     seed: int = 0
