@@ -4,18 +4,19 @@ Ids are arrays of integers or, if ``packed``, the little-endian unsigned 32-bit
 training jobs read from disk. Nothing is shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType
 
 from vicinal.llm.bpe.lexicon import TEXT_BYTES_AT_ONCE, Lexicon, Tables
 from vicinal.llm.bpe.words import Splitter
-from vicinal.llm.buffers import bounds_of, pack, slices, unpack
+from vicinal.llm.buffers import bounds_of, pack, unpack
 from vicinal.llm.expressions import column, text_of
+from vicinal.llm.frames import Conversion, convert_column
 
 
 class Codec:
@@ -73,9 +74,13 @@ def encode_texts(
         columns = [pack(ids.astype("<u4"), bounds) if packed else lists, pa.array(np.diff(bounds))]
         return [*columns, codec.decode(ids, bounds)] if round_trip else columns
 
+    def start() -> Conversion:
+        return partial(encode, Codec(lexicon.tables()))
+
     added = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    added += ", decoded string" * round_trip
-    return _convert(docs, lexicon, text_col, text_of(text_col), encode, added)
+    if round_trip:
+        added += ", decoded string"
+    return convert_column(docs, text_col, text_of(text_col), added, start, TEXT_BYTES_AT_ONCE)
 
 
 def decode_ids(encoded: DataFrame, lexicon: Lexicon, *, ids_col: str = "ids") -> DataFrame:
@@ -93,29 +98,10 @@ def decode_ids(encoded: DataFrame, lexicon: Lexicon, *, ids_col: str = "ids") ->
         bounds = bounds_of(values.value_lengths().to_numpy())
         return [codec.decode(values.flatten().fill_null(-1).to_numpy(), bounds)]
 
+    def start() -> Conversion:
+        return partial(decode, Codec(lexicon.tables()))
+
     if packed:
         ids = F.substring(ids, 1, F.length(ids) - F.length(ids) % 4)
     filled = F.coalesce(ids, F.lit(b"") if packed else F.array())
-    return _convert(encoded, lexicon, ids_col, filled, decode, "text string")
-
-
-def _convert(
-    df: DataFrame,
-    lexicon: Lexicon,
-    name: str,
-    values: Column,
-    work: Callable[[Codec, pa.Array], list[pa.Array]],
-    added: str,
-) -> DataFrame:
-    """Replace the named column by the ``added`` ones that ``work`` makes of its ``values``."""
-    new = StructType.fromDDL(added)
-    given = df.withColumn(name, values).drop(*(set(new.names) - {name}))
-    schema = StructType([*given.drop(name).schema, *new])
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(lexicon.tables())
-        for batch in slices(batches, name, TEXT_BYTES_AT_ONCE):
-            columns = [*batch.drop_columns(name).columns, *work(codec, batch[name])]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return given.mapInArrow(convert, schema)
+    return convert_column(encoded, ids_col, filled, "text string", start)

@@ -1,11 +1,14 @@
 """Plan shapes that several corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vicinal.llm.buffers import SLICE_BYTES, slices
 from vicinal.llm.expressions import column, digest, text_of
 from vicinal.plans.scratch import scratch_path
 from vicinal.plans.skew import lookup
@@ -14,6 +17,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Conversion = Callable[[pa.Array], list[pa.Array]]
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -50,6 +55,33 @@ def attach(
     return lookup(rows, table, key, spread_by, "left")
 
 
+def convert_column(
+    df: DataFrame,
+    name: str,
+    values: Column,
+    added: str,
+    start: Callable[[], Conversion],
+    slice_size: int = SLICE_BYTES,
+) -> DataFrame:
+    """Replace the named column by the ``added`` ones, which Python makes of its ``values``.
+
+    Each task calls ``start`` once and applies the result to slices of bounded size. The other
+    columns pass through under any names, except those that an added column takes.
+    """
+    new = StructType.fromDDL(added)
+    others = df.drop(name, *new.names).schema
+    schema = StructType([*others, *new])
+    given = df.select(values, *map(column, others.names))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversion = start()
+        for batch in slices(batches, "c0", slice_size):
+            own, *passing = batch.columns
+            yield pa.record_batch([*passing, *conversion(own)], names=schema.names)
+
+    return given.toDF(*(f"c{i}" for i in range(len(given.columns)))).mapInArrow(convert, schema)
+
+
 def match_documents(
     docs: DataFrame, listed: DataFrame, how: str, id_col: str, text_col: str
 ) -> DataFrame:

@@ -8,16 +8,14 @@ the corpus's, tilted by the country that the suffix names. Long texts thus speak
 and short ones lean on their surroundings. Texts are read once and never shuffled.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from vicinal.kernels.batches import vector_column
-from vicinal.llm.buffers import slices
 from vicinal.llm.expressions import (
     column,
     digest,
@@ -28,7 +26,7 @@ from vicinal.llm.expressions import (
     suffix_of,
     text_of,
 )
-from vicinal.llm.frames import attach, match_documents, stored
+from vicinal.llm.frames import attach, convert_column, match_documents, stored
 from vicinal.llm.language_model import UNDETERMINED, LanguageModel
 
 # For how many documents the shares of the level above count.
@@ -64,7 +62,6 @@ _DECLARATIONS = (
 )
 _NOT_PROSE = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 _GROUPINGS = ("declared", "suffix", "domain", "host")
-_SHARES = ArrayType(DoubleType())
 
 
 def declared_language(markup: Column) -> Column:
@@ -141,18 +138,13 @@ def _with_text_evidence(observed: DataFrame, model: LanguageModel) -> DataFrame:
     shared = observed.sparkSession.sparkContext.broadcast(model.log_ratios)
     languages = model.languages
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            logs = LanguageModel(languages, shared.value).log_likelihoods(batch["text"])
-            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-            yield (
-                batch.drop_columns("text")
-                .append_column("by_text", vector_column(odds / odds.sum(axis=1, keepdims=True)))
-                .append_column("has_letters", pa.array(logs.any(axis=1)))
-            )
-
-    schema = observed.drop("text").schema.add("by_text", _SHARES).add("has_letters", "boolean")
-    return observed.mapInArrow(score, schema)
+    def score(texts: pa.Array) -> list[pa.Array]:
+        logs = LanguageModel(languages, shared.value).log_likelihoods(texts)
+        odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+        return [vector_column(odds / odds.sum(axis=1, keepdims=True)), pa.array(logs.any(axis=1))]
+
+    added = "by_text array<double>, has_letters boolean"
+    return convert_column(observed, "text", F.col("text"), added, lambda: score)
 
 
 def _fuse(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:

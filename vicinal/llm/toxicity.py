@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vicinal.llm.buffers import pack, slices, unpack
 from vicinal.llm.convolution import Network, NetworkSettings, Words, train, word_buckets
 from vicinal.llm.expressions import column, digest, text_of, uniform
-from vicinal.llm.frames import attach, stored
+from vicinal.llm.frames import attach, convert_column, stored
 
 DEFAULT_THRESHOLD = 0.5
 # The default threshold counts for as much as this many labelled rows of a language's rarer label.
@@ -91,23 +91,20 @@ def score_toxicity(docs: DataFrame, network: Network, *, text_col: str = "text")
     are read whole. Every row is scored by itself, repeated or not. A column named ``score`` is
     replaced, and an empty table stays empty.
     """
-    texts = docs.withColumn(text_col, text_of(text_col)).drop("score")
     weights = docs.sparkSession.sparkContext.broadcast(vars(network))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
-            scores = Network(**weights.value).score(batch[text_col]).round(6)
-            yield batch.append_column("score", pa.array(scores)).drop_columns(text_col)
+    def score(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(Network(**weights.value).score(texts).round(6))]
 
-    return texts.mapInArrow(score, texts.drop(text_col).schema.add("score", "double"))
+    return convert_column(docs, text_col, text_of(text_col), "score double", lambda: score)
 
 
 def calibrate_thresholds(judged: DataFrame) -> DataFrame:
     """Per ``lang``, the ``threshold`` on ``score`` with the best F1 for ``toxic``.
 
-    Scores are counted in a thousand steps first, so a language may hold any number of rows. Of
-    equally good thresholds the one nearest to the default is taken, and a language with few rows
-    of either label is drawn towards the default.
+    Scores are counted in a thousand steps first, so a language may hold any number of rows. The
+    default stays if it is among the best. Otherwise the middle of the best gap between scores is
+    taken, drawn towards the default if the language has few rows of either label.
     """
     steps = judged.groupBy("lang", F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
         F.sum("toxic").alias("n_toxic"), F.count("*").alias("n_rows")
@@ -117,10 +114,11 @@ def calibrate_thresholds(judged: DataFrame) -> DataFrame:
     n_toxic, n_rows = (F.sum(name).over(language) for name in ("n_toxic", "n_rows"))
     f1 = 2 * F.sum("n_toxic").over(from_top) / (F.sum("n_rows").over(from_top) + n_toxic)
     # Every threshold down to just above the next occupied step flags the same rows.
-    lowest = (F.lead("step", default=-1).over(from_top) + 1) / _SCORE_STEPS
-    nearest = F.least(F.col("step") / _SCORE_STEPS, F.greatest(lowest, F.lit(DEFAULT_THRESHOLD)))
+    low = (F.lead("step", default=-1).over(from_top) + 1) / _SCORE_STEPS
+    high = F.col("step") / _SCORE_STEPS
     support = F.least(n_toxic, n_rows - n_toxic)
-    shift = (nearest - DEFAULT_THRESHOLD) * support / (support + DEFAULT_THRESHOLD_ROWS)
+    shift = ((low + high) / 2 - DEFAULT_THRESHOLD) * support / (support + DEFAULT_THRESHOLD_ROWS)
+    shift = F.when(F.lit(DEFAULT_THRESHOLD).between(low, high), 0.0).otherwise(shift)
     options = steps.select("lang", f1.alias("f1"), shift.alias("shift"))
     best = F.max_by("shift", F.struct("f1", -F.abs("shift"), "shift"))
     return options.groupBy("lang").agg(F.round(DEFAULT_THRESHOLD + best, 6).alias("threshold"))
