@@ -13,13 +13,17 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints; a local session may go without."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a session that runs in a single JVM may go without; it gets one that ends with it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vicinal-")
+        local = Location(spark, f"file://{tempfile.gettempdir()}")
+        folder = local.make_temporary_folder("vicinal").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
