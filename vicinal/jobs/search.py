@@ -11,7 +11,7 @@ from vicinal.operators.points import to_points, with_distance
 from vicinal.operators.search import knn_exact, knn_search, z_candidates
 from vicinal.programs import save_blocks, search_to_text
 from vicinal.sources.tables import POINT_GRID, Tables
-from vicinal.sources.text import read_lines
+from vicinal.sources.text import read_neighbours
 
 QUERY = (1, 5, 3)
 OTHER_QUERY = (1, 3, 5)
@@ -24,7 +24,7 @@ def knn_search_to_text(spark: SparkSession, sf_dir: str, output: str | None = No
     tables, output = Tables(spark, sf_dir), output_folder(spark, output)
     points = tables.raw("points").withColumnRenamed("point_id", "id")
     search_to_text(points, QUERY, 3, 4, output, grid=POINT_GRID, shifts=tables.curves(4).shifts)
-    return read_lines(spark, output).selectExpr("int(line_no) + 1 AS rank", "line_text")
+    return read_neighbours(spark, output)
 
 
 def knn_search_random_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,5 +69,14 @@ def _with_line_no(scanned: DataFrame) -> DataFrame:
 
 
 def write_neighbours(neighbours: DataFrame, folder: str) -> None:
-    """Save one search's neighbours as text lines, nearest first. An existing folder is refused."""
-    neighbours.orderBy("rank").select(format_vector()).write.text(folder)
+    """Save one search's ``k`` neighbours as the lines of one file, nearest first.
+
+    An existing folder is refused.
+    """
+    neighbours.repartition(1).sortWithinPartitions("rank").select(format_vector()).write.text(folder)
+
+
+def read_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved neighbours as ``line_text``, with their ``rank`` by file name and line."""
+    lines = number_rows(_scan(spark, folder), ["file_name", "split", "line_no"]).rows
+    return lines.selectExpr("int(position) + 1 AS rank", "line_text")
