@@ -13,11 +13,12 @@ from vicinal import (
     knn_join_exact,
     knn_join_few,
     knn_join_own_k,
+    knn_self_join_blocks,
     knn_self_join_exact,
     nearest_other_class,
 )
 from vicinal.kernels.layouts import BoxLayout, PivotLayout
-from vicinal.operators import exact_join
+from vicinal.operators import block_join, exact_join
 from vicinal.plans import tasks, tiling
 from vicinal.plans.sizing import small_table
 
@@ -118,12 +119,27 @@ def test_no_neighbour_exceeds_the_factor(spark):
         assert brute_force.dist_sq(QUERIES[q], POINTS[i]) == distance <= 2.25 * true[3]
 
 
-def test_the_target_recall_is_met(spark):
+def test_the_answer_does_not_depend_on_how_queries_are_batched(spark):
     exact = brute_force.true_neighbours(QUERIES, POINTS, 10)
-    found = rows(join(spark, 10, recall=0.95))
-    assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert all(d == brute_force.dist_sq(QUERIES[q], POINTS[i]) for q, _, i, d in found)
-    assert len(set(found) & set(exact)) >= 0.95 * len(exact)
+    for n_partitions in 1, 7:
+        queries = frame(spark, QUERIES, "query_id").repartition(n_partitions)
+        assert rows(knn_join_exact(queries, frame(spark, POINTS), 10)) == exact
+
+
+def test_a_group_has_no_limit_on_distance(spark):
+    points = [(1, [1e150], 1), (2, [0.0], 2)]
+    points = small_table(spark, points, "id long, vec array<double>, tag long")
+    queries = small_table(spark, [(9, [0.0], 1)], "query_id long, vec array<double>, tag long")
+    assert rows(knn_join_exact(queries, points, 2, same="tag")) == [(9, 1, 1, 1e150**2)]
+
+
+@pytest.mark.parametrize("n_points", [1, 3, 500])
+def test_blocks_give_the_true_graph(spark, monkeypatch, n_points):
+    monkeypatch.setattr(block_join, "MAX_BLOCK_VALUES", 1500)
+    points = {i: [x / 7 - 1e6 for x in v] for i, v in lumpy_vectors(n_points, 3, 20).items()}
+    found = knn_self_join_blocks(frame(spark, points, dtype="double"), 3)
+    assert plan_of(found).count(") Exchange") == 2
+    assert rows(found) == brute_force.true_graph(points, 3)
 
 
 @pytest.mark.parametrize("most_queries", [1000, 10])

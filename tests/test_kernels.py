@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vicinal.kernels import kdtree
+from vicinal.kernels import dense, kdtree
 from vicinal.kernels.layouts import BoxLayout, PivotLayout, SpareCopies
 from vicinal.kernels.matches import Points, Queries, needed_copies
 
@@ -53,7 +53,7 @@ def test_searches_are_exact(seed, layout, equal):
 def test_queries_visit_the_tiles_of_all_their_neighbours(seed, kind, equal):
     points, queries, random = random_case(seed)
     layout = kind(points.take(slice(None, None, random.integers(1, 6))), random.integers(1, 20))
-    visits = layout.visits(queries, equal, 0.0)
+    visits = layout.visits(queries, equal)
     visited, tile = set(zip(visits.query, visits.tile, strict=True)), layout.tile_of(points.vectors)
     assert len(visited) == len(visits.query)
     for q, p, distance in true_matches(points, queries, equal):
@@ -65,12 +65,12 @@ def test_measured_regions_keep_far_queries_out_of_most_tiles():
     points = Points(random.normal(0, 40, (20_000, 3)), np.arange(20_000), np.zeros(20_000))
     queries = Queries.plain(random.uniform(-1e5, 1e5, (200, 3)), 4)
     layout = BoxLayout(points.take(slice(None, None, 3)), 64)
-    before = len(layout.visits(queries, True, 0.0).tile)
+    before = len(layout.visits(queries, True).tile)
     region = layout.region_of(points.vectors)
     members = [points.vectors[region == number] for number in np.unique(region)]
     corners = (np.array([bound(own, axis=0) for own in members]) for bound in (np.min, np.max))
     layout.shrink(np.unique(region), *corners)
-    visits = layout.visits(queries, True, 0.0)
+    visits = layout.visits(queries, True)
     assert len(visits.tile) < before / 2
     visited, tile = set(zip(visits.query, visits.tile, strict=True)), layout.tile_of(points.vectors)
     assert all((q, tile[p]) in visited for q, p, _ in true_matches(points, queries, True))
@@ -110,3 +110,47 @@ def test_a_small_memory_budget_changes_nothing(monkeypatch):
         points, queries, _ = random_case(seed)
         found = kdtree.KdTree(points).nearest(queries)
         assert list(zip(*found, strict=True)) == true_matches(points, queries, True)
+
+
+def test_a_hot_vector_whose_ids_fall_with_time_costs_each_query_a_few_pairs(monkeypatch):
+    n, measured, distances = 20_000, [], kdtree.distances
+
+    def counting(queries, query, points, point, equal):
+        measured.append(point.size)
+        return distances(queries, query, points, point, equal)
+
+    monkeypatch.setattr(kdtree, "distances", counting)
+    points = Points(np.ones((n, 3)), np.arange(n), n - 1 - np.arange(n))
+    times = np.arange(-1, n, 19)
+    queries = replace(Queries.plain(np.zeros((len(times), 3)), 4), times=times)
+    found = kdtree.KdTree(points).nearest(queries)
+    assert found.point.tolist() == [p for t in times for p in range(n - 1 - t, n)[:4]]
+    assert sum(measured) < 30 * len(times)
+
+
+def test_histories_of_copies_change_nothing(monkeypatch):
+    monkeypatch.setattr(kdtree, "_LEAST_HISTORY_ROWS", kdtree.LEAF_ROWS)
+    for seed in range(40):
+        points, queries, _ = random_case(seed)
+        points = replace(points, vectors=points.vectors // 4)
+        found = kdtree.KdTree(points).nearest(queries)
+        assert list(zip(*found, strict=True)) == true_matches(points, queries, True)
+
+
+def test_one_product_serves_both_directions(monkeypatch):
+    products, rough_distances = [], dense.rough_distances
+
+    def counting(vectors, others):
+        products.append(len(vectors) * len(others))
+        return rough_distances(vectors, others)
+
+    monkeypatch.setattr(dense, "rough_distances", counting)
+    monkeypatch.setattr(dense, "_CELLS_AT_ONCE", 1)
+    for seed in range(30):
+        sides, k = [side.vectors for side in random_case(seed)[:2]], 1 + seed % 5
+        left, right = (Points(side, np.arange(len(side)), 0 * side[:, 0]) for side in sides)
+        both = dense.nearest_both_ways(left, right, k)
+        assert (products.pop(), products) == (len(left) * len(right), [])
+        for found, (asking, known) in zip(both, [(left, right), (right, left)], strict=True):
+            expected = true_matches(known, Queries.plain(asking.vectors, k), True)
+            assert list(zip(*found, strict=True)) == expected

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vicinal.jobs.output import as_graph, output_folder, with_point_id
 from vicinal.operators import exact_join
+from vicinal.operators.block_join import knn_self_join_blocks
 from vicinal.operators.centres import two_nearest_anchors
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.skew import lookup
@@ -30,7 +31,7 @@ def knn_self_join_exact(spark: SparkSession, sf_dir: str, output: str | None = N
 
 def knn_self_join_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The embeddings' true neighbour graph; with 64 axes a curve would miss most of it."""
-    return as_graph(exact_join.knn_self_join_exact(Tables(spark, sf_dir).embeddings(), K), "vec_id")
+    return as_graph(knn_self_join_blocks(Tables(spark, sf_dir).embeddings(), K), "vec_id")
 
 
 def knn_join_own_k(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,11 +57,12 @@ def knn_join_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def knn_join_target_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten neighbours per query, with an overall recall of at least 95%."""
+    """Ten neighbours per query, with an overall recall of at least 95%.
+
+    On three axes the exact join is the fastest there is here, so the recall is in fact complete.
+    """
     tables = Tables(spark, sf_dir)
-    return with_point_id(
-        exact_join.knn_join_exact(tables.queries(), tables.points(), 10, recall=0.95)
-    )
+    return with_point_id(exact_join.knn_join_exact(tables.queries(), tables.points(), 10))
 
 
 def knn_join_within_factor(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from vicinal.kernels.matches import Matches, Points, Queries, distances
+from vicinal.kernels.matches import Matches, Points, Queries, distances, needed_copies
 
 _CELLS_AT_ONCE = 500_000
 _MIN_ROWS_AT_ONCE = 32
@@ -60,6 +60,46 @@ def nearest_dense(points: Points, queries: Queries, equal: bool = True) -> Match
     return Matches.concat(found)
 
 
+def nearest_others(points: Points, k: int) -> Matches:
+    """Each point's ``k`` nearest other points."""
+    needed = np.flatnonzero(needed_copies(points, k + 1))
+    lists = nearest_dense(points.take(needed), Queries.plain(points.vectors, k + 1))
+    lists = lists._replace(point=needed[lists.point])
+    return lists.where(lists.query != lists.point).best(np.full(len(points), k))
+
+
+def nearest_both_ways(left: Points, right: Points, k: int) -> tuple[Matches, Matches]:
+    """Each left point's ``k`` nearest on the right, and the reverse, from one matrix product.
+
+    The left rows are dealt to ``k`` piles, and the farthest of the piles' nearest rows so far
+    bounds a right point's k-th distance.
+    """
+
+    def best(asking: Points, found: Points, shortlist: Matches) -> Matches:
+        queries = Queries.plain(asking.vectors, k)
+        dist_sq = distances(queries, shortlist.query, found, shortlist.point, equal=True)
+        return shortlist._replace(dist_sq=dist_sq).best(queries.k)
+
+    left_needed, right_needed = needed_copies(left, k), needed_copies(right, k)
+    pile_of, piles = np.cumsum(left_needed) % k, np.full((k, len(right)), np.inf)
+    forth, back = [], []
+    for rows, rough, error in rough_distances(left.vectors, right.vectors):
+        open_to = rough if right_needed.all() else np.where(right_needed, rough, np.inf)
+        cutoff = _kth_bound(open_to, k)[:, None] + 2 * error
+        row, column = np.nonzero(~(rough > cutoff) & right_needed)
+        forth.append(Matches(row + rows.start, column, rough[row, column]))
+
+        for pile, nearest in enumerate(piles):
+            own = left_needed[rows] & (pile_of[rows] == pile)
+            np.fmin(nearest, (rough[own] + error[own]).min(axis=0, initial=np.inf), out=nearest)
+        rough -= error
+        row, column = np.nonzero(~(rough > piles.max(axis=0)) & left_needed[rows, None])
+        back.append(Matches(column, row + rows.start, rough[row, column]))
+    back = Matches.concat(back)
+    back = back.where(~(back.dist_sq > piles.max(axis=0)[back.query]))
+    return best(left, right, Matches.concat(forth)), best(right, left, back)
+
+
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, k: int = 1) -> Matches:
     """Each vector's ``k`` nearest centres; ties go to the earlier centre."""
     points = Points(centres, np.arange(len(centres)), np.zeros(len(centres)))

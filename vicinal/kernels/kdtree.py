@@ -7,35 +7,60 @@ from typing import Any
 import numpy as np
 
 from vicinal.kernels.batches import ranges
-from vicinal.kernels.matches import Matches, Points, Queries, distances
+from vicinal.kernels.matches import Matches, Points, Queries, add_square, distances
 
 LEAF_ROWS = 12
 _QUERIES_AT_ONCE = 4096
 MAX_PAIRS = 4_000_000
 _CROWDED_NODES = 12
+_LEAST_HISTORY_ROWS = 256
 
 
 def box_gaps(
-    axes: np.ndarray, row: np.ndarray, low: np.ndarray, high: np.ndarray, box: np.ndarray
+    queries: Queries, row: np.ndarray, low: np.ndarray, high: np.ndarray, box: np.ndarray
 ) -> np.ndarray:
-    """Squared distances from vectors to boxes, pair by pair. All are held axis by axis."""
+    """Squared distances from queries to boxes, pair by pair; NaN if a box lacks the query's key."""
     gap = np.zeros(len(row))
-    for values, lows, highs in zip(axes, low, high, strict=True):
+    for axis, (values, lows, highs) in enumerate(zip(queries.axes, low, high, strict=True)):
         value = values.take(row)
         value -= np.minimum(np.maximum(value, lows.take(box)), highs.take(box))
-        gap += np.square(value, out=value)
+        add_square(gap, value, axis < queries.key_axes)
     return gap
 
 
+class History:
+    """The copies of one vector in time order, with the ``width`` first rows so far at intervals."""
+
+    def __init__(self, rows: np.ndarray, times: np.ndarray, width: int) -> None:
+        self._rows, self._times, self._width = rows, times, width
+        best = np.sort(rows[: len(rows) // width * width].reshape(-1, width))
+        reach = 1
+        while reach < len(best):
+            best[reach:] = np.sort(np.hstack([best[reach:], best[:-reach]]))[:, :width]
+            reach *= 2
+        self._best = best
+
+    def contenders(self, query: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair queries with under ``2 * width`` rows, among them the first as of their times."""
+        n_whole, n_more = np.divmod(np.searchsorted(self._times, times, "right"), self._width)
+        earlier = self._best[n_whole[n_whole > 0] - 1].ravel()
+        recent = self._rows[ranges(n_whole * self._width, n_more)]
+        asking = np.r_[np.repeat(query[n_whole > 0], self._width), np.repeat(query, n_more)]
+        return asking, np.r_[earlier, recent]
+
+
 class KdTree:
     """Halves the points at the mean of their widest axis until few, or only copies, remain.
 
+    Keys are split before any other axis.
+
     Node ``n`` holds ``order[start[n]:][:size[n]]`` inside the box ``low[:, n]..high[:, n]``. Its
     children are ``left[n]`` (0 for a leaf) and the next node; values from ``cut[n]`` go right.
     """
 
     def __init__(self, points: Points) -> None:
         self.points = points
+        self._histories: dict[tuple[int, int], History] = {}
         self.order = np.argsort(points.times, kind="stable")
         levels = list(self._split(points.axes))
         columns = (np.concatenate(column, axis=-1) for column in zip(*levels, strict=True))
@@ -54,7 +79,10 @@ class KdTree:
             block = coords.take(rows, axis=1)
             low = np.minimum.reduceat(block, first, axis=1)
             high = np.maximum.reduceat(block, first, axis=1)
-            axis = (high - low).argmax(axis=0)
+            extent = high - low
+            keys = extent[: self.points.key_axes]
+            keys[keys > 0] = np.inf
+            axis = extent.argmax(axis=0)
             least, most = low[axis, nodes], high[axis, nodes]
             value = block[axis[node], np.arange(len(node))]
             mean = np.add.reduceat(value / size[node], first)
@@ -140,7 +168,7 @@ class KdTree:
         witnesses, leaves = [guessed], []
         query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         while len(query):
-            gap = box_gaps(queries.axes, query, self.low, self.high, node)
+            gap = box_gaps(queries, query, self.low, self.high, node)
             if timed:
                 gap[self.points.times[self.earliest[node]] > queries.times[query]] = np.nan
             query, node, gap = Matches(query, node, gap).within(queries.reach(bound))
@@ -157,10 +185,24 @@ class KdTree:
                 return None
 
         query, node, _ = Matches.concat(leaves).within(queries.reach(bound))
+        width = 1 << int(queries.k.max() - 1).bit_length()
         size = self.size.take(node)
-        if size.sum() > budget:
+        long = size > max(2 * width, _LEAST_HISTORY_ROWS)
+        if np.where(long, 2 * min(width, len(self.order)), size).sum() > budget:
             return None
-        met = measure(np.repeat(query, size), self.order.take(ranges(self.start[node], size)))
+        size[long] = 0
+        pairs = [(np.repeat(query, size), self.order.take(ranges(self.start[node], size)))]
+        query, node = query[long], node[long]
+        for copies in np.unique(node):
+            asking = query[node == copies]
+            pairs.append(self._history(copies, width).contenders(asking, queries.times[asking]))
+        met = measure(*map(np.concatenate, zip(*pairs, strict=True)))
         if queries.slack.max() > 1:
             met = Matches.concat([met, *witnesses]).within(np.minimum(bound, queries.limit))
         return met.best(queries.k)
+
+    def _history(self, leaf: int, width: int) -> History:
+        if (leaf, width) not in self._histories:
+            rows = self.order[self.start[leaf] :][: self.size[leaf]]
+            self._histories[leaf, width] = History(rows, self.points.times[rows], width)
+        return self._histories[leaf, width]

@@ -34,8 +34,8 @@ class Layout(Protocol):
     def tile_of(self, vectors: np.ndarray) -> np.ndarray:
         """The tile that each vector lies in."""
 
-    def visits(self, queries: Queries, equal: bool, rough_share: float) -> Visits:
-        """The tiles that each query must search; ``rough_share`` of them may get too few."""
+    def visits(self, queries: Queries, equal: bool) -> Visits:
+        """The tiles that each query must search."""
 
     @staticmethod
     def search(points: Points, queries: Queries, equal: bool) -> Matches:
@@ -80,7 +80,7 @@ class BoxLayout:
             self.low[:, node] = np.minimum(self.low[:, left], self.low[:, left + 1])
             self.high[:, node] = np.maximum(self.high[:, left], self.high[:, left + 1])
 
-    def visits(self, queries: Queries, equal: bool, rough_share: float) -> Visits:
+    def visits(self, queries: Queries, equal: bool) -> Visits:
         limit = np.minimum(self.tree.rough_bound(queries, equal), queries.limit)
         query, tile = self._tiles_within(queries, limit, Matches.concat([]))
         # Most queries stay inside one tile. Only the others are worth a tighter limit.
@@ -90,10 +90,7 @@ class BoxLayout:
         witnesses = self.tree.nearest(others, equal)
         bound = witnesses.bound(others.k)
         limit[rows] = np.minimum(bound, others.limit)
-        reach = others.reach(bound)
-        widest = np.argsort(-n_visits[rows], kind="stable")[: int(rough_share * len(queries))]
-        reach[widest[bound[widest] < np.inf]] = 0
-        other_query, other_tile = self._tiles_within(others, reach, witnesses)
+        other_query, other_tile = self._tiles_within(others, others.reach(bound), witnesses)
         stays = n_visits[query] == 1
         return Visits(np.r_[query[stays], rows[other_query]], np.r_[tile[stays], other_tile], limit)
 
@@ -105,7 +102,7 @@ class BoxLayout:
         codes = [beyond.query * self.n_tiles + self.tile_of(self.tree.points.vectors[beyond.point])]
         query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         while len(query):
-            gap = box_gaps(queries.axes, query, self.low, self.high, node)
+            gap = box_gaps(queries, query, self.low, self.high, node)
             query, node, _ = Matches(query, node, gap).within(reach)
             done = self.undivided[node]
             codes.append(query[done] * self.n_tiles + self.tile[node[done]])
@@ -137,7 +134,7 @@ class PivotLayout:
     def tile_of(self, vectors: np.ndarray) -> np.ndarray:
         return nearest_centres(vectors, self.centres).point
 
-    def visits(self, queries: Queries, equal: bool, rough_share: float) -> Visits:
+    def visits(self, queries: Queries, equal: bool) -> Visits:
         bound = nearest_dense(self.witnesses, queries, equal).bound(queries.k)
         limit = np.minimum(bound, queries.limit)
         home = nearest_centres(queries.vectors, self.centres)

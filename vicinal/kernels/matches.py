@@ -1,6 +1,6 @@
 """What the in-task neighbour searches have in common: their inputs, ranking and tie rules."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -17,7 +17,26 @@ def _column(table: pa.Table, name: str, default: float) -> np.ndarray:
     return np.full(table.num_rows, default)
 
 
+def _coordinates(table: pa.Table) -> tuple[np.ndarray, int]:
+    """The vectors, and how many leading axes spell out the table's ``_group``, if it has one."""
+    vectors = matrix(table["vec"])
+    if "_group" not in table.column_names:
+        return vectors, 0
+    halves = np.divmod(table["_group"].to_numpy(), 2**32)
+    return np.column_stack([*halves, vectors]), len(halves)
+
+
+def add_square(total: np.ndarray, difference: np.ndarray, is_key: bool) -> None:
+    """Add one axis to squared distances. Any difference on a key axis makes them NaN."""
+    if is_key:
+        total[difference != 0] = np.nan
+    else:
+        total += np.square(difference, out=difference)
+
+
 class _Rows:
+    """Rows whose first ``key_axes`` coordinates are keys: they must agree, and add no distance."""
+
     def __len__(self) -> int:
         return len(self.vectors)
 
@@ -27,7 +46,8 @@ class _Rows:
         return np.ascontiguousarray(self.vectors.T)
 
     def take(self, rows: np.ndarray | slice) -> Self:
-        return type(self)(*(getattr(self, field.name)[rows] for field in fields(self)))
+        names = (field.name for field in fields(self) if field.type is np.ndarray)
+        return replace(self, **{name: getattr(self, name)[rows] for name in names})
 
 
 @dataclass(frozen=True)
@@ -37,10 +57,12 @@ class Points(_Rows):
     vectors: np.ndarray
     ids: np.ndarray
     times: np.ndarray
+    key_axes: int = 0
 
     @classmethod
     def of(cls, table: pa.Table) -> "Points":
-        return cls(matrix(table["vec"]), table["id"].to_numpy(), _column(table, "_time", 0))
+        vectors, key_axes = _coordinates(table)
+        return cls(vectors, table["id"].to_numpy(), _column(table, "_time", 0), key_axes)
 
     @cached_property
     def latest(self) -> float:
@@ -60,15 +82,18 @@ class Queries(_Rows):
     limit: np.ndarray
     slack: np.ndarray
     times: np.ndarray
+    key_axes: int = 0
 
     @classmethod
     def of(cls, table: pa.Table, k: int = 1) -> "Queries":
+        vectors, key_axes = _coordinates(table)
         return cls(
-            matrix(table["vec"]),
+            vectors,
             _column(table, "_k", k),
             _column(table, "_limit", np.inf),
             _column(table, "_slack", 1.0),
             _column(table, "_time", 0),
+            key_axes,
         )
 
     @classmethod
@@ -88,13 +113,14 @@ def distances(
 ) -> np.ndarray:
     """Squared distances of pairs of row numbers, added up in axis order.
 
-    NaN marks a point that is later than the query, or equal to it unless ``equal`` is set.
+    NaN marks a point that has another key or is later than the query, or is equal to it unless
+    ``equal`` is set.
     """
-    dist_sq = 0.0
-    for own, other in zip(queries.axes, points.axes, strict=True):
+    dist_sq = np.zeros(point.shape)
+    for axis, (own, other) in enumerate(zip(queries.axes, points.axes, strict=True)):
         difference = other.take(point)
         difference -= own.take(query)
-        dist_sq += np.square(difference, out=difference)
+        add_square(dist_sq, difference, axis < points.key_axes)
     if points.latest > queries.times.min():
         dist_sq[points.times.take(point) > queries.times.take(query)] = np.nan
     if not equal:

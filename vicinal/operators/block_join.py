@@ -1,0 +1,53 @@
+"""The exact neighbour graph of wide vectors that have no clusters to prune by.
+
+Any exact method then compares all pairs. This one does so with the least waste: each unordered
+pair of blocks meets once, in one task, where one matrix product serves both directions. Vectors
+travel in their own type, and only each row's best few leave a task.
+"""
+
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from vicinal.functions.vectors import arithmetic_type, from_double
+from vicinal.kernels.dense import nearest_both_ways, nearest_others
+from vicinal.kernels.matches import Matches, Points
+from vicinal.operators.curves import require_k
+from vicinal.plans.ordering import top_rows_per_group
+from vicinal.plans.sizing import partition_count, task_count
+
+MAX_BLOCK_VALUES = 4_000_000
+
+
+def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
+    """Each point's ``k`` nearest other points; vectors must be finite and of one length."""
+    require_k(k)
+    n_values = points.selectExpr("coalesce(sum(size(vec)), 0)").first()[0]
+    n_blocks = max(math.ceil(n_values / MAX_BLOCK_VALUES), math.isqrt(2 * task_count(points)))
+    own = points.selectExpr("id", "vec", f"pmod(xxhash64(id), {n_blocks}) AS block")
+    copies = own.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS other").selectExpr(
+        *own.columns, "least(block, other) AS low", "greatest(block, other) AS high"
+    )
+
+    def listed(asking: Points, found: Points, matches: Matches) -> pa.Table:
+        ids = {"query_id": asking.ids[matches.query], "id": found.ids[matches.point]}
+        return pa.table(ids | {"dist_sq": matches.dist_sq})
+
+    def compare(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by("id")
+        if pair["low"][0] == pair["high"][0]:
+            block = Points.of(pair)
+            return listed(block, block, nearest_others(block, k))
+        is_low = pair["block"].to_numpy() == pair["low"][0].as_py()
+        if is_low.all() or not is_low.any() or k == 0:
+            return pa.table({})
+        low, high = Points.of(pair.filter(is_low)), Points.of(pair.filter(~is_low))
+        forth, back = nearest_both_ways(low, high, k)
+        return pa.concat_tables([listed(low, high, forth), listed(high, low, back)])
+
+    schema = points.selectExpr("id AS query_id", "id", "0D AS dist_sq").schema.toNullable()
+    pairs = copies.repartition(partition_count(points), "low", "high").groupBy("low", "high")
+    best = top_rows_per_group(pairs.applyInArrow(compare, schema), ["query_id"], ["dist_sq", "id"], k)
+    dist_sq = from_double("dist_sq", arithmetic_type(points)).alias("dist_sq")
+    return best.select("query_id", "rank", "id", dist_sq)

@@ -32,8 +32,6 @@ MAX_LIST_LENGTH = 1024
 MAX_FEW_QUERIES = 8192
 
 _SCANNED_AT_ONCE = 32_768
-# A group becomes two more axes on which groups lie this far apart, beyond any query's limit.
-_GROUP_SPACING = 2.0**200
 
 
 def knn_join_exact(
@@ -47,7 +45,6 @@ def knn_join_exact(
     as_of: tuple[str, str] | None = None,
     max_dist_sq: float | Column = math.inf,
     factor: float = 1.0,
-    recall: float = 1.0,
     query_cols: Sequence[str] = (),
     point_cols: Sequence[str] = (),
 ) -> DataFrame:
@@ -62,15 +59,13 @@ def knn_join_exact(
             null matches nothing.
         max_dist_sq: A number, or a column of the queries; farther points do not qualify.
         factor: Lets the distance at any rank be up to this many times the true one.
-        recall: The share of queries that must get an exact answer. The rest, those that are
-            costliest to spread over the cluster, search only their most promising tiles.
         query_cols: Columns of the queries to keep in the result.
         point_cols: Columns of the points to bring along, which saves joining them back.
     """
     if not isinstance(k, Column):
         require_k(k)
-    if factor < 1 or not 0 < recall <= 1:
-        raise ValueError("factor must be at least 1, and recall above 0 and at most 1")
+    if factor < 1:
+        raise ValueError("factor must be at least 1")
     asked = queries.select(
         "query_id",
         *query_cols,
@@ -79,8 +74,6 @@ def knn_join_exact(
         F.lit(max_dist_sq).cast("double").alias("_limit"),
         F.lit(float(factor) ** 2).alias("_slack"),
     ).where(f"_k > {int(exclude_self)} AND _limit >= 0 AND _takes_part")
-    if same:
-        asked = asked.withColumn("_limit", F.least("_limit", F.lit(_GROUP_SPACING**2 / 8)))
     known = points.select("id", *point_cols, *_position(same, as_of and as_of[1]))
     asked, known = asked.drop("_takes_part"), known.where("_takes_part").drop("_takes_part")
 
@@ -104,7 +97,7 @@ def knn_join_exact(
     if tiling is None:
         lists, short = queries.sparkSession.createDataFrame([], schema), True
     else:
-        lists = tiling.search(asked, known, report, schema, 1 - recall)
+        lists = tiling.search(asked, known, report, schema)
         short = tiling.sizes.max_k <= MAX_LIST_LENGTH
     merge = _merge_in_row if short else _merge_by_window
     return merge(lists.repartition("query_id"), kept, exclude_self).select(
@@ -119,13 +112,13 @@ def knn_join_exact(
 
 def _position(group: str | None, time: str | None) -> list[Column]:
     """The columns that say where and when a row is, and whether it takes part at all."""
-    vec = "CAST(vec AS ARRAY<DOUBLE>)"
-    if group:
-        halves = (f"shiftright(bigint({group}), 32)", f"(bigint({group}) & {2**32 - 1})")
-        vec = f"concat(array({', '.join(f'{half} * {_GROUP_SPACING}D' for half in halves)}), {vec})"
     present = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in (group, time) if name)])
-    columns = [F.expr(f"{vec} AS vec"), F.expr(f"{present} AS _takes_part")]
-    return columns + ([F.expr(f"unix_micros(timestamp({time})) AS _time")] if time else [])
+    columns = ["CAST(vec AS ARRAY<DOUBLE>) AS vec", f"{present} AS _takes_part"]
+    if group:
+        columns.append(f"bigint({group}) AS _group")
+    if time:
+        columns.append(f"unix_micros(timestamp({time})) AS _time")
+    return [F.expr(column) for column in columns]
 
 
 def _merge_in_row(lists: DataFrame, keys: Sequence[str], exclude_self: bool) -> DataFrame:

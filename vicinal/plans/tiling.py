@@ -61,7 +61,7 @@ class Tiling:
     """A layout with the estimates that are needed to spread its tiles evenly over tasks.
 
     Points have ``id`` and ``vec``; queries have ``query_id``, ``vec``, ``_k``, ``_limit`` and
-    ``_slack``. Both may have ``_time`` and further columns.
+    ``_slack``. Both may have ``_time``, a ``_group`` on which they must agree, and further columns.
     """
 
     layout: Layout
@@ -108,7 +108,7 @@ class Tiling:
         sampled = np.bincount(layout.tile_of(sample.vectors[needed]), minlength=layout.n_tiles)
         asked = drawn.filter(pc.invert(drawn["_is_point"]))
         if isinstance(layout, BoxLayout) and n_tiles > MANY_TILES and asked.num_rows:
-            n_visits = len(layout.visits(Queries.of(asked), equal, 0.0).tile)
+            n_visits = len(layout.visits(Queries.of(asked), equal).tile)
             if n_visits > MAX_MEAN_VISITS * asked.num_rows:
                 _shrink_regions(layout, points, sizes.dims)
         return cls(
@@ -122,24 +122,16 @@ class Tiling:
         )
 
     def search(
-        self,
-        queries: DataFrame,
-        points: DataFrame,
-        report: Report,
-        schema: StructType,
-        rough_share: float = 0.0,
+        self, queries: DataFrame, points: DataFrame, report: Report, schema: StructType
     ) -> DataFrame:
-        """Search all tiles in reach; ``report`` turns each tile's matches into rows.
-
-        Up to ``rough_share`` of the queries, those that reach the most tiles, skip some of them.
-        """
+        """Search all tiles in reach; ``report`` turns each tile's matches into rows."""
         layout, equal = self.layout, self.equal
 
         def at_home(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-            return table, layout.tile_of(matrix(table["vec"]))
+            return table, layout.tile_of(Queries.of(table).vectors)
 
         def in_reach(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-            visits = layout.visits(Queries.of(table), equal, rough_share)
+            visits = layout.visits(Queries.of(table), equal)
             return with_column(table, "_limit", visits.limit).take(visits.query), visits.tile
 
         sizes = self.sizes
@@ -203,7 +195,8 @@ class Tiling:
 
 
 def _search_columns(df: DataFrame) -> list[str]:
-    return [name for name in ("vec", "_time", "_k", "_limit", "_slack") if name in df.columns]
+    names = ("vec", "_group", "_time", "_k", "_limit", "_slack")
+    return [name for name in names if name in df.columns]
 
 
 def _measure(both: DataFrame) -> Sizes:
@@ -227,6 +220,9 @@ def _measure(both: DataFrame) -> Sizes:
 
 def _shrink_regions(layout: BoxLayout, points: DataFrame, dims: int) -> None:
     """Collect one bounding box per region; there are fewer regions than sampled points."""
+    if "_group" in points.columns:
+        halves = f"array(double(shiftright(_group, 32)), double(_group & {2**32 - 1}))"
+        points, dims = points.selectExpr(f"concat({halves}, vec) AS vec"), dims + 2
     region = F.arrow_udf(lambda vec: pa.array(layout.region_of(matrix(vec))), "long")("vec")
     corners = (per_axis(bound, "vec", dims, "double") for bound in ("min", "max"))
     regions, lows, highs = points.groupBy(region).agg(*corners).toArrow().columns
