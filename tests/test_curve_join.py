@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests import brute_force
@@ -114,12 +116,46 @@ def test_the_join_shuffles_each_side_once_and_the_shortlists_once(spark, like_a_
         assert unwanted not in plan
 
 
+def test_the_self_join_shuffles_the_table_once(spark, like_a_large_table):
+    plan = plan_of(knn_self_join(frame(spark, lumpy_vectors(500, 9)), 2, curves()))
+    assert plan.count(") Exchange") == 2
+
+
 def test_a_small_batch_pushes_its_key_ranges_into_the_scan(spark, like_a_large_table, tmp_path):
     index = CurveIndex.build(frame(spark, lumpy_vectors(900, 4)), curves(), f"{tmp_path}/index")
-    plan = plan_of(index.knn_join(frame(spark, {1: (500, 500, 500)}, "query_id"), 1))
+    plan = plan_of(index.knn_join(frame(spark, {1: (500, 500, 500)}, "query_id"), 2))
     assert "Or(LessThanOrEqual(key," in plan
 
 
+@pytest.mark.parametrize("dims", [3, 10])
+def test_saved_sections_are_searched_in_place(
+    spark, like_a_large_table, monkeypatch, tmp_path, dims
+):
+    monkeypatch.setattr(sections, "MIN_MARK_SPACING", 7)
+    points, folder = lumpy_vectors(2000, 4, dims), f"{tmp_path}/it's an index"
+    CurveIndex.build(frame(spark, points), curves(dims), folder)
+    index = CurveIndex.open(spark, folder)
+    assert spark.catalog.listTables() == []
+    plan = plan_of(index.knn_join(frame(spark, {1: (500,) * dims}, "query_id"), 3))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert len(shuffled) == 2 and all("query_id" in columns for columns in shuffled)
+    assert re.search(r"SelectedBucketsCount: [1-3] out of", plan)
+
+    queries = lumpy_vectors(400, 5, dims)
+    for include_equal in True, False:
+        found = index.knn_join(frame(spark, queries, "query_id"), 3, include_equal=include_equal)
+        assert rows(found) == brute_force.curve_neighbours(
+            queries, points, 3, index.curves.shifts, include_equal=include_equal
+        )
+
+
+def test_an_empty_index_or_batch_finds_nothing(spark, tmp_path):
+    for name, points, queries in ("a", {}, {1: (1, 1, 1)}), ("b", {1: (1, 1, 1)}, {}):
+        CurveIndex.build(frame(spark, points), curves(), f"{tmp_path}/{name}")
+        index = CurveIndex.open(spark, f"{tmp_path}/{name}")
+        assert index.knn_join(frame(spark, queries, "query_id"), 2).collect() == []
+
+
 def test_recall_keeps_queries_without_any_hit(spark):
     schema = "query_id long, id long, dist_sq long"
     exact = small_table(spark, [(1, 1, 1), (1, 2, 4), (2, 1, 0), (3, 1, 1)], schema)

@@ -7,7 +7,7 @@ each query's window. A query thus meets ``2k`` points per round, however crowded
 are, and a second shuffle pools its rounds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,6 +25,7 @@ from vicinal.plans.ordering import place_among
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sections import Marks, Sections, most_marks, section_count
 from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores
+from vicinal.plans.stored_sections import StoredSections
 
 MAX_LISTED_PROBES = 1_000_000
 
@@ -86,7 +87,31 @@ class WindowSearch:
 
         sections = Sections(marks, self.reach, n_sections)
         probe_keys = drawn["key"].filter(drawn["id"].is_null())
-        return self._match(probes, entries, sections, probe_keys, n_probes)
+        meet = partial(sections.meet, probes, entries, probe_keys, n_probes * self.reach)
+        return self._match(probes, entries, meet)
+
+    def own_candidates(self, points: DataFrame) -> DataFrame:
+        """Like :meth:`candidates` with the points as queries, keyed and shuffled only once."""
+        placed = points.select(F.spark_partition_id().alias("_part"))
+        known = placed.selectExpr("count(*)", partitions_of("true")).first()
+        entries = self._keyed(spread_over_cores(points, "id", *known), "id", None)
+        n_entries, dims = known[0] * self.curves.n_rounds, self.curves.grid.dims
+        n_matches = n_entries * self.reach
+        n_sections = section_count(entries, n_entries, dims, n_matches)
+        if share := Marks.share_to_sample(n_entries, n_sections, self.reach, dims):
+            drawn = self.curves.keyed(points.where(F.rand(0) < share), self.on)
+            marks = Marks.of(drawn.select("key", "id").toArrow())
+        else:
+            marks = Marks.by_sorting(entries, dims)
+        sections = Sections(marks, self.reach, n_sections)
+        probes = entries.withColumnRenamed("id", "query_id")
+        return self._match(probes, entries, partial(sections.meet_themselves, entries, n_matches))
+
+    def candidates_in_sections(self, queries: DataFrame, sections: StoredSections) -> DataFrame:
+        """Like :meth:`candidates`, in saved sections that overlap by at least :attr:`reach`."""
+        probes = self._keyed(queries, "query_id", None)
+        meet = partial(sections.meet, probes, self.reach)
+        return self._match(probes, sections.buckets.rows, meet)
 
     def candidates_in_index(
         self, queries: DataFrame, entries: DataFrame, n_entries: int, marks: Marks
@@ -105,7 +130,8 @@ class WindowSearch:
         else:
             share = self._probe_share(n_sections, n_probes)
             keys = probes.select("key").sample(share, seed=0).toArrow()
-        return self._match(probes, entries, sections, keys["key"], n_probes)
+        meet = partial(sections.meet, probes, entries, keys["key"], n_probes * self.reach)
+        return self._match(probes, entries, meet)
 
     def _keyed(self, df: DataFrame, id_column: str, rounds: Sequence[int] | None) -> DataFrame:
         return self.curves.keyed(df, self.on, rounds).select("round_no", "key", id_column, "vec")
@@ -115,21 +141,16 @@ class WindowSearch:
         return sample_share(wanted, n_probes)
 
     def _match(
-        self,
-        probes: DataFrame,
-        entries: DataFrame,
-        sections: Sections,
-        sampled_keys: pa.ChunkedArray,
-        n_probes: int,
+        self, probes: DataFrame, entries: DataFrame, meet: Callable[..., DataFrame]
     ) -> DataFrame:
+        """Cut the windows; ``meet`` applies a function with a given schema to every section."""
         fields = [probes.schema["query_id"], probes.schema["round_no"], entries.schema["id"]]
         schema = StructType(fields).add("dist_sq", "double")
         if not self.shortlist:
             schema.add(entries.schema["vec"]).add("step", "long")
-        n_matches = n_probes * self.reach
-        found = sections.meet(
-            probes, entries, sampled_keys, n_matches, partial(_answer, self), schema.toNullable()
-        ).withColumn("dist_sq", from_double("dist_sq", arithmetic_type(probes, entries)))
+        found = meet(partial(_answer, self), schema.toNullable())
+        dist_sq = from_double("dist_sq", arithmetic_type(probes, entries))
+        found = found.withColumn("dist_sq", dist_sq)
         if self.shortlist:
             return found
         side = "IF(step < 0, 'lower', 'upper') AS side"
@@ -191,8 +212,7 @@ def knn_self_join(points: DataFrame, k: int, curves: Curves, *, on: str = "vec")
     For real vectors, let ``on`` name the column of their grid positions.
     """
     search = WindowSearch(curves, k, exclude_self=True, shortlist=True, on=on)
-    queries = points.withColumnRenamed("id", "query_id")
-    return nearest_candidates(search.candidates(queries, points), k)
+    return nearest_candidates(search.own_candidates(points), k)
 
 
 def knn_join_until_stable(

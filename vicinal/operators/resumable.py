@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.operators.curve_index import CurveIndex
-from vicinal.operators.curves import Curves
+from vicinal.operators.curves import Curves, with_z_value
+from vicinal.plans.ordering import number_rows
 from vicinal.sources.folders import Location
 from vicinal.sources.parts import PartTable
 
@@ -43,21 +44,21 @@ class ResumableJoin:
             "n_batches": n_batches,
             "include_equal": include_equal,
         }
-        batch_no = F.pmod(F.xxhash64("query_id"), F.lit(n_batches)).alias("batch_no")
-        batched = queries.select("query_id", "vec", batch_no)
         if not self._plan.exists():
             name = f"input-{uuid4().hex}"
             inputs = self._folder / name
             CurveIndex.build(points, curves, (inputs / "index").path)
+            batched = _batched(queries, curves, n_batches)
             batched.write.parquet((inputs / "queries").path, partitionBy="batch_no")
-            self._plan.write_json({"settings": settings, "input": name})
+            schema = batched.schema.toDDL()
+            self._plan.write_json({"settings": settings, "input": name, "schema": schema})
 
         plan = self._plan.read_json()
         if plan["settings"] != settings:
             raise ValueError(f"{self._folder.path} holds a join with other settings")
         inputs = self._folder / plan["input"]
         index = CurveIndex.open(self._spark, (inputs / "index").path)
-        saved = self._spark.read.schema(batched.schema).parquet((inputs / "queries").path)
+        saved = self._spark.read.schema(plan["schema"]).parquet((inputs / "queries").path)
         todo = self.unfinished()[:max_batches]
         for number in todo:
             batch = saved.where(F.col("batch_no") == number)
@@ -74,3 +75,11 @@ class ResumableJoin:
         if missing := self.unfinished():
             raise RuntimeError(f"Batches {missing} are unfinished; run the join again")
         return self._answers.read()
+
+
+def _batched(queries: DataFrame, curves: Curves, n_batches: int) -> DataFrame:
+    """Equal stretches of the curve, so that each batch needs only its own part of the index."""
+    keyed = with_z_value(queries.select("query_id", "vec"), curves.grid)
+    rows, n_rows = number_rows(keyed, ["z", "query_id"])
+    batch_no = f"position * {n_batches} DIV {max(n_rows, 1)} AS batch_no"
+    return rows.selectExpr("query_id", "vec", batch_no)

@@ -23,7 +23,7 @@ from vicinal.functions.steps import key_literal, step_function
 from vicinal.kernels.batches import sortable
 from vicinal.plans.ordering import Numbered, number_rows
 from vicinal.plans.sizing import sample_share, task_count
-from vicinal.plans.tasks import cogroup_by_task, copies_needed, piece_count
+from vicinal.plans.tasks import cogroup_by_task, copies_needed, group_by_task, piece_count
 
 MIN_SECTION_ROWS = 5_000
 MAX_SECTION_BYTES = 128 << 20
@@ -42,6 +42,11 @@ def most_marks(dims: int) -> int:
     return MAX_MARK_BYTES // (8 + max(8, 2 * dims))
 
 
+def mark_spacing(n_entries: int, dims: int) -> int:
+    """One of how many entries to take as a mark."""
+    return max(MIN_MARK_SPACING, math.ceil(n_entries / most_marks(dims)))
+
+
 def section_count(entries: DataFrame, n_entries: int, dims: int, n_matches: int = 0) -> int:
     """Enough sections to share out the matches, and for each to fit a task's memory."""
     sizes = (MIN_SECTION_ROWS, MAX_SECTION_BYTES // (24 + 8 * dims))
@@ -63,7 +68,7 @@ class Marks:
     @classmethod
     def evenly_spaced(cls, table: Numbered, dims: int) -> "Marks":
         """Marks from known positions, of which far fewer are needed than from a sample."""
-        spacing = max(MIN_MARK_SPACING, math.ceil(table.n_rows / most_marks(dims)))
+        spacing = mark_spacing(table.n_rows, dims)
         at_marks = table.rows.where(F.col("position") % spacing == 0)
         return cls.of(at_marks.select("key", "id").toArrow(), spacing)
 
@@ -95,7 +100,7 @@ class Sections:
         mid_run = np.flatnonzero(keys[: -2 * stride] == keys[2 * stride :]) + stride
         kept = np.delete(keys, mid_run)
         self._section_marks = max(math.ceil(len(kept) / n_sections), 2 * stride)
-        self._cuts = np.unique(kept[self._section_marks :: self._section_marks])
+        self.cuts = np.unique(kept[self._section_marks :: self._section_marks])
 
     def meet(
         self,
@@ -111,26 +116,39 @@ class Sections:
         ``sampled_keys``, a sample of the probes' keys, tells how their ``n_matches`` spread. A
         busy section is copied, and its probes are dealt out among the copies by ``query_id``.
         """
-        sampled = sortable(sampled_keys)
-        cuts = self._cuts_around_hot_keys(sampled)
-        section = np.searchsorted(cuts, sampled, "right")
-        shares = np.bincount(section, minlength=len(cuts) + 1) / max(len(section), 1)
-        copies = copies_needed(shares * n_matches, task_count(entries))
-        last_task = np.cumsum(copies) - 1
-        first_task = last_task - copies + 1
-
-        own_copy = F.pmod(F.hash("query_id"), step_function("key", cuts, copies, "right"))
-        own_task = step_function("key", cuts, first_task, "right") + own_copy
-        dealt = probes.withColumn("_task", own_task)
-
-        # An entry goes to every section that neither ends below it nor starts above it.
-        starts, ends = self._surroundings(cuts)
-        starts, ends = self._keys[starts[starts >= 0]], self._keys[ends[ends < len(self._keys)]]
-        first = step_function("key", ends, first_task, "left")
-        last = step_function("key", starts, last_task[-len(starts) - 1 :], "right")
-        spread = self._thinned(entries).withColumn("_task", F.explode(F.sequence(first, last)))
+        cuts, copies = self._share_out(sortable(sampled_keys), n_matches, task_count(entries))
+        dealt = probes.withColumn("_task", _own_task("query_id", cuts, copies))
+        spread = self._thinned(entries).withColumn("_task", F.explode(self._tasks(cuts, copies)))
         return cogroup_by_task(dealt, spread, int(copies.sum()), answer, schema)
 
+    def meet_themselves(
+        self,
+        entries: DataFrame,
+        n_matches: int,
+        answer: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """Like :meth:`meet` if every entry is a probe too, but one shuffled row plays both parts."""
+        cuts, copies = self._share_out(self._keys, n_matches, task_count(entries))
+        rows = self._with_spare(entries).withColumn("_own", _own_task("id", cuts, copies))
+        tasks = F.when(F.col("_spare"), F.array("_own")).otherwise(self._tasks(cuts, copies))
+        rows = rows.withColumn("_task", F.explode(tasks)).selectExpr(
+            *entries.columns, "_task", "IF(_spare, -1, int(_task <> _own)) AS _role"
+        )
+
+        def split(section: pa.Table) -> pa.Table:
+            # Role -1 only asks, 1 is only found, and 0 is both.
+            role = section["_role"].to_numpy()
+            probes = section.filter(role <= 0).rename_columns({"id": "query_id"})
+            return answer(probes, section.filter(role >= 0))
+
+        return group_by_task(rows, int(copies.sum())).applyInArrow(split, schema)
+
+    def numbered(self, entries: DataFrame) -> DataFrame:
+        """The entries that a probe can need, once for each ``section`` that they belong to."""
+        sections = self._tasks(self.cuts, np.ones(len(self.cuts) + 1, np.int64))
+        return self._thinned(entries).withColumn("section", F.explode(sections))
+
     def near(self, probe_keys: pa.ChunkedArray) -> Column:
         """A filter that keeps at least the entries which any of these probes can need.
 
@@ -153,13 +171,31 @@ class Sections:
         gaps_entered = step_function("key", starts, counts, "left")
         return coarse & (gaps_entered <= step_function("key", ends, counts, "right"))
 
+    def _share_out(
+        self, sampled: np.ndarray, n_matches: int, n_cores: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cuts that suit the sampled probes, and how many copies each section needs."""
+        cuts = self._cuts_around_hot_keys(sampled)
+        section = np.searchsorted(cuts, sampled, "right")
+        shares = np.bincount(section, minlength=len(cuts) + 1) / max(len(section), 1)
+        return cuts, copies_needed(shares * n_matches, n_cores)
+
+    def _tasks(self, cuts: np.ndarray, copies: np.ndarray) -> Column:
+        """An entry's tasks: all copies of each section that neither ends below nor starts above."""
+        last_task = np.cumsum(copies) - 1
+        starts, ends = self._surroundings(cuts)
+        starts, ends = self._keys[starts[starts >= 0]], self._keys[ends[ends < len(self._keys)]]
+        first = step_function("key", ends, last_task - copies + 1, "left")
+        last = step_function("key", starts, last_task[-len(starts) - 1 :], "right")
+        return F.sequence(first, last)
+
     def _cuts_around_hot_keys(self, sampled: np.ndarray) -> np.ndarray:
         """Give a key with half a section's worth of probes a tiny one that is cheap to copy."""
         keys, counts = np.unique(sampled, return_counts=True)
-        hot = keys[counts > len(sampled) / (len(self._cuts) + 1) / 2]
+        hot = keys[counts > len(sampled) / (len(self.cuts) + 1) / 2]
         following = np.searchsorted(self._keys, hot, "right")
         following = self._keys[following[following < len(self._keys)]]
-        return np.unique(np.concatenate([self._cuts, hot, following]))
+        return np.unique(np.concatenate([self.cuts, hot, following]))
 
     def _surroundings(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The marks that lie far enough below and above each key; some may not exist."""
@@ -167,13 +203,23 @@ class Sections:
         return below - 1 - self._stride, above + self._stride
 
     def _thinned(self, entries: DataFrame) -> DataFrame:
-        """Drop the middle of the runs that are long enough to matter; there are few of those."""
+        return self._with_spare(entries).where("NOT _spare").drop("_spare")
+
+    def _with_spare(self, entries: DataFrame) -> DataFrame:
+        """Flag the middle of the runs that are long enough to matter; there are few of those."""
         _, first, length = np.unique(self._keys, return_index=True, return_counts=True)
         long = length > 2 * self._stride + 1 + _SMALLEST_THINNED_SHARE * self._section_marks
         if not long.any():
-            return entries
+            return entries.withColumn("_spare", F.lit(False))
         runs = self._marks.take(first[long] + self._stride).rename_columns(["_run", "_after"])
         before = self._marks["id"].take(first[long] + length[long] - 1 - self._stride)
         runs = entries.sparkSession.createDataFrame(runs.append_column("_before", before))
-        spare = F.expr("key = _run AND id > _after AND id < _before")
-        return entries.join(F.broadcast(runs), spare, "left_anti")
+        marked = entries.join(F.broadcast(runs), F.expr("key = _run"), "left")
+        spare = "coalesce(id > _after AND id < _before, false) AS _spare"
+        return marked.selectExpr(*entries.columns, spare)
+
+
+def _own_task(id_column: str, cuts: np.ndarray, copies: np.ndarray) -> Column:
+    """The one task that answers a probe: a copy of its section, chosen by its id."""
+    own_copy = F.pmod(F.hash(id_column), step_function("key", cuts, copies, "right"))
+    return step_function("key", cuts, np.cumsum(copies) - copies, "right") + own_copy

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from vicinal.plans.sizing import partition_count, task_count
@@ -34,6 +34,13 @@ def copies_needed(work: np.ndarray, n_cores: int) -> np.ndarray:
     return np.ceil(work / per_task).clip(1).astype(np.int64)
 
 
+def group_by_task(df: DataFrame, n_tasks: int) -> GroupedData:
+    """Deal each ``_task`` to a partition in turn; hashing a few equal tasks would pile some up."""
+    most = max(partition_count(df), _PARTITIONS_PER_CORE * task_count(df))
+    # Fresh column identities keep Spark from pruning columns that both sides have from one table.
+    return df.toDF(*df.columns).repartitionById(min(n_tasks, most), "_task").groupBy("_task")
+
+
 def cogroup_by_task(
     left: DataFrame,
     right: DataFrame,
@@ -41,14 +48,6 @@ def cogroup_by_task(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Call ``work`` with both sides' rows of each ``_task``.
-
-    Tasks are dealt to partitions in turn, since hashing a few equal tasks would pile some up.
-    """
-    most = max(partition_count(left), _PARTITIONS_PER_CORE * task_count(left))
-    # Fresh column identities keep Spark from pruning columns that both sides have from one table.
-    first, second = (
-        df.toDF(*df.columns).repartitionById(min(n_tasks, most), "_task").groupBy("_task")
-        for df in (left, right)
-    )
+    """Call ``work`` with both sides' rows of each ``_task``."""
+    first, second = (group_by_task(df, n_tasks) for df in (left, right))
     return first.cogroup(second).applyInArrow(work, schema)

@@ -23,8 +23,13 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its file system spelled out."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
+
     def uri(self) -> str:
-        """The path with its file system spelled out."""
+        """Like :meth:`qualified`, with special characters escaped."""
         file_system, path = self.resolve()
         return file_system.makeQualified(path).toUri().toString()
 
@@ -69,10 +74,13 @@ class Location:
             raise OSError(f"Could not publish {self.path}")
 
     def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
         file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
