@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import dist_sq
-from tests.support import frame, lumpy_vectors, rows
+from tests.support import frame, lumpy_vectors, plan_of, rows
 from vicinal import (
     CellPyramid,
     Grid,
     box_counts,
+    far_queries,
     locations,
     pairs_within,
     radius_counts,
@@ -18,6 +19,7 @@ from vicinal import (
 )
 from vicinal.operators import range_join
 from vicinal.plans import skew
+from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sizing import small_table
 
 
@@ -27,9 +29,9 @@ def like_a_large_table(monkeypatch, many_partitions):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
 
 
-def pyramid(spark, points, dims):
+def pyramid(spark, points, dims, **options):
     grid = Grid(dims, 1000)
-    return CellPyramid(locations(frame(spark, points), grid), grid)
+    return CellPyramid(locations(frame(spark, points), grid), grid, **options)
 
 
 @pytest.mark.parametrize("dims", [2, 3])
@@ -58,6 +60,38 @@ def test_counts_stay_within_their_tolerance(spark, radius, tolerance):
         assert sum(d <= radius + tolerance for d in distances) >= counts[q]
 
 
+def test_wide_balls_in_dense_data_save_few_rows(spark, monkeypatch):
+    def scattered(n):
+        return {i: [random.randrange(1000) for _ in range(3)] for i in range(n)}
+
+    def counting(df):
+        saved.append(checkpoint(df))
+        return saved[-1]
+
+    random, saved = Random(0), []
+    points, queries = scattered(40_000), scattered(10)
+    cells = pyramid(spark, points, 3, max_children=64)
+    monkeypatch.setattr(range_join, "checkpoint", counting)
+    repeated = frame(spark, {q: queries[q % 10] for q in range(1000)}, "query_id")
+    counts = dict(rows(radius_counts(repeated, cells, 330, 33)))
+    assert sum(df.count() for df in saved) < 100 * len(queries)
+    for q, query in queries.items():
+        distances = [dist_sq(query, point) ** 0.5 for point in points.values()]
+        assert sum(d <= 297 for d in distances) <= counts[q] <= sum(d <= 363 for d in distances)
+        assert counts[q + 500] == counts[q]
+
+
+def test_far_queries_read_only_their_buckets(spark):
+    points, queries = lumpy_vectors(400, 3), lumpy_vectors(150, 4)
+    cells = pyramid(spark, points, 3, keep=True)
+    for radius in 2, 90:
+        nearest = brute_force.true_neighbours(queries, points, 1)
+        found = far_queries(frame(spark, queries, "query_id"), cells, radius)
+        assert rows(found, "query_id") == [(q,) for q, _, _, d in nearest if d > radius**2]
+    one_cell = cells.level(0, spark.range(1).toDF("cell")).groupBy("cell").count()
+    assert "SelectedBucketsCount: 1 out of" in plan_of(one_cell)
+
+
 def test_boxes_of_every_shape(spark):
     points, random = lumpy_vectors(400, 5), Random(0)
 

@@ -2,6 +2,7 @@
 
 from vicinal.functions.vectors import Grid
 from vicinal.operators.audit import audit_sample, recall_at_k, recall_by_rounds
+from vicinal.operators.block_join import knn_self_join_blocks
 from vicinal.operators.cells import (
     block_directory,
     blocks_near,
@@ -62,6 +63,7 @@ from vicinal.operators.quantize import Quantizer, quantize
 from vicinal.operators.range_join import (
     CellPyramid,
     box_counts,
+    far_queries,
     near_counts,
     pairs_within,
     radius_counts,
@@ -109,6 +111,7 @@ __all__ = [
     "coverage",
     "density_clusters",
     "distance_outliers",
+    "far_queries",
     "farthest_point_centres",
     "fetch_rows",
     "get_session",
@@ -124,6 +127,7 @@ __all__ = [
     "knn_regress",
     "knn_search",
     "knn_self_join",
+    "knn_self_join_blocks",
     "knn_self_join_exact",
     "kth_distance_quantiles",
     "latest_changes",

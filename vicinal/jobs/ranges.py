@@ -10,25 +10,30 @@ from vicinal.operators import range_join
 from vicinal.operators.points import locations, spread_to_points
 from vicinal.sources.tables import POINT_GRID, Tables
 
+# Children per cell: counting gains from covering cells early, listing only from few passes.
+FINE_STEPS = 64
+WIDE_STEPS = 4096
+
 
 def radius_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every location within each query's own radius."""
     tables = Tables(spark, sf_dir)
-    pairs = range_join.radius_join(tables.queries(), _pyramid(tables), F.col("radius"))
+    pairs = range_join.radius_join(tables.queries(), _pyramid(tables, WIDE_STEPS), F.col("radius"))
     return pairs.withColumnRenamed("id", "location_id")
 
 
 def radius_count_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many points lie within 20,000 of each query, give or take a tenth of that radius."""
     tables = Tables(spark, sf_dir)
-    counts = range_join.radius_counts(tables.queries(), _pyramid(tables), 20_000, tolerance=2_000)
+    pyramid = _pyramid(tables, FINE_STEPS)
+    counts = range_join.radius_counts(tables.queries(), pyramid, 20_000, tolerance=2_000)
     return counts.withColumnRenamed("n_points", "n_estimate")
 
 
 def box_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many points and distinct vectors lie in each box."""
     tables = Tables(spark, sf_dir)
-    counts = range_join.box_counts(tables.boxes(), _pyramid(tables))
+    counts = range_join.box_counts(tables.boxes(), _pyramid(tables, FINE_STEPS))
     return counts.withColumnsRenamed({"query_id": "box_id", "first_id": "first_point_id"})
 
 
@@ -51,5 +56,6 @@ def neighbour_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_to_points(points, others, POINT_GRID).withColumnRenamed("id", "point_id")
 
 
-def _pyramid(tables: Tables) -> range_join.CellPyramid:
-    return range_join.CellPyramid(locations(tables.points(), POINT_GRID), POINT_GRID)
+def _pyramid(tables: Tables, max_children: int) -> range_join.CellPyramid:
+    places = locations(tables.points(), POINT_GRID)
+    return range_join.CellPyramid(places, POINT_GRID, max_children=max_children)

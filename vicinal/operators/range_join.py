@@ -8,7 +8,8 @@ carries an unbounded number of points, however large the shape or dense the data
 Everything here searches the distinct vectors from :func:`vicinal.operators.points.locations`.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,34 +17,51 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid, axes, squared_distance, sum_of_squares
 from vicinal.functions.zorder import z_long
-from vicinal.plans.scratch import checkpoint
+from vicinal.plans.scratch import checkpoint, scratch_path
+from vicinal.plans.sizing import task_count
 from vicinal.plans.skew import lookup
+from vicinal.sources.buckets import Buckets
+from vicinal.sources.folders import Location
 
 MAX_BROADCAST_PROBES = 200_000
+CELLS_PER_BUCKET = 1_000_000
 
-_CHILD_KEY_BITS = 12
 _FAN_OUT = 20
 
+# Takes one level's pairs of shapes and cells, and returns results and the pairs to open.
+_Step = Callable[[DataFrame], tuple[list[DataFrame], DataFrame]]
+
 
 class CellPyramid:
-    """The occupied cells of some locations at every ``step``-th resolution.
+    """The occupied cells of some locations, at resolutions of up to ``max_children`` per cell.
 
-    With ``keep``, a level is checkpointed at its first use, for the searches that follow.
+    Many children mean few passes, which suits small shapes. Few let a large shape follow its
+    surface closely. With ``keep``, a level is saved in buckets at its first use, and later
+    searches read only the buckets of the cells that they probe.
     """
 
-    def __init__(self, places: DataFrame, grid: Grid, keep: bool = False) -> None:
+    def __init__(
+        self, places: DataFrame, grid: Grid, keep: bool = False, max_children: int = 4096
+    ) -> None:
         self.grid = grid
-        self.step = max(_CHILD_KEY_BITS // grid.dims, 1)
+        self.step = max((max_children.bit_length() - 1) // grid.dims, 1)
         self._places = places
         self._keep = keep
-        self._levels: dict[int, DataFrame] = {}
+        self._levels: dict[int, Buckets] = {}
+
+    def level(self, bits: int, probes: DataFrame) -> DataFrame:
+        """Counts and bounding box of each ``child`` of side ``2 ** bits``, by parent ``cell``.
 
-    def level(self, bits: int) -> DataFrame:
-        """Counts and bounding box of each ``child`` of side ``2 ** bits``, by parent ``cell``."""
+        Cells that none of the ``probes`` names may be left out.
+        """
+        if not self._keep:
+            return self._summaries(bits)
         if bits not in self._levels:
-            children = self._summaries(bits)
-            self._levels[bits] = checkpoint(children) if self._keep and bits else children
-        return self._levels[bits]
+            spark = self._places.sparkSession
+            n_buckets = max(math.ceil(self._places.count() / CELLS_PER_BUCKET), task_count(probes))
+            folder = Location(spark, scratch_path(spark, "cells"))
+            self._levels[bits] = Buckets.save(self._summaries(bits), "cell", n_buckets, folder)
+        return self._levels[bits].matching(probes)
 
     def _summaries(self, bits: int) -> DataFrame:
         coords = dict(enumerate(axes("vec", self.grid.dims)))
@@ -70,7 +88,8 @@ def radius_join(queries: DataFrame, pyramid: CellPyramid, radius: Column) -> Dat
     """
     grid = pyramid.grid
     balls = _balls(queries, radius, grid)
-    reached = _descend(balls, pyramid, _nearest(grid) <= F.expr("radius * radius"), None)
+    touches = _nearest(grid) <= F.expr("radius * radius")
+    reached = _descend(balls, pyramid, touches, lambda pairs: ([], checkpoint(pairs)))
     return reached.select("query_id", "id", "n_points", _nearest(grid).alias("dist_sq"))
 
 
@@ -80,15 +99,33 @@ def radius_counts(
     """Each query's number of points within ``radius``, as ``n_points``.
 
     Points within ``tolerance`` of the rim may count either way, which lets the search stop at
-    coarse cells. Equal queries still get equal counts.
+    coarse cells. Equal queries are searched once.
     """
-    grid = pyramid.grid
-    balls = _balls(queries, F.lit(radius - tolerance), grid)
+    grid, distinct = pyramid.grid, _distinct_queries(queries)
+    balls = _balls(distinct, F.lit(radius - tolerance), grid)
     touches = _nearest(grid) <= (radius - tolerance) ** 2
-    farthest = (f"greatest(q{a} - low{a}, high{a} - q{a})" for a in range(grid.dims))
-    covers = sum_of_squares(farthest) <= (radius + tolerance) ** 2
-    covered = _descend(balls, pyramid, touches, covers)
-    return _totals(queries, covered).select("query_id", "n_points")
+    step = _summing(balls, _farthest(grid) <= (radius + tolerance) ** 2)
+    counts = _totals(distinct, _descend(balls, pyramid, touches, step)).join(distinct, "query_id")
+    asked = queries.select("query_id", "vec")
+    return lookup(asked, counts.select("vec", "n_points"), "vec", "query_id").drop("vec")
+
+
+def far_queries(queries: DataFrame, pyramid: CellPyramid, radius: int) -> DataFrame:
+    """The queries, with all their columns, that have no point within ``radius``.
+
+    A query leaves the search as soon as its ball covers any occupied cell.
+    """
+    grid, distinct = pyramid.grid, _distinct_queries(queries)
+    balls = _balls(distinct, F.lit(radius), grid)
+    summing = _summing(balls, _farthest(grid) <= radius**2)
+
+    def stop_at_a_hit(pairs: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        [hits], opened = summing(pairs)
+        return [hits], checkpoint(opened.join(hits.select("query_id"), "query_id", "left_anti"))
+
+    near = _descend(balls, pyramid, _nearest(grid) <= radius**2, stop_at_a_hit)
+    far = distinct.join(near.select("query_id").distinct(), "query_id", "left_anti")
+    return lookup(queries, far.select("vec"), "vec", "query_id").select(queries.columns)
 
 
 def box_counts(boxes: DataFrame, pyramid: CellPyramid) -> DataFrame:
@@ -103,7 +140,12 @@ def box_counts(boxes: DataFrame, pyramid: CellPyramid) -> DataFrame:
     shapes = shapes.select("query_id", *(f"{end}{a}" for end in ("from", "to") for a in every_axis))
     touches = " AND ".join(f"high{a} >= from{a} AND low{a} <= to{a}" for a in every_axis)
     covers = " AND ".join(f"low{a} >= from{a} AND high{a} <= to{a}" for a in every_axis)
-    return _totals(boxes, _descend(shapes, pyramid, F.expr(touches), F.expr(covers)))
+    step = _summing(shapes, F.expr(covers))
+    return _totals(boxes, _descend(shapes, pyramid, F.expr(touches), step))
+
+
+def _distinct_queries(queries: DataFrame) -> DataFrame:
+    return checkpoint(queries.groupBy("vec").agg(F.min("query_id").alias("query_id")))
 
 
 def _balls(queries: DataFrame, radius: Column, grid: Grid) -> DataFrame:
@@ -122,6 +164,11 @@ def _nearest(grid: Grid) -> Column:
     return sum_of_squares(f"greatest(low{a} - q{a}, q{a} - high{a}, 0)" for a in range(grid.dims))
 
 
+def _farthest(grid: Grid) -> Column:
+    """The squared distance from a ball's centre to the far corner of a cell's bounding box."""
+    return sum_of_squares(f"greatest(q{a} - low{a}, high{a} - q{a})" for a in range(grid.dims))
+
+
 def _with_extent(df: DataFrame, lows: Sequence[str], highs: Sequence[str], grid: Grid) -> DataFrame:
     """Add the part of the grid that each shape spans, as ``from0``, ``to0`` and so on."""
     return df.selectExpr(
@@ -139,37 +186,59 @@ def _with_cells(df: DataFrame, spans: Sequence[tuple[str, str]], grid: Grid) ->
     return df.withColumn("cell", z_long(names, grid.bits)).drop(*names)
 
 
-def _descend(
-    shapes: DataFrame, pyramid: CellPyramid, touches: Column, covers: Column | None
-) -> DataFrame:
-    """Pair each shape with disjoint cells, down to single locations, that hold its points."""
+def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _Step) -> DataFrame:
+    """All that ``settle`` yields on the way down, and the single locations reached at the end."""
     grid, step = pyramid.grid, pyramid.step
     widest = f"greatest(0, {', '.join(f'to{axis} - from{axis}' for axis in range(grid.dims))})"
     shapes = shapes.selectExpr("*", f"int(ceil(length(bin({widest})) / {step})) * {step} AS level")
     spans = [(f"shiftright(from{a}, level)", f"shiftright(to{a}, level)") for a in range(grid.dims)]
     waiting = checkpoint(_with_cells(shapes, spans, grid))
 
-    settled = []
+    results = []
     while True:
         coarsest = waiting.groupBy("level").count().orderBy(F.desc("level")).first()
-        if settled and not coarsest:
+        if results and not coarsest:
             break
         level, n_probes = coarsest or (step, 0)
-        probes, children = waiting.where(f"level = {level}"), pyramid.level(level - step)
-        if n_probes <= MAX_BROADCAST_PROBES:
-            pairs = children.join(F.broadcast(probes), "cell")
-        else:
-            pairs = lookup(probes, children, "cell", "query_id", fan_out=_FAN_OUT)
+        probes = waiting.where(f"level = {level}")
+        pairs = _with_children(probes, n_probes, pyramid.level(level - step, probes)).where(touches)
         if level == step:
-            settled.append(pairs.where(touches))
+            results.append(pairs)
             break
-        pairs = checkpoint(pairs.where(touches))
-        if covers is not None:
-            settled.append(pairs.where(covers))
-            pairs = pairs.where(~covers)
-        opened = pairs.withColumns({"cell": F.col("child"), "level": F.lit(level - step)})
+        settled, opened = settle(pairs)
+        results += settled
+        opened = opened.withColumns({"cell": F.col("child"), "level": F.lit(level - step)})
         waiting = waiting.where(f"level < {level}").union(opened.select(waiting.columns))
-    return reduce(DataFrame.unionByName, settled)
+    return reduce(DataFrame.union, (part.select(results[0].columns) for part in results))
+
+
+def _with_children(probes: DataFrame, n_probes: int, children: DataFrame) -> DataFrame:
+    if n_probes <= MAX_BROADCAST_PROBES:
+        return children.join(F.broadcast(probes), "cell")
+    sizes = children.groupBy("cell").count()
+    (fan_out,) = sizes.selectExpr("ceil(try_divide(sum(count * count), sum(count)))").first()
+    return lookup(probes, children, "cell", "query_id", fan_out=fan_out or 1)
+
+
+def _summing(shapes: DataFrame, covers: Column) -> _Step:
+    """A step that adds up the covered cells before anything is saved.
+
+    It keeps one row of totals per shape, and one list of children to open per cell on its surface.
+    """
+
+    def settle(pairs: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        marked = pairs.withColumn("cut_cell", F.when(~covers, F.col("cell")))
+        summed = checkpoint(
+            marked.groupBy(*shapes.columns, "cut_cell").agg(
+                *(F.sum(name).alias(name) for name in ("n_points", "n_vectors")),
+                F.min("id").alias("id"),
+                F.expr("collect_list(child) FILTER (WHERE cut_cell IS NOT NULL) AS children"),
+            )
+        )
+        totals = summed.where("cut_cell IS NULL").select("query_id", "n_points", "n_vectors", "id")
+        return [totals], summed.withColumn("child", F.explode("children"))
+
+    return settle
 
 
 def _totals(shapes: DataFrame, covered: DataFrame) -> DataFrame:
