@@ -12,7 +12,7 @@ from vicinal import CellPyramid, CurveIndex, Curves, Grid, LiveIndex, as_changes
 from vicinal.plans.sizing import small_table
 from vicinal.sources.parts import PartTable
 from vicinal.sources.tables import SCHEMAS, valid_rows
-from vicinal.streaming import points, requests
+from vicinal.streaming import batches, points, requests
 from vicinal.streaming.batches import read_feed
 
 GRID = Grid(2, 1000)
@@ -48,8 +48,8 @@ def output(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def run(table, batches, start):
-        for batch in batches:
+    def run(table, deliveries, start):
+        for batch in deliveries:
             small_table(spark, batch, SCHEMAS[table]).write.parquet(f"{tmp_path}/inbox", "append")
             start(read_feed(spark, f"{tmp_path}/inbox", table)).awaitTermination()
 
@@ -58,7 +58,7 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture(params=[1, 32])
 def any_compaction(request, monkeypatch):
-    monkeypatch.setattr(points, "MAX_PARTS_TO_READ", request.param)
+    monkeypatch.setattr(batches, "MAX_PARTS_TO_READ", request.param)
 
 
 def changes_in(feed):

@@ -1,25 +1,34 @@
 """A saved search index that follows inserts, moves and deletes.
 
 Rewriting a large index for every small batch would cost far more than the batch. So a batch only
-saves its effective changes, which readers lay over the last snapshot, and now and then both are
-compacted into a new snapshot in key order. Removed points stay behind as rows without a key, so
-that an older change that arrives late cannot bring them back.
+saves its effective changes, which readers lay over the last snapshot, and both are compacted into
+a new snapshot once enough has changed to repay it.
+
+A snapshot holds ``entries`` in key order; ``marks``, a thin selection of them that tells a search
+where to look; and ``versions``, the last change of every point that ever had one. Removed points
+stay there, so that an older change that arrives late cannot bring them back.
 """
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vicinal.operators.changes import CHANGE_COLUMNS, effective_changes, latest_changes
 from vicinal.operators.curve_join import WindowSearch, nearest_candidates
 from vicinal.operators.curves import Curves
 from vicinal.plans.ordering import sort_globally
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sections import Marks, section_count
-from vicinal.sources.folders import Location
+from vicinal.plans.sections import Marks, mark_spacing
+from vicinal.sources.buckets import Buckets
+from vicinal.sources.folders import Location, save_table
 from vicinal.sources.parts import PartTable
 
+MAX_PENDING_PARTS = 16
+VERSIONS_PER_BUCKET = 1_000_000
+
 _MANIFEST = "curves.json"
 
 
@@ -29,6 +38,7 @@ class LiveIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = Location(spark, path)
         self.curves = Curves.from_dict((folder / _MANIFEST).read_json())
+        self._spark = spark
         self._snapshots = PartTable(spark, (folder / "snapshots").path)
         self._changes = PartTable(spark, (folder / "changes").path)
 
@@ -42,59 +52,95 @@ class LiveIndex:
         unchanged = points.selectExpr(
             "id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "vec"
         )
-        index._save_snapshot(0, index._keyed(unchanged))
+        index._save_snapshot(0, index._keyed(unchanged), unchanged.limit(0))
         return index
 
     def read(self) -> DataFrame:
         """One row per round and point: ``round_no``, ``z``, ``id``, ``vec`` and its last change."""
-        return self._rows().dropna(subset="round_no")
+        return self._with_pending(self._saved("entries"))
 
     def knn_join(self, queries: DataFrame, k: int, *, include_equal: bool = True) -> DataFrame:
-        """The same answer as :func:`vicinal.knn_join` gives on the current points."""
+        """The same answer as :func:`vicinal.knn_join` gives on the current points.
+
+        Planning reads only the marks and the pending changes, and a small batch then reads only
+        the stretches of the snapshot around its queries.
+        """
         search = WindowSearch(self.curves, k, include_equal, shortlist=True)
-        entries = self.read().select("round_no", "key", "id", "vec")
-        entries = checkpoint(entries) if self._pending() else entries
-        n_entries, dims = entries.count(), self.curves.grid.dims
-        n_sections = section_count(entries, n_entries, dims)
-        if share := Marks.share_to_sample(n_entries, n_sections, search.reach, dims):
-            marks = Marks.of(entries.select("key", "id").sample(share, seed=0).toArrow())
-        else:
-            marks = Marks.by_sorting(entries, dims)
-        return nearest_candidates(search.candidates_in_index(queries, entries, n_entries, marks), k)
-
-    def merge(self, changes: DataFrame, max_pending: int = 0) -> None:
-        """Merge a batch of changes, and compact if more than ``max_pending`` batches wait.
+        n_entries = (self._n_points() + self._n_pending()) * self.curves.n_rounds
+        marks = self._marks(self._with_pending(self._saved("marks")), n_entries)
+        marks = Marks.of(marks.select("key", "id").toArrow())
+        candidates = search.candidates_in_index(queries, self.read(), n_entries, marks)
+        return nearest_candidates(candidates, k)
+
+    def merge(self, changes: DataFrame, max_pending_share: float = 0.0) -> None:
+        """Merge a batch of changes, and compact if those waiting exceed a share of the points.
 
         Changes that the index already reflects are dropped first, so merging is safe to repeat.
         """
-        snapshot = self._snapshots.read_last()
-        applied = snapshot.where("coalesce(round_no, 0) = 0 AND change_id IS NOT NULL")
-        applied = applied.select(*CHANGE_COLUMNS)
-        if pending := self._pending():
-            applied = applied.unionByName(self._changes.read(pending))
-        effective = checkpoint(effective_changes(changes, applied))
+        applied, pending = self._versions().matching(changes), self._pending()
+        effective = effective_changes(changes, applied)
+        if pending:
+            effective = effective_changes(effective, self._changes.read(pending))
+        effective = checkpoint(effective)
         if not effective.isEmpty():
-            self._changes.add(len(self._changes.parts()), effective)
-        if len(pending := self._pending()) > max_pending:
-            self._save_snapshot(pending[-1] + 1, self._rows())
+            number = pending[-1] + 1 if pending else self._snapshot_no()
+            if whole := len(pending) >= MAX_PENDING_PARTS:
+                effective = latest_changes(effective.unionByName(self._changes.read(pending)))
+            self._changes.add(number, effective, whole=whole)
+        if self._n_pending() > max_pending_share * self._n_points():
+            self._compact()
+
+    def _compact(self) -> None:
+        previous, pending = self._snapshot_no(), self._pending()
+        versions = latest_changes(self._versions().rows.unionByName(self._changes.read(pending)))
+        self._save_snapshot(pending[-1] + 1, self.read(), checkpoint(versions))
+        self._changes.retire_before(previous)
+
+    def _save_snapshot(self, number: int, entries: DataFrame, versions: DataFrame) -> None:
+        with self._snapshots.adding(number, whole=True) as (folder, record):
+            in_order = sort_globally(entries, ["round_no", "key", "id"])
+            saved = save_table(in_order, (folder / "entries").path, "round_no")
+            n_entries = saved.count()
+            self._marks(saved, n_entries).write.parquet((folder / "marks").path)
+            n_buckets = math.ceil(versions.count() / VERSIONS_PER_BUCKET)
+            Buckets.save(versions.select(*CHANGE_COLUMNS), "id", n_buckets, folder / "versions")
+            record["n_points"] = n_entries // self.curves.n_rounds
+            record["schema"] = saved.schema.jsonValue()
+
+    def _snapshot_no(self) -> int:
+        return self._snapshots.parts()[-1]
+
+    def _n_points(self) -> int:
+        return self._snapshots.record(self._snapshot_no())["n_points"]
+
+    def _saved(self, name: str) -> DataFrame:
+        number = self._snapshot_no()
+        schema = StructType.fromJson(self._snapshots.record(number)["schema"])
+        return self._spark.read.schema(schema).parquet((self._snapshots.folder(number) / name).path)
+
+    def _versions(self) -> Buckets:
+        return Buckets.open(self._snapshots.folder(self._snapshot_no()) / "versions")
 
     def _pending(self) -> list[int]:
-        return self._changes.parts()[self._snapshots.parts()[-1] :]
+        first = self._snapshot_no()
+        return [number for number in self._changes.current() if number >= first]
 
-    def _rows(self) -> DataFrame:
-        snapshot, pending = self._snapshots.read_last(), self._pending()
-        if not pending:
-            return snapshot
+    def _n_pending(self) -> int:
+        pending = self._pending()
+        return self._changes.read(pending).count() if pending else 0
+
+    def _with_pending(self, entries: DataFrame) -> DataFrame:
+        if not (pending := self._pending()):
+            return entries
         latest = latest_changes(self._changes.read(pending))
-        return (
-            snapshot.join(latest.select("id"), "id", "left_anti")
-            .unionByName(self._keyed(latest.dropna(subset="vec")))
-            .unionByName(latest.where("vec IS NULL"), allowMissingColumns=True)
-        )
+        untouched = entries.join(latest.select("id"), "id", "left_anti")
+        return untouched.unionByName(self._keyed(latest.dropna(subset="vec")))
+
+    def _marks(self, entries: DataFrame, n_entries: int) -> DataFrame:
+        """Entries picked by hash. Spacings are powers of two, so sparser picks lie in denser ones."""
+        spacing = 1 << (mark_spacing(n_entries, self.curves.grid.dims) - 1).bit_length()
+        return entries.where(F.xxhash64("key", "id") % spacing == 0)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         keyed = self.curves.keyed(rows, "vec")
         return keyed.withColumn("z", self.curves.z_of(F.col("key")))
-
-    def _save_snapshot(self, number: int, rows: DataFrame) -> None:
-        self._snapshots.add(number, sort_globally(rows, ["round_no", "key", "id"]), "round_no")

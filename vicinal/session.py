@@ -12,6 +12,11 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # They also repeat more plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Request streams remember every id, which must not fill the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the Python line behind every Column takes a dozen calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from vicinal.plans.scratch import checkpoint
 from vicinal.sources.tables import SCHEMAS
 
+MAX_PARTS_TO_READ = 16
+
+
+def sums_up(batch_no: int) -> bool:
+    """Whether this batch saves the whole state, so that later ones need not read all parts."""
+    return batch_no > 0 and batch_no % MAX_PARTS_TO_READ == 0
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000

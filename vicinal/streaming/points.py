@@ -19,26 +19,23 @@ from vicinal.operators.live_index import LiveIndex
 from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import checkpoint
 from vicinal.sources.parts import PartTable
-from vicinal.streaming.batches import start_batches
-
-MAX_PARTS_TO_READ = 32
+from vicinal.streaming.batches import start_batches, sums_up
 
 _SECONDS_PER_DAY = 86_400
 _WINDOW_KEYS = ("window_start", "query_id")
 
 
-def _sums_up(batch_no: int) -> bool:
-    """Whether this batch saves the whole state, so that later ones need not read all parts."""
-    return batch_no > 0 and batch_no % MAX_PARTS_TO_READ == 0
-
-
 def follow_changes(
-    changes: DataFrame, index_path: str, *, max_pending: int = 16, interval: str | None = None
+    changes: DataFrame,
+    index_path: str,
+    *,
+    max_pending_share: float = 0.25,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Merge each batch of changes into the :class:`LiveIndex` that is saved at ``index_path``."""
     index = LiveIndex(changes.sparkSession, index_path)
     return start_batches(
-        changes, lambda batch, _: index.merge(batch, max_pending), index_path, interval
+        changes, lambda batch, _: index.merge(batch, max_pending_share), index_path, interval
     )
 
 
@@ -59,20 +56,20 @@ def track_standing_queries(
     """
     lists = PartTable(changes.sparkSession, f"{output}/lists")
     applied = PartTable(changes.sparkSession, f"{output}/changes")
-    if not lists.has(0):
+    if not lists.parts():
         lists.add(0, knn_join_few(queries, points, k + spare))
 
     def update(batch: DataFrame, batch_no: int) -> None:
         if lists.has(batch_no + 1):
             return
         effective = effective_changes(batch, applied.read() if batch_no else batch.limit(0))
-        if whole := _sums_up(batch_no):
+        if whole := sums_up(batch_no):
             effective = latest_changes(effective.unionByName(applied.read()))
         applied.add(batch_no, effective, whole=whole)
         points_now = apply_changes(points, latest_changes(applied.read()))
         old, latest = lists.read([batch_no]), applied.read([batch_no])
         new = refresh_neighbours(old, queries, latest, points_now, k, spare, knn_join_few)
-        lists.add(batch_no + 1, new)
+        lists.add(batch_no + 1, new, whole=True)
 
     return start_batches(changes, update, output, interval)
 
@@ -107,7 +104,7 @@ def track_sliding_windows(
             .selectExpr("*", f"explode(sequence(day - {days - 1}, day)) AS first")
             .selectExpr("date_from_unix_date(first) AS window_start", "query_id", "id", "dist_sq")
         )
-        if whole := _sums_up(batch_no):
+        if whole := sums_up(batch_no):
             rivals = rivals.union(saved.read().select(rivals.columns))
         elif batch_no:
             rivals = checkpoint(rivals)

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from vicinal.functions.vectors import Grid
 from vicinal.operators.cells import cell_key
 from vicinal.operators.curve_index import CurveIndex
-from vicinal.operators.range_join import CellPyramid, radius_counts
+from vicinal.operators.range_join import CellPyramid, far_queries
 from vicinal.sources.parts import PartTable
 from vicinal.sources.tables import valid_rows
-from vicinal.streaming.batches import start_batches
+from vicinal.streaming.batches import start_batches, sums_up
+
+_TRAFFIC_KEYS = ["hour_start", "cell_z"]
 
 
 def _first_deliveries(requests: DataFrame, grid: Grid) -> DataFrame:
@@ -54,8 +56,7 @@ def alert_on_far_requests(
 
     def alert(batch: DataFrame, batch_no: int) -> None:
         if not alerts.has(batch_no):
-            far = radius_counts(batch, pyramid, radius).where("n_points = 0")
-            alerts.add(batch_no, batch.join(far, "query_id", "left_semi"))
+            alerts.add(batch_no, far_queries(batch, pyramid, radius))
 
     return start_batches(_first_deliveries(requests, pyramid.grid), alert, output, interval)
 
@@ -71,9 +72,16 @@ def count_cell_traffic(
         .selectExpr("window.start AS hour_start", "cell_z", "count AS n_requests")
     )
     saved = PartTable(requests.sparkSession, output)
-    return start_batches(counts, lambda rows, no: saved.add(no, rows), output, interval, "update")
+
+    def save(changed: DataFrame, batch_no: int) -> None:
+        if whole := sums_up(batch_no):
+            unchanged = saved.read_latest(_TRAFFIC_KEYS).join(changed, _TRAFFIC_KEYS, "left_anti")
+            changed = changed.unionByName(unchanged)
+        saved.add(batch_no, changed, whole=whole)
+
+    return start_batches(counts, save, output, interval, "update")
 
 
 def read_cell_traffic(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of :func:`count_cell_traffic`."""
-    return PartTable(spark, output).read_latest(["hour_start", "cell_z"])
+    return PartTable(spark, output).read_latest(_TRAFFIC_KEYS)
