@@ -109,6 +109,15 @@ def test_stable_clusters_of_very_different_density(spark):
     assert set(cluster[620:]) == {0}
 
 
+def test_an_isolated_much_repeated_vector_is_a_cluster_of_its_own(spark, tmp_path):
+    blob = np.random.default_rng(0).normal(10_000, 8, (150, 3)).astype(int).tolist()
+    vectors = dict(enumerate(blob + [[250_000] * 3] * 5000))
+    frame(spark, vectors, "point_id").write.parquet(f"{tmp_path}/points.parquet")
+    found = rows(graphs.density_cluster_hierarchy(spark, str(tmp_path)), "point_id", "cluster_id")
+    assert {name for _, name in found[150:]} == {150}
+    assert {name for _, name in found[:150]} == {0}
+
+
 def spread_by_definition(vectors, labels, k):
     sources = defaultdict(list)
     for q, _, i, _ in brute_force.true_graph(vectors, k):
@@ -165,10 +174,9 @@ def test_refined_descriptor_graph(spark, data_dir):
     assert rows(graphs.knn_graph_refine(spark, data_dir)) == refine_by_definition(descriptors, 8, 5)
 
 
-@pytest.mark.parametrize("orderings", [(1, 40), (1,)])
-def test_recall_is_reached_on_data_without_structure(spark, monkeypatch, orderings):
+def test_recall_is_reached_on_data_without_structure(spark, monkeypatch):
     monkeypatch.setattr(wide_graph, "RUN_ROWS", 100)
-    monkeypatch.setattr(wide_graph, "ORDERINGS", orderings)
+    monkeypatch.setattr(wide_graph, "FIRST_ORDERINGS", 1)
     noise = np.random.default_rng(1).integers(256, size=(500, 16)).tolist()
     vectors = dict(enumerate(noise + [noise[0]] * 200))
     exact = brute_force.true_graph(vectors, 3)
@@ -177,6 +185,15 @@ def test_recall_is_reached_on_data_without_structure(spark, monkeypatch, orderin
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(q != i and d == dist_sq(vectors[q], vectors[i]) for q, _, i, d in found)
     assert sum(d <= limit[q] for q, _, _, d in found) >= 0.9 * len(found)
+    assert found != exact
+    assert rows(high_recall_graph(frame(spark, vectors).repartition(3), 3, 0.9)) == found
+
+
+@pytest.mark.parametrize("n_points", [0, 1, 3])
+def test_a_table_smaller_than_a_list_takes_the_same_path(spark, n_points):
+    vectors = {i: [i * i] * 10 for i in range(n_points)}
+    found = high_recall_graph(frame(spark, vectors), 4, 0.9)
+    assert rows(found) == brute_force.true_graph(vectors, 4)
 
 
 def nearest_pairs(vectors, k):

@@ -65,8 +65,8 @@ def audit_sample(
     Recall measured on them has a standard error of at most ``0.5 / sqrt(n_queries)``, whatever
     the table's size, and costs one scan of it.
     """
-    share = min(n_queries / max(n_points, 1), 1.0)
-    queries = checkpoint(points.sample(share, seed=0).selectExpr("id AS query_id", "vec"))
+    drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(max(n_points, 1))) < n_queries)
+    queries = checkpoint(drawn.selectExpr("id AS query_id", "vec"))
     points = spread_over_cores(points, "id", n_points, n_points // _ROWS_OF_A_SMALL_FILE)
     others = knn_join_few(queries, points, k + 1).where("id <> query_id")
     return queries, top_rows_per_group(others, ["query_id"], ["dist_sq", "id"], k)

@@ -9,11 +9,12 @@ form one graph, so a single run of connected components yields the entire hierar
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid
-from vicinal.operators.clusters import location_graph, with_component
+from vicinal.operators.clusters import with_component
+from vicinal.operators.exact_join import knn_self_join_exact
 from vicinal.plans.scratch import checkpoint, scratch_table
 from vicinal.plans.skew import lookup
 
@@ -23,15 +24,17 @@ _LEVELS_PER_CHECKPOINT = 4
 def stable_clusters(places: DataFrame, grid: Grid, k: int, min_size: int) -> DataFrame:
     """Per clustered location ``z``: ``cluster_id``, its smallest id, and its ``stability``.
 
-    Density is measured by the distance to the k-th nearest location, and a cluster needs
-    ``min_size`` locations. Locations that are in no chosen cluster are noise and get no row.
+    Every point of a location counts: density is measured by the distance to the k-th nearest other
+    point, and a cluster needs ``min_size`` points. Locations that are in no chosen cluster are
+    noise and get no row.
     """
-    graph = checkpoint(location_graph(places, k).select("query_id", "src", "dst", "dist_sq"))
-    cores = graph.groupBy(F.col("src").alias("z"), F.col("query_id").alias("id"))
-    cores = checkpoint(cores.agg(F.expr(f"{_level('max(dist_sq)', grid)} AS born")))
+    ends = places.selectExpr("*", "z AS src", "z AS dst")
+    graph = knn_self_join_exact(ends, k, query_cols=["src"], point_cols=["dst", "n_points"])
+    graph = checkpoint(graph.selectExpr("src", "dst", "dist_sq", "n_points AS n_there"))
+    cores = checkpoint(_cores(places, graph, k, grid))
     cell = F.expr(_cell("z", grid)).alias("cell")
-    stages = cores.selectExpr("z", f"explode(sequence(born, {grid.bits})) AS level")
-    cells = stages.groupBy(cell, "level").agg(F.count("*").alias("size"))
+    stages = cores.selectExpr("z", "n_points", f"explode(sequence(born, {grid.bits})) AS level")
+    cells = stages.groupBy(cell, "level").agg(F.sum("n_points").alias("size"))
     cells = scratch_table(with_component(cells, "cell", _cell_links(graph, cores, grid)))
     groups = checkpoint(cells.groupBy("component", "level").agg(F.sum("size").alias("size")))
 
@@ -51,6 +54,16 @@ def stable_clusters(places: DataFrame, grid: Grid, k: int, min_size: int) -> Dat
     return lookup(members, names, "component", "z").select("z", "cluster_id", "stability")
 
 
+def _cores(places: DataFrame, graph: DataFrame, k: int, grid: Grid) -> DataFrame:
+    """Add the level at which each location is ``born``: the first with ``k`` other points."""
+    so_far = F.sum("n_there").over(Window.partitionBy("src").orderBy("dist_sq"))
+    reached = graph.select(F.col("src").alias("z"), "dist_sq", so_far.alias("n_reached"))
+    kth = f"coalesce(min(dist_sq) FILTER (WHERE n_points + n_reached > {k}), max(dist_sq), 0)"
+    born = _level(f"IF(n_points > {k}, 0, {kth})", grid)
+    located = places.join(reached, "z", "left").groupBy("z", "id", "n_points")
+    return located.agg(F.expr(f"{born} AS born"))
+
+
 def _radius_bits(grid: Grid) -> int:
     """The radius at level ``b`` is ``2 ** (b + this)``, enough for a cell's diagonal."""
     return math.ceil(math.log2(grid.dims) / 2)
@@ -58,7 +71,7 @@ def _radius_bits(grid: Grid) -> int:
 
 def _level(dist_sq: str, grid: Grid) -> str:
     """SQL for the first level whose radius reaches a squared distance."""
-    level = f"(length(bin({dist_sq} - 1)) + 1) DIV 2 - {_radius_bits(grid)}"
+    level = f"(length(bin(greatest({dist_sq} - 1, 0))) + 1) DIV 2 - {_radius_bits(grid)}"
     return f"int(least(greatest({level}, 0), {grid.bits}))"
 
 
@@ -75,7 +88,7 @@ def _cell_links(graph: DataFrame, cores: DataFrame, grid: Grid) -> DataFrame:
     spans = edges.selectExpr(
         "least(src, dst) AS low",
         "greatest(src, dst) AS high",
-        "greatest(src_born, dst_born) AS first",
+        f"greatest(src_born, dst_born, {_level('dist_sq', grid)}) AS first",
         f"int((length(bin(src ^ dst)) - 1) DIV {grid.dims}) AS last",
     )
     levels = spans.where("first <= last").selectExpr("*", "explode(sequence(first, last)) AS level")

@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vicinal.functions.vectors import Grid, arithmetic_type, from_double
-from vicinal.kernels.batches import chunks, matrix, place_in_run, split_by
+from vicinal.kernels.batches import matrix, place_in_run
 from vicinal.kernels.bits import pack_rows
-from vicinal.kernels.dense import nearest_dense
+from vicinal.kernels.dense import nearest_others
 from vicinal.kernels.graphs import refine_lists
-from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
+from vicinal.kernels.matches import Matches, Points
 from vicinal.operators.audit import audit_sample
 from vicinal.operators.curve_join import nearest_candidates
-from vicinal.operators.curves import with_z_value
-from vicinal.operators.exact_join import knn_self_join_exact
-from vicinal.plans.ordering import number_rows, sort_globally
+from vicinal.operators.curves import require_k, with_z_value
+from vicinal.plans.ordering import number_rows
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sizing import partition_count, task_count
 
 RUN_ROWS = 1024
 AUDIT_QUERIES = 1000
-# How many orderings to add at each attempt; if all fall short, the exact join takes over.
-ORDERINGS = (4, 6, 12, 24)
+FIRST_ORDERINGS = 4
+MAX_ORDERINGS_AT_ONCE = 32
+MAX_RECALL = 0.99
+MAX_MARGIN_ROWS = 100_000
 
 _MAX_BLOCK_ROWS = 16_384
 _HYPERPLANES = 128
@@ -57,9 +58,12 @@ def refined_curve_graph(points: DataFrame, grid: Grid, k: int, passes: int) -> D
 
     In a pass, all lists are replaced at once by the best ``k`` rows one or two links away. Each
     pass at most doubles how far along the curve a link reaches. A block of the curve with a wide
-    enough margin can therefore run all passes alone, and no pass needs a shuffle.
+    enough margin can therefore run all passes alone, and no pass needs a shuffle. So many passes
+    that the margin would exceed ``MAX_MARGIN_ROWS`` are refused.
     """
     margin = k * (2 ** (passes + 1) - 1)
+    if margin > MAX_MARGIN_ROWS:
+        raise ValueError(f"{passes} passes reach too far for one task; use high_recall_graph")
     rows, n_rows = number_rows(with_z_value(points.select("id", "vec"), grid), ["z", "id"])
     size = max(min(n_rows // task_count(points) + 1, _MAX_BLOCK_ROWS), margin)
     copies = rows.selectExpr(
@@ -84,62 +88,72 @@ def refined_curve_graph(points: DataFrame, grid: Grid, k: int, passes: int) -> D
 def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
     """Each point's ``k`` near others, of which a share of ``recall`` is as near as the true k-th.
 
-    Points are sorted by the sides of random hyperplanes that they lie on, and each run of
-    ``RUN_ROWS`` is searched alone, so the work grows linearly. Orderings are added until an exact
-    audit of a random sample shows that the target is met with a wide statistical margin.
+    Points are sorted by the sides of random hyperplanes that they lie on, and each run of about
+    ``RUN_ROWS`` is searched alone, so an ordering takes linear work. Orderings are added until an
+    exact audit of a random sample shows that the target is met with a wide statistical margin. The
+    graph depends on the points alone, not on how they are partitioned.
     """
+    require_k(k)
+    if not 0 <= recall <= MAX_RECALL:
+        raise ValueError(f"A sample can vouch for a recall of {MAX_RECALL} at most")
     points = points.select("id", "vec")
     n_points = points.count()
-    if n_points > RUN_ROWS > k > 0:
-        audited, exact = audit_sample(points, n_points, AUDIT_QUERIES, k)
-        limits = checkpoint(exact.groupBy("query_id").agg(F.max("dist_sq").alias("limit")))
-        pivots = matrix(audited.toArrow()["vec"])
-        graph = None
-        for attempt, n_orderings in enumerate(ORDERINGS):
-            found = _search_runs(points, pivots, k, n_orderings, seed=attempt)
-            graph = checkpoint(nearest_candidates(found.union(graph) if attempt else found, k))
-            if _assured_recall(graph, limits, k) >= recall and graph.count() == n_points * k:
-                return graph
-    return knn_self_join_exact(points, k)
-
-
-def _assured_recall(graph: DataFrame, limits: DataFrame, k: int) -> float:
+    if min(k, n_points - 1) < 1:
+        return _typed(points.sparkSession.createDataFrame([], _edge_schema(points)), points)
+    audited, exact = audit_sample(points, n_points, AUDIT_QUERIES, k)
+    limits = checkpoint(exact.groupBy("query_id").agg(F.max("dist_sq").alias("limit")))
+    pivots = matrix(audited.toArrow().sort_by("query_id")["vec"])
+    graph, attempt = None, 0
+    while graph is None or _assured_recall(graph, limits, n_points) < recall:
+        n_orderings = min(FIRST_ORDERINGS << attempt, MAX_ORDERINGS_AT_ONCE)
+        places = _places_in_orderings(points, pivots, n_orderings, seed=attempt)
+        found = _search_runs(points, places, n_points, k)
+        graph = checkpoint(nearest_candidates(found.union(graph) if attempt else found, k))
+        attempt += 1
+    return graph
+
+
+def _assured_recall(graph: DataFrame, limits: DataFrame, n_points: int) -> float:
+    """The audited recall less a margin, which vanishes as the audit comes to cover all points."""
     hits = graph.join(F.broadcast(limits), "query_id").groupBy("query_id")
-    shares = hits.agg(F.expr(f"count_if(dist_sq <= limit) / {k} AS share"))
-    low = f"avg(share) - {_STANDARD_ERRORS} * (stddev_pop(share) / sqrt(count(*)) + 1 / count(*))"
-    return shares.selectExpr(low).first()[0]
+    shares = hits.agg(F.expr("count_if(dist_sq <= limit) / count(*) AS share"))
+    error = f"(stddev_pop(share) / sqrt(count(*)) + 1 / count(*)) * sqrt(1 - count(*) / {n_points})"
+    return shares.selectExpr(f"round(avg(share) - {_STANDARD_ERRORS} * {error}, 9)").first()[0]
 
 
-def _search_runs(
-    points: DataFrame, pivots: np.ndarray, k: int, n_orderings: int, seed: int
+def _places_in_orderings(
+    points: DataFrame, pivots: np.ndarray, n_orderings: int, seed: int
 ) -> DataFrame:
-    """Each point's best ``k`` within its run, in each of several random orderings."""
+    """Each ``id``'s ``position`` in several random orderings that are laid end to end."""
     # A hyperplane halfway between two sampled points tends to pass between clusters.
     shape = (2, n_orderings, _HYPERPLANES)
     one, other = pivots[np.random.default_rng(seed).integers(len(pivots), size=shape)]
     normals = one - other
     offsets = (normals * (one + other) / 2).sum(axis=2)
 
-    def add_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             vectors = matrix(batch["vec"])
-            for ordering in range(n_orderings):
-                sides = pack_rows(vectors @ normals[ordering].T > offsets[ordering])
-                numbered = batch.append_column("ordering", pa.array(np.full(len(batch), ordering)))
-                yield numbered.append_column("sides", sides)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, RUN_ROWS):
-            for run in split_by(chunk, "ordering"):
-                run = run.sort_by("id")
-                members = Points.of(run)
-                needed = np.flatnonzero(needed_copies(members, k + 1))
-                lists = nearest_dense(members.take(needed), Queries.plain(members.vectors, k + 1))
-                lists = lists._replace(point=needed[lists.point])
-                others = lists.where(lists.query != lists.point)
-                yield from _edges(run["id"], others).to_batches()
-
-    schema = points.selectExpr("*", "0L AS ordering", "X'' AS sides").schema.toNullable()
-    keyed = points.mapInArrow(add_sides, schema)
-    ordered = sort_globally(keyed, ["ordering", "sides", "id"], partition_count(points))
-    return _typed(ordered.drop("sides").mapInArrow(search, _edge_schema(points)), points)
+            for number in range(n_orderings):
+                sides = pack_rows(vectors @ normals[number].T > offsets[number])
+                ordering = np.full(len(batch), number)
+                yield pa.record_batch({"id": batch["id"], "ordering": ordering, "sides": sides})
+
+    schema = points.selectExpr("id", "0L AS ordering", "X'' AS sides").schema.toNullable()
+    order = ["ordering", "sides", F.xxhash64("id", "ordering", F.lit(seed)), "id"]
+    return number_rows(points.mapInArrow(find_sides, schema), order).rows.drop("sides")
+
+
+def _search_runs(points: DataFrame, places: DataFrame, n_points: int, k: int) -> DataFrame:
+    """Each point's best ``k`` in each of its runs. A short last run joins the one before it."""
+    size = max(RUN_ROWS, 2 * k)
+    run = f"least(position % {n_points} DIV {size}, {max(n_points // size - 1, 0)}) AS run"
+    members = places.selectExpr("id", "ordering", run).join(points, "id")
+
+    def search(run: pa.Table) -> pa.Table:
+        run = run.sort_by("id")
+        return _edges(run["id"], nearest_others(Points.of(run), k))
+
+    runs = members.repartition(partition_count(points), "ordering", "run")
+    found = runs.groupBy("ordering", "run").applyInArrow(search, _edge_schema(points))
+    return _typed(found, points)
