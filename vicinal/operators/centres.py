@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import arithmetic_type, from_double
+from vicinal.functions.vectors import arithmetic_type, axes, from_double
 from vicinal.kernels.batches import chunks, matrix, vector_column
 from vicinal.kernels.dense import farthest_first, nearest_centres, rough_centres, sum_by
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.plans.ordering import top_rows_per_group
+from vicinal.plans.scratch import scratch_table
 from vicinal.plans.sizing import collect_if_small, sample_share, small_table
 from vicinal.sources.models import Model
 
@@ -122,11 +123,12 @@ def _totals_by_centre(
 def refine_anchors(points: DataFrame, anchors: DataFrame, passes: int) -> DataFrame:
     """Move each integer anchor ``passes`` times to the mean of its points, rounded down.
 
-    One row per anchor: ``id``, its new ``vec``, ``n_points`` and their ``mean_dist_sq``.
+    One row per anchor: ``id``, its new ``vec``, ``n_points`` and their ``mean_dist_sq``. Up to
+    ``MAX_CENTRES`` anchors travel to the points; more go through the exact join in every pass.
     """
     few = collect_if_small(anchors.select("id", "vec"), MAX_CENTRES)
     if few is None:
-        raise ValueError(f"At most {MAX_CENTRES} anchors can be refined")
+        return _refine_by_joins(points, anchors.select("id", "vec"), passes)
     few = few.sort_by("id")
     centres = matrix(few["vec"], np.int64)
     totals: list[Row] = []
@@ -148,11 +150,30 @@ def refine_anchors(points: DataFrame, anchors: DataFrame, passes: int) -> DataFr
     return small_table(points.sparkSession, rows, schema)
 
 
+def _refine_by_joins(points: DataFrame, anchors: DataFrame, passes: int) -> DataFrame:
+    queries = points.selectExpr("id AS query_id", "vec", "vec AS own")
+    totals = (f"sum({x})" for x in axes("own", len(anchors.first().vec)))
+    mean = ", ".join(f"({total} - pmod({total}, count(*))) DIV count(*)" for total in totals)
+    for _ in range(passes + 1):
+        nearest = knn_join_exact(queries, anchors, 1, query_cols=["own"])
+        served = nearest.groupBy("id").agg(
+            F.expr(f"array({mean}) AS mean"),
+            F.count("*").alias("n_points"),
+            F.avg("dist_sq").alias("mean_dist_sq"),
+        )
+        served = scratch_table(anchors.join(served, "id", "left").fillna({"n_points": 0}))
+        if served.where("mean <> vec").isEmpty():
+            break
+        anchors = served.selectExpr("id", "coalesce(mean, vec) AS vec")
+    return served.selectExpr("id", "CAST(vec AS ARRAY<BIGINT>) AS vec", "n_points", "mean_dist_sq")
+
+
 def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:
     """Pick points that are each farthest from all earlier picks, starting at the smallest id.
 
     One row per pick: ``pick_no``, ``id`` and ``gap_sq``, its squared distance to them. No vector
-    is picked twice, so there may be fewer than ``n_centres``.
+    is picked twice, so there may be fewer than ``n_centres``. Each pick depends on all before it,
+    so more than ``MAX_PICKS`` are refused.
 
     Rather than scanning once per pick, all picks are guessed from a small random pool. One
     scan then adds the points that are truly farthest at every step of the guess. A guess that
@@ -212,7 +233,9 @@ class LearnedCells(Model):
         """Learn ``n_cells`` non-empty cells, or one per distinct vector if there are fewer.
 
         A sample gives the start. Passes over all points follow until at most ``max_moved`` of
-        them are nearer to another cell's centre than to their own.
+        them are nearer to another cell's centre than to their own. All cells travel to every task,
+        so more than ``MAX_CENTRES`` are refused, and cells that have not settled after
+        ``MAX_PASSES`` raise an error.
         """
         if not 0 < n_cells <= MAX_CENTRES:
             raise ValueError(f"n_cells must be between 1 and {MAX_CENTRES}")
