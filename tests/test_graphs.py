@@ -209,7 +209,7 @@ def nearest_pairs(vectors, k):
 ONE_GREAT_HUB = pytest.mark.xfail(
     strict=True,
     raises=AssertionError,
-    reason="Only 80% are kept: a quarter of this table's pairs point at one repeated vector",
+    reason="Only about 80% are kept: a quarter of this table's pairs point at one repeated vector",
 )
 
 
@@ -226,6 +226,14 @@ def test_the_map_keeps_neighbours_close(spark, request, tables):
     assert len(true & nearest_pairs(mapped, 12)) >= 0.85 * len(true)
 
 
+def test_the_map_is_the_same_however_it_is_partitioned(spark, many_partitions):
+    points, maps = frame(spark, lumpy_vectors(400, 1, dims=9, top=255)), []
+    for n_partitions in 4, 8:
+        spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        maps.append(rows(layout_2d(points.repartition(n_partitions), 9, passes=3)))
+    assert maps[0] == maps[1]
+
+
 def test_the_map_of_a_single_vector(spark):
     first, second = rows(layout_2d(frame(spark, {1: (4, 5, 6), 2: (4, 5, 6)}), 3, passes=1))
     assert first[1:] == second[1:] == pytest.approx((0, 0), abs=1e-9)

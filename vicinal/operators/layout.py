@@ -1,109 +1,97 @@
 """A two-dimensional map of wide vectors in which neighbours stay close.
 
-The map starts from the two principal components, which fix the overall arrangement. Each pass
-then pulls every vector towards its neighbours, by a join along the graph, and spreads crowded
-regions, by a force that comes from a coarse histogram rather than from pairs of points. That
-gathers neighbours into small patches of the map, which tasks finally unfold one by one.
+The map starts from the two principal components, which fix the overall arrangement. Every edge of
+the neighbour graph is then a spring: a vector's nearest few pull it, and the next ones push it
+away while they are too close. A pass joins all edges to the places of their ends and moves each
+vector to where its springs balance. Places and sums are integers, so partitioning changes nothing.
 
 A plane has little room around a point, so a vector that very many list loses most of them.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinal.functions.zorder import z_key
-from vicinal.kernels import maps
-from vicinal.kernels.batches import chunks, matrix, vector_column, with_column
 from vicinal.operators.projection import Projection
-from vicinal.operators.quantize import Quantizer
 from vicinal.operators.wide_graph import high_recall_graph
-from vicinal.plans.ordering import sort_globally
-from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sizing import partition_count
+from vicinal.plans.scratch import checkpoint, scratch_table
 from vicinal.plans.skew import lookup
 
 _GRAPH_RECALL = 0.7
-_PULL = 0.9
-_PUSH = 0.3
-# A neighbour at twice the squared distance of the nearest few has about 2% of their weight.
-_FALL_OFF = 4.0
-_NEAREST_FEW = 3
-_MIN_PARTITION_ROWS = 3_000
-_UNFOLDED_AT_ONCE = 50_000
+# In units of the distance up to which a pull grows: the room per vector at the start, and the
+# distance up to which others push.
+_ROOM = 10
+_PUSH_REACH = 6
+_PUSH = 0.1
+_STEPS_PER_UNIT = 4096
 
 
-def layout_2d(points: DataFrame, dims: int, k: int = 8, passes: int = 2) -> DataFrame:
-    """Each point's ``x`` and ``y``, mostly within the unit circle. Equal vectors coincide."""
-    distinct = checkpoint(points.groupBy("vec").agg(F.min("id").alias("id")))
-    graph = high_recall_graph(distinct, k, _GRAPH_RECALL)
-    scale = F.max(F.when(F.col("rank") <= _NEAREST_FEW, F.col("dist_sq")))
-    excess = F.greatest(F.col("dist_sq") / scale.over(Window.partitionBy("query_id")), F.lit(1.0))
-    edges = checkpoint(graph.select("query_id", "id", F.exp(-_FALL_OFF * excess).alias("weight")))
+def layout_2d(
+    points: DataFrame, dims: int, k: int = 4, n_listed: int = 16, passes: int = 10
+) -> DataFrame:
+    """Each point's ``x`` and ``y``, mostly within the unit circle. Equal vectors coincide.
 
-    projection = Projection.fit(distinct, dims, 2)
-    radius = math.sqrt(2 * max(sum(projection.variances), 0)) or 1.0
-    start = f"array(projected[0] / {radius}D, projected[1] / {radius}D) AS place"
-    places = checkpoint(projection.transform(distinct).selectExpr("id", start))
-    for _ in range(passes):
-        places = checkpoint(_pushed(_pulled(places, edges), crowd=places))
-    mapped = _unfolded(checkpoint(distinct.join(places, "id")), k)
-    return lookup(points.select("id", "vec"), mapped, "vec", "id").selectExpr(
-        "id", "place[0] AS x", "place[1] AS y"
+    Of a vector's ``n_listed`` nearest distinct vectors, those that hold its ``k`` nearest points
+    pull.
+    """
+    distinct = scratch_table(
+        points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n_points"))
     )
-
-
-def _pulled(places: DataFrame, edges: DataFrame) -> DataFrame:
-    """Move each point most of the way to the weighted mean of its neighbours."""
-    means = (
-        lookup(edges, places, "id", "query_id")
-        .groupBy(F.col("query_id").alias("id"))
-        .agg(*(F.expr(f"sum(weight * place[{a}]) / sum(weight) AS mean{a}") for a in (0, 1)))
+    springs = scratch_table(_springs(distinct, k, n_listed))
+    radius = _ROOM * _STEPS_PER_UNIT * math.sqrt(max(distinct.count(), 1))
+    places = scratch_table(_principal_places(distinct, dims, radius))
+    for _ in range(passes):
+        places = scratch_table(_relaxed(places, springs))
+    mapped = checkpoint(distinct.join(places, "id").select("vec", "x", "y"))
+    return lookup(points.select("id", "vec"), mapped, "vec", "id").select(
+        "id", *((F.col(axis) / radius).alias(axis) for axis in "xy")
     )
-    moved = ", ".join(f"place[{a}] + {_PULL}D * coalesce(mean{a} - place[{a}], 0)" for a in (0, 1))
-    return places.join(means, "id", "left").selectExpr("id", f"array({moved}) AS place")
-
 
-def _mesh(n_cells: int, offset: float = 0.0) -> Quantizer:
-    return Quantizer([-maps.MESH_REACH - offset] * 2, 2 * maps.MESH_REACH, n_cells)
 
+def _springs(distinct: DataFrame, k: int, n_listed: int) -> DataFrame:
+    """The graph's edges, each with a ``pull``: how many of the ``k`` nearest points it leads to."""
+    graph = high_recall_graph(distinct, n_listed, _GRAPH_RECALL)
+    edges = lookup(graph, distinct.select("id", "n_points"), "id", "query_id")
+    so_far = F.sum("n_points").over(Window.partitionBy("query_id").orderBy("rank"))
+    pull = F.least(so_far, F.lit(k)) - F.least(so_far - F.col("n_points"), F.lit(k))
+    return edges.select("query_id", "id", pull.alias("pull"))
 
-def _pushed(places: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Move each point part of the way to where the crowd's repulsion points.
-
-    In an evenly filled unit circle, the repulsion at a position equals that position, so this is
-    the state that the map tends to.
-    """
-    nodes = _mesh(maps.MESH_CELLS, maps.MESH_WIDTH / 2).transform(crowd, "place", "node")
-    counts = np.zeros((maps.MESH_CELLS + 1, maps.MESH_CELLS + 1))
-    for node, count in nodes.groupBy("node").count().collect():
-        counts[tuple(node)] = count
-    field = maps.repulsion_field(counts)
 
-    def push(column: pa.Array) -> pa.Array:
-        at = matrix(column)
-        return vector_column((1 - _PUSH) * at + _PUSH * maps.field_at(field, at))
-
-    return places.withColumn("place", F.arrow_udf(push, "array<double>")("place"))
-
-
-def _unfolded(placed: DataFrame, k: int) -> DataFrame:
-    """Give the points of each patch, which the passes have bunched up, room and order."""
+def _principal_places(distinct: DataFrame, dims: int, radius: float) -> DataFrame:
+    projection = Projection.fit(distinct, dims, 2)
+    scale = radius / (math.sqrt(2 * max(sum(projection.variances), 0)) or 1.0)
+    # A direction's sign is arbitrary, so its largest component is made positive.
+    scales = [math.copysign(scale, max(direction, key=abs)) for direction in projection.directions]
+    x, y = (f"bigint(round(projected[{axis}] * {scales[axis]}D))" for axis in (0, 1))
+    return projection.transform(distinct).selectExpr("id", f"{x} AS x", f"{y} AS y")
 
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _UNFOLDED_AT_ONCE):
-            vectors, at = matrix(chunk["vec"]), matrix(chunk["place"]).copy()
-            for patch in maps.patches(chunk["z"].to_numpy()):
-                at[patch] = maps.unfold(vectors[patch], at[patch], k)
-            yield from with_column(chunk.select(["vec"]), "place", vector_column(at)).to_batches()
 
-    fine = _mesh(2**31 - 1)
-    keyed = fine.transform(placed, "place", "z").withColumn("z", z_key("z", fine.grid))
-    # A partition's end tears through a patch, so each partition should hold many of them.
-    n_partitions = min(partition_count(placed), placed.count() // _MIN_PARTITION_ROWS + 1)
-    ordered = sort_globally(keyed, ["z", "id"], n_partitions)
-    return ordered.mapInArrow(unfold, placed.select("vec", "place").schema.toNullable())
+def _relaxed(places: DataFrame, springs: DataFrame) -> DataFrame:
+    """Move every vector by the sum of its springs' forces over the sum of their stiffness."""
+    ends = lookup(springs, places, "id", "query_id").join(
+        places.toDF("query_id", "from_x", "from_y"), "query_id"
+    )
+    tensions = ends.selectExpr(
+        "query_id",
+        "id",
+        "x - from_x AS dx",
+        "y - from_y AS dy",
+        f"greatest(hypot(dx, dy), 1) / {_STEPS_PER_UNIT} AS length",
+        f"IF(pull > 0, pull / hypot(1, length), int(length < {_PUSH_REACH}) * {_PUSH}D) AS firm",
+        f"IF(pull > 0, firm, firm * (1 - {_PUSH_REACH} / length)) AS tension",
+    )
+    forces = tensions.selectExpr(
+        "*", "stack(2, query_id, 1, id, -1) AS (moved, sign)"
+    ).selectExpr(
+        "moved AS id",
+        *(f"bigint(sign * tension * d{axis}) AS force_{axis}" for axis in "xy"),
+        f"ceil(firm * {_STEPS_PER_UNIT}) AS stiffness",
+    )
+    moves = (
+        f"max({a}) + coalesce(bigint(try_divide(sum(force_{a}), sum(stiffness))"
+        f" * {_STEPS_PER_UNIT}), 0) AS {a}"
+        for a in "xy"
+    )
+    both = forces.unionByName(places, allowMissingColumns=True)
+    return both.groupBy("id").agg(*map(F.expr, moves))
