@@ -1,11 +1,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import frame, rows
+from tests import brute_force
+from tests.support import as_vectors, frame, rows
 from vicinal import Grid, programs
 from vicinal.cli import main
-from vicinal.jobs import indexes, preparation
+from vicinal.jobs import curve_joins, indexes, preparation
 from vicinal.sources.parts import PartTable
+from vicinal.sources.tables import Tables
 from vicinal.sources.text import read_lines
 
 GRID = Grid(3, 524_287)
@@ -98,6 +100,44 @@ def test_only_finished_parts_count(spark, tmp_path):
     assert rows(table.read_latest(["id"])) == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_long_history_is_read_from_few_records(spark, tmp_path, monkeypatch):
+    table, opened, read_json = PartTable(spark, str(tmp_path)), set(), Location.read_json
+    for number in range(40):
+        table.add(number, spark.range(number, number + 1, numPartitions=1))
+    monkeypatch.setattr(Location, "read_json", lambda f: opened.add(f.path) or read_json(f))
+    assert rows(PartTable(spark, str(tmp_path)).read()) == [(number,) for number in range(40)]
+    assert len(opened) == 8
+
+
+def test_a_writer_retires_only_its_own_superseded_parts(spark, tmp_path):
+    PartTable(spark, str(tmp_path)).add(0, spark.range(1), whole=True)
+    table = PartTable(spark, str(tmp_path))
+    for number in range(1, 6):
+        table.add(number, spark.range(number), whole=True)
+    assert table.parts() == [0, 4, 5]
+    assert len(list(tmp_path.glob("data/*/*"))) == 3
+
+
+def test_fresh_shifts_are_saved_and_can_be_repeated(spark, data_dir, tmp_path):
+    tables = Tables(spark, data_dir)
+    queries = as_vectors(tables.queries().withColumnRenamed("query_id", "id"))
+    found = rows(curve_joins.knn_join_fresh_shifts(spark, data_dir, f"{tmp_path}/join"))
+    shifts = programs.shifts_used(spark, f"{tmp_path}/join")
+    expected = brute_force.curve_neighbours(
+        queries, as_vectors(tables.points()), 4, shifts, include_equal=False
+    )
+    assert found == [(*row, ",".join(map(str, sum(shifts[1:], [])))) for row in expected]
+
+    frame(spark, {1: (1, 2), 2: (7, 7)}).selectExpr("vec AS place").write.parquet(f"{tmp_path}/bare")
+    options = ["", "", "--seed 1", "--seed 1", f"--repeat {tmp_path}/0", "--shift-range 1"]
+    for number, option in enumerate(options):
+        search = f"search {tmp_path}/bare --vec-column place --query 6,6 -k 1 {option}"
+        main(f"{search} --output {tmp_path}/{number}".split())
+        assert saved_lines(tmp_path / str(number)) == ["Vector(7, 7)"]
+    used = [programs.shifts_used(spark, f"{tmp_path}/{n}") for n in range(len(options))]
+    assert used[4] == used[0] != used[1] and used[2] == used[3] and used[5] == [[0, 0]] * 4
+
+
 def test_the_command_line_from_text_to_answers(spark, tmp_path, capsys):
     def run(command):
         main(command.replace("~", str(tmp_path)).split())

@@ -47,6 +47,7 @@ from vicinal.operators.exact_join import (
 from vicinal.operators.hierarchy import stable_clusters
 from vicinal.operators.layout import layout_2d
 from vicinal.operators.live_index import LiveIndex
+from vicinal.operators.patches import hot_spots, patch_shapes
 from vicinal.operators.points import (
     fetch_rows,
     locations,
@@ -71,7 +72,13 @@ from vicinal.operators.range_join import (
 )
 from vicinal.operators.resumable import ResumableJoin
 from vicinal.operators.scaling import AxisWeights, learn_axis_weights
-from vicinal.operators.search import knn_exact, knn_search, merge_candidates, z_candidates
+from vicinal.operators.search import (
+    knn_exact,
+    knn_search,
+    merge_candidates,
+    search_vectors,
+    z_candidates,
+)
 from vicinal.operators.spreading import spread_labels
 from vicinal.operators.statistics import (
     coverage,
@@ -116,6 +123,7 @@ __all__ = [
     "fetch_rows",
     "get_session",
     "high_recall_graph",
+    "hot_spots",
     "knn_classify",
     "knn_exact",
     "knn_impute",
@@ -146,6 +154,7 @@ __all__ = [
     "novelty_scores",
     "occupied_cells",
     "pairs_within",
+    "patch_shapes",
     "pool_candidates",
     "profile_points",
     "quantize",
@@ -159,6 +168,7 @@ __all__ = [
     "refine_anchors",
     "refined_curve_graph",
     "reverse_neighbour_counts",
+    "search_vectors",
     "shifted_copies",
     "side_counts",
     "spanning_forest",

@@ -42,7 +42,7 @@ def _vector(text: str) -> list[int]:
 
 
 _ARGUMENTS = {
-    "points": {"help": "Parquet table with an id column and vec"},
+    "points": {"help": "Parquet table with vectors and, except for a single search, ids"},
     "queries": {"help": "Parquet table with query_id and vec"},
     "folder": {"help": "folder of text files with lines like Vector(12, 0, 7)"},
     "index": {"help": "folder that build-index wrote"},
@@ -54,15 +54,18 @@ _ARGUMENTS = {
     "--query": {"required": True, "type": _vector, "help": "coordinates, such as 1,5,3"},
     "-k": {"type": int, "default": 4, "help": "number of neighbours"},
     "--id-column": {"default": "id", "help": "name of the points' id column"},
+    "--vec-column": {"default": "vec", "help": "name of the points' vector column"},
     "--include-equal": {"action": "store_true", "help": "let points equal to a query qualify"},
     "--dims": {"type": int, "default": POINT_GRID.dims, "help": "number of axes"},
     "--max-coord": {"type": int, "default": POINT_GRID.max_coord, "help": "largest coordinate"},
     "--rounds": {"type": int, "default": 4, "help": "number of curves, the first unshifted"},
-    "--seed": {"type": int, "default": 42, "help": "seed of the random shifts"},
+    "--seed": {"type": int, "help": "seed of the random shifts; without it they are drawn afresh"},
     "--shift-range": {"type": int, "default": DEFAULT_SHIFT_RANGE, "help": "shifts lie below this"},
     "--shifts": {"help": "Parquet table with round_no and shift_vec, instead of random shifts"},
+    "--repeat": {"help": "output folder of an earlier search or join, whose shifts to use"},
 }
-_CURVE_OPTIONS = "--max-coord --rounds --seed --shift-range --shifts"
+_POINTS = "points --id-column --vec-column"
+_CURVE_OPTIONS = "--max-coord --rounds --seed --shift-range --shifts --repeat"
 _SEARCH_OPTIONS = f"-k --output --include-equal {_CURVE_OPTIONS}"
 
 
@@ -70,10 +73,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("vicinal", description="Nearest neighbours on Spark.")
     commands = parser.add_subparsers(required=True)
     for name, action, arguments in (
-        ("search", _search, f"points --query --id-column {_SEARCH_OPTIONS}"),
+        ("search", _search, f"{_POINTS} --query {_SEARCH_OPTIONS}"),
         ("search-files", _search_files, f"folder --query {_SEARCH_OPTIONS}"),
-        ("join", _join, f"queries points --id-column --dims {_SEARCH_OPTIONS}"),
-        ("build-index", _build_index, f"points --output --id-column --dims {_CURVE_OPTIONS}"),
+        ("join", _join, f"queries {_POINTS} --dims {_SEARCH_OPTIONS}"),
+        ("build-index", _build_index, f"{_POINTS} --output --dims {_CURVE_OPTIONS}"),
         ("search-index", _search_index, "queries index -k --output --include-equal"),
         ("import-files", _import_files, "folder --output --dims --max-coord"),
         ("validate", _validate, "points --output --dims --max-coord"),
@@ -92,6 +95,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _curves(args: argparse.Namespace) -> Curves:
     grid = Grid(len(args.query) if "query" in args else args.dims, args.max_coord)
+    if args.repeat:
+        return Curves(grid, programs.shifts_used(get_session(), args.repeat))
     if args.shifts:
         return Curves(grid, first_shifts(_read(args.shifts), max(args.rounds, 1)))
     return Curves(grid, random_shifts(grid.dims, args.rounds, args.seed, args.shift_range))
@@ -101,7 +106,7 @@ def _search_settings(args: argparse.Namespace) -> dict:
     curves = _curves(args)
     return {
         "k": args.k,
-        "rounds": args.rounds,
+        "rounds": curves.n_rounds,
         "output": args.output,
         "grid": curves.grid,
         "shifts": curves.shifts,
@@ -114,7 +119,10 @@ def _read(path: str) -> DataFrame:
 
 
 def _points(args: argparse.Namespace) -> DataFrame:
-    return _read(args.points).select(args.id_column, "vec").toDF("id", "vec")
+    table = _read(args.points)
+    if args.id_column == "id" and "id" not in table.columns:
+        return table.select(args.vec_column).toDF("vec")
+    return table.select(args.id_column, args.vec_column).toDF("id", "vec")
 
 
 def _search(args: argparse.Namespace) -> None:

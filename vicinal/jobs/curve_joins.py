@@ -1,6 +1,7 @@
 """Approximate joins on shifted Z-order curves, their inner steps, and audits of their recall."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import named_axes
 from vicinal.jobs.output import as_graph, output_folder, with_point_id
@@ -9,7 +10,7 @@ from vicinal.operators import audit, curve_join
 from vicinal.operators.curve_join import WindowSearch
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.operators.quantize import Quantizer
-from vicinal.programs import join_to_table
+from vicinal.programs import join_to_table, shifts_used
 from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, Tables
 
 K = 4
@@ -28,6 +29,18 @@ def knn_join(spark: SparkSession, sf_dir: str, output: str | None = None) -> Dat
     )
 
 
+def knn_join_fresh_shifts(
+    spark: SparkSession, sf_dir: str, output: str | None = None, seed: int | None = None
+) -> DataFrame:
+    """Save the approximate join on newly drawn shifts, and list those with every neighbour."""
+    tables, output = Tables(spark, sf_dir), output_folder(spark, output)
+    queries, points = tables.raw("query_points"), tables.raw("points")
+    points = points.withColumnRenamed("point_id", "id")
+    saved = join_to_table(queries, points, K, ROUNDS, output, grid=POINT_GRID, seed=seed)
+    drawn = ",".join(str(offset) for shift in shifts_used(spark, output)[1:] for offset in shift)
+    return with_point_id(saved).drop("distance").withColumn("shifts_used", F.lit(drawn))
+
+
 def knn_join_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The approximate join with up to eight rounds; each query stops once its answer holds."""
     tables = Tables(spark, sf_dir)

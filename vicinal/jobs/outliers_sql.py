@@ -49,3 +49,13 @@ FROM (SELECT 'queries_to_points' AS direction, dist_sq
       UNION ALL
       SELECT 'points_to_queries', dist_sq FROM {sql.true_neighbours(sql.POINTS, sql.QUERIES, 1)})
 GROUP BY direction"""
+
+_READINGS = f"""(SELECT min(id) AS id, x0, x1, x2, avg(reading) AS value FROM {sql.POINTS}
+    WHERE isfinite(reading) GROUP BY ALL)"""
+HOT_SPOTS = f"""
+WITH overall AS (SELECT count(*) AS n, avg(value) AS m, stddev_pop(value) AS s FROM {_READINGS})
+SELECT query_id AS location_id, avg(value) AS local_mean,
+       (local_mean - m) / s * sqrt(11 * (n - 1) / (n - 11)) AS score,
+       CASE WHEN score > 1.96 THEN 'hot' WHEN score < -1.96 THEN 'cold' ELSE 'neither' END AS kind
+FROM {sql.true_neighbours(_READINGS, _READINGS, 11)} JOIN {_READINGS} USING (id), overall
+WHERE n > 11 AND s > 0 GROUP BY query_id, n, m, s"""

@@ -8,13 +8,14 @@ from vicinal.jobs.output import output_folder, with_point_id
 from vicinal.jobs.preparation import BLOCK_ROWS
 from vicinal.operators.cells import blocks_near
 from vicinal.operators.points import to_points, with_distance
-from vicinal.operators.search import knn_exact, knn_search, z_candidates
+from vicinal.operators.search import knn_exact, knn_search, search_vectors, z_candidates
 from vicinal.programs import save_blocks, search_to_text
 from vicinal.sources.tables import POINT_GRID, Tables
 from vicinal.sources.text import read_neighbours
 
 QUERY = (1, 5, 3)
 OTHER_QUERY = (1, 3, 5)
+BESIDE_THE_DEFAULT = (262_144, 262_144, 262_145)
 WANTED_PART = (25, 10, 13)
 LOWEST_PART_PRICE = 900
 
@@ -34,6 +35,19 @@ def knn_search_random_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("rank", F.col("id").alias("point_id"), *named_axes("vec", 3), "distance")
 
 
+def knn_search_without_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two vectors' four approximate neighbours in a bare column of vectors."""
+    tables = Tables(spark, sf_dir)
+    vectors, shifts = tables.points().select("vec"), tables.curves(4).shifts
+    first, second = (
+        search_vectors(vectors, query, 4, shifts=shifts, include_equal=False, grid=POINT_GRID)
+        .withColumn("query_no", F.lit(number))
+        .select("query_no", "rank", *named_axes("vec", 3), "dist_sq")
+        for number, query in enumerate([OTHER_QUERY, BESIDE_THE_DEFAULT], 1)
+    )
+    return first.union(second)
+
+
 def knn_search_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One vector's three true nearest neighbours."""
     return _listed(knn_exact(Tables(spark, sf_dir).points(), QUERY, 3))

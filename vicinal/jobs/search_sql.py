@@ -35,3 +35,14 @@ SELECT rank, id AS p_partkey, dist_sq FROM {sql.best_candidates(_PART_WINDOWS, 5
 DISTANCES_TO_QUERY = f"""
 SELECT point_id, {sql.dist_sq()} AS dist_sq, sqrt({sql.dist_sq()}) AS distance
 FROM points LEFT JOIN {sql.POINTS} p ON p.id = point_id, {_QUERY} q"""
+
+_TWO_QUERIES = "(FROM (VALUES (1, [1, 3, 5]), (2, [262144, 262144, 262145])) two(query_no, vec))"
+_TWO_WINDOWS = sql.candidates(
+    sql.vectors(_TWO_QUERIES, "query_no", "true"), sql.POINTS, 4, sql.first_shifts(4), equal=False
+)
+NEAREST_VECTORS = f"""
+SELECT query_id AS query_no,
+       row_number() OVER (PARTITION BY query_id ORDER BY dist_sq, x0, x1, x2)::INT AS rank,
+       x0, x1, x2, dist_sq
+FROM (SELECT DISTINCT query_id, id, dist_sq FROM {_TWO_WINDOWS}) JOIN {sql.POINTS} USING (id)
+QUALIFY rank <= 4"""

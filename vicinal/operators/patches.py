@@ -1,0 +1,66 @@
+"""What the patch of a distinct vector and its nearest others looks like, and what it measures."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vicinal.functions.vectors import axes, is_finite
+from vicinal.kernels.batches import matrix, vector_column
+from vicinal.operators.exact_join import knn_join_exact
+from vicinal.plans.scratch import checkpoint
+
+
+def _patches(places: DataFrame, k: int, **columns: list[str]) -> DataFrame:
+    """A distinct vector is its own nearest, so one more neighbour makes up its patch."""
+    return knn_join_exact(places.withColumnRenamed("id", "query_id"), places, k + 1, **columns)
+
+
+def patch_shapes(places: DataFrame, dims: int, k: int) -> DataFrame:
+    """Per distinct vector, the principal ``variances`` of its patch, largest first, and ``normal``.
+
+    The normal is the unit direction of the least variance. Patches of fewer than three are left
+    out. Offsets are measured from the vector itself, which keeps their sums small and exact.
+    """
+    ends = places.selectExpr("id", "vec", "vec AS own", "vec AS other")
+    patches = _patches(ends, k, query_cols=["own"], point_cols=["other"])
+    pairs = zip(axes("other", dims, "double"), axes("own", dims, "double"), strict=True)
+    offsets = [f"({other} - {own})" for other, own in pairs]
+    covariances = ", ".join(f"avg({a} * {b}) - avg({a}) * avg({b})" for a in offsets for b in offsets)
+    moments = patches.groupBy(F.col("query_id").alias("id")).agg(
+        F.count("*").alias("size"), F.expr(f"array({covariances}) AS covariances")
+    )
+
+    def decompose(covariances: pa.Array) -> pa.Array:
+        variances, directions = np.linalg.eigh(matrix(covariances).reshape(-1, dims, dims))
+        columns = {"variances": variances[:, ::-1].clip(0), "normal": directions[:, :, 0]}
+        return pa.record_batch({n: vector_column(v) for n, v in columns.items()}).to_struct_array()
+
+    shape = F.arrow_udf(decompose, "variances array<double>, normal array<double>")("covariances")
+    return moments.where("size >= 3").select("id", shape.alias("shape")).select("id", "shape.*")
+
+
+def hot_spots(points: DataFrame, k: int, target: str) -> DataFrame:
+    """Per distinct vector, the ``local_mean`` of its patch and Getis and Ord's ``score`` of it.
+
+    A distinct vector's value is the mean of its finite targets, and each counts once. The score
+    says by how many standard errors the patch lies above the mean of them all. There are no rows
+    if a patch would hold every vector, or if all values are equal.
+    """
+    measured = points.where(is_finite(target)).groupBy("vec")
+    # Rounding must not carry a mean of equal values outside their range.
+    value = F.expr(f"least(greatest(avg({target}), min({target})), max({target})) AS value")
+    places = checkpoint(measured.agg(F.min("id").alias("id"), value))
+    n, mean, spread, varies = places.selectExpr(
+        "count(*)", "avg(value)", "stddev_pop(value)", "min(value) < max(value)"
+    ).first()
+    size = k + 1
+    if n > size and varies:
+        error = spread * math.sqrt((n - size) / (size * (n - 1)))
+    else:
+        places, mean, error = places.limit(0), 0.0, 1.0
+    patches = _patches(places, k, point_cols=["value"]).groupBy(F.col("query_id").alias("id"))
+    means = patches.agg(F.avg("value").alias("local_mean"))
+    return means.withColumn("score", (F.col("local_mean") - mean) / error)

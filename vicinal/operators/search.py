@@ -98,11 +98,47 @@ def knn_search(
     Works for any number of axes. The shifts are drawn from ``rounds``, ``seed`` and
     ``shift_range`` unless they are given. Giving the ``grid`` saves a scan to measure it.
     """
-    require_k(k)
+    curves = _curves_for(points, query, rounds, seed, shift_range, shifts, grid)
+    candidates = z_candidates(points, query, k, curves, include_equal)
+    return knn_exact(merge_candidates(candidates), query, k)
+
+
+def search_vectors(
+    vectors: DataFrame,
+    query: Sequence[int],
+    k: int,
+    rounds: int = 4,
+    *,
+    vec_col: str = "vec",
+    seed: int | None = 42,
+    shift_range: int = DEFAULT_SHIFT_RANGE,
+    shifts: Shifts | None = None,
+    include_equal: bool = True,
+    grid: Grid | None = None,
+) -> DataFrame:
+    """Like :func:`knn_search` for a table without ids: ``vec``, ``dist_sq``, ``distance``, ``rank``.
+
+    Equal vectors stay separate rows, and ties go to the smaller vector. Rows are told apart by
+    their place in the scan, which takes no shuffle and never shows in the result.
+    """
+    points = vectors.select(F.monotonically_increasing_id(), vec_col).toDF("id", "vec")
+    curves = _curves_for(points, query, rounds, seed, shift_range, shifts, grid)
+    pooled = merge_candidates(z_candidates(points, query, k, curves, include_equal))
+    return top_rows(with_distance(pooled.drop("id"), query), ["dist_sq", "vec"], k)
+
+
+def _curves_for(
+    points: DataFrame,
+    query: Sequence[int],
+    rounds: int,
+    seed: int | None,
+    shift_range: int,
+    shifts: Shifts | None,
+    grid: Grid | None,
+) -> Curves:
     if grid is None:
         measured = measure_grid(points)
         grid = Grid(len(query), max(measured.max_coord if measured else 0, *query))
     if shifts is None:
         shifts = random_shifts(grid.dims, rounds, seed, shift_range)
-    candidates = z_candidates(points, query, k, Curves(grid, shifts), include_equal)
-    return knn_exact(merge_candidates(candidates), query, k)
+    return Curves(grid, shifts)

@@ -2,6 +2,9 @@
 
 Each one checks every vector, ignores or sets aside those that are off the grid, and refuses an
 output folder that already exists before it starts any work.
+
+A search draws its own shifts below ``shift_range``, afresh unless it is given a ``seed`` or the
+``shifts`` themselves. It saves them with its result, so that :func:`shifts_used` can repeat it.
 """
 
 from collections.abc import Sequence
@@ -12,13 +15,16 @@ from vicinal.functions.vectors import Grid
 from vicinal.operators.cells import block_directory, with_block_no
 from vicinal.operators.curve_index import CurveIndex
 from vicinal.operators.curve_join import knn_join
-from vicinal.operators.curves import Curves, Shifts, random_shifts
-from vicinal.operators.search import knn_search
+from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, Curves, Shifts, random_shifts
+from vicinal.operators.search import knn_search, search_vectors
 from vicinal.plans.scratch import checkpoint
 from vicinal.sources.folders import Location, save_table
 from vicinal.sources.tables import valid_rows
 from vicinal.sources.text import read_vector_files, write_neighbours
 
+# Readers of the folder skip names that start with an underscore.
+_SHIFTS = "_shifts.json"
+
 
 def search_to_text(
     points: DataFrame,
@@ -29,16 +35,26 @@ def search_to_text(
     *,
     grid: Grid,
     shifts: Shifts | None = None,
+    seed: int | None = None,
+    shift_range: int = DEFAULT_SHIFT_RANGE,
     include_equal: bool = False,
 ) -> DataFrame:
-    """Save the approximate ``k`` nearest points of ``query`` as text lines, and return them."""
-    Location(points.sparkSession, output).require_absent()
-    shifts = _first_rounds(shifts, grid, rounds)
-    valid = points.select("id", "vec").where(grid.contains())
+    """Save the approximate ``k`` nearest points of ``query`` as text lines, and return them.
+
+    The points may lack the column ``id``, and then the result does too.
+    """
+    folder = Location(points.sparkSession, output)
+    folder.require_absent()
+    shifts = _curves(grid, rounds, shifts, seed, shift_range).shifts
+    valid = points.where(grid.contains())
+    search = search_vectors
+    if "id" in points.columns:
+        search, valid = knn_search, valid.select("id", "vec")
     found = checkpoint(
-        knn_search(valid, query, k, shifts=shifts, include_equal=include_equal, grid=grid)
+        search(valid, query, k, shifts=shifts, include_equal=include_equal, grid=grid)
     )
     write_neighbours(found, output)
+    (folder / _SHIFTS).write_json(shifts)
     return found
 
 
@@ -52,10 +68,13 @@ def search_files_to_text(
     *,
     grid: Grid,
     shifts: Shifts | None = None,
+    seed: int | None = None,
+    shift_range: int = DEFAULT_SHIFT_RANGE,
     include_equal: bool = False,
 ) -> DataFrame:
     """Like :func:`search_to_text`, over the vectors in a folder of text files."""
     Location(spark, output).require_absent()
+    shifts = _curves(grid, rounds, shifts, seed, shift_range).shifts
     points, _ = read_vector_files(spark, folder, grid)
     return search_to_text(
         points, query, k, rounds, output, grid=grid, shifts=shifts, include_equal=include_equal
@@ -71,14 +90,24 @@ def join_to_table(
     *,
     grid: Grid,
     shifts: Shifts | None = None,
+    seed: int | None = None,
+    shift_range: int = DEFAULT_SHIFT_RANGE,
     include_equal: bool = False,
 ) -> DataFrame:
     """Save every query's approximate ``k`` nearest points as a table, and return that table."""
-    Location(points.sparkSession, output).require_absent()
-    curves = Curves(grid, _first_rounds(shifts, grid, rounds))
+    folder = Location(points.sparkSession, output)
+    folder.require_absent()
+    curves = _curves(grid, rounds, shifts, seed, shift_range)
     queries, points = queries.where(grid.contains()), points.where(grid.contains())
     neighbours = knn_join(queries, points, k, curves, include_equal=include_equal)
-    return save_table(neighbours.selectExpr("*", "sqrt(dist_sq) AS distance"), output)
+    saved = save_table(neighbours.selectExpr("*", "sqrt(dist_sq) AS distance"), output)
+    (folder / _SHIFTS).write_json(curves.shifts)
+    return saved
+
+
+def shifts_used(spark: SparkSession, output: str) -> Shifts:
+    """The shifts behind a saved search or join, the unshifted round first."""
+    return (Location(spark, output) / _SHIFTS).read_json()
 
 
 def search_index(
@@ -117,9 +146,11 @@ def save_blocks(
     return saved, save_table(block_directory(saved, grid), f"{output}/directory")
 
 
-def _first_rounds(shifts: Shifts | None, grid: Grid, rounds: int) -> Shifts:
+def _curves(
+    grid: Grid, rounds: int, shifts: Shifts | None, seed: int | None, shift_range: int
+) -> Curves:
     if shifts is None:
-        return random_shifts(grid.dims, rounds)
+        shifts = random_shifts(grid.dims, rounds, seed, shift_range)
     if len(shifts) < rounds:
         raise ValueError(f"{rounds} rounds were asked for, but only {len(shifts)} shifts given")
-    return shifts[: max(rounds, 1)]
+    return Curves(grid, shifts[: max(rounds, 1)])
