@@ -36,6 +36,17 @@ def test_refined_anchors(spark, data_dir):
     ]
 
 
+def test_thousands_of_anchors_are_refined_by_joins(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    points, anchors = (
+        frame(spark, dict(enumerate(random.integers(-40, 40, (n, 3)).tolist())))
+        for n in (8000, 5000)
+    )
+    joined = rows(centres.refine_anchors(points, anchors, passes=2))
+    monkeypatch.setattr(centres, "MAX_CENTRES", 5000)
+    assert joined == rows(centres.refine_anchors(points, anchors, passes=2))
+
+
 def test_farthest_points(spark, data_dir):
     points = as_vectors(Tables(spark, data_dir).points())
     picks = [(1, min(points), None)]

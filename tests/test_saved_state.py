@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 import pytest
 
 from tests import brute_force
-from tests.support import frame, lumpy_vectors, rows
+from tests.support import frame, lumpy_vectors, plan_of, rows
 from vicinal import Curves, Grid, LiveIndex, NeighbourTable, ResumableJoin, random_shifts
+from vicinal.plans import sections
 from vicinal.plans.sizing import small_table
 from vicinal.sources.folders import Location
 
@@ -20,17 +21,17 @@ def changes(spark, *values):
     return small_table(spark, dated, schema)
 
 
-@pytest.mark.parametrize("max_pending", [0, 9])
-def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, max_pending):
+@pytest.mark.parametrize("pending_share", [0, 9])
+def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, pending_share):
     start = frame(spark, {1: (0, 0, 1), 2: (0, 0, 2), 3: (0, 0, 3)})
     index = LiveIndex.create(start, CURVES, str(tmp_path / "index"))
     moves = [(2, 5, 11, (9, 9, 9)), (2, 5, 12, (0, 1, 2))]
     newer = changes(spark, (1, 5, 10, None), *moves, (8, 5, 13, None))
     older = changes(spark, (1, 4, 20, (5, 5, 5)), (2, 4, 21, None), (4, 1, 22, (0, 0, 0)))
-    index.merge(newer, max_pending)
-    index.merge(older, max_pending)
+    index.merge(newer, pending_share)
+    index.merge(older, pending_share)
     files = set(tmp_path.rglob("*"))
-    index.merge(newer, max_pending)
+    index.merge(newer, pending_share)
     assert set(tmp_path.rglob("*")) == files
     saved = LiveIndex(spark, str(tmp_path / "index")).read()
     expected = [(2, 10, 12), (3, 9, None), (4, 0, 22)]
@@ -38,6 +39,22 @@ def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, max_pending):
     assert saved.count() == 6
 
 
+def test_pending_changes_are_laid_over_the_stretches_that_a_search_reads(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sections, "MIN_MARK_SPACING", 4)
+    monkeypatch.setattr(sections, "MIN_SECTION_ROWS", 1)
+    points, moved = lumpy_vectors(1500, 1), lumpy_vectors(200, 2)
+    gone = dict.fromkeys(sorted(points)[:600])
+    index = LiveIndex.create(frame(spark, points), CURVES, str(tmp_path / "index"))
+    index.merge(changes(spark, *((i, 1, 1, vec) for i, vec in (gone | moved).items())), 1)
+    current = {i: vec for i, vec in (points | gone | moved).items() if vec}
+    for queries in lumpy_vectors(300, 3), {1: (500, 500, 500)}:
+        found = index.knn_join(frame(spark, queries, "query_id"), 2)
+        assert rows(found) == brute_force.curve_neighbours(queries, current, 2, CURVES.shifts)
+    assert "Or(LessThanOrEqual(key," in plan_of(found)
+
+
 def test_a_refresh_rewrites_only_the_answers_that_changed(spark, tmp_path):
     points, queries = lumpy_vectors(300, 1), lumpy_vectors(60, 2)
     before = brute_force.true_neighbours(queries, points, 3)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, rows
 from vicinal import CellPyramid, CurveIndex, Curves, Grid, LiveIndex, as_changes, locations
+from vicinal.operators import live_index
 from vicinal.plans.sizing import small_table
 from vicinal.sources.parts import PartTable
 from vicinal.sources.tables import SCHEMAS, valid_rows
@@ -112,6 +113,34 @@ def test_the_index_follows_changes_that_arrive_out_of_order(spark, deliver, outp
     assert rows(index.read(), "id", "z") == expected
 
 
+def forty_batches(spark, folder, table, row):
+    values = small_table(spark, map(row, range(40)), SCHEMAS[table])
+    values.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return read_feed(spark, folder, table, files_per_batch=1)
+
+
+def test_a_long_stream_keeps_few_parts_and_snapshots(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_index, "MAX_PENDING_PARTS", 3)
+    index = LiveIndex.create(frame(spark, POINTS), CURVES, output)
+    feed = forty_batches(
+        spark, f"{tmp_path}/inbox", "point_changes", lambda n: change(n, 100 + n, 1, (n, 9))
+    )
+    points.follow_changes(changes_in(feed), output, max_pending_share=0.5).awaitTermination()
+    assert rows(index.read(), "id") == [(i,) for i in [*POINTS, *range(100, 140)]]
+    assert len(list(tmp_path.glob("output/snapshots/data/*/*"))) == 3
+    assert len(list(tmp_path.glob("output/changes/data/*/*"))) <= 9
+
+
+def test_a_long_stream_of_counts_is_read_from_few_parts(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PARTS_TO_READ", 4)
+    feed = forty_batches(
+        spark, f"{tmp_path}/inbox", "query_feed", lambda n: (n, (1, 1), march(1 + n % 5), march(9))
+    )
+    requests.count_cell_traffic(feed, GRID, 9, output).awaitTermination()
+    assert rows(requests.read_cell_traffic(spark, output), "n_requests") == [(8,)] * 5
+    assert PartTable(spark, output).parts() == list(range(32, 40))
+
+
 @pytest.mark.usefixtures("any_compaction")
 @pytest.mark.parametrize("spare", [1, 4])
 def test_the_next_nearest_replaces_a_neighbour_that_leaves(spark, deliver, output, spare):
