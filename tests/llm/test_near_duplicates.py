@@ -31,7 +31,7 @@ def brute_classes(texts: dict, threshold: float = 0.8) -> list[tuple]:
 
     counts = {text: shingles(text) for text in texts.values()}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
+    idf = {s: 1 + math.log((1 + len(counts)) / n, 1 + len(counts)) for s, n in frequency.items()}
     total = {text: sum(n * idf[s] for s, n in own.items()) for text, own in counts.items()}
     group = {text: {text} for text in counts}
     for a, b in combinations(counts, 2):
@@ -83,6 +83,13 @@ def test_classes_match_brute_force(spark, monkeypatch, many_partitions, tiny_lim
     assert all((r.class_size, r.kept) == (sizes[r.class_id], r.doc_id == r.class_id) for r in found)
 
 
+def test_a_crowd_of_near_copies_is_caught_but_a_shared_template_is_not(spark):
+    crowd = [edited(prose(200, 0), 1, i) for i in range(300)]
+    templated = [f"{prose(100, 1)} {prose(11, 2 + i)}" for i in range(300)]
+    found = near_duplicate_classes(documents(spark, enumerate(crowd + templated)))
+    assert rows(found.where("kept"), "doc_id") == [(0,), *((i,) for i in range(300, 600))]
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     docs = documents(spark, [(1, "ha " * 8), (2, "ha " * 9)])
     assert rows(near_duplicate_classes(docs), "class_id") == [(1,), (1,)]

@@ -67,10 +67,13 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Group documents that a chain of similar texts connects.
 
-    A shingle of lower-cased words weighs its count in the text times ``1 + ln((1 + N) / (1 + n))``
-    when n of all N distinct texts hold it, so copying a text changes no similarity. Each document
-    gives one row of ``doc_id``, ``class_id`` (the smallest id in its class), ``class_size``,
-    ``kept`` (true for one document per class), ``n_rows`` and ``text_key``.
+    A shingle of lower-cased words weighs its count in the text times ``1 + log((N + 1) / n)`` when
+    n of all N distinct texts hold it, so copying a text changes no similarity. The logarithm has
+    the base N + 1, which makes the rarest shingle worth two of the commonest at every corpus size.
+    Under a fixed base, a large enough group of near copies would devalue its own text and escape.
+
+    Each document gives one row of ``doc_id``, ``class_id`` (the smallest id in its class),
+    ``class_size``, ``kept`` (true for one document per class), ``n_rows`` and ``text_key``.
 
     A null text is empty, and all texts without words form one class. Texts of any length are
     shingled whole, and a similarity equal to the threshold links. Rows alike in id and text are
@@ -175,7 +178,7 @@ def _sketches(
         hashes, rows, counts = Shingles.of(block["text"], settings.shingle_words)
         frequencies, _ = unpack(answers.sort_by("range")["frequencies"], np.float32)
         frequencies = np.repeat(frequencies, runs(hashes)[1])
-        idf = 1 + np.log(np.float32(1 + n_texts) / (1 + frequencies))
+        idf = 2 - np.log(frequencies) / math.log(1 + n_texts)
         weights = counts * idf
         totals = np.bincount(rows, weights)
         share = np.bincount(rows, weights * (frequencies > 1)) / totals
