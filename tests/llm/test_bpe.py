@@ -18,8 +18,8 @@ from vicinal.llm.bpe.vocabulary import Vocabulary
 from vicinal.plans.sizing import small_table
 from vicinal.sources.tables import Tables
 
-PIECES = [*" \n\t'stdm1!é²٣😀\u00a0\u3000\u0085\x1c\0", "re", "ve", "ll", "  ", "the", "aa", "e\u0301"]
-PIECES += ["<|endoftext|>", "<|endof", "text|>"]
+PIECES = [*" \n\t'stdm1!é²٣😀\u00a0\u3000\u0085\x1c\0", "re", "ve", "ll", "  ", "the", "aa"]
+PIECES += ["e\u0301", "<|endoftext|>", "<|endof", "text|>"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join)
 
 
@@ -93,7 +93,8 @@ def test_odd_rows_survive_a_round_trip(spark, library, packed):
 def test_odd_ids_decode_as_the_library_does(spark, lexicon, library):
     # Deliberately broken: half of an emoji's tokens, and an id beyond the vocabulary.
     broken = [*library.encode("a😀").ids[:-1], 99_999, 50256]
-    table = small_table(spark, enumerate([broken, None, [], [None, -1, 64]]), "i int, ids array<long>")
+    listed = [broken, None, [], [None, -1, 64]]
+    table = small_table(spark, enumerate(listed), "i int, ids array<long>")
     found = [row.text for row in decode_ids(table, lexicon).orderBy("i").collect()]
     assert found == [library.decode(broken, skip_special_tokens=False), "", "", "a"]
 

@@ -20,7 +20,8 @@ ANSWER = [{"text": "See 😀"}, {"type": "document", "uri": "cats.pdf", "pages":
 
 def read_back(chats):
     turns = read_turns(F.col("formatted")).alias("turns")
-    return chats.select("*", turns, text_under_loss(chats.formatted, chats.loss_spans).alias("loss"))
+    loss = text_under_loss(chats.formatted, chats.loss_spans).alias("loss")
+    return chats.select("*", turns, loss)
 
 
 def test_parts_become_ordered_placeholders(spark):
@@ -30,7 +31,8 @@ def test_parts_become_ordered_placeholders(spark):
         "<turn user>Is &lt;image 1&gt; <image 1><audio 2></turn>\n"
         "<turn assistant>See 😀<document 3>!</turn>\n"
     )
-    assert [(chat.formatted[a.start : a.end], a.uri, a.turn, a.n_tokens) for a in chat.attachments] == [
+    shown = [(chat.formatted[a.start : a.end], a.uri, a.turn, a.n_tokens) for a in chat.attachments]
+    assert shown == [
         ("<image 1>", "cat.png", 0, 768),
         ("<audio 2>", "purr.wav", 0, 26),
         ("<document 3>", "cats.pdf", 1, 2048),

@@ -5,10 +5,9 @@ import pytest
 
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, rows, run_sql
-from vicinal.llm import embedding_duplicates as module
-from vicinal.llm import jobs, jobs_sql
+from vicinal.llm import embedding_duplicates, jobs, jobs_sql
 from vicinal.llm.binary_codes import Codebook, learn_rotation, unit_rows
-from vicinal.llm.embedding_duplicates import CodeSettings, embedding_duplicates
+from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
 from vicinal.plans.sizing import small_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -31,14 +30,14 @@ def at_cosine(units, cosine, random):
 @pytest.mark.parametrize("tiny_tiles", [False, True])
 def test_links_match_brute_force(spark, monkeypatch, many_partitions, tiny_tiles):
     if tiny_tiles:
-        monkeypatch.setattr(module, "SLICE_VECTORS", 24)
+        monkeypatch.setattr(embedding_duplicates, "SLICE_VECTORS", 24)
     random = np.random.default_rng(0)
     centres = random.standard_normal((200, 32))
     crowd = centres[0] + random.normal(0, 0.14, (200, 32))
     loose = centres[1:21].repeat(8, axis=0) + random.normal(0, 0.22, (160, 32))
     vectors = random.permutation(np.vstack([centres, crowd, loose, crowd[:30], 3 * loose[:30]]))
     table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
-    assert rows(embedding_duplicates(table, CodeSettings(recall=0.999999))) == brute_links(vectors)
+    assert rows(link_embeddings(table, CodeSettings(recall=0.999999))) == brute_links(vectors)
 
 
 @pytest.mark.parametrize(("dims", "offset"), [(3, 0), (64, 0), (64, 1), (300, 0.3)])
@@ -46,12 +45,24 @@ def test_recall_right_above_the_threshold(spark, dims, offset):
     random = np.random.default_rng(dims)
     units = unit_rows(random.standard_normal((700, dims)) * np.linspace(0.3, 1.5, dims) + offset)
     vectors = np.vstack([units, at_cosine(units, 0.9501, random), at_cosine(units, 0.9499, random)])
-    found = rows(embedding_duplicates(small_table(spark, enumerate(vectors.tolist()), VECTORS)))
+    found = rows(link_embeddings(small_table(spark, enumerate(vectors.tolist()), VECTORS)))
     n_found, n_true = (np.array([row[1] for row in side]) for side in (found, brute_links(vectors)))
     assert (n_found <= n_true).all()
     assert n_found.sum() >= 0.98 * n_true.sum()
 
 
+def test_the_audit_measures_what_too_few_tables_lose(spark):
+    random = np.random.default_rng(0)
+    units = unit_rows(random.standard_normal((300, 16)))
+    vectors = np.vstack([units, at_cosine(units, 0.951, random)])
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = link_embeddings(table, CodeSettings(recall=0.5))
+    recall = sum(row[1] for row in rows(found)) / sum(row[1] for row in brute_links(vectors))
+    assert 0.5 <= recall < 0.9
+    assert audit_recall(table, found) == pytest.approx(recall)
+    assert audit_recall(table.limit(0), found) is None
+
+
 def test_the_rotation_lowers_the_error_and_balances_the_bits():
     random = np.random.default_rng(0)
     points = random.standard_normal((2000, 16)) * np.linspace(0.1, 2, 16)
@@ -77,12 +88,12 @@ def test_odd_rows(spark):
     listed += [(22, [1.0, 0.0, 0.0]), (23, [1.0] * 5000), (24, [2.0] * 5000), (25, [-1.0, 0.0])]
     table = small_table(spark, [*enumerate(unusable), *listed], VECTORS)
     table = with_clashes(table, "vector", "n_links", "kept", "vector_key")
-    found = embedding_duplicates(table)
+    found = link_embeddings(table)
     expected = [(i, 0, i, True) for i in range(len(unusable))] + [(20, 3, 20, True)] * 2
     expected += [(21, 3, 20, False), (22, 0, 22, True), (23, 1, 23, True), (24, 1, 23, False)]
     assert rows(found.dropna()) == [*expected, (25, 0, 25, True)]
     assert rows(found.where("vec_id IS NULL")) == [(None, 3, 20, False)]
-    assert embedding_duplicates(table.limit(0)).collect() == []
+    assert link_embeddings(table.limit(0)).collect() == []
 
 
 def test_job_matches_sql(spark, any_data_dir):

@@ -18,7 +18,8 @@ LABELS = [(i, int(i % 4 == 0)) for i in range(600)]
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return small_table(spark, [*LABELS[:400], (1, None), (None, 1), (0, 0)], "doc_id long, toxic int")
+    odd_labels = [(1, None), (None, 1), (0, 0)]
+    return small_table(spark, LABELS[:400] + odd_labels, "doc_id long, toxic int")
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,8 @@ def test_held_out_texts_are_told_apart(spark, model, labels):
 
 
 def test_wider_filters_learn_word_order():
-    texts = [f"{prose(9, i)} {['zlurp vex', 'vex zlurp'][i % 2]} {prose(9, -i)}" for i in range(2200)]
+    phrases = ["zlurp vex", "vex zlurp"]
+    texts = [f"{prose(9, i)} {phrases[i % 2]} {prose(9, -i)}" for i in range(2200)]
     toxic = np.arange(2200) % 2
     words, settings = word_buckets(pa.array(texts[:2000])), NetworkSettings(steps=1500)
     network = train(words, toxic[:2000], np.ones(2000), settings)
@@ -102,4 +104,5 @@ def test_job_is_accurate_on_its_held_out_fifth(spark, larger_data_dir):
     found = jobs.convolutional_toxicity(spark, larger_data_dir).where("held_out")
     judged = found.join(Tables(spark, larger_data_dir).raw("labels"), "doc_id")
     assert judged.where("predicted = toxic").count() >= 0.92 * judged.count()
-    assert judged.where("predicted = 1 AND toxic = 1").count() >= judged.where("toxic = 1").count() / 2
+    toxic = judged.where("toxic = 1")
+    assert toxic.where("predicted = 1").count() >= toxic.count() / 2

@@ -1 +1,59 @@
-"""Preparing text corpora for the training of language models."""
+"""Preparing text corpora for the training of language models.
+
+Nothing else in the library depends on this package. Operators that judge documents return one
+narrow row for each, and those that change documents pass the other columns through.
+"""
+
+from vicinal.llm.bpe.codec import decode_ids, encode_texts
+from vicinal.llm.bpe.lexicon import Lexicon, compile_lexicon
+from vicinal.llm.chat import PartVisitor, format_chats, read_turns, text_under_loss
+from vicinal.llm.convolution import NetworkSettings
+from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
+from vicinal.llm.language import drop_rejected_languages, identify_languages
+from vicinal.llm.language_model import LanguageModel
+from vicinal.llm.mixing import Level, Recipe, mix_sources
+from vicinal.llm.near_duplicates import (
+    MinHashSettings,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
+from vicinal.llm.quality import Rule, judge_by_host
+from vicinal.llm.secret_model import SecretModel, labelled_samples
+from vicinal.llm.secret_scan import find_secrets, redact_secrets
+from vicinal.llm.toxicity import fit_toxicity, flag_toxicity, score_toxicity
+from vicinal.llm.url_filter import UrlRule, filter_urls
+
+__all__ = [
+    "CodeSettings",
+    "LanguageModel",
+    "Level",
+    "Lexicon",
+    "MinHashSettings",
+    "NetworkSettings",
+    "PartVisitor",
+    "Recipe",
+    "Rule",
+    "SecretModel",
+    "UrlRule",
+    "audit_recall",
+    "compile_lexicon",
+    "decode_ids",
+    "drop_near_duplicates",
+    "drop_rejected_languages",
+    "encode_texts",
+    "filter_urls",
+    "find_secrets",
+    "fit_toxicity",
+    "flag_toxicity",
+    "format_chats",
+    "identify_languages",
+    "judge_by_host",
+    "labelled_samples",
+    "link_embeddings",
+    "mix_sources",
+    "near_duplicate_classes",
+    "read_turns",
+    "redact_secrets",
+    "score_toxicity",
+    "text_under_loss",
+]

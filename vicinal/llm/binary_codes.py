@@ -72,7 +72,8 @@ class Codebook:
         random = np.random.default_rng(seed)
         n_rotations = math.ceil(n_bits / axes.shape[1])
         planes = np.hstack([learn_rotation(centred @ axes, random) for _ in range(n_rotations)])
-        return cls(threshold, centre, axes @ planes[:, :n_bits], key_bits, n_tables, radius, cliques)
+        planes = axes @ planes[:, :n_bits]
+        return cls(threshold, centre, planes, key_bits, n_tables, radius, cliques)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes, as rows of 64-bit words, and each vector's clique or -1.

@@ -76,7 +76,8 @@ class Network:
         peaks = np.full((len(self.biases), len(texts)), -np.inf, np.float32)
         for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
             end = min(start + _POSITIONS_AT_ONCE, bounds[-1])
-            inside = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
+            first = np.searchsorted(bounds, start, "right") - 1
+            inside = slice(first, np.searchsorted(bounds, end))
             responses = self.convolve(rows[start : end + len(self.kernels) - 1])
             found = np.maximum.reduceat(responses, np.maximum(bounds[inside] - start, 0), axis=1)
             peaks[:, inside] = np.maximum(peaks[:, inside], found)
@@ -97,7 +98,8 @@ class Network:
 
     def convolve(self, rows: np.ndarray) -> np.ndarray:
         """The response of each filter at each position where the widest one fits."""
-        embedded, n_positions = self.embeddings.take(rows, axis=0), len(rows) - len(self.kernels) + 1
+        embedded = self.embeddings.take(rows, axis=0)
+        n_positions = len(rows) - len(self.kernels) + 1
         windows = np.hstack([embedded[i : i + n_positions] for i in range(len(self.kernels))])
         return np.hstack(self.kernels) @ windows.T
 
@@ -108,7 +110,9 @@ class Network:
         return activations, (1 + np.tanh(logits / 2)) / 2
 
 
-def train(words: Words, labels: np.ndarray, weights: np.ndarray, settings: NetworkSettings) -> Network:
+def train(
+    words: Words, labels: np.ndarray, weights: np.ndarray, settings: NetworkSettings
+) -> Network:
     """Minimise the weighted cross-entropy of labels 0 and 1. Without texts, every score is low."""
     random = np.random.default_rng(settings.seed)
     network = _initial_network(words, labels, settings, random)
@@ -121,7 +125,8 @@ def train(words: Words, labels: np.ndarray, weights: np.ndarray, settings: Netwo
     for step in range(1, settings.steps + 1):
         batch = random.choice(len(labels), min(settings.batch_size, len(labels)), replace=False)
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
-        gradients, rows, by_row = gradients_of(network, words.take(batch), labels[batch], weights[batch])
+        texts = words.take(batch)
+        gradients, rows, by_row = gradients_of(network, texts, labels[batch], weights[batch])
         _adam_step(dense, gradients, moments, step, rate)
         network.kernels *= in_use
         # Plain descent moves a word in proportion to its evidence; Adam would memorise rare ones.

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.kernels.batches import matrix, vector_column
+from vicinal.kernels.batches import chunks, matrix, vector_column
 from vicinal.llm.binary_codes import Codebook, unit_rows
 from vicinal.llm.buffers import slices
 from vicinal.llm.expressions import column, uniform
@@ -47,7 +47,7 @@ class CodeSettings:
             raise ValueError("Expected a threshold in [0.8, 1], a recall in (0, 1) and a sample")
 
 
-def embedding_duplicates(
+def link_embeddings(
     vectors: DataFrame,
     settings: CodeSettings = CodeSettings(),
     *,
@@ -86,6 +86,44 @@ def embedding_duplicates(
     )
 
 
+def audit_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    settings: CodeSettings = CodeSettings(),
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    n_queries: int = 1000,
+) -> float | None:
+    """The share of true links that ``found`` counts, for up to ``n_queries`` random rows.
+
+    Those rows are compared with all others by brute force, in one scan. Ids must be unique. The
+    result is None if the audited rows have no true links.
+    """
+    rows = vectors.select(column(id_col).alias("vec_id"), column(vector_col).alias("vector"))
+    rows = rows.where(_vector_key(F.col("vector")).isNotNull()).withColumn("dims", F.size("vector"))
+    draw = uniform(F.lit(settings.seed), F.col("vec_id"))
+    drawn = rows.where(draw < n_queries / max(rows.count(), 1)).join(found, "vec_id")
+    audited = drawn.orderBy(draw).limit(n_queries).select("dims", "vector", "n_links").toArrow()
+    queries = {dims: unit_rows(matrix(some["vector"])) for dims, some in _by_length(audited)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, SLICE_VECTORS):
+            for dims, some in _by_length(chunk):
+                if dims in queries:
+                    cosines = unit_rows(matrix(some["vector"])) @ queries[dims].T
+                    yield pa.record_batch({"n": [np.count_nonzero(cosines >= settings.threshold)]})
+
+    (n_close,) = rows.drop("vec_id").mapInArrow(count, "n long").agg(F.sum("n")).first()
+    n_true = (n_close or 0) - len(audited)
+    return pc.sum(audited["n_links"]).as_py() / n_true if n_true > 0 else None
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    for dims in pc.unique(rows["dims"]):
+        yield dims.as_py(), rows.filter(pc.equal(rows["dims"], dims))
+
+
 def _vector_key(vector: Column) -> Column:
     """128 bits that stand for a vector with a direction; null for any other."""
     finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
@@ -108,8 +146,7 @@ def fit_codebook(nodes: DataFrame, settings: CodeSettings) -> Codebook:
 def _encode(nodes: DataFrame, codebook: Codebook) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "vector"):
-            for dims in pc.unique(batch["dims"]):
-                alike = batch.filter(pc.equal(batch["dims"], dims))
+            for _, alike in _by_length(batch):
                 codes, clique = codebook.encode(matrix(alike["vector"]))
                 yield (
                     alike.drop_columns("vector")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.bpe.codec import encode_texts
 from vicinal.llm.bpe.lexicon import compile_lexicon
-from vicinal.llm.embedding_duplicates import embedding_duplicates
+from vicinal.llm.embedding_duplicates import link_embeddings
 from vicinal.llm.language import identify_languages
 from vicinal.llm.language_model import LanguageModel
 from vicinal.llm.mixing import Level, Recipe, mix_sources
@@ -75,9 +75,9 @@ def fused_language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     model = LanguageModel.fit(tables.raw("documents"))
     docs = identify_languages(tables.raw("documents"), model)
-    pages = identify_languages(
-        tables.raw("pages"), model, id_col="page_id", text_col="html", address_col="url", markup=True
-    ).withColumnRenamed("doc_id", "page_id")
+    columns = {"id_col": "page_id", "text_col": "html", "address_col": "url"}
+    pages = identify_languages(tables.raw("pages"), model, markup=True, **columns)
+    pages = pages.withColumnRenamed("doc_id", "page_id")
     return docs.unionByName(pages, allowMissingColumns=True).drop("text_key")
 
 
@@ -144,7 +144,7 @@ def url_model_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quantised_embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count every embedding's near duplicates, and mark the one that stays of each group."""
-    return embedding_duplicates(Tables(spark, sf_dir).raw("embeddings"))
+    return link_embeddings(Tables(spark, sf_dir).raw("embeddings"))
 
 
 def lexicon_bpe_round_trip(
