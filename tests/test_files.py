@@ -128,7 +128,8 @@ def test_fresh_shifts_are_saved_and_can_be_repeated(spark, data_dir, tmp_path):
     )
     assert found == [(*row, ",".join(map(str, sum(shifts[1:], [])))) for row in expected]
 
-    frame(spark, {1: (1, 2), 2: (7, 7)}).selectExpr("vec AS place").write.parquet(f"{tmp_path}/bare")
+    bare = frame(spark, {1: (1, 2), 2: (7, 7)}).selectExpr("vec AS place")
+    bare.write.parquet(f"{tmp_path}/bare")
     options = ["", "", "--seed 1", "--seed 1", f"--repeat {tmp_path}/0", "--shift-range 1"]
     for number, option in enumerate(options):
         search = f"search {tmp_path}/bare --vec-column place --query 6,6 -k 1 {option}"

@@ -48,6 +48,7 @@ def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
 
     schema = points.selectExpr("id AS query_id", "id", "0D AS dist_sq").schema.toNullable()
     pairs = copies.repartition(partition_count(points), "low", "high").groupBy("low", "high")
-    best = top_rows_per_group(pairs.applyInArrow(compare, schema), ["query_id"], ["dist_sq", "id"], k)
+    found = pairs.applyInArrow(compare, schema)
+    best = top_rows_per_group(found, ["query_id"], ["dist_sq", "id"], k)
     dist_sq = from_double("dist_sq", arithmetic_type(points)).alias("dist_sq")
     return best.select("query_id", "rank", "id", dist_sq)

@@ -137,7 +137,7 @@ class LiveIndex:
         return untouched.unionByName(self._keyed(latest.dropna(subset="vec")))
 
     def _marks(self, entries: DataFrame, n_entries: int) -> DataFrame:
-        """Entries picked by hash. Spacings are powers of two, so sparser picks lie in denser ones."""
+        """Entries picked by hash. Spacings are powers of two, so sparse picks lie in dense ones."""
         spacing = 1 << (mark_spacing(n_entries, self.curves.grid.dims) - 1).bit_length()
         return entries.where(F.xxhash64("key", "id") % spacing == 0)
 

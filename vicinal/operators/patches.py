@@ -28,9 +28,9 @@ def patch_shapes(places: DataFrame, dims: int, k: int) -> DataFrame:
     patches = _patches(ends, k, query_cols=["own"], point_cols=["other"])
     pairs = zip(axes("other", dims, "double"), axes("own", dims, "double"), strict=True)
     offsets = [f"({other} - {own})" for other, own in pairs]
-    covariances = ", ".join(f"avg({a} * {b}) - avg({a}) * avg({b})" for a in offsets for b in offsets)
+    cells = ", ".join(f"avg({a} * {b}) - avg({a}) * avg({b})" for a in offsets for b in offsets)
     moments = patches.groupBy(F.col("query_id").alias("id")).agg(
-        F.count("*").alias("size"), F.expr(f"array({covariances}) AS covariances")
+        F.count("*").alias("size"), F.expr(f"array({cells}) AS covariances")
     )
 
     def decompose(covariances: pa.Array) -> pa.Array:

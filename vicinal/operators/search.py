@@ -116,7 +116,7 @@ def search_vectors(
     include_equal: bool = True,
     grid: Grid | None = None,
 ) -> DataFrame:
-    """Like :func:`knn_search` for a table without ids: ``vec``, ``dist_sq``, ``distance``, ``rank``.
+    """Like :func:`knn_search` for a table without ids: vectors in, ranked vectors out.
 
     Equal vectors stay separate rows, and ties go to the smaller vector. Rows are told apart by
     their place in the scan, which takes no shuffle and never shows in the result.

@@ -128,7 +128,7 @@ class Sections:
         answer: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
     ) -> DataFrame:
-        """Like :meth:`meet` if every entry is a probe too, but one shuffled row plays both parts."""
+        """Like :meth:`meet` if every entry is a probe too; one shuffled row plays both parts."""
         cuts, copies = self._share_out(self._keys, n_matches, task_count(entries))
         rows = self._with_spare(entries).withColumn("_own", _own_task("id", cuts, copies))
         tasks = F.when(F.col("_spare"), F.array("_own")).otherwise(self._tasks(cuts, copies))

@@ -73,7 +73,8 @@ def write_neighbours(neighbours: DataFrame, folder: str) -> None:
 
     An existing folder is refused.
     """
-    neighbours.repartition(1).sortWithinPartitions("rank").select(format_vector()).write.text(folder)
+    in_order = neighbours.repartition(1).sortWithinPartitions("rank")
+    in_order.select(format_vector()).write.text(folder)
 
 
 def read_neighbours(spark: SparkSession, folder: str) -> DataFrame:
