@@ -83,11 +83,21 @@ def test_classes_match_brute_force(spark, monkeypatch, many_partitions, tiny_lim
     assert all((r.class_size, r.kept) == (sizes[r.class_id], r.doc_id == r.class_id) for r in found)
 
 
-def test_a_crowd_of_near_copies_is_caught_but_a_shared_template_is_not(spark):
+def test_a_crowd_is_caught_and_a_template_spared_in_linear_work(spark, monkeypatch):
+    def counting(members):
+        tiles = covering_tiles(members)
+        sizes.extend([members.count(), tiles.count()])
+        return tiles
+
+    sizes = []
+    monkeypatch.setattr(near_duplicates, "SLICE_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "covering_tiles", counting)
     crowd = [edited(prose(200, 0), 1, i) for i in range(300)]
-    templated = [f"{prose(100, 1)} {prose(11, 2 + i)}" for i in range(300)]
+    templated = [f"{prose(100, 1)} {prose(13, 2 + i)}" for i in range(300)]
     found = near_duplicate_classes(documents(spark, enumerate(crowd + templated)))
     assert rows(found.where("kept"), "doc_id") == [(0,), *((i,) for i in range(300, 600))]
+    n_crowded, n_compared_again = sizes
+    assert n_compared_again < n_crowded and n_crowded >= 600
 
 
 def test_a_similarity_right_at_the_threshold_links(spark):

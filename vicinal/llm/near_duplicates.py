@@ -39,7 +39,10 @@ SLICE_KEYS = 400_000
 _ROW_OVERHEAD_BYTES = 64
 # Rounding must not cost a pair whose similarity is exactly the threshold.
 _TOLERANCE = 1e-9
-_SKETCH = "text_key binary, node long, bands array<long>, total double, keys binary, weights binary"
+_SKETCH = (
+    "text_key binary, node long, bands array<long>, share double, total double, keys binary,"
+    " weights binary"
+)
 
 
 @dataclass(frozen=True)
@@ -169,8 +172,8 @@ def _sketches(
 ) -> DataFrame:
     """The bands and shared shingles of every text that could have a near duplicate.
 
-    No similarity exceeds the share of a text's weight that lies in shingles which occur elsewhere
-    too. A text whose share is below the threshold is thus proved to be alone.
+    No similarity exceeds the ``share`` of a text's weight that lies in shingles which occur
+    elsewhere too. A text whose share is below the threshold is thus proved to be alone.
     """
 
     def sketch_block(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -198,6 +201,7 @@ def _sketches(
                 "text_key": block["text_key"].filter(hopeful),
                 "node": (block["block"][0].as_py() << 32) + np.flatnonzero(hopeful),
                 "bands": pa.array(bands, pa.list_(pa.int64())),
+                "share": share[hopeful],
                 "total": totals[hopeful],
                 "keys": pa.array(keys, pa.binary()),
                 "weights": pa.array(key_weights, pa.binary()),
@@ -232,7 +236,7 @@ def _verified_links(tiles: DataFrame, sketches: DataFrame, threshold: float) ->
         roots = smallest_linked(nodes, *np.triu(similarity >= threshold - _TOLERANCE, 1).nonzero())
         return pa.table({"src": nodes, "dst": roots}).filter(nodes != roots)
 
-    filled = tiles.select(*TILE, "node").join(sketches.drop("text_key", "bands"), "node")
+    filled = tiles.select(*TILE, "node").join(sketches.drop("text_key", "bands", "share"), "node")
     return filled.groupBy(*TILE).applyInArrow(verify, "src long, dst long")
 
 
@@ -240,7 +244,9 @@ def _components(sketches: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link.
 
     The first pass settles small cells and, in linear time, joins up the bulk of large ones. The
-    second compares whatever a large cell holds besides that bulk with all of its members.
+    second compares whatever a large cell holds besides that bulk with all of its members. The bulk
+    may also be texts around one template: two texts whose ``share`` is below 2t / (1 + t) have too
+    much of their own to reach a similarity of t, and need no comparing either.
     """
     members = stored(_cells(sketches))
     sizes = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("n_slices"))
@@ -250,8 +256,10 @@ def _components(sketches: DataFrame, threshold: float) -> DataFrame:
     if large_cells.count() == 0:
         return components
     crowded = lookup(members, large_cells.select("cell"), "cell", "node")
-    crowded = crowded.join(components.withColumnRenamed("component", "clan"), "node", "left")
-    more_links = _verified_links(covering_tiles(crowded), sketches, threshold)
+    distinctive = F.col("share") < 2 * threshold / (1 + threshold) - 2 * _TOLERANCE
+    clan = F.coalesce("component", F.when(distinctive, -1)).alias("clan")
+    clans = sketches.join(components, "node", "left").select("node", clan)
+    more_links = _verified_links(covering_tiles(crowded.join(clans, "node")), sketches, threshold)
     return stored(connected_components(more_links.union(components)))
 
 
