@@ -42,6 +42,10 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
+    return table.count() * row_bytes <= MAX_BROADCAST_BYTES
+
+
 def attach(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, row_bytes: int = 128
 ) -> DataFrame:
@@ -50,7 +54,7 @@ def attach(
     The table is broadcast if its counted rows, of at most ``row_bytes`` each, fit into
     ``MAX_BROADCAST_BYTES``. Otherwise hot keys are salted by the hash of ``spread_by``.
     """
-    if table.count() * row_bytes <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), key, "left")
     return lookup(rows, table, key, spread_by, "left")
 
@@ -85,14 +89,18 @@ def convert_column(
 def match_documents(
     docs: DataFrame, listed: DataFrame, how: str, id_col: str, text_col: str
 ) -> DataFrame:
-    """Semi- or anti-join documents with a list of their ``doc_id`` and ``text_key``.
+    """Semi- or anti-join documents with a stored list of their ``doc_id`` and ``text_key``.
 
-    The key of the text tells apart rows whose ids are null or alike.
+    The key of the text tells apart rows whose ids are null or alike. A list whose counted rows fit
+    into ``MAX_BROADCAST_BYTES`` goes to the documents; only a longer one has them shuffled.
     """
+    listed = listed.select("doc_id", "text_key")
+    if _fits_broadcast(listed, row_bytes=64):
+        listed = F.broadcast(listed)
     keyed = docs.select(
         F.struct("*").alias("row"),
         column(id_col).alias("own_id"),
         digest(text_of(text_col)).alias("own_key"),
     )
     same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key"))
-    return keyed.join(listed.select("doc_id", "text_key"), same, how).select("row.*")
+    return keyed.join(listed, same, how).select("row.*")
