@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from vicinal.llm.bpe.lexicon import TEXT_BYTES_AT_ONCE, Lexicon, Tables
+from vicinal.llm.bpe.lexicon import Lexicon, Tables
 from vicinal.llm.bpe.words import Splitter
 from vicinal.llm.buffers import bounds_of, pack, unpack
 from vicinal.llm.expressions import column, text_of
@@ -80,7 +80,7 @@ def encode_texts(
     added = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
     if round_trip:
         added += ", decoded string"
-    return convert_column(docs, text_col, text_of(text_col), added, start, TEXT_BYTES_AT_ONCE)
+    return convert_column(docs, text_col, text_of(text_col), added, start)
 
 
 def decode_ids(encoded: DataFrame, lexicon: Lexicon, *, ids_col: str = "ids") -> DataFrame:

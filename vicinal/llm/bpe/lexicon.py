@@ -19,11 +19,10 @@ from vicinal.llm.frames import stored
 from vicinal.plans.scratch import scratch_path
 from vicinal.sources.folders import Location
 
-TEXT_BYTES_AT_ONCE = 4 << 20
 # Longer words are left to exact merging, like rare ones.
 MAX_WORD_BYTES = 64
 
-_COUNTS_AT_ONCE = 1_000_000
+_COUNTS_AT_ONCE = 500_000
 
 
 class Tables(NamedTuple):
@@ -101,7 +100,7 @@ def word_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, pending = Splitter(special), []
-        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
+        for batch in slices(batches, "text"):
             words, _ = splitter.split(batch["text"])
             pending.append(pa.RecordBatch.from_struct_array(words.value_counts()))
             if sum(map(len, pending)) > _COUNTS_AT_ONCE:

@@ -37,14 +37,12 @@ def pack(contents: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], name: str, size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the named column has about ``size`` bytes or elements."""
+def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, at about ``SLICE_BYTES`` bytes or elements of the named column."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[name].type) else pc.binary_length
         starts = bounds_of(length(batch[name]).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
         for start, end in zip(cuts, [*cuts[1:], len(batch)], strict=False):
             yield batch.slice(start, end - start)
 

@@ -1,6 +1,6 @@
 """Plan shapes that several corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,30 +15,34 @@ from vicinal.plans.skew import lookup
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing reads the shuffles behind a written table again. Without this they would pile up on
+    # the executors until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
 
 Conversion = Callable[[pa.Array], list[pa.Array]]
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage, where no lost executor takes them along.
-
-    Nothing reads the shuffles behind a written table again, so Spark is asked to release them at
-    once. They would otherwise pile up on the executors until some later garbage collection.
-    """
+    """Compute the rows once into shared storage, where no lost executor takes them along."""
     spark, path = df.sparkSession, scratch_path(df.sparkSession, "corpus")
-    with _releasing_shuffles(spark):
-        df.write.parquet(path, compression="zstd")
+    with _configured(spark, _WHILE_STORING):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -60,12 +64,7 @@ def attach(
 
 
 def convert_column(
-    df: DataFrame,
-    name: str,
-    values: Column,
-    added: str,
-    start: Callable[[], Conversion],
-    slice_size: int = SLICE_BYTES,
+    df: DataFrame, name: str, values: Column, added: str, start: Callable[[], Conversion]
 ) -> DataFrame:
     """Replace the named column by the ``added`` ones, which Python makes of its ``values``.
 
@@ -79,7 +78,7 @@ def convert_column(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversion = start()
-        for batch in slices(batches, "c0", slice_size):
+        for batch in slices(batches, "c0"):
             own, *passing = batch.columns
             yield pa.record_batch([*passing, *conversion(own)], names=schema.names)
 

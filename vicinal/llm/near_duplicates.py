@@ -32,7 +32,7 @@ from vicinal.llm.tiles import TILE, chained_tiles, covering_tiles, smallest_link
 from vicinal.operators.components import connected_components
 from vicinal.plans.skew import lookup
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 SLICE_TEXTS = 512
 SLICE_KEYS = 400_000
 
