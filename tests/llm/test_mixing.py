@@ -41,7 +41,7 @@ def test_epochs_raise_capacity_and_cap_an_impossible_budget(spark):
 
 
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "DOCS_PER_STRETCH", 16)
+    monkeypatch.setattr(mixing, "STRETCHES_PER_PASS", 16)
     sizes = {i: 1 + i % 23 for i in range(400)}
     listed = [(i, prose(n, i), "en", "rare" if i % 10 == 0 else "hot") for i, n in sizes.items()]
     docs = documents(spark, listed)

@@ -7,6 +7,7 @@ epoch after epoch, until its budget is met. All sums run on a narrow table of to
 documents themselves are only filtered against one cut-off per leaf.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from vicinal.llm.expressions import WORD, column, digest, mapped, text_of, uniform
 from vicinal.llm.frames import attach, stored
 
-DOCS_PER_STRETCH = 4096
+STRETCHES_PER_PASS = 128
 
 
 @dataclass(frozen=True)
@@ -115,23 +116,27 @@ def _place_in_epoch(seed: int, epoch: str) -> Column:
 def _cutoffs(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Per ``leaf``, the ``last_place`` of its unfinished epoch that is needed to meet the budget.
 
-    No leaf is sorted. Its order is cut into stretches of about ``DOCS_PER_STRETCH`` documents,
-    running sums of their totals find the one where the budget ends, and only that is ranked.
+    No leaf is sorted. Its order is cut into ``STRETCHES_PER_PASS`` stretches, running sums of their
+    totals find the one where the budget ends, and the next pass cuts that one alone. So however
+    large a leaf is, no window holds more than about that many rows.
     """
-    placed = attach(sizes, plan, "leaf", "identity").where("rest > 0")
-    placed = placed.withColumn("place", _place_in_epoch(seed, "full_epochs"))
-    number = F.floor(F.col("place") * F.ceil(F.col("n_docs") / DOCS_PER_STRETCH))
-    placed = placed.withColumn("stretch", F.struct("leaf", number.alias("number")))
 
     def where_budget_ends(rows: DataFrame, step: str) -> DataFrame:
         totals = rows.groupBy("leaf", "rest", step).agg(F.sum("n_tokens").alias("n_tokens"))
-        before = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("n_tokens")
-        left = totals.withColumn("rest", F.col("rest") - before)
+        so_far = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(step))
+        left = totals.withColumn("rest", F.col("rest") - so_far + F.col("n_tokens"))
         return left.where("rest > 0 AND rest <= n_tokens")
 
-    last_stretch = stored(where_budget_ends(placed, "stretch").select("stretch", "rest"))
-    inside = attach(placed.drop("rest"), last_stretch, "stretch", "identity").where("rest > 0")
-    return where_budget_ends(inside, "place").select("leaf", F.col("place").alias("last_place"))
+    rows = attach(sizes, plan, "leaf", "identity").where("rest > 0")
+    place = _place_in_epoch(seed, "full_epochs").alias("place")
+    rows = rows.select("leaf", "rest", "n_tokens", place)
+    (largest,) = plan.agg(F.max("n_docs")).first()
+    for depth in range(1, math.ceil(math.log(largest or 1, STRETCHES_PER_PASS))):
+        number = F.floor(F.col("place") * STRETCHES_PER_PASS**depth).alias("number")
+        rows = rows.withColumn("stretch", F.struct("leaf", number))
+        last = stored(where_budget_ends(rows, "stretch").select("stretch", "rest"))
+        rows = stored(attach(rows.drop("rest"), last, "stretch", "place").where("rest > 0"))
+    return where_budget_ends(rows, "place").select("leaf", F.col("place").alias("last_place"))
 
 
 def mix_sources(
