@@ -56,6 +56,18 @@ def test_a_tag_on_pages_of_every_language_loses_its_weight(spark, model):
     assert found[1].confidence < 0.5
 
 
+def test_a_much_copied_text_does_not_take_over_its_language(spark):
+    listed = [(i, prose(50, i)) for i in range(20)]
+    once, often = (LanguageModel.fit(documents(spark, listed + listed[:1] * n)) for n in (0, 2000))
+    assert (once.log_ratios == often.log_ratios).all()
+
+
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.npz")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model.npz")
+    assert loaded.languages == model.languages and (loaded.log_ratios == model.log_ratios).all()
+
+
 def test_declarations(spark):
     cases = {
         "<HTML class=x LANG=de-AT>": "de",

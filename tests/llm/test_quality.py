@@ -4,10 +4,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, runs_python, with_clashes
 from tests.support import assert_same_rows, rows, run_sql
 from vicinal.llm import frames, jobs, jobs_sql
+from vicinal.llm.expressions import domain_of, host_of
 from vicinal.llm.quality import fit_priors, judge_by_host
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
@@ -57,6 +59,17 @@ def test_much_evidence_rejects_a_host_and_little_does_not(spark, monkeypatch, sa
     assert 0.1 < next(r.host_rates.repetitive for r in judged if r.host == "unlucky.net") < 0.5
 
 
+def test_domains_of_addresses(spark):
+    cases = {
+        " HTTP://me@www.News.Example.com.:8080/a?b ": "example.com",
+        "shop.example.co.uk/x": "example.co.uk",
+        "http://192.0.2.7/": "192.0.2.7",
+        "books": "books",
+    }
+    found = spark.range(1).select(*(domain_of(host_of(F.lit(address))) for address in cases))
+    assert list(found.first()) == list(cases.values())
+
+
 def test_the_prior_recovers_the_distribution_of_rates(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(5, 200, 3000)

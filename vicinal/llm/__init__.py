@@ -7,7 +7,7 @@ narrow row for each, and those that change documents pass the other columns thro
 from vicinal.llm.bpe.codec import decode_ids, encode_texts
 from vicinal.llm.bpe.lexicon import Lexicon, compile_lexicon
 from vicinal.llm.chat import PartVisitor, format_chats, read_turns, text_under_loss
-from vicinal.llm.convolution import NetworkSettings
+from vicinal.llm.convolution import Network, NetworkSettings
 from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
 from vicinal.llm.language import drop_rejected_languages, identify_languages
 from vicinal.llm.language_model import LanguageModel
@@ -29,6 +29,7 @@ __all__ = [
     "Level",
     "Lexicon",
     "MinHashSettings",
+    "Network",
     "NetworkSettings",
     "PartVisitor",
     "Recipe",

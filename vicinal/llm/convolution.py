@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from vicinal.kernels.batches import ranges
 from vicinal.llm.buffers import bounds_of, hash_words, is_letter, lowered
+from vicinal.llm.saving import ArrayModel
 
 _POSITIONS_AT_ONCE = 16_384
 # Adam's usual rates of decay.
@@ -57,7 +58,7 @@ def word_buckets(texts: pa.Array) -> Words:
 
 
 @dataclass
-class Network:
+class Network(ArrayModel):
     """Row ``i + 1`` of ``embeddings`` is that of ``buckets[i]``, and row 0 is zero.
 
     ``kernels`` is indexed by offset, filter and dimension; a narrower filter ends in zeros.

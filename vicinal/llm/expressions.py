@@ -69,10 +69,13 @@ def host_of(address: Column) -> Column:
 
 
 def domain_of(host: Column) -> Column:
-    """The registered name of a host: its last two labels, or three under the likes of co.uk."""
+    """The registered name of a host: its last two labels, or three under the likes of co.uk.
+
+    A numeric address stays whole.
+    """
     under_registry = host.rlike(rf"\.(?:{_REGISTRY_LABELS})\.[a-z]{{2}}$")
     last = [F.substring_index(host, ".", -n_labels) for n_labels in (3, 2)]
-    return F.when(under_registry, last[0]).otherwise(last[1])
+    return F.when(host.rlike(r"^[0-9.]+$"), host).when(under_registry, last[0]).otherwise(last[1])
 
 
 def suffix_of(host: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.buffers import is_letter, lowered, slices
 from vicinal.llm.expressions import mapped, text_of, uniform
+from vicinal.llm.saving import ArrayModel
 
 # The standard code for an undetermined language; here also for any that the model lacks.
 UNDETERMINED = "und"
@@ -34,7 +35,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(ArrayModel):
     """``log_ratios`` has a row per language: each bucket's log probability over the uniform one.
 
     The first language is ``UNDETERMINED``, which is uniform and wins where no other one fits.
@@ -54,8 +55,9 @@ class LanguageModel:
     ) -> Self:
         """Learn from the whole texts of about ``rows_per_language`` rows of each label.
 
-        Rows without a label or without letters teach nothing; with no others, the model knows
-        only ``UNDETERMINED``. More than ``MAX_LANGUAGES`` labels are refused.
+        Copies of a text count once. Rows without a label or without letters teach nothing; with no
+        others, the model knows only ``UNDETERMINED``. More than ``MAX_LANGUAGES`` labels are
+        refused.
         """
         labelled = docs.select(
             F.lower(text_of(label_col)).alias("label"), text_of(text_col).alias("text")
@@ -66,9 +68,8 @@ class LanguageModel:
         shares = {label: rows_per_language / size for label, size in sizes.items()}
         numbers = {label: number for number, label in enumerate(sizes)}
         sample = labelled.where(uniform(F.col("text")) < mapped(F.col("label"), shares, 0.0))
-        counts = _count_trigrams(
-            sample.select(mapped(F.col("label"), numbers, 0).alias("number"), "text"), len(sizes)
-        )
+        sample = sample.select(mapped(F.col("label"), numbers, 0).alias("number"), "text")
+        counts = _count_trigrams(sample.distinct(), len(sizes))
         known = counts.any(axis=1)
         ratios = counts[known] / counts[known].mean(axis=1, keepdims=True)
         log_ratios = np.log((1 - _UNSEEN_SHARE) * ratios + _UNSEEN_SHARE)

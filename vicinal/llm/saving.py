@@ -1,0 +1,24 @@
+"""Saving fitted models, so that one fit can serve many corpora."""
+
+import io
+from typing import Self
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from vicinal.sources.folders import Location
+
+
+class ArrayModel:
+    """A base for dataclasses whose fields are NumPy arrays or tuples of names."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new ``.npz`` file, on any file system that Spark can reach."""
+        np.savez_compressed(content := io.BytesIO(), **vars(self))
+        Location(spark, path).write_bytes(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = dict(np.load(io.BytesIO(Location(spark, path).read_bytes())))
+        names = {field: tuple(v.tolist()) for field, v in arrays.items() if v.dtype.kind == "U"}
+        return cls(**arrays | names)

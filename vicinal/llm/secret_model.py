@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinal.llm.expressions import column, let, text_of, uniform
+from vicinal.llm.saving import ArrayModel
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/=_-")
 ALPHABET = "".join(_CLASSES)
@@ -31,7 +32,7 @@ _CLASS_SHARE = 0.25
 
 
 @dataclass(frozen=True)
-class SecretModel:
+class SecretModel(ArrayModel):
     """``log_ratios[a, b]``: how much likelier character b follows a in a secret, in nats."""
 
     log_ratios: np.ndarray

@@ -54,7 +54,7 @@ def fit_toxicity(
 
     Each label gets up to half of the rows, and weights restore its true share. At least
     ``calibration_share`` of the labels are left for :func:`calibrate_thresholds`. Labels that are
-    null or name no document are ignored, and of several texts with one id, each counts once.
+    null or name no document are ignored, and copies of a text count once.
     """
     known = _usable_labels(labels, id_col, label_col)
     sizes = dict(known.groupBy("toxic").count().collect())
@@ -70,7 +70,8 @@ def fit_toxicity(
             words = pack(*word_buckets(batch["text"]))
             yield batch.select(["draw", "toxic"]).append_column("words", words)
 
-    rows = sample.mapInArrow(hashed, "draw double, toxic int, words binary").toArrow()
+    distinct = sample.groupBy("text", "toxic").agg(F.min("draw").alias("draw"))
+    rows = distinct.mapInArrow(hashed, "draw double, toxic int, words binary").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("words", "ascending")])
     toxic = rows["toxic"].to_numpy()
     words = Words(*unpack(rows["words"], np.uint32))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.expressions import column, let, text_of, uniform
 from vicinal.llm.frames import attach, stored
+from vicinal.plans.skew import lookup
 
 VERDICTS = ("allow", "block")
 
@@ -131,17 +132,21 @@ def filter_urls(
     one row of ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score`` in nats per
     character, and ``threshold``.
 
-    A null URL is empty. URLs of any length are scored whole, and repeated rows each count. A
-    score equal to the threshold is allowed, as is every URL without a rule if :func:`calibrate`
-    finds no threshold. Ids may be null, other columns are ignored whatever their names, and an
-    empty table gives an empty result.
+    A null URL is empty, and URLs of any length are scored whole. A repeated URL teaches once, as
+    rejected if any of its rows is. A score equal to the threshold is allowed, as is every URL
+    without a rule if :func:`calibrate` finds no threshold. Ids may be null, other columns are
+    ignored whatever their names, and an empty table gives an empty result.
     """
     if order < 1 or min_context_count < 1:
         raise ValueError("order and min_context_count must be positive")
-    urls = _labelled_urls(pages, rules, id_col, url_col, label_col)
+    rows = _labelled_urls(pages, rules, id_col, url_col, label_col)
+    distinct = rows.groupBy("url").agg(F.bool_or(F.col("label") == "block").alias("blocked"))
+    label = F.when(F.col("blocked"), "block").when(~F.col("blocked"), "allow").alias("label")
+    # Storing the URLs fixes their numbers.
+    urls = stored(distinct.select("url", label, F.monotonically_increasing_id().alias("url_no")))
     held_out = uniform(F.col("url")) < calibration_share
     grams = urls.select(
-        "row_no",
+        "url_no",
         F.when(~held_out, F.col("label")).alias("teaches"),
         F.explode(_grams(F.col("url"), order)).alias("gram"),
     )
@@ -151,16 +156,16 @@ def filter_urls(
     ratios = stored(gram_log_ratios(stored(counts), order, min_context_count))
     steps = F.sum((F.col("log_ratio") * _STEPS_PER_NAT).cast("long"))
     scores = stored(
-        attach(grams, ratios, "gram", "row_no", row_bytes=48 + order)
-        .groupBy("row_no")
+        attach(grams, ratios, "gram", "url_no", row_bytes=48 + order)
+        .groupBy("url_no")
         .agg((steps / F.count("*") / _STEPS_PER_NAT).alias("score"))
     )
-    scored = urls.join(scores, "row_no")
+    scored = urls.join(scores, "url_no")
     threshold = calibrate(scored.where(held_out & F.isnotnull("label")), max_false_blocks)
     limit = F.lit(threshold).cast("double")
     by_model = F.when(F.col("score") > limit, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", by_model).alias("verdict")
-    return scored.select(
+    return lookup(rows, scored.select("url", "score"), "url", "page_id").select(
         "page_id", "host", "path", "fit.rule", verdict, "score", limit.alias("threshold")
     )
 
@@ -168,17 +173,14 @@ def filter_urls(
 def _labelled_urls(
     pages: DataFrame, rules: Sequence[UrlRule], id_col: str, url_col: str, label_col: str | None
 ) -> DataFrame:
-    """The URLs with their parts, rule and label. Storing them fixes each one's ``row_no``."""
+    """The URLs with their parts, the rule that is their ``fit``, and their ``label`` or null."""
     host, path = url_parts(text_of(url_col))
     parsed = pages.select(
         column(id_col).alias("page_id"),
         text_of(url_col).alias("url"),
         host.alias("host"),
         path.alias("path"),
-        F.nullif(text_of(label_col), F.lit("")).alias("label"),
-    )
-    return stored(
-        parsed.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("label", F.coalesce("fit.verdict", "label"))
-        .withColumn("row_no", F.monotonically_increasing_id())
+        F.when(text_of(label_col).isin(*VERDICTS), text_of(label_col)).alias("label"),
     )
+    ruled = parsed.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
+    return ruled.withColumn("label", F.coalesce("fit.verdict", "label"))
