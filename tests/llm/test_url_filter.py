@@ -21,7 +21,7 @@ def brute_log_likelihood(url, examples, order):
         return [(padded[i - order + 1 : i], padded[i]) for i in range(order - 1, len(padded))]
 
     followers = defaultdict(Counter)
-    for context, symbol in (step for example in examples for step in steps(example)):
+    for context, symbol in (step for example in set(examples) for step in steps(example)):
         for start in range(order):
             followers[context[start:]][symbol] += 1
     total = 0.0
