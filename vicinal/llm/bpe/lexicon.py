@@ -15,7 +15,7 @@ from vicinal.llm.bpe.vocabulary import Vocabulary
 from vicinal.llm.bpe.words import Splitter
 from vicinal.llm.buffers import slices
 from vicinal.llm.expressions import text_of
-from vicinal.llm.frames import stored
+from vicinal.llm.frames import limit_arrow_batches, stored
 from vicinal.plans.scratch import scratch_path
 from vicinal.sources.folders import Location
 
@@ -94,21 +94,24 @@ def word_counts(
 ) -> DataFrame:
     """How often, ``n``, each ``word`` occurs in all texts. Tasks add up before they shuffle."""
 
-    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(parts).group_by("values", use_threads=False)
-        return grouped.aggregate([("counts", "sum")]).rename_columns(["word", "n"]).to_batches()
+    def added_up(parts: list[pa.StructArray]) -> pa.RecordBatch:
+        words, counts = pa.concat_arrays(parts).flatten()
+        words = words.dictionary_encode()
+        totals = np.bincount(words.indices.to_numpy(), counts.to_numpy())
+        return pa.record_batch({"word": words.dictionary, "n": totals.astype(np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, pending = Splitter(special), []
         for batch in slices(batches, "text"):
             words, _ = splitter.split(batch["text"])
-            pending.append(pa.RecordBatch.from_struct_array(words.value_counts()))
+            pending.append(words.value_counts())
             if sum(map(len, pending)) > _COUNTS_AT_ONCE:
-                yield from added_up(pending)
+                yield added_up(pending)
                 pending = []
         if pending:
-            yield from added_up(pending)
+            yield added_up(pending)
 
+    limit_arrow_batches(docs.sparkSession)
     counted = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "word binary, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 

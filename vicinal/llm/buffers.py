@@ -45,6 +45,8 @@ def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBa
         cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
         for start, end in zip(cuts, [*cuts[1:], len(batch)], strict=False):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and would otherwise sit on all that Arrow has ever allocated.
+    pa.default_memory_pool().release_unused()
 
 
 def lowered(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,6 @@
 """Plan shapes that several corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,34 +14,33 @@ from vicinal.plans.skew import lookup
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_WHILE_STORING = {
-    # Nothing reads the shuffles behind a written table again. Without this they would pile up on
-    # the executors until some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts is held several times over, outside the heap and in the Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
-}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Conversion = Callable[[pa.Array], list[pa.Array]]
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand Python small batches; this changes no result.
+
+    A batch is held several times over outside the heap, and Spark's default suits narrow rows.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage, where no lost executor takes them along."""
+    """Compute the rows once into shared storage, where no lost executor takes them along.
+
+    Nothing reads the shuffles behind a written table again, so Spark is asked to release them at
+    once. They would otherwise pile up on the executors until some later garbage collection.
+    """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, "corpus")
-    with _configured(spark, _WHILE_STORING):
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
         df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -71,6 +69,7 @@ def convert_column(
     Each task calls ``start`` once and applies the result to slices of bounded size. The other
     columns pass through under any names, except those that an added column takes.
     """
+    limit_arrow_batches(df.sparkSession)
     new = StructType.fromDDL(added)
     others = df.drop(name, *new.names).schema
     schema = StructType([*others, *new])

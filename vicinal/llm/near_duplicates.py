@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vicinal.llm.buffers import bounds_of, pack, unpack
 from vicinal.llm.expressions import column, digest, text_of
-from vicinal.llm.frames import match_documents, stored
+from vicinal.llm.frames import limit_arrow_batches, match_documents, stored
 from vicinal.llm.shingles import (
     Shingles,
     WeightedSampler,
@@ -84,6 +84,7 @@ def near_duplicate_classes(
     ``text_key``. Other columns are ignored whatever their names, and an empty table gives an empty
     result.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     documents = stored(
         texts.groupBy("doc_id", digest(F.col("text")).alias("text_key")).agg(
