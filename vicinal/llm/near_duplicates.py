@@ -30,6 +30,7 @@ from vicinal.llm.shingles import (
 )
 from vicinal.llm.tiles import TILE, chained_tiles, covering_tiles, smallest_linked
 from vicinal.operators.components import connected_components
+from vicinal.plans.sizing import partition_count
 from vicinal.plans.skew import lookup
 
 BLOCK_BYTES = 2 << 20
@@ -148,7 +149,7 @@ def _frequencies(blocks: DataFrame, n_ranges: int, width: int) -> DataFrame:
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(sizes)),
-                "range": range_no[firsts].astype(np.int64),
+                "range": range_no[firsts].astype(np.int32),
                 "hashes": pack(hashes, bounds_of(sizes)),
                 "counts": pack(counts.astype(np.uint32), bounds_of(sizes)),
             }
@@ -162,9 +163,10 @@ def _frequencies(blocks: DataFrame, n_ranges: int, width: int) -> DataFrame:
 
     return (
         blocks.groupBy("block")
-        .applyInArrow(count_block, "block long, range long, hashes binary, counts binary")
+        .applyInArrow(count_block, "block long, range int, hashes binary, counts binary")
+        .repartitionById(min(n_ranges, partition_count(blocks)), "range")
         .groupBy("range")
-        .applyInArrow(sum_range, "block long, range long, frequencies binary")
+        .applyInArrow(sum_range, "block long, range int, frequencies binary")
     )
 
 
@@ -273,7 +275,8 @@ def _name_classes(documents: DataFrame, copies: DataFrame, linked: DataFrame) ->
     leaders = members.groupBy("group").agg(
         F.min("rank").alias("leader"), F.sum("n_docs").alias("class_size")
     )
-    named = lookup(members, leaders, "group", "text_key").select("text_key", "leader", "class_size")
+    named = lookup(members, stored(leaders), "group", "text_key")
+    named = named.select("text_key", "leader", "class_size")
     leader = F.coalesce("leader", rank)
     return lookup(documents, named, "text_key", "doc_id", "left").select(
         "doc_id",
