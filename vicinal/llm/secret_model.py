@@ -13,7 +13,6 @@ from vicinal.llm.saving import ArrayModel
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/=_-")
 ALPHABET = "".join(_CLASSES)
-TOKEN_CHARACTER = "[A-Za-z0-9+/=_-]"
 
 # The alphabets in which keys are commonly written: hexadecimal, base 32, 36, 62 and 64.
 _KEY_ALPHABETS = (
@@ -51,7 +50,7 @@ class SecretModel(ArrayModel):
         transitions = samples.select(
             column(label_col).cast("boolean").alias("secret"),
             F.explode(let(F.split(text_of(text_col), ""), pairs)).alias("pair"),
-        ).where(F.isnotnull("secret") & F.col("pair").rlike(f"{TOKEN_CHARACTER}{{2}}"))
+        ).where(F.isnotnull("secret") & F.col("pair").rlike(f"[{ALPHABET}]{{2}}"))
         counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
         for secret, (a, b), n in transitions.groupBy("secret", "pair").count().collect():
             counts[int(secret), ALPHABET.index(a), ALPHABET.index(b)] = n
