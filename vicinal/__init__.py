@@ -47,6 +47,7 @@ from vicinal.operators.exact_join import (
 from vicinal.operators.hierarchy import stable_clusters
 from vicinal.operators.layout import layout_2d
 from vicinal.operators.live_index import LiveIndex
+from vicinal.operators.matching import match_closest_first
 from vicinal.operators.patches import hot_spots, patch_shapes
 from vicinal.operators.points import (
     fetch_rows,
@@ -143,6 +144,7 @@ __all__ = [
     "learn_axis_weights",
     "local_outlier_factor",
     "locations",
+    "match_closest_first",
     "measure_grid",
     "merge_candidates",
     "minimum_spanning_forest",

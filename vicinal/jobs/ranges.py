@@ -6,8 +6,11 @@ A *location* is a distinct vector of the points, named after the smallest id on
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinal.jobs.output import output_folder, with_point_id
 from vicinal.operators import range_join
+from vicinal.operators.matching import match_closest_first
 from vicinal.operators.points import locations, spread_to_points
+from vicinal.sources.folders import save_table
 from vicinal.sources.tables import POINT_GRID, Tables
 
 # Children per cell: counting gains from covering cells early, listing only from few passes.
@@ -56,6 +59,16 @@ def neighbour_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_to_points(points, others, POINT_GRID).withColumnRenamed("id", "point_id")
 
 
+def match_one_to_one(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Save a point of its own for each query, closest pairs first, as for cases and controls.
+
+    A query that finds no unused point within its radius is saved with nulls.
+    """
+    tables, output = Tables(spark, sf_dir), output_folder(spark, output)
+    pairs = match_closest_first(tables.queries(), tables.points(), POINT_GRID)
+    return save_table(with_point_id(pairs), output)
+
+
 def _pyramid(tables: Tables, max_children: int) -> range_join.CellPyramid:
     places = locations(tables.points(), POINT_GRID)
     return range_join.CellPyramid(places, POINT_GRID, max_children=max_children)

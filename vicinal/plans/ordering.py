@@ -43,6 +43,27 @@ def number_rows(df: DataFrame, order_by: SortKeys, name: str = "position") -> Nu
     return Numbered(pinned.withColumn(name, position).drop("_part"), sum(sizes.values()))
 
 
+def number_within_groups(df: DataFrame, group: str, order_by: SortKeys, name: str) -> DataFrame:
+    """Number the rows of each value of the integer column ``group`` from 0, however many they are.
+
+    Rows are numbered within their range partition. Only the group with which a partition opens can
+    have begun earlier, so one record per partition yields the offsets. ``group`` is never null.
+    """
+    ranged = df.repartitionByRange(group, *order_by).withColumn("_part", F.spark_partition_id())
+    place = F.row_number().over(Window.partitionBy("_part", group).orderBy(*order_by))
+    pinned = checkpoint(checkpoint(ranged).withColumn(name, place.cast("long") - 1))
+    ends = pinned.groupBy("_part").agg(F.max(F.struct(group, name))).collect()
+    n_parts = max((part for part, _ in ends), default=0) + 1
+    continued, offsets = [0] * n_parts, [0] * n_parts
+    open_group, n_rows = 0, 0
+    for part, (last_group, last_place) in sorted(ends):
+        continued[part], offsets[part] = open_group, n_rows
+        n_rows = last_place + 1 + (n_rows if last_group == open_group else 0)
+        open_group = last_group
+    offset = f"IF({group} = {long_array(continued)}[_part], {long_array(offsets)}[_part], 0)"
+    return pinned.withColumn(name, F.col(name) + F.expr(offset)).drop("_part")
+
+
 def place_among(
     rows: DataFrame, probes: DataFrame, key: str, tie_break: str
 ) -> tuple[Numbered, Numbered]:
