@@ -76,7 +76,12 @@ def test_odd_rows(spark):
 
 
 def test_an_endless_conversation_spreads_over_bounded_rows(spark):
-    turns = spark.range(1000).selectExpr("1L conv_id", "id turn", "'user' role", "string(id) text")
+    turns = spark.range(1000).select(
+        F.lit(1).alias("conv_id"),
+        F.col("id").alias("turn"),
+        F.lit("user").alias("role"),
+        F.col("id").cast("string").alias("text"),
+    )
     chats = read_back(format_chats(turns, segment_turns=64)).orderBy("segment").collect()
     assert max(chat.n_turns for chat in chats) == 64
     assert [turn.text for chat in chats for turn in chat.turns] == list(map(str, range(1000)))

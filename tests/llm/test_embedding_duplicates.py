@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, rows, run_sql
@@ -92,7 +93,7 @@ def test_odd_rows(spark):
     expected = [(i, 0, i, True) for i in range(len(unusable))] + [(20, 3, 20, True)] * 2
     expected += [(21, 3, 20, False), (22, 0, 22, True), (23, 1, 23, True), (24, 1, 23, False)]
     assert rows(found.dropna()) == [*expected, (25, 0, 25, True)]
-    assert rows(found.where("vec_id IS NULL")) == [(None, 3, 20, False)]
+    assert rows(found.where(F.col("vec_id").isNull())) == [(None, 3, 20, False)]
     assert link_embeddings(table.limit(0)).collect() == []
 
 

@@ -87,7 +87,7 @@ def test_odd_rows(spark, model):
     assert [found[i][1:4] for i in (1, 2, 3)] == [("und", 0.0, False)] * 3
     kept = drop_rejected_languages(docs, verdicts)
     assert (kept.columns, kept.count(), verdicts.count()) == (docs.columns, 6, 9)
-    only_german = identify_languages(docs, model, wanted=["de"]).where("kept")
+    only_german = identify_languages(docs, model, wanted=["de"]).where(F.col("kept"))
     assert list(by_id(only_german)) == [-(2**63)]
 
 
@@ -101,15 +101,17 @@ def test_without_rows_or_labels(spark):
 
 def test_held_out_accuracy(spark, larger_data_dir):
     docs = Tables(spark, larger_data_dir).raw("documents")
-    unseen = docs.where("doc_id % 2 = 1")
-    found = identify_languages(unseen, LanguageModel.fit(docs.where("doc_id % 2 = 0")))
-    right = found.join(unseen, "doc_id").where("kept AND language = lang")
+    unseen = docs.where(F.col("doc_id") % 2 == 1)
+    found = identify_languages(unseen, LanguageModel.fit(docs.where(F.col("doc_id") % 2 == 0)))
+    right = found.join(unseen, "doc_id").where(F.col("kept") & (F.col("language") == F.col("lang")))
     assert right.count() >= 0.97 * unseen.count()
 
 
 def test_job_covers_documents_and_pages(spark, data_dir):
     found, tables = jobs.fused_language_id(spark, data_dir), Tables(spark, data_dir)
-    counts = found.selectExpr("count(doc_id)", "count(page_id)", "count_if(language = declared)")
+    counts = found.agg(
+        F.count("doc_id"), F.count("page_id"), F.count_if(F.col("language") == F.col("declared"))
+    )
     n_docs, n_pages, n_as_declared = counts.first()
     assert (n_docs, n_pages) == (tables.raw("documents").count(), tables.raw("pages").count())
     assert n_as_declared >= 0.9 * n_pages

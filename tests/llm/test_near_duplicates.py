@@ -95,7 +95,7 @@ def test_a_crowd_is_caught_and_a_template_spared_in_linear_work(spark, monkeypat
     crowd = [edited(prose(200, 0), 1, i) for i in range(300)]
     templated = [f"{prose(100, 1)} {prose(13, 2 + i)}" for i in range(300)]
     found = near_duplicate_classes(documents(spark, enumerate(crowd + templated)))
-    assert rows(found.where("kept"), "doc_id") == [(0,), *((i,) for i in range(300, 600))]
+    assert rows(found.where(F.col("kept")), "doc_id") == [(0,), *((i,) for i in range(300, 600))]
     n_crowded, n_compared_again = sizes
     assert n_compared_again < n_crowded and n_crowded >= 600
 
@@ -107,15 +107,18 @@ def test_a_similarity_right_at_the_threshold_links(spark):
 
 
 def test_tiles_are_bounded_cover_outsiders_and_spare_the_clan(spark):
-    members = spark.range(1000).selectExpr(
-        "0L AS cell", "id AS node", "0.05D AS load", "IF(id < 30, NULL, 7L) AS clan"
+    members = spark.range(1000).select(
+        F.lit(0).cast("long").alias("cell"),
+        F.col("id").alias("node"),
+        F.lit(0.05).alias("load"),
+        F.when(F.col("id") < 30, None).otherwise(F.lit(7).cast("long")).alias("clan"),
     )
     tiles = covering_tiles(members).groupBy(*TILE).agg(F.collect_set("node")).collect()
     assert max(len(tile[-1]) for tile in tiles) < 80
     assert sum(len(tile[-1]) for tile in tiles) < 4 * 1000
     for outsider in range(30):
         assert len({node for *_, nodes in tiles if outsider in nodes for node in nodes}) == 1000
-    assert covering_tiles(members.where("clan = 7")).count() == 0
+    assert covering_tiles(members.where(F.col("clan") == 7)).count() == 0
 
 
 def test_odd_rows(spark):
@@ -125,7 +128,7 @@ def test_odd_rows(spark):
     found = by_id(classes)
     assert [found[i].class_id for i in (1, 2, 3, 4, 9, 5)] == [1, 1, 1, 4, 4, 5]
     assert (found[5].n_rows, found[5].class_size) == (2, 1)
-    nameless = classes.where("doc_id IS NULL").select("class_id", "kept").collect()
+    nameless = classes.where(F.col("doc_id").isNull()).select("class_id", "kept").collect()
     assert set(map(tuple, nameless)) == {(10, False), (None, True)}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
@@ -22,9 +23,9 @@ def test_every_stage_takes_effect(spark):
     masked = f"{prose(50, 40)} password: [REDACTED]"
     expected = {row[0]: (row[1], len(row[1])) for row in [*clean, (40, masked)]}
     assert {i: (row.text, row.n_chars) for i, row in by_id(redacted).items()} == expected
-    assert mixed.where("source = 'src1'").count() == 8
-    assert mixed.where("source = 'web'").count() < 27
-    assert encoded.where("lossless").count() == mixed.count()
+    assert mixed.where(F.col("source") == "src1").count() == 8
+    assert mixed.where(F.col("source") == "web").count() < 27
+    assert encoded.where(F.col("lossless")).count() == mixed.count()
     assert by_id(encoded)[40].ids == Tokenizer.from_file(tokenizer_path()).encode(masked).ids
 
 
@@ -40,5 +41,5 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
 
 def test_the_whole_run(spark, odd_data_dir):
     encoded = run(spark, odd_data_dir)
-    n_rows, n_lossless = encoded.selectExpr("count(*)", "count_if(lossless)").first()
+    n_rows, n_lossless = encoded.agg(F.count("*"), F.count_if("lossless")).first()
     assert n_rows == n_lossless > 500

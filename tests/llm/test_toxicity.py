@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
 from tests.support import rows
@@ -96,13 +97,13 @@ def test_odd_rows(spark, model, labels):
     assert (flagged.count(), [i for i, row in found.items() if row.flagged]) == (len(listed), [9])
     assert score_toxicity(docs, model.network).first().draw == "mine"
     blank = fit_toxicity(docs.limit(0), labels.limit(0))
-    assert flag_toxicity(docs, blank, labels.limit(0)).where("flagged").collect() == []
+    assert flag_toxicity(docs, blank, labels.limit(0)).where(F.col("flagged")).collect() == []
     assert flag_toxicity(docs.limit(0), fit_toxicity(docs.limit(3), labels), labels).collect() == []
 
 
 def test_job_is_accurate_on_its_held_out_fifth(spark, larger_data_dir):
-    found = jobs.convolutional_toxicity(spark, larger_data_dir).where("held_out")
+    found = jobs.convolutional_toxicity(spark, larger_data_dir).where(F.col("held_out"))
     judged = found.join(Tables(spark, larger_data_dir).raw("labels"), "doc_id")
-    assert judged.where("predicted = toxic").count() >= 0.92 * judged.count()
-    toxic = judged.where("toxic = 1")
-    assert toxic.where("predicted = 1").count() >= toxic.count() / 2
+    assert judged.where(F.col("predicted") == F.col("toxic")).count() >= 0.92 * judged.count()
+    toxic = judged.where(F.col("toxic") == 1)
+    assert toxic.where(F.col("predicted") == 1).count() >= toxic.count() / 2

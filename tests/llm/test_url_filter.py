@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, prose, runs_python, with_clashes
 from tests.support import assert_same_rows, rows, run_sql
@@ -85,7 +86,7 @@ def test_calibration_bounds_the_false_blocks(spark):
     held_out = small_table(spark, listed, "label string, score double")
     assert calibrate(held_out, 0.05) == pytest.approx(0.95, abs=0.002)
     assert calibrate(held_out, 0.5) == pytest.approx(0.7)
-    assert calibrate(held_out.where("label = 'allow'"), 0.05) is None
+    assert calibrate(held_out.where(F.col("label") == "allow"), 0.05) is None
 
 
 def test_odd_rows(spark):

@@ -121,7 +121,7 @@ def _most_frequent(counts: DataFrame, max_words: int) -> pa.Array:
 
     A histogram finds that count, so no task has to merge every partition's best words.
     """
-    repeated = stored(counts.where("n > 1"))
+    repeated = stored(counts.where(F.col("n") > 1))
     histogram = repeated.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toArrow()
     fitting = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= max_words]
     lowest = int(fitting.min(initial=np.iinfo(np.int64).max))

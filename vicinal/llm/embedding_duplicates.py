@@ -68,7 +68,7 @@ def link_embeddings(
     rows = vectors.select(column(id_col).alias("vec_id"), column(vector_col).alias("vector"))
     rows = rows.withColumn("vector_key", _vector_key(F.col("vector")))
     nodes = stored(
-        rows.where("vector_key IS NOT NULL")
+        rows.where(F.col("vector_key").isNotNull())
         .groupBy("vector_key", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -204,25 +204,29 @@ def _rerank(tiles: DataFrame, nodes: DataFrame, codebook: Codebook) -> DataFrame
 
 def _clique_links(codes: DataFrame) -> DataFrame:
     """The links inside cliques, which follow from their sizes alone."""
-    members = codes.where("clan IS NOT NULL")
+    members = codes.where(F.col("clan").isNotNull())
     cliques = members.groupBy("clan").agg(
         F.sum("n_copies").alias("size"), F.min("node").alias("root")
     )
     joined = attach(members, stored(cliques), "clan", "node")
-    return joined.selectExpr("node", "size - n_copies AS n_links", "root")
+    return joined.select("node", (F.col("size") - F.col("n_copies")).alias("n_links"), "root")
 
 
 def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``n_links`` and ``component_id`` by ``vector_key``, for vectors with links or copies."""
-    edges = links.where("node <> root").selectExpr("node AS src", "root AS dst").distinct()
+    edges = (
+        links.where(F.col("node") != F.col("root"))
+        .select(F.col("node").alias("src"), F.col("root").alias("dst"))
+        .distinct()
+    )
     counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(counted.join(connected_components(edges), "node"), "node", "left")
     members = stored(
-        linked.where("n_copies > 1 OR component IS NOT NULL").selectExpr(
+        linked.where((F.col("n_copies") > 1) | F.col("component").isNotNull()).select(
             "vector_key",
             "first_id",
-            "coalesce(n_links, 0) + n_copies - 1 AS n_links",
-            "coalesce(component, node) AS component",
+            (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
+            F.coalesce("component", "node").alias("component"),
         )
     )
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -129,7 +129,7 @@ def drop_rejected_languages(
 
     Rows alike in id and text go together if one of them is rejected.
     """
-    rejected = stored(verdicts.where("NOT kept").select("doc_id", "text_key").distinct())
+    rejected = stored(verdicts.where(~F.col("kept")).select("doc_id", "text_key").distinct())
     return match_documents(docs, rejected, "left_anti", id_col, text_col)
 
 
@@ -153,11 +153,11 @@ def _fuse(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     suffix = F.nullif(suffix_of(F.col("host")), F.lit(""))
     rows = evidence.withColumns({"suffix": suffix, "domain": domain_of(F.col("host"))})
     sums = F.array(*(F.sum(F.col("by_text")[i]) for i in range(n_languages)))
-    witnesses = rows.where("has_letters")
+    witnesses = rows.where(F.col("has_letters"))
     overall = np.array([total or 0.0 for total in witnesses.agg(sums).first()[0]]) + 1
     totals = stored(
         witnesses.unpivot("by_text", list(_GROUPINGS), "grouping", "name")
-        .where("name IS NOT NULL")
+        .where(F.col("name").isNotNull())
         .groupBy("grouping", digest(F.col("name")).alias("key"))
         .agg(sums.alias("counts"))
     )

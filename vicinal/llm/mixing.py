@@ -73,7 +73,7 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     total = recipe.total_tokens
     if total is None:
         total = recipe.share * (leaves.agg(F.sum("supply")).first()[0] or 0)
-    usable = leaves.where("supply > 0")
+    usable = leaves.where(F.col("supply") > 0)
     for depth, level in enumerate(recipe.levels, 1):
         usable = usable.where(level.weight(F.slice("path", 1, depth)) > 0)
 
@@ -125,9 +125,9 @@ def _cutoffs(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         totals = rows.groupBy("leaf", "rest", step).agg(F.sum("n_tokens").alias("n_tokens"))
         so_far = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(step))
         left = totals.withColumn("rest", F.col("rest") - so_far + F.col("n_tokens"))
-        return left.where("rest > 0 AND rest <= n_tokens")
+        return left.where((F.col("rest") > 0) & (F.col("rest") <= F.col("n_tokens")))
 
-    rows = attach(sizes, plan, "leaf", "identity").where("rest > 0")
+    rows = attach(sizes, plan, "leaf", "identity").where(F.col("rest") > 0)
     place = _place_in_epoch(seed, "full_epochs").alias("place")
     rows = rows.select("leaf", "rest", "n_tokens", place)
     (largest,) = plan.agg(F.max("n_docs")).first()
@@ -135,7 +135,7 @@ def _cutoffs(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         number = F.floor(F.col("place") * STRETCHES_PER_PASS**depth).alias("number")
         rows = rows.withColumn("stretch", F.struct("leaf", number))
         last = stored(where_budget_ends(rows, "stretch").select("stretch", "rest"))
-        rows = stored(attach(rows.drop("rest"), last, "stretch", "place").where("rest > 0"))
+        rows = stored(attach(rows.drop("rest"), last, "stretch", "place").where(F.col("rest") > 0))
     return where_budget_ends(rows, "place").select("leaf", F.col("place").alias("last_place"))
 
 
@@ -174,8 +174,11 @@ def mix_sources(
         F.sum("n_tokens").alias("supply"), F.count("*").alias("n_docs")
     )
     plan = stored(
-        leaf_budgets(stored(leaves), recipe).selectExpr(
-            "leaf", "n_docs", "budget DIV supply AS full_epochs", "budget % supply AS rest"
+        leaf_budgets(stored(leaves), recipe).select(
+            "leaf",
+            "n_docs",
+            F.call_function("div", "budget", "supply").alias("full_epochs"),
+            (F.col("budget") % F.col("supply")).alias("rest"),
         )
     )
     cutoffs = _cutoffs(sizes, plan, recipe.seed)
@@ -184,7 +187,7 @@ def mix_sources(
         attach(keyed.select("row", "leaf", "identity"), ends, "leaf", "identity")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "full_epochs")))
         .withColumn("place", _place_in_epoch(recipe.seed, "epoch"))
-        .where("epoch < full_epochs OR place <= last_place")
+        .where((F.col("epoch") < F.col("full_epochs")) | (F.col("place") <= F.col("last_place")))
     )
     row = F.col("row").withField("epoch", F.col("epoch")).withField("place", F.col("place"))
     return chosen.select(row.alias("row")).select("row.*")

@@ -118,11 +118,13 @@ def drop_near_duplicates(
     Where the kept document is a repeated row, any one of its rows stays.
     """
     classes = near_duplicate_classes(docs, settings, id_col=id_col, text_col=text_col)
-    surplus = stored(classes.where("NOT kept OR n_rows > 1").select("doc_id", "text_key", "kept"))
+    surplus = stored(
+        classes.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "text_key", "kept")
+    )
     single = match_documents(docs, surplus, "left_anti", id_col, text_col)
-    if surplus.where("kept").count() == 0:
+    if surplus.where(F.col("kept")).count() == 0:
         return single
-    repeated = match_documents(docs, surplus.where("kept"), "left_semi", id_col, text_col)
+    repeated = match_documents(docs, surplus.where(F.col("kept")), "left_semi", id_col, text_col)
     rows = repeated.select(F.struct("*").alias("row"), digest(text_of(text_col)).alias("text_key"))
     return single.union(rows.dropDuplicates(["text_key"]).select("row.*"))
 
@@ -224,7 +226,7 @@ def _cells(sketches: DataFrame) -> DataFrame:
     load = F.greatest(F.lit(1 / SLICE_TEXTS), F.length("weights") / (4 * SLICE_KEYS))
     banded = sketches.select("node", load.alias("load"), F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("cell"), F.count("*").alias("size"))
-    members = lookup(banded, buckets.where("size > 1"), "band", "node")
+    members = lookup(banded, buckets.where(F.col("size") > 1), "band", "node")
     return members.select("cell", "node", "load").distinct()
 
 
@@ -253,7 +255,7 @@ def _components(sketches: DataFrame, threshold: float) -> DataFrame:
     """
     members = stored(_cells(sketches))
     sizes = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("n_slices"))
-    large_cells = stored(sizes.where("n_slices > 2"))
+    large_cells = stored(sizes.where(F.col("n_slices") > 2))
     links = _verified_links(chained_tiles(members, large_cells), sketches, threshold)
     components = stored(connected_components(links))
     if large_cells.count() == 0:
@@ -269,7 +271,9 @@ def _components(sketches: DataFrame, threshold: float) -> DataFrame:
 def _name_classes(documents: DataFrame, copies: DataFrame, linked: DataFrame) -> DataFrame:
     """Find the leader of each class among its distinct texts, and hand it to every document."""
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
-    members = copies.join(linked, "text_key", "left").where("n_docs > 1 OR component IS NOT NULL")
+    members = copies.join(linked, "text_key", "left").where(
+        (F.col("n_docs") > 1) | F.col("component").isNotNull()
+    )
     group = F.coalesce(F.col("component").cast("string"), F.hex("text_key")).alias("group")
     members = stored(members.select("text_key", "n_docs", group, rank.alias("rank")))
     leaders = members.groupBy("group").agg(

@@ -6,6 +6,8 @@ is held against a rule's limit. Texts are read once and never shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,25 +24,28 @@ _SYMBOL = "[#*$%&|<>]"
 
 
 class Rule(NamedTuple):
-    """A SQL condition on the columns of :func:`text_metrics` under which a document fails.
+    """A condition on the columns of :func:`text_metrics` under which a document fails.
 
     A host is rejected if its shrunk failure rate exceeds ``max_host_rate``. Failing a ``base``
     rule also rejects the document itself, whatever its host.
     """
 
     name: str
-    fails: str
+    fails: Column
     max_host_rate: float
     base: bool = False
 
 
-RULES = (
-    Rule("short", "n_words < 10", 0.8, base=True),
-    Rule("repetitive", "100 * n_repeat_words > 20 * n_words", 0.5, base=True),
-    Rule("symbols", "10 * n_symbols > n_words", 0.5),
-    Rule("repeated_lines", "50 * n_dup_lines > n_words", 0.5),
-    Rule("word_length", "word_chars NOT BETWEEN 2 * n_words AND 12 * n_words", 0.5),
-)
+def default_rules() -> list[Rule]:
+    """Too short or repetitive a text fails by itself; the other faults only count against hosts."""
+    n_words = F.col("n_words")
+    return [
+        Rule("short", n_words < 10, 0.8, base=True),
+        Rule("repetitive", 100 * F.col("n_repeat_words") > 20 * n_words, 0.5, base=True),
+        Rule("symbols", 10 * F.col("n_symbols") > n_words, 0.5),
+        Rule("repeated_lines", 50 * F.col("n_dup_lines") > n_words, 0.5),
+        Rule("word_length", ~F.col("word_chars").between(2 * n_words, 12 * n_words), 0.5),
+    ]
 
 
 class BetaPrior(NamedTuple):
@@ -136,30 +141,30 @@ def fit_priors(hosts: DataFrame, n_rules: int) -> list[BetaPrior]:
     return [prior(mean or 0.0, variance) for mean, variance in zip(means, variances, strict=True)]
 
 
-def host_verdicts(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def host_verdicts(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per ``host_key`` of measured documents: its size, shrunk rates and the rules it breaks."""
-    failures = F.array(*(F.count_if(F.expr(rule.fails)) for rule in rules))
+    failures = F.array(*(F.count_if(rule.fails) for rule in rules))
     hosts = stored(
-        measured.where("host_key IS NOT NULL")
+        measured.where(F.col("host_key").isNotNull())
         .groupBy("host_key")
         .agg(F.count("*").alias("n_docs"), failures.alias("failures"))
     )
     rates = {
-        rule: F.round(prior.shrink(F.col("failures")[i], F.col("n_docs")), 9)
+        rule.name: F.round(prior.shrink(F.col("failures")[i], F.col("n_docs")), 9)
         for i, (rule, prior) in enumerate(zip(rules, fit_priors(hosts, len(rules)), strict=True))
     }
-    broken = (F.when(rate > rule.max_host_rate, rule.name) for rule, rate in rates.items())
+    broken = (F.when(rates[rule.name] > rule.max_host_rate, rule.name) for rule in rules)
     return hosts.select(
         "host_key",
         F.col("n_docs").alias("host_docs"),
-        F.struct(*(rate.alias(rule.name) for rule, rate in rates.items())).alias("host_rates"),
+        F.struct(*(rate.alias(name) for name, rate in rates.items())).alias("host_rates"),
         F.concat_ws(",", *broken).alias("host_broken_rules"),
     )
 
 
 def judge_by_host(
     docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
+    rules: Sequence[Rule] | None = None,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -171,13 +176,14 @@ def judge_by_host(
     ``address_col`` holds URLs, host names or plain names of sources. With ``pool_subdomains``
     the host is the registered domain. Each input row gives one row of ``doc_id``, ``host``, the
     :func:`text_metrics`, ``base_failed``, ``kept``, ``host_docs``, ``host_rates`` and
-    ``host_broken_rules``.
+    ``host_broken_rules``. Without ``rules``, the :func:`default_rules` apply.
 
     A null text is empty and so too short; texts of any length are measured whole. A row without
     an address belongs to no host, has null host columns and answers to the base rules alone.
     Repeated rows each count, ids may be null, and a rate equal to its limit passes. Other
     columns are ignored whatever their names, and an empty table gives an empty result.
     """
+    rules = default_rules() if rules is None else rules
     if not rules:
         raise ValueError("At least one rule is needed")
     host = host_of(text_of(address_col))
@@ -191,7 +197,7 @@ def judge_by_host(
     )
     keyed = measured.withColumn("host_key", digest(F.col("host")))
     judged = attach(keyed, host_verdicts(keyed, rules), "host_key", "doc_id", 64 + 32 * len(rules))
-    base_failed = F.expr(" OR ".join(f"({rule.fails})" for rule in rules if rule.base) or "false")
+    base_failed = reduce(or_, (rule.fails for rule in rules if rule.base), F.lit(False))
     return judged.select(
         *measured.columns,
         base_failed.alias("base_failed"),

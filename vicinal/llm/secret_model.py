@@ -109,7 +109,7 @@ def labelled_samples(
     words = F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z0-9])[a-z]{3,30}(?![a-z0-9])"), 0)
     drawn = chosen.orderBy(draw).limit(max_docs).select(F.explode(let(words, phrases)).alias("p"))
     both = F.stack(F.lit(2), _identifier(F.col("p")), F.lit(False), _key(F.col("p")), F.lit(True))
-    return drawn.where("p <> ''").select(both.alias("sample", "secret"))
+    return drawn.where(F.col("p") != "").select(both.alias("sample", "secret"))
 
 
 def _pick(options: list[Column], *seed: Column) -> Column:

@@ -20,11 +20,12 @@ def chained_tiles(members: DataFrame, large_cells: DataFrame) -> DataFrame:
 
     ``large_cells`` gives the ``n_slices`` of cells that have over two; the others are one tile.
     """
-    own = "pmod(xxhash64(node), n_slices)"
-    tiles = f"sequence(greatest({own} - 1, 0), coalesce(least({own}, n_slices - 2), 0))"
+    own = F.pmod(F.xxhash64("node"), "n_slices")
+    first = F.greatest(own - 1, F.lit(0))
+    last = F.coalesce(F.least(own, F.col("n_slices") - 2), F.lit(0))
     return (
         attach(members, large_cells, "cell", "node")
-        .selectExpr("cell", "node", f"explode({tiles}) AS low")
+        .select("cell", "node", F.explode(F.sequence(first, last)).alias("low"))
         .withColumn("high", F.col("low") + 1)
     )
 
@@ -44,22 +45,23 @@ def covering_tiles(members: DataFrame) -> DataFrame:
         .agg(F.sum("load").alias("load"), F.max(clan_load).alias("core"))
     )
     large_cells = stored(
-        cells.where("load > 2").selectExpr(
+        cells.where(F.col("load") > 2).select(
             "cell",
-            "core.clan AS core",
-            "ceil(coalesce(core.load, 0)) AS n_core",
-            "ceil(load - coalesce(core.load, 0)) AS n_outer",
+            F.col("core.clan").alias("core"),
+            F.ceil(F.coalesce("core.load", F.lit(0))).alias("n_core"),
+            F.ceil(F.col("load") - F.coalesce("core.load", F.lit(0))).alias("n_outer"),
         )
     )
-    in_core = "coalesce(clan = core, false)"
-    own = f"IF({in_core}, n_outer + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_outer))"
-    partners = f"sequence(0, n_outer - 1 + IF({in_core}, 0, n_core))"
+    in_core, hashed = F.col("clan") == F.col("core"), F.xxhash64("node")
+    n_core, n_outer = F.col("n_core"), F.col("n_outer")
+    own = F.when(in_core, n_outer + F.pmod(hashed, n_core)).otherwise(F.pmod(hashed, n_outer))
+    partners = F.sequence(F.lit(0), n_outer - 1 + F.when(in_core, 0).otherwise(n_core))
     return (
         attach(members, large_cells, "cell", "node")
         .fillna({"n_core": 0, "n_outer": 1})
-        .where("n_outer > 0")
-        .selectExpr(*members.columns, f"{own} AS slice", f"explode({partners}) AS partner")
-        .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
+        .where(F.col("n_outer") > 0)
+        .select(*members.columns, own.alias("slice"), F.explode(partners).alias("partner"))
+        .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
         .drop("partner", "load")
     )
 

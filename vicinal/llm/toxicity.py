@@ -60,7 +60,7 @@ def fit_toxicity(
     sizes = dict(known.groupBy("toxic").count().collect())
     rates = [min(1 - calibration_share, max_rows / 2 / sizes.get(label, 1)) for label in (0, 1)]
     draw = uniform(F.lit(settings.seed), F.col("doc_id")) / F.lit(rates)[F.col("toxic")]
-    drawn = known.withColumn("draw", draw).where("draw < 1").orderBy("draw").limit(max_rows)
+    drawn = known.withColumn("draw", draw).where(F.col("draw") < 1).orderBy("draw").limit(max_rows)
     texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     sample = stored(texts.join(F.broadcast(drawn), "doc_id").distinct())
     sample = sample.where(F.col("draw") <= _last_draw_within(sample, max_bytes))
@@ -153,7 +153,8 @@ def flag_toxicity(
     return (
         attach(scored.select("*", _language_key()), thresholds, "key", "doc_id")
         .fillna({"threshold": DEFAULT_THRESHOLD})
-        .selectExpr(*scored.columns, "threshold", "score >= threshold AS flagged")
+        .select(*scored.columns, "threshold")
+        .withColumn("flagged", F.col("score") >= F.col("threshold"))
     )
 
 
