@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import as_vectors, frame, rows
@@ -92,7 +93,14 @@ def test_only_finished_parts_count(spark, tmp_path):
     table = PartTable(spark, str(tmp_path))
     table.add(0, spark.range(3))
     with pytest.raises(Exception, match="power cut"):
-        table.add(1, spark.range(9).selectExpr("IF(id < 8, id, raise_error('power cut')) AS id"))
+        table.add(
+            1,
+            spark.range(9).select(
+                F.when(F.col("id") < 8, F.col("id"))
+                .otherwise(F.raise_error(F.lit("power cut")))
+                .alias("id")
+            ),
+        )
     spark.range(100, 105).write.parquet(f"{tmp_path}/data/part_no=1/attempt=unrecorded")
     assert table.parts() == [0]
     table.add(1, spark.range(2, 4))
@@ -129,7 +137,7 @@ def test_fresh_shifts_are_saved_and_can_be_repeated(spark, data_dir, tmp_path):
     )
     assert found == [(*row, ",".join(map(str, sum(shifts[1:], [])))) for row in expected]
 
-    bare = frame(spark, {1: (1, 2), 2: (7, 7)}).selectExpr("vec AS place")
+    bare = frame(spark, {1: (1, 2), 2: (7, 7)}).select(F.col("vec").alias("place"))
     bare.write.parquet(f"{tmp_path}/bare")
     options = ["", "", "--seed 1", "--seed 1", f"--repeat {tmp_path}/0", "--shift-range 1"]
     for number, option in enumerate(options):

@@ -2,6 +2,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_vectors, frame, lumpy_vectors, rows
 from vicinal.functions.vectors import Grid
@@ -47,7 +48,9 @@ def passes(monkeypatch):
 
 
 def test_groups_are_numbered_across_partitions(spark, many_partitions):
-    table = spark.range(300).selectExpr("id", "IF(id % 3 = 0, id % 7 - 3, 0) AS key")
+    table = spark.range(300).select(
+        "id", F.when(F.col("id") % 3 == 0, F.col("id") % 7 - 3).otherwise(0).alias("key")
+    )
     ids = {key: [i for i, own in rows(table) if own == key] for key in range(-3, 4)}
     expected = sorted((i, key, place) for key in ids for place, i in enumerate(ids[key]))
     assert rows(number_within_groups(table, "key", ["id"], "place")) == expected

@@ -11,7 +11,9 @@ from vicinal.plans.sizing import collect_if_small
 
 
 def skewed(spark, n=6000):
-    return spark.range(n).selectExpr("id", "IF(id % 3 = 0, 250, id % 500) AS key")
+    return spark.range(n).select(
+        "id", F.when(F.col("id") % 3 == 0, 250).otherwise(F.col("id") % 500).alias("key")
+    )
 
 
 def largest_share(df):
@@ -24,12 +26,12 @@ def test_a_hot_key_spans_partitions_while_it_is_numbered(spark, many_partitions)
     assert n_rows == 6000
     assert [row[2] for row in rows(numbered, "key", "id", "position")] == list(range(6000))
     assert largest_share(numbered) < 0.25
-    assert rows(numbered.where("id = 2"), "position") == [(16,)]
+    assert rows(numbered.where(F.col("id") == 2), "position") == [(16,)]
 
 
 def test_probes_count_the_rows_below_them(spark, many_partitions):
     keys = [key for (key,) in rows(skewed(spark), "key")]
-    probes = skewed(spark, 900).selectExpr("id", "2 * key - 250 AS key")
+    probes = skewed(spark, 900).select("id", (2 * F.col("key") - 250).alias("key"))
     (_, n_rows), (placed, n_probes) = place_among(skewed(spark), probes, "key", "id")
     assert (n_rows, n_probes) == (6000, 900)
     for key, position in rows(placed, "key", "position"):
@@ -40,7 +42,7 @@ def test_probes_count_the_rows_below_them(spark, many_partitions):
 def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, many_partitions, monkeypatch, how):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     facts = skewed(spark).withColumn("key", F.nullif("key", F.lit(7)))
-    table = spark.range(5, 490).selectExpr("id AS key", "-id AS value")
+    table = spark.range(5, 490).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined = skew.lookup(facts, table, "key", "id", how)
     assert rows(joined, "id", "value") == rows(facts.join(table, "key", how), "id", "value")
     assert "SortMergeJoin" in plan_of(joined) and largest_share(joined) < 0.25

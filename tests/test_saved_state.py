@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame, lumpy_vectors, plan_of, rows
@@ -35,7 +36,7 @@ def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, pending_share
     assert set(tmp_path.rglob("*")) == files
     saved = LiveIndex(spark, str(tmp_path / "index")).read()
     expected = [(2, 10, 12), (3, 9, None), (4, 0, 22)]
-    assert rows(saved.where("round_no = 0"), "id", "z", "change_id") == expected
+    assert rows(saved.where(F.col("round_no") == 0), "id", "z", "change_id") == expected
     assert saved.count() == 6
 
 

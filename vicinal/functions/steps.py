@@ -12,30 +12,31 @@ from vicinal.kernels.batches import sortable
 MAX_INLINE_CUTS = 32
 
 
-def key_literal(keys: np.ndarray, index: int) -> str:
-    """SQL for one of an array of integer or binary keys."""
+def key_at(keys: np.ndarray, index: int) -> int | bytes:
+    """One of an array of integer or binary keys, as a value that a column can be compared with."""
     if keys.dtype.kind == "S":
         # Slicing keeps the trailing zero bytes that indexing would strip.
-        return f"X'{keys[index : index + 1].tobytes().hex()}'"
-    return f"{keys[index]}L"
+        return keys[index : index + 1].tobytes()
+    return int(keys[index])
 
 
 def step_function(
     key: str, cuts: np.ndarray, values: np.ndarray, side: Literal["left", "right"]
 ) -> Column:
     """``values[np.searchsorted(cuts, key, side)]``, as nested conditions while those stay small."""
-    values = values.astype(np.int32)
+    column, values = F.col(key), values.astype(np.int32)
 
     def look_up(keys: pa.Array) -> pa.Array:
         return pa.array(values[np.searchsorted(cuts, sortable(keys), side)])
 
-    def choice(first: int, last: int) -> str:
+    def choice(first: int, last: int) -> Column | int:
         if (values[first : last + 1] == values[first]).all():
-            return str(values[first])
+            return int(values[first])
         middle = (first + last) // 2
-        below = f"{key} {'<=' if side == 'left' else '<'} {key_literal(cuts, middle)}"
-        return f"IF({below}, {choice(first, middle)}, {choice(middle + 1, last)})"
+        cut = key_at(cuts, middle)
+        below = column <= cut if side == "left" else column < cut
+        return F.when(below, choice(first, middle)).otherwise(choice(middle + 1, last))
 
     if len(cuts) > MAX_INLINE_CUTS:
         return F.arrow_udf(look_up, "int")(key)
-    return F.expr(choice(0, len(cuts)))
+    return F.lit(choice(0, len(cuts)))

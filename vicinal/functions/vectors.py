@@ -1,13 +1,15 @@
 """Checks and arithmetic on array columns.
 
 Nothing here uses a higher-order function, because those leave whole-stage code generation.
-Work per axis is unrolled instead, and as SQL text, which Spark parses in one call where a
-Column would be assembled call by call. ``vec`` arguments are column names or SQL expressions.
+Work per axis is unrolled instead.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from numbers import Integral
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,40 +37,39 @@ class Grid:
         on_axis = (isinstance(x, Integral) and 0 <= x <= self.max_coord for x in vector)
         return len(vector) == self.dims and all(on_axis)
 
-    def status(self, vec: str = "vec") -> Column:
+    def status(self, vec: Column | str = "vec") -> Column:
         """``"ok"`` for a vector on the grid, otherwise the first fault that it has."""
-        return F.expr(
-            f"""CASE WHEN {vec} IS NULL THEN 'null_vector'
-                     WHEN size({vec}) <> {self.dims} THEN 'wrong_length'
-                     WHEN {_holds_null(vec)} THEN 'null_coordinate'
-                     WHEN array_min({vec}) < 0 THEN 'negative'
-                     WHEN array_max({vec}) > {self.max_coord} THEN 'too_large'
-                     ELSE 'ok' END"""
+        return (
+            F.when(F.isnull(vec), "null_vector")
+            .when(F.size(vec) != self.dims, "wrong_length")
+            .when(holds_null(vec), "null_coordinate")
+            .when(F.array_min(vec) < 0, "negative")
+            .when(F.array_max(vec) > self.max_coord, "too_large")
+            .otherwise("ok")
         )
 
-    def contains(self, vec: str = "vec") -> Column:
+    def contains(self, vec: Column | str = "vec") -> Column:
         """Whether the vector lies on the grid; never null."""
+        in_range = (F.array_min(vec) >= 0) & (F.array_max(vec) <= self.max_coord)
         # Searching an array that holds a null for an absent value gives null, not false.
-        return F.expr(
-            f"""coalesce(size({vec}) = {self.dims}
-                         AND array_min({vec}) >= 0 AND array_max({vec}) <= {self.max_coord}
-                         AND NOT array_contains({vec}, -1), false)"""
-        )
+        complete = ~F.array_contains(vec, -1)
+        return F.coalesce((F.size(vec) == self.dims) & in_range & complete, F.lit(False))
 
 
-def _holds_null(vec: str) -> str:
-    return f"get(sort_array({vec}), 0) IS NULL"
+def holds_null(vec: Column | str) -> Column:
+    """Whether the vector is null, empty or has a null element, which sorting puts first."""
+    return F.get(F.sort_array(vec), 0).isNull()
 
 
-def is_finite(value: str) -> Column:
+def is_finite(value: Column) -> Column:
     """Whether a number is neither null, NaN nor infinite; never null."""
-    return F.expr(f"coalesce(abs(double({value})) < double('Infinity'), false)")
+    return F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False))
 
 
 def is_real_vector(vec: str, dims: int) -> Column:
     """Whether the vector is exactly ``dims`` finite numbers; never null."""
-    complete = F.expr(f"size({vec}) = {dims} AND NOT {_holds_null(vec)}")
-    return is_finite(f"array_min({vec})") & is_finite(f"array_max({vec})") & complete
+    complete = (F.size(vec) == dims) & ~holds_null(vec)
+    return is_finite(F.array_min(vec)) & is_finite(F.array_max(vec)) & complete
 
 
 def arithmetic_type(*frames: DataFrame, vec: str = "vec") -> str:
@@ -77,44 +78,29 @@ def arithmetic_type(*frames: DataFrame, vec: str = "vec") -> str:
     return "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
 
 
-def axes(vec: str, dims: int, dtype: str = "long") -> list[str]:
-    """SQL for each of the vector's coordinates."""
-    return [f"CAST(get({vec}, {axis}) AS {dtype})" for axis in range(dims)]
-
-
-def constant_axes(values: Iterable[float]) -> list[str]:
-    """SQL for each coordinate of a vector given in Python."""
-    return [f"{v}L" if isinstance(v, Integral) else f"double('{float(v)!r}')" for v in values]
+def axes(vec: str, dims: int, dtype: str = "long") -> list[Column]:
+    """Each of the vector's coordinates; those that it lacks are null."""
+    return [F.get(vec, axis).cast(dtype) for axis in range(dims)]
 
 
 def named_axes(vec: str, dims: int, prefix: str = "x") -> list[Column]:
     """The vector's coordinates as columns ``x0``, ``x1`` and so on."""
-    return [F.expr(f"get({vec}, {axis}) AS {prefix}{axis}") for axis in range(dims)]
-
+    return [F.get(vec, axis).alias(f"{prefix}{axis}") for axis in range(dims)]
 
-def per_axis(aggregate: str, vec: str, dims: int, dtype: str = "long") -> Column:
-    """A vector of one SQL aggregate, such as ``"min"``, over each axis."""
-    return F.expr(f"array({', '.join(f'{aggregate}({x})' for x in axes(vec, dims, dtype))})")
 
-
-def sum_of_squares(terms: Iterable[str]) -> Column:
+def sum_of_squares(terms: Iterable[Column]) -> Column:
     """Add the squares from left to right, so that real-valued sums are reproducible."""
-    return F.expr(" + ".join(f"({term}) * ({term})" for term in terms))
-
-
-def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
-    """The squared Euclidean distance between two lists of coordinates."""
-    return sum_of_squares(f"{a} - {b}" for a, b in zip(left, right, strict=True))
+    return reduce(add, (term * term for term in terms))
 
 
 def from_double(dist_sq: str, dtype: str) -> Column:
     """A squared distance that was added up in doubles, which is exact for integers below 2^53."""
     if dtype == "double":
         return F.col(dist_sq)
-    inexact = "raise_error('A squared distance exceeds 2^53; cast the vectors to doubles')"
-    return F.expr(f"IF({dist_sq} >= {2**53}D, {inexact}, bigint({dist_sq}))")
+    inexact = F.raise_error("A squared distance exceeds 2^53; cast the vectors to doubles")
+    return F.when(F.col(dist_sq) >= 2.0**53, inexact).otherwise(F.col(dist_sq).cast("long"))
 
 
-def long_array(values: Iterable[int]) -> str:
-    """SQL for a constant array that stays a single node of the plan, however long it is."""
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array that stays a single node of the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

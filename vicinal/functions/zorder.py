@@ -4,6 +4,7 @@ Vectors with close keys tend to be close in space, and keys are equal exactly wh
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,20 +26,19 @@ def z_number(vector: Sequence[int]) -> int:
     )
 
 
-def z_long(coords: Sequence[str], bits: int) -> Column:
+def z_long(coords: Sequence[Column], bits: int) -> Column:
     """The key of coordinates that are known to have at most ``bits`` digits, as a BIGINT."""
     dims = len(coords)
     if dims * bits > LONG_KEY_BITS:
         raise ValueError(f"{dims} axes of {bits} bits do not fit a {LONG_KEY_BITS}-bit key")
     step = min(bits, _LOOKUP_BITS)
     spread = long_array(z_number([0] * (dims - 1) + [value]) for value in range(1 << step))
-    pieces = (
-        f"shiftleft(get({spread}, int(shiftright({coord}, {low}) & {(1 << step) - 1})),"
-        f" {low * dims + dims - 1 - axis})"
-        for axis, coord in enumerate(coords)
-        for low in range(0, bits, step)
-    )
-    return _never_null(F.expr(" | ".join(pieces)))
+    pieces = []
+    for axis, coord in enumerate(coords):
+        for low in range(0, bits, step):
+            digits = F.shiftright(coord, low).bitwiseAND((1 << step) - 1).cast("int")
+            pieces.append(F.shiftleft(F.get(spread, digits), low * dims + dims - 1 - axis))
+    return _never_null(reduce(lambda key, piece: key.bitwiseOR(piece), pieces))
 
 
 def z_bytes(vec: str, grid: Grid, bits: int, shift: str | None = None) -> Column:
@@ -46,7 +46,7 @@ def z_bytes(vec: str, grid: Grid, bits: int, shift: str | None = None) -> Column
 
     As an expression, a key of hundreds of bits would outgrow the methods that the JVM compiles.
     """
-    arguments = [_if_on_grid(F.expr(vec), vec, grid), *([shift] if shift else [])]
+    arguments = [_if_on_grid(F.col(vec), vec, grid), *([shift] if shift else [])]
     return F.arrow_udf(lambda *parts: interleave(parts, bits), "binary")(*arguments)
 
 

@@ -76,12 +76,14 @@ def knn_join_within_factor(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_within_radius(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snap each query to its nearest point within its own radius; unmatched queries stay."""
     tables = Tables(spark, sf_dir)
-    queries, points = tables.queries().where("radius >= 0"), tables.points()
+    queries, points = tables.queries().where(F.col("radius") >= 0), tables.points()
     nearest = exact_join.knn_join_exact(queries, points, 1, max_dist_sq=F.pow("radius", 2))
     attributes = points.select("id", "class_no", "remark")
     matches = lookup(checkpoint(nearest), attributes, "id", "query_id")
     snapped = tables.raw("query_points").select("query_id").join(matches, "query_id", "left")
-    return snapped.selectExpr("query_id", "id AS point_id", "dist_sq", "class_no", "remark")
+    return snapped.select(
+        "query_id", F.col("id").alias("point_id"), "dist_sq", "class_no", "remark"
+    )
 
 
 def closest_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:

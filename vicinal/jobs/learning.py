@@ -43,7 +43,9 @@ def knn_classify_learned_scale(
     measurements, output = Tables(spark, sf_dir).measurements(), output_folder(spark, output)
     weights, classified = learn_axis_weights(measurements, MEASUREMENT_AXES, "class_no")
     weights.save(spark, output)
-    return classified.selectExpr("id AS measurement_id", "predicted AS predicted_class")
+    return classified.select(
+        F.col("id").alias("measurement_id"), F.col("predicted").alias("predicted_class")
+    )
 
 
 def refine_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,10 +38,8 @@ def fetch_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_items_as_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make a table without a key searchable: line items as (quantity, discount, tax) with ids."""
-    coords = [
-        F.expr(f"try_cast(round({value}) AS BIGINT)")
-        for value in ("l_quantity", "100 * l_discount", "100 * l_tax")
-    ]
+    values = [F.col("l_quantity"), 100 * F.col("l_discount"), 100 * F.col("l_tax")]
+    coords = [F.round(value).try_cast("long") for value in values]
     vectors = Tables(spark, sf_dir).raw("lineitem").select("l_orderkey", F.array(*coords))
     usable = vectors.toDF("l_orderkey", "vec").where(POINT_GRID.contains())
     numbered = points.with_row_id(usable, ["l_orderkey", "vec"], "point_id")
@@ -58,7 +56,9 @@ def z_sort_table(spark: SparkSession, sf_dir: str, output: str | None = None) ->
 def z_keys_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The descriptors' 256-bit Z-order keys in hexadecimal, and their positions on the curve."""
     ordered = z_sort(Tables(spark, sf_dir).descriptors(), DESCRIPTOR_GRID)
-    return ordered.selectExpr("id AS descriptor_id", "lower(hex(z)) AS z_hex", "z_pos")
+    return ordered.select(
+        F.col("id").alias("descriptor_id"), F.lower(F.hex("z")).alias("z_hex"), "z_pos"
+    )
 
 
 def z_block_layout(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

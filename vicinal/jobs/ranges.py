@@ -43,11 +43,11 @@ def box_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def distance_self_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of locations that are at most 10 apart."""
     places = locations(Tables(spark, sf_dir).points(), POINT_GRID)
-    return range_join.pairs_within(places, places, 10, POINT_GRID, one_way=True).selectExpr(
-        "least(id, other_id) AS location_a",
-        "greatest(id, other_id) AS location_b",
+    return range_join.pairs_within(places, places, 10, POINT_GRID, one_way=True).select(
+        F.least("id", "other_id").alias("location_a"),
+        F.greatest("id", "other_id").alias("location_b"),
         "dist_sq",
-        "n_points * other_n_points AS n_point_pairs",
+        (F.col("n_points") * F.col("other_n_points")).alias("n_point_pairs"),
     )
 
 
@@ -55,7 +55,9 @@ def neighbour_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many other points lie within 20 of each point, and how many right on it."""
     points = Tables(spark, sf_dir).points()
     counts = range_join.near_counts(locations(points, POINT_GRID), 20, POINT_GRID)
-    others = counts.selectExpr("z", "n_within - 1 AS n_near", "n_points - 1 AS n_equal")
+    others = counts.select(
+        "z", (F.col("n_within") - 1).alias("n_near"), (F.col("n_points") - 1).alias("n_equal")
+    )
     return spread_to_points(points, others, POINT_GRID).withColumnRenamed("id", "point_id")
 
 

@@ -56,7 +56,7 @@ def knn_search_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def knn_search_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points in blocks, then find three true neighbours by reading only a few of them."""
     rows, output = Tables(spark, sf_dir).raw("points"), output_folder(spark, output)
-    points = rows.selectExpr("point_id AS id", "vec")
+    points = rows.select(F.col("point_id").alias("id"), "vec")
     blocks, directory = save_blocks(points, BLOCK_ROWS, output, grid=POINT_GRID)
     return _listed(knn_exact(blocks_near(blocks, directory, QUERY, 3), QUERY, 3))
 
@@ -69,22 +69,22 @@ def _listed(found: DataFrame) -> DataFrame:
 def knn_search_from_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five parts that come closest to a given size, price and brand number."""
     coords = [
-        F.expr("bigint(p_size)"),
-        F.expr(f"try_subtract(floor(p_retailprice), {LOWEST_PART_PRICE})"),
+        F.col("p_size").cast("long"),
+        F.try_subtract(F.floor("p_retailprice"), F.lit(LOWEST_PART_PRICE)),
         F.regexp_extract("p_brand", r"\ABrand#([0-9]+)\z", 1).try_cast("long"),
     ]
     parts = to_points(Tables(spark, sf_dir).raw("part"), coords, "p_partkey")
     parts = parts.select("id", "vec").where(POINT_GRID.contains())
     found = knn_search(parts, WANTED_PART, k=5, rounds=4, seed=42, grid=POINT_GRID)
-    return found.selectExpr("rank", "id AS p_partkey", "dist_sq")
+    return found.select("rank", F.col("id").alias("p_partkey"), "dist_sq")
 
 
 def search_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The candidates behind one search, round by round, to explain why it found what it did."""
     tables = Tables(spark, sf_dir)
     candidates = z_candidates(tables.points(), QUERY, 3, tables.curves(4), include_equal=False)
-    return with_distance(candidates, QUERY).selectExpr(
-        "round_no", "side", "side_rank", "id AS point_id", "dist_sq"
+    return with_distance(candidates, QUERY).select(
+        "round_no", "side", "side_rank", F.col("id").alias("point_id"), "dist_sq"
     )
 
 

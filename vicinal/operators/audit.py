@@ -25,11 +25,14 @@ def recall_at_k(approximate: DataFrame, exact: DataFrame) -> DataFrame:
         )
 
     both = answers(exact, "exact").join(answers(approximate, "found"), "query_id", "left")
-    return both.selectExpr(
+    n_shared = F.when(F.isnull("found"), 0).otherwise(F.size(F.array_intersect("exact", "found")))
+    equally_far = F.col("found_reach") == F.col("exact_reach")
+    ratio = F.when(equally_far, 1.0).otherwise(F.try_divide("found_reach", "exact_reach"))
+    return both.select(
         "query_id",
-        "IF(found IS NULL, 0, size(array_intersect(exact, found))) AS n_shared",
-        "n_shared / size(exact) AS recall",
-        "IF(found_reach = exact_reach, 1D, try_divide(found_reach, exact_reach)) AS distance_ratio",
+        n_shared.alias("n_shared"),
+        (n_shared / F.size("exact")).alias("recall"),
+        ratio.alias("distance_ratio"),
     )
 
 
@@ -39,19 +42,22 @@ def recall_by_rounds(candidates: DataFrame, exact: DataFrame, counts: Sequence[i
     A pair counts from the first round that finds it, so one pass serves all numbers.
     """
     pairs = candidates.select("query_id", "id", "round_no").unionByName(
-        exact.selectExpr("query_id", "id", "true AS is_true"), allowMissingColumns=True
+        exact.select("query_id", "id", F.lit(True).alias("is_true")), allowMissingColumns=True
     )
     found = pairs.groupBy("query_id", "id").agg(
         F.min("round_no").alias("first_round"), F.max("is_true").alias("is_true")
     )
-    rows = ", ".join(
-        f"struct({n} AS n_rounds, count_if(first_round < {n}) AS n_candidates,"
-        f" count_if(first_round < {n} AND is_true) AS n_hits)"
+    totals = [
+        F.struct(
+            F.lit(n).alias("n_rounds"),
+            F.count_if(F.col("first_round") < n).alias("n_candidates"),
+            F.count_if((F.col("first_round") < n) & F.col("is_true")).alias("n_hits"),
+        )
         for n in counts
-    )
+    ]
     return (
-        found.selectExpr("count_if(is_true) AS n_true", f"array({rows}) AS totals")
-        .selectExpr("n_true", "inline(totals)")
+        found.agg(F.count_if("is_true").alias("n_true"), F.array(*totals).alias("totals"))
+        .select("n_true", F.inline("totals"))
         .withColumn("recall", F.try_divide("n_hits", "n_true"))
         .drop("n_true")
     )
@@ -66,7 +72,7 @@ def audit_sample(
     the table's size, and costs one scan of it.
     """
     drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(max(n_points, 1))) < n_queries)
-    queries = checkpoint(drawn.selectExpr("id AS query_id", "vec"))
+    queries = checkpoint(drawn.select(F.col("id").alias("query_id"), "vec"))
     points = spread_over_cores(points, "id", n_points, n_points // _ROWS_OF_A_SMALL_FILE)
-    others = knn_join_few(queries, points, k + 1).where("id <> query_id")
+    others = knn_join_few(queries, points, k + 1).where(F.col("id") != F.col("query_id"))
     return queries, top_rows_per_group(others, ["query_id"], ["dist_sq", "id"], k)

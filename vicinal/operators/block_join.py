@@ -9,6 +9,7 @@ import math
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import arithmetic_type, from_double
 from vicinal.kernels.dense import nearest_both_ways, nearest_others
@@ -23,11 +24,13 @@ MAX_BLOCK_VALUES = 4_000_000
 def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
     """Each point's ``k`` nearest other points; vectors must be finite and of one length."""
     require_k(k)
-    n_values = points.selectExpr("coalesce(sum(size(vec)), 0)").first()[0]
+    n_values = points.agg(F.coalesce(F.sum(F.size("vec")), F.lit(0))).first()[0]
     n_blocks = max(math.ceil(n_values / MAX_BLOCK_VALUES), math.isqrt(2 * task_count(points)))
-    own = points.selectExpr("id", "vec", f"pmod(xxhash64(id), {n_blocks}) AS block")
-    copies = own.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS other").selectExpr(
-        *own.columns, "least(block, other) AS low", "greatest(block, other) AS high"
+    copies = (
+        points.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
     )
 
     def listed(asking: Points, found: Points, matches: Matches) -> pa.Table:
@@ -46,7 +49,9 @@ def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
         forth, back = nearest_both_ways(low, high, k)
         return pa.concat_tables([listed(low, high, forth), listed(high, low, back)])
 
-    schema = points.selectExpr("id AS query_id", "id", "0D AS dist_sq").schema.toNullable()
+    schema = points.select(
+        F.col("id").alias("query_id"), "id", F.lit(0.0).alias("dist_sq")
+    ).schema.toNullable()
     pairs = copies.repartition(partition_count(points), "low", "high").groupBy("low", "high")
     found = pairs.applyInArrow(compare, schema)
     best = top_rows_per_group(found, ["query_id"], ["dist_sq", "id"], k)

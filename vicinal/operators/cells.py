@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes, constant_axes, per_axis, sum_of_squares
+from vicinal.functions.vectors import Grid, axes, sum_of_squares
 from vicinal.functions.zorder import z_long
 from vicinal.operators.curves import with_z_value, z_sort
 from vicinal.plans.ordering import number_rows
@@ -22,7 +22,7 @@ _SKETCH_BITS = 15
 
 def cell_key(grid: Grid, cell_bits: int, vec: str = "vec") -> Column:
     """The Z-order key of the cell of side ``2 ** cell_bits`` that holds the vector."""
-    coords = [f"shiftright({x}, {cell_bits})" for x in axes(vec, grid.dims)]
+    coords = [F.shiftright(x, cell_bits) for x in axes(vec, grid.dims)]
     return z_long(coords, max(grid.bits - cell_bits, 1))
 
 
@@ -31,28 +31,29 @@ def cell_pyramid(points: DataFrame, grid: Grid, cell_bits: Sequence[int]) -> Dat
     levels = points.withColumn("z", cell_key(grid, 0)).select(
         "*", F.explode(F.lit(list(cell_bits))).alias("cell_bits")
     )
-    cell = F.expr(f"shiftright(z, {grid.dims} * least(cell_bits, {grid.bits}))").alias("cell_z")
-    means = ", ".join(f"sum({x}) / count(*)" for x in axes("vec", grid.dims))
+    dropped_bits = grid.dims * F.least("cell_bits", F.lit(grid.bits))
+    cell = F.call_function("shiftright", "z", dropped_bits).alias("cell_z")
+    means = [F.sum(x) / F.count("*") for x in axes("vec", grid.dims)]
     return levels.groupBy("cell_bits", cell).agg(
         F.count("*").alias("n_points"),
         F.min("id").alias("first_id"),
-        F.expr(f"array({means})").alias("mean"),
+        F.array(*means).alias("mean"),
     )
 
 
 def occupied_cells(points: DataFrame, grid: Grid) -> DataFrame:
     """Estimate ``n_cells`` at every resolution in one scan; only sketches are shuffled."""
-    estimates = ", ".join(
-        f"hll_sketch_estimate(hll_sketch_agg(shiftright(z, {grid.dims * bits}), {_SKETCH_BITS}))"
+    estimates = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.shiftright("z", grid.dims * bits), _SKETCH_BITS))
         for bits in range(grid.bits + 1)
-    )
-    counts = points.select(cell_key(grid, 0).alias("z")).selectExpr(f"array({estimates}) AS counts")
-    return counts.selectExpr("posexplode(counts) AS (cell_bits, n_cells)")
+    ]
+    counts = points.select(cell_key(grid, 0).alias("z")).agg(F.array(*estimates).alias("counts"))
+    return counts.select(F.posexplode("counts").alias("cell_bits", "n_cells"))
 
 
 def with_block_no(points: DataFrame, grid: Grid, block_rows: int) -> DataFrame:
     """The points in curve order, cut into blocks of ``block_rows``; only the last is shorter."""
-    blocks = z_sort(points, grid).withColumn("block_no", F.expr(f"z_pos DIV {block_rows}"))
+    blocks = z_sort(points, grid).withColumn("block_no", F.floor(F.col("z_pos") / block_rows))
     return blocks.drop("z_pos")
 
 
@@ -62,8 +63,8 @@ def block_directory(blocks: DataFrame, grid: Grid) -> DataFrame:
         F.count("*").alias("n_points"),
         F.min("z").alias("z_min"),
         F.max("z").alias("z_max"),
-        per_axis("min", "vec", grid.dims).alias("low"),
-        per_axis("max", "vec", grid.dims).alias("high"),
+        F.array(*map(F.min, axes("vec", grid.dims))).alias("low"),
+        F.array(*map(F.max, axes("vec", grid.dims))).alias("high"),
     )
 
 
@@ -73,9 +74,9 @@ def blocks_near(blocks: DataFrame, directory: DataFrame, query: Sequence[int], k
     A block of at least ``k`` points has that many within the distance of its farthest corner, so
     blocks that begin beyond the least such distance are not read.
     """
-    sides = [(f"low[{a}]", x, f"high[{a}]") for a, x in enumerate(constant_axes(query))]
-    nearest = sum_of_squares(f"greatest({low} - {x}, {x} - {high}, 0)" for low, x, high in sides)
-    farthest = sum_of_squares(f"greatest({x} - {low}, {high} - {x})" for low, x, high in sides)
+    sides = [(F.col("low")[axis], F.lit(x), F.col("high")[axis]) for axis, x in enumerate(query)]
+    nearest = sum_of_squares(F.greatest(low - x, x - high, F.lit(0)) for low, x, high in sides)
+    farthest = sum_of_squares(F.greatest(x - low, high - x) for low, x, high in sides)
     (limit,) = directory.where(F.col("n_points") >= k).agg(F.min(farthest)).first()
     if limit is None:
         return blocks
@@ -83,7 +84,7 @@ def blocks_near(blocks: DataFrame, directory: DataFrame, query: Sequence[int], k
     listed = collect_if_small(wanted, MAX_LISTED_BLOCKS)
     if listed is None:
         return blocks.join(wanted, "block_no", "left_semi")
-    return blocks.where(f"block_no IN ({', '.join(map(str, listed['block_no']))})")
+    return blocks.where(F.col("block_no").isin(listed["block_no"].to_pylist()))
 
 
 def range_splits(points: DataFrame, grid: Grid, n_ranges: int) -> DataFrame:
@@ -92,7 +93,7 @@ def range_splits(points: DataFrame, grid: Grid, n_ranges: int) -> DataFrame:
     One row per range, with ``first_z`` and ``first_id`` of its first point and ``n_points``.
     """
     rows, n_rows = number_rows(with_z_value(points, grid).select("z", "id"), ["z", "id"])
-    range_no = F.expr(f"int(position * {min(n_ranges, n_rows)} DIV {max(n_rows, 1)})")
+    range_no = F.floor(F.col("position") * min(n_ranges, n_rows) / max(n_rows, 1)).cast("int")
     return rows.groupBy(range_no.alias("range_no")).agg(
         F.min("z").alias("first_z"),
         F.min_by("id", "position").alias("first_id"),

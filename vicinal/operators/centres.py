@@ -44,7 +44,7 @@ def two_nearest_anchors(points: DataFrame, anchors: DataFrame) -> DataFrame:
     if few is None or few.num_rows < len(prefixes):
         queries = points.withColumnRenamed("id", "query_id")
         columns = (
-            F.expr(f"max({source}) FILTER (WHERE rank = {rank}) AS {prefix}{name}")
+            F.max(F.when(F.col("rank") == rank, F.col(source))).alias(prefix + name)
             for rank, prefix in enumerate(prefixes, 1)
             for source, name in (("id", "anchor_id"), ("dist_sq", "dist_sq"))
         )
@@ -106,15 +106,15 @@ def _totals_by_centre(
         "centre long, n long, sums array<double>, dist_sq double, moved double,"
         " reach double, vec array<double>"
     )
-    sums = ", ".join(f"sum(CAST(sums[{axis}] AS {dtype}))" for axis in range(centres.shape[1]))
+    sums = map(F.sum, axes("sums", centres.shape[1], dtype))
     totals = (
         points.select("vec")
         .mapInArrow(add_up, schema)
         .groupBy("centre")
         .agg(
             *(F.sum(name).alias(name) for name in ("n", "dist_sq", "moved")),
-            F.expr(f"array({sums}) AS sums"),
-            F.expr("max(struct(reach, vec)) AS farthest"),
+            F.array(*sums).alias("sums"),
+            F.max(F.struct("reach", "vec")).alias("farthest"),
         )
     )
     return sorted(totals.collect())
@@ -151,21 +151,21 @@ def refine_anchors(points: DataFrame, anchors: DataFrame, passes: int) -> DataFr
 
 
 def _refine_by_joins(points: DataFrame, anchors: DataFrame, passes: int) -> DataFrame:
-    queries = points.selectExpr("id AS query_id", "vec", "vec AS own")
-    totals = (f"sum({x})" for x in axes("own", len(anchors.first().vec)))
-    mean = ", ".join(f"({total} - pmod({total}, count(*))) DIV count(*)" for total in totals)
+    queries = points.select(F.col("id").alias("query_id"), "vec", F.col("vec").alias("own"))
+    totals, size = map(F.sum, axes("own", len(anchors.first().vec))), F.count("*")
+    mean = [F.call_function("div", total - F.pmod(total, size), size) for total in totals]
     for _ in range(passes + 1):
         nearest = knn_join_exact(queries, anchors, 1, query_cols=["own"])
         served = nearest.groupBy("id").agg(
-            F.expr(f"array({mean}) AS mean"),
+            F.array(*mean).alias("mean"),
             F.count("*").alias("n_points"),
             F.avg("dist_sq").alias("mean_dist_sq"),
         )
         served = scratch_table(anchors.join(served, "id", "left").fillna({"n_points": 0}))
-        if served.where("mean <> vec").isEmpty():
+        if served.where(F.col("mean") != F.col("vec")).isEmpty():
             break
-        anchors = served.selectExpr("id", "coalesce(mean, vec) AS vec")
-    return served.selectExpr("id", "CAST(vec AS ARRAY<BIGINT>) AS vec", "n_points", "mean_dist_sq")
+        anchors = served.select("id", F.coalesce("mean", "vec").alias("vec"))
+    return served.select("id", F.col("vec").cast("array<long>"), "n_points", "mean_dist_sq")
 
 
 def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:

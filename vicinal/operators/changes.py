@@ -34,8 +34,11 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def effective_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The winning changes that are newer than any that was already ``applied`` to their point."""
-    old = applied.selectExpr("id AS old_id", "struct(changed_at, change_id) AS old_version")
-    superseded = F.expr("id = old_id AND struct(changed_at, change_id) <= old_version")
+    old = applied.select(
+        F.col("id").alias("old_id"), F.struct("changed_at", "change_id").alias("old_version")
+    )
+    not_newer = F.struct("changed_at", "change_id") <= F.col("old_version")
+    superseded = (F.col("id") == F.col("old_id")) & not_newer
     return latest_changes(changes).join(old, superseded, "left_anti")
 
 
@@ -62,21 +65,22 @@ def refresh_neighbours(
     """
     depth = k + spare
     arrivals = join(queries, latest.dropna(subset="vec"), depth).drop("rank")
-    marked = lookup(old, latest.selectExpr("id", "true AS gone"), "id", "query_id", "left")
-    marked = marked.selectExpr(
-        "query_id", "id", "dist_sq", "gone", "struct(dist_sq, id) AS old_entry"
+    marked = lookup(old, latest.select("id", F.lit(True).alias("gone")), "id", "query_id", "left")
+    marked = marked.select(
+        "query_id", "id", "dist_sq", "gone", F.struct("dist_sq", "id").alias("old_entry")
     )
     per_query = Window.partitionBy("query_id")
     proven = checkpoint(
         marked.unionByName(arrivals, allowMissingColumns=True)
         .withColumn("horizon", F.max("old_entry").over(per_query))
-        .where("gone IS NULL AND struct(dist_sq, id) <= horizon")
+        .where(F.col("gone").isNull() & (F.struct("dist_sq", "id") <= F.col("horizon")))
         .withColumn("rank", F.row_number().over(per_query.orderBy("dist_sq", "id")))
         .withColumn("n_proven", F.count("*").over(per_query))
-        .where(f"rank <= {depth} AND n_proven >= {k}")
+        .where((F.col("rank") <= depth) & (F.col("n_proven") >= k))
         .select("query_id", "rank", "id", "dist_sq")
     )
-    short = queries.join(proven.where("rank = 1").select("query_id"), "query_id", "left_anti")
+    answered = proven.where(F.col("rank") == 1).select("query_id")
+    short = queries.join(answered, "query_id", "left_anti")
     short = checkpoint(short.select("query_id", "vec"))
     return proven if short.isEmpty() else proven.unionByName(join(short, points_after, depth))
 
@@ -102,13 +106,13 @@ class NeighbourTable:
         version = len(self._parts.parts())
         old, latest = self.read(), checkpoint(latest_changes(changes))
         new = refresh_neighbours(old, queries, latest, apply_changes(points, latest), self._k)
-        before = old.selectExpr("query_id", "id", "dist_sq AS old_dist_sq", "since")
-        differs = F.expr("bool_or(dist_sq IS DISTINCT FROM old_dist_sq)")
+        before = old.select("query_id", "id", F.col("dist_sq").alias("old_dist_sq"), "since")
+        differs = F.bool_or(~F.col("dist_sq").eqNullSafe(F.col("old_dist_sq")))
         # A dropped pair stays as a row without rank, so even an emptied answer gets replaced.
         replaced = (
             new.join(before, ["query_id", "id"], "full")
             .withColumn("changed", differs.over(Window.partitionBy("query_id")))
-            .where("changed")
+            .where(F.col("changed"))
             .fillna({"since": version})
         )
         self._parts.add(version, replaced.select(old.columns))

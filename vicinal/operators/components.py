@@ -28,7 +28,8 @@ MAX_TASK_EDGES = 2_000_000
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+    ends = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
+    return edges.select(ends, *others)
 
 
 def _by_node_range(edges: DataFrame) -> DataFrame:
@@ -80,12 +81,14 @@ def _merge_local_components(edges: DataFrame, depth: int) -> DataFrame:
             {"root": F.first("component").over(of_node), "claim": F.row_number().over(of_node)}
         )
     )
-    links = claims.where("component <> root").selectExpr("root AS src", "component AS dst")
+    links = claims.where(F.col("component") != F.col("root")).select(
+        F.col("root").alias("src"), F.col("component").alias("dst")
+    )
     merged = _merge_local_components(checkpoint(links.distinct()), depth + 1)
     merged = merged.withColumnRenamed("node", "root")
-    roots = claims.where("claim = 1").select("node", "root")
-    return lookup(roots, merged, "root", "node", "left").selectExpr(
-        "node", "coalesce(component, root) AS component"
+    roots = claims.where(F.col("claim") == 1).select("node", "root")
+    return lookup(roots, merged, "root", "node", "left").select(
+        "node", F.coalesce("component", "root").alias("component")
     )
 
 
@@ -108,8 +111,8 @@ def minimum_spanning_forest(edges: DataFrame, order_by: Sequence[str]) -> DataFr
         return pa.concat_tables([inner, outer.cast(inner.schema)])
 
     shrunk = checkpoint(_per_chunk(_by_node_range(edges), shrink, schema))
-    forest = [shrunk.where("settled")]
-    pending = shrunk.where("NOT settled").drop("settled")
+    forest = [shrunk.where(F.col("settled"))]
+    pending = shrunk.where(~F.col("settled")).drop("settled")
     while pending.count() > MAX_TASK_EDGES:
         picked, pending = _join_nearest_trees(pending, order_by)
         forest.append(picked)
@@ -142,8 +145,8 @@ def _join_nearest_trees(edges: DataFrame, order_by: Sequence[str]) -> tuple[Data
     for end, other in (("src", "dst"), ("dst", "src")):
         joined = lookup(edges, trees.withColumnRenamed("node", end), end, other)
         edges = checkpoint(joined.drop(end).withColumnRenamed("component", end))
-    between = edges.where("src <> dst").selectExpr(
-        "least(src, dst) AS low", "greatest(src, dst) AS high", *order_by
+    between = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"), *order_by
     )
     between = lightest(between.withColumnsRenamed({"low": "src", "high": "dst"}), "src", "dst")
     return picked.select(*order_by).distinct(), scratch_table(between)

@@ -13,7 +13,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,17 +71,18 @@ class WindowSearch:
         rounds, dims = rounds or range(self.curves.n_rounds), self.curves.grid.dims
         both = points.select("id", self.on)
         both = both.unionByName(queries.select(self.on), allowMissingColumns=True)
-        sides = ("id IS NOT NULL", "id IS NULL")
-        sizes = (f"struct(count_if({side}), {partitions_of(side)})" for side in sides)
-        known, asked = both.withColumn("_part", F.spark_partition_id()).selectExpr(*sizes).first()
+        sides = (F.col("id").isNotNull(), F.col("id").isNull())
+        sizes = (F.struct(F.count_if(side), partitions_of(side)) for side in sides)
+        known, asked = both.withColumn("_part", F.spark_partition_id()).agg(*sizes).first()
         n_entries, n_probes = known[0] * len(rounds), asked[0] * len(rounds)
         entries = self._keyed(spread_over_cores(points, "id", *known), "id", rounds)
         probes = self._keyed(spread_over_cores(queries, "query_id", *asked), "query_id", rounds)
 
         n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
         mark_share = Marks.share_to_sample(n_entries, n_sections, self.reach, dims)
-        share = f"IF(id IS NULL, {self._probe_share(n_sections, n_probes)}D, {mark_share}D)"
-        drawn = self.curves.keyed(both.where(f"rand(0) < {share}"), self.on, rounds)
+        probe_share = self._probe_share(n_sections, n_probes)
+        share = F.when(F.col("id").isNull(), probe_share).otherwise(mark_share)
+        drawn = self.curves.keyed(both.where(F.rand(0) < share), self.on, rounds)
         drawn = drawn.select("key", "id").toArrow()
         marks = Marks.of(drawn.drop_null()) if mark_share else Marks.by_sorting(entries, dims)
 
@@ -93,7 +94,7 @@ class WindowSearch:
     def own_candidates(self, points: DataFrame) -> DataFrame:
         """Like :meth:`candidates` with the points as queries, keyed and shuffled only once."""
         placed = points.select(F.spark_partition_id().alias("_part"))
-        known = placed.selectExpr("count(*)", partitions_of("true")).first()
+        known = placed.agg(F.count("*"), partitions_of(F.lit(True))).first()
         entries = self._keyed(spread_over_cores(points, "id", *known), "id", None)
         n_entries, dims = known[0] * self.curves.n_rounds, self.curves.grid.dims
         n_matches = n_entries * self.reach
@@ -153,8 +154,11 @@ class WindowSearch:
         found = found.withColumn("dist_sq", dist_sq)
         if self.shortlist:
             return found
-        side = "IF(step < 0, 'lower', 'upper') AS side"
-        return found.selectExpr("* EXCEPT (step)", side, "int(abs(step)) AS side_rank")
+        return (
+            found.withColumn("side", F.when(F.col("step") < 0, "lower").otherwise("upper"))
+            .withColumn("side_rank", F.abs("step").cast("int"))
+            .drop("step")
+        )
 
 
 def _answer(search: WindowSearch, probes: pa.Table, section: pa.Table) -> pa.Table:
@@ -233,42 +237,40 @@ def knn_join_until_stable(
         found = found.select("query_id", "dist_sq", "id", "round_no")
         pooled = found if known is None else found.unionByName(known)
         state = checkpoint(_answers_after(pooled, k, stage, curves.n_rounds - 1))
-        finished.append(state.where("last_round IS NOT NULL"))
-        changing = state.where("last_round IS NULL")
+        finished.append(state.where(F.col("last_round").isNotNull()))
+        changing = state.where(F.col("last_round").isNull())
         first = stage.stop
         if changing.isEmpty():
             break
         queries = checkpoint(queries.join(changing.select("query_id"), "query_id", "left_semi"))
         known = changing.select("query_id", F.inline("answer"))
     answers = reduce(DataFrame.union, finished)
-    listed = answers.selectExpr("*", "posexplode(answer) AS (place, best)")
-    return listed.selectExpr(
-        "query_id", "place + 1 AS rank", "best.id", "best.dist_sq", "last_round"
+    listed = answers.select("*", F.posexplode("answer").alias("place", "best"))
+    return listed.select(
+        "query_id", (F.col("place") + 1).alias("rank"), "best.id", "best.dist_sq", "last_round"
     )
 
 
 def _answers_after(candidates: DataFrame, k: int, stage: range, final_round: int) -> DataFrame:
     """Each query's ``answer`` at its ``last_round``, or at the stage's end if that is null."""
 
-    def answer(round_no: int | str) -> str:
-        return f"slice(filter(pool, found -> found.round_no <= {round_no}), 1, {k})"
+    def answer(round_no: Column | int) -> Column:
+        return F.slice(F.filter("pool", lambda found: found["round_no"] <= round_no), 1, k)
 
-    def stops(round_no: int) -> str:
+    def stops(round_no: int) -> Column:
         if round_no == final_round:
-            return "true"
-        return f"NOT array_contains({answer(round_no)}.round_no, {round_no})"
+            return F.lit(True)
+        return ~F.array_contains(answer(round_no)["round_no"], round_no)
 
     return (
         candidates.repartition("query_id")
         .groupBy("query_id", "dist_sq", "id")
         .agg(F.min("round_no").alias("round_no"))
         .groupBy("query_id")
-        .agg(F.expr("sort_array(collect_list(struct(dist_sq, id, round_no))) AS pool"))
-        .selectExpr(
-            "query_id",
-            f"CASE {' '.join(f'WHEN {stops(r)} THEN {r}' for r in stage)} END AS last_round",
-            f"{answer(f'coalesce(last_round, {stage[-1]})')} AS answer",
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("dist_sq", "id", "round_no"))).alias("pool"))
+        .withColumn("last_round", F.coalesce(*(F.when(stops(number), number) for number in stage)))
+        .withColumn("answer", answer(F.coalesce("last_round", F.lit(stage[-1]))))
+        .drop("pool")
     )
 
 

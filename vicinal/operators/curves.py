@@ -92,7 +92,7 @@ class Curves:
         """
         rounds = range(self.n_rounds) if rounds is None else rounds
         if not self._fits_long:
-            prefix = F.expr(f"unhex(lpad(hex(round_no), {2 * _ROUND_BYTES}, '0'))")
+            prefix = F.unhex(F.lpad(F.hex("round_no"), 2 * _ROUND_BYTES, "0"))
             key = F.concat(prefix, z_bytes(vec, self.grid, self._bits, "_shift"))
             return _copy_per_round(df, self.shifts, rounds).withColumn("key", key).drop("_shift")
 
@@ -101,23 +101,24 @@ class Curves:
         dims, bits = self.grid.dims, self._bits
         masks = [z_number([(1 << bits) - 1] + [0] * (dims - 1)) >> axis for axis in range(dims)]
         complements = [z_number([-x % (1 << bits) for x in shift]) for shift in self.shifts]
-        copies = ", ".join(f"struct({number}, {complements[number]}L)" for number in rounds)
-        z = " | ".join(f"((_z & {mask}L) - (_complement & {mask}L)) & {mask}L" for mask in masks)
+        copies = [F.struct(F.lit(n), F.lit(complements[n]).cast("long")) for n in rounds]
+        key = F.shiftleft(F.col("round_no").cast("long"), dims * bits)
+        for mask in masks:
+            difference = F.col("_z").bitwiseAND(mask) - F.col("_complement").bitwiseAND(mask)
+            key = key.bitwiseOR(difference.bitwiseAND(mask))
         return (
             df.withColumn("_z", z_key(vec, self.grid))
-            .selectExpr("*", f"inline(array({copies})) AS (round_no, _complement)")
-            .selectExpr(
-                "* EXCEPT (_z, _complement)",
-                f"shiftleft(bigint(round_no), {dims * bits}) | {z} AS key",
-            )
+            .select("*", F.inline(F.array(*copies)).alias("round_no", "_complement"))
+            .withColumn("key", key)
+            .drop("_z", "_complement")
         )
 
     def shifted(self, vec: str, sign: int = 1) -> Column:
         """The vector plus the shift of the row's ``round_no``; a ``sign`` of -1 takes it off."""
         dims = self.grid.dims
         offsets = long_array(sign * offset for shift in self.shifts for offset in shift)
-        coords = (f"{vec}[{axis}] + {offsets}[round_no * {dims} + {axis}]" for axis in range(dims))
-        return F.expr(f"array({', '.join(coords)})")
+        first = F.col("round_no") * dims
+        return F.array(*(F.col(vec)[axis] + offsets[first + axis] for axis in range(dims)))
 
     def keys_of(self, vector: Sequence[int]) -> list[int | bytes]:
         """One vector's key in every round."""
@@ -141,13 +142,13 @@ class Curves:
 
 
 def _copy_per_round(df: DataFrame, shifts: Shifts, rounds: Sequence[int]) -> DataFrame:
-    copies = ", ".join(f"struct({number}, {long_array(shifts[number])})" for number in rounds)
-    return df.selectExpr("*", f"inline(array({copies})) AS (round_no, _shift)")
+    copies = [F.struct(F.lit(number), long_array(shifts[number])) for number in rounds]
+    return df.select("*", F.inline(F.array(*copies)).alias("round_no", "_shift"))
 
 
 def shifted_copies(df: DataFrame, shifts: Shifts, vec: str = "vec") -> DataFrame:
     """One copy of each row per shift, with ``round_no`` and the ``shifted`` vector."""
-    shifted = F.array(*(F.expr(f"{vec}[{a}] + _shift[{a}]") for a in range(len(shifts[0]))))
+    shifted = F.array(*(F.col(vec)[a] + F.col("_shift")[a] for a in range(len(shifts[0]))))
     copies = _copy_per_round(df, shifts, range(len(shifts)))
     return copies.withColumn("shifted", shifted).drop("_shift")
 

@@ -73,9 +73,9 @@ def knn_join_exact(
         (F.lit(k).cast("long") + int(exclude_self)).alias("_k"),
         F.lit(max_dist_sq).cast("double").alias("_limit"),
         F.lit(float(factor) ** 2).alias("_slack"),
-    ).where(f"_k > {int(exclude_self)} AND _limit >= 0 AND _takes_part")
+    ).where((F.col("_k") > int(exclude_self)) & (F.col("_limit") >= 0) & F.col("_takes_part"))
     known = points.select("id", *point_cols, *_position(same, as_of and as_of[1]))
-    asked, known = asked.drop("_takes_part"), known.where("_takes_part").drop("_takes_part")
+    asked, known = asked.drop("_takes_part"), known.where(F.col("_takes_part")).drop("_takes_part")
 
     def layout(dims: int) -> type[Layout]:
         return BoxLayout if same or dims <= MAX_TREE_AXES else PivotLayout
@@ -112,25 +112,27 @@ def knn_join_exact(
 
 def _position(group: str | None, time: str | None) -> list[Column]:
     """The columns that say where and when a row is, and whether it takes part at all."""
-    present = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in (group, time) if name)])
-    columns = ["CAST(vec AS ARRAY<DOUBLE>) AS vec", f"{present} AS _takes_part"]
+    columns, takes_part = [F.col("vec").cast("array<double>").alias("vec")], F.lit(True)
     if group:
-        columns.append(f"bigint({group}) AS _group")
+        columns.append(F.col(group).cast("long").alias("_group"))
+        takes_part &= F.col(group).isNotNull()
     if time:
-        columns.append(f"unix_micros(timestamp({time})) AS _time")
-    return [F.expr(column) for column in columns]
+        columns.append(F.unix_micros(F.col(time).cast("timestamp")).alias("_time"))
+        takes_part &= F.col(time).isNotNull()
+    return [*columns, takes_part.alias("_takes_part")]
 
 
 def _merge_in_row(lists: DataFrame, keys: Sequence[str], exclude_self: bool) -> DataFrame:
-    merged = lists.groupBy(*keys).agg(
-        F.expr("slice(sort_array(flatten(collect_list(_found))), 1, int(_k)) AS _found")
-    )
-    own_place = "array_position(_found.id, query_id)" if exclude_self else "0"
+    pooled = F.sort_array(F.flatten(F.collect_list("_found")))
+    own_place = F.array_position("_found.id", F.col("query_id")) if exclude_self else F.lit(0)
+    place, own = F.col("_place"), F.col("_own")
     return (
-        merged.selectExpr("*", f"{own_place} AS _own")
-        .selectExpr(*keys, "_own", "posexplode(_found) AS (_place, _point)")
-        .withColumn("rank", F.expr("IF(_own BETWEEN 1 AND _place, _place, _place + 1)"))
-        .where(f"_place + 1 <> _own AND rank <= _k - {int(exclude_self)}")
+        lists.groupBy(*keys)
+        .agg(F.slice(pooled, 1, F.col("_k").cast("int")).alias("_found"))
+        .withColumn("_own", own_place)
+        .select(*keys, "_own", F.posexplode("_found").alias("_place", "_point"))
+        .withColumn("rank", F.when(own.between(1, place), place).otherwise(place + 1))
+        .where((place + 1 != own) & (F.col("rank") <= F.col("_k") - int(exclude_self)))
     )
 
 
@@ -138,10 +140,10 @@ def _merge_by_window(lists: DataFrame, keys: Sequence[str], exclude_self: bool)
     """Slower than merging within a row, but able to spill."""
     pairs = lists.select(*keys, F.explode("_found").alias("_point"))
     if exclude_self:
-        pairs = pairs.where("_point.id <> query_id")
+        pairs = pairs.where(F.col("_point.id") != F.col("query_id"))
     order = Window.partitionBy("query_id").orderBy("_point.dist_sq", "_point.id")
     ranked = pairs.withColumn("rank", F.row_number().over(order))
-    return ranked.where(f"rank <= _k - {int(exclude_self)}")
+    return ranked.where(F.col("rank") <= F.col("_k") - int(exclude_self))
 
 
 def knn_self_join_exact(
@@ -215,15 +217,19 @@ def nearest_other_class(points: DataFrame, label: str) -> DataFrame:
     points = points.where(F.col(label).isNotNull()).select("id", "vec", label)
     varying = points.agg(F.bit_or(label).bitwiseXOR(F.bit_and(label))).first()[0] or 0
     bits = [bit for bit in range(64) if varying >> bit & 1]
-    sides = points.select("*", F.explode(F.lit(bits).cast("array<int>")).alias("_bit")).selectExpr(
-        "id", "vec", label, f"2 * _bit + getbit(bigint({label}), _bit) AS _side"
+    sides = (
+        points.withColumn("_bit", F.explode(F.lit(bits).cast("array<int>")))
+        .withColumn("_side", 2 * F.col("_bit") + F.getbit(F.col(label).cast("long"), "_bit"))
+        .drop("_bit")
     )
     # A point's searches share its query_id, so the join's merge keeps the nearest of them all.
-    opposite = sides.selectExpr("id AS query_id", "vec", "_side ^ 1 AS _side")
+    opposite = sides.select(
+        F.col("id").alias("query_id"), "vec", F.col("_side").bitwiseXOR(1).alias("_side")
+    )
     nearest = (
         knn_join_exact(opposite, sides, 1, same="_side", point_cols=[label])
         .withColumnsRenamed({"id": "other_id", label: "other_class"})
-        .selectExpr("query_id AS id", "other_id", "other_class", "dist_sq")
+        .select(F.col("query_id").alias("id"), "other_id", "other_class", "dist_sq")
     )
     return nearest if bits else nearest.unionByName(points.select("id"), allowMissingColumns=True)
 

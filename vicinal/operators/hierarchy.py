@@ -9,7 +9,7 @@ form one graph, so a single run of connected components yields the entire hierar
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid
@@ -28,12 +28,12 @@ def stable_clusters(places: DataFrame, grid: Grid, k: int, min_size: int) -> Dat
     point, and a cluster needs ``min_size`` points. Locations that are in no chosen cluster are
     noise and get no row.
     """
-    ends = places.selectExpr("*", "z AS src", "z AS dst")
+    ends = places.select("*", F.col("z").alias("src"), F.col("z").alias("dst"))
     graph = knn_self_join_exact(ends, k, query_cols=["src"], point_cols=["dst", "n_points"])
-    graph = checkpoint(graph.selectExpr("src", "dst", "dist_sq", "n_points AS n_there"))
+    graph = checkpoint(graph.select("src", "dst", "dist_sq", F.col("n_points").alias("n_there")))
     cores = checkpoint(_cores(places, graph, k, grid))
-    cell = F.expr(_cell("z", grid)).alias("cell")
-    stages = cores.selectExpr("z", "n_points", f"explode(sequence(born, {grid.bits})) AS level")
+    cell = _cell("z", grid).alias("cell")
+    stages = cores.withColumn("level", F.explode(F.sequence("born", F.lit(grid.bits))))
     cells = stages.groupBy(cell, "level").agg(F.sum("n_points").alias("size"))
     cells = scratch_table(with_component(cells, "cell", _cell_links(graph, cores, grid)))
     groups = checkpoint(cells.groupBy("component", "level").agg(F.sum("size").alias("size")))
@@ -43,8 +43,9 @@ def stable_clusters(places: DataFrame, grid: Grid, k: int, min_size: int) -> Dat
         return joined.drop("component")
 
     # Where winners nest, the outermost has outweighed all of those inside it.
-    above = groups.selectExpr("component", f"explode(sequence(0, {grid.bits} - level)) AS up")
-    above = above.selectExpr("*", f"shiftrightunsigned(component, {grid.dims} * up) AS cell")
+    up = F.explode(F.sequence(F.lit(0), grid.bits - F.col("level"))).alias("up")
+    outer_cell = F.call_function("shiftrightunsigned", "component", grid.dims * F.col("up"))
+    above = groups.select("component", up).withColumn("cell", outer_cell)
     within = lookup(above, by_cell(_winners(groups, cells, grid, min_size)), "cell", "component")
     chosen = by_cell(within.groupBy("component").agg(F.max_by("winner", "up").alias("winner")))
 
@@ -58,10 +59,11 @@ def _cores(places: DataFrame, graph: DataFrame, k: int, grid: Grid) -> DataFrame
     """Add the level at which each location is ``born``: the first with ``k`` other points."""
     so_far = F.sum("n_there").over(Window.partitionBy("src").orderBy("dist_sq"))
     reached = graph.select(F.col("src").alias("z"), "dist_sq", so_far.alias("n_reached"))
-    kth = f"coalesce(min(dist_sq) FILTER (WHERE n_points + n_reached > {k}), max(dist_sq), 0)"
-    born = _level(f"IF(n_points > {k}, 0, {kth})", grid)
+    enough = F.col("n_points") + F.col("n_reached") > k
+    kth = F.coalesce(F.min(F.when(enough, F.col("dist_sq"))), F.max("dist_sq"), F.lit(0))
+    born = _level(F.when(F.col("n_points") > k, 0).otherwise(kth), grid)
     located = places.join(reached, "z", "left").groupBy("z", "id", "n_points")
-    return located.agg(F.expr(f"{born} AS born"))
+    return located.agg(born.alias("born"))
 
 
 def _radius_bits(grid: Grid) -> int:
@@ -69,31 +71,38 @@ def _radius_bits(grid: Grid) -> int:
     return math.ceil(math.log2(grid.dims) / 2)
 
 
-def _level(dist_sq: str, grid: Grid) -> str:
-    """SQL for the first level whose radius reaches a squared distance."""
-    level = f"(length(bin(greatest({dist_sq} - 1, 0))) + 1) DIV 2 - {_radius_bits(grid)}"
-    return f"int(least(greatest({level}, 0), {grid.bits}))"
+def _level(dist_sq: Column, grid: Grid) -> Column:
+    """The first level whose radius reaches a squared distance."""
+    digits = F.length(F.bin(F.greatest(dist_sq - 1, F.lit(0))))
+    level = F.ceil(digits / 2) - _radius_bits(grid)
+    return F.least(F.greatest(level, F.lit(0)), F.lit(grid.bits)).cast("int")
 
 
-def _cell(z: str, grid: Grid) -> str:
-    """SQL for a key's cell at ``level``; a leading one keeps cells of different levels apart."""
-    return f"shiftrightunsigned({z} | shiftleft(1L, {grid.dims * grid.bits}), {grid.dims} * level)"
+def _cell(z: str, grid: Grid) -> Column:
+    """A key's cell at ``level``; a leading one keeps cells of different levels apart."""
+    marked = F.col(z).bitwiseOR(F.shiftleft(F.lit(1).cast("long"), grid.dims * grid.bits))
+    return F.call_function("shiftrightunsigned", marked, grid.dims * F.col("level"))
 
 
 def _cell_links(graph: DataFrame, cores: DataFrame, grid: Grid) -> DataFrame:
     """Link the cells of two neighbours on every level where both take part and still differ."""
-    edges = graph.join(cores.selectExpr("z AS src", "born AS src_born"), "src").join(
-        cores.selectExpr("z AS dst", "born AS dst_born"), "dst"
-    )
-    spans = edges.selectExpr(
-        "least(src, dst) AS low",
-        "greatest(src, dst) AS high",
-        f"greatest(src_born, dst_born, {_level('dist_sq', grid)}) AS first",
-        f"int((length(bin(src ^ dst)) - 1) DIV {grid.dims}) AS last",
+    sources = cores.select(F.col("z").alias("src"), F.col("born").alias("src_born"))
+    targets = cores.select(F.col("z").alias("dst"), F.col("born").alias("dst_born"))
+    highest_difference = F.length(F.bin(F.col("src").bitwiseXOR(F.col("dst")))) - 1
+    return (
+        graph.join(sources, "src")
+        .join(targets, "dst")
+        .select(
+            F.least("src", "dst").alias("low"),
+            F.greatest("src", "dst").alias("high"),
+            F.greatest("src_born", "dst_born", _level(F.col("dist_sq"), grid)).alias("first"),
+            F.floor(highest_difference / grid.dims).cast("int").alias("last"),
+        )
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("level", F.explode(F.sequence("first", "last")))
+        .select(_cell("low", grid).alias("src"), _cell("high", grid).alias("dst"))
+        .distinct()
     )
-    levels = spans.where("first <= last").selectExpr("*", "explode(sequence(first, last)) AS level")
-    links = levels.selectExpr(f"{_cell('low', grid)} AS src", f"{_cell('high', grid)} AS dst")
-    return links.distinct()
 
 
 def _winners(groups: DataFrame, cells: DataFrame, grid: Grid, min_size: int) -> DataFrame:
@@ -105,33 +114,33 @@ def _winners(groups: DataFrame, cells: DataFrame, grid: Grid, min_size: int) ->
     groups = groups.where(F.col("size") >= min_size).withColumn(
         "cell", F.shiftrightunsigned("component", grid.dims)
     )
-    tree = groups.join(cells.selectExpr("cell", "component AS parent"), "cell", "left").selectExpr(
-        "component",
-        "parent",
-        "level",
-        f"size / pow(2, level + {_radius_bits(grid) + 1}) AS stability",
-        "0D AS inside",
+    parents = cells.select("cell", F.col("component").alias("parent"))
+    earned = F.col("size") / F.pow(2.0, F.col("level") + _radius_bits(grid) + 1)
+    tree = groups.join(parents, "cell", "left").select(
+        "component", "parent", "level", earned.alias("stability"), F.lit(0.0).alias("inside")
     )
     tree = checkpoint(tree)
+
+    # Every group reports to itself, and those on the current level to their parents as well.
+    is_child, stability, inside = F.col("report_no") == 1, F.col("stability"), F.col("inside")
+    lives_on = F.count_if(is_child) == 1
+    own_stability = F.sum(F.when(~is_child, stability))
+    best_inside = F.sum(F.when(is_child, F.greatest(stability, inside)).otherwise(inside))
     for level in sorted(tree.agg(F.collect_set("level")).first()[0])[:-1]:
-        reports = tree.selectExpr(
-            f"""stack(2,
-                component, 0, parent, level, stability, 0D, inside, inside,
-                IF(level = {level}, parent, NULL), 1, NULL, NULL, 0D, stability, inside,
-                    greatest(stability, inside)
-            ) AS (component, is_child, parent, level, own, inherited, inside, best)"""
-        )
+        receivers = F.array("component", F.when(F.col("level") == level, F.col("parent")))
+        reports = F.posexplode(receivers).alias("report_no", "component")
         tree = (
-            reports.dropna(subset="component")
+            tree.select(reports, "parent", "level", stability, inside)
+            .dropna(subset="component")
             .groupBy("component")
             .agg(
-                F.expr("max(parent) AS parent"),
-                F.expr("max(level) AS level"),
-                F.expr("sum(own) + IF(sum(is_child) = 1, sum(inherited), 0) AS stability"),
-                F.expr("IF(sum(is_child) = 1, sum(inside), sum(best)) AS inside"),
+                F.max(F.when(~is_child, F.col("parent"))).alias("parent"),
+                F.max(F.when(~is_child, F.col("level"))).alias("level"),
+                F.when(lives_on, F.sum(stability)).otherwise(own_stability).alias("stability"),
+                F.when(lives_on, F.sum(inside)).otherwise(best_inside).alias("inside"),
             )
         )
         if level % _LEVELS_PER_CHECKPOINT == 0:
             tree = checkpoint(tree)
     winner = F.struct("component", "stability").alias("winner")
-    return tree.where("stability >= inside").select("component", winner)
+    return tree.where(F.col("stability") >= F.col("inside")).select("component", winner)

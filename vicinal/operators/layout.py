@@ -63,8 +63,8 @@ def _principal_places(distinct: DataFrame, dims: int, radius: float) -> DataFram
     scale = radius / (math.sqrt(2 * max(sum(projection.variances), 0)) or 1.0)
     # A direction's sign is arbitrary, so its largest component is made positive.
     scales = [math.copysign(scale, max(direction, key=abs)) for direction in projection.directions]
-    x, y = (f"bigint(round(projected[{axis}] * {scales[axis]}D))" for axis in (0, 1))
-    return projection.transform(distinct).selectExpr("id", f"{x} AS x", f"{y} AS y")
+    x, y = (F.round(F.col("projected")[axis] * scales[axis]).cast("long") for axis in (0, 1))
+    return projection.transform(distinct).select("id", x.alias("x"), y.alias("y"))
 
 
 def _relaxed(places: DataFrame, springs: DataFrame) -> DataFrame:
@@ -72,26 +72,24 @@ def _relaxed(places: DataFrame, springs: DataFrame) -> DataFrame:
     ends = lookup(springs, places, "id", "query_id").join(
         places.toDF("query_id", "from_x", "from_y"), "query_id"
     )
-    tensions = ends.selectExpr(
-        "query_id",
-        "id",
-        "x - from_x AS dx",
-        "y - from_y AS dy",
-        f"greatest(hypot(dx, dy), 1) / {_STEPS_PER_UNIT} AS length",
-        f"IF(pull > 0, pull / hypot(1, length), int(length < {_PUSH_REACH}) * {_PUSH}D) AS firm",
-        f"IF(pull > 0, firm, firm * (1 - {_PUSH_REACH} / length)) AS tension",
+    pull, length, firm = F.col("pull"), F.col("length"), F.col("firm")
+    firmness = F.when(pull > 0, pull / F.hypot(1.0, length)).when(length < _PUSH_REACH, _PUSH)
+    tension = F.when(pull > 0, firm).otherwise(firm * (1 - _PUSH_REACH / length))
+    forces = (
+        ends.withColumns({f"d{axis}": F.col(axis) - F.col(f"from_{axis}") for axis in "xy"})
+        .withColumn("length", F.greatest(F.hypot("dx", "dy"), F.lit(1)) / _STEPS_PER_UNIT)
+        .withColumn("firm", firmness.otherwise(0.0))
+        .withColumn("tension", tension)
+        .select("*", F.stack(F.lit(2), "query_id", F.lit(1), "id", F.lit(-1)).alias("end", "sign"))
+        .select(
+            F.col("end").alias("id"),
+            (F.col("sign") * F.col("tension") * F.col("dx")).cast("long").alias("force_x"),
+            (F.col("sign") * F.col("tension") * F.col("dy")).cast("long").alias("force_y"),
+            F.ceil(firm * _STEPS_PER_UNIT).alias("stiffness"),
+        )
     )
-    forces = tensions.selectExpr(
-        "*", "stack(2, query_id, 1, id, -1) AS (moved, sign)"
-    ).selectExpr(
-        "moved AS id",
-        *(f"bigint(sign * tension * d{axis}) AS force_{axis}" for axis in "xy"),
-        f"ceil(firm * {_STEPS_PER_UNIT}) AS stiffness",
-    )
-    moves = (
-        f"max({a}) + coalesce(bigint(try_divide(sum(force_{a}), sum(stiffness))"
-        f" * {_STEPS_PER_UNIT}), 0) AS {a}"
-        for a in "xy"
-    )
-    both = forces.unionByName(places, allowMissingColumns=True)
-    return both.groupBy("id").agg(*map(F.expr, moves))
+    moved = []
+    for axis in "xy":
+        step = F.try_divide(F.sum(f"force_{axis}"), F.sum("stiffness")) * _STEPS_PER_UNIT
+        moved.append((F.max(axis) + F.coalesce(step.cast("long"), F.lit(0))).alias(axis))
+    return forces.unionByName(places, allowMissingColumns=True).groupBy("id").agg(*moved)

@@ -49,8 +49,11 @@ class LiveIndex:
         folder.require_absent()
         (folder / _MANIFEST).write_json(asdict(curves))
         index = cls(points.sparkSession, path)
-        unchanged = points.selectExpr(
-            "id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "vec"
+        unchanged = points.select(
+            "id",
+            F.lit(None).cast("timestamp").alias("changed_at"),
+            F.lit(None).cast("long").alias("change_id"),
+            "vec",
         )
         index._save_snapshot(0, index._keyed(unchanged), unchanged.limit(0))
         return index

@@ -44,7 +44,9 @@ def match_closest_first(
     """
     asking = queries.where(F.col(radius) >= 0)
     free = with_z_value(points, grid).select("z", "id")
-    on_the_spot = with_z_value(asking, grid).selectExpr("z", "query_id", "0L AS dist_sq")
+    on_the_spot = with_z_value(asking, grid).select(
+        "z", "query_id", F.lit(0).cast("long").alias("dist_sq")
+    )
     equal = _with_offers(on_the_spot, _in_line(free)).dropna(subset="id")
     kept = [scratch_table(equal.select(*_PAIR))]
 
@@ -79,7 +81,7 @@ def _still_open(
     waiting = scratch_table(waiting.select("z", *_TURN).join(kept, "query_id", "left_anti"))
     wanted = lookup(free, waiting.select("z").distinct(), "z", "id")
     free = _in_line(wanted.join(kept, "id", "left_anti"))
-    firsts = free.where("place = 0").selectExpr("z", "id AS first_id")
+    firsts = free.where(F.col("place") == 0).select("z", F.col("id").alias("first_id"))
     return lookup(waiting, firsts, "z", "query_id"), free
 
 
@@ -102,9 +104,9 @@ def _without_needless(waiting: DataFrame) -> DataFrame:
 
 def _undisputed(waiting: DataFrame) -> DataFrame:
     """Up to the first torn query of a queue, every offer is taken."""
-    stops = waiting.where("torn").groupBy("z").agg(F.min("place").alias("stop"))
+    stops = waiting.where(F.col("torn")).groupBy("z").agg(F.min("place").alias("stop"))
     offered = lookup(waiting.dropna(subset="id"), stops, "z", "query_id", "left")
-    return offered.where("stop IS NULL OR place < stop").select(*_PAIR)
+    return offered.where(F.col("stop").isNull() | (F.col("place") < F.col("stop"))).select(*_PAIR)
 
 
 def _earliest(waiting: DataFrame) -> DataFrame:
@@ -112,9 +114,13 @@ def _earliest(waiting: DataFrame) -> DataFrame:
 
     What lies beyond them is left to the next pass.
     """
-    torn = waiting.where("torn").select("query_id", "z")
+    torn = waiting.where(F.col("torn")).select("query_id", "z")
     first_queues = torn.groupBy("query_id").agg(F.min("z").alias("dst"))
-    links = lookup(torn, first_queues, "query_id", "z").selectExpr("z AS src", "dst").distinct()
+    links = (
+        lookup(torn, first_queues, "query_id", "z")
+        .select(F.col("z").alias("src"), "dst")
+        .distinct()
+    )
     linked = connected_components(links).withColumnRenamed("node", "z")
     entries = lookup(waiting, linked, "z", "query_id")
     limit, schema = MAX_TASK_ENTRIES, "query_id long, id long, dist_sq long"

@@ -24,13 +24,13 @@ def patch_shapes(places: DataFrame, dims: int, k: int) -> DataFrame:
     The normal is the unit direction of the least variance. Patches of fewer than three are left
     out. Offsets are measured from the vector itself, which keeps their sums small and exact.
     """
-    ends = places.selectExpr("id", "vec", "vec AS own", "vec AS other")
+    ends = places.select("id", "vec", F.col("vec").alias("own"), F.col("vec").alias("other"))
     patches = _patches(ends, k, query_cols=["own"], point_cols=["other"])
     pairs = zip(axes("other", dims, "double"), axes("own", dims, "double"), strict=True)
-    offsets = [f"({other} - {own})" for other, own in pairs]
-    cells = ", ".join(f"avg({a} * {b}) - avg({a}) * avg({b})" for a in offsets for b in offsets)
+    offsets = [other - own for other, own in pairs]
+    cells = [F.avg(a * b) - F.avg(a) * F.avg(b) for a in offsets for b in offsets]
     moments = patches.groupBy(F.col("query_id").alias("id")).agg(
-        F.count("*").alias("size"), F.expr(f"array({cells}) AS covariances")
+        F.count("*").alias("size"), F.array(*cells).alias("covariances")
     )
 
     def decompose(covariances: pa.Array) -> pa.Array:
@@ -39,7 +39,9 @@ def patch_shapes(places: DataFrame, dims: int, k: int) -> DataFrame:
         return pa.record_batch({n: vector_column(v) for n, v in columns.items()}).to_struct_array()
 
     shape = F.arrow_udf(decompose, "variances array<double>, normal array<double>")("covariances")
-    return moments.where("size >= 3").select("id", shape.alias("shape")).select("id", "shape.*")
+    return (
+        moments.where(F.col("size") >= 3).select("id", shape.alias("shape")).select("id", "shape.*")
+    )
 
 
 def hot_spots(points: DataFrame, k: int, target: str) -> DataFrame:
@@ -49,12 +51,12 @@ def hot_spots(points: DataFrame, k: int, target: str) -> DataFrame:
     says by how many standard errors the patch lies above the mean of them all. There are no rows
     if a patch would hold every vector, or if all values are equal.
     """
-    measured = points.where(is_finite(target)).groupBy("vec")
+    measured = points.where(is_finite(F.col(target))).groupBy("vec")
     # Rounding must not carry a mean of equal values outside their range.
-    value = F.expr(f"least(greatest(avg({target}), min({target})), max({target})) AS value")
+    value = F.least(F.greatest(F.avg(target), F.min(target)), F.max(target)).alias("value")
     places = checkpoint(measured.agg(F.min("id").alias("id"), value))
-    n, mean, spread, varies = places.selectExpr(
-        "count(*)", "avg(value)", "stddev_pop(value)", "min(value) < max(value)"
+    n, mean, spread, varies = places.agg(
+        F.count("*"), F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value")
     ).first()
     size = k + 1
     if n > size and varies:

@@ -6,15 +6,7 @@ from numbers import Integral
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import (
-    Grid,
-    arithmetic_type,
-    axes,
-    constant_axes,
-    is_real_vector,
-    per_axis,
-    squared_distance,
-)
+from vicinal.functions.vectors import Grid, arithmetic_type, axes, is_real_vector, sum_of_squares
 from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, with_z_value
 from vicinal.plans.ordering import SortKeys, number_rows
 from vicinal.plans.scratch import checkpoint
@@ -46,7 +38,8 @@ def distance_to(points: DataFrame, query: Sequence[float]) -> Column:
     """The squared distance from ``vec`` to one vector: an exact BIGINT if both are integers."""
     whole = all(isinstance(value, Integral) for value in query)
     dtype = arithmetic_type(points) if whole else "double"
-    return squared_distance(axes("vec", len(query), dtype), constant_axes(query))
+    pairs = zip(axes("vec", len(query), dtype), map(int if whole else float, query), strict=True)
+    return sum_of_squares(x - wanted for x, wanted in pairs)
 
 
 def with_distance(points: DataFrame, query: Sequence[float], grid: Grid | None = None) -> DataFrame:
@@ -83,21 +76,21 @@ def profile_points(
     """
     coords = axes("vec", grid.dims)
     vectors = points.groupBy(F.when(grid.contains(), F.col("vec")).alias("vec")).count()
-    bounds = ", ".join(f"struct(min({x}) AS low, max({x}) AS high)" for x in coords)
-    totals = vectors.selectExpr(
-        "coalesce(sum(count), 0) AS n_rows",
-        "coalesce(sum(count) FILTER (WHERE vec IS NOT NULL), 0) AS n_valid",
-        "count(vec) AS n_vectors",
-        f"array({bounds}) AS bounds",
+    bounds = [F.struct(F.min(x).alias("low"), F.max(x).alias("high")) for x in coords]
+    totals = vectors.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.isnotnull("vec"), F.col("count"))), F.lit(0)).alias("n_valid"),
+        F.count("vec").alias("n_vectors"),
+        F.array(*bounds).alias("bounds"),
     )
-    return totals.selectExpr("*", "posexplode(bounds) AS (axis_no, axis)").selectExpr(
+    return totals.select("*", F.posexplode("bounds").alias("axis_no", "axis")).select(
         "axis_no",
         "n_rows",
         "n_valid",
         "n_vectors",
-        "axis.low AS min_coord",
-        "axis.high AS max_coord",
-        f"length(bin(axis.high + {shift_range - 1})) AS key_bits",
+        F.col("axis.low").alias("min_coord"),
+        F.col("axis.high").alias("max_coord"),
+        F.length(F.bin(F.col("axis.high") + (shift_range - 1))).alias("key_bits"),
     )
 
 
@@ -111,7 +104,7 @@ def locations(points: DataFrame, grid: Grid) -> DataFrame:
         .groupBy("z")
         .agg(
             F.min("id").alias("id"),
-            per_axis("min", "vec", grid.dims).alias("vec"),
+            F.array(*map(F.min, axes("vec", grid.dims))).alias("vec"),
             F.count("*").alias("n_points"),
         )
     )

@@ -18,14 +18,18 @@ def votes(
     The smallest class wins a tie. ``keep`` names columns of the queries to keep.
     """
     tallies = neighbours.groupBy("query_id", *keep, label).agg(
-        *(F.expr(f"count_if(rank <= {k}) AS votes{k}") for k in ks)
+        *(F.count_if(F.col("rank") <= k).alias(f"votes{k}") for k in ks)
     )
-    winners = ", ".join(f"min(struct({k} AS k, -votes{k} AS against, {label}))" for k in ks)
+    winners = [
+        F.min(F.struct(F.lit(k).alias("k"), (-F.col(f"votes{k}")).alias("against"), label))
+        for k in ks
+    ]
+    n_votes = (-F.col("against")).cast("int").alias("n_votes")
     return (
         tallies.groupBy("query_id", *keep)
-        .agg(F.expr(f"array({winners}) AS winners"))
-        .selectExpr("query_id", *keep, "inline(winners)")
-        .selectExpr("query_id", *keep, "k", f"{label} AS predicted", "int(-against) AS n_votes")
+        .agg(F.array(*winners).alias("winners"))
+        .select("query_id", *keep, F.inline("winners"))
+        .select("query_id", *keep, "k", F.col(label).alias("predicted"), n_votes)
     )
 
 
@@ -41,12 +45,13 @@ def knn_regress(queries: DataFrame, points: DataFrame, k: int, target: str) -> D
 
     Neighbours at distance 0, if there are any, decide alone.
     """
-    neighbours = knn_join_exact(queries, points.where(is_finite(target)), k, point_cols=[target])
-    weight = "try_divide(1D, sqrt(dist_sq))"
-    weighted = f"sum({weight} * {target}) / sum({weight})"
-    mean = f"coalesce(avg({target}) FILTER (WHERE dist_sq = 0), {weighted})"
+    value = F.col(target)
+    neighbours = knn_join_exact(queries, points.where(is_finite(value)), k, point_cols=[target])
+    weight = F.try_divide(F.lit(1.0), F.sqrt("dist_sq"))
+    weighted = F.sum(weight * value) / F.sum(weight)
+    mean = F.coalesce(F.avg(F.when(F.col("dist_sq") == 0, value)), weighted)
     # Rounding must not carry a mean of equal values outside their range.
-    prediction = F.expr(f"least(greatest({mean}, min({target})), max({target})) AS prediction")
+    prediction = F.least(F.greatest(mean, F.min(value)), F.max(value)).alias("prediction")
     predicted = neighbours.groupBy("query_id").agg(prediction)
     return queries.select("query_id").join(predicted, "query_id", "left")
 
@@ -58,10 +63,17 @@ def choose_k(points: DataFrame, ks: Sequence[int], label: str) -> DataFrame:
     scores = (
         votes(voters, label, ks, ["actual"])
         .groupBy("k")
-        .agg(F.count("*").alias("n_points"), F.expr("count_if(predicted = actual) AS n_correct"))
+        .agg(
+            F.count("*").alias("n_points"),
+            F.count_if(F.col("predicted") == F.col("actual")).alias("n_correct"),
+        )
     )
-    return top_rows(scores, [F.desc("n_correct"), "k"], len(ks)).selectExpr(
-        "k", "n_points", "n_correct", "n_correct / n_points AS accuracy", "rank = 1 AS is_best"
+    return top_rows(scores, [F.desc("n_correct"), "k"], len(ks)).select(
+        "k",
+        "n_points",
+        "n_correct",
+        (F.col("n_correct") / F.col("n_points")).alias("accuracy"),
+        (F.col("rank") == 1).alias("is_best"),
     )
 
 
@@ -78,21 +90,26 @@ def knn_impute(rows: DataFrame, dims: int, k: int) -> DataFrame:
     incomplete = rows.where(F.col("gaps").between(1, (1 << dims) - 2))
     patterns = incomplete.agg(F.collect_set("gaps")).first()[0]
 
-    blanked = ", ".join(f"IF(getbit(gaps, {axis}) = 1, 0D, {x})" for axis, x in enumerate(coords))
-    queries = incomplete.selectExpr("id AS query_id", "gaps", f"array({blanked}) AS vec")
+    blanked = F.array(
+        *(F.when(F.getbit("gaps", F.lit(a)) == 1, 0.0).otherwise(x) for a, x in enumerate(coords))
+    )
+    queries = incomplete.select(F.col("id").alias("query_id"), "gaps", blanked.alias("vec"))
     donors = (
-        rows.where("gaps = 0")
+        rows.where(F.col("gaps") == 0)
         .withColumn("gaps", F.explode(F.lit(patterns).cast("array<long>")))
-        .selectExpr("id", "gaps", "vec AS complete", f"array({blanked}) AS vec")
+        .select("id", "gaps", F.col("vec").alias("complete"), blanked.alias("vec"))
     )
     nearest = knn_join_exact(queries, donors, k, same="gaps", point_cols=["complete"])
     lists = nearest.groupBy("query_id").agg(
-        F.expr("sort_array(collect_list(struct(rank, complete))) AS donors")
+        F.sort_array(F.collect_list(F.struct("rank", "complete"))).alias("donors")
+    )
+    total = F.aggregate(
+        "donors", F.lit(0.0), lambda so_far, donor: so_far + donor["complete"][F.col("axis_no")]
     )
-    total = "aggregate(donors, 0D, (total, donor) -> total + donor.complete[axis_no])"
     return (
         queries.join(lists, "query_id", "left")
-        .selectExpr("*", f"explode(sequence(0, {dims - 1})) AS axis_no")
-        .where("getbit(gaps, axis_no) = 1")
-        .selectExpr("query_id AS id", "axis_no", f"{total} / size(donors) AS filled_value")
+        .withColumn("axis_no", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))))
+        .where(F.getbit("gaps", "axis_no") == 1)
+        .withColumn("filled_value", total / F.size("donors"))
+        .select(F.col("query_id").alias("id"), "axis_no", "filled_value")
     )

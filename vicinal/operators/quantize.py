@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes, constant_axes, per_axis
+from vicinal.functions.vectors import Grid, axes
 from vicinal.sources.models import Model
 
 
@@ -20,7 +20,8 @@ class Quantizer(Model):
     @classmethod
     def fit(cls, points: DataFrame, dims: int, bits: int) -> "Quantizer":
         """Measure the points, so that their widest axis just fills ``bits`` binary digits."""
-        bounds = (per_axis(bound, "vec", dims, "double") for bound in ("min", "max"))
+        coords = axes("vec", dims, "double")
+        bounds = F.array(*map(F.min, coords)), F.array(*map(F.max, coords))
         lows, highs = ([x or 0.0 for x in corner] for corner in points.agg(*bounds).first())
         extent = max(high - low for low, high in zip(lows, highs, strict=True))
         return cls(lows, extent, (1 << bits) - 1)
@@ -31,10 +32,10 @@ class Quantizer(Model):
 
     def transform(self, df: DataFrame, vec: str = "vec", name: str = "grid_vec") -> DataFrame:
         """Add each vector's grid position. Values beyond the measured range go to the rim."""
-        (extent,) = constant_axes([self.extent or float("inf")])
-        pairs = zip(axes(vec, len(self.minima), "double"), constant_axes(self.minima), strict=True)
-        scaled = (f"floor(({x} - {low}) / {extent} * {self.max_coord}D)" for x, low in pairs)
-        clamped = (F.expr(f"least(greatest({x}, 0), {self.max_coord})") for x in scaled)
+        extent = self.extent or float("inf")
+        pairs = zip(axes(vec, len(self.minima), "double"), self.minima, strict=True)
+        scaled = (F.floor((x - low) / extent * float(self.max_coord)) for x, low in pairs)
+        clamped = (F.least(F.greatest(x, F.lit(0)), F.lit(self.max_coord)) for x in scaled)
         return df.withColumn(name, F.array(*clamped))
 
 

@@ -11,11 +11,12 @@ Everything here searches the distinct vectors from :func:`vicinal.operators.poin
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, axes, squared_distance, sum_of_squares
+from vicinal.functions.vectors import Grid, axes, sum_of_squares
 from vicinal.functions.zorder import z_long
 from vicinal.plans.scratch import checkpoint, scratch_path
 from vicinal.plans.sizing import task_count
@@ -65,12 +66,12 @@ class CellPyramid:
 
     def _summaries(self, bits: int) -> DataFrame:
         coords = dict(enumerate(axes("vec", self.grid.dims)))
-        children = self._places.selectExpr(
-            f"shiftright(z, {self.grid.dims * bits}) AS child",
+        children = self._places.select(
+            F.shiftright("z", self.grid.dims * bits).alias("child"),
             "id",
             "n_points",
-            "1L AS n_vectors",
-            *(f"{x} AS {end}{axis}" for end in ("low", "high") for axis, x in coords.items()),
+            F.lit(1).cast("long").alias("n_vectors"),
+            *(x.alias(f"{end}{axis}") for end in ("low", "high") for axis, x in coords.items()),
         )
         if bits:
             children = children.groupBy("child").agg(
@@ -88,7 +89,7 @@ def radius_join(queries: DataFrame, pyramid: CellPyramid, radius: Column) -> Dat
     """
     grid = pyramid.grid
     balls = _balls(queries, radius, grid)
-    touches = _nearest(grid) <= F.expr("radius * radius")
+    touches = _nearest(grid) <= F.col("radius") * F.col("radius")
     reached = _descend(balls, pyramid, touches, lambda pairs: ([], checkpoint(pairs)))
     return reached.select("query_id", "id", "n_points", _nearest(grid).alias("dist_sq"))
 
@@ -138,10 +139,12 @@ def box_counts(boxes: DataFrame, pyramid: CellPyramid) -> DataFrame:
     every_axis = range(grid.dims)
     shapes = _with_extent(boxes, axes("low_vec", grid.dims), axes("high_vec", grid.dims), grid)
     shapes = shapes.select("query_id", *(f"{end}{a}" for end in ("from", "to") for a in every_axis))
-    touches = " AND ".join(f"high{a} >= from{a} AND low{a} <= to{a}" for a in every_axis)
-    covers = " AND ".join(f"low{a} >= from{a} AND high{a} <= to{a}" for a in every_axis)
-    step = _summing(shapes, F.expr(covers))
-    return _totals(boxes, _descend(shapes, pyramid, F.expr(touches), step))
+    touches, covers = F.lit(True), F.lit(True)
+    for axis in every_axis:
+        low, high, start, end = (F.col(f"{name}{axis}") for name in ("low", "high", "from", "to"))
+        touches &= (high >= start) & (low <= end)
+        covers &= (low >= start) & (high <= end)
+    return _totals(boxes, _descend(shapes, pyramid, touches, _summing(shapes, covers)))
 
 
 def _distinct_queries(queries: DataFrame) -> DataFrame:
@@ -149,49 +152,56 @@ def _distinct_queries(queries: DataFrame) -> DataFrame:
 
 
 def _balls(queries: DataFrame, radius: Column, grid: Grid) -> DataFrame:
-    centre = [f"q{axis}" for axis in range(grid.dims)]
     balls = queries.where(radius >= 0).select(
         "query_id",
         F.least(radius.cast("long"), F.lit(grid.dims * grid.max_coord)).alias("radius"),
-        *(F.expr(x).alias(q) for x, q in zip(axes("vec", grid.dims), centre, strict=True)),
+        *(x.alias(f"q{axis}") for axis, x in enumerate(axes("vec", grid.dims))),
     )
-    lows, highs = [f"{q} - radius" for q in centre], [f"{q} + radius" for q in centre]
+    centre = [F.col(f"q{axis}") for axis in range(grid.dims)]
+    lows, highs = [q - F.col("radius") for q in centre], [q + F.col("radius") for q in centre]
     return _with_extent(balls, lows, highs, grid)
 
 
 def _nearest(grid: Grid) -> Column:
     """The squared distance from a ball's centre to a cell's bounding box."""
-    return sum_of_squares(f"greatest(low{a} - q{a}, q{a} - high{a}, 0)" for a in range(grid.dims))
+    sides = [(F.col(f"low{a}"), F.col(f"q{a}"), F.col(f"high{a}")) for a in range(grid.dims)]
+    return sum_of_squares(F.greatest(low - q, q - high, F.lit(0)) for low, q, high in sides)
 
 
 def _farthest(grid: Grid) -> Column:
     """The squared distance from a ball's centre to the far corner of a cell's bounding box."""
-    return sum_of_squares(f"greatest(q{a} - low{a}, high{a} - q{a})" for a in range(grid.dims))
+    sides = [(F.col(f"low{a}"), F.col(f"q{a}"), F.col(f"high{a}")) for a in range(grid.dims)]
+    return sum_of_squares(F.greatest(q - low, high - q) for low, q, high in sides)
 
 
-def _with_extent(df: DataFrame, lows: Sequence[str], highs: Sequence[str], grid: Grid) -> DataFrame:
+def _with_extent(
+    df: DataFrame, lows: Sequence[Column], highs: Sequence[Column], grid: Grid
+) -> DataFrame:
     """Add the part of the grid that each shape spans, as ``from0``, ``to0`` and so on."""
-    return df.selectExpr(
-        "*",
-        *(f"greatest({low}, 0) AS from{axis}" for axis, low in enumerate(lows)),
-        *(f"least({high}, {grid.max_coord}) AS to{axis}" for axis, high in enumerate(highs)),
-    ).where(" AND ".join(f"from{axis} <= to{axis}" for axis in range(grid.dims)))
+    starts = {f"from{axis}": F.greatest(low, F.lit(0)) for axis, low in enumerate(lows)}
+    ends = {f"to{axis}": F.least(high, F.lit(grid.max_coord)) for axis, high in enumerate(highs)}
+    in_order = (F.col(start) <= F.col(end) for start, end in zip(starts, ends, strict=True))
+    return df.withColumns(starts | ends).where(reduce(and_, in_order))
 
 
-def _with_cells(df: DataFrame, spans: Sequence[tuple[str, str]], grid: Grid) -> DataFrame:
+def _with_cells(df: DataFrame, spans: Sequence[tuple[Column, Column]], grid: Grid) -> DataFrame:
     """One row for each ``cell`` whose coordinates lie within the spans, one span per axis."""
     names = [f"_cell{axis}" for axis in range(grid.dims)]
     for name, (first, last) in zip(names, spans, strict=True):
-        df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    return df.withColumn("cell", z_long(names, grid.bits)).drop(*names)
+        df = df.withColumn(name, F.explode(F.sequence(first, last)))
+    return df.withColumn("cell", z_long([F.col(name) for name in names], grid.bits)).drop(*names)
 
 
 def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _Step) -> DataFrame:
     """All that ``settle`` yields on the way down, and the single locations reached at the end."""
     grid, step = pyramid.grid, pyramid.step
-    widest = f"greatest(0, {', '.join(f'to{axis} - from{axis}' for axis in range(grid.dims))})"
-    shapes = shapes.selectExpr("*", f"int(ceil(length(bin({widest})) / {step})) * {step} AS level")
-    spans = [(f"shiftright(from{a}, level)", f"shiftright(to{a}, level)") for a in range(grid.dims)]
+    extents = [(F.col(f"from{axis}"), F.col(f"to{axis}")) for axis in range(grid.dims)]
+    widest = F.greatest(F.lit(0), *(end - start for start, end in extents))
+    shapes = shapes.withColumn("level", F.ceil(F.length(F.bin(widest)) / step).cast("int") * step)
+    spans = [
+        (F.call_function("shiftright", start, "level"), F.call_function("shiftright", end, "level"))
+        for start, end in extents
+    ]
     waiting = checkpoint(_with_cells(shapes, spans, grid))
 
     results = []
@@ -200,7 +210,7 @@ def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _
         if results and not coarsest:
             break
         level, n_probes = coarsest or (step, 0)
-        probes = waiting.where(f"level = {level}")
+        probes = waiting.where(F.col("level") == level)
         pairs = _with_children(probes, n_probes, pyramid.level(level - step, probes)).where(touches)
         if level == step:
             results.append(pairs)
@@ -208,7 +218,7 @@ def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _
         settled, opened = settle(pairs)
         results += settled
         opened = opened.withColumns({"cell": F.col("child"), "level": F.lit(level - step)})
-        waiting = waiting.where(f"level < {level}").union(opened.select(waiting.columns))
+        waiting = waiting.where(F.col("level") < level).union(opened.select(waiting.columns))
     return reduce(DataFrame.union, (part.select(results[0].columns) for part in results))
 
 
@@ -216,7 +226,9 @@ def _with_children(probes: DataFrame, n_probes: int, children: DataFrame) -> Dat
     if n_probes <= MAX_BROADCAST_PROBES:
         return children.join(F.broadcast(probes), "cell")
     sizes = children.groupBy("cell").count()
-    (fan_out,) = sizes.selectExpr("ceil(try_divide(sum(count * count), sum(count)))").first()
+    (fan_out,) = sizes.agg(
+        F.ceil(F.try_divide(F.sum(F.col("count") * F.col("count")), F.sum("count")))
+    ).first()
     return lookup(probes, children, "cell", "query_id", fan_out=fan_out or 1)
 
 
@@ -232,10 +244,12 @@ def _summing(shapes: DataFrame, covers: Column) -> _Step:
             marked.groupBy(*shapes.columns, "cut_cell").agg(
                 *(F.sum(name).alias(name) for name in ("n_points", "n_vectors")),
                 F.min("id").alias("id"),
-                F.expr("collect_list(child) FILTER (WHERE cut_cell IS NOT NULL) AS children"),
+                F.collect_list(F.when(F.isnotnull("cut_cell"), F.col("child"))).alias("children"),
             )
         )
-        totals = summed.where("cut_cell IS NULL").select("query_id", "n_points", "n_vectors", "id")
+        totals = summed.where(F.col("cut_cell").isNull()).select(
+            "query_id", "n_points", "n_vectors", "id"
+        )
         return [totals], summed.withColumn("child", F.explode("children"))
 
     return settle
@@ -246,8 +260,8 @@ def _totals(shapes: DataFrame, covered: DataFrame) -> DataFrame:
     covered = covered.select("query_id", "n_points", "n_vectors", "id")
     both = covered.unionByName(shapes.select("query_id"), allowMissingColumns=True)
     return both.groupBy("query_id").agg(
-        F.expr("coalesce(sum(n_points), 0) AS n_points"),
-        F.expr("coalesce(sum(n_vectors), 0) AS n_vectors"),
+        F.coalesce(F.sum("n_points"), F.lit(0)).alias("n_points"),
+        F.coalesce(F.sum("n_vectors"), F.lit(0)).alias("n_vectors"),
         F.min("id").alias("first_id"),
     )
 
@@ -265,27 +279,27 @@ def pairs_within(
     own = [f"_own{axis}" for axis in range(grid.dims)]
     other = [f"_other{axis}" for axis in range(grid.dims)]
     coords = axes("vec", grid.dims)
-    spans = [
-        (
-            f"greatest({x} - {0 if one_way and axis == 0 else radius}, 0) DIV {side}",
-            f"least({x} + {radius}, {grid.max_coord}) DIV {side}",
-        )
-        for axis, x in enumerate(own)
-    ]
-    flat = left.selectExpr("*", *(f"{x} AS {name}" for x, name in zip(coords, own, strict=True)))
+    spans = []
+    for axis, name in enumerate(own):
+        low = F.greatest(F.col(name) - (0 if one_way and axis == 0 else radius), F.lit(0))
+        high = F.least(F.col(name) + radius, F.lit(grid.max_coord))
+        spans.append((F.floor(low / side), F.floor(high / side)))
+    flat = left.withColumns(dict(zip(own, coords, strict=True)))
     cells = places.select(
         *(F.col(name).alias(f"other_{name}") for name in places.columns),
-        *(F.expr(x).alias(name) for x, name in zip(coords, other, strict=True)),
-        z_long([f"{x} DIV {side}" for x in coords], grid.bits).alias("cell"),
+        *(x.alias(name) for x, name in zip(coords, other, strict=True)),
+        z_long([F.floor(x / side) for x in coords], grid.bits).alias("cell"),
     )
     probes = _with_cells(flat, spans, grid)
+    dist_sq = sum_of_squares(F.col(a) - F.col(b) for a, b in zip(own, other, strict=True))
     pairs = (
         lookup(probes, cells.hint("merge"), "cell", "id", fan_out=_FAN_OUT)
-        .withColumn("dist_sq", squared_distance(own, other))
+        .withColumn("dist_sq", dist_sq)
         .where(F.col("dist_sq") <= radius**2)
     )
     if one_way:
-        pairs = pairs.where("_own0 < _other0 OR _own0 = _other0 AND id < other_id")
+        wins_tie = (F.col("_own0") == F.col("_other0")) & (F.col("id") < F.col("other_id"))
+        pairs = pairs.where((F.col("_own0") < F.col("_other0")) | wins_tie)
     return pairs.drop("cell", *own, *other)
 
 

@@ -81,5 +81,5 @@ def _batched(queries: DataFrame, curves: Curves, n_batches: int) -> DataFrame:
     """Equal stretches of the curve, so that each batch needs only its own part of the index."""
     keyed = with_z_value(queries.select("query_id", "vec"), curves.grid)
     rows, n_rows = number_rows(keyed, ["z", "query_id"])
-    batch_no = f"position * {n_batches} DIV {max(n_rows, 1)} AS batch_no"
-    return rows.selectExpr("query_id", "vec", batch_no)
+    batch_no = F.floor(F.col("position") * n_batches / max(n_rows, 1))
+    return rows.select("query_id", "vec", batch_no.alias("batch_no"))

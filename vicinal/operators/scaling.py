@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import axes, constant_axes
+from vicinal.functions.vectors import axes
 from vicinal.operators.exact_join import knn_self_join_exact
 from vicinal.operators.predict import votes
 from vicinal.plans.scratch import checkpoint
@@ -27,8 +27,8 @@ class AxisWeights(Model):
     def transform(self, df: DataFrame) -> DataFrame:
         """Multiply ``vec`` by the weights."""
         coords = axes("vec", len(self.weights), "double")
-        pairs = zip(coords, constant_axes(self.weights), strict=True)
-        return df.withColumn("vec", F.expr(f"array({', '.join(f'{x} * {w}' for x, w in pairs)})"))
+        scaled = (x * weight for x, weight in zip(coords, self.weights, strict=True))
+        return df.withColumn("vec", F.array(*scaled))
 
 
 def learn_axis_weights(points: DataFrame, dims: int, label: str) -> tuple[AxisWeights, DataFrame]:
@@ -52,20 +52,23 @@ def learn_axis_weights(points: DataFrame, dims: int, label: str) -> tuple[AxisWe
         return votes(voters, label, VOTER_COUNTS, ["actual"]).withColumn("model", F.lit(number))
 
     tried = checkpoint(predictions(0).union(predictions(1)))
-    plain = tried.where(f"model = 0 AND k = {VOTER_COUNTS[0]}")
+    plain = tried.where((F.col("model") == 0) & (F.col("k") == VOTER_COUNTS[0]))
+    agrees = (F.col("predicted") == F.col("plain")).cast("int")
     best = (
-        tried.join(plain.selectExpr("query_id", "predicted AS plain"), "query_id")
+        tried.join(plain.select("query_id", F.col("predicted").alias("plain")), "query_id")
         .groupBy("model", "k")
         .agg(
-            F.expr("count_if(predicted = actual) AS n_correct"),
-            F.expr("avg(int(predicted = plain)) FILTER (WHERE actual IS NULL) AS agreement"),
+            F.count_if(F.col("predicted") == F.col("actual")).alias("n_correct"),
+            F.avg(F.when(F.col("actual").isNull(), agrees)).alias("agreement"),
         )
-        .where(f"coalesce(agreement, 1) >= {MIN_AGREEMENT}")
+        .where(F.coalesce("agreement", F.lit(1)) >= MIN_AGREEMENT)
         .orderBy(F.desc("n_correct"), "model", "k")
         .first()
     )
     model, k = (best.model, best.k) if best else (0, VOTER_COUNTS[0])
-    chosen = tried.where(f"model = {model} AND k = {k}").selectExpr("query_id AS id", "predicted")
+    chosen = tried.where((F.col("model") == model) & (F.col("k") == k)).select(
+        F.col("query_id").alias("id"), "predicted"
+    )
     return AxisWeights(candidates[model], k), points.select("id").join(chosen, "id", "left")
 
 
@@ -74,14 +77,14 @@ def _inverses(spreads: DataFrame) -> list[float]:
 
 
 def _by_deviation(points: DataFrame, dims: int) -> list[float]:
-    return _inverses(points.selectExpr(*(f"stddev_pop({x})" for x in axes("vec", dims, "double"))))
+    return _inverses(points.agg(*map(F.stddev_pop, axes("vec", dims, "double"))))
 
 
 def _by_spread_within_classes(points: DataFrame, dims: int, label: str) -> list[float]:
     quartiles = (
-        F.expr(f"percentile_approx({x}, array(0.25, 0.75), 1000) AS quartiles{axis}")
+        F.percentile_approx(x, [0.25, 0.75], 1000).alias(f"quartiles{axis}")
         for axis, x in enumerate(axes("vec", dims, "double"))
     )
     classes = points.dropna(subset=label).groupBy(label).agg(F.count("*").alias("n"), *quartiles)
-    spreads = (f"sum(n * (quartiles{a}[1] - quartiles{a}[0])) / sum(n)" for a in range(dims))
-    return _inverses(classes.selectExpr(*spreads))
+    spreads = (F.col(f"quartiles{a}")[1] - F.col(f"quartiles{a}")[0] for a in range(dims))
+    return _inverses(classes.agg(*(F.sum(F.col("n") * spread) / F.sum("n") for spread in spreads)))

@@ -51,7 +51,7 @@ def z_candidates(
     other = F.count("*").over(Window.partitionBy("round_no")) - own
     return (
         nearby.withColumn("_quota", side_quota(own, other, k))
-        .where("side_rank <= _quota")
+        .where(F.col("side_rank") <= F.col("_quota"))
         .withColumn("side", F.when(is_upper, "upper").otherwise("lower"))
         .select(*points.columns, *_CANDIDATE_COLUMNS)
     )
@@ -67,7 +67,7 @@ def _nearest_keys(sided: DataFrame, n_wanted: int) -> DataFrame:
     pile = F.pmod(F.hash("id"), F.lit(max(n_wanted, 1)))
     bounds = (
         sided.groupBy("_stretch", pile)
-        .agg(F.expr("IF(_stretch % 2 = 1, min(key), max(key)) AS key"))
+        .agg(F.when(F.col("_stretch") % 2 == 1, F.min("key")).otherwise(F.max("key")).alias("key"))
         .groupBy("_stretch")
         .agg(F.count("*").alias("_piles"), F.min("key").alias("_low"), F.max("key").alias("_high"))
     )

@@ -35,18 +35,22 @@ def spread_labels(points: DataFrame, k: int, label: str, grid: Grid) -> DataFram
     )
     first = votes(edges.dropna(subset=label), label, [k])
     first = checkpoint(
-        first.selectExpr("query_id AS id", "bigint(predicted) AS final_class", "1L AS step_no")
+        first.select(
+            F.col("query_id").alias("id"),
+            F.col("predicted").cast("long").alias("final_class"),
+            F.lit(1).cast("long").alias("step_no"),
+        )
     )
     waiting = edges.groupBy("query_id", "z").agg(
         F.collect_list("id").alias("sources"), F.count(label).alias("n_labelled")
     )
-    later = _later_steps(checkpoint(waiting.where("n_labelled = 0")), first)
+    later = _later_steps(checkpoint(waiting.where(F.col("n_labelled") == 0)), first)
 
     class_type = points.schema[label].dataType
     return points.join(first.union(later), "id", "left").select(
         "id",
         F.coalesce(label, F.col("final_class").cast(class_type)).alias("final_class"),
-        F.expr(f"IF({label} IS NULL, int(step_no), 0) AS step_no"),
+        F.when(F.isnull(label), F.col("step_no").cast("int")).otherwise(0).alias("step_no"),
     )
 
 
@@ -59,9 +63,8 @@ def _later_steps(waiting: DataFrame, first: DataFrame) -> DataFrame:
     """
     rows, n_rows = number_rows(waiting, ["z", "query_id"])
     size = min(n_rows // task_count(waiting) + 1, MAX_BLOCK_POINTS)
-    edges = checkpoint(
-        rows.selectExpr(f"position DIV {size} AS block", "query_id", "explode(sources) AS id")
-    )
+    block = F.floor(F.col("position") / size).alias("block")
+    edges = checkpoint(rows.select(block, "query_id", F.explode("sources").alias("id")))
     reached = first.limit(0)
     while n_rows:
         heard = lookup(edges, first.union(reached), "id", "query_id", "left")

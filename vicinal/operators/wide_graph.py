@@ -34,7 +34,9 @@ _STANDARD_ERRORS = 4
 
 
 def _edge_schema(points: DataFrame) -> StructType:
-    columns = points.selectExpr("id AS query_id", "0 AS rank", "id", "0D AS dist_sq")
+    columns = points.select(
+        F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("dist_sq")
+    )
     return columns.schema.toNullable()
 
 
@@ -66,13 +68,9 @@ def refined_curve_graph(points: DataFrame, grid: Grid, k: int, passes: int) -> D
         raise ValueError(f"{passes} passes reach too far for one task; use high_recall_graph")
     rows, n_rows = number_rows(with_z_value(points.select("id", "vec"), grid), ["z", "id"])
     size = max(min(n_rows // task_count(points) + 1, _MAX_BLOCK_ROWS), margin)
-    copies = rows.selectExpr(
-        "id",
-        "vec",
-        "position",
-        f"explode(sequence(int(greatest(position - {margin}, 0) DIV {size}),"
-        f" int(least(position + {margin}, {n_rows - 1}) DIV {size}))) AS block",
-    )
+    first = F.floor(F.greatest(F.col("position") - margin, F.lit(0)) / size).cast("int")
+    last = F.floor(F.least(F.col("position") + margin, F.lit(n_rows - 1)) / size).cast("int")
+    copies = rows.select("id", "vec", "position", F.explode(F.sequence(first, last)).alias("block"))
 
     def refine(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
@@ -116,9 +114,12 @@ def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
 def _assured_recall(graph: DataFrame, limits: DataFrame, n_points: int) -> float:
     """The audited recall less a margin, which vanishes as the audit comes to cover all points."""
     hits = graph.join(F.broadcast(limits), "query_id").groupBy("query_id")
-    shares = hits.agg(F.expr("count_if(dist_sq <= limit) / count(*) AS share"))
-    error = f"(stddev_pop(share) / sqrt(count(*)) + 1 / count(*)) * sqrt(1 - count(*) / {n_points})"
-    return shares.selectExpr(f"round(avg(share) - {_STANDARD_ERRORS} * {error}, 9)").first()[0]
+    shares = hits.agg(
+        (F.count_if(F.col("dist_sq") <= F.col("limit")) / F.count("*")).alias("share")
+    )
+    n = F.count("*")
+    error = (F.stddev_pop("share") / F.sqrt(n) + 1 / n) * F.sqrt(1 - n / n_points)
+    return shares.agg(F.round(F.avg("share") - _STANDARD_ERRORS * error, 9)).first()[0]
 
 
 def _places_in_orderings(
@@ -139,7 +140,7 @@ def _places_in_orderings(
                 ordering = np.full(len(batch), number)
                 yield pa.record_batch({"id": batch["id"], "ordering": ordering, "sides": sides})
 
-    schema = points.selectExpr("id", "0L AS ordering", "X'' AS sides").schema.toNullable()
+    schema = points.select("id").schema.add("ordering", "long").add("sides", "binary").toNullable()
     order = ["ordering", "sides", F.xxhash64("id", "ordering", F.lit(seed)), "id"]
     return number_rows(points.mapInArrow(find_sides, schema), order).rows.drop("sides")
 
@@ -147,8 +148,8 @@ def _places_in_orderings(
 def _search_runs(points: DataFrame, places: DataFrame, n_points: int, k: int) -> DataFrame:
     """Each point's best ``k`` in each of its runs. A short last run joins the one before it."""
     size = max(RUN_ROWS, 2 * k)
-    run = f"least(position % {n_points} DIV {size}, {max(n_points // size - 1, 0)}) AS run"
-    members = places.selectExpr("id", "ordering", run).join(points, "id")
+    run = F.least(F.floor(F.col("position") % n_points / size), F.lit(max(n_points // size - 1, 0)))
+    members = places.select("id", "ordering", run.alias("run")).join(points, "id")
 
     def search(run: pa.Table) -> pa.Table:
         run = run.sort_by("id")

@@ -13,8 +13,8 @@ from vicinal.plans.scratch import checkpoint
 SortKeys = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-# The lower 33 bits of this id count the rows of a partition from 0.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+# The lower 33 bits of a monotonically increasing id count the rows of a partition from 0.
+_ROW_BITS = (1 << 33) - 1
 
 
 class Numbered(NamedTuple):
@@ -39,7 +39,7 @@ def number_rows(df: DataFrame, order_by: SortKeys, name: str = "position") -> Nu
     """
     pinned = checkpoint(sort_globally(df, order_by).withColumn("_part", F.spark_partition_id()))
     sizes = dict(pinned.groupBy("_part").count().collect())
-    position = F.expr(f"{_rows_before(sizes)} + {_ROW_IN_PARTITION}")
+    position = _rows_before(sizes) + F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
     return Numbered(pinned.withColumn(name, position).drop("_part"), sum(sizes.values()))
 
 
@@ -60,8 +60,9 @@ def number_within_groups(df: DataFrame, group: str, order_by: SortKeys, name: st
         continued[part], offsets[part] = open_group, n_rows
         n_rows = last_place + 1 + (n_rows if last_group == open_group else 0)
         open_group = last_group
-    offset = f"IF({group} = {long_array(continued)}[_part], {long_array(offsets)}[_part], 0)"
-    return pinned.withColumn(name, F.col(name) + F.expr(offset)).drop("_part")
+    continues = F.col(group) == long_array(continued)[F.col("_part")]
+    offset = F.when(continues, long_array(offsets)[F.col("_part")]).otherwise(0)
+    return pinned.withColumn(name, F.col(name) + offset).drop("_part")
 
 
 def place_among(
@@ -74,29 +75,27 @@ def place_among(
     both = rows.withColumn("_counts", F.lit(True)).unionByName(
         probes.withColumn("_counts", F.lit(False))
     )
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    ordered = sort_globally(both, [key, "_counts", tie_break])
     pinned = checkpoint(
-        sort_globally(both, [key, "_counts", tie_break]).selectExpr(
-            "*", "spark_partition_id() AS _part", f"{_ROW_IN_PARTITION} AS _serial"
-        )
+        ordered.withColumns({"_part": F.spark_partition_id(), "_serial": row_in_partition})
     )
     counts = pinned.groupBy("_part").agg(F.count_if("_counts"), F.count("*")).collect()
     sizes = {part: n_rows for part, n_rows, _ in counts}
     n_rows, n_both = sum(sizes.values()), sum(n_both for _, _, n_both in counts)
 
-    def side(condition: str, rows_before_in_partition: str) -> DataFrame:
-        position = f"{_rows_before(sizes)} + {rows_before_in_partition} AS position"
-        return pinned.where(condition).selectExpr(*rows.columns, position)
-
-    return (
-        Numbered(side("_counts", _ROW_IN_PARTITION), n_rows),
-        Numbered(side("NOT _counts", f"_serial - {_ROW_IN_PARTITION}"), n_both - n_rows),
-    )
+    # After a filter, a partition counts only one side's rows.
+    position = (_rows_before(sizes) + row_in_partition).alias("position")
+    numbered = pinned.where(F.col("_counts")).select(*rows.columns, position)
+    position = (_rows_before(sizes) + F.col("_serial") - row_in_partition).alias("position")
+    placed = pinned.where(~F.col("_counts")).select(*rows.columns, position)
+    return Numbered(numbered, n_rows), Numbered(placed, n_both - n_rows)
 
 
-def _rows_before(sizes: dict[int, int]) -> str:
-    """SQL for the total size of the partitions before a row's ``_part``."""
+def _rows_before(sizes: dict[int, int]) -> Column:
+    """The total size of the partitions before a row's ``_part``."""
     earlier = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
-    return f"{long_array(accumulate(earlier, initial=0))}[_part]"
+    return long_array(accumulate(earlier, initial=0))[F.col("_part")]
 
 
 def top_rows(df: DataFrame, order_by: SortKeys, k: int, name: str = "rank") -> DataFrame:

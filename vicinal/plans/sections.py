@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.steps import key_literal, step_function
+from vicinal.functions.steps import key_at, step_function
 from vicinal.kernels.batches import sortable
 from vicinal.plans.ordering import Numbered, number_rows
 from vicinal.plans.sizing import sample_share, task_count
@@ -132,9 +132,9 @@ class Sections:
         cuts, copies = self._share_out(self._keys, n_matches, task_count(entries))
         rows = self._with_spare(entries).withColumn("_own", _own_task("id", cuts, copies))
         tasks = F.when(F.col("_spare"), F.array("_own")).otherwise(self._tasks(cuts, copies))
-        rows = rows.withColumn("_task", F.explode(tasks)).selectExpr(
-            *entries.columns, "_task", "IF(_spare, -1, int(_task <> _own)) AS _role"
-        )
+        role = F.when(F.col("_spare"), -1).when(F.col("_task") == F.col("_own"), 0).otherwise(1)
+        rows = rows.withColumn("_task", F.explode(tasks))
+        rows = rows.select(*entries.columns, "_task", role.alias("_role"))
 
         def split(section: pa.Table) -> pa.Table:
             # Role -1 only asks, 1 is only found, and 0 is both.
@@ -160,12 +160,10 @@ class Sections:
         if (before - after).sum() < len(self._keys) / 2:
             return F.lit(True)
         starts, ends = self._keys[after], self._keys[before]
-        outside = [
-            f"(key <= {key_literal(starts, gap)} OR key >= {key_literal(ends, gap)})"
-            for gap in np.argsort(after - before)[:_MAX_SCAN_RANGES]
-        ]
-        coarse = F.expr(" AND ".join(["true", *outside]))
-        if len(outside) == len(starts):
+        key, coarse = F.col("key"), F.lit(True)
+        for gap in np.argsort(after - before)[:_MAX_SCAN_RANGES]:
+            coarse &= (key <= key_at(starts, gap)) | (key >= key_at(ends, gap))
+        if len(starts) <= _MAX_SCAN_RANGES:
             return coarse
         counts = np.arange(len(starts) + 1)
         gaps_entered = step_function("key", starts, counts, "left")
@@ -203,7 +201,7 @@ class Sections:
         return below - 1 - self._stride, above + self._stride
 
     def _thinned(self, entries: DataFrame) -> DataFrame:
-        return self._with_spare(entries).where("NOT _spare").drop("_spare")
+        return self._with_spare(entries).where(~F.col("_spare")).drop("_spare")
 
     def _with_spare(self, entries: DataFrame) -> DataFrame:
         """Flag the middle of the runs that are long enough to matter; there are few of those."""
@@ -214,9 +212,9 @@ class Sections:
         runs = self._marks.take(first[long] + self._stride).rename_columns(["_run", "_after"])
         before = self._marks["id"].take(first[long] + length[long] - 1 - self._stride)
         runs = entries.sparkSession.createDataFrame(runs.append_column("_before", before))
-        marked = entries.join(F.broadcast(runs), F.expr("key = _run"), "left")
-        spare = "coalesce(id > _after AND id < _before, false) AS _spare"
-        return marked.selectExpr(*entries.columns, spare)
+        marked = entries.join(F.broadcast(runs), F.col("key") == F.col("_run"), "left")
+        mid_run = (F.col("id") > F.col("_after")) & (F.col("id") < F.col("_before"))
+        return marked.select(*entries.columns, F.coalesce(mid_run, F.lit(False)).alias("_spare"))
 
 
 def _own_task(id_column: str, cuts: np.ndarray, copies: np.ndarray) -> Column:

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,9 +26,10 @@ def partition_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_count(df))
 
 
-def partitions_of(side: str) -> str:
-    """SQL that counts the partitions of one side of a union, given their ids in ``_part``."""
-    return f"coalesce(max(_part) FILTER (WHERE {side}) - min(_part) FILTER (WHERE {side}) + 1, 0)"
+def partitions_of(side: Column) -> Column:
+    """Count the partitions of one side of a union, given their ids in ``_part``."""
+    part = F.when(side, F.col("_part"))
+    return F.coalesce(F.max(part) - F.min(part) + 1, F.lit(0))
 
 
 def spread_over_cores(df: DataFrame, key: str, n_rows: int, n_partitions: int) -> DataFrame:

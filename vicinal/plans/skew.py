@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 100_000
@@ -31,7 +31,7 @@ def lookup(
         .sample(fraction, seed=0)
         .groupBy(key)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
-        .where("_salts > 1")
+        .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)
         .withColumnRenamed(key, "_hot")
@@ -40,11 +40,11 @@ def lookup(
     if hot_keys.num_rows == 0:
         return rows.join(table, key, how)
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
         hot = F.broadcast(df.sparkSession.createDataFrame(hot_keys))
         marked = df.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1})
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_salts")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    dealt = salted(rows, f"pmod(xxhash64({spread_by}), _salts)")
-    copied = salted(table, "explode(sequence(0, _salts - 1))")
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), "_salts"))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import per_axis
+from vicinal.functions.vectors import axes, holds_null
 from vicinal.kernels.batches import chunks, matrix, ranges, with_column
 from vicinal.kernels.layouts import BoxLayout, Layout, SpareCopies
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
@@ -84,10 +84,9 @@ class Tiling:
 
         ``layout_for`` picks the kind of layout from the number of axes.
         """
-        both = points.selectExpr("true AS _is_point", "id", *_search_columns(points)).unionByName(
-            queries.selectExpr("false AS _is_point", *_search_columns(queries)),
-            allowMissingColumns=True,
-        )
+        known = points.select(F.lit(True).alias("_is_point"), "id", *_search_columns(points))
+        asking = queries.select(F.lit(False).alias("_is_point"), *_search_columns(queries))
+        both = known.unionByName(asking, allowMissingColumns=True)
         sizes = _measure(both)
         if not sizes.n_points or not sizes.n_queries:
             return None
@@ -100,7 +99,8 @@ class Tiling:
         most = MAX_SAMPLE_VALUES // (sizes.dims + 1)
         point_share = sample_share(min(n_tiles * SAMPLE_ROWS_PER_TILE, most), sizes.n_points)
         query_share = sample_share(min(n_tasks * _SAMPLED_QUERIES_PER_TASK, most), sizes.n_queries)
-        drawn = both.where(f"rand(0) < IF(_is_point, {point_share}D, {query_share}D)").toArrow()
+        share = F.when(F.col("_is_point"), point_share).otherwise(query_share)
+        drawn = both.where(F.rand(0) < share).toArrow()
 
         sample = Points.of(drawn.filter(drawn["_is_point"]).sort_by("id"))
         needed = needed_copies(sample, sizes.max_k)
@@ -201,17 +201,18 @@ def _search_columns(df: DataFrame) -> list[str]:
 
 def _measure(both: DataFrame) -> Sizes:
     placed = both.withColumn("_part", F.spark_partition_id())
-    *counts, shortest, longest, n_broken = placed.selectExpr(
-        "count_if(_is_point)",
-        "count_if(NOT _is_point)",
-        "max(_k)",
-        "avg(_k)",
-        partitions_of("_is_point"),
-        partitions_of("NOT _is_point"),
-        "min(size(vec))",
-        "max(size(vec))",
-        "count_if(get(sort_array(vec), 0) IS NULL OR"
-        " NOT greatest(-array_min(vec), array_max(vec)) < double('Infinity'))",
+    is_point = F.col("_is_point")
+    largest = F.greatest(-F.array_min("vec"), F.array_max("vec"))
+    *counts, shortest, longest, n_broken = placed.agg(
+        F.count_if(is_point),
+        F.count_if(~is_point),
+        F.max("_k"),
+        F.avg("_k"),
+        partitions_of(is_point),
+        partitions_of(~is_point),
+        F.min(F.size("vec")),
+        F.max(F.size("vec")),
+        F.count_if(holds_null("vec") | (largest >= np.inf)),
     ).first()
     if n_broken or shortest != longest:
         raise ValueError("All vectors must have the same length and hold finite numbers only")
@@ -221,10 +222,12 @@ def _measure(both: DataFrame) -> Sizes:
 def _shrink_regions(layout: BoxLayout, points: DataFrame, dims: int) -> None:
     """Collect one bounding box per region; there are fewer regions than sampled points."""
     if "_group" in points.columns:
-        halves = f"array(double(shiftright(_group, 32)), double(_group & {2**32 - 1}))"
-        points, dims = points.selectExpr(f"concat({halves}, vec) AS vec"), dims + 2
+        halves = F.array(F.shiftright("_group", 32), F.col("_group").bitwiseAND(2**32 - 1))
+        points = points.select(F.concat(halves.cast("array<double>"), "vec").alias("vec"))
+        dims += 2
     region = F.arrow_udf(lambda vec: pa.array(layout.region_of(matrix(vec))), "long")("vec")
-    corners = (per_axis(bound, "vec", dims, "double") for bound in ("min", "max"))
+    coords = axes("vec", dims, "double")
+    corners = F.array(*map(F.min, coords)), F.array(*map(F.max, coords))
     regions, lows, highs = points.groupBy(region).agg(*corners).toArrow().columns
     layout.shrink(regions.to_numpy(), matrix(lows), matrix(highs))
 

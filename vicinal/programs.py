@@ -10,6 +10,7 @@ A search draws its own shifts below ``shift_range``, afresh unless it is given a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid
 from vicinal.operators.cells import block_directory, with_block_no
@@ -100,7 +101,7 @@ def join_to_table(
     curves = _curves(grid, rounds, shifts, seed, shift_range)
     queries, points = queries.where(grid.contains()), points.where(grid.contains())
     neighbours = knn_join(queries, points, k, curves, include_equal=include_equal)
-    saved = save_table(neighbours.selectExpr("*", "sqrt(dist_sq) AS distance"), output)
+    saved = save_table(neighbours.select("*", F.sqrt("dist_sq").alias("distance")), output)
     (folder / _SHIFTS).write_json(curves.shifts)
     return saved
 

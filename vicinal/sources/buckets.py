@@ -30,7 +30,11 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 
 
 def is_among(key: str, values: Collection[int]) -> Column:
-    """Whether an integer column has one of the values, built in one call however many they are."""
+    """Whether an integer column has one of the values.
+
+    ``Column.isin`` calls into the JVM for every value, which takes seconds for the thousands of
+    keys in a stream's batch. The list is therefore parsed in one call.
+    """
     return F.expr(f"{key} IN ({', '.join(map(str, values))})" if len(values) else "false")
 
 

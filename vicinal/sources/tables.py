@@ -68,7 +68,9 @@ class Tables:
         return complete.withColumnRenamed("measurement_id", "id")
 
     def embeddings(self) -> DataFrame:
-        renamed = self.raw("embeddings").selectExpr("vec_id AS id", "embedding AS vec")
+        renamed = self.raw("embeddings").select(
+            F.col("vec_id").alias("id"), F.col("embedding").alias("vec")
+        )
         return renamed.where(is_real_vector("vec", EMBEDDING_AXES))
 
     def changes(self) -> DataFrame:

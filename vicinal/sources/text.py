@@ -10,7 +10,8 @@ from vicinal.plans.scratch import checkpoint
 
 def format_vector(vec: str = "vec") -> Column:
     """The vector as a line of text."""
-    return F.expr(f"concat('Vector(', array_join({vec}, ', '), ')')")
+    numbers = F.array_join(F.col(vec).cast("array<string>"), ", ")
+    return F.concat(F.lit("Vector("), numbers, F.lit(")"))
 
 
 def parse_vector(line: str, grid: Grid) -> Column:
@@ -21,8 +22,8 @@ def parse_vector(line: str, grid: Grid) -> Column:
     """
     number = rf" *0*[0-9]{{1,{len(str(grid.max_coord))}}} *"
     well_formed = F.col(line).rlike(rf"\A *Vector\({','.join([number] * grid.dims)}\) *\z")
-    vec = f"try_cast(split(translate({line}, 'Vector() ', ''), ',') AS ARRAY<BIGINT>)"
-    return F.when(well_formed & grid.contains(vec), F.expr(vec))
+    vec = F.split(F.translate(line, "Vector() ", ""), ",").try_cast("array<long>")
+    return F.when(well_formed & grid.contains(vec), vec)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,15 +41,15 @@ def read_vector_files(spark: SparkSession, folder: str, grid: Grid) -> tuple[Dat
     lines = _with_line_no(parsed.withColumn("line_text", only_if_bad))
     good = lines.dropna(subset="vec").drop("line_text")
     points = number_rows(good, ["file_name", "line_no"], "id").rows
-    return points, lines.where("vec IS NULL").drop("vec")
+    return points, lines.where(F.col("vec").isNull()).drop("vec")
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).selectExpr(
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line_text",
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
     )
 
 
@@ -65,7 +66,7 @@ def _with_line_no(scanned: DataFrame) -> DataFrame:
         .select("file_name", "split", (up_to_here - 1 - F.col("last")).alias("offset"))
     )
     placed = lines.join(splits, ["file_name", "split"])
-    return placed.withColumn("line_no", F.expr("line_no + offset")).drop("split", "offset")
+    return placed.withColumn("line_no", F.col("line_no") + F.col("offset")).drop("split", "offset")
 
 
 def write_neighbours(neighbours: DataFrame, folder: str) -> None:
@@ -80,4 +81,4 @@ def write_neighbours(neighbours: DataFrame, folder: str) -> None:
 def read_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Saved neighbours as ``line_text``, with their ``rank`` by file name and line."""
     lines = number_rows(_scan(spark, folder), ["file_name", "split", "line_no"]).rows
-    return lines.selectExpr("int(position) + 1 AS rank", "line_text")
+    return lines.select((F.col("position").cast("int") + 1).alias("rank"), "line_text")

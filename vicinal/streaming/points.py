@@ -101,8 +101,10 @@ def track_sliding_windows(
             return
         rivals = (
             knn_join_few(queries, batch, k, per="day")
-            .selectExpr("*", f"explode(sequence(day - {days - 1}, day)) AS first")
-            .selectExpr("date_from_unix_date(first) AS window_start", "query_id", "id", "dist_sq")
+            .withColumn("first", F.explode(F.sequence(F.col("day") - (days - 1), "day")))
+            .select(
+                F.date_from_unix_date("first").alias("window_start"), "query_id", "id", "dist_sq"
+            )
         )
         if whole := sums_up(batch_no):
             rivals = rivals.union(saved.read().select(rivals.columns))

@@ -69,7 +69,9 @@ def count_cell_traffic(
         _first_deliveries(requests.dropna(subset="asked_at"), grid)
         .groupBy(F.window("asked_at", "1 hour"), cell_key(grid, cell_bits).alias("cell_z"))
         .count()
-        .selectExpr("window.start AS hour_start", "cell_z", "count AS n_requests")
+        .select(
+            F.col("window.start").alias("hour_start"), "cell_z", F.col("count").alias("n_requests")
+        )
     )
     saved = PartTable(requests.sparkSession, output)
 
