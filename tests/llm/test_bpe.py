@@ -10,13 +10,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
-from vicinal.llm import jobs
-from vicinal.llm.bpe.codec import Codec, decode_ids, encode_texts
-from vicinal.llm.bpe.lexicon import compile_lexicon
-from vicinal.llm.bpe.transducer import Transducer
-from vicinal.llm.bpe.vocabulary import Vocabulary
+from vicinal.llm.bpe import (
+    Codec,
+    Transducer,
+    Vocabulary,
+    compile_lexicon,
+    decode_ids,
+    encode_texts,
+    lexicon_bpe_round_trip,
+    tokenizer_path,
+)
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
 
 PIECES = [*" \n\t'stdm1!é²٣😀\u00a0\u3000\u0085\x1c\0", "re", "ve", "ll", "  ", "the", "aa"]
 PIECES += ["e\u0301", "<|endoftext|>", "<|endof", "text|>"]
@@ -25,13 +29,13 @@ TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(jobs.tokenizer_path())
+    return Tokenizer.from_file(tokenizer_path())
 
 
 @pytest.fixture(scope="module")
 def lexicon(spark):
     docs = documents(spark, [(1, prose(5000, 1)), (2, "".join(PIECES) * 2)])
-    return compile_lexicon(docs, jobs.tokenizer_path(), max_words=300)
+    return compile_lexicon(docs, tokenizer_path(), max_words=300)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +86,7 @@ def test_the_mapped_lexicon_holds_frequent_words_only(lexicon):
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_survive_a_round_trip(spark, library, packed):
     docs = with_clashes(documents(spark, ODD_ROWS), "ids", "n_tokens", "word").coalesce(1)
-    lexicon = compile_lexicon(docs if packed else docs.limit(0), jobs.tokenizer_path())
+    lexicon = compile_lexicon(docs if packed else docs.limit(0), tokenizer_path())
     encoded = encode_texts(docs, lexicon, packed=packed)
     found = decode_ids(encoded, lexicon).select("text", "n_tokens", "word").collect()
     texts = [row[1] or "" for row in ODD_ROWS]
@@ -105,8 +109,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_job_matches_the_library(spark, library, any_data_dir):
-    found = by_id(jobs.lexicon_bpe_round_trip(spark, any_data_dir))
-    for doc in Tables(spark, any_data_dir).raw("documents").collect():
+    found = by_id(lexicon_bpe_round_trip(spark, any_data_dir))
+    for doc in spark.read.parquet(f"{any_data_dir}/documents.parquet").collect():
         ids = library.encode(doc.text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
         digests = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4"), decoded))

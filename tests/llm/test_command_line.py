@@ -1,13 +1,12 @@
 import pytest
 
 from vicinal.llm.__main__ import main
-from vicinal.sources.tables import Tables
 
 
 def test_a_job_runs_by_name_and_overwrites_nothing(spark, data_dir, tmp_path):
     command = ["host_quality_rules", data_dir, "--output", f"{tmp_path}/judged"]
     main(command)
-    n_docs = Tables(spark, data_dir).raw("documents").count()
+    n_docs = spark.read.parquet(f"{data_dir}/documents.parquet").count()
     assert spark.read.parquet(f"{tmp_path}/judged").count() == n_docs
     with pytest.raises(FileExistsError):
         main(command)

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, rows, run_sql
-from vicinal.llm import embedding_duplicates, jobs, jobs_sql
-from vicinal.llm.binary_codes import Codebook, learn_rotation, unit_rows
-from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
+from vicinal.llm import embedding_duplicates
+from vicinal.llm.embedding_duplicates import (
+    EMBEDDING_LINKS,
+    Codebook,
+    CodeSettings,
+    audit_recall,
+    learn_rotation,
+    link_embeddings,
+    quantised_embedding_links,
+    unit_rows,
+)
 from vicinal.plans.sizing import small_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -98,5 +106,5 @@ def test_odd_rows(spark):
 
 
 def test_job_matches_sql(spark, any_data_dir):
-    found = jobs.quantised_embedding_links(spark, any_data_dir).toArrow()
-    assert_same_rows(found, run_sql(jobs_sql.EMBEDDING_LINKS, any_data_dir))
+    found = quantised_embedding_links(spark, any_data_dir).toArrow()
+    assert_same_rows(found, run_sql(EMBEDDING_LINKS, any_data_dir))

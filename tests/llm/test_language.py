@@ -2,11 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, SYLLABLES, by_id, documents, prose, with_clashes
-from vicinal.llm import jobs
-from vicinal.llm.language import declared_language, drop_rejected_languages, identify_languages
-from vicinal.llm.language_model import LanguageModel
+from vicinal.llm.language import (
+    LanguageModel,
+    declared_language,
+    drop_rejected_languages,
+    fused_language_id,
+    identify_languages,
+)
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
 
 # Every language's training texts hold this word equally often, so it says nothing by itself.
 NEUTRAL = "vvv"
@@ -100,7 +103,7 @@ def test_without_rows_or_labels(spark):
 
 
 def test_held_out_accuracy(spark, larger_data_dir):
-    docs = Tables(spark, larger_data_dir).raw("documents")
+    docs = spark.read.parquet(f"{larger_data_dir}/documents.parquet")
     unseen = docs.where(F.col("doc_id") % 2 == 1)
     found = identify_languages(unseen, LanguageModel.fit(docs.where(F.col("doc_id") % 2 == 0)))
     right = found.join(unseen, "doc_id").where(F.col("kept") & (F.col("language") == F.col("lang")))
@@ -108,10 +111,12 @@ def test_held_out_accuracy(spark, larger_data_dir):
 
 
 def test_job_covers_documents_and_pages(spark, data_dir):
-    found, tables = jobs.fused_language_id(spark, data_dir), Tables(spark, data_dir)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    found = fused_language_id(spark, data_dir)
     counts = found.agg(
         F.count("doc_id"), F.count("page_id"), F.count_if(F.col("language") == F.col("declared"))
     )
     n_docs, n_pages, n_as_declared = counts.first()
-    assert (n_docs, n_pages) == (tables.raw("documents").count(), tables.raw("pages").count())
+    assert (n_docs, n_pages) == (docs.count(), pages.count())
     assert n_as_declared >= 0.9 * n_pages

@@ -5,8 +5,8 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 from tests.support import plan_of, rows
-from vicinal.llm import jobs, mixing
-from vicinal.llm.mixing import Level, Recipe, leaf_budgets, mix_sources
+from vicinal.llm import mixing
+from vicinal.llm.mixing import Level, Recipe, hierarchical_mix, leaf_budgets, mix_sources
 from vicinal.plans.sizing import small_table
 
 TREE = [Level("domain", {"web": 3}), Level("lang", {"books/fr": 3, "xx": 0}), Level("source")]
@@ -81,6 +81,6 @@ def test_negative_weights_are_refused():
 
 
 def test_job_repeats_curated_sources_and_thins_the_web(spark, larger_data_dir):
-    counts = Counter(rows(jobs.hierarchical_mix(spark, larger_data_dir), "domain", "epoch"))
+    counts = Counter(rows(hierarchical_mix(spark, larger_data_dir), "domain", "epoch"))
     assert counts["books", 1] > 0
     assert counts["web", 0] > 10 * counts["web", 1]

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, with_clashes
 from tests.support import rows
-from vicinal.llm import jobs, near_duplicates
+from vicinal.llm import near_duplicates
 from vicinal.llm.buffers import hash_words, is_visible, lowered
 from vicinal.llm.near_duplicates import (
     MinHashSettings,
+    WeightedSampler,
     drop_near_duplicates,
     near_duplicate_classes,
+    weighted_minhash_classes,
 )
-from vicinal.llm.shingles import WeightedSampler
 from vicinal.llm.tiles import TILE, covering_tiles
 from vicinal.plans import skew
-from vicinal.sources.tables import Tables
 
 
 def brute_classes(texts: dict, threshold: float = 0.8) -> list[tuple]:
@@ -137,6 +137,8 @@ def test_odd_rows(spark):
 
 
 def test_job_matches_brute_force(spark, data_dir):
-    texts = dict(Tables(spark, data_dir).raw("documents").select("doc_id", "text").collect())
-    found = jobs.weighted_minhash_classes(spark, data_dir)
+    texts = dict(
+        spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
+    )
+    found = weighted_minhash_classes(spark, data_dir)
     assert rows(found, "doc_id", "class_id") == brute_classes(texts)

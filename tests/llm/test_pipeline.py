@@ -4,8 +4,8 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, with_clashes
+from vicinal.llm.bpe import tokenizer_path
 from vicinal.llm.frames import stored
-from vicinal.llm.jobs import tokenizer_path
 
 
 def test_every_stage_takes_effect(spark):

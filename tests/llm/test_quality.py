@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, runs_python, with_clashes
 from tests.support import assert_same_rows, rows, run_sql
-from vicinal.llm import frames, jobs, jobs_sql
+from vicinal.llm import frames
 from vicinal.llm.expressions import domain_of, host_of
-from vicinal.llm.quality import fit_priors, judge_by_host
+from vicinal.llm.quality import TEXT_METRICS, fit_priors, host_quality_rules, judge_by_host
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
 
@@ -92,6 +92,6 @@ def test_odd_rows(spark):
 
 
 def test_job_matches_sql(spark, any_data_dir):
-    expected = run_sql(jobs_sql.TEXT_METRICS, any_data_dir)
-    found = jobs.host_quality_rules(spark, any_data_dir)
+    expected = run_sql(TEXT_METRICS, any_data_dir)
+    found = host_quality_rules(spark, any_data_dir)
     assert_same_rows(found.select(expected.column_names).toArrow(), expected)

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
 from tests.support import rows
-from vicinal.llm import convolution, jobs
-from vicinal.llm.convolution import NetworkSettings, gradients_of, train, word_buckets
-from vicinal.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxicity, score_toxicity
+from vicinal.llm import convolution
+from vicinal.llm.toxicity import (
+    NetworkSettings,
+    calibrate_thresholds,
+    convolutional_toxicity,
+    fit_toxicity,
+    flag_toxicity,
+    gradients_of,
+    score_toxicity,
+    train,
+    word_buckets,
+)
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
 
 # Insults made up for the tests.
 INSULTS = ["grobnik", "Zlurp!", "VEXMOK"]
@@ -102,8 +110,8 @@ def test_odd_rows(spark, model, labels):
 
 
 def test_job_is_accurate_on_its_held_out_fifth(spark, larger_data_dir):
-    found = jobs.convolutional_toxicity(spark, larger_data_dir).where(F.col("held_out"))
-    judged = found.join(Tables(spark, larger_data_dir).raw("labels"), "doc_id")
+    found = convolutional_toxicity(spark, larger_data_dir).where(F.col("held_out"))
+    judged = found.join(spark.read.parquet(f"{larger_data_dir}/labels.parquet"), "doc_id")
     assert judged.where(F.col("predicted") == F.col("toxic")).count() >= 0.92 * judged.count()
     toxic = judged.where(F.col("toxic") == 1)
     assert toxic.where(F.col("predicted") == 1).count() >= toxic.count() / 2

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, prose, runs_python, with_clashes
 from tests.support import assert_same_rows, rows, run_sql
-from vicinal.llm import frames, jobs, jobs_sql
-from vicinal.llm.jobs import URL_RULES
-from vicinal.llm.url_filter import UrlRule, calibrate, filter_urls
+from vicinal.llm import frames
+from vicinal.llm.url_filter import (
+    URL_RULE_MATCHES,
+    URL_RULES,
+    UrlRule,
+    calibrate,
+    filter_urls,
+    url_model_filter,
+)
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
 
@@ -103,6 +109,6 @@ def test_odd_rows(spark):
 
 
 def test_job_matches_sql(spark, any_data_dir):
-    expected = run_sql(jobs_sql.URL_RULE_MATCHES, any_data_dir)
-    found = jobs.url_model_filter(spark, any_data_dir)
+    expected = run_sql(URL_RULE_MATCHES, any_data_dir)
+    found = url_model_filter(spark, any_data_dir)
     assert_same_rows(found.select(expected.column_names).toArrow(), expected)

@@ -2,25 +2,30 @@
 
 Nothing else in the library depends on this package. Operators that judge documents return one
 narrow row for each, and those that change documents pass the other columns through.
+
+An operator's module ends with a job that takes ``(spark, sf_dir)`` and applies it to a folder of
+Parquet tables. Given ``output``, a new folder, the job also writes its result there.
 """
 
-from vicinal.llm.bpe.codec import decode_ids, encode_texts
-from vicinal.llm.bpe.lexicon import Lexicon, compile_lexicon
+from vicinal.llm.bpe import Lexicon, compile_lexicon, decode_ids, encode_texts
 from vicinal.llm.chat import PartVisitor, format_chats, read_turns, text_under_loss
-from vicinal.llm.convolution import Network, NetworkSettings
 from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
-from vicinal.llm.language import drop_rejected_languages, identify_languages
-from vicinal.llm.language_model import LanguageModel
+from vicinal.llm.language import LanguageModel, drop_rejected_languages, identify_languages
 from vicinal.llm.mixing import Level, Recipe, mix_sources
 from vicinal.llm.near_duplicates import (
     MinHashSettings,
     drop_near_duplicates,
     near_duplicate_classes,
 )
-from vicinal.llm.quality import Rule, judge_by_host
-from vicinal.llm.secret_model import SecretModel, labelled_samples
-from vicinal.llm.secret_scan import find_secrets, redact_secrets
-from vicinal.llm.toxicity import fit_toxicity, flag_toxicity, score_toxicity
+from vicinal.llm.quality import Rule, default_rules, judge_by_host
+from vicinal.llm.secret_scan import SecretModel, find_secrets, labelled_samples, redact_secrets
+from vicinal.llm.toxicity import (
+    Network,
+    NetworkSettings,
+    fit_toxicity,
+    flag_toxicity,
+    score_toxicity,
+)
 from vicinal.llm.url_filter import UrlRule, filter_urls
 
 __all__ = [
@@ -39,6 +44,7 @@ __all__ = [
     "audit_recall",
     "compile_lexicon",
     "decode_ids",
+    "default_rules",
     "drop_near_duplicates",
     "drop_rejected_languages",
     "encode_texts",

@@ -1,20 +1,35 @@
 """The command line for the corpus jobs: ``python -m vicinal.llm --help``."""
 
 import argparse
-import inspect
 from collections.abc import Sequence
 
-from vicinal.llm import jobs
+from vicinal.llm.bpe import lexicon_bpe_round_trip
+from vicinal.llm.embedding_duplicates import quantised_embedding_links
+from vicinal.llm.language import fused_language_id
+from vicinal.llm.mixing import hierarchical_mix
+from vicinal.llm.near_duplicates import weighted_minhash_classes
+from vicinal.llm.quality import host_quality_rules
+from vicinal.llm.secret_scan import markov_secret_scan
+from vicinal.llm.toxicity import convolutional_toxicity
+from vicinal.llm.url_filter import url_model_filter
 from vicinal.session import get_session
 from vicinal.sources.folders import Location
 
+JOBS = (
+    host_quality_rules,
+    fused_language_id,
+    weighted_minhash_classes,
+    hierarchical_mix,
+    markov_secret_scan,
+    convolutional_toxicity,
+    url_model_filter,
+    quantised_embedding_links,
+    lexicon_bpe_round_trip,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    by_name = {
-        name: job
-        for name, job in inspect.getmembers(jobs, inspect.isfunction)
-        if "sf_dir" in inspect.signature(job).parameters
-    }
+    by_name = {job.__name__: job for job in JOBS}
     summaries = (f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in by_name.items())
     parser = argparse.ArgumentParser(
         "python -m vicinal.llm",
@@ -28,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = get_session()
     Location(spark, args.output).require_absent()
-    by_name[args.job](spark, args.data).write.parquet(args.output)
+    by_name[args.job](spark, args.data, args.output)
 
 
 if __name__ == "__main__":

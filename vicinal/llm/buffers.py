@@ -1,13 +1,17 @@
-"""Arrow columns of texts and byte strings as flat NumPy arrays with bounds, and back."""
+"""Flat NumPy arrays: to and from Arrow columns of texts and bytes, and saved as models."""
 
+import io
 from collections.abc import Iterable, Iterator
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from vicinal.kernels.batches import ranges
 from vicinal.kernels.bits import scramble
+from vicinal.sources.folders import Location
 
 SLICE_BYTES = 1 << 20
 
@@ -91,3 +95,18 @@ def hash_words(
     word, skipped = np.repeat(longer, n_more), 8 * ranges(1, n_more)
     np.add.at(hashes, word, hash_eight(starts[word] + skipped, lengths[word] - skipped))
     return hashes, np.searchsorted(starts, bounds)
+
+
+class ArrayModel:
+    """A base for dataclasses whose fields are NumPy arrays or tuples of names."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new ``.npz`` file, on any file system that Spark can reach."""
+        np.savez_compressed(content := io.BytesIO(), **vars(self))
+        Location(spark, path).write_bytes(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = dict(np.load(io.BytesIO(Location(spark, path).read_bytes())))
+        names = {field: tuple(v.tolist()) for field, v in arrays.items() if v.dtype.kind == "U"}
+        return cls(**arrays | names)

@@ -4,20 +4,22 @@ Equal vectors collapse first. Each distinct one is filed under several substring
 only codes travel into those tables. Vectors follow for the entries that have a partner within the
 Hamming radius, and cosines in double precision decide. A pair is judged in the first table that
 it shares, so links are counted without ever being listed.
+
+The codes come from iterative quantisation (Gong and Lazebnik, CVPR 2011).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.kernels.batches import chunks, matrix, vector_column
-from vicinal.llm.binary_codes import Codebook, unit_rows
 from vicinal.llm.buffers import slices
 from vicinal.llm.expressions import column, uniform
 from vicinal.llm.frames import attach, stored
@@ -25,11 +27,126 @@ from vicinal.llm.tiles import TILE, covering_tiles, smallest_linked
 from vicinal.operators.components import connected_components
 from vicinal.plans.skew import lookup
 
+MAX_AXES = 128
+MAX_CLIQUES = 256
+
+_ITERATIONS = 25
+# Centring balances the bits but widens angles; a centre of this length at most doubles them.
+_LONGEST_CENTRE = 0.5
+_LEAST_CLIQUE_ROWS = 8
+_ROWS_AT_ONCE = 512
+
 SLICE_VECTORS = 512
 BUCKET_VECTORS = 256
 LEAST_KEY_BITS = 4
 
 
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, without overflow however large they are. Zero rows stay zero."""
+    tiny = np.finfo(np.float64).smallest_subnormal
+    scaled = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True), tiny)
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), tiny)
+
+
+def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A rotation that brings centred points close to the corners of the binary cube.
+
+    It alternates between taking the nearest corners and the rotation that best fits them.
+    """
+    rotation, _ = np.linalg.qr(random.standard_normal((points.shape[1],) * 2))
+    for _ in range(_ITERATIONS):
+        left, _, right = np.linalg.svd(points.T @ np.where(points @ rotation > 0, 1.0, -1.0))
+        rotation = left @ right
+    return rotation
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """Hyperplanes whose sides give ``n_tables`` keys of ``key_bits`` bits each.
+
+    Two codes are candidates if they agree in some key and differ in at most ``radius`` bits
+    overall. ``cliques`` are centres of crowded spots; all that lie within half the linking angle
+    of one centre are linked to each other, and need no comparing.
+    """
+
+    threshold: float
+    centre: np.ndarray
+    planes: np.ndarray
+    key_bits: int
+    n_tables: int
+    radius: int
+    cliques: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, sample: np.ndarray, threshold: float, key_bits: int, recall: float, seed: int
+    ) -> Self:
+        """Learn enough rotations that a pair at the threshold meets with probability ``recall``."""
+        cliques, sample = _crowded_spots(unit_rows(sample), threshold)
+        centre = sample.mean(axis=0)
+        centre /= max(np.linalg.norm(centre) / _LONGEST_CENTRE, 1)
+        centred = sample - centre
+        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -MAX_AXES:]
+
+        half_chord = math.sqrt((1 - threshold) / 2) / (1 - np.linalg.norm(centre))
+        flip = max(2 * math.asin(half_chord) / math.pi, 1e-3)
+        n_tables = math.ceil(math.log(1 - recall) / math.log1p(-((1 - flip) ** key_bits)))
+        n_bits = 64 * math.ceil(n_tables * key_bits / 64)
+        radius = math.ceil(n_bits * flip + 4 * math.sqrt(n_bits * flip * (1 - flip)))
+
+        random = np.random.default_rng(seed)
+        n_rotations = math.ceil(n_bits / axes.shape[1])
+        planes = np.hstack([learn_rotation(centred @ axes, random) for _ in range(n_rotations)])
+        planes = axes @ planes[:, :n_bits]
+        return cls(threshold, centre, planes, key_bits, n_tables, radius, cliques)
+
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes, as rows of 64-bit words, and each vector's clique or -1.
+
+        Vectors of another length than the sample's are wrapped around its axes.
+        """
+        units, dims = unit_rows(vectors), len(self.centre)
+        clique = np.full(len(units), -1)
+        if units.shape[1] != dims:
+            padded = np.pad(units, ((0, 0), (0, -units.shape[1] % dims)))
+            units = unit_rows(padded.reshape(len(units), -1, dims).sum(axis=1))
+        elif len(self.cliques):
+            inside = units @ self.cliques.T > math.sqrt((1 + self.threshold) / 2) + 1e-9
+            clique = np.where(inside.any(axis=1), inside.argmax(axis=1), -1)
+        return np.packbits((units - self.centre) @ self.planes > 0, axis=1).view(np.int64), clique
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's key in each table."""
+        n_bits = self.n_tables * self.key_bits
+        bits = np.unpackbits(np.ascontiguousarray(codes).view(np.uint8), axis=1, count=n_bits)
+        return bits.reshape(len(codes), self.n_tables, -1) @ (1 << np.arange(self.key_bits))
+
+    def candidates(self, codes: np.ndarray, table: int, due: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ``due`` pairs of rows that lie within the radius and met in no earlier table."""
+        distances = np.zeros(due.shape, np.uint16)
+        for word in codes.T.astype(np.uint64):
+            distances += np.bitwise_count(word[:, None] ^ word)
+        a, b = np.nonzero(due & (distances <= self.radius))
+        for keys in self.keys(codes).T[:table]:
+            apart = keys[a] != keys[b]
+            a, b = a[apart], b[apart]
+        return a, b
+
+
+def _crowded_spots(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the largest groups of linked rows, and the rows with each group as one."""
+    blocks = np.split(units, range(_ROWS_AT_ONCE, len(units), _ROWS_AT_ONCE))
+    linked = np.vstack([block @ units.T >= threshold for block in blocks])
+    degrees, free, centres = linked.sum(axis=1), np.ones(len(units), bool), []
+    while len(centres) < MAX_CLIQUES and degrees.max() >= _LEAST_CLIQUE_ROWS:
+        group = linked[degrees.argmax()] & free
+        centres.append(units[group].mean(axis=0))
+        degrees -= linked[group].sum(axis=0)
+        free &= ~group
+    centres = unit_rows(np.reshape(centres, (len(centres), units.shape[1])))
+    return centres, np.vstack([centres, units[free]])
+
+
 @dataclass(frozen=True)
 class CodeSettings:
     """``recall`` is the chance aimed at for a pair right at the ``threshold`` of cosine.
@@ -232,3 +349,34 @@ def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lookup(members, names, "component", "vector_key")
     return named.select("vector_key", "n_links", "component_id")
+
+
+def quantised_embedding_links(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Count every embedding's near duplicates, and mark the one that stays of each group."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    links = link_embeddings(vectors, CodeSettings(threshold=0.95))
+    if output:
+        links.write.parquet(output)
+    return links
+
+
+# The result of quantised_embedding_links by brute force, in DuckDB SQL, for checking results.
+EMBEDDING_LINKS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vec FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.vec) = len(b.vec) THEN list_cosine_similarity(a.vec, b.vec) >= 0.95 END
+), reach(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reach.vec_id, links.other FROM reach JOIN links ON links.vec_id = reach.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = component_id AS kept
+FROM reach GROUP BY vec_id
+"""

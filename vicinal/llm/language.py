@@ -6,16 +6,21 @@ The last two factors are learned from the corpus itself, by adding up what the t
 A host's shares are smoothed towards its domain's, those towards its suffix's, and those towards
 the corpus's, tilted by the country that the suffix names. Long texts thus speak for themselves,
 and short ones lean on their surroundings. Texts are read once and never shuffled.
+
+The text's own likelihood is naive Bayes over hashed trigrams of UTF-8 bytes.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.kernels.batches import vector_column
+from vicinal.llm.buffers import ArrayModel, is_letter, lowered, slices
 from vicinal.llm.expressions import (
     column,
     digest,
@@ -25,9 +30,20 @@ from vicinal.llm.expressions import (
     mapped,
     suffix_of,
     text_of,
+    uniform,
 )
 from vicinal.llm.frames import attach, convert_column, match_documents, stored
-from vicinal.llm.language_model import UNDETERMINED, LanguageModel
+
+# The standard code for an undetermined language; here also for any that the model lacks.
+UNDETERMINED = "und"
+MAX_LANGUAGES = 255
+
+_BUCKET_BITS = 16
+_N_BUCKETS = 1 << _BUCKET_BITS
+# The share of each language's probability that is spread evenly, for trigrams it has not shown.
+_UNSEEN_SHARE = 0.05
+# Each byte lies in three trigrams, whose evidence is therefore far from independent.
+_OVERLAP = 3
 
 # For how many documents the shares of the level above count.
 SMOOTHING_DOCS = 10.0
@@ -64,6 +80,84 @@ _NOT_PROSE = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]
 _GROUPINGS = ("declared", "suffix", "domain", "host")
 
 
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of the trigram at each byte, and the texts' bounds. Bucket 0 has no letters."""
+    data, bounds = lowered(texts)
+    letters = np.concatenate([data * is_letter(data), np.zeros(2, np.uint8)]).astype(np.uint32)
+    codes = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+    # The multiplier is 2^32 over the golden ratio.
+    return (codes * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)).astype(np.intp), bounds
+
+
+@dataclass(frozen=True)
+class LanguageModel(ArrayModel):
+    """``log_ratios`` has a row per language: each bucket's log probability over the uniform one.
+
+    The first language is ``UNDETERMINED``, which is uniform and wins where no other one fits.
+    """
+
+    languages: tuple[str, ...]
+    log_ratios: np.ndarray
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        *,
+        text_col: str = "text",
+        label_col: str = "lang",
+        rows_per_language: int = 5000,
+    ) -> Self:
+        """Learn from the whole texts of about ``rows_per_language`` rows of each label.
+
+        Copies of a text count once. Rows without a label or without letters teach nothing; with no
+        others, the model knows only ``UNDETERMINED``. More than ``MAX_LANGUAGES`` labels are
+        refused.
+        """
+        labelled = docs.select(
+            F.lower(text_of(label_col)).alias("label"), text_of(text_col).alias("text")
+        ).where(~F.col("label").isin("", UNDETERMINED))
+        sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} languages")
+        shares = {label: rows_per_language / size for label, size in sizes.items()}
+        numbers = {label: number for number, label in enumerate(sizes)}
+        sample = labelled.where(uniform(F.col("text")) < mapped(F.col("label"), shares, 0.0))
+        sample = sample.select(mapped(F.col("label"), numbers, 0).alias("number"), "text")
+        counts = _count_trigrams(sample.distinct(), len(sizes))
+        known = counts.any(axis=1)
+        ratios = counts[known] / counts[known].mean(axis=1, keepdims=True)
+        log_ratios = np.log((1 - _UNSEEN_SHARE) * ratios + _UNSEEN_SHARE)
+        log_ratios[:, 0] = 0
+        languages = (UNDETERMINED, *(label for label in sizes if known[numbers[label]]))
+        return cls(languages, np.vstack([np.zeros(_N_BUCKETS), log_ratios], dtype=np.float32))
+
+    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """A row per text and a column per language, relative to ``UNDETERMINED``."""
+        buckets, bounds = _trigrams(texts)
+        totals = np.zeros((len(texts), len(self.languages)))
+        for number, table in enumerate(self.log_ratios[1:], 1):
+            totals[:, number] = np.add.reduceat(table.take(buckets), bounds[:-1])
+        return totals / _OVERLAP
+
+
+def _count_trigrams(sample: DataFrame, n_languages: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_languages * _N_BUCKETS, np.int64)
+        for batch in slices(batches, "text"):
+            buckets, bounds = _trigrams(batch["text"])
+            row_starts = np.repeat(batch["number"].to_numpy() * _N_BUCKETS, np.diff(bounds))
+            np.add.at(counts, row_starts + buckets, 1)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+
+    cells = sample.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    counts = np.zeros((n_languages, _N_BUCKETS))
+    counts.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
+    counts[:, 0] = 0
+    return counts
+
+
 def declared_language(markup: Column) -> Column:
     """The primary language tag of the ``html`` element or else of a ``meta`` element, or null."""
     found = (F.regexp_extract(markup, pattern, 1) for pattern in _DECLARATIONS)
@@ -221,3 +315,22 @@ def _normalised(weights: Column) -> Column:
         return let(total, lambda total: F.transform(values, lambda value: value / total))
 
     return let(weights, scale)
+
+
+def fused_language_id(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Identify the language of every document and every page, by a model of the documents' labels.
+
+    A row has either a ``doc_id`` or a ``page_id``. Pages bring markup and addresses as evidence;
+    documents only have their source, which stands for the host.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    model = LanguageModel.fit(docs)
+    by_document = identify_languages(docs, model)
+    by_page = identify_languages(
+        pages, model, id_col="page_id", text_col="html", address_col="url", markup=True
+    ).withColumnRenamed("doc_id", "page_id")
+    verdicts = by_document.unionByName(by_page, allowMissingColumns=True).drop("text_key")
+    if output:
+        verdicts.write.parquet(output)
+    return verdicts

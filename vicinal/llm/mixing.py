@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinal.llm.expressions import WORD, column, digest, mapped, text_of, uniform
@@ -191,3 +191,40 @@ def mix_sources(
     )
     row = F.col("row").withField("epoch", F.col("epoch")).withField("place", F.col("place"))
     return chosen.select(row.alias("row")).select("row.*")
+
+
+# Curated sources are few and weigh much, so they repeat; every other source counts as web text.
+SOURCE_DOMAINS = {
+    "src1": "books",
+    "src2": "books",
+    "src3": "reference",
+    "src4": "reference",
+    "src5": "reference",
+    "src6": "forums",
+    "src7": "forums",
+    "src8": "forums",
+}
+RECIPE = Recipe(
+    levels=(
+        Level(
+            "source",
+            {"web": 0.45, "books": 0.2, "reference": 0.25, "forums": 0.1},
+            groups=SOURCE_DOMAINS,
+            default_group="web",
+        ),
+        Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, default=0.05),
+        Level("source"),
+    ),
+    share=0.8,
+    max_epochs=2,
+)
+
+
+def hierarchical_mix(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """List which documents ``RECIPE`` reads, in which epochs and at which place."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    domain = RECIPE.levels[0].node().alias("domain")
+    mixed = mix_sources(docs, RECIPE).select("doc_id", domain, "lang", "source", "epoch", "place")
+    if output:
+        mixed.write.parquet(output)
+    return mixed

@@ -10,24 +10,18 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.llm.buffers import bounds_of, pack, unpack
+from vicinal.kernels.batches import ranges
+from vicinal.kernels.bits import scramble
+from vicinal.llm.buffers import bounds_of, hash_words, is_visible, lowered, pack, unpack
 from vicinal.llm.expressions import column, digest, text_of
 from vicinal.llm.frames import limit_arrow_batches, match_documents, stored
-from vicinal.llm.shingles import (
-    Shingles,
-    WeightedSampler,
-    band_keys,
-    occurrences,
-    runs,
-    totals_by_key,
-    weighted_jaccard,
-)
 from vicinal.llm.tiles import TILE, chained_tiles, covering_tiles, smallest_linked
 from vicinal.operators.components import connected_components
 from vicinal.plans.sizing import partition_count
@@ -45,6 +39,10 @@ _SKETCH = (
     " weights binary"
 )
 
+_TABLE_BITS = 12
+_SHINGLES_AT_ONCE = 512
+_COLUMNS_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -290,3 +288,134 @@ def _name_classes(documents: DataFrame, copies: DataFrame, linked: DataFrame) ->
         "n_rows",
         "text_key",
     )
+
+
+class Shingles(NamedTuple):
+    """One entry per text and distinct shingle in it, sorted by ``hashes`` and then ``rows``."""
+
+    hashes: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array | pa.ChunkedArray, width: int) -> Self:
+        """Shingle lower-cased words. A text with fewer than ``width`` is a single shingle."""
+        data, bounds = lowered(texts)
+        words, bounds = hash_words(data, bounds, is_visible(data))
+        sizes = np.maximum(np.diff(bounds), width)
+        starts = bounds_of(sizes)[:-1]
+        padded = np.zeros(sizes.sum(), np.uint64)
+        padded[ranges(starts, np.diff(bounds))] = words
+        hashes = np.zeros(len(padded) - width + 1, np.uint64)
+        for offset in range(width):
+            hashes = scramble(hashes + padded[offset : offset + len(hashes)])
+        hashes = hashes[ranges(starts, sizes - width + 1)]
+        order = np.argsort(hashes, kind="stable")
+        hashes, rows = hashes[order], np.repeat(np.arange(len(sizes)), sizes - width + 1)[order]
+        firsts, counts = runs(hashes, rows)
+        return cls(hashes[firsts], rows[firsts], counts)
+
+
+def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs in which all the arrays keep their value."""
+    first = np.zeros(len(keys[0]), bool)
+    first[:1] = True
+    for key in keys:
+        first[1:] |= key[1:] != key[:-1]
+    starts = np.flatnonzero(first)
+    return starts, np.diff(starts, append=len(first))
+
+
+def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of the counts of all entries with its key."""
+    order = np.argsort(keys, kind="stable")
+    starts, lengths = runs(keys[order])
+    totals = np.empty(len(keys), np.int64)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], starts, dtype=np.int64), lengths)
+    return totals
+
+
+class WeightedSampler:
+    """Improved consistent weighted sampling (Ioffe, ICDM 2010).
+
+    Two weighted sets yield the same sample with a probability equal to their weighted Jaccard
+    similarity. Each sample needs three variates per shingle. They are read from seeded tables,
+    each by other bits of the shingle's hash, which spares computing five logarithms for each.
+    """
+
+    def __init__(self, n_samples: int, seed: int) -> None:
+        random, shape = np.random.default_rng(seed), (1 << _TABLE_BITS, n_samples)
+        self._r = random.gamma(2, size=shape).astype(np.float32)
+        self._log_c = np.log(random.gamma(2, size=shape)).astype(np.float32)
+        self._beta = random.random(shape, np.float32)
+
+    def sample(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per sample, a hash of the chosen shingle and of its quantised weight."""
+        sample_no = np.arange(self._r.shape[1])
+        lowest, chosen = np.full(len(sample_no), np.inf), np.zeros(len(sample_no), np.uint64)
+        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+            part = slice(start, start + _SHINGLES_AT_ONCE)
+            r, log_c, beta = (
+                table[(hashes[part] >> np.uint64(i * _TABLE_BITS)) % np.uint64(len(table))]
+                for i, table in enumerate((self._r, self._log_c, self._beta))
+            )
+            level = np.floor(np.log(weights[part, None], dtype=np.float32) / r + beta)
+            log_a = log_c - r * (level - beta + 1)
+            best = log_a.argmin(axis=0)
+            better = log_a[best, sample_no] < lowest
+            picked = hashes[part][best] + level[best, sample_no].astype(np.int64).view(np.uint64)
+            lowest[better], chosen[better] = log_a[best, sample_no][better], picked[better]
+        return chosen
+
+
+def band_keys(samples: np.ndarray, n_bands: int) -> np.ndarray:
+    """Hash each band of a signature, together with its number."""
+    keys = scramble(np.arange(1, n_bands + 1))
+    for sample in samples.reshape(-1, n_bands):
+        keys = scramble(keys + sample)
+    return keys.view(np.int64)
+
+
+def occurrences(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A key for each occurrence of each shingle.
+
+    Two texts share as many keys of a shingle as the smaller of their counts, which turns the
+    sum of minima in weighted Jaccard similarity into a plain weighted intersection.
+    """
+    return np.repeat(hashes, counts) + scramble(ranges(0, counts))
+
+
+def weighted_jaccard(
+    keys: np.ndarray, weights: np.ndarray, bounds: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """The exact similarities between rows of weighted keys; the diagonal is meaningless.
+
+    A row need only list keys that another might share; ``totals`` has the weight of them all.
+    """
+    n_rows = len(totals)
+    order = np.argsort(keys, kind="stable")
+    _, lengths = runs(keys[order])
+    shared = order[np.repeat(lengths > 1, lengths)]
+    lengths = lengths[lengths > 1]
+    rows = np.repeat(np.arange(n_rows), np.diff(bounds))[shared]
+    columns = np.repeat(np.arange(len(lengths)), lengths)
+    roots, entries = np.sqrt(weights[shared], dtype=np.float64), bounds_of(lengths)
+    common = np.zeros((n_rows, n_rows))
+    for first in range(0, len(lengths), _COLUMNS_AT_ONCE):
+        last = min(first + _COLUMNS_AT_ONCE, len(lengths))
+        part = slice(entries[first], entries[last])
+        dense = np.zeros((n_rows, last - first))
+        dense[rows[part], columns[part] - first] = roots[part]
+        common += dense @ dense.T
+    return common / (totals[:, None] + totals - common)
+
+
+def weighted_minhash_classes(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Give every document its class of exact and near copies, and mark the one that stays."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    classes = near_duplicate_classes(docs).select("doc_id", "class_id", "class_size", "kept")
+    if output:
+        classes.write.parquet(output)
+    return classes

@@ -10,7 +10,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.llm.expressions import WORD, column, digest, domain_of, host_of, let, text_of
@@ -206,3 +206,45 @@ def judge_by_host(
         "host_rates",
         "host_broken_rules",
     )
+
+
+def host_quality_rules(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Measure every document and judge it together with the others of its source."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    judged = judge_by_host(docs, default_rules(), address_col="source")
+    if output:
+        judged.write.parquet(output)
+    return judged
+
+
+# The counts and base rules of host_quality_rules, in DuckDB SQL, for checking results.
+TEXT_METRICS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(
+               string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+           ) AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS five
+    FROM placed
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(five) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""

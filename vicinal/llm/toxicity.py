@@ -2,21 +2,43 @@
 
 The network is fitted on a bounded sample and sees nothing but words. Executors apply it to whole
 texts without a shuffle. Thresholds come from all the labelled rows that it was not fitted on.
+
+The network follows Kim (EMNLP 2014). Words hash into 2^32 buckets, of which only those seen in
+training are stored; all others embed as zeros. Filters of several widths slide over the embeddings,
+each keeps its maximum over the whole text, and a logistic layer weighs those maxima.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vicinal.llm.buffers import pack, slices, unpack
-from vicinal.llm.convolution import Network, NetworkSettings, Words, train, word_buckets
+from vicinal.kernels.batches import ranges
+from vicinal.llm.buffers import (
+    ArrayModel,
+    bounds_of,
+    hash_words,
+    is_letter,
+    lowered,
+    pack,
+    slices,
+    unpack,
+)
 from vicinal.llm.expressions import column, digest, text_of, uniform
 from vicinal.llm.frames import attach, convert_column, stored
 
+_POSITIONS_AT_ONCE = 16_384
+# Adam's usual rates of decay.
+_DECAYS = (0.9, 0.999)
+_EMBEDDING_BOOST = 30.0
+# A word's first leaning is shrunk as if it had also occurred in this many average texts.
+_PRIOR_TEXTS = 6
+
 DEFAULT_THRESHOLD = 0.5
 # The default threshold counts for as much as this many labelled rows of a language's rarer label.
 DEFAULT_THRESHOLD_ROWS = 10
@@ -24,6 +46,179 @@ DEFAULT_THRESHOLD_ROWS = 10
 _SCORE_STEPS = 1000
 
 
+@dataclass(frozen=True)
+class NetworkSettings:
+    """The shape of the network and how long it trains."""
+
+    dims: int = 8
+    widths: tuple[int, ...] = (1, 2, 3)
+    filters_per_width: int = 8
+    min_texts_per_word: int = 2
+    steps: int = 800
+    batch_size: int = 32
+    learning_rate: float = 0.02
+    seed: int = 0
+
+
+class Words(NamedTuple):
+    """A number for each word of some texts, and the bounds of those texts."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, texts: np.ndarray) -> "Words":
+        sizes = np.diff(self.bounds)[texts]
+        return Words(self.values[ranges(self.bounds[texts], sizes)], bounds_of(sizes))
+
+
+def word_buckets(texts: pa.Array) -> Words:
+    """The hash bucket of every run of letters, whatever its case."""
+    data, bounds = lowered(texts)
+    hashes, bounds = hash_words(data, bounds, is_letter(data))
+    return Words((hashes >> np.uint64(32)).astype(np.uint32), bounds)
+
+
+@dataclass
+class Network(ArrayModel):
+    """Row ``i + 1`` of ``embeddings`` is that of ``buckets[i]``, and row 0 is zero.
+
+    ``kernels`` is indexed by offset, filter and dimension; a narrower filter ends in zeros.
+    """
+
+    buckets: np.ndarray
+    embeddings: np.ndarray
+    kernels: np.ndarray
+    biases: np.ndarray
+    output: np.ndarray
+    intercept: np.ndarray
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each whole text."""
+        rows, bounds = self.padded(self.look_up(word_buckets(texts)))
+        peaks = np.full((len(self.biases), len(texts)), -np.inf, np.float32)
+        for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
+            end = min(start + _POSITIONS_AT_ONCE, bounds[-1])
+            first = np.searchsorted(bounds, start, "right") - 1
+            inside = slice(first, np.searchsorted(bounds, end))
+            responses = self.convolve(rows[start : end + len(self.kernels) - 1])
+            found = np.maximum.reduceat(responses, np.maximum(bounds[inside] - start, 0), axis=1)
+            peaks[:, inside] = np.maximum(peaks[:, inside], found)
+        return self.decide(peaks)[1]
+
+    def look_up(self, words: Words) -> Words:
+        """Turn buckets into rows of ``embeddings``."""
+        places = pc.index_in(pa.array(words.values), pa.array(self.buckets)).fill_null(-1)
+        return Words(places.to_numpy() + 1, words.bounds)
+
+    def padded(self, words: Words) -> Words:
+        """Put zero rows around the texts, so that no filter spans two and none is empty."""
+        margin, sizes = len(self.kernels), np.diff(words.bounds)
+        bounds = bounds_of(sizes + margin)
+        rows = np.zeros(bounds[-1] + margin - 1, np.intp)
+        rows[ranges(bounds[:-1] + margin, sizes)] = words.values
+        return Words(rows, bounds)
+
+    def convolve(self, rows: np.ndarray) -> np.ndarray:
+        """The response of each filter at each position where the widest one fits."""
+        embedded = self.embeddings.take(rows, axis=0)
+        n_positions = len(rows) - len(self.kernels) + 1
+        windows = np.hstack([embedded[i : i + n_positions] for i in range(len(self.kernels))])
+        return np.hstack(self.kernels) @ windows.T
+
+    def decide(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The activations by filter and text, and the probabilities."""
+        activations = np.maximum(peaks + self.biases[:, None], 0)
+        logits = self.output.astype(np.float64) @ activations + self.intercept
+        return activations, (1 + np.tanh(logits / 2)) / 2
+
+
+def train(
+    words: Words, labels: np.ndarray, weights: np.ndarray, settings: NetworkSettings
+) -> Network:
+    """Minimise the weighted cross-entropy of labels 0 and 1. Without texts, every score is low."""
+    random = np.random.default_rng(settings.seed)
+    network = _initial_network(words, labels, settings, random)
+    if len(labels) == 0:
+        return network
+    words, weights = network.look_up(words), weights / weights.mean()
+    in_use = network.kernels != 0
+    dense = [network.kernels, network.biases, network.output, network.intercept]
+    moments = [np.zeros((2, *values.shape)) for values in dense]
+    for step in range(1, settings.steps + 1):
+        batch = random.choice(len(labels), min(settings.batch_size, len(labels)), replace=False)
+        rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
+        texts = words.take(batch)
+        gradients, rows, by_row = gradients_of(network, texts, labels[batch], weights[batch])
+        _adam_step(dense, gradients, moments, step, rate)
+        network.kernels *= in_use
+        # Plain descent moves a word in proportion to its evidence; Adam would memorise rare ones.
+        np.subtract.at(network.embeddings, rows, _EMBEDDING_BOOST * rate * by_row)
+        network.embeddings[0] = 0
+    return network
+
+
+def gradients_of(
+    network: Network, words: Words, labels: np.ndarray, weights: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The mean loss's gradients for the dense layers, and rows of embeddings with theirs.
+
+    Max pooling passes gradients only to the window in which each filter peaked.
+    """
+    rows, bounds = network.padded(words)
+    responses = network.convolve(rows)
+    texts = zip(bounds, bounds[1:], strict=False)
+    places = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in texts], 1)
+    activations, scores = network.decide(np.take_along_axis(responses, places, axis=1))
+    errors = (scores - labels) * weights / len(labels)
+    by_peak = network.output[:, None] * errors * (activations > 0)
+    peak_rows = rows[places + np.arange(len(network.kernels))[:, None, None]]
+    by_kernel = np.einsum("ft,oftd->ofd", by_peak, network.embeddings[peak_rows])
+    by_row = np.einsum("ft,ofd->oftd", by_peak, network.kernels).astype(np.float32)
+    return [by_kernel, by_peak.sum(axis=1), activations @ errors, errors.sum()], peak_rows, by_row
+
+
+def _adam_step(
+    parameters: Sequence[np.ndarray],
+    gradients: Sequence[np.ndarray],
+    moments: Sequence[np.ndarray],
+    step: int,
+    rate: float,
+) -> None:
+    for values, gradient, moment in zip(parameters, gradients, moments, strict=True):
+        for i, decay in enumerate(_DECAYS):
+            moment[i] = decay * moment[i] + (1 - decay) * gradient ** (i + 1)
+        mean, square = (moment[i] / (1 - decay**step) for i, decay in enumerate(_DECAYS))
+        values -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def _initial_network(
+    words: Words, labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
+) -> Network:
+    """Small random weights, except that dimension 0 starts as each word's leaning to label 1.
+
+    From a wholly random start, pooling would seldom land on one of the few telling words.
+    """
+    text_no = np.repeat(np.arange(len(labels), dtype=np.uint64), np.diff(words.bounds))
+    present = np.sort(words.values.astype(np.uint64) << np.uint64(32) | text_no)
+    present = present[np.diff(present, prepend=present[:1] + np.uint64(1)) != 0]
+    buckets, firsts, n_texts = np.unique(present >> np.uint64(32), True, return_counts=True)
+    n_positive = np.add.reduceat(labels[present.astype(np.uint32)], firsts, dtype=np.int64)
+    base = (n_positive.sum() + 1) / (n_texts.sum() + 2)
+    share = (n_positive + _PRIOR_TEXTS * base) / (n_texts + _PRIOR_TEXTS)
+    leaning = np.log(share / (1 - share)) - np.log(base / (1 - base))
+    common = n_texts >= settings.min_texts_per_word
+
+    embeddings = random.normal(0, 0.02, (common.sum() + 1, settings.dims))
+    embeddings[0], embeddings[1:, 0] = 0, leaning[common]
+    widths = np.repeat(settings.widths, settings.filters_per_width)
+    kernels = random.normal(0, 0.2, (widths.max(), len(widths), settings.dims))
+    kernels[:, :, 0] = random.uniform(0.5, 1, kernels.shape[:2])
+    kernels[np.arange(widths.max())[:, None] >= widths] = 0
+    biases, output = random.uniform(-2, 0, len(widths)), np.full(len(widths), 0.1)
+    weights = (np.float32(values) for values in (embeddings, kernels, biases, output, [-2.0]))
+    return Network(buckets[common].astype(np.uint32), *weights)
+
+
 class ToxicityModel(NamedTuple):
     """A fitted network, and the ``doc_id`` of the rows that it was fitted on."""
 
@@ -160,3 +355,26 @@ def flag_toxicity(
 
 def _language_key() -> Column:
     return digest(text_of("lang")).alias("key")
+
+
+def convolutional_toxicity(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out for evaluation.
+
+    ``predicted`` cuts the score at 0.5, and ``flagged`` at the threshold of the language.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
+    scores = flag_toxicity(docs, fit_toxicity(docs, labels), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+    if output:
+        scores.write.parquet(output)
+    return scores

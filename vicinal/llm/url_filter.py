@@ -9,7 +9,7 @@ tables of n-grams that stay in Spark; only three numbers for the threshold are c
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinal.llm.expressions import column, let, text_of, uniform
@@ -184,3 +184,38 @@ def _labelled_urls(
     )
     ruled = parsed.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     return ruled.withColumn("label", F.coalesce("fit.verdict", "label"))
+
+
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def url_model_filter(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, and the rest by models learned from those."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    verdicts = filter_urls(pages, URL_RULES)
+    if output:
+        verdicts.write.parquet(output)
+    return verdicts
+
+
+# The rule that url_model_filter finds for each page, in DuckDB SQL, for checking results.
+URL_RULE_MATCHES = """
+WITH rules(rule_host, rule_path) AS (
+    VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'),
+           ('com', '/de/')
+), parts AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM parts LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
