@@ -8,17 +8,12 @@ empty throughout.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.llm.bpe.codec import encode_texts
-from vicinal.llm.bpe.lexicon import compile_lexicon
+from vicinal.llm.bpe import compile_lexicon, encode_texts, tokenizer_path
 from vicinal.llm.frames import stored
-from vicinal.llm.jobs import RECIPE, tokenizer_path
-from vicinal.llm.language import drop_rejected_languages, identify_languages
-from vicinal.llm.language_model import LanguageModel
-from vicinal.llm.mixing import mix_sources
+from vicinal.llm.language import LanguageModel, drop_rejected_languages, identify_languages
+from vicinal.llm.mixing import RECIPE, mix_sources
 from vicinal.llm.near_duplicates import drop_near_duplicates
-from vicinal.llm.secret_model import SecretModel, labelled_samples
-from vicinal.llm.secret_scan import redact_secrets
-from vicinal.sources.tables import Tables
+from vicinal.llm.secret_scan import SecretModel, labelled_samples, redact_secrets
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -73,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back."""
-    docs = Tables(spark, sf_dir).raw("documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
