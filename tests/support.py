@@ -8,8 +8,10 @@ from random import Random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from vicinal.functions.vectors import Grid
 from vicinal.plans.sizing import small_table
 
 
@@ -22,6 +24,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def valid_vectors(path: str, key: str, grid: Grid) -> dict[int, tuple[int, ...]]:
+    """A Parquet table's vectors on the grid by their ``key``, checked in plain Python."""
+    table = pq.read_table(path, columns=[key, "vec"]).to_pylist()
+    return {row[key]: tuple(row["vec"]) for row in table if grid.holds(row["vec"] or ())}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows agree, in any order of rows and up to rounding in real numbers."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

@@ -3,13 +3,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import as_vectors, frame, rows
+from tests.support import frame, rows, valid_vectors
 from vicinal import Grid, programs
 from vicinal.cli import main
 from vicinal.jobs import curve_joins, indexes, preparation
 from vicinal.sources.folders import Location
 from vicinal.sources.parts import PartTable
-from vicinal.sources.tables import Tables
+from vicinal.sources.tables import POINT_GRID
 from vicinal.sources.text import read_lines
 
 GRID = Grid(3, 524_287)
@@ -128,13 +128,11 @@ def test_a_writer_retires_only_its_own_superseded_parts(spark, tmp_path):
 
 
 def test_fresh_shifts_are_saved_and_can_be_repeated(spark, data_dir, tmp_path):
-    tables = Tables(spark, data_dir)
-    queries = as_vectors(tables.queries().withColumnRenamed("query_id", "id"))
+    points = valid_vectors(f"{data_dir}/points.parquet", "point_id", POINT_GRID)
+    queries = valid_vectors(f"{data_dir}/query_points.parquet", "query_id", POINT_GRID)
     found = rows(curve_joins.knn_join_fresh_shifts(spark, data_dir, f"{tmp_path}/join"))
     shifts = programs.shifts_used(spark, f"{tmp_path}/join")
-    expected = brute_force.curve_neighbours(
-        queries, as_vectors(tables.points()), 4, shifts, include_equal=False
-    )
+    expected = brute_force.curve_neighbours(queries, points, 4, shifts, include_equal=False)
     assert found == [(*row, ",".join(map(str, sum(shifts[1:], [])))) for row in expected]
 
     bare = frame(spark, {1: (1, 2), 2: (7, 7)}).select(F.col("vec").alias("place"))

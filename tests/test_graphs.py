@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import Groups, dist_sq
-from tests.support import as_vectors, frame, lumpy_vectors, rows
+from tests.support import frame, lumpy_vectors, rows, valid_vectors
 from vicinal import (
     Grid,
     connected_components,
@@ -23,12 +23,12 @@ from vicinal import (
 from vicinal.jobs import graphs
 from vicinal.operators import components, spreading, wide_graph
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
+from vicinal.sources.tables import DESCRIPTOR_GRID, POINT_GRID
 
 
 @pytest.fixture(scope="module")
 def points(spark, data_dir):
-    return as_vectors(Tables(spark, data_dir).points())
+    return valid_vectors(f"{data_dir}/points.parquet", "point_id", POINT_GRID)
 
 
 @pytest.fixture(scope="module")
@@ -145,7 +145,8 @@ def test_labels_travel_far_and_across_blocks(spark, monkeypatch):
 
 
 def test_label_spreading(spark, data_dir, points):
-    labels = dict(Tables(spark, data_dir).points().select("id", "class_no").collect())
+    table = spark.read.parquet(f"{data_dir}/points.parquet").where(POINT_GRID.contains())
+    labels = dict(table.select("point_id", "class_no").collect())
     assert rows(graphs.label_spreading(spark, data_dir)) == spread_by_definition(points, labels, 10)
 
 
@@ -170,7 +171,7 @@ def test_blocks_refine_the_graph_as_the_whole_table_would(spark):
 
 
 def test_refined_descriptor_graph(spark, data_dir):
-    descriptors = as_vectors(Tables(spark, data_dir).descriptors())
+    descriptors = valid_vectors(f"{data_dir}/descriptors.parquet", "descriptor_id", DESCRIPTOR_GRID)
     assert rows(graphs.knn_graph_refine(spark, data_dir)) == refine_by_definition(descriptors, 8, 5)
 
 
@@ -218,7 +219,7 @@ ONE_GREAT_HUB = pytest.mark.xfail(
 )
 def test_the_map_keeps_neighbours_close(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    descriptors = as_vectors(Tables(spark, folder).descriptors())
+    descriptors = valid_vectors(f"{folder}/descriptors.parquet", "descriptor_id", DESCRIPTOR_GRID)
     mapped = {i: (x, y) for i, x, y in rows(graphs.neighbour_layout_2d(spark, folder))}
     assert mapped.keys() == descriptors.keys()
     assert len({(descriptors[i], mapped[i]) for i in mapped}) == len(set(descriptors.values()))

@@ -3,12 +3,13 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import dist_sq
-from tests.support import as_vectors, frame, lumpy_vectors, rows
+from tests.support import as_vectors, frame, lumpy_vectors, rows, valid_vectors
 from vicinal import AxisWeights, LearnedCells, Projection, learn_axis_weights, two_nearest_anchors
+from vicinal.functions.vectors import is_real_vector
 from vicinal.jobs import learning
 from vicinal.operators import centres
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
+from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID
 
 
 def test_many_anchors_go_through_the_join(spark, monkeypatch):
@@ -19,8 +20,8 @@ def test_many_anchors_go_through_the_join(spark, monkeypatch):
 
 
 def test_refined_anchors(spark, data_dir):
-    tables = Tables(spark, data_dir)
-    points, anchors = as_vectors(tables.points()), as_vectors(tables.anchors())
+    points = valid_vectors(f"{data_dir}/points.parquet", "point_id", POINT_GRID)
+    anchors = valid_vectors(f"{data_dir}/anchors.parquet", "anchor_id", POINT_GRID)
 
     def served():
         groups = {a: [] for a in anchors}
@@ -48,7 +49,7 @@ def test_thousands_of_anchors_are_refined_by_joins(spark, monkeypatch):
 
 
 def test_farthest_points(spark, data_dir):
-    points = as_vectors(Tables(spark, data_dir).points())
+    points = valid_vectors(f"{data_dir}/points.parquet", "point_id", POINT_GRID)
     picks = [(1, min(points), None)]
     while len(picks) < 16:
         gaps = {i: min(dist_sq(v, points[pick[1]]) for pick in picks) for i, v in points.items()}
@@ -63,7 +64,7 @@ def test_no_vector_is_picked_twice(spark):
 
 
 def test_the_projection_keeps_the_most_variance(spark, data_dir, tmp_path):
-    descriptors = as_vectors(Tables(spark, data_dir).descriptors())
+    descriptors = valid_vectors(f"{data_dir}/descriptors.parquet", "descriptor_id", DESCRIPTOR_GRID)
     vectors = np.array([descriptors[i] for i in sorted(descriptors)], float)
     output = str(tmp_path / "model")
     projected = learning.learned_projection(spark, data_dir, output)
@@ -88,7 +89,11 @@ def check_cells(vectors, placed, n_cells):
 
 def test_learned_cells_are_saved_one_folder_each(spark, data_dir, tmp_path):
     placed = rows(learning.learned_cells(spark, data_dir, str(tmp_path / "cells")))
-    check_cells(as_vectors(Tables(spark, data_dir).descriptors()), placed, 16)
+    check_cells(
+        valid_vectors(f"{data_dir}/descriptors.parquet", "descriptor_id", DESCRIPTOR_GRID),
+        placed,
+        16,
+    )
     assert len(list(tmp_path.glob("cells/vectors/cell_no=*"))) == 16
     assert len(LearnedCells.load(spark, str(tmp_path / "cells/centres")).centres) == 16
 
@@ -114,7 +119,12 @@ def test_learned_weights_classify_held_out_rows(spark):
 
 
 def test_learned_weights_hold_up_against_standardising(spark, data_dir, tmp_path):
-    table, output = Tables(spark, data_dir).measurements(), str(tmp_path / "weights")
+    table = (
+        spark.read.parquet(f"{data_dir}/measurements.parquet")
+        .where(is_real_vector("vec", MEASUREMENT_AXES))
+        .withColumnRenamed("measurement_id", "id")
+    )
+    output = str(tmp_path / "weights")
     vectors, label = as_vectors(table), dict(table.select("id", "class_no").collect())
     deviations = np.std(list(vectors.values()), axis=0)
     scaled = {i: (vector / deviations).tolist() for i, vector in vectors.items()}

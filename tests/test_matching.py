@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_vectors, frame, lumpy_vectors, rows
+from tests.support import frame, lumpy_vectors, rows, valid_vectors
 from vicinal.functions.vectors import Grid
 from vicinal.jobs import ranges
 from vicinal.operators import matching
 from vicinal.plans.ordering import number_within_groups
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
+from vicinal.sources.tables import POINT_GRID
 
 GRID = Grid(dims=3, max_coord=1000)
 
@@ -57,12 +57,14 @@ def test_groups_are_numbered_across_partitions(spark, many_partitions):
 
 
 def test_the_job_saves_what_a_walk_over_all_pairs_keeps(spark, any_data_dir, tmp_path):
-    tables, output = Tables(spark, any_data_dir), str(tmp_path / "pairs")
-    queries = [tuple(row) for row in tables.queries().select("query_id", "vec", "radius").collect()]
+    output = str(tmp_path / "pairs")
+    points = valid_vectors(f"{any_data_dir}/points.parquet", "point_id", POINT_GRID)
+    asked = spark.read.parquet(f"{any_data_dir}/query_points.parquet").where(POINT_GRID.contains())
+    queries = [tuple(row) for row in asked.select("query_id", "vec", "radius").collect()]
     ranges.match_one_to_one(spark, any_data_dir, output)
     saved = spark.read.parquet(output)
     assert saved.dtypes == [(name, "bigint") for name in ("query_id", "point_id", "dist_sq")]
-    assert rows(saved) == walk_all_pairs(queries, as_vectors(tables.points()))
+    assert rows(saved) == walk_all_pairs(queries, points)
 
 
 def test_a_contest_too_large_for_a_task_takes_more_passes(

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import as_vectors, frame, rows
+from tests.support import frame, rows, valid_vectors
 from vicinal import Grid, blocks_near, knn_exact, programs, search_vectors
 from vicinal.jobs import curve_joins, graphs, learning, outliers, preparation, search
 from vicinal.plans.sizing import small_table
-from vicinal.sources.tables import Tables
+from vicinal.sources.tables import POINT_GRID
 
 LAYOUTS = {
     "points": "point_id long, vec array<long>, class_no int, reading double",
@@ -128,7 +128,9 @@ def test_vectors_without_ids_repeat_and_tie_by_value(spark):
 
 
 def test_surface_normals(spark, data_dir):
-    places = brute_force.locations(as_vectors(Tables(spark, data_dir).points()))
+    places = brute_force.locations(
+        valid_vectors(f"{data_dir}/points.parquet", "point_id", POINT_GRID)
+    )
     ids = sorted(places)
     vectors = np.array([places[i] for i in ids])
     found = rows(outliers.surface_normals(spark, data_dir))

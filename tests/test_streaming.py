@@ -12,7 +12,7 @@ from vicinal import CellPyramid, CurveIndex, Curves, Grid, LiveIndex, as_changes
 from vicinal.operators import live_index
 from vicinal.plans.sizing import small_table
 from vicinal.sources.parts import PartTable
-from vicinal.sources.tables import SCHEMAS, valid_rows
+from vicinal.sources.tables import SCHEMAS
 from vicinal.streaming import batches, points, requests
 from vicinal.streaming.batches import read_feed
 
@@ -161,7 +161,7 @@ def test_a_late_point_updates_its_old_windows(spark, deliver, output):
         return point_id, (x, 0), None, None, None, time, None
 
     def start(feed):
-        valid = valid_rows(feed, "point_id", grid=GRID)
+        valid = feed.where(GRID.contains()).withColumnRenamed("point_id", "id")
         origin = frame(spark, {0: (0, 0)}, "query_id")
         return points.track_sliding_windows(valid, origin, 1, "seen_at", 2, output)
 

@@ -22,7 +22,7 @@ from vicinal.jobs import (
 from vicinal.operators.curve_index import CurveIndex
 from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, Curves, random_shifts
 from vicinal.session import get_session
-from vicinal.sources.tables import POINT_GRID, first_shifts, valid_rows
+from vicinal.sources.tables import POINT_GRID, first_shifts
 
 _JOB_MODULES = (
     search,
@@ -143,7 +143,7 @@ def _join(args: argparse.Namespace) -> None:
 def _build_index(args: argparse.Namespace) -> None:
     """Save a search index of a table."""
     curves = _curves(args)
-    points = valid_rows(_points(args), "id", grid=curves.grid)
+    points = _points(args).where(curves.grid.contains())
     CurveIndex.build(points, curves, args.output)
 
 

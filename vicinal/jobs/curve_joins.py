@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import named_axes
-from vicinal.jobs.output import as_graph, output_folder, with_point_id
+from vicinal.functions.vectors import is_real_vector, named_axes
 from vicinal.jobs.preparation import MEASUREMENT_BITS
 from vicinal.operators import audit, curve_join
 from vicinal.operators.curve_join import WindowSearch
+from vicinal.operators.curves import Curves
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.operators.quantize import Quantizer
+from vicinal.plans.scratch import scratch_path
 from vicinal.programs import join_to_table, shifts_used
-from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, Tables
+from vicinal.sources.tables import (
+    DESCRIPTOR_GRID,
+    MEASUREMENT_AXES,
+    POINT_GRID,
+    SCHEMAS,
+    first_shifts,
+)
 
 K = 4
 ROUNDS = 4
@@ -21,106 +28,167 @@ AUDITED_DESCRIPTORS = 5_000
 
 def knn_join(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save every query's four approximate nearest points, leaving out those equal to it."""
-    tables, output = Tables(spark, sf_dir), output_folder(spark, output)
-    queries, points = tables.raw("query_points"), tables.raw("points")
-    points, shifts = points.withColumnRenamed("point_id", "id"), tables.curves(ROUNDS).shifts
-    return with_point_id(
-        join_to_table(queries, points, K, ROUNDS, output, grid=POINT_GRID, shifts=shifts)
-    )
+    output = output or scratch_path(spark, "output")
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+
+    points, offsets = points.withColumnRenamed("point_id", "id"), first_shifts(shifts, ROUNDS)
+    saved = join_to_table(queries, points, K, ROUNDS, output, grid=POINT_GRID, shifts=offsets)
+    return saved.withColumnRenamed("id", "point_id")
 
 
 def knn_join_fresh_shifts(
     spark: SparkSession, sf_dir: str, output: str | None = None, seed: int | None = None
 ) -> DataFrame:
     """Save the approximate join on newly drawn shifts, and list those with every neighbour."""
-    tables, output = Tables(spark, sf_dir), output_folder(spark, output)
-    queries, points = tables.raw("query_points"), tables.raw("points")
+    output = output or scratch_path(spark, "output")
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+
     points = points.withColumnRenamed("point_id", "id")
     saved = join_to_table(queries, points, K, ROUNDS, output, grid=POINT_GRID, seed=seed)
     drawn = ",".join(str(offset) for shift in shifts_used(spark, output)[1:] for offset in shift)
-    return with_point_id(saved).drop("distance").withColumn("shifts_used", F.lit(drawn))
+    return (
+        saved.withColumnRenamed("id", "point_id")
+        .drop("distance")
+        .withColumn("shifts_used", F.lit(drawn))
+    )
 
 
 def knn_join_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The approximate join with up to eight rounds; each query stops once its answer holds."""
-    tables = Tables(spark, sf_dir)
-    return with_point_id(
-        curve_join.knn_join_until_stable(
-            tables.queries(), tables.points(), K, tables.curves(ALL_ROUNDS), include_equal=False
-        )
-    )
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    curves = Curves(POINT_GRID, first_shifts(shifts, ALL_ROUNDS))
+
+    neighbours = curve_join.knn_join_until_stable(queries, points, K, curves, include_equal=False)
+    return neighbours.withColumnRenamed("id", "point_id")
 
 
 def knn_self_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The points' approximate neighbour graph."""
-    tables = Tables(spark, sf_dir)
-    return as_graph(curve_join.knn_self_join(tables.points(), K, tables.curves(ROUNDS)), "point_id")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    curves = Curves(POINT_GRID, first_shifts(shifts, ROUNDS))
+
+    graph = curve_join.knn_self_join(points, K, curves)
+    return graph.withColumnsRenamed({"query_id": "point_id", "id": "neighbour_id"})
 
 
 def knn_self_join_float(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measurements' approximate graph: a grid picks candidates, the real values rank them."""
-    tables = Tables(spark, sf_dir)
-    quantizer = Quantizer.fit(tables.measurements(), MEASUREMENT_AXES, MEASUREMENT_BITS)
-    gridded = quantizer.transform(tables.measurements())
-    curves = tables.curves(ROUNDS, quantizer.grid)
-    return as_graph(curve_join.knn_self_join(gridded, K, curves, on="grid_vec"), "measurement_id")
+    measurements = (
+        spark.read.schema(SCHEMAS["measurements"])
+        .parquet(f"{sf_dir}/measurements.parquet")
+        .where(is_real_vector("vec", MEASUREMENT_AXES))
+        .withColumnRenamed("measurement_id", "id")
+    )
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+
+    quantizer = Quantizer.fit(measurements, MEASUREMENT_AXES, MEASUREMENT_BITS)
+    curves = Curves(quantizer.grid, first_shifts(shifts, ROUNDS))
+    graph = curve_join.knn_self_join(quantizer.transform(measurements), K, curves, on="grid_vec")
+    return graph.withColumnsRenamed({"query_id": "measurement_id", "id": "neighbour_id"})
 
 
 def knn_self_join_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The descriptors' approximate graph, along curves with keys of 288 bits."""
-    tables = Tables(spark, sf_dir)
-    curves = tables.curves(ROUNDS, DESCRIPTOR_GRID)
-    return as_graph(curve_join.knn_self_join(tables.descriptors(), K, curves), "descriptor_id")
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
+    )
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+
+    curves = Curves(DESCRIPTOR_GRID, first_shifts(shifts, ROUNDS))
+    graph = curve_join.knn_self_join(descriptors, K, curves)
+    return graph.withColumnsRenamed({"query_id": "descriptor_id", "id": "neighbour_id"})
 
 
 def curve_side_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each query lies on the curve, and how many candidates each side of it would give."""
-    tables = Tables(spark, sf_dir)
-    return curve_join.side_counts(tables.queries(), tables.points(), K, POINT_GRID)
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return curve_join.side_counts(queries, points, K, POINT_GRID)
 
 
 def z_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each query's candidates on every curve, ranked outward from the query."""
-    candidates = with_point_id(_candidates(Tables(spark, sf_dir), ROUNDS))
-    return candidates.select("query_id", "round_no", "point_id", "side", "side_rank")
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    curves = Curves(POINT_GRID, first_shifts(shifts, ROUNDS))
+
+    candidates = WindowSearch(curves, K, include_equal=False).candidates(queries, points)
+    return candidates.select(
+        "query_id", "round_no", F.col("id").alias("point_id"), "side", "side_rank"
+    )
 
 
 def candidate_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each query's candidates of all rounds, once each, to be ranked by another measure."""
-    pool = with_point_id(curve_join.pool_candidates(_candidates(Tables(spark, sf_dir), ROUNDS)))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    curves = Curves(POINT_GRID, first_shifts(shifts, ROUNDS))
+
+    candidates = WindowSearch(curves, K, include_equal=False).candidates(queries, points)
+    pool = curve_join.pool_candidates(candidates).withColumnRenamed("id", "point_id")
     return pool.select("query_id", "point_id", "first_round", "n_rounds", *named_axes("vec", 3))
 
 
 def recall_at_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How close the approximate join comes to the true neighbours, query by query."""
-    tables = Tables(spark, sf_dir)
-    found = curve_join.knn_join(
-        tables.queries(), tables.points(), K, tables.curves(ROUNDS), include_equal=False
-    )
-    return audit.recall_at_k(found, _true_neighbours(tables))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    curves = Curves(POINT_GRID, first_shifts(shifts, ROUNDS))
+
+    found = curve_join.knn_join(queries, points, K, curves, include_equal=False)
+    exact = knn_join_exact(queries, points, K, include_equal=False)
+    return audit.recall_at_k(found, exact)
 
 
 def recall_by_rounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How recall and the number of candidates grow from one round to eight."""
-    tables = Tables(spark, sf_dir)
-    counts = range(1, ALL_ROUNDS + 1)
-    return audit.recall_by_rounds(_candidates(tables, ALL_ROUNDS), _true_neighbours(tables), counts)
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    curves = Curves(POINT_GRID, first_shifts(shifts, ALL_ROUNDS))
+
+    candidates = WindowSearch(curves, K, include_equal=False).candidates(queries, points)
+    exact = knn_join_exact(queries, points, K, include_equal=False)
+    return audit.recall_by_rounds(candidates, exact, range(1, ALL_ROUNDS + 1))
 
 
 def wide_recall_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curves' recall among descriptors, estimated by auditing random ones against all."""
-    tables = Tables(spark, sf_dir)
-    descriptors = tables.descriptors()
-    audited, exact = audit.audit_sample(descriptors, descriptors.count(), AUDITED_DESCRIPTORS, K)
-    search = WindowSearch(tables.curves(ALL_ROUNDS, DESCRIPTOR_GRID), K, exclude_self=True)
-    report = audit.recall_by_rounds(search.candidates(audited, descriptors), exact, (1, 2, 4, 8))
-    return report.select("n_rounds", "recall")
-
-
-def _candidates(tables: Tables, n_rounds: int) -> DataFrame:
-    search = WindowSearch(tables.curves(n_rounds), K, include_equal=False)
-    return search.candidates(tables.queries(), tables.points())
-
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
+    )
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
 
-def _true_neighbours(tables: Tables) -> DataFrame:
-    return knn_join_exact(tables.queries(), tables.points(), K, include_equal=False)
+    curves = Curves(DESCRIPTOR_GRID, first_shifts(shifts, ALL_ROUNDS))
+    audited, exact = audit.audit_sample(descriptors, descriptors.count(), AUDITED_DESCRIPTORS, K)
+    candidates = WindowSearch(curves, K, exclude_self=True).candidates(audited, descriptors)
+    return audit.recall_by_rounds(candidates, exact, (1, 2, 4, 8)).select("n_rounds", "recall")

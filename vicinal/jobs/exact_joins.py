@@ -3,57 +3,84 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.jobs.output import as_graph, output_folder, with_point_id
+from vicinal.functions.vectors import is_real_vector
 from vicinal.operators import exact_join
 from vicinal.operators.block_join import knn_self_join_blocks
 from vicinal.operators.centres import two_nearest_anchors
-from vicinal.plans.scratch import checkpoint
+from vicinal.plans.scratch import checkpoint, scratch_path
 from vicinal.plans.skew import lookup
-from vicinal.sources.folders import save_table
-from vicinal.sources.tables import Tables
+from vicinal.sources.folders import Location
+from vicinal.sources.tables import EMBEDDING_AXES, POINT_GRID, SCHEMAS
 
 K = 4
 
 
 def knn_join_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every query's four true nearest points."""
-    tables = Tables(spark, sf_dir)
-    neighbours = exact_join.knn_join_exact(tables.queries(), tables.points(), K)
-    return with_point_id(neighbours).withColumn("distance", F.sqrt("dist_sq"))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    neighbours = exact_join.knn_join_exact(queries, points, K)
+    return neighbours.withColumnRenamed("id", "point_id").withColumn("distance", F.sqrt("dist_sq"))
 
 
 def knn_self_join_exact(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points' true neighbour graph as a table of edges."""
-    output = output_folder(spark, output)
-    graph = exact_join.knn_self_join_exact(Tables(spark, sf_dir).points(), K)
-    return save_table(as_graph(graph, "point_id"), output)
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    graph = exact_join.knn_self_join_exact(points, K)
+    edges = graph.withColumnsRenamed({"query_id": "point_id", "id": "neighbour_id"})
+    edges.write.parquet(output)
+    return spark.read.schema(edges.schema).parquet(output)
 
 
 def knn_self_join_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The embeddings' true neighbour graph; with 64 axes a curve would miss most of it."""
-    return as_graph(knn_self_join_blocks(Tables(spark, sf_dir).embeddings(), K), "vec_id")
+    embeddings = (
+        spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+        .select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
+        .where(is_real_vector("vec", EMBEDDING_AXES))
+    )
+
+    graph = knn_self_join_blocks(embeddings, K)
+    return graph.withColumnsRenamed({"query_id": "vec_id", "id": "neighbour_id"})
 
 
 def knn_join_own_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As many true neighbours as each query asks for."""
-    tables = Tables(spark, sf_dir)
-    return with_point_id(exact_join.knn_join_own_k(tables.queries(), tables.points(), "want_k"))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return exact_join.knn_join_own_k(queries, points, "want_k").withColumnRenamed("id", "point_id")
 
 
 def knn_join_same_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every query's true neighbours among the points of its own source."""
-    tables = Tables(spark, sf_dir)
-    return with_point_id(
-        exact_join.knn_join_exact(tables.queries(), tables.points(), K, same="source_id")
-    )
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    neighbours = exact_join.knn_join_exact(queries, points, K, same="source_id")
+    return neighbours.withColumnRenamed("id", "point_id")
 
 
 def knn_join_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every query's true neighbours among the points that were known when it was asked."""
-    tables, times = Tables(spark, sf_dir), ("asked_at", "seen_at")
-    return with_point_id(
-        exact_join.knn_join_exact(tables.queries(), tables.points(), K, as_of=times)
-    )
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    neighbours = exact_join.knn_join_exact(queries, points, K, as_of=("asked_at", "seen_at"))
+    return neighbours.withColumnRenamed("id", "point_id")
 
 
 def knn_join_target_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,44 +88,66 @@ def knn_join_target_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     On three axes the exact join is the fastest there is here, so the recall is in fact complete.
     """
-    tables = Tables(spark, sf_dir)
-    return with_point_id(exact_join.knn_join_exact(tables.queries(), tables.points(), 10))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return exact_join.knn_join_exact(queries, points, 10).withColumnRenamed("id", "point_id")
 
 
 def knn_join_within_factor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four neighbours per query, none more than 1.5 times as far as the true one of its rank."""
-    tables = Tables(spark, sf_dir)
-    return with_point_id(
-        exact_join.knn_join_exact(tables.queries(), tables.points(), K, factor=1.5)
-    )
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    neighbours = exact_join.knn_join_exact(queries, points, K, factor=1.5)
+    return neighbours.withColumnRenamed("id", "point_id")
 
 
 def nearest_within_radius(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snap each query to its nearest point within its own radius; unmatched queries stay."""
-    tables = Tables(spark, sf_dir)
-    queries, points = tables.queries().where(F.col("radius") >= 0), tables.points()
-    nearest = exact_join.knn_join_exact(queries, points, 1, max_dist_sq=F.pow("radius", 2))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    usable = queries.where(POINT_GRID.contains("vec") & (F.col("radius") >= 0))
+    nearest = exact_join.knn_join_exact(usable, points, 1, max_dist_sq=F.pow("radius", 2))
     attributes = points.select("id", "class_no", "remark")
     matches = lookup(checkpoint(nearest), attributes, "id", "query_id")
-    snapped = tables.raw("query_points").select("query_id").join(matches, "query_id", "left")
-    return snapped.select(
-        "query_id", F.col("id").alias("point_id"), "dist_sq", "class_no", "remark"
+    return (
+        queries.select("query_id")
+        .join(matches, "query_id", "left")
+        .select("query_id", F.col("id").alias("point_id"), "dist_sq", "class_no", "remark")
     )
 
 
 def closest_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 1000 closest pairs of a query and a point, exact matches aside."""
-    tables = Tables(spark, sf_dir)
-    pairs = exact_join.closest_pairs(tables.queries(), tables.points(), 1000)
-    return with_point_id(pairs).select("rank", "query_id", "point_id", "dist_sq")
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    pairs = exact_join.closest_pairs(queries, points, 1000)
+    return pairs.select("rank", "query_id", F.col("id").alias("point_id"), "dist_sq")
 
 
 def nearest_anchor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every point's nearest anchor and the runner-up."""
-    tables = Tables(spark, sf_dir)
-    return with_point_id(two_nearest_anchors(tables.points(), tables.anchors()))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    anchors = spark.read.schema(SCHEMAS["anchors"]).parquet(f"{sf_dir}/anchors.parquet")
+    anchors = anchors.where(POINT_GRID.contains("vec")).withColumnRenamed("anchor_id", "id")
+
+    return two_nearest_anchors(points, anchors).withColumnRenamed("id", "point_id")
 
 
 def nearest_other_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled point's nearest point of a different class, to see where classes meet."""
-    return with_point_id(exact_join.nearest_other_class(Tables(spark, sf_dir).points(), "class_no"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return exact_join.nearest_other_class(points, "class_no").withColumnRenamed("id", "point_id")

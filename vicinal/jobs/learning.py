@@ -3,67 +3,100 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import named_axes
-from vicinal.jobs.output import output_folder, with_point_id
+from vicinal.functions.vectors import is_real_vector, named_axes
 from vicinal.operators import centres, predict
 from vicinal.operators.projection import Projection
 from vicinal.operators.scaling import learn_axis_weights
-from vicinal.sources.folders import save_table
-from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, Tables
+from vicinal.plans.scratch import scratch_path
+from vicinal.sources.folders import Location
+from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, SCHEMAS
 
 
 def knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each query's class by the vote of its five nearest labelled points."""
-    tables = Tables(spark, sf_dir)
-    elected = predict.knn_classify(tables.queries(), tables.points(), 5, "class_no")
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    elected = predict.knn_classify(queries, points, 5, "class_no")
     return elected.withColumnRenamed("predicted", "predicted_class")
 
 
 def knn_regress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reading to expect at each query, from its four nearest points."""
-    tables = Tables(spark, sf_dir)
-    return predict.knn_regress(tables.queries(), tables.points(), 4, "reading")
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return predict.knn_regress(queries, points, 4, "reading")
 
 
 def knn_choose_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Leave-one-out accuracy for several numbers of voters, with the best one marked."""
-    return predict.choose_k(Tables(spark, sf_dir).points(), (1, 3, 5, 9, 15), "class_no")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return predict.choose_k(points, (1, 3, 5, 9, 15), "class_no")
 
 
 def knn_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A value for every gap in the measurements, from the four nearest complete ones."""
-    rows = Tables(spark, sf_dir).raw("measurements").withColumnRenamed("measurement_id", "id")
-    return predict.knn_impute(rows, MEASUREMENT_AXES, 4).withColumnRenamed("id", "measurement_id")
+    rows = spark.read.schema(SCHEMAS["measurements"]).parquet(f"{sf_dir}/measurements.parquet")
+
+    filled = predict.knn_impute(rows.withColumnRenamed("measurement_id", "id"), MEASUREMENT_AXES, 4)
+    return filled.withColumnRenamed("id", "measurement_id")
 
 
 def knn_classify_learned_scale(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn and save axis weights, and classify every measurement by its neighbours under them."""
-    measurements, output = Tables(spark, sf_dir).measurements(), output_folder(spark, output)
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    measurements = (
+        spark.read.schema(SCHEMAS["measurements"])
+        .parquet(f"{sf_dir}/measurements.parquet")
+        .where(is_real_vector("vec", MEASUREMENT_AXES))
+        .withColumnRenamed("measurement_id", "id")
+    )
+
     weights, classified = learn_axis_weights(measurements, MEASUREMENT_AXES, "class_no")
     weights.save(spark, output)
-    return classified.select(
-        F.col("id").alias("measurement_id"), F.col("predicted").alias("predicted_class")
-    )
+    return classified.withColumnsRenamed({"id": "measurement_id", "predicted": "predicted_class"})
 
 
 def refine_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The anchors after ten moves to the centre of the points that they serve."""
-    tables = Tables(spark, sf_dir)
-    moved = centres.refine_anchors(tables.points(), tables.anchors(), passes=10)
-    anchor_id = F.col("id").alias("anchor_id")
-    return moved.select(anchor_id, *named_axes("vec", 3), "n_points", "mean_dist_sq")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    anchors = spark.read.schema(SCHEMAS["anchors"]).parquet(f"{sf_dir}/anchors.parquet")
+    anchors = anchors.where(POINT_GRID.contains("vec")).withColumnRenamed("anchor_id", "id")
+
+    moved = centres.refine_anchors(points, anchors, passes=10).withColumnRenamed("id", "anchor_id")
+    return moved.select("anchor_id", *named_axes("vec", 3), "n_points", "mean_dist_sq")
 
 
 def farthest_point_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sixteen well-spread points that cover the data set."""
-    return with_point_id(centres.farthest_point_centres(Tables(spark, sf_dir).points(), 16))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return centres.farthest_point_centres(points, 16).withColumnRenamed("id", "point_id")
 
 
 def learned_projection(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save a reduction of the descriptors to three axes, where a curve works well."""
-    descriptors, output = Tables(spark, sf_dir).descriptors(), output_folder(spark, output)
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
+    )
+
     projection = Projection.fit(descriptors, DESCRIPTOR_GRID.dims, 3)
     projection.save(spark, output)
     projected = projection.transform(descriptors)
@@ -72,9 +105,18 @@ def learned_projection(spark: SparkSession, sf_dir: str, output: str | None = No
 
 def learned_cells(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Learn 16 cells that follow the descriptors, and save those with one folder per cell."""
-    descriptors, output = Tables(spark, sf_dir).descriptors(), output_folder(spark, output)
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
+    )
+
     cells = centres.LearnedCells.fit(descriptors, 16)
     cells.save(spark, f"{output}/centres")
     placed = cells.transform(descriptors).withColumnRenamed("id", "descriptor_id")
-    saved = save_table(placed, f"{output}/vectors", partition_by="cell_no")
+    placed.write.partitionBy("cell_no").parquet(f"{output}/vectors")
+    saved = spark.read.schema(placed.schema).parquet(f"{output}/vectors")
     return saved.select("descriptor_id", "cell_no", "dist_sq")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import named_axes
-from vicinal.jobs.output import output_folder
-from vicinal.operators import cells, points
+from vicinal.functions.vectors import is_real_vector, named_axes
+from vicinal.operators import cells
+from vicinal.operators import points as point_tables
+from vicinal.operators.changes import as_changes
 from vicinal.operators.curves import with_z_value, z_sort
 from vicinal.operators.quantize import Quantizer
+from vicinal.plans.scratch import scratch_path
 from vicinal.programs import save_blocks, validate_table
-from vicinal.sources.folders import save_table
-from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, Tables
+from vicinal.sources.folders import Location
+from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, SCHEMAS
 
 MEASUREMENT_BITS = 14
 BLOCK_ROWS = 256
@@ -18,68 +20,100 @@ BLOCK_ROWS = 256
 
 def validate_points(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the usable points, quarantine the rest, and list every row's status."""
-    rows = Tables(spark, sf_dir).raw("points")
-    accepted, rejected = validate_table(rows, output_folder(spark, output), grid=POINT_GRID)
+    output = output or scratch_path(spark, "output")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+
+    accepted, rejected = validate_table(points, output, grid=POINT_GRID)
     saved = accepted.withColumn("status", F.lit("ok")).unionByName(rejected)
     return saved.select("point_id", "status", F.array_size("vec").alias("n_axes"))
 
 
 def profile_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data set's size, its bounds per axis and the key width that it needs."""
-    return points.profile_points(Tables(spark, sf_dir).raw("points"), POINT_GRID)
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+
+    return point_tables.profile_points(points, POINT_GRID)
 
 
 def fetch_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored vector and payload of every point that some change names."""
-    tables = Tables(spark, sf_dir)
-    found = points.fetch_rows(tables.points(), tables.changes()).withColumnRenamed("id", "point_id")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    changes = spark.read.schema(SCHEMAS["point_changes"]).parquet(f"{sf_dir}/point_changes.parquet")
+    changes = as_changes(changes.withColumnRenamed("point_id", "id"), POINT_GRID)
+
+    found = point_tables.fetch_rows(points, changes).withColumnRenamed("id", "point_id")
     return found.select("point_id", *named_axes("vec", 3), "source_id", "remark")
 
 
 def line_items_as_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make a table without a key searchable: line items as (quantity, discount, tax) with ids."""
+    items = spark.read.parquet(f"{sf_dir}/lineitem.parquet")
+
     values = [F.col("l_quantity"), 100 * F.col("l_discount"), 100 * F.col("l_tax")]
-    coords = [F.round(value).try_cast("long") for value in values]
-    vectors = Tables(spark, sf_dir).raw("lineitem").select("l_orderkey", F.array(*coords))
-    usable = vectors.toDF("l_orderkey", "vec").where(POINT_GRID.contains())
-    numbered = points.with_row_id(usable, ["l_orderkey", "vec"], "point_id")
+    vec = F.array(*(F.round(value).try_cast("long") for value in values))
+    usable = items.select("l_orderkey", vec.alias("vec")).where(POINT_GRID.contains("vec"))
+    numbered = point_tables.with_row_id(usable, ["l_orderkey", "vec"], "point_id")
     return numbered.select("point_id", "l_orderkey", *named_axes("vec", 3))
 
 
 def z_sort_table(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points in Z-order, and list their keys and positions."""
-    ordered = z_sort(Tables(spark, sf_dir).points().select("id", "vec"), POINT_GRID)
-    saved = save_table(ordered.withColumnRenamed("id", "point_id"), output_folder(spark, output))
-    return saved.select("point_id", "z", "z_pos")
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    ordered = z_sort(points.select("id", "vec"), POINT_GRID).withColumnRenamed("id", "point_id")
+    ordered.write.parquet(output)
+    return spark.read.schema(ordered.schema).parquet(output).select("point_id", "z", "z_pos")
 
 
 def z_keys_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The descriptors' 256-bit Z-order keys in hexadecimal, and their positions on the curve."""
-    ordered = z_sort(Tables(spark, sf_dir).descriptors(), DESCRIPTOR_GRID)
-    return ordered.select(
-        F.col("id").alias("descriptor_id"), F.lower(F.hex("z")).alias("z_hex"), "z_pos"
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
     )
 
+    ordered = z_sort(descriptors, DESCRIPTOR_GRID).withColumnRenamed("id", "descriptor_id")
+    return ordered.select("descriptor_id", F.lower(F.hex("z")).alias("z_hex"), "z_pos")
+
 
 def z_block_layout(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points in Z-ordered blocks of 256, with a directory of their bounding boxes."""
-    rows, output = Tables(spark, sf_dir).raw("points"), output_folder(spark, output)
-    _, directory = save_blocks(rows, BLOCK_ROWS, output, grid=POINT_GRID, id_name="point_id")
+    output = output or scratch_path(spark, "output")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+
+    _, directory = save_blocks(points, BLOCK_ROWS, output, grid=POINT_GRID, id_name="point_id")
     corners = [*named_axes("low", 3, "low"), *named_axes("high", 3, "high")]
     return directory.select("block_no", "n_points", "z_min", "z_max", *corners)
 
 
 def z_range_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut the curve into 32 ranges of equal size, as the shards of an index."""
-    ranges = cells.range_splits(Tables(spark, sf_dir).points(), POINT_GRID, 32)
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    ranges = cells.range_splits(points, POINT_GRID, 32)
     return ranges.withColumnRenamed("first_id", "first_point_id")
 
 
 def quantize_grid(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Put the measurements on an integer grid, and save the mapping for later queries."""
-    measurements = Tables(spark, sf_dir).measurements()
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    measurements = (
+        spark.read.schema(SCHEMAS["measurements"])
+        .parquet(f"{sf_dir}/measurements.parquet")
+        .where(is_real_vector("vec", MEASUREMENT_AXES))
+        .withColumnRenamed("measurement_id", "id")
+    )
+
     quantizer = Quantizer.fit(measurements, MEASUREMENT_AXES, MEASUREMENT_BITS)
-    quantizer.save(spark, output_folder(spark, output))
+    quantizer.save(spark, output)
     keyed = with_z_value(quantizer.transform(measurements), quantizer.grid, "grid_vec")
     coords = named_axes("grid_vec", MEASUREMENT_AXES, "g")
     return keyed.select(F.col("id").alias("measurement_id"), *coords, "z")
@@ -87,11 +121,17 @@ def quantize_grid(spark: SparkSession, sf_dir: str, output: str | None = None) -
 
 def cell_pyramid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and means per cell at five resolutions, from repeated vectors to coarse regions."""
-    summary = cells.cell_pyramid(Tables(spark, sf_dir).points(), POINT_GRID, (0, 4, 8, 12, 16))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    summary = cells.cell_pyramid(points, POINT_GRID, (0, 4, 8, 12, 16))
     first = F.col("first_id").alias("first_point_id")
     return summary.select("cell_bits", "cell_z", "n_points", first, *named_axes("mean", 3, "mean"))
 
 
 def occupied_cells_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many cells hold a point at each resolution, to choose how many key bits to keep."""
-    return cells.occupied_cells(Tables(spark, sf_dir).points(), POINT_GRID)
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    return cells.occupied_cells(points, POINT_GRID)

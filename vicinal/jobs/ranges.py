@@ -6,12 +6,13 @@ A *location* is a distinct vector of the points, named after the smallest id on
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.jobs.output import output_folder, with_point_id
 from vicinal.operators import range_join
 from vicinal.operators.matching import match_closest_first
 from vicinal.operators.points import locations, spread_to_points
-from vicinal.sources.folders import save_table
-from vicinal.sources.tables import POINT_GRID, Tables
+from vicinal.operators.range_join import CellPyramid
+from vicinal.plans.scratch import scratch_path
+from vicinal.sources.folders import Location
+from vicinal.sources.tables import POINT_GRID, SCHEMAS
 
 # Children per cell: counting gains from covering cells early, listing only from few passes.
 FINE_STEPS = 64
@@ -20,29 +21,50 @@ WIDE_STEPS = 4096
 
 def radius_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every location within each query's own radius."""
-    tables = Tables(spark, sf_dir)
-    pairs = range_join.radius_join(tables.queries(), _pyramid(tables, WIDE_STEPS), F.col("radius"))
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    pyramid = CellPyramid(locations(points, POINT_GRID), POINT_GRID, max_children=WIDE_STEPS)
+    pairs = range_join.radius_join(queries, pyramid, F.col("radius"))
     return pairs.withColumnRenamed("id", "location_id")
 
 
 def radius_count_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many points lie within 20,000 of each query, give or take a tenth of that radius."""
-    tables = Tables(spark, sf_dir)
-    pyramid = _pyramid(tables, FINE_STEPS)
-    counts = range_join.radius_counts(tables.queries(), pyramid, 20_000, tolerance=2_000)
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    pyramid = CellPyramid(locations(points, POINT_GRID), POINT_GRID, max_children=FINE_STEPS)
+    counts = range_join.radius_counts(queries, pyramid, 20_000, tolerance=2_000)
     return counts.withColumnRenamed("n_points", "n_estimate")
 
 
 def box_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many points and distinct vectors lie in each box."""
-    tables = Tables(spark, sf_dir)
-    counts = range_join.box_counts(tables.boxes(), _pyramid(tables, FINE_STEPS))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    boxes = (
+        spark.read.schema(SCHEMAS["boxes"])
+        .parquet(f"{sf_dir}/boxes.parquet")
+        .where(POINT_GRID.contains("low_vec") & POINT_GRID.contains("high_vec"))
+        .withColumnRenamed("box_id", "query_id")
+    )
+
+    pyramid = CellPyramid(locations(points, POINT_GRID), POINT_GRID, max_children=FINE_STEPS)
+    counts = range_join.box_counts(boxes, pyramid)
     return counts.withColumnsRenamed({"query_id": "box_id", "first_id": "first_point_id"})
 
 
 def distance_self_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of locations that are at most 10 apart."""
-    places = locations(Tables(spark, sf_dir).points(), POINT_GRID)
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    places = locations(points, POINT_GRID)
     return range_join.pairs_within(places, places, 10, POINT_GRID, one_way=True).select(
         F.least("id", "other_id").alias("location_a"),
         F.greatest("id", "other_id").alias("location_b"),
@@ -53,9 +75,10 @@ def distance_self_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def neighbour_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many other points lie within 20 of each point, and how many right on it."""
-    points = Tables(spark, sf_dir).points()
-    counts = range_join.near_counts(locations(points, POINT_GRID), 20, POINT_GRID)
-    others = counts.select(
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    others = range_join.near_counts(locations(points, POINT_GRID), 20, POINT_GRID).select(
         "z", (F.col("n_within") - 1).alias("n_near"), (F.col("n_points") - 1).alias("n_equal")
     )
     return spread_to_points(points, others, POINT_GRID).withColumnRenamed("id", "point_id")
@@ -66,11 +89,13 @@ def match_one_to_one(spark: SparkSession, sf_dir: str, output: str | None = None
 
     A query that finds no unused point within its radius is saved with nulls.
     """
-    tables, output = Tables(spark, sf_dir), output_folder(spark, output)
-    pairs = match_closest_first(tables.queries(), tables.points(), POINT_GRID)
-    return save_table(with_point_id(pairs), output)
-
-
-def _pyramid(tables: Tables, max_children: int) -> range_join.CellPyramid:
-    places = locations(tables.points(), POINT_GRID)
-    return range_join.CellPyramid(places, POINT_GRID, max_children=max_children)
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    pairs = match_closest_first(queries, points, POINT_GRID).withColumnRenamed("id", "point_id")
+    pairs.write.parquet(output)
+    return spark.read.schema(pairs.schema).parquet(output)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import named_axes
-from vicinal.jobs.output import output_folder, with_point_id
 from vicinal.jobs.preparation import BLOCK_ROWS
 from vicinal.operators.cells import blocks_near
+from vicinal.operators.curves import Curves
 from vicinal.operators.points import to_points, with_distance
 from vicinal.operators.search import knn_exact, knn_search, search_vectors, z_candidates
+from vicinal.plans.scratch import scratch_path
 from vicinal.programs import save_blocks, search_to_text
-from vicinal.sources.tables import POINT_GRID, Tables
+from vicinal.sources.tables import POINT_GRID, SCHEMAS, first_shifts
 from vicinal.sources.text import read_neighbours
 
 QUERY = (1, 5, 3)
@@ -22,25 +23,34 @@ LOWEST_PART_PRICE = 900
 
 def knn_search_to_text(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save one vector's three approximate neighbours as text, and list the saved lines."""
-    tables, output = Tables(spark, sf_dir), output_folder(spark, output)
-    points = tables.raw("points").withColumnRenamed("point_id", "id")
-    search_to_text(points, QUERY, 3, 4, output, grid=POINT_GRID, shifts=tables.curves(4).shifts)
+    output = output or scratch_path(spark, "output")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+
+    points = points.withColumnRenamed("point_id", "id")
+    search_to_text(points, QUERY, 3, 4, output, grid=POINT_GRID, shifts=first_shifts(shifts, 4))
     return read_neighbours(spark, output)
 
 
 def knn_search_random_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One vector's four approximate neighbours, with shifts that the search draws by itself."""
-    points = Tables(spark, sf_dir).points().select("id", "vec")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    points = points.select("id", "vec")
     found = knn_search(points, OTHER_QUERY, k=4, rounds=4, include_equal=False, grid=POINT_GRID)
     return found.select("rank", F.col("id").alias("point_id"), *named_axes("vec", 3), "distance")
 
 
 def knn_search_without_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two vectors' four approximate neighbours in a bare column of vectors."""
-    tables = Tables(spark, sf_dir)
-    vectors, shifts = tables.points().select("vec"), tables.curves(4).shifts
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+
+    vectors = points.where(POINT_GRID.contains("vec")).select("vec")
+    offsets = first_shifts(shifts, 4)
     first, second = (
-        search_vectors(vectors, query, 4, shifts=shifts, include_equal=False, grid=POINT_GRID)
+        search_vectors(vectors, query, 4, shifts=offsets, include_equal=False, grid=POINT_GRID)
         .withColumn("query_no", F.lit(number))
         .select("query_no", "rank", *named_axes("vec", 3), "dist_sq")
         for number, query in enumerate([OTHER_QUERY, BESIDE_THE_DEFAULT], 1)
@@ -50,39 +60,47 @@ def knn_search_without_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def knn_search_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One vector's three true nearest neighbours."""
-    return _listed(knn_exact(Tables(spark, sf_dir).points(), QUERY, 3))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    found = knn_exact(points, QUERY, 3).withColumnRenamed("id", "point_id")
+    return found.select("rank", "point_id", *named_axes("vec", 3), "dist_sq", "distance")
 
 
 def knn_search_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the points in blocks, then find three true neighbours by reading only a few of them."""
-    rows, output = Tables(spark, sf_dir).raw("points"), output_folder(spark, output)
-    points = rows.select(F.col("point_id").alias("id"), "vec")
-    blocks, directory = save_blocks(points, BLOCK_ROWS, output, grid=POINT_GRID)
-    return _listed(knn_exact(blocks_near(blocks, directory, QUERY, 3), QUERY, 3))
+    output = output or scratch_path(spark, "output")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
 
-
-def _listed(found: DataFrame) -> DataFrame:
-    coords = named_axes("vec", 3)
-    return with_point_id(found).select("rank", "point_id", *coords, "dist_sq", "distance")
+    points = points.select(F.col("point_id").alias("id"), "vec")
+    blocks, directory = save_blocks(points, BLOCK_ROWS, output, grid=POINT_GRID)
+    nearby = blocks_near(blocks, directory, QUERY, 3)
+    found = knn_exact(nearby, QUERY, 3).withColumnRenamed("id", "point_id")
+    return found.select("rank", "point_id", *named_axes("vec", 3), "dist_sq", "distance")
 
 
 def knn_search_from_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five parts that come closest to a given size, price and brand number."""
+    parts = spark.read.parquet(f"{sf_dir}/part.parquet")
+
     coords = [
         F.col("p_size").cast("long"),
         F.try_subtract(F.floor("p_retailprice"), F.lit(LOWEST_PART_PRICE)),
         F.regexp_extract("p_brand", r"\ABrand#([0-9]+)\z", 1).try_cast("long"),
     ]
-    parts = to_points(Tables(spark, sf_dir).raw("part"), coords, "p_partkey")
-    parts = parts.select("id", "vec").where(POINT_GRID.contains())
-    found = knn_search(parts, WANTED_PART, k=5, rounds=4, seed=42, grid=POINT_GRID)
+    points = to_points(parts, coords, "p_partkey").select("id", "vec").where(POINT_GRID.contains())
+    found = knn_search(points, WANTED_PART, k=5, rounds=4, seed=42, grid=POINT_GRID)
     return found.select("rank", F.col("id").alias("p_partkey"), "dist_sq")
 
 
 def search_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The candidates behind one search, round by round, to explain why it found what it did."""
-    tables = Tables(spark, sf_dir)
-    candidates = z_candidates(tables.points(), QUERY, 3, tables.curves(4), include_equal=False)
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+
+    curves = Curves(POINT_GRID, first_shifts(shifts, 4))
+    candidates = z_candidates(points, QUERY, 3, curves, include_equal=False)
     return with_distance(candidates, QUERY).select(
         "round_no", "side", "side_rank", F.col("id").alias("point_id"), "dist_sq"
     )
@@ -90,5 +108,6 @@ def search_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distance_to_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's distance to one vector; null where the row's vector is malformed."""
-    measured = with_distance(Tables(spark, sf_dir).raw("points"), QUERY, POINT_GRID)
-    return measured.select("point_id", "dist_sq", "distance")
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+
+    return with_distance(points, QUERY, POINT_GRID).select("point_id", "dist_sq", "distance")

@@ -23,7 +23,7 @@ from vicinal.plans.ordering import sort_globally
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sections import Marks, mark_spacing
 from vicinal.sources.buckets import Buckets
-from vicinal.sources.folders import Location, save_table
+from vicinal.sources.folders import Location
 from vicinal.sources.parts import PartTable
 
 MAX_PENDING_PARTS = 16
@@ -102,7 +102,9 @@ class LiveIndex:
     def _save_snapshot(self, number: int, entries: DataFrame, versions: DataFrame) -> None:
         with self._snapshots.adding(number, whole=True) as (folder, record):
             in_order = sort_globally(entries, ["round_no", "key", "id"])
-            saved = save_table(in_order, (folder / "entries").path, "round_no")
+            path = (folder / "entries").path
+            in_order.write.partitionBy("round_no").parquet(path)
+            saved = folder.spark.read.schema(in_order.schema).parquet(path)
             n_entries = saved.count()
             self._marks(saved, n_entries).write.parquet((folder / "marks").path)
             n_buckets = math.ceil(versions.count() / VERSIONS_PER_BUCKET)

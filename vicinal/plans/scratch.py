@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vicinal.sources.folders import Location, save_table
+from vicinal.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,4 +50,6 @@ def scratch_table(df: DataFrame) -> DataFrame:
     Later scans can skip columns, and the planner learns the true size, whereas a checkpoint
     inherits an estimate that compounds with every pass of a loop.
     """
-    return save_table(df, scratch_path(df.sparkSession, "table"))
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,8 +19,7 @@ from vicinal.operators.curve_join import knn_join
 from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, Curves, Shifts, random_shifts
 from vicinal.operators.search import knn_search, search_vectors
 from vicinal.plans.scratch import checkpoint
-from vicinal.sources.folders import Location, save_table
-from vicinal.sources.tables import valid_rows
+from vicinal.sources.folders import Location
 from vicinal.sources.text import read_vector_files, write_neighbours
 
 # Readers of the folder skip names that start with an underscore.
@@ -101,9 +100,10 @@ def join_to_table(
     curves = _curves(grid, rounds, shifts, seed, shift_range)
     queries, points = queries.where(grid.contains()), points.where(grid.contains())
     neighbours = knn_join(queries, points, k, curves, include_equal=include_equal)
-    saved = save_table(neighbours.select("*", F.sqrt("dist_sq").alias("distance")), output)
+    neighbours = neighbours.withColumn("distance", F.sqrt("dist_sq"))
+    neighbours.write.parquet(output)
     (folder / _SHIFTS).write_json(curves.shifts)
-    return saved
+    return points.sparkSession.read.schema(neighbours.schema).parquet(output)
 
 
 def shifts_used(spark: SparkSession, output: str) -> Shifts:
@@ -126,25 +126,41 @@ def import_vector_files(
     """Save text files' good lines under ``points`` and bad ones under ``quarantine``."""
     Location(spark, output).require_absent()
     points, bad_lines = read_vector_files(spark, folder, grid)
-    return save_table(points, f"{output}/points"), save_table(bad_lines, f"{output}/quarantine")
+    points.write.parquet(f"{output}/points")
+    bad_lines.write.parquet(f"{output}/quarantine")
+    return (
+        spark.read.schema(points.schema).parquet(f"{output}/points"),
+        spark.read.schema(bad_lines.schema).parquet(f"{output}/quarantine"),
+    )
 
 
 def validate_table(rows: DataFrame, output: str, *, grid: Grid) -> tuple[DataFrame, DataFrame]:
     """Save usable rows under ``points`` and the rest, with a ``status``, under ``quarantine``."""
-    Location(rows.sparkSession, output).require_absent()
+    spark = rows.sparkSession
+    Location(spark, output).require_absent()
     accepted = rows.where(grid.contains())
     rejected = rows.where(~grid.contains()).withColumn("status", grid.status())
-    return save_table(accepted, f"{output}/points"), save_table(rejected, f"{output}/quarantine")
+    accepted.write.parquet(f"{output}/points")
+    rejected.write.parquet(f"{output}/quarantine")
+    return (
+        spark.read.schema(accepted.schema).parquet(f"{output}/points"),
+        spark.read.schema(rejected.schema).parquet(f"{output}/quarantine"),
+    )
 
 
 def save_blocks(
     points: DataFrame, block_rows: int, output: str, *, grid: Grid, id_name: str = "id"
 ) -> tuple[DataFrame, DataFrame]:
     """Save Z-ordered blocks under ``points`` and their bounding boxes under ``directory``."""
-    Location(points.sparkSession, output).require_absent()
-    blocks = with_block_no(valid_rows(points, id_name, grid=grid), grid, block_rows)
-    saved = save_table(blocks.withColumnRenamed("id", id_name), f"{output}/points")
-    return saved, save_table(block_directory(saved, grid), f"{output}/directory")
+    spark = points.sparkSession
+    Location(spark, output).require_absent()
+    valid = points.where(grid.contains()).withColumnRenamed(id_name, "id")
+    blocks = with_block_no(valid, grid, block_rows).withColumnRenamed("id", id_name)
+    blocks.write.parquet(f"{output}/points")
+    saved = spark.read.schema(blocks.schema).parquet(f"{output}/points")
+    directory = block_directory(saved, grid)
+    directory.write.parquet(f"{output}/directory")
+    return saved, spark.read.schema(directory.schema).parquet(f"{output}/directory")
 
 
 def _curves(

@@ -1,13 +1,9 @@
-"""The standard Parquet tables of a data folder, in the shapes that the operators expect."""
+"""The standard tables of a data folder, each a ``<name>.parquet``, and their valid vectors."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import Grid, is_real_vector
-from vicinal.operators.changes import as_changes
-from vicinal.operators.curves import Curves
+from vicinal.functions.vectors import Grid
 
 POINT_GRID = Grid(dims=3, max_coord=524_287)
 DESCRIPTOR_GRID = Grid(dims=32, max_coord=255)
@@ -31,56 +27,6 @@ SCHEMAS = {
 }
 
 
-def valid_rows(df: DataFrame, key: str, name: str = "id", grid: Grid = POINT_GRID) -> DataFrame:
-    """The rows whose vector lies on the grid, with their ``key`` column renamed."""
-    return df.where(grid.contains()).withColumnRenamed(key, name)
-
-
-@dataclass(frozen=True)
-class Tables:
-    """A folder with one ``<name>.parquet`` per table. Only :meth:`raw` keeps malformed vectors."""
-
-    spark: SparkSession
-    folder: str
-
-    def raw(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
-
-    def points(self) -> DataFrame:
-        return valid_rows(self.raw("points"), "point_id")
-
-    def queries(self) -> DataFrame:
-        return valid_rows(self.raw("query_points"), "query_id", "query_id")
-
-    def anchors(self, name: str = "id") -> DataFrame:
-        return valid_rows(self.raw("anchors"), "anchor_id", name)
-
-    def descriptors(self) -> DataFrame:
-        return valid_rows(self.raw("descriptors"), "descriptor_id", grid=DESCRIPTOR_GRID)
-
-    def boxes(self) -> DataFrame:
-        corners_valid = POINT_GRID.contains("low_vec") & POINT_GRID.contains("high_vec")
-        return self.raw("boxes").where(corners_valid).withColumnRenamed("box_id", "query_id")
-
-    def measurements(self) -> DataFrame:
-        complete = self.raw("measurements").where(is_real_vector("vec", MEASUREMENT_AXES))
-        return complete.withColumnRenamed("measurement_id", "id")
-
-    def embeddings(self) -> DataFrame:
-        renamed = self.raw("embeddings").select(
-            F.col("vec_id").alias("id"), F.col("embedding").alias("vec")
-        )
-        return renamed.where(is_real_vector("vec", EMBEDDING_AXES))
-
-    def changes(self) -> DataFrame:
-        return as_changes(self.raw("point_changes").withColumnRenamed("point_id", "id"), POINT_GRID)
-
-    def curves(self, n_rounds: int, grid: Grid = POINT_GRID) -> Curves:
-        """The curves for the first rounds of the ``shifts`` table."""
-        return Curves(grid, first_shifts(self.raw("shifts"), n_rounds))
-
-
 def first_shifts(shifts: DataFrame, n_rounds: int) -> list[list[int]]:
     """The ``shift_vec`` of the first rounds, in the order of ``round_no``."""
     rows = shifts.where(F.col("round_no") < n_rounds).orderBy("round_no").take(n_rounds)

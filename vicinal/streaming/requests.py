@@ -14,14 +14,14 @@ from vicinal.operators.cells import cell_key
 from vicinal.operators.curve_index import CurveIndex
 from vicinal.operators.range_join import CellPyramid, far_queries
 from vicinal.sources.parts import PartTable
-from vicinal.sources.tables import valid_rows
 from vicinal.streaming.batches import start_batches, sums_up
 
 _TRAFFIC_KEYS = ["hour_start", "cell_z"]
 
 
 def _first_deliveries(requests: DataFrame, grid: Grid) -> DataFrame:
-    return valid_rows(requests, "request_id", "query_id", grid).dropDuplicates(["query_id"])
+    valid = requests.where(grid.contains()).withColumnRenamed("request_id", "query_id")
+    return valid.dropDuplicates(["query_id"])
 
 
 def answer_requests(
