@@ -18,7 +18,7 @@ from vicinal import (
     nearest_other_class,
 )
 from vicinal.kernels.layouts import BoxLayout, PivotLayout
-from vicinal.operators import block_join, exact_join
+from vicinal.operators import exact_join
 from vicinal.plans import tasks, tiling
 from vicinal.plans.sizing import small_table
 
@@ -135,7 +135,7 @@ def test_a_group_has_no_limit_on_distance(spark):
 
 @pytest.mark.parametrize("n_points", [1, 3, 500])
 def test_blocks_give_the_true_graph(spark, monkeypatch, n_points):
-    monkeypatch.setattr(block_join, "MAX_BLOCK_VALUES", 1500)
+    monkeypatch.setattr(exact_join, "MAX_BLOCK_VALUES", 1500)
     points = {i: [x / 7 - 1e6 for x in v] for i, v in lumpy_vectors(n_points, 3, 20).items()}
     found = knn_self_join_blocks(frame(spark, points, dtype="double"), 3)
     assert plan_of(found).count(") Exchange") == 2

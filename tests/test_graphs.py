@@ -21,7 +21,7 @@ from vicinal import (
     stable_clusters,
 )
 from vicinal.jobs import graphs
-from vicinal.operators import components, spreading, wide_graph
+from vicinal.operators import components, predict, wide_graph
 from vicinal.plans.sizing import small_table
 from vicinal.sources.tables import DESCRIPTOR_GRID, POINT_GRID
 
@@ -132,7 +132,7 @@ def spread_by_definition(vectors, labels, k):
 
 
 def test_labels_travel_far_and_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(spreading, "MAX_BLOCK_POINTS", 100)
+    monkeypatch.setattr(predict, "MAX_BLOCK_POINTS", 100)
     random = Random(1)
     vectors = {i: (i // 2, random.randrange(3)) for i in range(400)}
     vectors |= dict.fromkeys(range(400, 550), (90, 1)) | {i: (900, i) for i in range(550, 570)}

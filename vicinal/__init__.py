@@ -2,7 +2,6 @@
 
 from vicinal.functions.vectors import Grid
 from vicinal.operators.audit import audit_sample, recall_at_k, recall_by_rounds
-from vicinal.operators.block_join import knn_self_join_blocks
 from vicinal.operators.cells import (
     block_directory,
     blocks_near,
@@ -23,9 +22,10 @@ from vicinal.operators.clusters import (
     mutual_components,
     mutual_edges,
     spanning_forest,
+    stable_clusters,
 )
 from vicinal.operators.components import connected_components, minimum_spanning_forest
-from vicinal.operators.curve_index import CurveIndex
+from vicinal.operators.curve_index import CurveIndex, ResumableJoin
 from vicinal.operators.curve_join import (
     WindowSearch,
     knn_join,
@@ -41,14 +41,12 @@ from vicinal.operators.exact_join import (
     knn_join_exact,
     knn_join_few,
     knn_join_own_k,
+    knn_self_join_blocks,
     knn_self_join_exact,
     nearest_other_class,
 )
-from vicinal.operators.hierarchy import stable_clusters
-from vicinal.operators.layout import layout_2d
 from vicinal.operators.live_index import LiveIndex
 from vicinal.operators.matching import match_closest_first
-from vicinal.operators.patches import hot_spots, patch_shapes
 from vicinal.operators.points import (
     fetch_rows,
     locations,
@@ -59,9 +57,7 @@ from vicinal.operators.points import (
     with_distance,
     with_row_id,
 )
-from vicinal.operators.predict import choose_k, knn_classify, knn_impute, knn_regress
-from vicinal.operators.projection import Projection
-from vicinal.operators.quantize import Quantizer, quantize
+from vicinal.operators.predict import choose_k, knn_classify, knn_impute, knn_regress, spread_labels
 from vicinal.operators.range_join import (
     CellPyramid,
     box_counts,
@@ -71,8 +67,6 @@ from vicinal.operators.range_join import (
     radius_counts,
     radius_join,
 )
-from vicinal.operators.resumable import ResumableJoin
-from vicinal.operators.scaling import AxisWeights, learn_axis_weights
 from vicinal.operators.search import (
     knn_exact,
     knn_search,
@@ -80,16 +74,24 @@ from vicinal.operators.search import (
     search_vectors,
     z_candidates,
 )
-from vicinal.operators.spreading import spread_labels
 from vicinal.operators.statistics import (
     coverage,
     distance_outliers,
+    hot_spots,
     kth_distance_quantiles,
     local_outlier_factor,
     novelty_scores,
+    patch_shapes,
     reverse_neighbour_counts,
 )
-from vicinal.operators.wide_graph import high_recall_graph, refined_curve_graph
+from vicinal.operators.transforms import (
+    AxisWeights,
+    Projection,
+    Quantizer,
+    learn_axis_weights,
+    quantize,
+)
+from vicinal.operators.wide_graph import high_recall_graph, layout_2d, refined_curve_graph
 from vicinal.session import get_session
 from vicinal.sources.text import read_vector_files, write_neighbours
 

@@ -9,7 +9,7 @@ from vicinal.operators import audit, curve_join
 from vicinal.operators.curve_join import WindowSearch
 from vicinal.operators.curves import Curves
 from vicinal.operators.exact_join import knn_join_exact
-from vicinal.operators.quantize import Quantizer
+from vicinal.operators.transforms import Quantizer
 from vicinal.plans.scratch import scratch_path
 from vicinal.programs import join_to_table, shifts_used
 from vicinal.sources.tables import (

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import is_real_vector
 from vicinal.operators import exact_join
-from vicinal.operators.block_join import knn_self_join_blocks
 from vicinal.operators.centres import two_nearest_anchors
+from vicinal.operators.exact_join import knn_self_join_blocks
 from vicinal.plans.scratch import checkpoint, scratch_path
 from vicinal.plans.skew import lookup
 from vicinal.sources.folders import Location

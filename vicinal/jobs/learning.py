@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import is_real_vector, named_axes
 from vicinal.operators import centres, predict
-from vicinal.operators.projection import Projection
-from vicinal.operators.scaling import learn_axis_weights
+from vicinal.operators.transforms import Projection, learn_axis_weights
 from vicinal.plans.scratch import scratch_path
 from vicinal.sources.folders import Location
 from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID, SCHEMAS

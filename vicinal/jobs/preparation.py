@@ -8,7 +8,7 @@ from vicinal.operators import cells
 from vicinal.operators import points as point_tables
 from vicinal.operators.changes import as_changes
 from vicinal.operators.curves import with_z_value, z_sort
-from vicinal.operators.quantize import Quantizer
+from vicinal.operators.transforms import Quantizer
 from vicinal.plans.scratch import scratch_path
 from vicinal.programs import save_blocks, validate_table
 from vicinal.sources.folders import Location

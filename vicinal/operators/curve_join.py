@@ -23,9 +23,8 @@ from vicinal.operators.curves import Curves, random_shifts, require_k, side_quot
 from vicinal.operators.points import measure_grid
 from vicinal.plans.ordering import place_among
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sections import Marks, Sections, most_marks, section_count
+from vicinal.plans.sections import Marks, Sections, StoredSections, most_marks, section_count
 from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores
-from vicinal.plans.stored_sections import StoredSections
 
 MAX_LISTED_PROBES = 1_000_000
 

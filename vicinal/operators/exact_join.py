@@ -4,6 +4,10 @@ Spark shuffles points and queries into tiles (see :mod:`vicinal.plans.tiling`),
 its queries' nearest points in its tile, and one aggregation merges a query's few lists. No pairs
 beyond those lists ever leave a task. In many dimensions only clustered data lets a query skip
 tiles; without clusters the arithmetic is quadratic, as it is for any exact method.
+
+:func:`knn_self_join_blocks` meets that case with the least waste: each unordered pair of blocks
+meets once, in one task, where one matrix product serves both directions. Vectors travel in their
+own type, and only each row's best few leave a task.
 """
 
 import math
@@ -18,13 +22,13 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import arithmetic_type, from_double
 from vicinal.kernels.batches import chunks, split_by
-from vicinal.kernels.dense import nearest_dense
+from vicinal.kernels.dense import nearest_both_ways, nearest_dense, nearest_others
 from vicinal.kernels.layouts import BoxLayout, Layout, PivotLayout
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
 from vicinal.operators.curves import require_k
 from vicinal.plans.ordering import top_rows, top_rows_per_group
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sizing import collect_if_small
+from vicinal.plans.sizing import collect_if_small, partition_count, task_count
 from vicinal.plans.tiling import Tiling
 
 MAX_TREE_AXES = 8
@@ -33,6 +37,8 @@ MAX_FEW_QUERIES = 8192
 
 _SCANNED_AT_ONCE = 32_768
 
+MAX_BLOCK_VALUES = 4_000_000
+
 
 def knn_join_exact(
     queries: DataFrame,
@@ -248,3 +254,41 @@ def closest_pairs(queries: DataFrame, points: DataFrame, n_pairs: int) -> DataFr
     leading = checkpoint(queries.join(best.select("query_id"), "query_id", "left_semi"))
     pairs = knn_join_exact(leading, points, n_pairs, include_equal=False, max_dist_sq=limit)
     return top_rows(pairs, order, n_pairs)
+
+
+def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
+    """Each point's ``k`` nearest other points; vectors must be finite and of one length."""
+    require_k(k)
+    n_values = points.agg(F.coalesce(F.sum(F.size("vec")), F.lit(0))).first()[0]
+    n_blocks = max(math.ceil(n_values / MAX_BLOCK_VALUES), math.isqrt(2 * task_count(points)))
+    copies = (
+        points.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
+    )
+
+    def listed(asking: Points, found: Points, matches: Matches) -> pa.Table:
+        ids = {"query_id": asking.ids[matches.query], "id": found.ids[matches.point]}
+        return pa.table(ids | {"dist_sq": matches.dist_sq})
+
+    def compare(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by("id")
+        if pair["low"][0] == pair["high"][0]:
+            block = Points.of(pair)
+            return listed(block, block, nearest_others(block, k))
+        is_low = pair["block"].to_numpy() == pair["low"][0].as_py()
+        if is_low.all() or not is_low.any() or k == 0:
+            return pa.table({})
+        low, high = Points.of(pair.filter(is_low)), Points.of(pair.filter(~is_low))
+        forth, back = nearest_both_ways(low, high, k)
+        return pa.concat_tables([listed(low, high, forth), listed(high, low, back)])
+
+    schema = points.select(
+        F.col("id").alias("query_id"), "id", F.lit(0.0).alias("dist_sq")
+    ).schema.toNullable()
+    pairs = copies.repartition(partition_count(points), "low", "high").groupBy("low", "high")
+    found = pairs.applyInArrow(compare, schema)
+    best = top_rows_per_group(found, ["query_id"], ["dist_sq", "id"], k)
+    dist_sq = from_double("dist_sq", arithmetic_type(points)).alias("dist_sq")
+    return best.select("query_id", "rank", "id", dist_sq)

@@ -1,13 +1,27 @@
-"""Predicting from neighbours: classes, numbers and missing coordinates."""
+"""Predicting from neighbours: classes, numbers and missing coordinates.
+
+Classes can also be spread along the neighbour graph, to points that have no labelled neighbour.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import axes, is_finite
+from vicinal.functions.vectors import Grid, axes, is_finite
+from vicinal.kernels.graphs import spread_classes
+from vicinal.operators.curves import with_z_value
 from vicinal.operators.exact_join import knn_join_exact, knn_self_join_exact
-from vicinal.plans.ordering import top_rows
+from vicinal.plans.ordering import number_rows, top_rows
+from vicinal.plans.scratch import checkpoint, scratch_table
+from vicinal.plans.sizing import partition_count, task_count
+from vicinal.plans.skew import lookup
+
+MAX_BLOCK_POINTS = 200_000
+
+_STATE = "id long, final_class long, step_no long"
 
 
 def votes(
@@ -113,3 +127,70 @@ def knn_impute(rows: DataFrame, dims: int, k: int) -> DataFrame:
         .withColumn("filled_value", total / F.size("donors"))
         .select(F.col("query_id").alias("id"), "axis_no", "filled_value")
     )
+
+
+def spread_labels(points: DataFrame, k: int, label: str, grid: Grid) -> DataFrame:
+    """Each point's ``final_class`` and the ``step_no`` that gave it; nulls if none ever does.
+
+    Labelled points keep their integer class, at step 0. In each later step, a point without a
+    class takes the most frequent one among its ``k`` neighbours, the smallest on ties.
+    """
+    unlabelled = with_z_value(points.where(F.isnull(label)), grid)
+    unlabelled = unlabelled.withColumnRenamed("id", "query_id")
+    edges = checkpoint(
+        knn_join_exact(
+            unlabelled, points, k, exclude_self=True, query_cols=["z"], point_cols=[label]
+        )
+    )
+    first = votes(edges.dropna(subset=label), label, [k])
+    first = checkpoint(
+        first.select(
+            F.col("query_id").alias("id"),
+            F.col("predicted").cast("long").alias("final_class"),
+            F.lit(1).cast("long").alias("step_no"),
+        )
+    )
+    waiting = edges.groupBy("query_id", "z").agg(
+        F.collect_list("id").alias("sources"), F.count(label).alias("n_labelled")
+    )
+    later = _later_steps(checkpoint(waiting.where(F.col("n_labelled") == 0)), first)
+
+    class_type = points.schema[label].dataType
+    return points.join(first.union(later), "id", "left").select(
+        "id",
+        F.coalesce(label, F.col("final_class").cast(class_type)).alias("final_class"),
+        F.when(F.isnull(label), F.col("step_no").cast("int")).otherwise(0).alias("step_no"),
+    )
+
+
+def _later_steps(waiting: DataFrame, first: DataFrame) -> DataFrame:
+    """Run the steps after the first, with far fewer passes than there are steps.
+
+    A block of nearby points runs all of its steps at once from what is known outside it. That
+    repeats until no block learns anything new, so passes count how often a class must cross from
+    block to block, not how many steps it travels.
+    """
+    rows, n_rows = number_rows(waiting, ["z", "query_id"])
+    size = min(n_rows // task_count(waiting) + 1, MAX_BLOCK_POINTS)
+    block = F.floor(F.col("position") / size).alias("block")
+    edges = checkpoint(rows.select(block, "query_id", F.explode("sources").alias("id")))
+    reached = first.limit(0)
+    while n_rows:
+        heard = lookup(edges, first.union(reached), "id", "query_id", "left")
+        blocks = heard.repartition(partition_count(heard), "block").groupBy("block")
+        before, reached = reached, scratch_table(blocks.applyInArrow(_spread_in_block, _STATE))
+        if reached.exceptAll(before).isEmpty():
+            break
+    return reached
+
+
+def _spread_in_block(edges: pa.Table) -> pa.Table:
+    ids, listener = np.unique(edges["query_id"].to_numpy(), return_inverse=True)
+    source_id = edges["id"].to_numpy()
+    source = np.searchsorted(ids, source_id)
+    inside = ids.take(source, mode="clip") == source_id
+    steps, classes = (edges[name].fill_null(0).to_numpy() for name in ("step_no", "final_class"))
+    ballots = np.array([listener, steps + 1, classes])[:, ~inside & (steps > 0)]
+    step, elected = spread_classes(listener[inside], source[inside], len(ids), ballots)
+    state = pa.table({"id": ids.astype(np.int64), "final_class": elected, "step_no": step})
+    return state.filter(step > 0)

@@ -7,8 +7,11 @@ a probe finds all that it needs in its own, and one shuffle does for any number
 The cuts come from *marks*, a sorted selection of the entries. Marks are real entries, so a
 stretch that spans enough of them is sure to hold enough entries. That proves the overlaps wide
 enough, and lets the middle of a long run of equal keys, which no probe can reach, stay behind.
+
+Sections can also be saved. Probes then come to them, and the entries never move again.
 """
 
+import io
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -24,6 +27,8 @@ from vicinal.kernels.batches import sortable
 from vicinal.plans.ordering import Numbered, number_rows
 from vicinal.plans.sizing import sample_share, task_count
 from vicinal.plans.tasks import cogroup_by_task, copies_needed, group_by_task, piece_count
+from vicinal.sources.buckets import Buckets, is_among
+from vicinal.sources.folders import Location
 
 MIN_SECTION_ROWS = 5_000
 MAX_SECTION_BYTES = 128 << 20
@@ -36,6 +41,9 @@ MIN_MARK_SPACING = 256
 _MAX_SCAN_RANGES = 32
 _SMALLEST_THINNED_SHARE = 1 / 16
 
+# Hashing deals sections out unevenly, which several per bucket make up for.
+_SECTIONS_PER_BUCKET = 4
+
 
 def most_marks(dims: int) -> int:
     """How many keys may be collected: those of a few axes take a word, wider ones more."""
@@ -221,3 +229,60 @@ def _own_task(id_column: str, cuts: np.ndarray, copies: np.ndarray) -> Column:
     """The one task that answers a probe: a copy of its section, chosen by its id."""
     own_copy = F.pmod(F.hash(id_column), step_function("key", cuts, copies, "right"))
     return step_function("key", cuts, np.cumsum(copies) - copies, "right") + own_copy
+
+
+@dataclass(frozen=True)
+class StoredSections:
+    """Entries bucketed by ``section``. Sections overlap by the spacing of their marks."""
+
+    buckets: Buckets
+    cuts: np.ndarray
+
+    @classmethod
+    def save(
+        cls, entries: DataFrame, marks: Marks, n_buckets: int, folder: Location
+    ) -> "StoredSections":
+        sections = Sections(marks, marks.spacing, n_buckets * _SECTIONS_PER_BUCKET)
+        buckets = Buckets.save(sections.numbered(entries), "section", n_buckets, folder / "buckets")
+        np.save(cuts := io.BytesIO(), sections.cuts)
+        (folder / "cuts.npy").write_bytes(cuts.getvalue())
+        return cls(buckets, sections.cuts)
+
+    @classmethod
+    def open(cls, folder: Location) -> "StoredSections":
+        cuts = np.load(io.BytesIO((folder / "cuts.npy").read_bytes()))
+        return cls(Buckets.open(folder / "buckets"), cuts)
+
+    def meet(
+        self,
+        probes: DataFrame,
+        reach: int,
+        answer: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """Call ``answer`` with the probes and entries of each section that has probes.
+
+        Only a section with more probes than one task should take is shuffled, into copies.
+        """
+        numbers = np.arange(len(self.cuts) + 1)
+        probes = probes.withColumn("section", step_function("key", self.cuts, numbers, "right"))
+        counted = probes.groupBy("section").count().toArrow().sort_by("section")
+        wanted = counted["section"].to_numpy()
+        copies = copies_needed(counted["count"].to_numpy() * reach, n_cores=1)
+        calm, busy, copies = wanted[copies == 1], wanted[copies > 1], copies[copies > 1]
+        is_busy = is_among("section", busy)
+        in_place = (
+            probes.where(~is_busy)
+            .groupBy("section")
+            .cogroup(self.buckets.with_keys(calm).groupBy("section"))
+            .applyInArrow(answer, schema)
+        )
+        if len(busy) == 0:
+            return in_place
+        first = step_function("section", busy[1:], np.cumsum(copies) - copies, "right")
+        n_copies = step_function("section", busy[1:], copies, "right")
+        own_task = first + F.pmod(F.hash("query_id"), n_copies)
+        every_task = F.explode(F.sequence(first, first + n_copies - 1))
+        dealt = probes.where(is_busy).withColumn("_task", own_task)
+        copied = self.buckets.rows.where(is_busy).withColumn("_task", every_task)
+        return in_place.union(cogroup_by_task(dealt, copied, int(copies.sum()), answer, schema))
