@@ -10,7 +10,7 @@ from tests.llm.support import ODD_ROWS, by_id, documents, prose, runs_python, wi
 from tests.support import assert_same_rows, rows, run_sql
 from vicinal.llm import frames
 from vicinal.llm.expressions import domain_of, host_of
-from vicinal.llm.quality import TEXT_METRICS, fit_priors, host_quality_rules, judge_by_host
+from vicinal.llm.quality import TEXT_METRICS, Rule, fit_priors, host_quality_rules, judge_by_host
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
 
@@ -95,3 +95,13 @@ def test_job_matches_sql(spark, any_data_dir):
     expected = run_sql(TEXT_METRICS, any_data_dir)
     found = host_quality_rules(spark, any_data_dir)
     assert_same_rows(found.select(expected.column_names).toArrow(), expected)
+
+
+def test_a_rule_of_ones_own_rejects_a_host_but_no_single_document(spark):
+    texts = [("a.org", "#sale")] * 9 + [("a.org", "fine"), ("b.org", "#sale")]
+    texts += [("b.org", "fine")] * 9
+    numbered = [(number, *row) for number, row in enumerate(texts)]
+    docs = small_table(spark, numbered, "doc_id long, source string, text string")
+    judged = judge_by_host(docs, [Rule("tagged", F.col("n_symbols") > 0, max_host_rate=0.5)])
+    verdicts = {(row.host, row.base_failed, row.kept) for row in judged.collect()}
+    assert verdicts == {("a.org", False, False), ("b.org", False, True)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
 from tests.support import rows
-from vicinal.llm import convolution
+from vicinal.llm import toxicity
 from vicinal.llm.toxicity import (
     NetworkSettings,
     calibrate_thresholds,
@@ -74,7 +74,7 @@ def test_gradients_match_finite_differences():
 def test_a_score_ignores_batches_and_chunks(model, monkeypatch):
     texts = ["", *TEXTS[:9], "", "grobnik"]
     alone = [model.network.score(pa.array([text]))[0] for text in texts]
-    monkeypatch.setattr(convolution, "_POSITIONS_AT_ONCE", 7)
+    monkeypatch.setattr(toxicity, "_POSITIONS_AT_ONCE", 7)
     assert model.network.score(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
 
 
