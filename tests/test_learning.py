@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import dist_sq
@@ -8,6 +9,7 @@ from vicinal import AxisWeights, LearnedCells, Projection, learn_axis_weights, t
 from vicinal.functions.vectors import is_real_vector
 from vicinal.jobs import learning
 from vicinal.operators import centres
+from vicinal.operators.centres import LearnedCells
 from vicinal.plans.sizing import small_table
 from vicinal.sources.tables import DESCRIPTOR_GRID, MEASUREMENT_AXES, POINT_GRID
 
@@ -137,3 +139,9 @@ def test_learned_weights_hold_up_against_standardising(spark, data_dir, tmp_path
     assert sum(found[i] == label[i] for i in label) >= sum(plain[i] == label[i] for i in label)
     assert np.mean([found[i] == plain[i] for i in label if label[i] is None]) >= 0.6
     assert len(AxisWeights.load(spark, output).weights) == 4
+
+
+def test_the_same_table_gives_the_same_cells(spark):
+    coords = [F.pmod(F.xxhash64("id", F.lit(axis)), F.lit(1000)) for axis in range(3)]
+    points = spark.range(5000).withColumn("vec", F.array(*coords))
+    assert LearnedCells.fit(points, 8) == LearnedCells.fit(points, 8)

@@ -182,7 +182,7 @@ def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:
     if not 0 < n_centres <= MAX_PICKS:
         raise ValueError(f"n_centres must be between 1 and {MAX_PICKS}")
     points = points.select("id", "vec")
-    sample = points.sample(sample_share(_FIRST_POOL_ROWS, points.count()), seed=0)
+    sample = points.sample(fraction=sample_share(_FIRST_POOL_ROWS, points.count()), seed=0)
     pool, picks, gaps = dict(points.orderBy("id").limit(1).union(sample).collect()), [], []
     while pool:
         ids = sorted(pool)
@@ -243,7 +243,8 @@ class LearnedCells(Model):
         if n_points == 0:
             return cls([], [])
         share = sample_share(min(n_cells * _SAMPLE_ROWS_PER_CELL, _MAX_SAMPLE_ROWS), n_points)
-        sample = matrix(points.select("vec").sample(share, seed=0).toArrow()["vec"])
+        # PySpark ignores a named seed unless the fraction is named too.
+        sample = matrix(points.select("vec").sample(fraction=share, seed=0).toArrow()["vec"])
         centres, seeds = rough_centres(sample, n_cells, _SAMPLE_PASSES), None
         for _ in range(MAX_PASSES):
             totals = _totals_by_centre(points, centres, seeds)

@@ -129,7 +129,7 @@ class WindowSearch:
             entries = entries.where(sections.near(keys["key"]))
         else:
             share = self._probe_share(n_sections, n_probes)
-            keys = probes.select("key").sample(share, seed=0).toArrow()
+            keys = probes.select("key").sample(fraction=share, seed=0).toArrow()
         meet = partial(sections.meet, probes, entries, keys["key"], n_probes * self.reach)
         return self._match(probes, entries, meet)
 

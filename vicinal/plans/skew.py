@@ -28,7 +28,7 @@ def lookup(
     fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)
     hot_keys = (
         rows.select(key)
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .groupBy(key)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
         .where(F.col("_salts") > 1)
