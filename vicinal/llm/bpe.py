@@ -36,7 +36,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from vicinal.kernels.batches import ranges
 from vicinal.llm.buffers import bounds_of, pack, slices, unpack
 from vicinal.llm.expressions import column, text_of
-from vicinal.llm.frames import Conversion, convert_column, limit_arrow_batches, stored
+from vicinal.llm.frames import Conversion, convert_column, stored
 from vicinal.plans.scratch import scratch_path
 from vicinal.sources.folders import Location
 
@@ -417,7 +417,6 @@ def word_counts(
         if pending:
             yield added_up(pending)
 
-    limit_arrow_batches(docs.sparkSession)
     counted = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "word binary, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -539,6 +538,4 @@ def lexicon_bpe_round_trip(
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    if output:
-        digests.write.parquet(output)
-    return digests
+    return stored(digests, output)

@@ -357,9 +357,7 @@ def quantised_embedding_links(
     """Count every embedding's near duplicates, and mark the one that stays of each group."""
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     links = link_embeddings(vectors, CodeSettings(threshold=0.95))
-    if output:
-        links.write.parquet(output)
-    return links
+    return stored(links, output)
 
 
 # The result of quantised_embedding_links by brute force, in DuckDB SQL, for checking results.

@@ -1,6 +1,9 @@
 """Plan shapes that several corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,40 +14,78 @@ from vicinal.llm.buffers import SLICE_BYTES, slices
 from vicinal.llm.expressions import column, digest, text_of
 from vicinal.plans.scratch import scratch_path
 from vicinal.plans.skew import lookup
+from vicinal.sources.folders import Location
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 Conversion = Callable[[pa.Array], list[pa.Array]]
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """From now on, let the session hand Python small batches; this changes no result.
+@contextmanager
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Settings for the actions inside the block, which change no result and are then undone.
 
-    A batch is held several times over outside the heap, and Spark's default suits narrow rows.
+    Python gets small batches, since each is held several times over outside the heap and Spark's
+    default suits narrow rows. Shuffles are released as soon as their action ends; they would
+    otherwise pile up on the executors until some later garbage collection.
     """
-    spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class ScratchTables:
+    """Notes the scratch tables that :func:`stored` makes inside a ``with`` block."""
+
+    def __enter__(self) -> Self:
+        self.folders: list[Location] = []
+        self._token = _noted_by.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _noted_by.reset(self._token)
+
+    def remove(self) -> None:
+        """Delete those tables, which nothing may read any more."""
+        while self.folders:
+            file_system, path = self.folders.pop().resolve()
+            file_system.delete(path, True)
 
 
-def stored(df: DataFrame) -> DataFrame:
+_noted_by: ContextVar[ScratchTables | None] = ContextVar("scratch_tables", default=None)
+
+
+def stored(df: DataFrame, output: str | None = None) -> DataFrame:
     """Compute the rows once into shared storage, where no lost executor takes them along.
 
-    Nothing reads the shuffles behind a written table again, so Spark is asked to release them at
-    once. They would otherwise pile up on the executors until some later garbage collection.
+    They go into ``output``, a new folder, or else into scratch space, and are read back from there.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, "corpus")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    spark, path = df.sparkSession, output or scratch_path(df.sparkSession, "corpus")
+    if not output and (tables := _noted_by.get()):
+        tables.folders.append(Location(spark, path))
+    with lean_execution(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct, evaluated once per row, in place of columns of their names."""
+    replaced = df.select(struct).schema[0].dataType.names
+    return df.select(*map(column, df.drop(*replaced).columns), F.inline(F.array(struct)))
+
+
+def fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
+    """Whether the counted rows of a stored table, of ``row_bytes`` each, may be broadcast."""
     return table.count() * row_bytes <= MAX_BROADCAST_BYTES
 
 
@@ -56,7 +97,7 @@ def attach(
     The table is broadcast if its counted rows, of at most ``row_bytes`` each, fit into
     ``MAX_BROADCAST_BYTES``. Otherwise hot keys are salted by the hash of ``spread_by``.
     """
-    if _fits_broadcast(table, row_bytes):
+    if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), key, "left")
     return lookup(rows, table, key, spread_by, "left")
 
@@ -69,7 +110,6 @@ def convert_column(
     Each task calls ``start`` once and applies the result to slices of bounded size. The other
     columns pass through under any names, except those that an added column takes.
     """
-    limit_arrow_batches(df.sparkSession)
     new = StructType.fromDDL(added)
     others = df.drop(name, *new.names).schema
     schema = StructType([*others, *new])
@@ -93,7 +133,7 @@ def match_documents(
     into ``MAX_BROADCAST_BYTES`` goes to the documents; only a longer one has them shuffled.
     """
     listed = listed.select("doc_id", "text_key")
-    if _fits_broadcast(listed, row_bytes=64):
+    if fits_broadcast(listed, row_bytes=64):
         listed = F.broadcast(listed)
     keyed = docs.select(
         F.struct("*").alias("row"),

@@ -32,7 +32,7 @@ from vicinal.llm.expressions import (
     text_of,
     uniform,
 )
-from vicinal.llm.frames import attach, convert_column, match_documents, stored
+from vicinal.llm.frames import attach, convert_column, lean_execution, match_documents, stored
 
 # The standard code for an undetermined language; here also for any that the model lacks.
 UNDETERMINED = "und"
@@ -151,7 +151,8 @@ def _count_trigrams(sample: DataFrame, n_languages: int) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
-    cells = sample.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    with lean_execution(sample.sparkSession):
+        cells = sample.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((n_languages, _N_BUCKETS))
     counts.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
     counts[:, 0] = 0
@@ -331,6 +332,4 @@ def fused_language_id(spark: SparkSession, sf_dir: str, output: str | None = Non
         pages, model, id_col="page_id", text_col="html", address_col="url", markup=True
     ).withColumnRenamed("doc_id", "page_id")
     verdicts = by_document.unionByName(by_page, allowMissingColumns=True).drop("text_key")
-    if output:
-        verdicts.write.parquet(output)
-    return verdicts
+    return stored(verdicts, output)

@@ -225,6 +225,4 @@ def hierarchical_mix(spark: SparkSession, sf_dir: str, output: str | None = None
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     domain = RECIPE.levels[0].node().alias("domain")
     mixed = mix_sources(docs, RECIPE).select("doc_id", domain, "lang", "source", "epoch", "place")
-    if output:
-        mixed.write.parquet(output)
-    return mixed
+    return stored(mixed, output)

@@ -21,7 +21,7 @@ from vicinal.kernels.batches import ranges
 from vicinal.kernels.bits import scramble
 from vicinal.llm.buffers import bounds_of, hash_words, is_visible, lowered, pack, unpack
 from vicinal.llm.expressions import column, digest, text_of
-from vicinal.llm.frames import limit_arrow_batches, match_documents, stored
+from vicinal.llm.frames import match_documents, stored
 from vicinal.llm.tiles import TILE, chained_tiles, covering_tiles, smallest_linked
 from vicinal.operators.components import connected_components
 from vicinal.plans.sizing import partition_count
@@ -83,7 +83,6 @@ def near_duplicate_classes(
     ``text_key``. Other columns are ignored whatever their names, and an empty table gives an empty
     result.
     """
-    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     documents = stored(
         texts.groupBy("doc_id", digest(F.col("text")).alias("text_key")).agg(
@@ -416,6 +415,4 @@ def weighted_minhash_classes(
     """Give every document its class of exact and near copies, and mark the one that stays."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     classes = near_duplicate_classes(docs).select("doc_id", "class_id", "class_size", "kept")
-    if output:
-        classes.write.parquet(output)
-    return classes
+    return stored(classes, output)

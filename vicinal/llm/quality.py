@@ -212,9 +212,7 @@ def host_quality_rules(spark: SparkSession, sf_dir: str, output: str | None = No
     """Measure every document and judge it together with the others of its source."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     judged = judge_by_host(docs, default_rules(), address_col="source")
-    if output:
-        judged.write.parquet(output)
-    return judged
+    return stored(judged, output)
 
 
 # The counts and base rules of host_quality_rules, in DuckDB SQL, for checking results.

@@ -375,6 +375,4 @@ def convolutional_toxicity(
         "threshold",
         "flagged",
     )
-    if output:
-        scores.write.parquet(output)
-    return scores
+    return stored(scores, output)

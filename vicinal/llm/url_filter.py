@@ -199,9 +199,7 @@ def url_model_filter(spark: SparkSession, sf_dir: str, output: str | None = None
     """Allow or block every page by ``URL_RULES``, and the rest by models learned from those."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     verdicts = filter_urls(pages, URL_RULES)
-    if output:
-        verdicts.write.parquet(output)
-    return verdicts
+    return stored(verdicts, output)
 
 
 # The rule that url_model_filter finds for each page, in DuckDB SQL, for checking results.
