@@ -4,12 +4,15 @@ Nothing else in the library depends on this package. Operators that judge docume
 narrow row for each, and those that change documents pass the other columns through.
 
 An operator's module ends with a job that takes ``(spark, sf_dir)`` and applies it to a folder of
-Parquet tables. Given ``output``, a new folder, the job also writes its result there.
+Parquet tables. It saves its result in ``output``, a new folder, or else in scratch space, and
+returns the saved table.
 """
 
 from vicinal.llm.bpe import Lexicon, compile_lexicon, decode_ids, encode_texts
 from vicinal.llm.chat import PartVisitor, format_chats, read_turns, text_under_loss
+from vicinal.llm.clustering import ClusterSettings, cluster_embeddings
 from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
+from vicinal.llm.infill import InfillSettings, fill_in_middle, restore_texts
 from vicinal.llm.language import LanguageModel, drop_rejected_languages, identify_languages
 from vicinal.llm.mixing import Level, Recipe, mix_sources
 from vicinal.llm.near_duplicates import (
@@ -17,6 +20,7 @@ from vicinal.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_classes,
 )
+from vicinal.llm.personal_data import DisclosurePolicy, find_personal_data, sanitise_texts
 from vicinal.llm.quality import Rule, default_rules, judge_by_host
 from vicinal.llm.secret_scan import SecretModel, find_secrets, labelled_samples, redact_secrets
 from vicinal.llm.toxicity import (
@@ -29,7 +33,10 @@ from vicinal.llm.toxicity import (
 from vicinal.llm.url_filter import UrlRule, filter_urls
 
 __all__ = [
+    "ClusterSettings",
     "CodeSettings",
+    "DisclosurePolicy",
+    "InfillSettings",
     "LanguageModel",
     "Level",
     "Lexicon",
@@ -42,13 +49,16 @@ __all__ = [
     "SecretModel",
     "UrlRule",
     "audit_recall",
+    "cluster_embeddings",
     "compile_lexicon",
     "decode_ids",
     "default_rules",
     "drop_near_duplicates",
     "drop_rejected_languages",
     "encode_texts",
+    "fill_in_middle",
     "filter_urls",
+    "find_personal_data",
     "find_secrets",
     "fit_toxicity",
     "flag_toxicity",
@@ -61,6 +71,8 @@ __all__ = [
     "near_duplicate_classes",
     "read_turns",
     "redact_secrets",
+    "restore_texts",
+    "sanitise_texts",
     "score_toxicity",
     "text_under_loss",
 ]

@@ -4,10 +4,13 @@ import argparse
 from collections.abc import Sequence
 
 from vicinal.llm.bpe import lexicon_bpe_round_trip
+from vicinal.llm.clustering import approximation_file_clusters
 from vicinal.llm.embedding_duplicates import quantised_embedding_links
+from vicinal.llm.infill import piece_table_infill
 from vicinal.llm.language import fused_language_id
 from vicinal.llm.mixing import hierarchical_mix
 from vicinal.llm.near_duplicates import weighted_minhash_classes
+from vicinal.llm.personal_data import disclosure_scan
 from vicinal.llm.quality import host_quality_rules
 from vicinal.llm.secret_scan import markov_secret_scan
 from vicinal.llm.toxicity import convolutional_toxicity
@@ -25,12 +28,15 @@ JOBS = (
     url_model_filter,
     quantised_embedding_links,
     lexicon_bpe_round_trip,
+    piece_table_infill,
+    disclosure_scan,
+    approximation_file_clusters,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     by_name = {job.__name__: job for job in JOBS}
-    summaries = (f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in by_name.items())
+    summaries = (f"{name:29}{job.__doc__.splitlines()[0]}" for name, job in by_name.items())
     parser = argparse.ArgumentParser(
         "python -m vicinal.llm",
         description="Run a corpus job on a folder of Parquet tables.",
