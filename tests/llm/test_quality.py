@@ -105,3 +105,20 @@ def test_a_rule_of_ones_own_rejects_a_host_but_no_single_document(spark):
     judged = judge_by_host(docs, [Rule("tagged", F.col("n_symbols") > 0, max_host_rate=0.5)])
     verdicts = {(row.host, row.base_failed, row.kept) for row in judged.collect()}
     assert verdicts == {("a.org", False, False), ("b.org", False, True)}
+
+
+def test_job_rejects_the_sound_documents_of_a_bad_host(spark, tmp_path):
+    listed = [(i, prose(60, i), "en", f"site{i % 8}.org") for i in range(400)]
+    listed += [(1000 + i, "buy now" if i else prose(60, -1), "en", "spam.org") for i in range(80)]
+    documents(spark, listed).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(host_quality_rules(spark, str(tmp_path)))
+    assert (found[1000].base_failed, found[1000].kept) == (False, False)
+    assert all(found[i].kept for i in range(400))
+
+
+def test_names_under_a_public_suffix_are_separate_hosts(spark):
+    names = ["x.ann.github.io", "bob.github.io", "a.b.ne.jp", "a.b.example.com"]
+    docs = documents(spark, [(i, "", "en", name) for i, name in enumerate(names)])
+    found = by_id(judge_by_host(docs, public_suffixes=["github.io", "ne.jp"]))
+    hosts = ["ann.github.io", "bob.github.io", "b.ne.jp", "example.com"]
+    assert [found[i].host for i in range(len(names))] == hosts

@@ -1,6 +1,6 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +28,16 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def uniform(*values: Column) -> Column:
+def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on the values alone, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
+def draw_limit(draw: Column, n_wanted: int) -> Column:
+    """An aggregate: up to which value about ``n_wanted`` different draws lie, and at least one."""
+    return F.greatest(F.try_divide(F.lit(n_wanted), F.approx_count_distinct(draw)), F.min(draw))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, also where ``body`` uses it inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -68,14 +73,21 @@ def host_of(address: Column) -> Column:
     return F.rtrim(F.regexp_extract(F.lower(F.trim(address)), pattern, 1), F.lit("."))
 
 
-def domain_of(host: Column) -> Column:
+def domain_of(host: Column, public_suffixes: Collection[str] = ()) -> Column:
     """The registered name of a host: its last two labels, or three under the likes of co.uk.
 
-    A numeric address stays whole.
+    Under the longest fitting one of the ``public_suffixes``, such as ``github.io``, it is that
+    suffix and one more label. A numeric address stays whole.
     """
+
+    def last(n_labels: int) -> Column:
+        return F.substring_index(host, ".", -n_labels)
+
     under_registry = host.rlike(rf"\.(?:{_REGISTRY_LABELS})\.[a-z]{{2}}$")
-    last = [F.substring_index(host, ".", -n_labels) for n_labels in (3, 2)]
-    return F.when(host.rlike(r"^[0-9.]+$"), host).when(under_registry, last[0]).otherwise(last[1])
+    domain = F.when(under_registry, last(3)).otherwise(last(2))
+    for n_labels in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
+        domain = F.when(last(n_labels).isin(*public_suffixes), last(n_labels + 1)).otherwise(domain)
+    return F.when(host.rlike(r"^[0-9.]+$"), host).otherwise(domain)
 
 
 def suffix_of(host: Column) -> Column:

@@ -170,13 +170,15 @@ def judge_by_host(
     text_col: str = "text",
     address_col: str = "source",
     pool_subdomains: bool = True,
+    public_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Measure every document, and keep it unless it fails a base rule or its host is rejected.
 
     ``address_col`` holds URLs, host names or plain names of sources. With ``pool_subdomains``
-    the host is the registered domain. Each input row gives one row of ``doc_id``, ``host``, the
-    :func:`text_metrics`, ``base_failed``, ``kept``, ``host_docs``, ``host_rates`` and
-    ``host_broken_rules``. Without ``rules``, the :func:`default_rules` apply.
+    the host is the registered domain, and names under ``public_suffixes`` such as ``github.io``
+    stay apart. Each input row gives one row of ``doc_id``, ``host``, the :func:`text_metrics`,
+    ``base_failed``, ``kept``, ``host_docs``, ``host_rates`` and ``host_broken_rules``. Without
+    ``rules``, the :func:`default_rules` apply.
 
     A null text is empty and so too short; texts of any length are measured whole. A row without
     an address belongs to no host, has null host columns and answers to the base rules alone.
@@ -187,7 +189,9 @@ def judge_by_host(
     if not rules:
         raise ValueError("At least one rule is needed")
     host = host_of(text_of(address_col))
-    host = F.nullif(let(host, domain_of) if pool_subdomains else host, F.lit(""))
+    if pool_subdomains:
+        host = let(host, lambda name: domain_of(name, public_suffixes))
+    host = F.nullif(host, F.lit(""))
     measured = stored(
         docs.select(
             column(id_col).alias("doc_id"),
