@@ -1,3 +1,7 @@
+from itertools import pairwise
+from random import Random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,12 +100,63 @@ def test_odd_rows(spark, model):
 
 def test_without_rows_or_labels(spark):
     docs = documents(spark, [(1, prose(20, 1), None)])
-    blank = LanguageModel.fit(docs)
+    with pytest.raises(ValueError, match="No text has a language"):
+        LanguageModel.fit(docs)
+    blank = LanguageModel.fit(documents(spark, [(1, None, None), (2, "12 !", "en")]))
     assert blank.languages == LanguageModel.fit(docs.limit(0)).languages == ("und",)
     assert identify_languages(docs, blank).first()[1:4] == ("und", 0.0, False)
     assert identify_languages(docs.limit(0), blank).collect() == []
 
 
+def test_millions_of_empty_or_repeated_rows_change_no_language(spark):
+    listed = [(i, prose(20, i, lang), lang) for lang in ("de", "en") for i in range(50)]
+    docs = documents(spark, listed).select("text", "lang")
+    filler = F.get(F.lit(["", listed[0][1]]), (F.col("id") % 3).cast("int"))
+    filler = F.coalesce(filler, F.col("id").cast("string"))
+    flood = spark.range(3_000_000).select(filler, F.lit("de"))
+    plain, flooded = LanguageModel.fit(docs), LanguageModel.fit(docs.union(flood))
+    assert flooded.languages == ("und", "de", "en")
+    assert (flooded.log_ratios == plain.log_ratios).all()
+
+
+def scaled(weights):
+    return weights / weights.sum()
+
+
+def brute_text_shares(model, text):
+    data = b"\0\0" + text.encode().replace(b" ", b"\0") + b"\0\0"
+    codes = (int.from_bytes(data[i : i + 3]) for i in range(len(data) - 2))
+    buckets = [code * 0x9E3779B1 % 2**32 >> 16 for code in codes]
+    return scaled(np.exp(model.log_ratios[:, buckets].sum(axis=1, dtype=float) / 3))
+
+
+def test_posteriors_match_brute_force(spark, model):
+    random = Random(0)
+    hosts = ["a.haus.de", "b.haus.de", "hof.de", "maison.fr", "x.shop.com", "y.shop.com"]
+    texts = [prose(1, i, random.choice([*SYLLABLES])) for i in range(60)]
+    seen = [(random.choice([None, "de", "en", "xx"]), random.choice(hosts)) for _ in texts]
+    shares = np.array([brute_text_shares(model, text) for text in texts])
+    corpus = scaled(shares.sum(axis=0) + 1)
+
+    def tilted(language, pull):
+        return (1 - pull) * corpus + pull * (np.array(model.languages) == language)
+
+    listed = [(i, page(texts[i], tag), f"http://{host}/") for i, (tag, host) in enumerate(seen)]
+    found = identify_pages(spark, model, listed)
+    for i, (tag, host) in enumerate(seen):
+        labels, own = host.split("."), np.arange(len(seen)) == i
+        circles = [np.array([h.split(".")[-n:] == labels[-n:] for _, h in seen]) for n in (1, 2, 3)]
+        prior = corpus if labels[-1] == "com" else tilted(labels[-1], 0.6)
+        for wider, narrower in pairwise([*circles, own]):
+            prior = scaled(shares[wider & ~narrower].sum(axis=0) + 10 * prior)
+        if tag:
+            tagged_alike = shares[np.array([other == tag for other, _ in seen]) & ~own].sum(axis=0)
+            prior *= scaled(tagged_alike + 10 * tilted(tag.replace("xx", "und"), 0.8)) / corpus
+        posterior = scaled(prior * shares[i])
+        assert found[i].language == model.languages[posterior.argmax()]
+        assert found[i].confidence == pytest.approx(posterior.max(), abs=1e-5)
+
+
 def test_held_out_accuracy(spark, larger_data_dir):
     docs = spark.read.parquet(f"{larger_data_dir}/documents.parquet")
     unseen = docs.where(F.col("doc_id") % 2 == 1)

@@ -25,6 +25,7 @@ from vicinal.llm.expressions import (
     column,
     digest,
     domain_of,
+    draw_limit,
     host_of,
     let,
     mapped,
@@ -108,28 +109,32 @@ class LanguageModel(ArrayModel):
         label_col: str = "lang",
         rows_per_language: int = 5000,
     ) -> Self:
-        """Learn from the whole texts of about ``rows_per_language`` rows of each label.
+        """Learn from about ``rows_per_language`` different whole texts of each label.
 
-        Copies of a text count once. Rows without a label or without letters teach nothing; with no
-        others, the model knows only ``UNDETERMINED``. More than ``MAX_LANGUAGES`` labels are
-        refused.
+        Copies of a text count once, and rows without a label or without letters not at all. A
+        table without letters gives a model that knows only ``UNDETERMINED``. Texts of which none
+        has a label are refused, since that model would reject them all; so are more than
+        ``MAX_LANGUAGES`` labels.
         """
-        labelled = docs.select(
+        usable = docs.select(
             F.lower(text_of(label_col)).alias("label"), text_of(text_col).alias("text")
-        ).where(~F.col("label").isin("", UNDETERMINED))
-        sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
+        ).where(F.col("text").rlike(r"\p{L}"))
+        labelled, draw = usable.where(~F.col("label").isin("", UNDETERMINED)), uniform("text")
+        by_label = labelled.groupBy("label").agg(draw_limit(draw, rows_per_language))
+        limits = dict(by_label.orderBy("label").take(MAX_LANGUAGES + 1))
+        if len(limits) > MAX_LANGUAGES:
             raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} languages")
-        shares = {label: rows_per_language / size for label, size in sizes.items()}
-        numbers = {label: number for number, label in enumerate(sizes)}
-        sample = labelled.where(uniform(F.col("text")) < mapped(F.col("label"), shares, 0.0))
+        if not limits and not usable.isEmpty():
+            raise ValueError(f"No text has a language in {label_col}; fit on a labelled table")
+        numbers = {label: number for number, label in enumerate(limits)}
+        sample = labelled.where(draw <= mapped(F.col("label"), limits, 0.0))
         sample = sample.select(mapped(F.col("label"), numbers, 0).alias("number"), "text")
-        counts = _count_trigrams(sample.distinct(), len(sizes))
+        counts = _count_trigrams(sample.distinct(), len(limits))
         known = counts.any(axis=1)
         ratios = counts[known] / counts[known].mean(axis=1, keepdims=True)
         log_ratios = np.log((1 - _UNSEEN_SHARE) * ratios + _UNSEEN_SHARE)
         log_ratios[:, 0] = 0
-        languages = (UNDETERMINED, *(label for label in sizes if known[numbers[label]]))
+        languages = (UNDETERMINED, *(label for label in limits if known[numbers[label]]))
         return cls(languages, np.vstack([np.zeros(_N_BUCKETS), log_ratios], dtype=np.float32))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
