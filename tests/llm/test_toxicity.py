@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
 from tests.support import rows
 from vicinal.llm import toxicity
+from vicinal.llm.expressions import uniform
 from vicinal.llm.toxicity import (
     NetworkSettings,
     calibrate_thresholds,
@@ -87,6 +88,42 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark, labels):
     assert 1500 < sum(len(TEXTS[i]) for i in few) <= 2000
 
 
+def test_an_oversized_text_leaves_the_others_in_the_sample(spark, labels):
+    first = labels.dropna().orderBy(uniform(F.lit(0), F.col("doc_id"))).first().doc_id
+    texts = dict(enumerate(TEXTS))
+
+    def fitted_on(texts):
+        docs, brief = documents(spark, texts.items()), NetworkSettings(steps=1)
+        return set(by_id(fit_toxicity(docs, labels, brief, max_bytes=200_000).fitted_on))
+
+    usual = fitted_on(texts)
+    assert first in usual and len(usual) > 300
+    for n_bytes in 199_999, 900_000:
+        assert fitted_on(texts | {first: "x" * n_bytes}) == usual - {first}
+    with pytest.raises(ValueError, match="fits"):
+        fitted_on({first: "x" * 900_000})
+
+
+def test_scores_match_a_plain_forward_pass(model):
+    network = model.network
+    embedding = dict(zip(network.buckets, network.embeddings[1:], strict=True))
+    width, zero = len(network.kernels), network.embeddings[0]
+
+    def forward(text):
+        words = [embedding.get(bucket, zero) for bucket in word_buckets(pa.array([text])).values]
+        padded, logit = [zero] * width + words + [zero] * width, network.intercept[0]
+        for number, (bias, weight) in enumerate(zip(network.biases, network.output, strict=True)):
+            responses = (
+                sum(network.kernels[i, number] @ padded[start + i] for i in range(width))
+                for start in range(len(words) + width)
+            )
+            logit += weight * max(max(responses) + bias, 0)
+        return 1 / (1 + np.exp(-logit))
+
+    texts = [*TEXTS[396:408], "", "vexmok", "unheard of"]
+    assert network.score(pa.array(texts)) == pytest.approx(list(map(forward, texts)), rel=1e-3)
+
+
 def test_each_language_gets_its_own_threshold(spark):
     scores = {"low": (0.1, 0.2), "high": (0.7995, 0.9), "plain": (0.1, 0.9)}
     listed = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 990

@@ -30,7 +30,8 @@ from vicinal.llm.buffers import (
     unpack,
 )
 from vicinal.llm.expressions import column, digest, text_of, uniform
-from vicinal.llm.frames import attach, convert_column, stored
+from vicinal.llm.frames import attach, convert_column, lean_execution, stored
+from vicinal.plans.sizing import small_table
 
 _POSITIONS_AT_ONCE = 16_384
 # Adam's usual rates of decay.
@@ -44,6 +45,8 @@ DEFAULT_THRESHOLD = 0.5
 DEFAULT_THRESHOLD_ROWS = 10
 
 _SCORE_STEPS = 1000
+# A text that takes more than this share of the sample's bytes only gets what the others leave.
+_LARGE_TEXT_SHARE = 0.125
 
 
 @dataclass(frozen=True)
@@ -249,7 +252,8 @@ def fit_toxicity(
 
     Each label gets up to half of the rows, and weights restore its true share. At least
     ``calibration_share`` of the labels are left for :func:`calibrate_thresholds`. Labels that are
-    null or name no document are ignored, and copies of a text count once.
+    null or name no document are ignored, and copies of a text count once. A text that does not
+    fit is skipped; it is an error if that leaves one of the labels without any.
     """
     known = _usable_labels(labels, id_col, label_col)
     sizes = dict(known.groupBy("toxic").count().collect())
@@ -258,7 +262,7 @@ def fit_toxicity(
     drawn = known.withColumn("draw", draw).where(F.col("draw") < 1).orderBy("draw").limit(max_rows)
     texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     sample = stored(texts.join(F.broadcast(drawn), "doc_id").distinct())
-    sample = sample.where(F.col("draw") <= _last_draw_within(sample, max_bytes))
+    sample = sample.join(F.broadcast(_draws_within(sample, max_bytes)), "draw")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -266,7 +270,8 @@ def fit_toxicity(
             yield batch.select(["draw", "toxic"]).append_column("words", words)
 
     distinct = sample.groupBy("text", "toxic").agg(F.min("draw").alias("draw"))
-    rows = distinct.mapInArrow(hashed, "draw double, toxic int, words binary").toArrow()
+    with lean_execution(docs.sparkSession):
+        rows = distinct.mapInArrow(hashed, "draw double, toxic int, words binary").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("words", "ascending")])
     toxic = rows["toxic"].to_numpy()
     words = Words(*unpack(rows["words"], np.uint32))
@@ -274,10 +279,18 @@ def fit_toxicity(
     return ToxicityModel(network, sample.select("doc_id"))
 
 
-def _last_draw_within(sample: DataFrame, max_bytes: int) -> float:
-    sizes = sample.groupBy("draw").agg(F.sum(F.octet_length("text"))).toArrow().sort_by("draw")
-    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= max_bytes]
-    return float(fitting.max(initial=-1))
+def _draws_within(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Each ``draw`` whose texts still fit when its turn comes."""
+    sizes = sample.groupBy("draw", "toxic").agg(F.sum(F.octet_length("text"))).collect()
+    sizes.sort(key=lambda row: (row[2] > _LARGE_TEXT_SHARE * max_bytes, row.draw))
+    taken, room = [], max_bytes
+    for draw, toxic, n_bytes in sizes:
+        if n_bytes <= room:
+            taken.append((draw, toxic))
+            room -= n_bytes
+    if lost := {row.toxic for row in sizes} - {toxic for _, toxic in taken}:
+        raise ValueError(f"No text with the label {min(lost)} fits into {max_bytes} bytes")
+    return small_table(sample.sparkSession, taken, "draw double, toxic int").select("draw")
 
 
 def score_toxicity(docs: DataFrame, network: Network, *, text_col: str = "text") -> DataFrame:
