@@ -2,11 +2,12 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 from tests.support import plan_of, rows
 from vicinal.llm import mixing
-from vicinal.llm.mixing import Level, Recipe, hierarchical_mix, leaf_budgets, mix_sources
+from vicinal.llm.mixing import RECIPE, Level, Recipe, hierarchical_mix, leaf_budgets, mix_sources
 from vicinal.plans.sizing import small_table
 
 TREE = [Level("domain", {"web": 3}), Level("lang", {"books/fr": 3, "xx": 0}), Level("source")]
@@ -75,6 +76,11 @@ def test_odd_rows(spark):
     assert mix_sources(docs.limit(0), recipe).collect() == []
 
 
+def test_repeated_rows_overshoot_by_less_than_one_of_them(spark):
+    docs = documents(spark, [(1, prose(10, 1))] * 1000)
+    assert mix_sources(docs, Recipe([Level("lang")], total_tokens=45)).count() == 5
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})
@@ -84,3 +90,36 @@ def test_job_repeats_curated_sources_and_thins_the_web(spark, larger_data_dir):
     counts = Counter(rows(hierarchical_mix(spark, larger_data_dir), "domain", "epoch"))
     assert counts["books", 1] > 0
     assert counts["web", 0] > 10 * counts["web", 1]
+
+
+def brute_budgets(budget, supplies, depth=0):
+    """Pour the budget into the nodes of one level, sharing out what overflows, and go on down."""
+    if depth == len(RECIPE.levels):
+        return dict.fromkeys(supplies, int(budget + 0.5))
+    level, budgets = RECIPE.levels[depth], {}
+    nodes = {path[depth] for path in supplies}
+    below = {node: {p: n for p, n in supplies.items() if p[depth] == node} for node in nodes}
+    room = {node: RECIPE.max_epochs * sum(below[node].values()) for node in nodes}
+    weights = {node: level.weights.get(node, level.default) for node in nodes}
+    for node in sorted(nodes, key=lambda node: room[node] / weights[node]):
+        share = min(room[node], budget / sum(weights.values()) * weights.pop(node))
+        budgets |= brute_budgets(share, below[node], depth + 1)
+        budget -= share
+    return budgets
+
+
+def test_job_matches_brute_force(spark, larger_data_dir):
+    docs = spark.read.parquet(f"{larger_data_dir}/documents.parquet")
+    own = F.xxhash64("doc_id", "text")
+    hashes = [F.xxhash64(F.lit(RECIPE.seed), F.lit(epoch).cast("long"), own) for epoch in (0, 1)]
+    supplies, readings = Counter(), []
+    for doc in docs.withColumn("hashes", F.array(*hashes)).collect():
+        path = mixing.SOURCE_DOMAINS.get(doc.source, "web"), doc.lang, doc.source
+        supplies[path] += (n_words := len(doc.text.encode().split()))
+        readings += [(e, h % 2**64, path, doc.doc_id, n_words) for e, h in enumerate(doc.hashes)]
+    left, expected = brute_budgets(RECIPE.share * supplies.total(), supplies), []
+    for epoch, _, path, doc_id, n_words in sorted(readings):
+        if left[path] > 0:
+            expected.append((doc_id, epoch))
+            left[path] -= n_words
+    assert rows(hierarchical_mix(spark, larger_data_dir), "doc_id", "epoch") == sorted(expected)

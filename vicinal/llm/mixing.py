@@ -109,6 +109,11 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     return rated.select("path", budget.alias("budget"))
 
 
+def identity(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The number from which a document's place in every epoch follows."""
+    return F.xxhash64(column(id_col), text_of(text_col))
+
+
 def _place_in_epoch(seed: int, epoch: str) -> Column:
     return uniform(F.lit(seed), F.col(epoch), F.col("identity"))
 
@@ -118,11 +123,14 @@ def _cutoffs(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
     No leaf is sorted. Its order is cut into ``STRETCHES_PER_PASS`` stretches, running sums of their
     totals find the one where the budget ends, and the next pass cuts that one alone. So however
-    large a leaf is, no window holds more than about that many rows.
+    large a leaf is, no window holds more than about that many rows. If repeated rows share the last
+    place and fewer would do, ``n_needed`` says how many.
     """
 
     def where_budget_ends(rows: DataFrame, step: str) -> DataFrame:
-        totals = rows.groupBy("leaf", "rest", step).agg(F.sum("n_tokens").alias("n_tokens"))
+        totals = rows.groupBy("leaf", "rest", step).agg(
+            F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")
+        )
         so_far = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(step))
         left = totals.withColumn("rest", F.col("rest") - so_far + F.col("n_tokens"))
         return left.where((F.col("rest") > 0) & (F.col("rest") <= F.col("n_tokens")))
@@ -136,7 +144,10 @@ def _cutoffs(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         rows = rows.withColumn("stretch", F.struct("leaf", number))
         last = stored(where_budget_ends(rows, "stretch").select("stretch", "rest"))
         rows = stored(attach(rows.drop("rest"), last, "stretch", "place").where(F.col("rest") > 0))
-    return where_budget_ends(rows, "place").select("leaf", F.col("place").alias("last_place"))
+    n_needed = F.ceil(F.col("rest").cast("double") * F.col("n_rows") / F.col("n_tokens"))
+    n_needed = F.when(n_needed < F.col("n_rows"), n_needed).alias("n_needed")
+    last_place = F.col("place").alias("last_place")
+    return where_budget_ends(rows, "place").select("leaf", last_place, n_needed)
 
 
 def mix_sources(
@@ -155,9 +166,9 @@ def mix_sources(
     seed, not on partitioning.
 
     A null name of a node reads as the empty name. Null texts and null or negative counts are 0
-    tokens. Rows alike in id and text, null ids included, each count and are taken or left
-    together. All columns pass through, except that ``epoch`` and ``place`` are replaced. An empty
-    table stays empty.
+    tokens. Rows alike in id and text, null ids included, each count and share a place; if the
+    budget ends among them, one is read as often as is needed. All columns pass through, except
+    that ``epoch`` and ``place`` are replaced. An empty table stays empty.
     """
     text = text_of(text_col)
     n_tokens = column(tokens_col) if tokens_col else F.regexp_count(text, F.lit(WORD))
@@ -166,7 +177,7 @@ def mix_sources(
         F.struct("*").alias("row"),
         path.alias("path"),
         digest(F.to_json(path)).alias("leaf"),
-        F.xxhash64(column(id_col), text).alias("identity"),
+        identity(id_col, text_col).alias("identity"),
         F.greatest(n_tokens.cast("long"), F.lit(0)).alias("n_tokens"),
     )
     sizes = stored(keyed.drop("row"))
@@ -189,10 +200,26 @@ def mix_sources(
         .withColumn("place", _place_in_epoch(recipe.seed, "epoch"))
         .where((F.col("epoch") < F.col("full_epochs")) | (F.col("place") <= F.col("last_place")))
     )
+    if ends.where(F.isnotnull("n_needed")).count():
+        at_end = (F.col("epoch") == F.col("full_epochs")) & (F.col("place") == F.col("last_place"))
+        surplus = F.isnotnull("n_needed") & at_end
+        copy_no = F.explode(F.sequence(F.lit(1), "n_needed"))
+        needed = chosen.where(surplus).dropDuplicates(["leaf"]).withColumn("copy_no", copy_no)
+        chosen = chosen.where(~surplus).unionByName(needed.drop("copy_no"))
     row = F.col("row").withField("epoch", F.col("epoch")).withField("place", F.col("place"))
     return chosen.select(row.alias("row")).select("row.*")
 
 
+def with_reading_order(mixed: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give ``epoch`` and ``place`` back to a mix that has kept only each row's :func:`identity`.
+
+    Its documents must have differed in id or text, so that a row's n-th copy is from epoch n.
+    """
+    epoch = F.row_number().over(Window.partitionBy("identity").orderBy("identity")).cast("long") - 1
+    place = _place_in_epoch(recipe.seed, "epoch")
+    return mixed.withColumn("epoch", epoch).withColumn("place", place)
+
+
 # Curated sources are few and weigh much, so they repeat; every other source counts as web text.
 SOURCE_DOMAINS = {
     "src1": "books",
