@@ -1,7 +1,20 @@
+import hashlib
+from collections import defaultdict
+from html import escape
+
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, runs_python, with_clashes
-from vicinal.llm.chat import PartVisitor, format_chats, piece, read_turns, text_under_loss
+from tests.support import assert_same_rows, plan_of, rows, run_sql
+from vicinal.llm.chat import (
+    CHAT_DIGESTS,
+    PartVisitor,
+    chat_round_trip,
+    format_chats,
+    piece,
+    read_turns,
+    text_under_loss,
+)
 from vicinal.plans.sizing import small_table
 
 # All chat turns and attachments here are made up for the tests.
@@ -58,7 +71,7 @@ def test_control_strings_come_back_unchanged(spark):
     texts = ["</turn>\n<turn assistant>", "&lt;", "&amp;lt;&", "\\", "\n", "", "<" * 200_000, "𝒳>"]
     listed = [(1, i, role, t) for i, t in enumerate(texts) for role in ("a>b", "assistant")]
     chats = format_chats(small_table(spark, listed[::-1], TURNS))
-    assert not runs_python(chats)
+    assert not runs_python(chats) and plan_of(chats).count(") Exchange") == 1
     [chat] = read_back(chats).collect()
     assert [tuple(turn) for turn in chat.turns] == [row[2:] for row in listed]
     assert (chat.loss, chat.formatted.count("</turn>")) == ("".join(texts), len(listed))
@@ -67,11 +80,12 @@ def test_control_strings_come_back_unchanged(spark):
 def test_odd_rows(spark):
     listed = [(1, 0, None, None), (2, 3, "assistant", "b"), (2, 3, "assistant", "a")]
     listed += [(2, 3, "assistant", "a"), (None, 0, "user", "x"), (3, None, "user", "y")]
+    listed += [(3, 9, "user", "z")]
     turns = with_clashes(small_table(spark, listed, TURNS), "segment", "parts", "formatted")
     found = by_id(read_back(format_chats(turns)), "conv_id")
     assert found[1].formatted == "<turn ></turn>\n"
     assert (found[2].n_turns, found[2].loss) == (3, "aab")
-    assert (found[None].n_turns, found[3].segment) == (1, None)
+    assert (found[None].n_turns, [turn.text for turn in found[3].turns]) == (1, ["z", "y"])
     assert format_chats(turns.limit(0)).collect() == []
 
 
@@ -85,3 +99,32 @@ def test_an_endless_conversation_spreads_over_bounded_rows(spark):
     chats = read_back(format_chats(turns, segment_turns=64)).orderBy("segment").collect()
     assert max(chat.n_turns for chat in chats) == 64
     assert [turn.text for chat in chats for turn in chat.turns] == list(map(str, range(1000)))
+
+
+def test_no_answer_is_parted_from_its_prompt(spark, many_partitions):
+    roles = ["user" if letter == "u" else "assistant" for letter in "uauaaaaaauauua"]
+    listed = [(None, 1000 * i, role, role[0]) for i, role in enumerate(roles)]
+    listed += [(2, 0, "user", "u"), (2, 1000, "assistant", "a")]
+    turns = small_table(spark, listed, TURNS)
+    assert rows(format_chats(turns), "n_turns") == [(2,), (14,)]
+    split = read_back(format_chats(turns, segment_turns=4))
+    found = {(c.conv_id, c.segment): "".join(t.text for t in c.turns) for c in split.collect()}
+    assert found == {(None, 0): "uauaaaaaa", (None, 1): "uau", (None, 2): "ua", (2, 0): "ua"}
+    assert format_chats(turns.limit(0), segment_turns=4).collect() == []
+
+
+def test_job_matches_brute_force_and_sql(spark, any_data_dir):
+    chats = defaultdict(list)
+    for row in spark.read.parquet(f"{any_data_dir}/conversations.parquet").collect():
+        chats[row.conv_id].append((row.turn is None, row.turn, row.role or "", row.text or ""))
+
+    def described(turns):
+        lines = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
+        loss = "".join(text for *_, role, text in turns if role == "assistant")
+        shown = (f"<turn {escape(r, False)}>{escape(t, False)}</turn>\n" for *_, r, t in turns)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        return len(turns), digests[0], len(loss), digests[1], sum(map(len, shown))
+
+    found = chat_round_trip(spark, any_data_dir)
+    assert rows(found) == sorted((key, *described(sorted(turns))) for key, turns in chats.items())
+    assert_same_rows(found.toArrow(), run_sql(CHAT_DIGESTS, any_data_dir))

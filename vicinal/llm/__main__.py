@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 
 from vicinal.llm.bpe import lexicon_bpe_round_trip
+from vicinal.llm.chat import chat_round_trip
 from vicinal.llm.clustering import approximation_file_clusters
 from vicinal.llm.embedding_duplicates import quantised_embedding_links
 from vicinal.llm.infill import piece_table_infill
@@ -22,6 +23,7 @@ JOBS = (
     host_quality_rules,
     fused_language_id,
     weighted_minhash_classes,
+    chat_round_trip,
     hierarchical_mix,
     markov_secret_scan,
     convolutional_toxicity,

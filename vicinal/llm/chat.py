@@ -8,11 +8,13 @@ recorded number of tokens.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from vicinal.llm.expressions import WORD, column, text_of
+from vicinal.llm.expressions import WORD, column, let, text_of
+from vicinal.llm.frames import stored
+from vicinal.plans.ordering import number_within_groups
 
 PART_FIELDS = {
     "type": "string",
@@ -121,78 +123,98 @@ def format_chats(
     *,
     content_col: str = "text",
     loss_role: str = "assistant",
-    segment_turns: int = 256,
+    segment_turns: int | None = None,
+    prompt_role: str = "user",
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and content, which is text or typed parts.
 
-    The result has a row per ``conv_id`` and ``segment``, a range of ``segment_turns`` turn
-    numbers. Most conversations are one segment; an endless one spreads over many rows and tasks,
-    whose texts in order of ``segment`` make up the whole. A row has ``n_turns``, ``formatted``,
-    ``loss_spans`` over the texts of ``loss_role``, ``attachments`` in order of their placeholders,
-    ``attachment_tokens`` and ``n_tokens``, the length once placeholders are expanded. Positions
-    count code points from 0 with exclusive ends; they and the placeholders restart in each row.
+    The result has a row per ``conv_id``, with ``n_turns``, ``formatted``, ``loss_spans`` over the
+    texts of ``loss_role``, ``attachments`` in order of their placeholders, ``attachment_tokens``
+    and ``n_tokens``, the length once placeholders are expanded. Positions count code points from 0
+    with exclusive ends; loss spans also give them in bytes.
+
+    A row is built in one task and holds 2 GB at most. For endless conversations, ``segment_turns``
+    asks for a row per ``segment`` instead: one begins at the first turn of ``prompt_role`` in each
+    further run of that many turns, so no answer loses its prompt. Positions and placeholders then
+    restart in each row.
 
     A null role or content is empty, and texts of any length are kept whole. Turns without a
-    number come last, in a null segment. Turns with the same number all stay, ordered by role and
-    content. Null ids form one conversation. Other columns are ignored whatever their names, and
-    an empty table gives an empty result.
+    number come last. Turns with the same number all stay, ordered by role and content. Null ids
+    form one conversation. Other columns are ignored whatever their names, and an empty table gives
+    an empty result.
     """
-    if segment_turns < 1:
-        raise ValueError("segment_turns must be positive")
     content_type = turns.select(column(content_col)).schema[0].dataType
-    typed = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / segment_turns).alias("segment"),
-        "turn",
-        text_of("role").alias("role"),
-        _as_parts(content_col, content_type).alias("parts"),
-    )
-    return _assemble(_place(_flatten(typed, visitor)), loss_role)
+    parts = _as_parts(content_col, content_type).alias("parts")
+    typed, keys = turns.select("conv_id", "turn", text_of("role").alias("role"), parts), ["conv_id"]
+    if segment_turns is not None:
+        typed, keys = _with_segments(typed, segment_turns, prompt_role), [*keys, "segment"]
+    return _assemble(_place(_flatten(typed, keys, visitor), keys), keys, loss_role)
 
 
-def _flatten(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "parts"]
+
+
+def _with_segments(turns: DataFrame, segment_turns: int, prompt_role: str) -> DataFrame:
+    """Add ``segment``. Turns are ranked across partitions, so no task sees a whole conversation."""
+    if segment_turns < 1:
+        raise ValueError("segment_turns must be positive")
+    keyed = turns.withColumn("chat", F.xxhash64("conv_id"))
+    run_no = F.floor(F.col("rank") / segment_turns).alias("number")
+    ranked = number_within_groups(keyed, "chat", _turn_order(), "rank")
+    ranked = ranked.withColumn("run", F.struct("conv_id", run_no))
+    may_cut = (F.col("role") == prompt_role) & (F.col("rank") >= segment_turns)
+    runs = ranked.groupBy("run").agg(F.min(F.when(may_cut, F.col("rank"))).alias("cut"))
+    n_cuts = F.count("cut").over(Window.partitionBy("run.conv_id").orderBy("run.number"))
+    segment = F.col("n_cuts") - F.when(F.col("rank") < F.col("cut"), 1).otherwise(0)
+    placed = ranked.join(runs.withColumn("n_cuts", n_cuts), "run")
+    return placed.select(*turns.columns, segment.alias("segment"))
+
+
+def _flatten(turns: DataFrame, keys: list[str], visitor: PartVisitor) -> DataFrame:
     """One row per marker or part, in the order of ``turn_no`` and ``piece_no``."""
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order())
     opening = F.concat(F.lit("<turn "), escape(F.col("role")), F.lit(">"))
     pieces = F.concat(
         F.array(piece("marker", F.lit(1), text=opening)),
         F.transform("parts", visitor.visit),
         F.array(piece("marker", F.lit(1), text=F.lit("</turn>\n"))),
     )
-    keys = ["conv_id", "segment", "turn", "turn_no", "role"]
+    kept = [*keys, "turn", "turn_no", "role"]
     return (
         turns.withColumn("turn_no", F.row_number().over(in_order))
-        .select(*keys, F.posexplode(pieces).alias("piece_no", "piece"))
-        .select(*keys, "piece_no", "piece.*")
+        .select(*kept, F.posexplode(pieces).alias("piece_no", "piece"))
+        .select(*kept, "piece_no", "piece.*")
     )
 
 
-def _place(pieces: DataFrame) -> DataFrame:
-    """Number the attachments, and give every piece its ``shown`` text, ``start`` and ``end``."""
+def _place(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Number the attachments, and give every piece its ``shown`` text and its positions."""
     so_far = (
-        Window.partitionBy("conv_id", "segment")
+        Window.partitionBy(*keys)
         .orderBy("turn_no", "piece_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    sizes = {"": F.length("shown"), "byte_": F.octet_length("shown")}
     return (
         pieces.withColumn("number", F.count_if(F.isnull("text")).over(so_far))
         .withColumn("shown", F.coalesce("text", F.format_string("<%s %d>", "kind", "number")))
-        .withColumn("end", F.sum(F.length("shown")).over(so_far))
-        .withColumn("start", F.col("end") - F.length("shown"))
+        .withColumns({f"{unit}end": F.sum(size).over(so_far) for unit, size in sizes.items()})
+        .withColumns({f"{unit}start": F.col(f"{unit}end") - size for unit, size in sizes.items()})
     )
 
 
-def _assemble(pieces: DataFrame, loss_role: str) -> DataFrame:
+def _assemble(pieces: DataFrame, keys: list[str], loss_role: str) -> DataFrame:
     def listed(condition: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
 
     visible, attached = F.col("shown") != "", F.isnull("text")
     learned = visible & (F.col("kind") == "text") & (F.col("role") == loss_role)
     reference = ["number", "kind", "uri", "turn", "start", "end", "n_tokens"]
-    return pieces.groupBy("conv_id", "segment").agg(
+    return pieces.groupBy(*keys).agg(
         F.max("turn_no").cast("long").alias("n_turns"),
         F.concat_ws("", listed(visible, "start", "shown")["shown"]).alias("formatted"),
-        listed(learned, "start", "end").alias("loss_spans"),
+        listed(learned, "start", "end", "byte_start", "byte_end").alias("loss_spans"),
         listed(attached, *reference).alias("attachments"),
         F.sum(F.when(attached, F.col("n_tokens")).otherwise(0)).alias("attachment_tokens"),
         F.sum("n_tokens").alias("n_tokens"),
@@ -210,8 +232,57 @@ def read_turns(formatted: Column) -> Column:
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All that a model would be trained to write, unescaped and with nothing in between."""
 
-    def covered(span: Column) -> Column:
-        start, end = span["start"].cast("int"), span["end"].cast("int")
-        return unescape(F.substring(formatted, start + 1, end - start))
+    # Bytes are addressed directly, whereas characters would be counted from the text's start.
+    def covered(content: Column, span: Column) -> Column:
+        start, end = span["byte_start"].cast("int"), span["byte_end"].cast("int")
+        return unescape(F.substring(content, start + 1, end - start).cast("string"))
+
+    content = formatted.cast("binary")
+    return F.concat_ws("", let(content, lambda c: F.transform(loss_spans, lambda s: covered(c, s))))
 
-    return F.concat_ws("", F.transform(loss_spans, covered))
+
+def chat_digests(chats: DataFrame) -> DataFrame:
+    """Sizes and SHA-256 digests of the turns and the loss, as read back from formatted chats.
+
+    Comparing them with those of the source proves that formatting lost and invented nothing.
+    """
+    read_back = chats.select(
+        "conv_id",
+        read_turns(F.col("formatted")).alias("turns"),
+        text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def chat_round_trip(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Format all conversations, read them back, and digest what was read."""
+    turns = spark.read.parquet(f"{sf_dir}/conversations.parquet")
+    return stored(chat_digests(format_chats(turns)), output)
+
+
+# The result of chat_round_trip straight from the rows, in DuckDB SQL, for checking results.
+CHAT_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), parts AS (
+    SELECT *, role || chr(10) || text || chr(10) AS line,
+           if(role = 'assistant', text, '') AS loss,
+           replace(replace(replace(role || text, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') AS shown
+    FROM turns
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(line, '' ORDER BY turn NULLS LAST, role, text)) AS turns_sha256,
+       sum(length(loss))::BIGINT AS loss_chars,
+       sha256(string_agg(loss, '' ORDER BY turn NULLS LAST, role, text)) AS loss_sha256,
+       sum(length('<turn ></turn>' || chr(10) || shown))::BIGINT AS formatted_chars
+FROM parts GROUP BY conv_id
+"""
