@@ -68,6 +68,7 @@ def test_classes_match_brute_force(spark, monkeypatch, many_partitions, tiny_lim
     if tiny_limits:
         monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
         monkeypatch.setattr(near_duplicates, "SLICE_TEXTS", 6)
+        monkeypatch.setattr(near_duplicates, "FAN_OUT", 3)
         monkeypatch.setattr(skew, "ROWS_PER_SALT", 30)
     passage = prose(70, 500)
     texts = [edited(prose(150, i % 20), i % 5, i) for i in range(80)]
@@ -100,6 +101,34 @@ def test_a_crowd_is_caught_and_a_template_spared_in_linear_work(spark, monkeypat
     assert n_compared_again < n_crowded and n_crowded >= 600
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_large_rival_classes_are_told_apart_by_bounds(spark, monkeypatch, bridged):
+    def counting(members):
+        tiles = covering_tiles(members)
+        n_compared.append(tiles.count())
+        return tiles
+
+    n_compared = []
+    monkeypatch.setattr(near_duplicates, "SLICE_TEXTS", 12)
+    monkeypatch.setattr(near_duplicates, "covering_tiles", counting)
+    rivals = [f"{prose(300, 0)} {prose(33, seed)}" for seed in (1, 2)]
+    endings = [f"own{i}" for i in range(150)] + [prose(42, 3)] * bridged
+    texts = [f"{rival} {ending}" for rival in rivals for ending in endings]
+    expected = brute_classes(dict(enumerate(texts)))
+    assert len({class_id for _, class_id in expected}) == 2 - bridged
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows(found, "doc_id", "class_id") == expected
+    # Comparing the classes in full would put every text into 13 tiles or more.
+    assert n_compared[0] < 5 * len(texts)
+
+
+def test_a_block_sends_few_rows_however_many_blocks_there_are(spark):
+    block = spark.range(1).select(F.col("id").alias("block"), F.lit(prose(30_000, 0)).alias("text"))
+    answers = near_duplicates._frequencies(block, 1_000_000, width=5)
+    n_rows, n_bytes = answers.agg(F.count("*"), F.sum(F.length("frequencies"))).first()
+    assert (n_rows, n_bytes) == (near_duplicates.FAN_OUT, 4 * 29_996)
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     docs = documents(spark, [(1, "ha " * 8), (2, "ha " * 9)])
     assert rows(near_duplicate_classes(docs), "class_id") == [(1,), (1,)]

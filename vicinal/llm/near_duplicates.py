@@ -10,6 +10,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,7 +22,7 @@ from vicinal.kernels.batches import ranges
 from vicinal.kernels.bits import scramble
 from vicinal.llm.buffers import bounds_of, hash_words, is_visible, lowered, pack, unpack
 from vicinal.llm.expressions import column, digest, text_of
-from vicinal.llm.frames import match_documents, stored
+from vicinal.llm.frames import attach, match_documents, stored
 from vicinal.llm.tiles import TILE, chained_tiles, covering_tiles, smallest_linked
 from vicinal.operators.components import connected_components
 from vicinal.plans.sizing import partition_count
@@ -30,10 +31,18 @@ from vicinal.plans.skew import lookup
 BLOCK_BYTES = 2 << 20
 SLICE_TEXTS = 512
 SLICE_KEYS = 400_000
+# To how many ranges a block may send, and from how many blocks a range may receive.
+FAN_OUT = 1024
+# Classes of more slices than this are told apart by bounds before they are compared.
+RIVAL_SLICES = 4
 
 _ROW_OVERHEAD_BYTES = 64
 # Rounding must not cost a pair whose similarity is exactly the threshold.
 _TOLERANCE = 1e-9
+_BOUND_TOLERANCE = 1e-5
+_BULK_SHARE = 0.9
+_PIECE = "block long, range int, hashes binary, counts binary"
+_ANSWER = "block long, range int, frequencies binary"
 _SKETCH = (
     "text_key binary, node long, bands array<long>, share double, total double, keys binary,"
     " weights binary"
@@ -133,42 +142,73 @@ def _blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
     return blocks.select("block", F.explode("texts").alias("text"))
 
 
-def _frequencies(blocks: DataFrame, n_ranges: int, width: int) -> DataFrame:
+def _frequencies(blocks: DataFrame, n_blocks: int, width: int) -> DataFrame:
     """Per ``block`` and ``range`` of hashes, in how many texts each of its shingles occurs.
 
     The ``frequencies`` follow the order of the hashes, which therefore travel only one way.
     """
+    n_ranges = min(n_blocks, FAN_OUT)
 
     def count_block(block: pa.Table) -> pa.Table:
         hashes = Shingles.of(block["text"], width).hashes
         starts, counts = runs(hashes)
-        hashes = hashes[starts]
-        range_no = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
-        firsts, sizes = runs(range_no)
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(sizes)),
-                "range": range_no[firsts].astype(np.int32),
-                "hashes": pack(hashes, bounds_of(sizes)),
-                "counts": pack(counts.astype(np.uint32), bounds_of(sizes)),
-            }
-        )
-
-    def sum_range(counted: pa.Table) -> pa.Table:
-        hashes, bounds = unpack(counted["hashes"], np.uint64)
-        totals = totals_by_key(hashes, unpack(counted["counts"], np.uint32)[0])
-        frequencies = pack(totals.astype(np.float32), bounds)
-        return counted.select(["block", "range"]).append_column("frequencies", frequencies)
-
-    return (
-        blocks.groupBy("block")
-        .applyInArrow(count_block, "block long, range int, hashes binary, counts binary")
-        .repartitionById(min(n_ranges, partition_count(blocks)), "range")
-        .groupBy("range")
-        .applyInArrow(sum_range, "block long, range int, frequencies binary")
+        return _pieces(block["block"][0], hashes[starts], counts, n_ranges)
+
+    return _summed(blocks.groupBy("block").applyInArrow(count_block, _PIECE), n_blocks, n_ranges)
+
+
+def _pieces(block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_ranges: int) -> pa.Table:
+    """A block's sorted distinct hashes and their counts, packed into one row per range."""
+    range_no = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+    firsts, sizes = runs(range_no)
+    return pa.table(
+        {
+            "block": pa.repeat(block, len(sizes)),
+            "range": range_no[firsts].astype(np.int32),
+            "hashes": pack(hashes, bounds_of(sizes)),
+            "counts": pack(counts.astype(np.float32), bounds_of(sizes)),
+        }
     )
 
 
+def _summed(pieces: DataFrame, n_blocks: int, n_ranges: int) -> DataFrame:
+    """Answer every piece with its hashes' counts over all blocks.
+
+    Beyond ``FAN_OUT`` blocks, groups of that many add up first and then act as the blocks of a
+    level with finer ranges. Rows thus stay packed, and tasks small, however many blocks there are.
+    """
+
+    def totals(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        hashes, _ = unpack(counted["hashes"], np.uint64)
+        return hashes, totals_by_key(hashes, unpack(counted["counts"], np.float32)[0])
+
+    def answered(counted: pa.Table, frequencies: np.ndarray) -> pa.Table:
+        packed = pack(frequencies, unpack(counted["hashes"], np.uint64)[1])
+        return counted.select(["block", "range"]).append_column("frequencies", packed)
+
+    def merge(counted: pa.Table) -> pa.Table:
+        hashes, sums = totals(counted)
+        distinct, firsts = np.unique(hashes, return_index=True)
+        return _pieces(counted["group"][0], distinct, sums[firsts], n_ranges * n_parts)
+
+    def hand_down(counted: pa.Table, answers: pa.Table) -> pa.Table:
+        _, places = np.unique(unpack(counted["hashes"], np.uint64)[0], return_inverse=True)
+        frequencies, _ = unpack(answers.sort_by("part")["frequencies"], np.float32)
+        return answered(counted, frequencies[places])
+
+    if n_blocks <= FAN_OUT:
+        by_range = pieces.repartitionById(min(n_ranges, partition_count(pieces)), "range")
+        return by_range.groupBy("range").applyInArrow(lambda t: answered(t, totals(t)[1]), _ANSWER)
+    n_groups = math.ceil(n_blocks / FAN_OUT)
+    n_parts, keys = min(n_groups, FAN_OUT), ("group", "range")
+    pieces = stored(pieces.withColumn("group", F.col("block") % n_groups))
+    merged = pieces.groupBy(*keys).applyInArrow(merge, _PIECE)
+    answers = _summed(merged, n_groups, n_ranges * n_parts).toDF("group", "part", "frequencies")
+    answers = answers.withColumn("range", F.floor(F.col("part") / n_parts).cast("int"))
+    asked = pieces.drop("counts").groupBy(*keys)
+    return asked.cogroup(answers.groupBy(*keys)).applyInArrow(hand_down, _ANSWER)
+
+
 def _sketches(
     blocks: DataFrame, n_blocks: int, n_texts: int, settings: MinHashSettings
 ) -> DataFrame:
@@ -261,10 +301,83 @@ def _components(sketches: DataFrame, threshold: float) -> DataFrame:
     distinctive = F.col("share") < 2 * threshold / (1 + threshold) - 2 * _TOLERANCE
     clan = F.coalesce("component", F.when(distinctive, -1)).alias("clan")
     clans = sketches.join(components, "node", "left").select("node", clan)
-    more_links = _verified_links(covering_tiles(crowded.join(clans, "node")), sketches, threshold)
+    undecided = _rivals_apart(stored(crowded.join(clans, "node")), sketches, threshold)
+    more_links = _verified_links(covering_tiles(undecided), sketches, threshold)
     return stored(connected_components(more_links.union(components)))
 
 
+def _rivals_apart(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Split cells that hold several large clans, without parting any pair that could link.
+
+    Every member is measured against one pivot of the heaviest clan. Two texts have no more in
+    common than one has with the pivot, plus the smaller ``extra`` that they could share apart from
+    it. The clan's bulk moves to a new cell with just the others that this bound leaves in reach,
+    and the rest of the cell is split again.
+    """
+    settled, columns = [], members.columns
+    while (contested := stored(_contested_cells(members))).count():
+        marked = attach(members, contested, "cell", "node")
+        settled.append(marked.where(F.isnull("pivot")))
+        measured = stored(_against_pivots(marked.dropna(subset="pivot"), contested, sketches))
+        extremes = (
+            measured.where(F.col("in_core"))
+            .groupBy("cell")
+            .agg(F.percentile_approx("extra", _BULK_SHARE), F.min("total"))
+            .toDF("cell", "most_extra", "least_total")
+        )
+        bounded = attach(measured, stored(extremes), "cell", "node")
+        in_bulk = F.col("in_core") & (F.col("extra") <= F.col("most_extra"))
+        common = F.col("overlap") + F.least("extra", "most_extra")
+        union = F.col("least_total") + F.col("total") - common
+        in_reach = ~F.col("in_core") & (common >= (threshold - _BOUND_TOLERANCE) * union)
+        new_cell = F.xxhash64("cell", F.lit(len(settled)))
+        settled.append(bounded.where(in_bulk | in_reach).withColumn("cell", new_cell))
+        members = bounded.where(~in_bulk).select(columns)
+    return reduce(DataFrame.union, (part.select(columns) for part in settled), members)
+
+
+def _contested_cells(members: DataFrame) -> DataFrame:
+    """Cells with several large clans: their ``n_slices``, the ``core`` clan and its ``pivot``."""
+    clans = members.groupBy("cell", "clan").agg(
+        F.sum("load").alias("load"), F.min("node").alias("pivot")
+    )
+    large = F.isnotnull("clan") & (F.col("load") > RIVAL_SLICES)
+    cells = clans.groupBy("cell").agg(
+        F.ceil(F.sum("load")).alias("n_slices"),
+        F.count_if(large).alias("n_rivals"),
+        F.max(F.when(large, F.struct("load", F.col("clan").alias("core"), "pivot"))).alias("top"),
+    )
+    return cells.where(F.col("n_rivals") > 1).select("cell", "n_slices", "top.core", "top.pivot")
+
+
+def _against_pivots(members: DataFrame, cells: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each member's shared weight as its ``overlap`` with the cell's pivot, and the ``extra``."""
+
+    def measure(texts: pa.Table) -> pa.Table:
+        is_pivot = texts["in_core"].is_null()
+        keys, bounds = unpack(texts["keys"], np.uint64)
+        weights, _ = unpack(texts["weights"], np.float32)
+        in_pivot = np.isin(keys, unpack(texts["keys"].filter(is_pivot), np.uint64)[0])
+        rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        measured = texts.select(kept)
+        for name, part in ("overlap", in_pivot), ("extra", ~in_pivot):
+            measured = measured.append_column(name, [np.bincount(rows, weights * part, len(texts))])
+        return measured.filter(texts["in_core"].is_valid())
+
+    in_core = F.col("clan").eqNullSafe(F.col("core"))
+    own_slice = F.pmod(F.xxhash64("node"), "n_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    pivots = cells.select("cell", F.col("pivot").alias("node"), every_slice.alias("slice"))
+    filled = (
+        members.withColumns({"in_core": in_core, "slice": own_slice})
+        .unionByName(pivots, allowMissingColumns=True)
+        .join(sketches.select("node", "total", "keys", "weights"), "node")
+    )
+    kept = ["cell", "node", "load", "clan", "in_core", "total"]
+    schema = filled.select(kept).schema.add("overlap", "double").add("extra", "double")
+    return filled.groupBy("cell", "slice").applyInArrow(measure, schema.toNullable())
+
+
 def _name_classes(documents: DataFrame, copies: DataFrame, linked: DataFrame) -> DataFrame:
     """Find the leader of each class among its distinct texts, and hand it to every document."""
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
@@ -329,8 +442,8 @@ def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each entry, the sum of the counts of all entries with its key."""
     order = np.argsort(keys, kind="stable")
     starts, lengths = runs(keys[order])
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], starts, dtype=np.int64), lengths)
+    totals = np.empty(len(keys), np.float32)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], starts, dtype=np.float64), lengths)
     return totals
 
 
