@@ -14,9 +14,12 @@ from vicinal.llm.embedding_duplicates import (
     audit_recall,
     learn_rotation,
     link_embeddings,
+    link_with_audit,
     quantised_embedding_links,
+    table_entries,
     unit_rows,
 )
+from vicinal.llm.tiles import covering_tiles
 from vicinal.plans.sizing import small_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -72,6 +75,62 @@ def test_the_audit_measures_what_too_few_tables_lose(spark):
     assert audit_recall(table.limit(0), found) is None
 
 
+def test_a_failed_audit_adds_tables_and_the_exact_mode_needs_none(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "SLICE_VECTORS", 100)
+    random = np.random.default_rng(0)
+    units = unit_rows(random.standard_normal((300, 16)))
+    vectors = np.vstack([units, at_cosine(units, 0.9501, random)])
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    assert link_with_audit(table, CodeSettings(recall=0.8), least_recall=0.95)[1] >= 0.95
+    assert rows(link_embeddings(table, CodeSettings(recall=1))) == brute_links(vectors)
+
+
+def recall_of(codebook, own, partners):
+    a, b = codebook.encode(own)[0], codebook.encode(partners)[0]
+    near = np.bitwise_count((a ^ b)[:, :4].view(np.uint64)).sum(axis=1) <= codebook.radius
+    return np.mean(near & (codebook.keys(a) == codebook.keys(b)).any(axis=1))
+
+
+def test_wide_pairs_that_differ_along_the_strongest_axes_meet_under_long_keys():
+    random = np.random.default_rng(0)
+    units = unit_rows(random.standard_normal((3000, 1536)) * np.arange(1, 1537) ** -0.2)
+    own, away = units[1000:], np.zeros((2000, 1536))
+    strong, noise = unit_rows(own[:, :16]), random.standard_normal((2000, 16))
+    away[:, :16] = unit_rows(noise - strong * (noise * strong).sum(axis=1, keepdims=True))
+    codebook = Codebook.fit(units[:1000], 0.95, key_bits=19, recall=0.999, seed=0)
+    assert recall_of(codebook, own, 0.9501 * own + math.sqrt(1 - 0.9501**2) * away) >= 0.99
+
+
+def test_vectors_with_a_strong_mean_shuffle_few_bytes_under_long_keys(spark):
+    random = np.random.default_rng(0)
+    units = unit_rows(random.standard_normal((1000, 64)) + 1)
+    codebook = Codebook.fit(units[:500], 0.95, key_bits=22, recall=0.999, seed=0)
+    assert recall_of(codebook, units[500:], at_cosine(units[500:], 0.9501, random)) >= 0.99
+    listed = [(i, 1, vector) for i, vector in enumerate(units[:50].tolist())]
+    nodes = small_table(spark, listed, "node long, n_copies long, vector array<double>")
+    entries = table_entries(embedding_duplicates._encode(nodes, codebook))
+    assert entries.toArrow().nbytes / len(listed) < 32_000
+
+
+def test_a_tight_crowd_that_the_sample_misses_takes_linear_work(spark, monkeypatch):
+    def counting(entries):
+        tiles = covering_tiles(entries)
+        sizes.extend([entries.count(), tiles.count()])
+        return tiles
+
+    sizes = []
+    monkeypatch.setattr(embedding_duplicates, "covering_tiles", counting)
+    monkeypatch.setattr(embedding_duplicates, "SLICE_VECTORS", 16)
+    monkeypatch.setattr(embedding_duplicates, "BUCKET_VECTORS", 16)
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((1200, 64))
+    vectors[:800] = vectors[0] + random.normal(0, 0.05, (800, 64))
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    assert rows(link_embeddings(table, CodeSettings(sample_rows=7))) == brute_links(vectors)
+    n_entries, n_compared = sizes
+    assert n_compared < 3 * n_entries
+
+
 def test_the_rotation_lowers_the_error_and_balances_the_bits():
     random = np.random.default_rng(0)
     points = random.standard_normal((2000, 16)) * np.linspace(0.1, 2, 16)

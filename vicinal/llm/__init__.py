@@ -11,7 +11,12 @@ returns the saved table.
 from vicinal.llm.bpe import Lexicon, compile_lexicon, decode_ids, encode_texts
 from vicinal.llm.chat import PartVisitor, format_chats, read_turns, text_under_loss
 from vicinal.llm.clustering import ClusterSettings, cluster_embeddings
-from vicinal.llm.embedding_duplicates import CodeSettings, audit_recall, link_embeddings
+from vicinal.llm.embedding_duplicates import (
+    CodeSettings,
+    audit_recall,
+    link_embeddings,
+    link_with_audit,
+)
 from vicinal.llm.infill import InfillSettings, fill_in_middle, restore_texts
 from vicinal.llm.language import LanguageModel, drop_rejected_languages, identify_languages
 from vicinal.llm.mixing import Level, Recipe, mix_sources
@@ -67,6 +72,7 @@ __all__ = [
     "judge_by_host",
     "labelled_samples",
     "link_embeddings",
+    "link_with_audit",
     "mix_sources",
     "near_duplicate_classes",
     "read_turns",

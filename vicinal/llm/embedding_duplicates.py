@@ -1,16 +1,17 @@
 """Near-duplicate embeddings by learned binary codes and multi-index Hamming tables.
 
 Equal vectors collapse first. Each distinct one is filed under several substrings of its code, and
-only codes travel into those tables. Vectors follow for the entries that have a partner within the
-Hamming radius, and cosines in double precision decide. A pair is judged in the first table that
-it shares, so links are counted without ever being listed.
+only a check code of fixed length travels into those tables. Vectors follow for the entries that
+have a partner within the Hamming radius, and cosines in double precision decide. A pair counts in
+the first table that it shares, so the links of a crowd are counted without ever being listed.
 
 The codes come from iterative quantisation (Gong and Lazebnik, CVPR 2011).
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -20,21 +21,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.kernels.batches import chunks, matrix, vector_column
-from vicinal.llm.buffers import slices
+from vicinal.llm.buffers import bounds_of
 from vicinal.llm.expressions import column, uniform
 from vicinal.llm.frames import attach, stored
 from vicinal.llm.tiles import TILE, covering_tiles, smallest_linked
 from vicinal.operators.components import connected_components
+from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.skew import lookup
 
-MAX_AXES = 128
-MAX_CLIQUES = 256
+CHECK_BITS = 256
+MAX_CLIQUES = 4096
+# A tile lists its candidate pairs if it has no more than this many for each row in them.
+LISTED_PAIRS_PER_ROW = 8
 
+_ROTATED_AXES = 128
+_TRIAL_PAIRS = 1024
+_CROWDED_BUCKETS_AT_ONCE = 128
+_ROWS_PER_CROWDED_BUCKET = 32
 _ITERATIONS = 25
 # Centring balances the bits but widens angles; a centre of this length at most doubles them.
 _LONGEST_CENTRE = 0.5
 _LEAST_CLIQUE_ROWS = 8
 _ROWS_AT_ONCE = 512
+_NODE = ["node", "n_copies", "vector"]
+_LINKS = "node long, n_links long, root long"
 
 SLICE_VECTORS = 512
 BUCKET_VECTORS = 256
@@ -60,13 +70,37 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
     return rotation
 
 
+def _learn_planes(centred: np.ndarray, n_planes: int, random: np.random.Generator) -> np.ndarray:
+    """The normals of hyperplanes, from as many learned rotations as that takes.
+
+    Each rotation turns a random subspace of its own. Those mix all axes alike, so two vectors
+    differ in as many bits whichever axes they differ on.
+    """
+    dims, planes = centred.shape[1], []
+    for _ in range(0, n_planes, width := min(dims, _ROTATED_AXES)):
+        subspace, _ = np.linalg.qr(random.standard_normal((dims, width)))
+        planes.append(subspace @ learn_rotation(centred @ subspace, random))
+    return np.hstack(planes)[:, :n_planes]
+
+
+def _trial_pairs(
+    units: np.ndarray, threshold: float, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows, and two partners of each right at the threshold: off at random, and along the data."""
+    own, one, other = units[random.integers(len(units), size=(3, _TRIAL_PAIRS))]
+    anywhere = random.standard_normal(own.shape)
+    own, away = np.vstack([own, own]), np.vstack([anywhere, one - other + 1e-6 * anywhere])
+    away = unit_rows(away - own * (away * own).sum(axis=1, keepdims=True))
+    return own, threshold * own + math.sqrt(1 - threshold**2) * away
+
+
 @dataclass(frozen=True)
 class Codebook:
-    """Hyperplanes whose sides give ``n_tables`` keys of ``key_bits`` bits each.
+    """Hyperplanes whose sides give a check code, then ``n_tables`` keys of ``key_bits`` bits each.
 
-    Two codes are candidates if they agree in some key and differ in at most ``radius`` bits
-    overall. ``cliques`` are centres of crowded spots; all that lie within half the linking angle
-    of one centre are linked to each other, and need no comparing.
+    Two codes are candidates if they agree in some key and their check codes differ in at most
+    ``radius`` bits. ``cliques`` are centres of crowded spots; all that lie within half the linking
+    angle of one centre are linked to each other, and need no comparing.
     """
 
     threshold: float
@@ -81,23 +115,29 @@ class Codebook:
     def fit(
         cls, sample: np.ndarray, threshold: float, key_bits: int, recall: float, seed: int
     ) -> Self:
-        """Learn enough rotations that a pair at the threshold meets with probability ``recall``."""
+        """Learn enough rotations that a pair at the threshold meets with probability ``recall``.
+
+        How often a bit flips within such a pair is measured on trial pairs. A ``recall`` of 1
+        gives one table with an empty key, in which all pairs are candidates.
+        """
         cliques, sample = _crowded_spots(unit_rows(sample), threshold)
-        centre = sample.mean(axis=0)
+        centre, random = sample.mean(axis=0), np.random.default_rng(seed)
         centre /= max(np.linalg.norm(centre) / _LONGEST_CENTRE, 1)
-        centred = sample - centre
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -MAX_AXES:]
-
-        half_chord = math.sqrt((1 - threshold) / 2) / (1 - np.linalg.norm(centre))
-        flip = max(2 * math.asin(half_chord) / math.pi, 1e-3)
+        checks = _learn_planes(sample - centre, CHECK_BITS, random)
+        if recall == 1:
+            return cls(threshold, centre, checks, 0, 1, CHECK_BITS, cliques)
+
+        own, partner = (unit_rows(x - centre) for x in _trial_pairs(sample, threshold, random))
+        flips = ((own @ checks > 0) != (partner @ checks > 0)).sum(axis=1)
+        angles = np.arccos((own * partner).sum(axis=1).clip(-1, 1))
+        by_direction = flips.reshape(2, -1).mean(axis=1) / CHECK_BITS
+        flip = max(*by_direction, np.quantile(angles, 0.99) / math.pi, 1e-3)
         n_tables = math.ceil(math.log(1 - recall) / math.log1p(-((1 - flip) ** key_bits)))
-        n_bits = 64 * math.ceil(n_tables * key_bits / 64)
-        radius = math.ceil(n_bits * flip + 4 * math.sqrt(n_bits * flip * (1 - flip)))
-
-        random = np.random.default_rng(seed)
-        n_rotations = math.ceil(n_bits / axes.shape[1])
-        planes = np.hstack([learn_rotation(centred @ axes, random) for _ in range(n_rotations)])
-        planes = axes @ planes[:, :n_bits]
+        spread = math.sqrt(CHECK_BITS * flip * (1 - flip))
+        deviations = max(math.sqrt(-3 * math.log(1 - recall)), 4)
+        radius = max(math.ceil(CHECK_BITS * flip + deviations * spread), flips.max())
+        keys = _learn_planes(sample - centre, 64 * math.ceil(n_tables * key_bits / 64), random)
+        planes = np.hstack([checks, keys])
         return cls(threshold, centre, planes, key_bits, n_tables, radius, cliques)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,26 +151,36 @@ class Codebook:
             padded = np.pad(units, ((0, 0), (0, -units.shape[1] % dims)))
             units = unit_rows(padded.reshape(len(units), -1, dims).sum(axis=1))
         elif len(self.cliques):
-            inside = units @ self.cliques.T > math.sqrt((1 + self.threshold) / 2) + 1e-9
+            inside = _within_half_angle(units, self.cliques, self.threshold)
             clique = np.where(inside.any(axis=1), inside.argmax(axis=1), -1)
         return np.packbits((units - self.centre) @ self.planes > 0, axis=1).view(np.int64), clique
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """Each code's key in each table."""
         n_bits = self.n_tables * self.key_bits
-        bits = np.unpackbits(np.ascontiguousarray(codes).view(np.uint8), axis=1, count=n_bits)
-        return bits.reshape(len(codes), self.n_tables, -1) @ (1 << np.arange(self.key_bits))
-
-    def candidates(self, codes: np.ndarray, table: int, due: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The ``due`` pairs of rows that lie within the radius and met in no earlier table."""
-        distances = np.zeros(due.shape, np.uint16)
-        for word in codes.T.astype(np.uint64):
+        bits = np.unpackbits(codes.view(np.uint8), axis=1)[:, CHECK_BITS:][:, :n_bits]
+        digits = bits.reshape(len(codes), self.n_tables, self.key_bits)
+        return digits @ (1 << np.arange(self.key_bits))
+
+    def within_radius(self, checks: np.ndarray) -> np.ndarray:
+        """For all pairs of check codes, whether they are near enough."""
+        distances = np.zeros((len(checks),) * 2, np.uint16)
+        for word in checks.T.astype(np.uint64):
             distances += np.bitwise_count(word[:, None] ^ word)
-        a, b = np.nonzero(due & (distances <= self.radius))
-        for keys in self.keys(codes).T[:table]:
-            apart = keys[a] != keys[b]
-            a, b = a[apart], b[apart]
-        return a, b
+        return distances <= self.radius
+
+    def first_tables(self, vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The first table in which rows ``a`` and ``b`` of the vectors share a key."""
+        first, apart = np.full(len(a), self.n_tables), np.arange(len(a))
+        for table, keys in enumerate(self.keys(self.encode(vectors)[0]).T):
+            met = keys[a[apart]] == keys[b[apart]]
+            first[apart[met]] = table
+            apart = apart[~met]
+        return first
+
+
+def _within_half_angle(units: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    return units @ centres.T > math.sqrt((1 + threshold) / 2) + 1e-9
 
 
 def _crowded_spots(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +201,8 @@ def _crowded_spots(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.
 class CodeSettings:
     """``recall`` is the chance aimed at for a pair right at the ``threshold`` of cosine.
 
-    The rotations are fitted on at most ``sample_rows`` distinct vectors.
+    A ``recall`` of 1 is exact: all pairs are compared, tile by tile. The rotations are fitted on at
+    most ``sample_rows`` distinct vectors.
     """
 
     threshold: float = 0.95
@@ -160,8 +211,8 @@ class CodeSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0.8 <= self.threshold <= 1 and 0 < self.recall < 1 and self.sample_rows > 0):
-            raise ValueError("Expected a threshold in [0.8, 1], a recall in (0, 1) and a sample")
+        if not (0.8 <= self.threshold <= 1 and 0 < self.recall <= 1 and self.sample_rows > 0):
+            raise ValueError("Expected a threshold in [0.8, 1], a recall in (0, 1] and a sample")
 
 
 def link_embeddings(
@@ -191,9 +242,11 @@ def link_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     codebook = fit_codebook(nodes, settings)
-    codes = stored(_encode(nodes, codebook))
-    found = _rerank(_retrieve(codes, codebook), nodes, codebook)
-    verdicts = _verdicts(nodes, stored(found.unionByName(_clique_links(codes))))
+    codes = _codes_with_cliques(nodes, codebook)
+    retrieved = stored(_retrieve(table_entries(codes), codebook))
+    in_pairs = _rerank_pairs(retrieved.where(F.isnotnull("partners")), nodes, codebook)
+    in_tiles = _rerank_tiles(retrieved.where(F.isnull("partners")), nodes, codebook)
+    verdicts = _verdicts(nodes, stored(in_pairs.union(in_tiles).union(_clique_links(codes))))
     component_id = F.coalesce("component_id", "vec_id")
     return lookup(rows.drop("vector"), verdicts, "vector_key", "vec_id", "left").select(
         "vec_id",
@@ -203,6 +256,26 @@ def link_embeddings(
     )
 
 
+def link_with_audit(
+    vectors: DataFrame,
+    settings: CodeSettings = CodeSettings(),
+    *,
+    least_recall: float = 0.95,
+    **columns: str,
+) -> tuple[DataFrame, float | None]:
+    """The saved result of :func:`link_embeddings`, and its :func:`audit_recall`.
+
+    While the audit finds less than ``least_recall``, the search is repeated with twice the tables,
+    and in the end exactly.
+    """
+    while True:
+        found = stored(link_embeddings(vectors, settings, **columns))
+        recall = audit_recall(vectors, found, settings, **columns)
+        if recall is None or recall >= least_recall or settings.recall == 1:
+            return found, recall
+        settings = replace(settings, recall=1 - (1 - settings.recall) ** 2)
+
+
 def audit_recall(
     vectors: DataFrame,
     found: DataFrame,
@@ -262,61 +335,125 @@ def fit_codebook(nodes: DataFrame, settings: CodeSettings) -> Codebook:
 
 def _encode(nodes: DataFrame, codebook: Codebook) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "vector"):
-            for _, alike in _by_length(batch):
+        for chunk in chunks(batches, _ROWS_AT_ONCE):
+            for _, alike in _by_length(chunk):
                 codes, clique = codebook.encode(matrix(alike["vector"]))
-                yield (
+                yield from (
                     alike.drop_columns("vector")
                     .append_column("clan", pa.array(clique, mask=clique < 0))
-                    .append_column("code", vector_column(codes))
+                    .append_column("check", vector_column(codes[:, : CHECK_BITS // 64]))
                     .append_column("keys", vector_column(codebook.keys(codes)))
+                    .to_batches()
                 )
 
     return nodes.select("node", "n_copies", F.size("vector").alias("dims"), "vector").mapInArrow(
-        encode, "node long, n_copies long, dims int, clan long, code array<long>, keys array<long>"
+        encode, "node long, n_copies long, dims int, clan long, check array<long>, keys array<long>"
+    )
+
+
+def _codes_with_cliques(nodes: DataFrame, codebook: Codebook) -> DataFrame:
+    """The stored codes, with further cliques for crowds too small a share to show in the sample.
+
+    Such a crowd overfills a bucket of the first table, where a few rows are enough to find it.
+    """
+    codes, n_crowded = stored(_encode(nodes, codebook)), _CROWDED_BUCKETS_AT_ONCE
+    while n_crowded == _CROWDED_BUCKETS_AT_ONCE and len(codebook.cliques) < MAX_CLIQUES:
+        loose = codes.where(F.isnull("clan") & (F.col("dims") == len(codebook.centre)))
+        loose = loose.select("node", F.col("keys")[0].alias("key"))
+        sizes = loose.groupBy("key").count().where(F.col("count") > 2 * SLICE_VECTORS)
+        crowded = dict(sizes.orderBy(F.desc("count"), "key").take(_CROWDED_BUCKETS_AT_ONCE))
+        if not (n_crowded := len(crowded)):
+            break
+        members = loose.where(F.col("key").isin(*crowded))
+        drawn = top_rows_per_group(members, ["key"], [F.xxhash64("node")], _ROWS_PER_CROWDED_BUCKET)
+        units = unit_rows(matrix(drawn.join(nodes, "node").select("vector").toArrow()["vector"]))
+        centres, _ = _crowded_spots(units, codebook.threshold)
+        n_inside = _within_half_angle(units, centres, codebook.threshold).sum(axis=0)
+        if not len(tight := centres[n_inside >= _LEAST_CLIQUE_ROWS]):
+            break
+        codebook = replace(codebook, cliques=np.vstack([codebook.cliques, tight])[:MAX_CLIQUES])
+        codes = stored(_encode(nodes, codebook))
+    return codes
+
+
+def table_entries(codes: DataFrame) -> DataFrame:
+    """One row of fixed size for each code and table, in the ``cell`` of its key there."""
+    return codes.select("*", F.posexplode("keys").alias("table", "key")).select(
+        F.concat_ws(":", "dims", "table", "key").alias("cell"),
+        F.lit(1 / SLICE_VECTORS).alias("load"),
+        *("node", "table", "clan", "check"),
     )
 
 
 def _candidates(tile: pa.Table, codebook: Codebook) -> tuple[np.ndarray, ...]:
-    """The pairs of rows that this tile, and no other, has to judge."""
+    """The pairs of rows that this tile, and no other of its table, has to judge."""
     own_slice, clan = tile["slice"].to_numpy(), tile["clan"].fill_null(-1).to_numpy()
     place = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else own_slice
     due = (place[:, None] < place) & ((clan[:, None] != clan) | (clan < 0))
-    return codebook.candidates(matrix(tile["code"], np.int64), tile["table"][0].as_py(), due)
+    return np.nonzero(due & codebook.within_radius(matrix(tile["check"], np.int64)))
+
 
+def _retrieve(entries: DataFrame, codebook: Codebook) -> DataFrame:
+    """The rows of the tables' tiles that have a candidate there.
 
-def _retrieve(codes: DataFrame, codebook: Codebook) -> DataFrame:
-    """The rows of the tables' tiles that have a candidate there."""
+    Where candidates are few, a row lists its ``partners``, so that a pair which meets in many
+    tables fetches its vectors once. Elsewhere that list is null, and the tile is judged whole.
+    """
 
     def with_candidates(tile: pa.Table) -> pa.Table:
-        involved = np.bincount(np.concatenate(_candidates(tile, codebook)), minlength=len(tile))
-        return tile.filter(involved > 0)
+        a, b = _candidates(tile, codebook)
+        n_partners = np.bincount(a, minlength=len(tile))
+        involved = n_partners + np.bincount(b, minlength=len(tile)) > 0
+        if len(a) > LISTED_PAIRS_PER_ROW * involved.sum():
+            unlisted = pa.nulls(len(tile), pa.list_(pa.int64()))
+            return tile.append_column("partners", unlisted).filter(involved)
+        bounds, partners = np.int32(bounds_of(n_partners)), tile["node"].to_numpy()[b]
+        listed = pa.ListArray.from_arrays(bounds, partners)
+        return tile.append_column("partners", listed).filter(n_partners > 0)
 
-    entries = codes.select("*", F.posexplode("keys").alias("table", "key")).select(
-        F.concat_ws(":", "dims", "table", "key").alias("cell"),
-        F.lit(1 / SLICE_VECTORS).alias("load"),
-        *("node", "table", "clan", "code"),
-    )
     tiles = covering_tiles(entries)
-    return tiles.groupBy(*TILE).applyInArrow(with_candidates, tiles.schema.toNullable())
+    schema = tiles.withColumn("partners", F.array("node")).schema.toNullable()
+    return tiles.groupBy(*TILE).applyInArrow(with_candidates, schema)
+
 
+def _links(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """The ``n_links`` and ``root`` of each ``node`` on the links from rows ``a`` to ``b``."""
+    ids, n_copies = rows["node"].to_numpy(), rows["n_copies"].to_numpy()
+    n_links = np.zeros(len(rows), np.int64)
+    np.add.at(n_links, np.concatenate([a, b]), n_copies[np.concatenate([b, a])])
+    found = pa.table({"node": ids, "n_links": n_links, "root": smallest_linked(ids, a, b)})
+    return found.filter(n_links > 0)
 
-def _rerank(tiles: DataFrame, nodes: DataFrame, codebook: Codebook) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there, and the ``root`` that they reach."""
 
+def _rerank_tiles(tiles: DataFrame, nodes: DataFrame, codebook: Codebook) -> DataFrame:
     def judge(tile: pa.Table) -> pa.Table:
-        a, b = _candidates(tile, codebook)
-        units = unit_rows(matrix(tile["vector"]))
+        (a, b), vectors = _candidates(tile, codebook), matrix(tile["vector"])
+        units = unit_rows(vectors)
         linked = (units @ units.T)[a, b] >= codebook.threshold
-        a, b = a[linked], b[linked]
-        ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-        n_links = np.zeros(len(tile), np.int64)
-        np.add.at(n_links, np.concatenate([a, b]), n_copies[np.concatenate([b, a])])
-        found = pa.table({"node": ids, "n_links": n_links, "root": smallest_linked(ids, a, b)})
-        return found.filter(n_links > 0)
+        linked &= codebook.first_tables(vectors, a, b) == tile["table"][0].as_py()
+        return _links(tile, a[linked], b[linked])
+
+    filled = tiles.drop("partners").join(nodes.select(*_NODE), "node")
+    return filled.groupBy(*TILE).applyInArrow(judge, _LINKS)
 
-    filled = tiles.join(nodes.select("node", "n_copies", "vector"), "node")
-    return filled.groupBy(*TILE).applyInArrow(judge, "node long, n_links long, root long")
+
+def _rerank_pairs(listed: DataFrame, nodes: DataFrame, codebook: Codebook) -> DataFrame:
+    others = [f"other_{name}" for name in _NODE]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pairs in chain.from_iterable(map(_by_length, chunks(batches, _ROWS_AT_ONCE))):
+            sides = (pa.table(pairs.select(names).columns, _NODE) for names in (_NODE, others))
+            rows, (a, b) = pa.concat_tables(sides), np.arange(2 * len(pairs)).reshape(2, -1)
+            units = unit_rows(vectors := matrix(rows["vector"]))
+            linked = (units[a] * units[b]).sum(axis=1) >= codebook.threshold
+            linked &= codebook.first_tables(vectors, a, b) == pairs["table"].to_numpy()
+            yield from _links(rows, a[linked], b[linked]).to_batches()
+
+    met = listed.select("table", "node", F.explode("partners").alias("partner"))
+    pairs = met.groupBy(F.least("node", "partner"), F.greatest("node", "partner")).min("table")
+    filled = pairs.toDF("node", "other_node", "table").join(nodes.select(*_NODE), "node")
+    filled = filled.join(nodes.select(*_NODE).toDF(*others), "other_node")
+    return filled.withColumn("dims", F.size("vector")).mapInArrow(judge, _LINKS)
 
 
 def _clique_links(codes: DataFrame) -> DataFrame:
@@ -354,10 +491,13 @@ def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def quantised_embedding_links(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count every embedding's near duplicates, and mark the one that stays of each group."""
+    """Count every embedding's near duplicates, and mark the one that stays of each group.
+
+    ``audited_recall`` is the share of a sample's true links that were found; null if it has none.
+    """
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
-    links = link_embeddings(vectors, CodeSettings(threshold=0.95))
-    return stored(links, output)
+    links, recall = link_with_audit(vectors, CodeSettings(threshold=0.95))
+    return stored(links.withColumn("audited_recall", F.lit(recall).cast("double")), output)
 
 
 # The result of quantised_embedding_links by brute force, in DuckDB SQL, for checking results.
@@ -375,6 +515,7 @@ WITH RECURSIVE usable AS MATERIALIZED (
     SELECT reach.vec_id, links.other FROM reach JOIN links ON links.vec_id = reach.other
 )
 SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
-       min(other) AS component_id, vec_id = component_id AS kept
+       min(other) AS component_id, vec_id = component_id AS kept,
+       (SELECT max(1.0::DOUBLE) FROM links) AS audited_recall
 FROM reach GROUP BY vec_id
 """

@@ -47,8 +47,10 @@ def lean_execution(spark: SparkSession) -> Iterator[None]:
 class ScratchTables:
     """Notes the scratch tables that :func:`stored` makes inside a ``with`` block."""
 
-    def __enter__(self) -> Self:
+    def __init__(self) -> None:
         self.folders: list[Location] = []
+
+    def __enter__(self) -> Self:
         self._token = _noted_by.set(self)
         return self
 
