@@ -1,19 +1,26 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents``; further columns are dropped, and an empty table stays
-empty throughout.
+last return the columns of ``documents``; further columns are dropped. Every stage reads texts of
+any length whole, and an empty table stays empty throughout.
+
+    python corpus_pipeline.py data/ --output tokens/
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.llm.bpe import compile_lexicon, encode_texts, tokenizer_path
-from vicinal.llm.frames import stored
+from vicinal.llm.frames import ScratchTables, stored
 from vicinal.llm.language import LanguageModel, drop_rejected_languages, identify_languages
-from vicinal.llm.mixing import RECIPE, mix_sources
+from vicinal.llm.mixing import RECIPE, identity, mix_sources, with_reading_order
 from vicinal.llm.near_duplicates import drop_near_duplicates
 from vicinal.llm.secret_scan import SecretModel, labelled_samples, redact_secrets
+from vicinal.session import get_session
+from vicinal.sources.folders import Location
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -21,40 +28,52 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the labelled languages, or in no sure one.
 
-    Null, empty and letterless texts go. A document without a label is judged like any other.
+    Null, empty and letterless texts go. A document without a label is judged like any other, but
+    texts of which none has one are refused. A tie between languages is not sure, and repeated rows
+    stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return drop_rejected_languages(docs, identify_languages(docs, LanguageModel.fit(docs)))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one with the smallest id of each group of exact, near and repeated copies."""
+    """Keep the one with the smallest id of each group of exact, near and repeated copies.
+
+    Null and empty texts form one group, and a similarity right at the threshold links.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and recount ``n_chars``. All rows stay, and a null text stays null."""
+    """Mask every secret and recount ``n_chars``. Repeated rows and null texts all stay."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     redacted = redact_secrets(docs, SecretModel.fit(labelled_samples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents as the recipe asks. Null languages and sources count too."""
+    """Leave out or repeat documents as the recipe asks. Null languages and sources count too.
+
+    Repeated rows each count, and a null text has no tokens.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), RECIPE).select(*DOCUMENT_COLUMNS)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids`` and ``n_tokens``; a null text has none.
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save every row, repeated or not, with ``ids`` and ``n_tokens`` in place of its text.
 
-    ``lossless`` confirms that decoding the ids gives the text back.
+    A null text has no ids. ``lossless`` confirms that decoding the ids gives the text back, and
+    ``identity`` lets :func:`in_reading_order` find the row's place in the mix.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     lexicon = compile_lexicon(docs, tokenizer_path())
-    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256)
+    digested = docs.withColumns({"identity": identity(), "text_sha256": text_sha256})
     encoded = encode_texts(digested, lexicon, round_trip=True)
     lossless = F.sha2("decoded", 256) == F.col("text_sha256")
-    return encoded.withColumn("lossless", lossless).drop("decoded")
+    return stored(encoded.withColumn("lossless", lossless).drop("decoded"), output)
 
 
 STAGES = [
@@ -66,9 +85,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet and reading it back."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
+
+    The last goes into ``output``, a new folder, or else into scratch space. The tables of every
+    other stage are removed as soon as the next one is done.
+    """
+    if output:
+        Location(spark, output).require_absent()
+    docs, earlier = spark.read.parquet(f"{sf_dir}/documents.parquet"), ScratchTables()
+    *preparing, (_, finish) = STAGES
+    for _, stage in preparing:
+        with ScratchTables() as own:
+            docs = stored(stage(spark, docs, sf_dir))
+        earlier.remove()
+        earlier = own
+    tokens = finish(spark, docs, sf_dir, output)
+    earlier.remove()
+    return tokens
+
+
+def in_reading_order(tokens: DataFrame) -> DataFrame:
+    """The result of :func:`run`, sorted by the seeded ``epoch`` and ``place`` of the mix."""
+    return with_reading_order(tokens, RECIPE).orderBy("epoch", "place")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="folder to create for the token ids")
+    args = parser.parse_args(argv)
+    run(get_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
