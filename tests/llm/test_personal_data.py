@@ -84,7 +84,7 @@ def scan(spark, texts, policy=DisclosurePolicy()):
 
 def test_entity_spans_match_brute_force(spark):
     random = Random(0)
-    bits = ["a@b.c", "_", "@", ".", "1.2", "255", "256", "0", "+1", " ", "-", "(55)", CARD, "😀", "x"]
+    bits = [*"a@b.c _ @ . 1.2 255 256 0 +1".split(), " ", "-", "(55)", CARD, "😀", "x"]
     texts = ["".join(random.choices(bits, k=i % 30)) for i in range(900)]
     texts += ["a@b.c_d@e.f", "00000000000000000001.2.3.4.5.6.7.8", f"{CARD} 0", "+1 (017) 555-7713"]
     for text, spans in zip(texts, scan(spark, texts), strict=True):

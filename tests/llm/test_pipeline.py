@@ -1,11 +1,15 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, in_reading_order, main
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, with_clashes
 from vicinal.llm.bpe import tokenizer_path
 from vicinal.llm.frames import stored
+from vicinal.llm.mixing import RECIPE, mix_sources
+from vicinal.plans.scratch import scratch_path
 
 
 def test_every_stage_takes_effect(spark):
@@ -27,6 +31,9 @@ def test_every_stage_takes_effect(spark):
     assert mixed.where(F.col("source") == "web").count() < 27
     assert encoded.where(F.col("lossless")).count() == mixed.count()
     assert by_id(encoded)[40].ids == Tokenizer.from_file(tokenizer_path()).encode(masked).ids
+    order = ["epoch", "place", "doc_id"]
+    seeded = mix_sources(redacted, RECIPE).select(order).collect()
+    assert in_reading_order(encoded).select(order).collect() == sorted(seeded)
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
@@ -39,7 +46,12 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     assert stage(spark, docs.limit(0), "").collect() == []
 
 
-def test_the_whole_run(spark, odd_data_dir):
-    encoded = run(spark, odd_data_dir)
+def test_the_whole_run_saves_its_result_and_leaves_little_behind(spark, odd_data_dir, tmp_path):
+    scratch = Path(scratch_path(spark, "")).parent
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    tables, batch_bytes = set(scratch.iterdir()), spark.conf.get(setting)
+    main([odd_data_dir, "--output", f"{tmp_path}/tokens"])
+    assert len(set(scratch.iterdir()) - tables) <= 2 and spark.conf.get(setting) == batch_bytes
+    encoded = spark.read.parquet(f"{tmp_path}/tokens")
     n_rows, n_lossless = encoded.agg(F.count("*"), F.count_if("lossless")).first()
     assert n_rows == n_lossless > 500
