@@ -27,7 +27,8 @@ from vicinal.kernels.batches import sortable
 from vicinal.plans.ordering import Numbered, number_rows
 from vicinal.plans.sizing import sample_share, task_count
 from vicinal.plans.tasks import cogroup_by_task, copies_needed, group_by_task, piece_count
-from vicinal.sources.buckets import Buckets, is_among
+from vicinal.plans.visits import visit
+from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
 
 MIN_SECTION_ROWS = 5_000
@@ -42,7 +43,7 @@ _MAX_SCAN_RANGES = 32
 _SMALLEST_THINNED_SHARE = 1 / 16
 
 # Hashing deals sections out unevenly, which several per bucket make up for.
-_SECTIONS_PER_BUCKET = 4
+SECTIONS_PER_BUCKET = 4
 
 
 def most_marks(dims: int) -> int:
@@ -233,16 +234,20 @@ def _own_task(id_column: str, cuts: np.ndarray, copies: np.ndarray) -> Column:
 
 @dataclass(frozen=True)
 class StoredSections:
-    """Entries bucketed by ``section``. Sections overlap by the spacing of their marks."""
+    """Entries bucketed by ``section``. Sections overlap by the spacing of their marks.
+
+    ``amendments`` change them for a search; see :func:`vicinal.plans.visits.visit`.
+    """
 
     buckets: Buckets
     cuts: np.ndarray
+    amendments: DataFrame | None = None
 
     @classmethod
     def save(
         cls, entries: DataFrame, marks: Marks, n_buckets: int, folder: Location
     ) -> "StoredSections":
-        sections = Sections(marks, marks.spacing, n_buckets * _SECTIONS_PER_BUCKET)
+        sections = Sections(marks, marks.spacing, n_buckets * SECTIONS_PER_BUCKET)
         buckets = Buckets.save(sections.numbered(entries), "section", n_buckets, folder / "buckets")
         np.save(cuts := io.BytesIO(), sections.cuts)
         (folder / "cuts.npy").write_bytes(cuts.getvalue())
@@ -266,23 +271,4 @@ class StoredSections:
         """
         numbers = np.arange(len(self.cuts) + 1)
         probes = probes.withColumn("section", step_function("key", self.cuts, numbers, "right"))
-        counted = probes.groupBy("section").count().toArrow().sort_by("section")
-        wanted = counted["section"].to_numpy()
-        copies = copies_needed(counted["count"].to_numpy() * reach, n_cores=1)
-        calm, busy, copies = wanted[copies == 1], wanted[copies > 1], copies[copies > 1]
-        is_busy = is_among("section", busy)
-        in_place = (
-            probes.where(~is_busy)
-            .groupBy("section")
-            .cogroup(self.buckets.with_keys(calm).groupBy("section"))
-            .applyInArrow(answer, schema)
-        )
-        if len(busy) == 0:
-            return in_place
-        first = step_function("section", busy[1:], np.cumsum(copies) - copies, "right")
-        n_copies = step_function("section", busy[1:], copies, "right")
-        own_task = first + F.pmod(F.hash("query_id"), n_copies)
-        every_task = F.explode(F.sequence(first, first + n_copies - 1))
-        dealt = probes.where(is_busy).withColumn("_task", own_task)
-        copied = self.buckets.rows.where(is_busy).withColumn("_task", every_task)
-        return in_place.union(cogroup_by_task(dealt, copied, int(copies.sum()), answer, schema))
+        return visit(self.buckets, probes, "query_id", reach, answer, schema, self.amendments)
