@@ -1,7 +1,7 @@
 """Checks and arithmetic on array columns.
 
-Nothing here uses a higher-order function, because those leave whole-stage code generation.
-Work per axis is unrolled instead.
+Higher-order functions leave whole-stage code generation, so work per axis is unrolled wherever
+that stays small enough to compile.
 """
 
 import math
@@ -9,12 +9,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from numbers import Integral
-from operator import add
+from operator import add, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+MAX_UNROLLED_AXES = 16
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -93,6 +95,22 @@ def sum_of_squares(terms: Iterable[Column]) -> Column:
     return reduce(add, (term * term for term in terms))
 
 
+def squared_distance(one: str, other: str, dims: int, dtype: str) -> Column:
+    """The squared distance between two vector columns, added up in axis order."""
+    if dims <= MAX_UNROLLED_AXES:
+        return sum_of_squares(map(sub, axes(one, dims, dtype), axes(other, dims, dtype)))
+    differences = F.zip_with(one, other, lambda a, b: a.cast(dtype) - b.cast(dtype))
+    return F.aggregate(differences, F.lit(0).cast(dtype), lambda total, x: total + x * x)
+
+
+def unless_overflowed(cost: str, dtype: str) -> Column:
+    """A cost from a task, or an error if that has marked it as beyond a BIGINT."""
+    if dtype == "double":
+        return F.col(cost)
+    too_large = F.raise_error("A distance exceeds 2^63; cast the vectors to doubles")
+    return F.when(F.abs(cost) == 2**63 - 1, too_large).otherwise(F.col(cost))
+
+
 def from_double(dist_sq: str, dtype: str) -> Column:
     """A squared distance that was added up in doubles, which is exact for integers below 2^53."""
     if dtype == "double":

@@ -15,6 +15,43 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.
     return values.astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
+def exact_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like :func:`matrix`, in a type in which distances between integer vectors are exact.
+
+    Doubles do up to 2^53. Larger coordinates get extended precision, whose 64-bit significand
+    holds every BIGINT, and which beyond them rounds instead of wrapping.
+    """
+    rough = matrix(vectors)
+    if not rough.size or not pa.types.is_integer(vectors.type.value_type):
+        return rough
+    if rough.shape[1] * (2 * max(-rough.min(), rough.max())) ** 2 < 2**53:
+        return rough
+    if np.finfo(np.longdouble).nmant < 63:
+        raise OverflowError("This platform lacks the precision for distances beyond 2^53")
+    return matrix(vectors, np.longdouble)
+
+
+def byte_matrix(values: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long binary values as a matrix with one row each."""
+    fixed = values.combine_chunks().cast(pa.binary(width := len(values[0].as_py())))
+    data = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
+    return data.reshape(-1, width)
+
+
+def byte_column(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes as a binary column."""
+    data = pa.py_buffer(np.ascontiguousarray(rows))
+    return pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, data]).cast("binary")
+
+
+def list_column(
+    values: np.ndarray | pa.Array, rows: np.ndarray, n_rows: int, null: np.ndarray | None = None
+) -> pa.ListArray:
+    """A list for each row, from values and their ascending row numbers."""
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values, mask=None if null is None else pa.array(null))
+
+
 def sortable(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Integer keys, or binary keys of one length, as an array that sorts the way Spark does."""
     if pa.types.is_integer(keys.type):

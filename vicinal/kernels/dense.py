@@ -17,20 +17,20 @@ def rough_distances(
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Squared distances to all ``others``, a few rows at a time, with each row's error bound."""
     origin = np.median(others[:: len(others) // _MEDIAN_ROWS + 1], axis=0)
-    others = others - origin
+    others = (others - origin).astype(float, copy=False)
     norms = np.square(others).sum(axis=1)
     # Two more axes make the product |a|^2 - 2 a.b + |b|^2.
     right = np.column_stack([others, norms, np.ones(len(others))]).T
     rounding = 8 * len(right) * np.finfo(float).eps
     step = max(_CELLS_AT_ONCE // len(others), _MIN_ROWS_AT_ONCE)
     for first in range(0, len(vectors), step):
-        some = vectors[first : first + step] - origin
+        some = (vectors[first : first + step] - origin).astype(float, copy=False)
         own = np.square(some).sum(axis=1, keepdims=True)
         rough = np.column_stack([-2 * some, np.ones(len(some)), own]) @ right
         yield slice(first, first + len(some)), rough, rounding * (own + norms.max())
 
 
-def _kth_bound(values: np.ndarray, k: int) -> np.ndarray:
+def kth_bound(values: np.ndarray, k: int) -> np.ndarray:
     """At least each row's k-th smallest value, from the minima of a few piles of columns."""
     if k == 1:
         return values.min(axis=1)
@@ -52,7 +52,7 @@ def nearest_dense(points: Points, queries: Queries, equal: bool = True) -> Match
         if points.latest > some.times.min():
             rough[points.times > some.times[:, None]] = np.inf
         sure = rough if equal else np.where(rough > error, rough, np.inf)
-        cutoff = np.minimum(_kth_bound(sure, some.k.max()), some.limit)[:, None] + 2 * error
+        cutoff = np.minimum(kth_bound(sure, some.k.max()), some.limit)[:, None] + 2 * error
         query, point = np.divmod(np.flatnonzero(~(rough > cutoff)), len(points))
         met = Matches(query, point, distances(some, query, points, point, equal))
         best = met.within(some.limit).best(some.k)
@@ -85,7 +85,7 @@ def nearest_both_ways(left: Points, right: Points, k: int) -> tuple[Matches, Mat
     forth, back = [], []
     for rows, rough, error in rough_distances(left.vectors, right.vectors):
         open_to = rough if right_needed.all() else np.where(right_needed, rough, np.inf)
-        cutoff = _kth_bound(open_to, k)[:, None] + 2 * error
+        cutoff = kth_bound(open_to, k)[:, None] + 2 * error
         row, column = np.nonzero(~(rough > cutoff) & right_needed)
         forth.append(Matches(row + rows.start, column, rough[row, column]))
 
@@ -106,6 +106,25 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray, k: int = 1) -> Mat
     return nearest_dense(points, Queries.plain(vectors, k))
 
 
+def cells_in_reach(
+    vectors: np.ndarray, centres: np.ndarray, limit: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a vector's row number and a centre whose cell may come within its squared limit.
+
+    A cell is out of reach if the wall between its centre and the vector's nearest one is.
+    """
+    home = nearest_centres(vectors, centres)
+    from_home = rough_distances(centres[home.point], centres)
+    codes = []
+    for rows, rough, error in rough_distances(vectors, centres):
+        _, apart, apart_error = next(from_home)
+        lead = np.maximum(rough - home.dist_sq[rows, None] - 4 * error, 0)
+        with np.errstate(invalid="ignore"):
+            walled_off = np.square(lead) > 4 * (apart + apart_error) * limit[rows, None]
+        codes.append(np.flatnonzero(~walled_off) + rows.start * len(centres))
+    return np.divmod(np.concatenate(codes), len(centres))
+
+
 def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of each group's rows."""
     return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])

@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 
 from vicinal.kernels.batches import ranges
-from vicinal.kernels.matches import Matches, Points, Queries, add_square, distances
+from vicinal.kernels.matches import Matches, Points, Queries, distances
 
 LEAF_ROWS = 12
 _QUERIES_AT_ONCE = 4096
@@ -19,12 +19,12 @@ _LEAST_HISTORY_ROWS = 256
 def box_gaps(
     queries: Queries, row: np.ndarray, low: np.ndarray, high: np.ndarray, box: np.ndarray
 ) -> np.ndarray:
-    """Squared distances from queries to boxes, pair by pair; NaN if a box lacks the query's key."""
-    gap = np.zeros(len(row))
+    """The least costs within boxes, pair by pair; NaN if a box lacks the query's key."""
+    gap = np.zeros(len(row), np.result_type(queries.vectors, low, float))
     for axis, (values, lows, highs) in enumerate(zip(queries.axes, low, high, strict=True)):
         value = values.take(row)
-        value -= np.minimum(np.maximum(value, lows.take(box)), highs.take(box))
-        add_square(gap, value, axis < queries.key_axes)
+        best_within = np.clip if axis < queries.key_axes else queries.measure.best_within
+        queries.add_axis(gap, axis, value, best_within(value, lows.take(box), highs.take(box)))
     return gap
 
 
@@ -122,14 +122,14 @@ class KdTree:
 
     def rough_bound(self, queries: Queries, equal: bool) -> np.ndarray:
         """A cheap upper bound on each query's k-th distance."""
-        bound = np.empty(len(queries))
+        bound = np.empty(len(queries), np.result_type(queries.vectors, self.low, float))
         for rows, (some, _) in self._in_groups(queries, partial(self._guess, equal=equal)):
             bound[rows] = some
         return bound
 
     def _in_groups(self, queries: Queries, work: Callable) -> Iterator[tuple[np.ndarray, Any]]:
         """Work on similar queries together, and on fewer at once if the work returns None."""
-        leaf = self.descend(queries.vectors, self.left == 0)
+        leaf = self.descend(queries.starts(), self.left == 0)
         k_class = np.frexp(np.maximum(queries.k, LEAF_ROWS))[1]
         order = np.argsort(k_class.astype(np.int64) * len(self.order) + self.start.take(leaf))
         pending = np.split(order, np.flatnonzero(np.diff(k_class[order])) + 1) if len(order) else []

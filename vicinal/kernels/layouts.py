@@ -11,7 +11,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 
 from vicinal.kernels.batches import sorted_distinct
-from vicinal.kernels.dense import nearest_centres, nearest_dense, rough_centres, rough_distances
+from vicinal.kernels.dense import cells_in_reach, nearest_centres, nearest_dense, rough_centres
 from vicinal.kernels.kdtree import KdTree, box_gaps
 from vicinal.kernels.matches import Matches, Points, Queries, fingerprints, needed_copies
 
@@ -74,6 +74,7 @@ class BoxLayout:
 
     def shrink(self, regions: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> None:
         """Replace every region by the measured bounding box of all of its points."""
+        self.low, self.high = np.array([self.low, self.high], np.result_type(self.low, lows, highs))
         self.low[:, regions], self.high[:, regions] = lows.T, highs.T
         for node in reversed(self._divided):
             left = self.tree.left[node]
@@ -128,7 +129,7 @@ class PivotLayout:
     def __init__(self, sample: Points, n_tiles: int) -> None:
         step = max(len(sample) // (self._WITNESSES_PER_TILE * max(n_tiles, 64)), 1)
         self.witnesses = sample.take(slice(None, None, step))
-        self.centres = rough_centres(self.witnesses.vectors, n_tiles, self._PASSES)
+        self.centres = rough_centres(self.witnesses.vectors.astype(float), n_tiles, self._PASSES)
         self.n_tiles = len(self.centres)
 
     def tile_of(self, vectors: np.ndarray) -> np.ndarray:
@@ -137,17 +138,7 @@ class PivotLayout:
     def visits(self, queries: Queries, equal: bool) -> Visits:
         bound = nearest_dense(self.witnesses, queries, equal).bound(queries.k)
         limit = np.minimum(bound, queries.limit)
-        home = nearest_centres(queries.vectors, self.centres)
-        from_query = rough_distances(queries.vectors, self.centres)
-        from_home = rough_distances(self.centres[home.point], self.centres)
-        codes = []
-        for rows, rough, error in from_query:
-            _, apart, apart_error = next(from_home)
-            lead = np.maximum(rough - home.dist_sq[rows, None] - 4 * error, 0)
-            with np.errstate(invalid="ignore"):
-                walled_off = np.square(lead) > 4 * (apart + apart_error) * limit[rows, None]
-            codes.append(np.flatnonzero(~walled_off) + rows.start * self.n_tiles)
-        return Visits(*np.divmod(np.concatenate(codes), self.n_tiles), limit)
+        return Visits(*cells_in_reach(queries.vectors, self.centres, limit), limit)
 
     search = staticmethod(nearest_dense)
 

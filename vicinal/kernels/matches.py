@@ -7,8 +7,9 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from vicinal.kernels.batches import matrix, place_in_run, sorted_distinct
+from vicinal.kernels.batches import exact_matrix, place_in_run, sorted_distinct
 from vicinal.kernels.bits import scramble
+from vicinal.kernels.measures import SQUARED_EUCLIDEAN, Measure
 
 
 def _column(table: pa.Table, name: str, default: float) -> np.ndarray:
@@ -19,19 +20,25 @@ def _column(table: pa.Table, name: str, default: float) -> np.ndarray:
 
 def _coordinates(table: pa.Table) -> tuple[np.ndarray, int]:
     """The vectors, and how many leading axes spell out the table's ``_group``, if it has one."""
-    vectors = matrix(table["vec"])
+    vectors = exact_matrix(table["vec"])
     if "_group" not in table.column_names:
         return vectors, 0
     halves = np.divmod(table["_group"].to_numpy(), 2**32)
     return np.column_stack([*halves, vectors]), len(halves)
 
 
-def add_square(total: np.ndarray, difference: np.ndarray, is_key: bool) -> None:
-    """Add one axis to squared distances. Any difference on a key axis makes them NaN."""
-    if is_key:
-        total[difference != 0] = np.nan
-    else:
-        total += np.square(difference, out=difference)
+def reported(costs: np.ndarray, dtype: str) -> np.ndarray:
+    """Costs as a ``"double"`` or a ``"long"``; in the latter, the extremes stand for overflow."""
+    if dtype == "double":
+        return costs.astype(np.float64, copy=False)
+    largest = np.longdouble(2) ** 63 - 1
+    return (costs if costs.dtype == np.float64 else costs.clip(-largest, largest)).astype(np.int64)
+
+
+def rounded_up(limits: np.ndarray) -> np.ndarray:
+    """The least doubles that are no smaller."""
+    doubles = limits.astype(np.float64)
+    return np.where(doubles < limits, np.nextafter(doubles, np.inf), doubles)
 
 
 class _Rows:
@@ -74,7 +81,8 @@ class Queries(_Rows):
     """Each wants its ``k`` nearest points within ``limit`` whose time is not after its own.
 
     A query may overlook points that are not ``slack`` times nearer than ``k`` others that it
-    returns. Both ``limit`` and ``slack`` apply to squared distances.
+    returns. Both ``limit`` and ``slack`` apply to squared distances, or to whatever else the
+    ``measure`` counts as cost.
     """
 
     vectors: np.ndarray
@@ -83,9 +91,10 @@ class Queries(_Rows):
     slack: np.ndarray
     times: np.ndarray
     key_axes: int = 0
+    measure: Measure = SQUARED_EUCLIDEAN
 
     @classmethod
-    def of(cls, table: pa.Table, k: int = 1) -> "Queries":
+    def of(cls, table: pa.Table, k: int = 1, measure: Measure = SQUARED_EUCLIDEAN) -> "Queries":
         vectors, key_axes = _coordinates(table)
         return cls(
             vectors,
@@ -94,6 +103,7 @@ class Queries(_Rows):
             _column(table, "_slack", 1.0),
             _column(table, "_time", 0),
             key_axes,
+            measure,
         )
 
     @classmethod
@@ -102,6 +112,18 @@ class Queries(_Rows):
         ones = np.ones(len(vectors))
         return cls(vectors, np.full(len(vectors), k), np.inf * ones, ones, 0 * ones)
 
+    def add_axis(self, total: np.ndarray, axis: int, own: np.ndarray, other: np.ndarray) -> None:
+        """Add one axis to costs. Any difference on a key axis makes them NaN."""
+        if axis < self.key_axes:
+            total[own != other] = np.nan
+        else:
+            self.measure.add_axis(total, own, other.astype(total.dtype, copy=False))
+
+    def starts(self) -> np.ndarray:
+        """The positions near which the best points are likely to lie."""
+        keys, coordinates = np.hsplit(self.vectors, [self.key_axes])
+        return np.hstack([keys, self.measure.ideal(coordinates)])
+
     def reach(self, bound: np.ndarray) -> np.ndarray:
         """How far to keep looking, given that ``k`` points are known within ``bound``."""
         settled = (bound <= self.limit) & (bound < np.inf)
@@ -116,11 +138,9 @@ def distances(
     NaN marks a point that has another key or is later than the query, or is equal to it unless
     ``equal`` is set.
     """
-    dist_sq = np.zeros(point.shape)
+    dist_sq = np.zeros(point.shape, np.result_type(queries.vectors, points.vectors, float))
     for axis, (own, other) in enumerate(zip(queries.axes, points.axes, strict=True)):
-        difference = other.take(point)
-        difference -= own.take(query)
-        add_square(dist_sq, difference, axis < points.key_axes)
+        queries.add_axis(dist_sq, axis, own.take(query), other.take(point))
     if points.latest > queries.times.min():
         dist_sq[points.times.take(point) > queries.times.take(query)] = np.nan
     if not equal:
@@ -167,7 +187,7 @@ class Matches(NamedTuple):
     def bound(self, k: np.ndarray) -> np.ndarray:
         """Of pairs from :meth:`best`, each query's k-th distance; infinite if it has fewer."""
         last = self.kth(k)
-        bound = np.full(len(k), np.inf)
+        bound = np.full(len(k), np.inf, self.dist_sq.dtype)
         bound[last.query] = last.dist_sq
         return bound
 
@@ -175,7 +195,7 @@ class Matches(NamedTuple):
 def fingerprints(vectors: np.ndarray) -> np.ndarray:
     """A hash per vector, to bring copies together without sorting on every axis."""
     mixed = np.zeros(len(vectors), np.uint64)
-    for axis in (vectors + 0.0).view(np.uint64).T:
+    for axis in np.add(vectors, 0.0, dtype=np.float64).view(np.uint64).T:
         mixed = scramble(mixed ^ axis)
     return mixed
 

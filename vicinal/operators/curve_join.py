@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import Grid, arithmetic_type, from_double
+from vicinal.functions.vectors import Grid, arithmetic_type, unless_overflowed
+from vicinal.kernels.matches import reported
 from vicinal.kernels.windows import windows
 from vicinal.operators.curves import Curves, random_shifts, require_k, side_quota
 from vicinal.operators.points import measure_grid
@@ -145,12 +146,12 @@ class WindowSearch:
     ) -> DataFrame:
         """Cut the windows; ``meet`` applies a function with a given schema to every section."""
         fields = [probes.schema["query_id"], probes.schema["round_no"], entries.schema["id"]]
-        schema = StructType(fields).add("dist_sq", "double")
+        dtype = arithmetic_type(probes, entries)
+        schema = StructType(fields).add("dist_sq", dtype)
         if not self.shortlist:
             schema.add(entries.schema["vec"]).add("step", "long")
-        found = meet(partial(_answer, self), schema.toNullable())
-        dist_sq = from_double("dist_sq", arithmetic_type(probes, entries))
-        found = found.withColumn("dist_sq", dist_sq)
+        found = meet(partial(_answer, self, dtype), schema.toNullable())
+        found = found.withColumn("dist_sq", unless_overflowed("dist_sq", dtype))
         if self.shortlist:
             return found
         return (
@@ -160,7 +161,7 @@ class WindowSearch:
         )
 
 
-def _answer(search: WindowSearch, probes: pa.Table, section: pa.Table) -> pa.Table:
+def _answer(search: WindowSearch, dtype: str, probes: pa.Table, section: pa.Table) -> pa.Table:
     if not probes.num_rows or not section.num_rows:
         return pa.table({})
     section, parts = section.sort_by("id"), []
@@ -171,16 +172,17 @@ def _answer(search: WindowSearch, probes: pa.Table, section: pa.Table) -> pa.Tab
         else:
             details = {"vec": section["vec"].take(found.point), "step": step}
         asked = {name: some[name].take(found.query) for name in ("query_id", "round_no")}
-        pairs = {"id": section["id"].take(found.point), "dist_sq": found.dist_sq}
+        pairs = {"id": section["id"].take(found.point), "dist_sq": reported(found.dist_sq, dtype)}
         parts.append(pa.table(asked | pairs | details))
     return pa.concat_tables(parts)
 
 
-def nearest_candidates(candidates: DataFrame, k: int) -> DataFrame:
+def nearest_candidates(candidates: DataFrame, k: int, point_cols: Sequence[str] = ()) -> DataFrame:
     """Each query's ``k`` nearest among a bounded number of candidates, which may repeat."""
-    pooled = candidates.select("query_id", "id", "dist_sq").repartition("query_id").distinct()
+    found = ["id", "dist_sq", *point_cols]
+    pooled = candidates.select("query_id", *found).repartition("query_id").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("dist_sq", "id"))
-    return pooled.select("query_id", rank.alias("rank"), "id", "dist_sq").where(F.col("rank") <= k)
+    return pooled.select("query_id", rank.alias("rank"), *found).where(F.col("rank") <= k)
 
 
 def pool_candidates(candidates: DataFrame) -> DataFrame:

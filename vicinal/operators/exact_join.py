@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import arithmetic_type, from_double
+from vicinal.functions.vectors import arithmetic_type, unless_overflowed
 from vicinal.kernels.batches import chunks, split_by
 from vicinal.kernels.dense import nearest_both_ways, nearest_dense, nearest_others
 from vicinal.kernels.layouts import BoxLayout, Layout, PivotLayout
-from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
+from vicinal.kernels.matches import Matches, Points, Queries, needed_copies, reported
+from vicinal.kernels.measures import MEASURES, SQUARED_EUCLIDEAN, Measure
+from vicinal.operators.copies import answers_for_copies, distinct_queries
 from vicinal.operators.curves import require_k
 from vicinal.plans.ordering import top_rows, top_rows_per_group
 from vicinal.plans.scratch import checkpoint
@@ -53,6 +55,7 @@ def knn_join_exact(
     factor: float = 1.0,
     query_cols: Sequence[str] = (),
     point_cols: Sequence[str] = (),
+    measure: Measure = SQUARED_EUCLIDEAN,
 ) -> DataFrame:
     """Each query's ``k`` nearest points, however far away, for integer or real vectors.
 
@@ -67,39 +70,45 @@ def knn_join_exact(
         factor: Lets the distance at any rank be up to this many times the true one.
         query_cols: Columns of the queries to keep in the result.
         point_cols: Columns of the points to bring along, which saves joining them back.
+        measure: The cost that ``dist_sq`` holds; see :func:`knn_join_by`.
     """
     if not isinstance(k, Column):
         require_k(k)
     if factor < 1:
         raise ValueError("factor must be at least 1")
+    if measure is not SQUARED_EUCLIDEAN and (factor > 1 or not include_equal):
+        raise ValueError("factor and include_equal apply to Euclidean distances only")
+    dtype = arithmetic_type(queries, points)
     asked = queries.select(
         "query_id",
         *query_cols,
-        *_position(same, as_of and as_of[0]),
+        *_position(dtype, same, as_of and as_of[0]),
         (F.lit(k).cast("long") + int(exclude_self)).alias("_k"),
         F.lit(max_dist_sq).cast("double").alias("_limit"),
         F.lit(float(factor) ** 2).alias("_slack"),
     ).where((F.col("_k") > int(exclude_self)) & (F.col("_limit") >= 0) & F.col("_takes_part"))
-    known = points.select("id", *point_cols, *_position(same, as_of and as_of[1]))
+    known = points.select("id", *point_cols, *_position(dtype, same, as_of and as_of[1]))
     asked, known = asked.drop("_takes_part"), known.where(F.col("_takes_part")).drop("_takes_part")
 
     def layout(dims: int) -> type[Layout]:
-        return BoxLayout if same or dims <= MAX_TREE_AXES else PivotLayout
+        needs_boxes = same or measure is not SQUARED_EUCLIDEAN
+        return BoxLayout if needs_boxes or dims <= MAX_TREE_AXES else PivotLayout
 
     kept, brought = ["query_id", *query_cols, "_k"], ["id", *point_cols]
 
     def report(some: pa.Table, tile: pa.Table, matches: Matches) -> pa.Table:
         rows, first = np.unique(matches.query, return_index=True)
-        pairs = tile.select(brought).take(matches.point).add_column(0, "dist_sq", [matches.dist_sq])
+        dist_sq = reported(matches.dist_sq, dtype)
+        pairs = tile.select(brought).take(matches.point).add_column(0, "dist_sq", [dist_sq])
         columns = [column.combine_chunks() for column in pairs.columns]
         found = pa.StructArray.from_arrays(columns, pairs.column_names)
         offsets = np.append(first, len(found)).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, found)
         return some.select(kept).take(rows).append_column("_found", lists)
 
-    found = F.array(F.struct(F.lit(0.0).alias("dist_sq"), *brought)).alias("_found")
+    found = F.array(F.struct(F.lit(0).cast(dtype).alias("dist_sq"), *brought)).alias("_found")
     schema = asked.select(kept).schema.add(known.select(found).schema[0]).toNullable()
-    tiling = Tiling.plan(asked, known, include_equal, layout)
+    tiling = Tiling.plan(asked, known, include_equal, measure, layout)
     if tiling is None:
         lists, short = queries.sparkSession.createDataFrame([], schema), True
     else:
@@ -111,14 +120,33 @@ def knn_join_exact(
         *query_cols,
         "rank",
         "_point.id",
-        from_double("_point.dist_sq", arithmetic_type(queries, points)).alias("dist_sq"),
+        unless_overflowed("_point.dist_sq", dtype).alias("dist_sq"),
         *(f"_point.{name}" for name in point_cols),
     )
 
 
-def _position(group: str | None, time: str | None) -> list[Column]:
+def knn_join_by(queries: DataFrame, points: DataFrame, k: int, measure: Measure | str) -> DataFrame:
+    """Each query's ``k`` truly best points under a measure, with their ``score``.
+
+    The measure is ``"manhattan"``, ``"chebyshev"``, ``"squared_euclidean"``, ``"inner_product"``
+    (of which more is better), or a :class:`Measure` of your own. It brings the bound by which tiles
+    and boxes are skipped. Equal queries are searched once, as under a product all points can tie.
+    """
+    if isinstance(measure, str):
+        if measure not in MEASURES:
+            raise ValueError(f"{measure} is none of the measures {', '.join(MEASURES)}")
+        measure = MEASURES[measure]
+    numbered = distinct_queries(queries).withColumn("query_id", F.monotonically_increasing_id())
+    asked = checkpoint(numbered)
+    found = knn_join_exact(asked, points, k, query_cols=["vector_key"], measure=measure)
+    best = answers_for_copies(queries, found.withColumn("ids", F.array("id")), k)
+    # Adding zero turns the negative of zero into zero.
+    return best.withColumn("score", F.col("dist_sq") * measure.sign + 0).drop("dist_sq")
+
+
+def _position(dtype: str, group: str | None, time: str | None) -> list[Column]:
     """The columns that say where and when a row is, and whether it takes part at all."""
-    columns, takes_part = [F.col("vec").cast("array<double>").alias("vec")], F.lit(True)
+    columns, takes_part = [F.col("vec").cast(f"array<{dtype}>").alias("vec")], F.lit(True)
     if group:
         columns.append(F.col(group).cast("long").alias("_group"))
         takes_part &= F.col(group).isNotNull()
@@ -188,7 +216,7 @@ def knn_join_few(
     values. More than ``MAX_FEW_QUERIES`` queries fall back on :func:`knn_join_exact`.
     """
     require_k(k)
-    groups = [per] if per else []
+    groups, dtype = [per] if per else [], arithmetic_type(queries, points)
     points = points.select(*groups, "id", "vec").dropna(subset=[*groups, "id"])
     few = collect_if_small(queries.select("query_id", "vec"), MAX_FEW_QUERIES)
     if few is None or few.num_rows == 0 or k == 0:
@@ -205,12 +233,13 @@ def knn_join_few(
                 matches = nearest_dense(Points.of(group), asked)
                 pairs = group.drop_columns("vec").take(matches.point)
                 pairs = pairs.append_column("query_id", few["query_id"].take(matches.query))
-                yield from pairs.append_column("dist_sq", [matches.dist_sq]).to_batches()
+                pairs = pairs.append_column("dist_sq", [reported(matches.dist_sq, dtype)])
+                yield from pairs.to_batches()
 
-    schema = points.drop("vec").schema.add(queries.schema["query_id"]).add("dist_sq", "double")
+    schema = points.drop("vec").schema.add(queries.schema["query_id"]).add("dist_sq", dtype)
     pairs = points.mapInArrow(scan, schema)
     best = top_rows_per_group(pairs, ["query_id", *groups], ["dist_sq", "id"], k)
-    dist_sq = from_double("dist_sq", arithmetic_type(queries, points)).alias("dist_sq")
+    dist_sq = unless_overflowed("dist_sq", dtype).alias("dist_sq")
     return best.select("query_id", *groups, "rank", "id", dist_sq)
 
 
@@ -259,6 +288,7 @@ def closest_pairs(queries: DataFrame, points: DataFrame, n_pairs: int) -> DataFr
 def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
     """Each point's ``k`` nearest other points; vectors must be finite and of one length."""
     require_k(k)
+    dtype = arithmetic_type(points)
     n_values = points.agg(F.coalesce(F.sum(F.size("vec")), F.lit(0))).first()[0]
     n_blocks = max(math.ceil(n_values / MAX_BLOCK_VALUES), math.isqrt(2 * task_count(points)))
     copies = (
@@ -270,7 +300,7 @@ def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
 
     def listed(asking: Points, found: Points, matches: Matches) -> pa.Table:
         ids = {"query_id": asking.ids[matches.query], "id": found.ids[matches.point]}
-        return pa.table(ids | {"dist_sq": matches.dist_sq})
+        return pa.table(ids | {"dist_sq": reported(matches.dist_sq, dtype)})
 
     def compare(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("id")
@@ -285,10 +315,10 @@ def knn_self_join_blocks(points: DataFrame, k: int) -> DataFrame:
         return pa.concat_tables([listed(low, high, forth), listed(high, low, back)])
 
     schema = points.select(
-        F.col("id").alias("query_id"), "id", F.lit(0.0).alias("dist_sq")
+        F.col("id").alias("query_id"), "id", F.lit(0).cast(dtype).alias("dist_sq")
     ).schema.toNullable()
     pairs = copies.repartition(partition_count(points), "low", "high").groupBy("low", "high")
     found = pairs.applyInArrow(compare, schema)
     best = top_rows_per_group(found, ["query_id"], ["dist_sq", "id"], k)
-    dist_sq = from_double("dist_sq", arithmetic_type(points)).alias("dist_sq")
+    dist_sq = unless_overflowed("dist_sq", dtype).alias("dist_sq")
     return best.select("query_id", "rank", "id", dist_sq)

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import axes, holds_null
-from vicinal.kernels.batches import chunks, matrix, ranges, with_column
+from vicinal.functions.vectors import arithmetic_type, axes, holds_null
+from vicinal.kernels.batches import chunks, exact_matrix, ranges, with_column
 from vicinal.kernels.layouts import BoxLayout, Layout, SpareCopies
-from vicinal.kernels.matches import Matches, Points, Queries, needed_copies
+from vicinal.kernels.matches import Matches, Points, Queries, needed_copies, rounded_up
+from vicinal.kernels.measures import Measure
 from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores, task_count
 from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed, piece_count
 
@@ -68,6 +69,7 @@ class Tiling:
     spare: SpareCopies
     sizes: Sizes
     equal: bool
+    measure: Measure
     tile_rows: np.ndarray
     query_sample: pa.Table
     loose: bool
@@ -78,6 +80,7 @@ class Tiling:
         queries: DataFrame,
         points: DataFrame,
         equal: bool,
+        measure: Measure,
         layout_for: Callable[[int], type[Layout]],
     ) -> "Tiling | None":
         """Measure and sample both sides, or return None if one of them is empty.
@@ -108,7 +111,7 @@ class Tiling:
         sampled = np.bincount(layout.tile_of(sample.vectors[needed]), minlength=layout.n_tiles)
         asked = drawn.filter(pc.invert(drawn["_is_point"]))
         if isinstance(layout, BoxLayout) and n_tiles > MANY_TILES and asked.num_rows:
-            n_visits = len(layout.visits(Queries.of(asked), equal).tile)
+            n_visits = len(layout.visits(Queries.of(asked, measure=measure), equal).tile)
             if n_visits > MAX_MEAN_VISITS * asked.num_rows:
                 _shrink_regions(layout, points, sizes.dims)
         return cls(
@@ -116,6 +119,7 @@ class Tiling:
             spare=SpareCopies(sample, needed, sizes.max_k),
             sizes=sizes,
             equal=equal,
+            measure=measure,
             tile_rows=sampled / point_share,
             query_sample=asked,
             loose=n_tiles > MANY_TILES and sampled.mean() < TIGHT_SAMPLE_ROWS * sizes.mean_k,
@@ -125,14 +129,14 @@ class Tiling:
         self, queries: DataFrame, points: DataFrame, report: Report, schema: StructType
     ) -> DataFrame:
         """Search all tiles in reach; ``report`` turns each tile's matches into rows."""
-        layout, equal = self.layout, self.equal
+        layout, equal, measure = self.layout, self.equal, self.measure
 
         def at_home(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-            return table, layout.tile_of(Queries.of(table).vectors)
+            return table, layout.tile_of(Queries.of(table, measure=measure).starts())
 
         def in_reach(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-            visits = layout.visits(Queries.of(table), equal)
-            return with_column(table, "_limit", visits.limit).take(visits.query), visits.tile
+            query, tile, limit = layout.visits(Queries.of(table, measure=measure), equal)
+            return with_column(table, "_limit", rounded_up(limit)).take(query), tile
 
         sizes = self.sizes
         queries = spread_over_cores(queries, "query_id", sizes.n_queries, sizes.query_partitions)
@@ -156,7 +160,7 @@ class Tiling:
         slices = np.ceil(self.tile_rows / layout.max_tile_rows).clip(1).astype(np.int64)
         copies = copies_needed(self._work_per_tile(place_queries), task_count(points))
         first_task = np.cumsum(slices * copies) - slices * copies
-        search = layout.search
+        search, measure = layout.search, self.measure
 
         def route_points(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
             some = Points.of(table)
@@ -178,7 +182,7 @@ class Tiling:
             if asked.num_rows and tile.num_rows:
                 tile = tile.sort_by("id")
                 tile = tile.filter(needed_copies(Points.of(tile), max_k))
-                matches = search(Points.of(tile), Queries.of(asked), equal)
+                matches = search(Points.of(tile), Queries.of(asked, measure=measure), equal)
             return report(asked.drop_columns("_task"), tile, matches)
 
         asked = _with_task(queries, "query_id", route_queries)
@@ -202,7 +206,7 @@ def _search_columns(df: DataFrame) -> list[str]:
 def _measure(both: DataFrame) -> Sizes:
     placed = both.withColumn("_part", F.spark_partition_id())
     is_point = F.col("_is_point")
-    largest = F.greatest(-F.array_min("vec"), F.array_max("vec"))
+    largest = F.greatest(-F.array_min("vec").cast("double"), F.array_max("vec"))
     *counts, shortest, longest, n_broken = placed.agg(
         F.count_if(is_point),
         F.count_if(~is_point),
@@ -223,13 +227,13 @@ def _shrink_regions(layout: BoxLayout, points: DataFrame, dims: int) -> None:
     """Collect one bounding box per region; there are fewer regions than sampled points."""
     if "_group" in points.columns:
         halves = F.array(F.shiftright("_group", 32), F.col("_group").bitwiseAND(2**32 - 1))
-        points = points.select(F.concat(halves.cast("array<double>"), "vec").alias("vec"))
+        points = points.select(F.concat(halves, "vec").alias("vec"))
         dims += 2
-    region = F.arrow_udf(lambda vec: pa.array(layout.region_of(matrix(vec))), "long")("vec")
-    coords = axes("vec", dims, "double")
+    region = F.arrow_udf(lambda vec: pa.array(layout.region_of(exact_matrix(vec))), "long")("vec")
+    coords = axes("vec", dims, arithmetic_type(points))
     corners = F.array(*map(F.min, coords)), F.array(*map(F.max, coords))
     regions, lows, highs = points.groupBy(region).agg(*corners).toArrow().columns
-    layout.shrink(regions.to_numpy(), matrix(lows), matrix(highs))
+    layout.shrink(regions.to_numpy(), exact_matrix(lows), exact_matrix(highs))
 
 
 def _with_task(df: DataFrame, id_column: str, route: Placement) -> DataFrame:
@@ -246,4 +250,4 @@ def _with_task(df: DataFrame, id_column: str, route: Placement) -> DataFrame:
 
 def _with_limits(asked: pa.Table, _: pa.Table, matches: Matches) -> pa.Table:
     limit = np.minimum(asked["_limit"].to_numpy(), matches.bound(asked["_k"].to_numpy()))
-    return with_column(asked, "_limit", limit)
+    return with_column(asked, "_limit", rounded_up(limit))
