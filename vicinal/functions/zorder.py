@@ -41,13 +41,16 @@ def z_long(coords: Sequence[Column], bits: int) -> Column:
     return _never_null(reduce(lambda key, piece: key.bitwiseOR(piece), pieces))
 
 
-def z_bytes(vec: str, grid: Grid, bits: int, shift: str | None = None) -> Column:
+def z_bytes(
+    vec: str, grid: Grid, bits: int, shift: str | None = None, hilbert: bool = False
+) -> Column:
     """The key of ``vec + shift`` as big-endian bytes of one length, which sort like the number.
 
     As an expression, a key of hundreds of bits would outgrow the methods that the JVM compiles.
+    With ``hilbert`` it is the Hilbert key instead.
     """
     arguments = [_if_on_grid(F.col(vec), vec, grid), *([shift] if shift else [])]
-    return F.arrow_udf(lambda *parts: interleave(parts, bits), "binary")(*arguments)
+    return F.arrow_udf(lambda *parts: interleave(parts, bits, hilbert), "binary")(*arguments)
 
 
 def z_key(vec: str, grid: Grid) -> Column:

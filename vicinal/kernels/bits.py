@@ -1,26 +1,38 @@
 """Hashes, and bit interleaving for keys that are wider than a machine integer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from vicinal.kernels.batches import matrix
+from vicinal.kernels.batches import byte_column, matrix
 
 
-def interleave(parts: Sequence[pa.Array], bits: int) -> pa.Array:
-    """Add the vector columns and return the sums' Z-order keys as big-endian bytes."""
+def interleave(parts: Sequence[pa.Array], bits: int, hilbert: bool = False) -> pa.Array:
+    """Add the vector columns and return the sums' Z-order or Hilbert keys as big-endian bytes."""
     vectors = sum(matrix(part, np.int64) for part in parts)
     padding = np.zeros((len(vectors), -vectors.shape[1] * bits % 8), np.uint8)
-    planes = [(vectors >> bit & 1).astype(np.uint8) for bit in reversed(range(bits))]
-    return pack_rows(np.hstack([padding, *planes]))
+    corners = (vectors >> bit & 1 for bit in reversed(range(bits)))
+    digits = _hilbert_digits(vectors, bits) if hilbert else corners
+    return pack_rows(np.hstack([padding, *(digit.astype(np.uint8) for digit in digits)]))
+
+
+def _hilbert_digits(vectors: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """Each level's digit as a row of bits; see :mod:`vicinal.functions.hilbert`."""
+    rows, dims = np.arange(len(vectors)), vectors.shape[1]
+    for bit in reversed(range(bits)):
+        entry = vectors >> bit & 1
+        yield (digit := np.bitwise_xor.accumulate(entry, axis=1))
+        axis = (digit[:, ::-1] != digit[:, -1:]).argmax(axis=1)
+        entry[:, -1] ^= 1
+        entry[rows, dims - 1 - axis] ^= 1 - digit[:, -1]
+        turned = (np.arange(dims) - axis[:, None] - 1) % dims
+        vectors = np.take_along_axis(vectors ^ -entry, turned, axis=1)
 
 
 def pack_rows(bits: np.ndarray) -> pa.Array:
     """Each row of zeros and ones as bytes, first bit highest."""
-    keys = np.packbits(bits, axis=1)
-    fixed = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
-    return fixed.cast(pa.binary())
+    return byte_column(np.packbits(bits, axis=1))
 
 
 def scramble(words: np.ndarray) -> np.ndarray:

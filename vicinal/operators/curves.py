@@ -1,4 +1,4 @@
-"""Shifted Z-order curves: one ordering of the data for each round of a search.
+"""Shifted Z-order or Hilbert curves: one ordering of the data for each round of a search.
 
 Close vectors can lie far apart on one curve, where a large cell's wall runs between them.
 Adding the same offset to every vector moves the walls, so another round gets another chance.
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vicinal.functions.hilbert import MAX_TABLE_AXES, hilbert_number, z_to_hilbert
 from vicinal.functions.vectors import Grid, long_array
 from vicinal.functions.zorder import LONG_KEY_BITS, z_bytes, z_key, z_number
 from vicinal.plans.ordering import number_rows
@@ -45,10 +46,14 @@ def side_quota(own: Column, other: Column, k: int) -> Column:
 
 @dataclass(frozen=True)
 class Curves:
-    """The curves through ``grid`` for the given shifts; spare shift elements go unused."""
+    """The curves through ``grid`` for the given shifts; spare shift elements go unused.
+
+    They follow the Z-order, or with ``hilbert`` a curve that never jumps but costs more to key.
+    """
 
     grid: Grid
     shifts: Shifts
+    hilbert: bool = False
 
     def __post_init__(self) -> None:
         shifts = [[int(value) for value in shift[: self.grid.dims]] for shift in self.shifts]
@@ -59,12 +64,12 @@ class Curves:
     @classmethod
     def from_dict(cls, saved: dict) -> "Curves":
         """The reverse of ``dataclasses.asdict``."""
-        return cls(Grid(**saved["grid"]), saved["shifts"])
+        return cls(Grid(**saved["grid"]), saved["shifts"], saved.get("hilbert", False))
 
     @classmethod
-    def unshifted(cls, grid: Grid) -> "Curves":
-        """The plain Z-order curve alone."""
-        return cls(grid, [[0] * grid.dims])
+    def unshifted(cls, grid: Grid, hilbert: bool = False) -> "Curves":
+        """The plain curve alone."""
+        return cls(grid, [[0] * grid.dims], hilbert)
 
     @property
     def n_rounds(self) -> int:
@@ -82,18 +87,20 @@ class Curves:
 
     @property
     def _fits_long(self) -> bool:
+        if self.hilbert and self.grid.dims > MAX_TABLE_AXES:
+            return False
         return self.grid.dims * self._bits + (self.n_rounds - 1).bit_length() <= LONG_KEY_BITS
 
     def keyed(self, df: DataFrame, vec: str, rounds: Sequence[int] | None = None) -> DataFrame:
         """One copy of each row per round, with ``round_no`` and ``key``.
 
-        The key is the round followed by the Z-order key of the shifted vector, which lays all
+        The key is the round followed by the shifted vector's place on the curve, which lays all
         curves end to end and lets a single sort order them all.
         """
         rounds = range(self.n_rounds) if rounds is None else rounds
         if not self._fits_long:
             prefix = F.unhex(F.lpad(F.hex("round_no"), 2 * _ROUND_BYTES, "0"))
-            key = F.concat(prefix, z_bytes(vec, self.grid, self._bits, "_shift"))
+            key = F.concat(prefix, z_bytes(vec, self.grid, self._bits, "_shift", self.hilbert))
             return _copy_per_round(df, self.shifts, rounds).withColumn("key", key).drop("_shift")
 
         # Bits are interleaved once per row. A shift is then applied to each axis's bits in place:
@@ -106,12 +113,13 @@ class Curves:
         for mask in masks:
             difference = F.col("_z").bitwiseAND(mask) - F.col("_complement").bitwiseAND(mask)
             key = key.bitwiseOR(difference.bitwiseAND(mask))
-        return (
+        keyed = (
             df.withColumn("_z", z_key(vec, self.grid))
             .select("*", F.inline(F.array(*copies)).alias("round_no", "_complement"))
             .withColumn("key", key)
             .drop("_z", "_complement")
         )
+        return z_to_hilbert(keyed, "key", dims, bits) if self.hilbert else keyed
 
     def shifted(self, vec: str, sign: int = 1) -> Column:
         """The vector plus the shift of the row's ``round_no``; a ``sign`` of -1 takes it off."""
@@ -125,7 +133,8 @@ class Curves:
         z_bits = self.grid.dims * self._bits
         keys = []
         for number, shift in enumerate(self.shifts):
-            z = z_number([int(x) + offset for x, offset in zip(vector, shift, strict=True)])
+            moved = [int(x) + offset for x, offset in zip(vector, shift, strict=True)]
+            z = hilbert_number(moved, self._bits) if self.hilbert else z_number(moved)
             wide = number.to_bytes(_ROUND_BYTES) + z.to_bytes(-(-z_bits // 8))
             keys.append(number << z_bits | z if self._fits_long else wide)
         return keys
