@@ -10,8 +10,10 @@ from vicinal.plans.sizing import small_table
 _COLUMN_TYPES = {
     int: "long",
     float: "double",
+    list[int]: "array<long>",
     list[float]: "array<double>",
     list[list[float]]: "array<array<double>>",
+    list[list[list[float]]]: "array<array<array<double>>>",
 }
 
 
