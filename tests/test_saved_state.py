@@ -1,5 +1,6 @@
 """Saved indexes and tables stay right through changes, repeats and interruptions."""
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, lumpy_vectors, plan_of, rows
 from vicinal import Curves, Grid, LiveIndex, NeighbourTable, ResumableJoin, random_shifts
-from vicinal.plans import sections
+from vicinal.plans import sections, stretches, tasks
 from vicinal.plans.sizing import small_table
 from vicinal.sources.folders import Location
 
@@ -53,7 +54,45 @@ def test_pending_changes_are_laid_over_the_stretches_that_a_search_reads(
     for queries in lumpy_vectors(300, 3), {1: (500, 500, 500)}:
         found = index.knn_join(frame(spark, queries, "query_id"), 2)
         assert rows(found) == brute_force.curve_neighbours(queries, current, 2, CURVES.shifts)
-    assert "Or(LessThanOrEqual(key," in plan_of(found)
+    assert re.search(r"SelectedBucketsCount: [12] out of [3-9]", plan_of(found))
+
+
+@pytest.mark.parametrize(("dims", "most_matches"), [(3, 4_000_000), (9, 60)])
+def test_overlaps_are_repaired_after_deletes_without_moving_the_snapshot(
+    spark, tmp_path, monkeypatch, many_partitions, dims, most_matches
+):
+    monkeypatch.setattr(sections, "MIN_MARK_SPACING", 8)
+    monkeypatch.setattr(sections, "MIN_SECTION_ROWS", 1)
+    monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", most_matches)
+    curves = Curves(Grid(dims, 1000), random_shifts(dims, 2))
+    points, queries = lumpy_vectors(1500, 1, dims), lumpy_vectors(400, 3, dims)
+    index = LiveIndex.create(frame(spark, points), curves, str(tmp_path / "index"))
+    # Whole runs along the curve go, among them the ends of the repeated vector's.
+    along = sorted(points, key=lambda i: (brute_force.z_value(points[i]), i))
+    changed = {i: None for place, i in enumerate(along) if place % 300 < 270}
+    changed |= dict(zip(along[::20], lumpy_vectors(75, 2, dims).values(), strict=True))
+    index.merge(changes(spark, *((i, 1, 1, vec) for i, vec in changed.items())), 9)
+    current = {i: vec for i, vec in (points | changed).items() if vec}
+    for k, equal in (3, True), (20, False):
+        found = index.knn_join(frame(spark, queries, "query_id"), k, include_equal=equal)
+        if most_matches > 60:
+            assert re.findall(r"hashpartitioning\((\w+)", plan_of(found)) == ["section", "query_id"]
+        assert rows(found) == brute_force.curve_neighbours(
+            queries, current, k, curves.shifts, include_equal=equal
+        )
+
+
+@pytest.mark.parametrize("most_amendments", [10, 10_000])
+def test_an_index_that_started_empty(spark, tmp_path, monkeypatch, most_amendments):
+    monkeypatch.setattr(stretches, "MAX_AMENDMENTS_PER_SECTION", most_amendments)
+    points, queries = lumpy_vectors(200, 1), lumpy_vectors(30, 2)
+    asked = frame(spark, queries, "query_id")
+    index = LiveIndex.create(frame(spark, {}), CURVES, str(tmp_path / "index"))
+    assert index.knn_join(asked, 2).collect() == []
+    index.merge(changes(spark, *((i, 1, 1, vec) for i, vec in points.items())))
+    index.merge(changes(spark, *((i, 2, 2, vec) for i, vec in queries.items())), 1)
+    expected = brute_force.curve_neighbours(queries, points | queries, 2, CURVES.shifts)
+    assert rows(index.knn_join(asked, 2)) == expected
 
 
 def test_a_refresh_rewrites_only_the_answers_that_changed(spark, tmp_path):

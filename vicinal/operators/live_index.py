@@ -4,8 +4,8 @@ Rewriting a large index for every small batch would cost far more than the batch
 saves its effective changes, which readers lay over the last snapshot, and both are compacted into
 a new snapshot once enough has changed to repay it.
 
-A snapshot holds ``entries`` in key order; ``marks``, a thin selection of them that tells a search
-where to look; and ``versions``, the last change of every point that ever had one. Removed points
+A snapshot holds ``entries`` in key order; ``sections``, in which they are searched without ever
+moving again; and ``versions``, the last change of every point that ever had one. Removed points
 stay there, so that an older change that arrives late cannot bring them back.
 """
 
@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from vicinal.operators.changes import CHANGE_COLUMNS, effective_changes, latest_changes
 from vicinal.operators.curve_join import WindowSearch, nearest_candidates
 from vicinal.operators.curves import Curves
-from vicinal.plans.ordering import sort_globally
-from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sections import Marks, mark_spacing
+from vicinal.plans.ordering import number_rows, sort_globally
+from vicinal.plans.scratch import checkpoint, scratch_table
+from vicinal.plans.sections import StoredSections
+from vicinal.plans.stretches import ChangingSections
 from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
 from vicinal.sources.parts import PartTable
@@ -37,17 +38,24 @@ class LiveIndex:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = Location(spark, path)
-        self.curves = Curves.from_dict((folder / _MANIFEST).read_json())
+        manifest = (folder / _MANIFEST).read_json()
+        self.curves = Curves.from_dict(manifest)
+        self._sectioned = manifest.get("sectioned", False)
         self._spark = spark
         self._snapshots = PartTable(spark, (folder / "snapshots").path)
         self._changes = PartTable(spark, (folder / "changes").path)
 
     @classmethod
-    def create(cls, points: DataFrame, curves: Curves, path: str) -> "LiveIndex":
-        """Save the starting index in a new folder."""
+    def create(
+        cls, points: DataFrame, curves: Curves, path: str, *, sectioned: bool = True
+    ) -> "LiveIndex":
+        """Save the starting index in a new folder.
+
+        One that is not ``sectioned`` is cheaper to keep, but every search of it shuffles it.
+        """
         folder = Location(points.sparkSession, path)
         folder.require_absent()
-        (folder / _MANIFEST).write_json(asdict(curves))
+        (folder / _MANIFEST).write_json(asdict(curves) | {"sectioned": sectioned})
         index = cls(points.sparkSession, path)
         unchanged = points.select(
             "id",
@@ -60,20 +68,20 @@ class LiveIndex:
 
     def read(self) -> DataFrame:
         """One row per round and point: ``round_no``, ``z``, ``id``, ``vec`` and its last change."""
-        return self._with_pending(self._saved("entries"))
+        return self._with_pending(self._entries().drop("position"))
 
     def knn_join(self, queries: DataFrame, k: int, *, include_equal: bool = True) -> DataFrame:
         """The same answer as :func:`vicinal.knn_join` gives on the current points.
 
-        Planning reads only the marks and the pending changes, and a small batch then reads only
-        the stretches of the snapshot around its queries.
+        Only the queries and the pending changes are shuffled, and a small batch reads only its own
+        sections. If changes have piled up in one section beyond what a task can take, the points
+        are cut anew for this search.
         """
         search = WindowSearch(self.curves, k, include_equal, shortlist=True)
-        n_entries = (self._n_points() + self._n_pending()) * self.curves.n_rounds
-        marks = self._marks(self._with_pending(self._saved("marks")), n_entries)
-        marks = Marks.of(marks.select("key", "id").toArrow())
-        candidates = search.candidates_in_index(queries, self.read(), n_entries, marks)
-        return nearest_candidates(candidates, k)
+        if self._sectioned and (sections := self._current_sections(search.reach)):
+            return nearest_candidates(search.candidates_in_sections(queries, sections), k)
+        points = self.read().where(F.col("round_no") == 0).select("id", "vec")
+        return nearest_candidates(search.candidates(queries, scratch_table(points)), k)
 
     def merge(self, changes: DataFrame, max_pending_share: float = 0.0) -> None:
         """Merge a batch of changes, and compact if those waiting exceed a share of the points.
@@ -100,13 +108,18 @@ class LiveIndex:
         self._changes.retire_before(previous)
 
     def _save_snapshot(self, number: int, entries: DataFrame, versions: DataFrame) -> None:
+        order = ["round_no", "key", "id"]
         with self._snapshots.adding(number, whole=True) as (folder, record):
-            in_order = sort_globally(entries, ["round_no", "key", "id"])
+            if self._sectioned:
+                numbered = number_rows(entries, order)
+                ChangingSections.save(numbered, self.curves.grid.dims, folder / "sections")
+                in_order = numbered.rows.sortWithinPartitions("round_no", "position")
+            else:
+                in_order = sort_globally(entries, order)
             path = (folder / "entries").path
             in_order.write.partitionBy("round_no").parquet(path)
             saved = folder.spark.read.schema(in_order.schema).parquet(path)
             n_entries = saved.count()
-            self._marks(saved, n_entries).write.parquet((folder / "marks").path)
             n_buckets = math.ceil(versions.count() / VERSIONS_PER_BUCKET)
             Buckets.save(versions.select(*CHANGE_COLUMNS), "id", n_buckets, folder / "versions")
             record["n_points"] = n_entries // self.curves.n_rounds
@@ -118,10 +131,19 @@ class LiveIndex:
     def _n_points(self) -> int:
         return self._snapshots.record(self._snapshot_no())["n_points"]
 
-    def _saved(self, name: str) -> DataFrame:
+    def _entries(self) -> DataFrame:
         number = self._snapshot_no()
         schema = StructType.fromJson(self._snapshots.record(number)["schema"])
-        return self._spark.read.schema(schema).parquet((self._snapshots.folder(number) / name).path)
+        folder = self._snapshots.folder(number) / "entries"
+        return self._spark.read.schema(schema).parquet(folder.path)
+
+    def _current_sections(self, reach: int) -> StoredSections | None:
+        sections = ChangingSections(self._snapshots.folder(self._snapshot_no()) / "sections")
+        if not (pending := self._pending()):
+            return sections.unchanged(self._entries(), reach)
+        latest = scratch_table(latest_changes(self._changes.read(pending)))
+        inserted = self._keyed(latest.dropna(subset="vec"))
+        return sections.changed(self._entries(), latest, inserted, reach)
 
     def _versions(self) -> Buckets:
         return Buckets.open(self._snapshots.folder(self._snapshot_no()) / "versions")
@@ -141,11 +163,6 @@ class LiveIndex:
         untouched = entries.join(latest.select("id"), "id", "left_anti")
         return untouched.unionByName(self._keyed(latest.dropna(subset="vec")))
 
-    def _marks(self, entries: DataFrame, n_entries: int) -> DataFrame:
-        """Entries picked by hash. Spacings are powers of two, so sparse picks lie in dense ones."""
-        spacing = 1 << (mark_spacing(n_entries, self.curves.grid.dims) - 1).bit_length()
-        return entries.where(F.xxhash64("key", "id") % spacing == 0)
-
     def _keyed(self, rows: DataFrame) -> DataFrame:
         keyed = self.curves.keyed(rows, "vec")
         return keyed.withColumn("z", self.curves.z_of(F.col("key")))
