@@ -10,7 +10,10 @@ from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sizing import spread_over_cores
 
+MAX_RECALL = 0.99
+
 _ROWS_OF_A_SMALL_FILE = 100_000
+_STANDARD_ERRORS = 4
 
 
 def recall_at_k(approximate: DataFrame, exact: DataFrame) -> DataFrame:
@@ -76,3 +79,17 @@ def audit_sample(
     points = spread_over_cores(points, "id", n_points, n_points // _ROWS_OF_A_SMALL_FILE)
     others = knn_join_few(queries, points, k + 1).where(F.col("id") != F.col("query_id"))
     return queries, top_rows_per_group(others, ["query_id"], ["dist_sq", "id"], k)
+
+
+def assured_recall(graph: DataFrame, limits: DataFrame, n_points: int) -> float:
+    """The audited recall less a margin, which vanishes as the audit comes to cover all points.
+
+    ``limits`` has the true k-th squared distance of each audited query as its ``limit``.
+    """
+    hits = graph.join(F.broadcast(limits), "query_id").groupBy("query_id")
+    shares = hits.agg(
+        (F.count_if(F.col("dist_sq") <= F.col("limit")) / F.count("*")).alias("share")
+    )
+    n = F.count("*")
+    error = (F.stddev_pop("share") / F.sqrt(n) + 1 / n) * F.sqrt(1 - n / n_points)
+    return shares.agg(F.round(F.avg("share") - _STANDARD_ERRORS * error, 9)).first()[0]

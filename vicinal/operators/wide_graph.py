@@ -23,7 +23,7 @@ from vicinal.kernels.bits import pack_rows
 from vicinal.kernels.dense import nearest_others
 from vicinal.kernels.graphs import refine_lists
 from vicinal.kernels.matches import Matches, Points
-from vicinal.operators.audit import audit_sample
+from vicinal.operators.audit import MAX_RECALL, assured_recall, audit_sample
 from vicinal.operators.curve_join import nearest_candidates
 from vicinal.operators.curves import require_k, with_z_value
 from vicinal.operators.transforms import Projection
@@ -36,14 +36,11 @@ RUN_ROWS = 1024
 AUDIT_QUERIES = 1000
 FIRST_ORDERINGS = 4
 MAX_ORDERINGS_AT_ONCE = 32
-MAX_RECALL = 0.99
 MAX_MARGIN_ROWS = 100_000
 
 _MAX_BLOCK_ROWS = 16_384
 _HYPERPLANES = 128
-_STANDARD_ERRORS = 4
 
-_GRAPH_RECALL = 0.7
 # In units of the distance up to which a pull grows: the room per vector at the start, and the
 # distance up to which others push.
 _ROOM = 10
@@ -69,7 +66,7 @@ def _edges(ids: pa.ChunkedArray, lists: Matches) -> pa.Table:
             "query_id": ids.take(lists.query),
             "rank": place_in_run(lists.query).astype(np.int32) + 1,
             "id": ids.take(lists.point),
-            "dist_sq": lists.dist_sq,
+            "dist_sq": lists.dist_sq.astype(float),
         }
     )
 
@@ -121,7 +118,7 @@ def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
     limits = checkpoint(exact.groupBy("query_id").agg(F.max("dist_sq").alias("limit")))
     pivots = matrix(audited.toArrow().sort_by("query_id")["vec"])
     graph, attempt = None, 0
-    while graph is None or _assured_recall(graph, limits, n_points) < recall:
+    while graph is None or assured_recall(graph, limits, n_points) < recall:
         n_orderings = min(FIRST_ORDERINGS << attempt, MAX_ORDERINGS_AT_ONCE)
         places = _places_in_orderings(points, pivots, n_orderings, seed=attempt)
         found = _search_runs(points, places, n_points, k)
@@ -130,17 +127,6 @@ def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
     return graph
 
 
-def _assured_recall(graph: DataFrame, limits: DataFrame, n_points: int) -> float:
-    """The audited recall less a margin, which vanishes as the audit comes to cover all points."""
-    hits = graph.join(F.broadcast(limits), "query_id").groupBy("query_id")
-    shares = hits.agg(
-        (F.count_if(F.col("dist_sq") <= F.col("limit")) / F.count("*")).alias("share")
-    )
-    n = F.count("*")
-    error = (F.stddev_pop("share") / F.sqrt(n) + 1 / n) * F.sqrt(1 - n / n_points)
-    return shares.agg(F.round(F.avg("share") - _STANDARD_ERRORS * error, 9)).first()[0]
-
-
 def _places_in_orderings(
     points: DataFrame, pivots: np.ndarray, n_orderings: int, seed: int
 ) -> DataFrame:
@@ -180,17 +166,22 @@ def _search_runs(points: DataFrame, places: DataFrame, n_points: int, k: int) ->
 
 
 def layout_2d(
-    points: DataFrame, dims: int, k: int = 4, n_listed: int = 16, passes: int = 10
+    points: DataFrame,
+    dims: int,
+    k: int = 4,
+    n_listed: int = 16,
+    passes: int = 10,
+    graph_recall: float = 0.9,
 ) -> DataFrame:
     """Each point's ``x`` and ``y``, mostly within the unit circle. Equal vectors coincide.
 
     Of a vector's ``n_listed`` nearest distinct vectors, those that hold its ``k`` nearest points
-    pull.
+    pull. An audit vouches that those lists reach ``graph_recall``.
     """
     distinct = scratch_table(
         points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n_points"))
     )
-    springs = scratch_table(_springs(distinct, k, n_listed))
+    springs = scratch_table(_springs(distinct, k, n_listed, graph_recall))
     radius = _ROOM * _STEPS_PER_UNIT * math.sqrt(max(distinct.count(), 1))
     places = scratch_table(_principal_places(distinct, dims, radius))
     for _ in range(passes):
@@ -201,9 +192,9 @@ def layout_2d(
     )
 
 
-def _springs(distinct: DataFrame, k: int, n_listed: int) -> DataFrame:
+def _springs(distinct: DataFrame, k: int, n_listed: int, recall: float) -> DataFrame:
     """The graph's edges, each with a ``pull``: how many of the ``k`` nearest points it leads to."""
-    graph = high_recall_graph(distinct, n_listed, _GRAPH_RECALL)
+    graph = high_recall_graph(distinct, n_listed, recall)
     edges = lookup(graph, distinct.select("id", "n_points"), "id", "query_id")
     so_far = F.sum("n_points").over(Window.partitionBy("query_id").orderBy("rank"))
     pull = F.least(so_far, F.lit(k)) - F.least(so_far - F.col("n_points"), F.lit(k))
