@@ -267,13 +267,19 @@ def _totals(shapes: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def pairs_within(
-    left: DataFrame, places: DataFrame, radius: int, grid: Grid, one_way: bool = False
+    left: DataFrame,
+    places: DataFrame,
+    radius: int,
+    grid: Grid,
+    one_way: bool = False,
+    same: str | None = None,
 ) -> DataFrame:
     """Join rows to the locations within one small ``radius``, in a single grid join.
 
     The locations' columns get the prefix ``other_``, and ``dist_sq`` is added. A cell holds at
     most ``(2 * radius) ** dims`` locations, since they are distinct, and crowded cells are
-    salted. For a self-join, ``one_way`` gives each pair of different locations once.
+    salted. For a self-join, ``one_way`` gives each pair of different locations once. ``same`` names
+    a column on which both sides must agree.
     """
     side = max(2 * radius, 1)
     own = [f"_own{axis}" for axis in range(grid.dims)]
@@ -291,12 +297,17 @@ def pairs_within(
         z_long([F.floor(x / side) for x in coords], grid.bits).alias("cell"),
     )
     probes = _with_cells(flat, spans, grid)
+    if same:
+        probes = probes.withColumn("cell", F.xxhash64("cell", same))
+        cells = cells.withColumn("cell", F.xxhash64("cell", f"other_{same}"))
     dist_sq = sum_of_squares(F.col(a) - F.col(b) for a, b in zip(own, other, strict=True))
     pairs = (
         lookup(probes, cells.hint("merge"), "cell", "id", fan_out=_FAN_OUT)
         .withColumn("dist_sq", dist_sq)
         .where(F.col("dist_sq") <= radius**2)
     )
+    if same:
+        pairs = pairs.where(F.col(same) == F.col(f"other_{same}"))
     if one_way:
         wins_tie = (F.col("_own0") == F.col("_other0")) & (F.col("id") < F.col("other_id"))
         pairs = pairs.where((F.col("_own0") < F.col("_other0")) | wins_tie)

@@ -1,9 +1,11 @@
 """Running a stream batch by batch."""
 
 from collections.abc import Callable
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vicinal.plans.scratch import checkpoint
@@ -25,6 +27,14 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def send_heartbeat(spark: SparkSession, folder: str, arrived_at: datetime) -> None:
+    """Add an empty row to a feed, as a promise that nothing will arrive before this time any more.
+
+    That releases what a quiet or finished stream would otherwise hold back for ever.
+    """
+    spark.range(1).select(F.lit(arrived_at).alias("arrived_at")).write.parquet(folder, "append")
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
