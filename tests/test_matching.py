@@ -78,6 +78,15 @@ def test_a_contest_too_large_for_a_task_takes_more_passes(
     assert len(passes) > 1
 
 
+def test_one_large_contest_is_played_by_all_regions_at_once(spark, monkeypatch, passes):
+    monkeypatch.setattr(matching, "MAX_TASK_ENTRIES", 1500)
+    places = np.random.default_rng(0).integers((500, 500, 1), size=(12_000, 3)).tolist()
+    points = dict(enumerate(places[:4000]))
+    queries = [(i, vec, 20) for i, vec in enumerate(places[4000:])]
+    assert matched(spark, queries, points) == walk_all_pairs(queries, points)
+    assert passes[0] > 40 * 1500 and len(passes) <= 4
+
+
 def test_a_crowd_beside_a_repeated_vector_is_served_at_once(spark, monkeypatch, passes):
     monkeypatch.setattr(matching, "MAX_TASK_ENTRIES", 10)
     points = {i: (5, 5, 5) for i in range(3000)} | {-i: (5, 5, 8 + i) for i in range(1, 20)}

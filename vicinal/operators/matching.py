@@ -7,29 +7,38 @@ pair is open.
 Copies of a vector are never paired with every query. A query joins the *queue* of each location in
 its radius, and the n-th in a queue is *offered* the location's n-th free point, which is the worst
 that it can get there. Queues are numbered across partitions, so they may be of any length.
+
+In a pass, every region plays its own turns in a task of its own and keeps the pairs that no turn
+elsewhere could affect, so a large contest shrinks to the seams between its regions.
 """
 
-from collections import defaultdict, deque
+import math
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid
+from vicinal.kernels.batches import chunks
 from vicinal.operators.components import connected_components
 from vicinal.operators.curves import with_z_value
 from vicinal.operators.points import locations
 from vicinal.operators.range_join import CellPyramid, radius_join
-from vicinal.plans.ordering import number_within_groups, top_rows_per_group
+from vicinal.plans.ordering import number_within_groups, sort_globally, top_rows_per_group
 from vicinal.plans.scratch import scratch_table
 from vicinal.plans.skew import lookup
 
 MAX_TASK_ENTRIES = 500_000
 
+# Regions have stalled if a pass leaves more than this share of the entries open.
+_STALLED_SHARE = 0.75
 _PAIR = ("query_id", "id", "dist_sq")
+_PAIR_SCHEMA = "query_id long, id long, dist_sq long"
 _TURN = ("dist_sq", "query_id")
 
 
@@ -54,13 +63,19 @@ def match_closest_first(
     places = locations(points.join(kept[0], "id", "left_anti"), grid)
     near = scratch_table(radius_join(asking, CellPyramid(places, grid), F.col(radius)))
     waiting = lookup(near, places.select("id", "z"), "id", "query_id").select("z", *_TURN)
+    n_open = math.inf
     while True:
         waiting, free = _still_open(waiting, free, kept[-1])
         if waiting.isEmpty():
             break
         waiting = _without_needless(scratch_table(_with_offers(waiting, free)))
         waiting = scratch_table(_with_offers(waiting, free))
-        kept.append(scratch_table(_undisputed(waiting).union(_earliest(waiting)).distinct()))
+        n_before, n_open = n_open, waiting.count()
+        playable = _with_tallies(waiting, free)
+        sure = _undisputed(waiting).union(_by_region(playable, n_open))
+        if n_open > max(n_before * _STALLED_SHARE, MAX_TASK_ENTRIES):
+            sure = sure.union(_earliest(scratch_table(playable)))
+        kept.append(scratch_table(sure.distinct()))
     return queries.select("query_id").join(reduce(DataFrame.union, kept), "query_id", "left")
 
 
@@ -109,10 +124,35 @@ def _undisputed(waiting: DataFrame) -> DataFrame:
     return offered.where(F.col("stop").isNull() | (F.col("place") < F.col("stop"))).select(*_PAIR)
 
 
+def _with_tallies(waiting: DataFrame, free: DataFrame) -> DataFrame:
+    """Add what tells a task which entries it lacks, and each query's nearest queue as its ``home``.
+
+    ``stock`` counts a queue's free points, and ``n_so_far`` a query's entries up to this turn.
+    """
+    so_far = Window.partitionBy("query_id").orderBy("dist_sq")
+    stocks = free.groupBy("z").agg(F.count("*").alias("stock"))
+    home = F.min(F.struct("dist_sq", "z")).over(so_far)
+    tallies = {"n_so_far": F.count("*").over(so_far), "home": home}
+    return lookup(waiting, stocks, "z", "query_id").withColumns(tallies)
+
+
+def _by_region(waiting: DataFrame, n_entries: int) -> DataFrame:
+    """Play all entries at once, in ranges of the curve. A single range settles everything."""
+    limit = MAX_TASK_ENTRIES
+
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for region in chunks(batches, 2 * limit):
+            yield from _take_turns(region).to_batches()
+
+    order = ["home.z", "home.dist_sq", "query_id"]
+    regions = sort_globally(waiting, order, math.ceil(n_entries / limit))
+    return regions.mapInArrow(play, _PAIR_SCHEMA)
+
+
 def _earliest(waiting: DataFrame) -> DataFrame:
     """Play the first ``MAX_TASK_ENTRIES`` entries of each set of queues that torn queries link.
 
-    What lies beyond them is left to the next pass.
+    This gets on even where every turn waits for one in another region.
     """
     torn = waiting.where(F.col("torn")).select("query_id", "z")
     first_queues = torn.groupBy("query_id").agg(F.min("z").alias("dst"))
@@ -123,27 +163,40 @@ def _earliest(waiting: DataFrame) -> DataFrame:
     )
     linked = connected_components(links).withColumnRenamed("node", "z")
     entries = lookup(waiting, linked, "z", "query_id")
-    limit, schema = MAX_TASK_ENTRIES, "query_id long, id long, dist_sq long"
-    first = top_rows_per_group(entries, ["component"], [*_TURN, "z"], limit)
-    return first.groupBy("component").applyInArrow(lambda own: _take_turns(own, limit), schema)
+    first = top_rows_per_group(entries, ["component"], [*_TURN, "z"], MAX_TASK_ENTRIES)
+    return first.groupBy("component").applyInArrow(_take_turns, _PAIR_SCHEMA)
 
 
-def _take_turns(entries: pa.Table, max_entries: int) -> pa.Table:
+def _take_turns(entries: pa.Table) -> pa.Table:
     """Let each query in turn take the smallest id on offer among its equally near queues.
 
-    An offer that is passed up stays for those behind. A full table may end in the middle of a turn,
-    so its last turn is not played.
+    An offer that is passed up stays for those behind. A queue or a query is *in doubt* once one of
+    its earlier entries is missing here. Doubt passes on at every turn, and such turns keep nothing.
     """
-    entries = entries.sort_by("rank")
-    rows = zip(*(entries[name].to_pylist() for name in (*_TURN, "z", "id")), strict=True)
-    turns = [(turn, list(own)) for turn, own in groupby(rows, itemgetter(0, 1))]
-    on_offer, pairs = defaultdict(deque), {}
-    for (dist_sq, query_id), own in turns[:-1] if len(entries) == max_entries else turns:
-        for *_, z, offered in own:
+    entries = entries.sort_by([(name, "ascending") for name in _TURN])
+    names = (*_TURN, "n_so_far", "z", "place", "stock", "id")
+    rows = zip(*(entries[name].to_pylist() for name in names), strict=True)
+    n_queued, n_taken, n_played, on_offer = Counter(), Counter(), Counter(), defaultdict(deque)
+    doubtful_queues, doubtful_queries, pairs = set(), set(), {}
+    for (dist_sq, query_id, n_so_far), own in groupby(rows, itemgetter(0, 1, 2)):
+        stocked = []
+        for *_, z, place, stock, offered in own:
+            if place != n_queued[z]:
+                doubtful_queues.add(z)
+            n_queued[z] += 1
+            n_played[query_id] += 1
             if offered is not None:
                 on_offer[z].append(offered)
-        stocked = [on_offer[z] for *_, z, _ in own if on_offer[z]]
-        if stocked and query_id not in pairs:
-            point_id = min(stocked, key=itemgetter(0)).popleft()
+            if n_taken[z] < stock:
+                stocked.append(z)
+        if query_id in pairs or not stocked:
+            continue
+        sure = n_played[query_id] == n_so_far and query_id not in doubtful_queries
+        if sure and doubtful_queues.isdisjoint(stocked):
+            n_taken[z := min(stocked, key=lambda queue: on_offer[queue][0])] += 1
+            point_id = on_offer[z].popleft()
             pairs[query_id] = {"query_id": query_id, "id": point_id, "dist_sq": dist_sq}
+        else:
+            doubtful_queries.add(query_id)
+            doubtful_queues.update(stocked)
     return pa.Table.from_pylist([*pairs.values()], pa.schema(dict.fromkeys(_PAIR, pa.int64())))
