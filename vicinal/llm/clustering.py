@@ -65,7 +65,7 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lowest: int, highest: int, bits: int) -> Self:
-        """Cells whose number follows the root of the density, which makes them narrowest on average.
+        """Cells as dense as the root of the values' density, which makes them narrowest on average.
 
         The two outer cells take what lies beyond the sample, so outliers widen no one else's.
         """
@@ -79,7 +79,7 @@ class Cells:
         return cls(np.array(marks, np.int64), np.median(sample, axis=0).astype(np.int64), bits)
 
     def approximate(self, vectors: np.ndarray) -> pa.StructArray:
-        """Each vector's packed ``cells``, and the ``norm``: its squared distance from the origin."""
+        """Each vector's packed ``cells``, and its ``norm``: the squared distance to the origin."""
         axes = zip(self.marks, vectors.T, strict=True)
         cells = np.column_stack([np.searchsorted(m[1:-1], values, "right") for m, values in axes])
         digits = np.unpackbits(cells.astype(np.uint8)[:, :, None], axis=2)[:, :, -self.bits :]

@@ -147,7 +147,7 @@ def fill_in_middle(
 
 
 def _cuts(units: Column, one_draw: Column, other_draw: Column) -> Column:
-    """The number of units, and the ``chars`` and ``bytes`` before the ``early`` and ``late`` cut."""
+    """``n_units``, and the ``chars`` and ``bytes`` before the ``early`` and ``late`` cut."""
 
     def size_of_first(n_units: Column) -> Column:
         return let(
@@ -198,7 +198,7 @@ def restored_pieces(
     def inverted(order: Sequence[int]) -> Column:
         def parts(marks: Column) -> Column:
             starts = [marks[i] + settings.sentinel(part)["length"] for i, part in enumerate(order)]
-            found = [descriptor(TEXT, start, marks[i + 1] - start) for i, start in enumerate(starts)]
+            found = [descriptor(TEXT, at, marks[i + 1] - at) for i, at in enumerate(starts)]
             return F.array(*(found[order.index(part)] for part in PARTS))
 
         before = (F.substring_index(output, settings.sentinels[part], 1) for part in order)
