@@ -1,7 +1,9 @@
 import math
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,15 +11,26 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, lumpy_vectors, plan_of, rows
 from vicinal import (
+    Curves,
+    Grid,
+    Measure,
     closest_pairs,
+    knn_exact,
+    knn_join,
+    knn_join_by,
+    knn_join_coded,
     knn_join_exact,
     knn_join_few,
     knn_join_own_k,
     knn_self_join_blocks,
     knn_self_join_exact,
     nearest_other_class,
+    random_shifts,
 )
+from vicinal.kernels import kdtree
 from vicinal.kernels.layouts import BoxLayout, PivotLayout
+from vicinal.kernels.matches import Points, Queries, distances
+from vicinal.kernels.measures import MEASURES
 from vicinal.operators import exact_join
 from vicinal.plans import tasks, tiling
 from vicinal.plans.sizing import small_table
@@ -177,5 +190,71 @@ def test_malformed_vectors_are_refused(spark, odd):
 
 
 def test_integer_distances_are_never_silently_rounded(spark):
-    with pytest.raises(PySparkException, match="2\\^53"):
-        knn_self_join_exact(frame(spark, {1: [0], 2: [2**27 + 1]}), 1).collect()
+    found = knn_self_join_exact(frame(spark, {1: [0], 2: [2**27 + 1]}), 1)
+    assert rows(found, "dist_sq") == [((2**27 + 1) ** 2,)] * 2
+    with pytest.raises(PySparkException, match="2\\^63"):
+        knn_self_join_exact(frame(spark, {1: [0], 2: [2**32]}), 1).collect()
+
+
+def test_every_join_tells_distances_apart_that_doubles_cannot(spark):
+    far = 3_000_000_000
+    points = {i: (far, y % 13, z % 13) for i, (_, y, z) in POINTS.items()}
+    queries = {q: (q % 2, y % 13, z % 13) for q, (_, y, z) in list(QUERIES.items())[:20]}
+    expected = brute_force.true_neighbours(queries, points, 3)
+    assert 2**62 < expected[0][3] < 2**63
+    asked, known = frame(spark, queries, "query_id"), frame(spark, points)
+    one = knn_exact(known, queries[min(queries)], 3)
+    assert rows(one, "rank", "id", "dist_sq") == [row[1:] for row in expected[:3]]
+    for exact in knn_join_exact, knn_join_few, knn_join_coded:
+        assert rows(exact(asked, known, 3)) == expected
+    curves = Curves(Grid(3, far), random_shifts(3, 2))
+    approximate = brute_force.curve_neighbours(queries, points, 3, curves.shifts)
+    assert rows(knn_join(asked, known, 3, curves)) == approximate
+
+
+@pytest.mark.parametrize("dims", [3, 12])
+def test_huge_coordinates_stay_exact_and_far_ones_do_no_harm(spark, dims):
+    points = lumpy_vectors(300, 5, dims)
+    points = {i: [x + (i % 3 - 1) * 2**62 for x in vector] for i, vector in points.items()}
+    for self_join in knn_self_join_exact, knn_self_join_blocks:
+        assert rows(self_join(frame(spark, points), 2)) == brute_force.true_graph(points, 2)
+
+
+SCORES = {
+    "manhattan": lambda q, p: sum(abs(a - b) for a, b in zip(q, p, strict=True)),
+    "chebyshev": lambda q, p: max(abs(a - b) for a, b in zip(q, p, strict=True)),
+    "inner_product": math.sumprod,
+    "uphill": lambda q, p: sum(max(2 * (b - a), a - b) for a, b in zip(q, p, strict=True)),
+}
+
+
+@pytest.mark.parametrize("name", SCORES)
+def test_best_points_under_other_measures(spark, name):
+    class UphillCostsDouble(Measure):
+        def add_axis(self, total, own, other):
+            total += np.maximum(2 * (other - own), own - other)
+
+    points = {i: [x - 300 for x in vector] for i, vector in POINTS.items()}
+    queries = {q: [x - 500 for x in vector] for q, vector in QUERIES.items()}
+    queries |= {0: [0, 0, 0], 1: [0, 0, 0], 2: [0, 7, 0]}
+    measure = UphillCostsDouble() if name == "uphill" else name
+    found = knn_join_by(frame(spark, queries, "query_id"), frame(spark, points), 4, measure)
+    sign, expected = -1 if name == "inner_product" else 1, []
+    for q, query in sorted(queries.items()):
+        best = sorted((sign * SCORES[name](query, point), i) for i, point in points.items())[:4]
+        expected += [(q, rank, i, sign * cost) for rank, (cost, i) in enumerate(best, 1)]
+    assert rows(found) == expected
+
+
+@pytest.mark.parametrize("name", ["manhattan", "inner_product"])
+def test_a_measure_prunes_by_its_own_bound(monkeypatch, name):
+    def counting(*arguments):
+        costs = distances(*arguments)
+        n_measured.append(costs.size)
+        return costs
+
+    n_measured, vectors = [], np.random.default_rng(0).uniform(-1, 1, (20_500, 3))
+    monkeypatch.setattr(kdtree, "distances", counting)
+    tree = kdtree.KdTree(Points(vectors[500:], np.arange(20_000), np.zeros(20_000)))
+    tree.nearest(replace(Queries.plain(vectors[:500], 4), measure=MEASURES[name]))
+    assert sum(n_measured) < 0.02 * 500 * 20_000

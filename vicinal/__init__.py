@@ -1,6 +1,8 @@
 """Nearest-neighbour search, joins and analysis on Spark DataFrames."""
 
 from vicinal.functions.vectors import Grid
+from vicinal.kernels.measures import Measure
+from vicinal.operators.alignment import Motion, align_to
 from vicinal.operators.audit import audit_sample, recall_at_k, recall_by_rounds
 from vicinal.operators.cells import (
     block_directory,
@@ -24,7 +26,9 @@ from vicinal.operators.clusters import (
     spanning_forest,
     stable_clusters,
 )
+from vicinal.operators.coded_join import knn_join_coded, knn_self_join_coded
 from vicinal.operators.components import connected_components, minimum_spanning_forest
+from vicinal.operators.compressed_index import CompressedIndex, ProductQuantizer
 from vicinal.operators.curve_index import CurveIndex, ResumableJoin
 from vicinal.operators.curve_join import (
     WindowSearch,
@@ -38,6 +42,7 @@ from vicinal.operators.curve_join import (
 from vicinal.operators.curves import Curves, random_shifts, shifted_copies, with_z_value, z_sort
 from vicinal.operators.exact_join import (
     closest_pairs,
+    knn_join_by,
     knn_join_exact,
     knn_join_few,
     knn_join_own_k,
@@ -58,6 +63,7 @@ from vicinal.operators.points import (
     with_row_id,
 )
 from vicinal.operators.predict import choose_k, knn_classify, knn_impute, knn_regress, spread_labels
+from vicinal.operators.proximity import events_nearby
 from vicinal.operators.range_join import (
     CellPyramid,
     box_counts,
@@ -74,6 +80,7 @@ from vicinal.operators.search import (
     search_vectors,
     z_candidates,
 )
+from vicinal.operators.sparse_join import sparse_cosine_graph
 from vicinal.operators.statistics import (
     coverage,
     distance_outliers,
@@ -98,16 +105,21 @@ from vicinal.sources.text import read_vector_files, write_neighbours
 __all__ = [
     "AxisWeights",
     "CellPyramid",
+    "CompressedIndex",
     "CurveIndex",
     "Curves",
     "Grid",
     "LearnedCells",
     "LiveIndex",
+    "Measure",
+    "Motion",
     "NeighbourTable",
+    "ProductQuantizer",
     "Projection",
     "Quantizer",
     "ResumableJoin",
     "WindowSearch",
+    "align_to",
     "apply_changes",
     "as_changes",
     "audit_sample",
@@ -121,6 +133,7 @@ __all__ = [
     "coverage",
     "density_clusters",
     "distance_outliers",
+    "events_nearby",
     "far_queries",
     "farthest_point_centres",
     "fetch_rows",
@@ -131,6 +144,8 @@ __all__ = [
     "knn_exact",
     "knn_impute",
     "knn_join",
+    "knn_join_by",
+    "knn_join_coded",
     "knn_join_exact",
     "knn_join_few",
     "knn_join_own_k",
@@ -139,6 +154,7 @@ __all__ = [
     "knn_search",
     "knn_self_join",
     "knn_self_join_blocks",
+    "knn_self_join_coded",
     "knn_self_join_exact",
     "kth_distance_quantiles",
     "latest_changes",
@@ -176,6 +192,7 @@ __all__ = [
     "shifted_copies",
     "side_counts",
     "spanning_forest",
+    "sparse_cosine_graph",
     "spread_labels",
     "spread_to_points",
     "stable_clusters",

@@ -1,4 +1,4 @@
-"""Approximate joins on shifted Z-order curves, their inner steps, and audits of their recall."""
+"""Approximate joins on shifted curves, their inner steps, and audits of their recall."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from vicinal.operators.curve_join import WindowSearch
 from vicinal.operators.curves import Curves
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.operators.transforms import Quantizer
-from vicinal.plans.scratch import scratch_path
+from vicinal.plans.scratch import scratch_path, scratch_table
 from vicinal.programs import join_to_table, shifts_used
+from vicinal.sources.folders import Location
 from vicinal.sources.tables import (
     DESCRIPTOR_GRID,
     MEASUREMENT_AXES,
@@ -56,6 +57,39 @@ def knn_join_fresh_shifts(
     )
 
 
+def knn_join_hilbert(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Save the approximate join on Hilbert curves, and its recall by rounds beside Z-order's.
+
+    The folder gets the tables ``neighbours`` and ``recall``.
+    """
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+    shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
+    offsets = first_shifts(shifts, ROUNDS)
+
+    def candidates(hilbert: bool) -> DataFrame:
+        search = WindowSearch(Curves(POINT_GRID, offsets, hilbert), K, include_equal=False)
+        return search.candidates(queries, points).drop("side", "side_rank")
+
+    def recall(curve: str, found: DataFrame) -> DataFrame:
+        by_rounds = audit.recall_by_rounds(found, exact, range(1, ROUNDS + 1))
+        return by_rounds.select(F.lit(curve).alias("curve"), "*")
+
+    exact = scratch_table(knn_join_exact(queries, points, K, include_equal=False))
+    on_hilbert = scratch_table(candidates(hilbert=True))
+    recalls = recall("hilbert", on_hilbert).union(recall("z_order", candidates(hilbert=False)))
+    recalls.write.parquet(f"{output}/recall")
+    best = curve_join.nearest_candidates(on_hilbert, K, ["vec"])
+    keyed = Curves.unshifted(POINT_GRID, hilbert=True).keyed(best, "vec").drop("vec", "round_no")
+    neighbours = keyed.withColumnsRenamed({"id": "point_id", "key": "point_key"})
+    neighbours.write.parquet(f"{output}/neighbours")
+    return spark.read.schema(neighbours.schema).parquet(f"{output}/neighbours")
+
+
 def knn_join_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The approximate join with up to eight rounds; each query stops once its answer holds."""
     queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")

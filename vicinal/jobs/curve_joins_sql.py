@@ -23,6 +23,14 @@ APPROXIMATE_NEIGHBOURS = f"""
 SELECT *, sqrt(dist_sq) AS distance
 FROM ({sql.neighbour_table(sql.best_candidates(_FOUR_ROUNDS, 4))})"""
 
+_ON_HILBERT = sql.candidates(
+    sql.QUERIES, sql.POINTS, 4, sql.first_shifts(4), equal=False, key=sql.hilbert_value
+)
+HILBERT_NEIGHBOURS = f"""
+SELECT query_id, rank, id AS point_id, dist_sq,
+       {sql.hilbert_value(("x0", "x1", "x2"), 20)} AS point_key
+FROM {sql.best_candidates(_ON_HILBERT, 4)} JOIN {sql.POINTS} USING (id)"""
+
 STABLE_NEIGHBOURS = f"""
 WITH answers AS (
     SELECT query_id, id, dist_sq, upto::INT AS upto,

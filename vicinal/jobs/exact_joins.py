@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinal.functions.vectors import is_real_vector
+from vicinal.functions.vectors import axes, is_real_vector
 from vicinal.operators import exact_join
 from vicinal.operators.centres import two_nearest_anchors
-from vicinal.operators.exact_join import knn_self_join_blocks
+from vicinal.operators.coded_join import knn_self_join_coded
 from vicinal.plans.scratch import checkpoint, scratch_path
 from vicinal.plans.skew import lookup
 from vicinal.sources.folders import Location
-from vicinal.sources.tables import EMBEDDING_AXES, POINT_GRID, SCHEMAS
+from vicinal.sources.tables import DESCRIPTOR_GRID, EMBEDDING_AXES, POINT_GRID, SCHEMAS
 
 K = 4
+MILLISECONDS_PER_STEP = 1000
 
 
 def knn_join_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,10 +48,55 @@ def knn_self_join_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         .where(is_real_vector("vec", EMBEDDING_AXES))
     )
 
-    graph = knn_self_join_blocks(embeddings, K)
+    graph = knn_self_join_coded(embeddings, K)
     return graph.withColumnsRenamed({"query_id": "vec_id", "id": "neighbour_id"})
 
 
+def descriptor_exact_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The descriptors' true neighbour graph, for which their clusters spare most comparisons."""
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
+    )
+
+    graph = knn_self_join_coded(descriptors, K)
+    return graph.withColumnsRenamed({"query_id": "descriptor_id", "id": "neighbour_id"})
+
+
+def knn_join_chosen_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every query's four best points by Manhattan distance, and by inner product."""
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    def best_by(measure: str) -> DataFrame:
+        best = exact_join.knn_join_by(queries, points, K, measure)
+        return best.select(F.lit(measure).alias("measure"), "*")
+
+    return best_by("manhattan").union(best_by("inner_product")).withColumnRenamed("id", "point_id")
+
+
+def knn_join_space_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every query's four nearest points in space and time, a step of the grid being one second.
+
+    Distances are in milliseconds. Their squares outgrow what a double holds, and are exact.
+    """
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    def with_time(rows: DataFrame, time: str) -> DataFrame:
+        place = (x * MILLISECONDS_PER_STEP for x in axes("vec", POINT_GRID.dims))
+        return rows.dropna(subset=time).withColumn("vec", F.array(*place, F.unix_millis(time)))
+
+    asked, known = with_time(queries, "asked_at"), with_time(points, "seen_at")
+    return exact_join.knn_join_exact(asked, known, K).withColumnRenamed("id", "point_id")
+
+
 def knn_join_own_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As many true neighbours as each query asks for."""
     queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")

@@ -18,6 +18,33 @@ _RENAMED = "(SELECT vec_id, embedding AS vec FROM embeddings)"
 _EMBEDDINGS = sql.vectors(_RENAMED, "vec_id", sql.finite("vec", 64), 64, "DOUBLE")
 EMBEDDING_GRAPH = sql.neighbour_table(sql.true_graph(_EMBEDDINGS, 4, 64), "vec_id", "neighbour_id")
 
+DESCRIPTOR_GRAPH = sql.neighbour_table(
+    sql.true_graph(sql.DESCRIPTORS, 4, 32), "descriptor_id", "neighbour_id"
+)
+
+
+def _best_by(measure: str, term: str, sign: int) -> str:
+    score = " + ".join(term.format(q=f"q.x{axis}", p=f"p.x{axis}") for axis in range(3))
+    return f"""
+    SELECT '{measure}' AS measure, query_id, generate_subscripts(best, 1)::INT AS rank,
+           unnest(best)[2] AS point_id, {sign} * unnest(best)[1] AS score
+    FROM (SELECT q.id AS query_id, min([{sign} * ({score}), p.id], 4) AS best
+          FROM {sql.QUERIES} q, {sql.POINTS} p GROUP BY q.id)"""
+
+
+BEST_BY_MEASURE = f"""
+{_best_by("manhattan", "abs({q} - {p})", 1)}
+UNION ALL {_best_by("inner_product", "{q} * {p}", -1)}"""
+
+
+def _with_time(rows: str, time: str) -> str:
+    place = ", ".join(f"1000 * x{axis} AS x{axis}" for axis in range(3))
+    return f"(SELECT id, {place}, epoch_ms({time}) AS x3 FROM {rows} WHERE {time} IS NOT NULL)"
+
+
+_ASKED, _SEEN = _with_time(sql.QUERIES, "asked_at"), _with_time(sql.POINTS, "seen_at")
+SPACE_TIME_NEIGHBOURS = sql.neighbour_table(sql.true_neighbours(_ASKED, _SEEN, 4, dims=4))
+
 WANTED_NEIGHBOURS = f"""
 SELECT q.id AS query_id,
        row_number() OVER (PARTITION BY q.id ORDER BY {sql.dist_sq()}, p.id)::INT AS rank,

@@ -13,3 +13,19 @@ FROM edges a JOIN edges b ON a.query_id = b.id AND a.id = b.query_id WHERE a.que
 TRUE_DESCRIPTOR_GRAPH = sql.neighbour_table(
     sql.true_graph(sql.DESCRIPTORS, 4, 32), "descriptor_id", "neighbour_id"
 )
+
+ALIKE_CUSTOMERS = """
+WITH bought AS (
+    SELECT o_custkey AS id, l_partkey, sum(l_quantity) AS amount
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+    WHERE id IS NOT NULL AND l_partkey IS NOT NULL AND isfinite(l_quantity) AND l_quantity > 0
+    GROUP BY ALL),
+scaled AS (SELECT *, sum(amount * amount) OVER (PARTITION BY id) AS norm FROM bought),
+pairs AS (
+    SELECT a.id AS customer_id, b.id AS neighbour_id, count(*) AS n_shared,
+           sum(a.amount * b.amount) / sqrt(max(a.norm * b.norm)) AS cosine
+    FROM scaled a JOIN scaled b ON a.l_partkey = b.l_partkey AND a.id <> b.id GROUP BY ALL)
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY cosine DESC, neighbour_id)::INT AS rank,
+       neighbour_id, n_shared, cosine
+FROM pairs QUALIFY rank <= 4"""

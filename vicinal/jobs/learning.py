@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import is_real_vector, named_axes
 from vicinal.operators import centres, predict
+from vicinal.operators.alignment import Motion, align_to
 from vicinal.operators.transforms import Projection, learn_axis_weights
 from vicinal.plans.scratch import scratch_path
 from vicinal.sources.folders import Location
@@ -119,3 +120,24 @@ def learned_cells(spark: SparkSession, sf_dir: str, output: str | None = None) -
     placed.write.partitionBy("cell_no").parquet(f"{output}/vectors")
     saved = spark.read.schema(placed.schema).parquet(f"{output}/vectors")
     return saved.select("descriptor_id", "cell_no", "dist_sq")
+
+
+def align_point_sets(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Fit the queries onto the points by a rigid motion, in ten passes from a rough first guess.
+
+    The folder gets the overall ``motion`` and the ``aligned`` queries with their partners.
+    """
+    output = output or scratch_path(spark, "output")
+    Location(spark, output).require_absent()
+    queries = spark.read.schema(SCHEMAS["query_points"]).parquet(f"{sf_dir}/query_points.parquet")
+    queries = queries.where(POINT_GRID.contains("vec"))
+    points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
+    points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
+
+    guess = Motion.shift((6, -4, 3))
+    motion, moved = align_to(queries, points, POINT_GRID, guess, radius=50, passes=10)
+    motion.save(spark, f"{output}/motion")
+    position = named_axes("vec", POINT_GRID.dims)
+    aligned = moved.select("query_id", *position, F.col("id").alias("point_id"), "dist_sq")
+    aligned.write.parquet(f"{output}/aligned")
+    return spark.read.schema(aligned.schema).parquet(f"{output}/aligned")

@@ -4,7 +4,7 @@ The SQL is brute force on purpose and shares no method with the Spark code, so t
 it on small tables. Each block is a subquery; vectors have ``id`` and ``x0``, ``x1`` and so on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 
 def on_grid(vec: str = "vec", dims: int = 3, top: int = 524_287) -> str:
@@ -45,6 +45,24 @@ def z_value(coords: Sequence[str] = ("x0", "x1", "x2"), bits: int = 20) -> str:
     return f"({' + '.join(terms)})"
 
 
+def hilbert_value(coords: Sequence[str], bits: int) -> str:
+    """The Hilbert key of three coordinates, by walking down the levels with ``[key, x, y, z]``."""
+    # The corners in the order of the curve, each with the axes below it; capitals are inverted.
+    turns = {0: "zxy", 1: "yzx", 3: "yzx", 2: "xYZ", 6: "xYZ", 7: "YzX", 5: "YzX", 4: "ZXy"}
+
+    def axis(letter: str) -> str:
+        return f"{'~' * letter.isupper()}s[{'xyz'.index(letter.lower()) + 2}]"
+
+    corner = " + ".join(f"((s[{a + 2}] >> b[1]) & 1) * {4 >> a}" for a in range(3))
+    cases = " ".join(
+        f"WHEN {seen} THEN [8 * s[1] + {digit}, {', '.join(map(axis, below))}]"
+        for digit, (seen, below) in enumerate(turns.items())
+    )
+    levels = f"list_transform(range({bits - 1}, -1, -1), lambda b: [b])"
+    start = f"[0, {', '.join(coords)}]"
+    return f"list_reduce({levels}, lambda s, b: CASE {corner} {cases} END, {start})[1]"
+
+
 POINTS = vectors("points", "point_id", on_grid())
 QUERIES = vectors("query_points", "query_id", on_grid())
 ANCHORS = vectors("anchors", "anchor_id", on_grid())
@@ -99,9 +117,10 @@ def candidates(
     dims: int = 3,
     bits: int = 20,
     keyed: str = "x",
+    key: Callable[[Sequence[str], int], str] = z_value,
 ) -> str:
     """``query_id``, ``round_no``, ``side``, ``side_rank``, ``id``, ``dist_sq`` of all windows."""
-    z = z_value([f"{keyed}{axis} + shift_vec[{axis + 1}]" for axis in range(dims)], bits)
+    z = key([f"{keyed}{axis} + shift_vec[{axis + 1}]" for axis in range(dims)], bits)
     return f"""(
     WITH keyed_points AS (SELECT *, {z} AS z FROM {points}, {shifts}),
     keyed_queries AS (SELECT *, {z} AS z FROM {queries}, {shifts}),
