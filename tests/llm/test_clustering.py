@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.llm.support import with_clashes
-from tests.support import rows
+from tests.support import assert_same_rows, rows, run_sql
 from vicinal.llm.clustering import (
+    CLUSTER_ASSIGNMENTS,
     Cells,
     ClusterSettings,
     LookupTables,
@@ -90,14 +91,16 @@ def test_odd_rows(spark):
         cluster_embeddings(small_table(spark, [(1, [1e30, 0.0])], VECTORS), settings)
 
 
-def test_job_matches_brute_force(spark, any_data_dir):
+def test_job_matches_brute_force_and_sql(spark, any_data_dir):
+    found = approximation_file_clusters(spark, any_data_dir)
+    assert_same_rows(found.toArrow(), run_sql(CLUSTER_ASSIGNMENTS, any_data_dir))
     table = spark.read.parquet(f"{any_data_dir}/embeddings.parquet")
     assigned, centroids = brute_clusters(table.select("vec_id", "embedding").collect())
     inertias = Counter()
     for _, number, distance in assigned:
         inertias[number] += distance
     digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
-    assert rows(approximation_file_clusters(spark, any_data_dir)) == sorted(
+    assert rows(found) == sorted(
         (*row, inertias[row[1]], inertias.total(), digests[row[1]]) for row in assigned
     )
 

@@ -5,8 +5,9 @@ from random import Random
 import pytest
 
 from tests.llm.support import ODD_ROWS, by_id, documents, with_clashes
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, run_sql
 from vicinal.llm.infill import (
+    INFILL_DIGESTS,
     UNIT,
     InfillSettings,
     fill_in_middle,
@@ -76,8 +77,10 @@ def test_odd_rows(spark):
     assert fill_in_middle(docs.limit(0)).collect() == []
 
 
-def test_job_digests_match_brute_force(spark, any_data_dir):
-    found = by_id(piece_table_infill(spark, any_data_dir))
+def test_job_digests_match_brute_force_and_sql(spark, any_data_dir):
+    digests = piece_table_infill(spark, any_data_dir)
+    assert_same_rows(digests.toArrow(), run_sql(INFILL_DIGESTS, any_data_dir))
+    found = by_id(digests)
     docs = spark.read.parquet(f"{any_data_dir}/documents.parquet").collect()
     assert len(found) == len(docs)
     for doc in docs:

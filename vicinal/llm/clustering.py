@@ -263,3 +263,39 @@ def approximation_file_clusters(
         F.get(digests.cast("array<string>"), "cluster").alias("centroid_sha256"),
     )
     return stored(report, output)
+
+
+def _assigned_sql(round_no: int) -> str:
+    return f"""assigned{round_no} AS (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM coordinates JOIN centroids{round_no} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved_sql(round_no: int) -> str:
+    return f"""centroids{round_no + 1} AS (
+    SELECT cluster, axis, coalesce(floor(sum(x) / count(x))::BIGINT, min(centre)) AS centre
+    FROM assigned{round_no} JOIN coordinates USING (vec_id)
+    RIGHT JOIN centroids{round_no} USING (cluster, axis) GROUP BY cluster, axis)"""
+
+
+# The result of approximation_file_clusters by brute force, in DuckDB SQL, for checking results.
+CLUSTER_ASSIGNMENTS = f"""
+WITH coordinates AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings WHERE len(embedding) = 64 AND len([v FOR v IN embedding IF isfinite(v)]) = 64
+), centroids0 AS (
+    SELECT dense_rank() OVER (ORDER BY sha256('1:' || vec_id))::INT - 1 AS cluster, axis,
+           x AS centre
+    FROM coordinates QUALIFY cluster < 16
+), {", ".join(f"{_assigned_sql(n)}, {_moved_sql(n)}" for n in range(3))}, {_assigned_sql(3)},
+digests AS (
+    SELECT cluster, sha256(string_agg(centre, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids3 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned3 JOIN digests USING (cluster)
+"""

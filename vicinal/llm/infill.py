@@ -246,3 +246,30 @@ def piece_table_infill(spark: SparkSession, sf_dir: str, output: str | None = No
         streamed_sha256(way_back, F.col("output")).alias("restored_sha256"),
     )
     return stored(digests, output)
+
+
+# The result of piece_table_infill by plain slicing, in DuckDB SQL, for checking results.
+INFILL_DIGESTS = f"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{UNIT}') AS units,
+           [('0x' || sha256('42:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), placed AS (
+    SELECT *, len(units) AS n, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(units[1:cuts[1]], ''), '') AS p,
+           coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS m,
+           coalesce(array_to_string(units[cuts[2] + 1:n], ''), '') AS s
+    FROM placed
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(p)) AS prefix_chars,
+       if(form = 'plain', NULL, length(m)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', p, '<S>', s, '<M>', m)
+                        WHEN 'spm' THEN concat('<S>', s, '<P>', p, '<M>', m)
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM parts
+"""
