@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,7 @@ from vicinal.operators.copies import (
 from vicinal.operators.curves import require_k
 from vicinal.plans.blocks import Blocks, bucket_count
 from vicinal.plans.scratch import scratch_path, scratch_table
+from vicinal.plans.sizing import task_count
 from vicinal.plans.visits import visit
 from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
@@ -46,6 +47,7 @@ MAX_BLOCK_VALUES = 2_000_000
 # A query lists up to this many survivors in one block, besides its k.
 MAX_LISTED_SURVIVORS = 64
 
+_FEW_CELLS = 32
 _VISITS_AT_ONCE = 200_000
 _CODED = ("cell", "block", "code", "low", "step", "error")
 
@@ -85,7 +87,9 @@ class CodedBlocks:
             raise ValueError("A code has 1, 2, 4 or 8 bits per axis")
         (n_points, dims), k, code = shape, max(k, 1), ResidualCode(bits)
         block_rows = max(MAX_BLOCK_VALUES // dims, 1)
-        blocks = Blocks.learn(points, shape, math.isqrt(n_points) // 4, block_rows)
+        # More cells prune better, but on data without clusters every code visits them all.
+        most_cells = max(2 * n_points // block_rows, task_count(points), _FEW_CELLS)
+        blocks = Blocks.learn(points, shape, min(math.isqrt(n_points) // 4, most_cells), block_rows)
         coded = _encoded(distinct_points(points, k), blocks, code)
         folder = Location(points.sparkSession, scratch_path(points.sparkSession, "blocks"))
         saved = Buckets.save(coded, "block", bucket_count(points, n_points, block_rows), folder)
@@ -96,12 +100,17 @@ class CodedBlocks:
         codes = asked.select("vector_key", *_CODED, F.lit(math.inf).alias("limit"))
         at_home = scratch_table(self._bounded(codes, codes.columns))
         away = self._bounded(self.elsewhere(at_home.select(codes.columns)), ["vector_key", "block"])
-        uppers = F.flatten(F.collect_list("uppers").over(Window.partitionBy("vector_key")))
-        limit = F.coalesce(F.get(F.sort_array(uppers), self.k - 1), F.lit(math.inf))
+        kth_upper = F.get(F.sort_array(F.flatten(F.collect_list("uppers"))), self.k - 1)
         left = F.filter("listed", lambda point: point["lower"] <= F.col("limit"))
         return (
             away.union(at_home.select(away.columns))
-            .withColumn("limit", limit)
+            .repartition("vector_key")
+            .groupBy("vector_key")
+            .agg(
+                F.coalesce(kth_upper, F.lit(math.inf)).alias("limit"),
+                F.collect_list(F.struct("block", "listed", "lowest")).alias("visits"),
+            )
+            .select("vector_key", "limit", F.inline("visits"))
             .where(F.col("lowest") <= F.col("limit"))
             .select("vector_key", "block", left["id"].alias("wanted"))
         )

@@ -3,7 +3,8 @@
 Spark shuffles points and queries into tiles (see :mod:`vicinal.plans.tiling`), each task lists
 its queries' nearest points in its tile, and one aggregation merges a query's few lists. No pairs
 beyond those lists ever leave a task. In many dimensions only clustered data lets a query skip
-tiles; without clusters the arithmetic is quadratic, as it is for any exact method.
+tiles, which :mod:`vicinal.operators.coded_join` makes the most of; without clusters the arithmetic
+is quadratic, as it is for any exact method.
 
 :func:`knn_self_join_blocks` meets that case with the least waste: each unordered pair of blocks
 meets once, in one task, where one matrix product serves both directions. Vectors travel in their
