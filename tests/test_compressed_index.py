@@ -4,6 +4,7 @@ import pytest
 from tests import brute_force
 from tests.support import frame, lumpy_vectors, rows, valid_vectors
 from vicinal import CompressedIndex
+from vicinal.cli import main
 from vicinal.jobs import indexes
 from vicinal.kernels.codes import nearest_by_tables
 from vicinal.operators import compressed_index
@@ -68,6 +69,17 @@ def test_a_reopened_index_answers_and_an_audit_raises_the_effort(
         index.knn_join(asked, 4)
 
 
+def test_the_command_line_finds_from_codes_what_it_finds_exactly(spark, tmp_path):
+    points, queries, codes = (f"{tmp_path}/{name}" for name in ("points", "queries", "codes"))
+    frame(spark, lumpy_vectors(15, 1)).write.parquet(points)
+    frame(spark, lumpy_vectors(9, 2), "query_id").write.parquet(queries)
+    main(["compress", points, "--bytes", "2", "--output", codes])
+    main(["search-codes", queries, codes, "--output", f"{tmp_path}/found"])
+    main(["join-exact", queries, points, "--output", f"{tmp_path}/exact"])
+    found, exact = (rows(spark.read.parquet(f"{tmp_path}/{name}")) for name in ("found", "exact"))
+    assert found == exact and len(found) == 4 * 9
+
+
 @pytest.mark.parametrize("points", [{}, {7: [3] * 32}])
 def test_job_without_any_neighbour(spark, tmp_path, points):
     frame(spark, points, "descriptor_id", "int").write.parquet(f"{tmp_path}/descriptors.parquet")

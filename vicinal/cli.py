@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +20,11 @@ from vicinal.jobs import (
     ranges,
     search,
 )
+from vicinal.kernels.measures import MEASURES
+from vicinal.operators.compressed_index import FIRST_CELLS, FIRST_SHORTLIST, CompressedIndex
 from vicinal.operators.curve_index import CurveIndex
 from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, Curves, random_shifts
+from vicinal.operators.exact_join import knn_join_by
 from vicinal.session import get_session
 from vicinal.sources.tables import POINT_GRID, first_shifts
 
@@ -46,6 +50,7 @@ _ARGUMENTS = {
     "queries": {"help": "Parquet table with query_id and vec"},
     "folder": {"help": "folder of text files with lines like Vector(12, 0, 7)"},
     "index": {"help": "folder that build-index wrote"},
+    "codes": {"help": "folder that compress wrote"},
     "job": {"help": "a name that the jobs command lists"},
     "data": {"help": "folder with the standard Parquet tables"},
     "--output": {"required": True, "help": "folder to create"},
@@ -62,6 +67,11 @@ _ARGUMENTS = {
     "--seed": {"type": int, "help": "seed of the random shifts; without it they are drawn afresh"},
     "--shift-range": {"type": int, "default": DEFAULT_SHIFT_RANGE, "help": "shifts lie below this"},
     "--shifts": {"help": "Parquet table with round_no and shift_vec, instead of random shifts"},
+    "--hilbert": {"action": "store_true", "help": "follow Hilbert curves instead of Z-order"},
+    "--measure": {"choices": MEASURES, "default": "squared_euclidean", "help": "what best means"},
+    "--bytes": {"type": int, "default": 8, "help": "size of each vector's code"},
+    "--cells": {"type": int, "default": FIRST_CELLS, "help": "cells that a query visits"},
+    "--shortlist": {"type": int, "default": FIRST_SHORTLIST, "help": "spare vectors to measure"},
     "--repeat": {"help": "output folder of an earlier search or join, whose shifts to use"},
 }
 _POINTS = "points --id-column --vec-column"
@@ -76,8 +86,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         ("search", _search, f"{_POINTS} --query {_SEARCH_OPTIONS}"),
         ("search-files", _search_files, f"folder --query {_SEARCH_OPTIONS}"),
         ("join", _join, f"queries {_POINTS} --dims {_SEARCH_OPTIONS}"),
-        ("build-index", _build_index, f"{_POINTS} --output --dims {_CURVE_OPTIONS}"),
+        ("join-exact", _join_exact, f"queries {_POINTS} -k --measure --output"),
+        ("build-index", _build_index, f"{_POINTS} --output --dims --hilbert {_CURVE_OPTIONS}"),
         ("search-index", _search_index, "queries index -k --output --include-equal"),
+        ("compress", _compress, f"{_POINTS} --bytes --output"),
+        ("search-codes", _search_codes, "queries codes -k --cells --shortlist --output"),
         ("import-files", _import_files, "folder --output --dims --max-coord"),
         ("validate", _validate, "points --output --dims --max-coord"),
         ("jobs", _list_jobs, ""),
@@ -140,9 +153,14 @@ def _join(args: argparse.Namespace) -> None:
     programs.join_to_table(_read(args.queries), _points(args), **_search_settings(args))
 
 
+def _join_exact(args: argparse.Namespace) -> None:
+    """Save the truly best points of a table of queries, under a measure."""
+    knn_join_by(_read(args.queries), _points(args), args.k, args.measure).write.parquet(args.output)
+
+
 def _build_index(args: argparse.Namespace) -> None:
     """Save a search index of a table."""
-    curves = _curves(args)
+    curves = replace(_curves(args), hilbert=args.hilbert)
     points = _points(args).where(curves.grid.contains())
     CurveIndex.build(points, curves, args.output)
 
@@ -154,6 +172,18 @@ def _search_index(args: argparse.Namespace) -> None:
     found.write.parquet(args.output)
 
 
+def _compress(args: argparse.Namespace) -> None:
+    """Save a compressed index of a table of wide vectors."""
+    CompressedIndex.build(_points(args), args.output, n_pieces=args.bytes)
+
+
+def _search_codes(args: argparse.Namespace) -> None:
+    """Answer a table of queries from a compressed index."""
+    index, queries = CompressedIndex(get_session(), args.codes), _read(args.queries)
+    found = index.knn_join(queries, args.k, n_cells=args.cells, shortlist=args.shortlist)
+    found.write.parquet(args.output)
+
+
 def _import_files(args: argparse.Namespace) -> None:
     """Load text files into a point table and a quarantine."""
     grid = Grid(args.dims, args.max_coord)
