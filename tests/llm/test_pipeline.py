@@ -49,9 +49,11 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
 def test_the_whole_run_saves_its_result_and_leaves_little_behind(spark, odd_data_dir, tmp_path):
     scratch = Path(scratch_path(spark, "")).parent
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    tables, batch_bytes = set(scratch.iterdir()), spark.conf.get(setting)
+    tables, batch_bytes = set(scratch.glob("corpus-*")), spark.conf.get(setting)
     main([odd_data_dir, "--output", f"{tmp_path}/tokens"])
-    assert len(set(scratch.iterdir()) - tables) <= 2 and spark.conf.get(setting) == batch_bytes
+    # Only the last stage's word counts stay.
+    assert len(set(scratch.glob("corpus-*")) - tables) == 1
+    assert spark.conf.get(setting) == batch_bytes
     encoded = spark.read.parquet(f"{tmp_path}/tokens")
     n_rows, n_lossless = encoded.agg(F.count("*"), F.count_if("lossless")).first()
     assert n_rows == n_lossless > 500
