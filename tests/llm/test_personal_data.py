@@ -141,6 +141,14 @@ def test_odd_rows(spark):
     assert sanitise_texts(docs.limit(0)).collect() == []
 
 
+def test_job_lists_revealing_terms_after_the_entities(spark, tmp_path):
+    texts = [f"the {CARD} of zorblat a@b.cc", "a@b.cc is the Zorblat", "the end of it is"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(disclosure_scan(spark, str(tmp_path)))
+    spans = ["email:35:41,card:4:23,term:27:34", "email:0:6,term:14:21", ""]
+    assert [found[i].spans for i in range(len(texts))] == spans
+
+
 def test_job_matches_brute_force(spark, any_data_dir):
     found = by_id(disclosure_scan(spark, any_data_dir))
     docs = spark.read.parquet(f"{any_data_dir}/documents.parquet").collect()
