@@ -28,9 +28,11 @@ from vicinal.operators.curve_join import nearest_candidates
 from vicinal.operators.curves import require_k, with_z_value
 from vicinal.operators.transforms import Projection
 from vicinal.plans.ordering import number_rows
-from vicinal.plans.scratch import checkpoint, scratch_table
+from vicinal.plans.scratch import checkpoint, scratch_path, scratch_table
 from vicinal.plans.sizing import partition_count, task_count
-from vicinal.plans.skew import lookup
+from vicinal.plans.skew import hot_keys, lookup
+from vicinal.sources.buckets import Buckets
+from vicinal.sources.folders import Location
 
 RUN_ROWS = 1024
 AUDIT_QUERIES = 1000
@@ -181,11 +183,14 @@ def layout_2d(
     distinct = scratch_table(
         points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n_points"))
     )
-    springs = scratch_table(_springs(distinct, k, n_listed, graph_recall))
+    folder = Location(points.sparkSession, scratch_path(points.sparkSession, "springs"))
+    edges = _springs(distinct, k, n_listed, graph_recall)
+    springs = Buckets.save(edges, "query_id", partition_count(points), folder).rows
+    hubs = hot_keys(springs, "id")
     radius = _ROOM * _STEPS_PER_UNIT * math.sqrt(max(distinct.count(), 1))
     places = scratch_table(_principal_places(distinct, dims, radius))
     for _ in range(passes):
-        places = scratch_table(_relaxed(places, springs))
+        places = scratch_table(_relaxed(places, springs, hubs))
     mapped = checkpoint(distinct.join(places, "id").select("vec", "x", "y"))
     return lookup(points.select("id", "vec"), mapped, "vec", "id").select(
         "id", *((F.col(axis) / radius).alias(axis) for axis in "xy")
@@ -210,11 +215,10 @@ def _principal_places(distinct: DataFrame, dims: int, radius: float) -> DataFram
     return projection.transform(distinct).select("id", x.alias("x"), y.alias("y"))
 
 
-def _relaxed(places: DataFrame, springs: DataFrame) -> DataFrame:
+def _relaxed(places: DataFrame, springs: DataFrame, hubs: pa.Table) -> DataFrame:
     """Move every vector by the sum of its springs' forces over the sum of their stiffness."""
-    ends = lookup(springs, places, "id", "query_id").join(
-        places.toDF("query_id", "from_x", "from_y"), "query_id"
-    )
+    starts = springs.join(places.toDF("query_id", "from_x", "from_y"), "query_id")
+    ends = lookup(starts, places, "id", "query_id", hot=hubs)
     pull, length, firm = F.col("pull"), F.col("length"), F.col("firm")
     firmness = F.when(pull > 0, pull / F.hypot(1.0, length)).when(length < _PUSH_REACH, _PUSH)
     tension = F.when(pull > 0, firm).otherwise(firm * (1 - _PUSH_REACH / length))

@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +9,23 @@ MAX_HOT_KEYS = 20_000
 _SAMPLED_ROWS_PER_SALT = 100
 
 
+def hot_keys(rows: DataFrame, key: str, fan_out: int = 1) -> pa.Table:
+    """The keys that a sample finds too frequent for one task, and how many salts each needs."""
+    rows_per_salt = max(ROWS_PER_SALT // fan_out, 1)
+    fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)
+    return (
+        rows.select(key)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_HOT_KEYS)
+        .withColumnRenamed(key, "_hot")
+        .toArrow()
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -15,6 +33,7 @@ def lookup(
     spread_by: str,
     how: str = "inner",
     fan_out: int = 1,
+    hot: pa.Table | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
@@ -22,27 +41,16 @@ def lookup(
     key's rows are dealt out by the hash of ``spread_by`` over as many salts as they need, and
     the table's rows for that key are copied to each. Only the list of hot keys is broadcast. A
     key that misses the list joins unsalted and holds about one in ``MAX_HOT_KEYS`` rows at most.
-    A ``fan_out`` above 1 says that a row matches many, and makes salts that much smaller.
+    A ``fan_out`` above 1 says that a row matches many, and makes salts that much smaller. A loop
+    that joins the same rows again and again can pass their :func:`hot_keys` as ``hot``.
     """
-    rows_per_salt = max(ROWS_PER_SALT // fan_out, 1)
-    fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)
-    hot_keys = (
-        rows.select(key)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-        .withColumnRenamed(key, "_hot")
-        .toArrow()
-    )
-    if hot_keys.num_rows == 0:
+    hot = hot_keys(rows, key, fan_out) if hot is None else hot
+    if hot.num_rows == 0:
         return rows.join(table, key, how)
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        hot = F.broadcast(df.sparkSession.createDataFrame(hot_keys))
-        marked = df.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1})
+        salts = F.broadcast(df.sparkSession.createDataFrame(hot))
+        marked = df.join(salts, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1})
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), "_salts"))
