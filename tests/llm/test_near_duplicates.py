@@ -126,7 +126,7 @@ def test_a_block_sends_few_rows_however_many_blocks_there_are(spark):
     block = spark.range(1).select(F.col("id").alias("block"), F.lit(prose(30_000, 0)).alias("text"))
     answers = near_duplicates._frequencies(block, 1_000_000, width=5)
     n_rows, n_bytes = answers.agg(F.count("*"), F.sum(F.length("frequencies"))).first()
-    assert (n_rows, n_bytes) == (near_duplicates.FAN_OUT, 4 * 29_996)
+    assert (n_rows, n_bytes) == (1000, 4 * 29_996)
 
 
 def test_a_similarity_right_at_the_threshold_links(spark):

@@ -31,8 +31,9 @@ from vicinal.plans.skew import lookup
 BLOCK_BYTES = 2 << 20
 SLICE_TEXTS = 512
 SLICE_KEYS = 400_000
-# To how many ranges a block may send, and from how many blocks a range may receive.
-FAN_OUT = 1024
+# To how many ranges a block may send, and from how many blocks a range may receive. A row then
+# still packs several shingles, which costs less than another level of merging would.
+FAN_OUT = 32_768
 # Classes of more slices than this are told apart by bounds before they are compared.
 RIVAL_SLICES = 4
 
@@ -147,7 +148,7 @@ def _frequencies(blocks: DataFrame, n_blocks: int, width: int) -> DataFrame:
 
     The ``frequencies`` follow the order of the hashes, which therefore travel only one way.
     """
-    n_ranges = min(n_blocks, FAN_OUT)
+    n_ranges = _fan_out(n_blocks)
 
     def count_block(block: pa.Table) -> pa.Table:
         hashes = Shingles.of(block["text"], width).hashes
@@ -157,6 +158,13 @@ def _frequencies(blocks: DataFrame, n_blocks: int, width: int) -> DataFrame:
     return _summed(blocks.groupBy("block").applyInArrow(count_block, _PIECE), n_blocks, n_ranges)
 
 
+def _fan_out(n_blocks: int) -> int:
+    """The least fan-out that merges the blocks in as few levels as ``FAN_OUT`` would."""
+    if n_blocks <= FAN_OUT:
+        return n_blocks
+    return math.ceil(n_blocks ** (1 / math.ceil(math.log(n_blocks, FAN_OUT))))
+
+
 def _pieces(block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_ranges: int) -> pa.Table:
     """A block's sorted distinct hashes and their counts, packed into one row per range."""
     range_no = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
@@ -174,7 +182,7 @@ def _pieces(block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_ranges:
 def _summed(pieces: DataFrame, n_blocks: int, n_ranges: int) -> DataFrame:
     """Answer every piece with its hashes' counts over all blocks.
 
-    Beyond ``FAN_OUT`` blocks, groups of that many add up first and then act as the blocks of a
+    Beyond ``FAN_OUT`` blocks, groups of them add up first and then act as the blocks of a
     level with finer ranges. Rows thus stay packed, and tasks small, however many blocks there are.
     """
 
@@ -199,8 +207,8 @@ def _summed(pieces: DataFrame, n_blocks: int, n_ranges: int) -> DataFrame:
     if n_blocks <= FAN_OUT:
         by_range = pieces.repartitionById(min(n_ranges, partition_count(pieces)), "range")
         return by_range.groupBy("range").applyInArrow(lambda t: answered(t, totals(t)[1]), _ANSWER)
-    n_groups = math.ceil(n_blocks / FAN_OUT)
-    n_parts, keys = min(n_groups, FAN_OUT), ("group", "range")
+    n_groups = math.ceil(n_blocks / _fan_out(n_blocks))
+    n_parts, keys = _fan_out(n_groups), ("group", "range")
     pieces = stored(pieces.withColumn("group", F.col("block") % n_groups))
     merged = pieces.groupBy(*keys).applyInArrow(merge, _PIECE)
     answers = _summed(merged, n_groups, n_ranges * n_parts).toDF("group", "part", "frequencies")
