@@ -3,13 +3,15 @@
 import re
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame, lumpy_vectors, plan_of, rows
 from vicinal import Curves, Grid, LiveIndex, NeighbourTable, ResumableJoin, random_shifts
-from vicinal.plans import sections, stretches, tasks
+from vicinal.operators.curve_index import CurveIndex
+from vicinal.plans import ordering, sections, stretches, tasks
 from vicinal.plans.sizing import small_table
 from vicinal.sources.folders import Location
 
@@ -135,3 +137,21 @@ def test_a_join_resumes_after_a_crash(spark, tmp_path, monkeypatch):
     assert sitting() == []
     saved = ResumableJoin(spark, str(tmp_path)).neighbours()
     assert rows(saved) == brute_force.curve_neighbours(queries, points, 2, CURVES.shifts)
+
+
+@pytest.mark.parametrize("dims", [3, 9])
+def test_an_index_is_numbered_on_its_way_into_the_files(spark, tmp_path, monkeypatch, dims):
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 300)
+    monkeypatch.setattr(ordering, "checkpoint", lambda _: pytest.fail("An extra copy was saved"))
+    curves, points = Curves(Grid(dims, 1000), random_shifts(dims, 2)), lumpy_vectors(1000, 5, dims)
+    index = CurveIndex.build(frame(spark, points, dtype="int"), curves, f"{tmp_path}/index")
+    for round_no, shift in enumerate(curves.shifts):
+        moved = {i: [x + s for x, s in zip(vec, shift, strict=True)] for i, vec in points.items()}
+        along = sorted(points, key=lambda i: (brute_force.z_value(moved[i]), i))
+        files = sorted(tmp_path.glob(f"index/entries/round_no={round_no}/*.parquet"))
+        saved = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) > 2
+        assert [(row["z_pos"], row["id"]) for row in saved] == list(enumerate(along))
+    queries = lumpy_vectors(50, 6, dims)
+    found = index.knn_join(frame(spark, queries, "query_id"), 3)
+    assert rows(found) == brute_force.curve_neighbours(queries, points, 3, curves.shifts)

@@ -4,14 +4,20 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import long_array
 from vicinal.plans.scratch import checkpoint
+from vicinal.plans.sizing import partition_count, sample_share
 
 SortKeys = Sequence[Column | str]
 
+MIN_RANGE_ROWS = 20_000
+MAX_SAMPLED_KEYS = 1_000_000
+
+_SAMPLED_KEYS_PER_RANGE = 200
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # The lower 33 bits of a monotonically increasing id count the rows of a partition from 0.
 _ROW_BITS = (1 << 33) - 1
@@ -43,6 +49,36 @@ def number_rows(df: DataFrame, order_by: SortKeys, name: str = "position") -> Nu
     return Numbered(pinned.withColumn(name, position).drop("_part"), sum(sizes.values()))
 
 
+def number_for_saving(df: DataFrame, order_by: Sequence[str], n_rows: int) -> DataFrame:
+    """Like :func:`number_rows`, but without a checkpoint, for rows that are written at once.
+
+    The range bounds are drawn here and stay fixed, so the rows of each range are counted where they
+    lie, and sorted only on their way to the writer. Every read must give the same ``n_rows`` rows.
+    """
+    n_ranges = min(partition_count(df), n_rows // MIN_RANGE_ROWS + 1)
+    ranged, sizes = df.withColumn("_part", F.lit(0)), {0: n_rows}
+    if n_ranges > 1:
+        bounds, row = _range_bounds(df.select(*order_by), n_rows, n_ranges), F.struct(*order_by)
+        for bit in reversed(range((n_ranges - 1).bit_length())):
+            later = F.col("_part") + (1 << bit)
+            part = F.when(F.get(bounds, later - 1) <= row, later).otherwise(F.col("_part"))
+            ranged = ranged.withColumn("_part", part)
+        sizes = dict(ranged.groupBy("_part").count().collect())
+    position = _rows_before(sizes) + F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    ordered = ranged.repartitionById(n_ranges, "_part").sortWithinPartitions(*order_by)
+    return ordered.withColumn("position", position).drop("_part")
+
+
+def _range_bounds(keys: DataFrame, n_rows: int, n_ranges: int) -> Column:
+    """A sorted array of the sampled rows that open the second range, the third and so on."""
+    share = sample_share(min(n_ranges * _SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS), n_rows)
+    sample = keys.sample(fraction=share, seed=0).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in keys.columns])
+    openers = np.arange(1, n_ranges) * len(sample) // n_ranges
+    bounds = keys.sparkSession.createDataFrame(sample.take(openers[openers > 0]), keys.schema)
+    return bounds.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+
+
 def number_within_groups(df: DataFrame, group: str, order_by: SortKeys, name: str) -> DataFrame:
     """Number the rows of each value of the integer column ``group`` from 0, however many they are.
 
