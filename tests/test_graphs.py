@@ -21,7 +21,7 @@ from vicinal import (
     stable_clusters,
 )
 from vicinal.jobs import graphs
-from vicinal.operators import components, predict, wide_graph
+from vicinal.operators import clusters, components, predict, wide_graph
 from vicinal.plans.sizing import small_table
 from vicinal.sources.tables import DESCRIPTOR_GRID, POINT_GRID
 
@@ -81,9 +81,9 @@ def test_spanning_forest(spark, data_dir, location_graph):
     assert rows(graphs.neighbour_spanning_forest(spark, data_dir)) == expected
 
 
-def test_density_clusters(spark, data_dir, points):
-    near = {a: [b for b in points if dist_sq(points[a], points[b]) <= 400] for a in points}
-    cores = {a for a in points if len(near[a]) >= 8}
+def dense_by_definition(points, radius, min_points):
+    near = {a: [b for b in points if dist_sq(points[a], points[b]) <= radius**2] for a in points}
+    cores = {a for a in points if len(near[a]) >= min_points}
     groups = Groups((a, b) for a in cores for b in near[a] if b in cores)
 
     def verdict(a):
@@ -92,7 +92,46 @@ def test_density_clusters(spark, data_dir, points):
         nearest = brute_force.ranked(a, points[a], points, cores.intersection(near[a]), 1)
         return (a, "border", groups.find(nearest[0][2])) if nearest else (a, "noise", None)
 
-    assert rows(graphs.density_clusters(spark, data_dir)) == sorted(map(verdict, points))
+    return sorted(map(verdict, points))
+
+
+def clustered(spark, vectors, radius, min_points, grid):
+    table = frame(spark, vectors)
+    members = clusters.density_clusters(locations(table, grid), radius, min_points, grid)
+    found = spread_to_points(table, members, grid).fillna({"kind": "noise"})
+    return rows(found, "id", "kind", "cluster_id")
+
+
+def test_density_clusters(spark, data_dir, points):
+    assert rows(graphs.density_clusters(spark, data_dir)) == dense_by_definition(points, 20, 8)
+
+
+@pytest.mark.parametrize(("radius", "min_points"), [(0, 2), (9, 1), (9, 4), (14, 12)])
+def test_links_that_the_scouts_miss_still_join_clusters(spark, monkeypatch, radius, min_points):
+    monkeypatch.setattr(clusters, "SCOUTS", 1)
+    random = Random(3)
+    vectors = {i: (random.randint(0, 200), random.randint(0, 200)) for i in range(600)}
+    vectors |= lumpy_vectors(300, seed=4, dims=2, top=200)
+    expected = dense_by_definition(vectors, radius, min_points)
+    assert clustered(spark, vectors, radius, min_points, Grid(2, 200)) == expected
+
+
+def test_solid_blocks_are_clustered_without_listing_their_pairs(spark, monkeypatch):
+    pairs_within, listed = clusters.pairs_within, []
+
+    def counting(*arguments, **options):
+        pairs = pairs_within(*arguments, **options)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(clusters, "pairs_within", counting)
+    # The first two blocks are exactly the radius apart, and the third is one step farther away.
+    starts = (0, 99 + 40, 2 * 99 + 81)
+    vectors = dict(enumerate((s + x, y) for s in starts for x in range(100) for y in range(100)))
+    expected = [(i, "core", 0 if i < 20_000 else 20_000) for i in vectors]
+    assert clustered(spark, vectors, 40, 8, Grid(2, 1000)) == expected
+    # Each location has over a thousand within the radius.
+    assert sum(listed) < len(vectors)
 
 
 def test_stable_clusters_of_very_different_density(spark):

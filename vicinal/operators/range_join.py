@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid, axes, sum_of_squares
@@ -314,6 +314,34 @@ def pairs_within(
     return pairs.drop("cell", *own, *other)
 
 
+def facing_other_groups(
+    places: DataFrame, group: str, piece: str, radius: int, grid: Grid
+) -> DataFrame:
+    """At least the locations that have one of another ``group`` within ``radius``.
+
+    Locations meet only bounding boxes, one for each ``piece`` of a group, and only in cells that
+    several groups reach. Pieces should be about as wide as the radius, so that a cell has few.
+    """
+    side, coords = max(2 * radius, 1), dict(enumerate(axes("vec", grid.dims)))
+    boxes = places.groupBy(F.col(group).alias("_owner"), piece).agg(
+        *(F.min(x).alias(f"low{axis}") for axis, x in coords.items()),
+        *(F.max(x).alias(f"high{axis}") for axis, x in coords.items()),
+    )
+    lows = [F.col(f"low{axis}") - radius for axis in coords]
+    highs = [F.col(f"high{axis}") + radius for axis in coords]
+    spans = [(F.floor(F.col(f"from{a}") / side), F.floor(F.col(f"to{a}") / side)) for a in coords]
+    reaching = _with_cells(_with_extent(boxes.drop(piece), lows, highs, grid), spans, grid)
+    in_cell = Window.partitionBy("cell")
+    contested = F.min("_owner").over(in_cell) != F.max("_owner").over(in_cell)
+    reaching = reaching.withColumn("_contested", contested).where(F.col("_contested"))
+
+    cell = z_long([F.floor(x / side) for x in coords.values()], grid.bits)
+    probes = places.withColumns({"cell": cell} | {f"q{axis}": x for axis, x in coords.items()})
+    met = lookup(probes, reaching, "cell", "id", fan_out=_FAN_OUT)
+    facing = met.where((F.col(group) != F.col("_owner")) & (_nearest(grid) <= radius**2))
+    return facing.select(places.columns).distinct()
+
+
 def near_counts(places: DataFrame, radius: int, grid: Grid) -> DataFrame:
     """Add ``n_within``: the points within ``radius`` of each location, its own included."""
     pairs = pairs_within(places, places, radius, grid)
