@@ -108,20 +108,19 @@ class WindowSearch:
         probes = entries.withColumnRenamed("id", "query_id")
         return self._match(probes, entries, partial(sections.meet_themselves, entries, n_matches))
 
-    def candidates_in_sections(self, queries: DataFrame, sections: StoredSections) -> DataFrame:
-        """Like :meth:`candidates`, in saved sections that overlap by at least :attr:`reach`."""
-        probes = self._keyed(queries, "query_id", None)
+    def candidates_in_sections(self, probes: DataFrame, sections: StoredSections) -> DataFrame:
+        """The candidates of :func:`probes_for` sections that overlap by at least :attr:`reach`."""
         meet = partial(sections.meet, probes, self.reach)
         return self._match(probes, sections.buckets.rows, meet)
 
     def candidates_in_index(
-        self, queries: DataFrame, entries: DataFrame, n_entries: int, marks: Marks
+        self, probes: DataFrame, entries: DataFrame, n_entries: int, marks: Marks
     ) -> DataFrame:
-        """Like :meth:`candidates`, for points that already have ``round_no`` and ``key``.
+        """Like :meth:`candidates`, for two sides that already have ``round_no`` and ``key``.
 
         A small batch reads and shuffles only the stretches of the curves around its queries.
         """
-        probes, dims = self._keyed(queries, "query_id", None), self.curves.grid.dims
+        probes, dims = probes.select("round_no", "key", "query_id", "vec"), self.curves.grid.dims
         entries, n_probes = entries.select("round_no", "key", "id", "vec"), probes.count()
         n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
         sections = Sections(marks, self.reach, n_sections)
@@ -177,6 +176,11 @@ def _answer(search: WindowSearch, dtype: str, probes: pa.Table, section: pa.Tabl
     return pa.concat_tables(parts)
 
 
+def probes_for(queries: DataFrame, curves: Curves, sections: StoredSections) -> DataFrame:
+    """A row per query and round, with its ``key`` and ``section``. This also works on a stream."""
+    return sections.locate(curves.keyed(queries.select("query_id", "vec"), "vec"))
+
+
 def nearest_candidates(candidates: DataFrame, k: int, point_cols: Sequence[str] = ()) -> DataFrame:
     """Each query's ``k`` nearest among a bounded number of candidates, which may repeat."""
     found = ["id", "dist_sq", *point_cols]

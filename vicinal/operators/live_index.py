@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vicinal.operators.changes import CHANGE_COLUMNS, effective_changes, latest_changes
-from vicinal.operators.curve_join import WindowSearch, nearest_candidates
+from vicinal.operators.curve_join import WindowSearch, nearest_candidates, probes_for
 from vicinal.operators.curves import Curves
 from vicinal.plans.ordering import number_rows, sort_globally
 from vicinal.plans.scratch import checkpoint, scratch_table
@@ -79,7 +79,8 @@ class LiveIndex:
         """
         search = WindowSearch(self.curves, k, include_equal, shortlist=True)
         if self._sectioned and (sections := self._current_sections(search.reach)):
-            return nearest_candidates(search.candidates_in_sections(queries, sections), k)
+            probes = probes_for(queries, self.curves, sections)
+            return nearest_candidates(search.candidates_in_sections(probes, sections), k)
         points = self.read().where(F.col("round_no") == 0).select("id", "vec")
         return nearest_candidates(search.candidates(queries, scratch_table(points)), k)
 

@@ -258,6 +258,11 @@ class StoredSections:
         cuts = np.load(io.BytesIO((folder / "cuts.npy").read_bytes()))
         return cls(Buckets.open(folder / "buckets"), cuts)
 
+    def locate(self, probes: DataFrame) -> DataFrame:
+        """Add the ``section`` that answers each probe's ``key``."""
+        numbers = np.arange(len(self.cuts) + 1)
+        return probes.withColumn("section", step_function("key", self.cuts, numbers, "right"))
+
     def meet(
         self,
         probes: DataFrame,
@@ -265,10 +270,8 @@ class StoredSections:
         answer: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
     ) -> DataFrame:
-        """Call ``answer`` with the probes and entries of each section that has probes.
+        """Call ``answer`` with the located probes and the entries of each section that has probes.
 
         Only a section with more probes than one task should take is shuffled, into copies.
         """
-        numbers = np.arange(len(self.cuts) + 1)
-        probes = probes.withColumn("section", step_function("key", self.cuts, numbers, "right"))
         return visit(self.buckets, probes, "query_id", reach, answer, schema, self.amendments)

@@ -38,9 +38,11 @@ def answer_requests(
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         if not answers.has(batch_no):
-            answers.add(batch_no, index.knn_join(batch, k, include_equal=include_equal))
+            answers.add(batch_no, index.answer(batch, k, include_equal=include_equal))
 
-    return start_batches(_first_deliveries(requests, index.curves.grid), answer, output, interval)
+    # Every batch is stored anyway, so keying the stream itself computes each key only once.
+    probes = index.probes(_first_deliveries(requests, index.curves.grid))
+    return start_batches(probes, answer, output, interval)
 
 
 def alert_on_far_requests(
