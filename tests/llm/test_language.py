@@ -63,6 +63,17 @@ def test_a_tag_on_pages_of_every_language_loses_its_weight(spark, model):
     assert found[1].confidence < 0.5
 
 
+def test_sites_under_a_public_suffix_learn_their_own_priors(spark, model):
+    # The sites are made up for the test.
+    listed = [(9, prose(30, i, "fr"), "blog.small.pages.example") for i in range(40)]
+    listed += [(9, prose(30, i, "de"), "large.pages.example") for i in range(200)]
+    listed += [(1, NEUTRAL, "shop.small.pages.example")]
+    docs = small_table(spark, listed, "doc_id long, text string, source string")
+    assert by_id(identify_languages(docs, model))[1].language == "de"
+    apart = identify_languages(docs, model, public_suffixes=["pages.example"])
+    assert by_id(apart)[1].language == "fr"
+
+
 def test_a_much_copied_text_does_not_take_over_its_language(spark):
     listed = [(i, prose(50, i)) for i in range(20)]
     once, often = (LanguageModel.fit(documents(spark, listed + listed[:1] * n)) for n in (0, 2000))

@@ -180,13 +180,15 @@ def identify_languages(
     markup: bool = False,
     wanted: Collection[str] | None = None,
     min_confidence: float = 0.65,
+    public_suffixes: Collection[str] = (),
 ) -> DataFrame:
     """Find every document's likeliest language, and keep it if that is sure enough and wanted.
 
     With ``markup`` the texts are HTML: tags are not scored, but the language that they declare is
     evidence. ``address_col`` holds URLs, host names or plain names of sources. Each input row
     gives one row of ``doc_id``, ``language``, ``confidence``, ``kept``, ``text_language`` (by the
-    text alone), ``declared``, ``host`` and ``text_key``.
+    text alone), ``declared``, ``host`` and ``text_key``. Sites under one of the
+    ``public_suffixes``, such as ``github.io``, are domains of their own and learn their own priors.
 
     A null or empty text, or any without letters, is ``und`` with confidence 0; ``und`` is never
     kept. Texts of any length are scored whole. A missing address or declaration is no evidence.
@@ -201,7 +203,7 @@ def identify_languages(
         F.lit(declared_language(content) if markup else None).cast("string").alias("declared"),
         (F.regexp_replace(content, _NOT_PROSE, " ") if markup else content).alias("text"),
     )
-    fused = _fuse(stored(_with_text_evidence(observed, model)), model.languages)
+    fused = _fuse(stored(_with_text_evidence(observed, model)), model.languages, public_suffixes)
 
     def likeliest(shares: str) -> Column:
         best = F.array_position(shares, F.array_max(shares)).cast("int")
@@ -247,11 +249,14 @@ def _with_text_evidence(observed: DataFrame, model: LanguageModel) -> DataFrame:
     return convert_column(observed, "text", F.col("text"), added, lambda: score)
 
 
-def _fuse(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+def _fuse(
+    evidence: DataFrame, languages: tuple[str, ...], public_suffixes: Collection[str]
+) -> DataFrame:
     """Add ``fused``, the probability of each language given all the evidence."""
     n_languages = len(languages)
     suffix = F.nullif(suffix_of(F.col("host")), F.lit(""))
-    rows = evidence.withColumns({"suffix": suffix, "domain": domain_of(F.col("host"))})
+    domain = domain_of(F.col("host"), public_suffixes)
+    rows = evidence.withColumns({"suffix": suffix, "domain": domain})
     sums = F.array(*(F.sum(F.col("by_text")[i]) for i in range(n_languages)))
     witnesses = rows.where(F.col("has_letters"))
     overall = np.array([total or 0.0 for total in witnesses.agg(sums).first()[0]]) + 1
