@@ -99,6 +99,7 @@ from vicinal.operators.transforms import (
     quantize,
 )
 from vicinal.operators.wide_graph import high_recall_graph, layout_2d, refined_curve_graph
+from vicinal.plans.sizing import measure_tables
 from vicinal.session import get_session
 from vicinal.sources.text import read_vector_files, write_neighbours
 
@@ -164,6 +165,7 @@ __all__ = [
     "locations",
     "match_closest_first",
     "measure_grid",
+    "measure_tables",
     "merge_candidates",
     "minimum_spanning_forest",
     "mutual_components",

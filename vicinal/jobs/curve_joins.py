@@ -11,6 +11,7 @@ from vicinal.operators.curves import Curves
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.operators.transforms import Quantizer
 from vicinal.plans.scratch import scratch_path, scratch_table
+from vicinal.plans.sizing import measure_tables
 from vicinal.programs import join_to_table, shifts_used
 from vicinal.sources.folders import Location
 from vicinal.sources.tables import (
@@ -69,17 +70,17 @@ def knn_join_hilbert(spark: SparkSession, sf_dir: str, output: str | None = None
     points = spark.read.schema(SCHEMAS["points"]).parquet(f"{sf_dir}/points.parquet")
     points = points.where(POINT_GRID.contains("vec")).withColumnRenamed("point_id", "id")
     shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
-    offsets = first_shifts(shifts, ROUNDS)
+    offsets, sizes = first_shifts(shifts, ROUNDS), measure_tables(queries, points)
 
     def candidates(hilbert: bool) -> DataFrame:
         search = WindowSearch(Curves(POINT_GRID, offsets, hilbert), K, include_equal=False)
-        return search.candidates(queries, points).drop("side", "side_rank")
+        return search.candidates(queries, points, sizes=sizes).drop("side", "side_rank")
 
     def recall(curve: str, found: DataFrame) -> DataFrame:
         by_rounds = audit.recall_by_rounds(found, exact, range(1, ROUNDS + 1))
         return by_rounds.select(F.lit(curve).alias("curve"), "*")
 
-    exact = scratch_table(knn_join_exact(queries, points, K, include_equal=False))
+    exact = scratch_table(knn_join_exact(queries, points, K, include_equal=False, sizes=sizes))
     on_hilbert = scratch_table(candidates(hilbert=True))
     recalls = recall("hilbert", on_hilbert).union(recall("z_order", candidates(hilbert=False)))
     recalls.write.parquet(f"{output}/recall")
@@ -193,8 +194,9 @@ def recall_at_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
     curves = Curves(POINT_GRID, first_shifts(shifts, ROUNDS))
 
-    found = curve_join.knn_join(queries, points, K, curves, include_equal=False)
-    exact = knn_join_exact(queries, points, K, include_equal=False)
+    sizes = measure_tables(queries, points)
+    found = curve_join.knn_join(queries, points, K, curves, include_equal=False, sizes=sizes)
+    exact = knn_join_exact(queries, points, K, include_equal=False, sizes=sizes)
     return audit.recall_at_k(found, exact)
 
 
@@ -207,8 +209,9 @@ def recall_by_rounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     shifts = spark.read.schema(SCHEMAS["shifts"]).parquet(f"{sf_dir}/shifts.parquet")
     curves = Curves(POINT_GRID, first_shifts(shifts, ALL_ROUNDS))
 
-    candidates = WindowSearch(curves, K, include_equal=False).candidates(queries, points)
-    exact = knn_join_exact(queries, points, K, include_equal=False)
+    search, sizes = WindowSearch(curves, K, include_equal=False), measure_tables(queries, points)
+    candidates = search.candidates(queries, points, sizes=sizes)
+    exact = knn_join_exact(queries, points, K, include_equal=False, sizes=sizes)
     return audit.recall_by_rounds(candidates, exact, range(1, ALL_ROUNDS + 1))
 
 

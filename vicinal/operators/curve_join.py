@@ -25,7 +25,7 @@ from vicinal.operators.points import measure_grid
 from vicinal.plans.ordering import place_among
 from vicinal.plans.scratch import checkpoint
 from vicinal.plans.sections import Marks, Sections, StoredSections, most_marks, section_count
-from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores
+from vicinal.plans.sizing import Sizes, partitions_of, sample_share, spread_over_cores
 
 MAX_LISTED_PROBES = 1_000_000
 
@@ -60,20 +60,28 @@ class WindowSearch:
         return 2 * self.k + 1
 
     def candidates(
-        self, queries: DataFrame, points: DataFrame, rounds: Sequence[int] | None = None
+        self,
+        queries: DataFrame,
+        points: DataFrame,
+        rounds: Sequence[int] | None = None,
+        sizes: Sizes | None = None,
     ) -> DataFrame:
         """Every query's candidates in all rounds, or in the given ones.
 
         Columns: ``query_id``, ``round_no``, ``id`` and ``dist_sq``. Unless only a shortlist is
         wanted, also the candidate's unshifted ``vec``, its ``side`` and its ``side_rank``, which
-        counts from 1 outward from the query.
+        counts from 1 outward from the query. Known ``sizes`` of the tables save a scan.
         """
         rounds, dims = rounds or range(self.curves.n_rounds), self.curves.grid.dims
         both = points.select("id", self.on)
         both = both.unionByName(queries.select(self.on), allowMissingColumns=True)
-        sides = (F.col("id").isNotNull(), F.col("id").isNull())
-        sizes = (F.struct(F.count_if(side), partitions_of(side)) for side in sides)
-        known, asked = both.withColumn("_part", F.spark_partition_id()).agg(*sizes).first()
+        if sizes:
+            known = sizes.n_points, sizes.point_partitions
+            asked = sizes.n_queries, sizes.query_partitions
+        else:
+            sides = (F.col("id").isNotNull(), F.col("id").isNull())
+            counts = (F.struct(F.count_if(side), partitions_of(side)) for side in sides)
+            known, asked = both.withColumn("_part", F.spark_partition_id()).agg(*counts).first()
         n_entries, n_probes = known[0] * len(rounds), asked[0] * len(rounds)
         entries = self._keyed(spread_over_cores(points, "id", *known), "id", rounds)
         probes = self._keyed(spread_over_cores(queries, "query_id", *asked), "query_id", rounds)
@@ -203,16 +211,18 @@ def knn_join(
     curves: Curves | int = 4,
     *,
     include_equal: bool = True,
+    sizes: Sizes | None = None,
 ) -> DataFrame:
     """Each query's approximate ``k`` nearest points: the best of its candidates in all rounds.
 
     For ``curves``, a plain number of rounds measures both tables and draws that many shifts.
+    ``sizes`` from :func:`vicinal.measure_tables` save a scan.
     """
     if not isinstance(curves, Curves):
         grid = measure_grid(queries, points) or Grid(1, 0)
         curves = Curves(grid, random_shifts(grid.dims, curves))
     search = WindowSearch(curves, k, include_equal, shortlist=True)
-    return nearest_candidates(search.candidates(queries, points), k)
+    return nearest_candidates(search.candidates(queries, points, sizes=sizes), k)
 
 
 def knn_self_join(points: DataFrame, k: int, curves: Curves, *, on: str = "vec") -> DataFrame:

@@ -31,7 +31,7 @@ from vicinal.operators.copies import answers_for_copies, distinct_queries
 from vicinal.operators.curves import require_k
 from vicinal.plans.ordering import top_rows, top_rows_per_group
 from vicinal.plans.scratch import checkpoint
-from vicinal.plans.sizing import collect_if_small, partition_count, task_count
+from vicinal.plans.sizing import Sizes, collect_if_small, partition_count, task_count
 from vicinal.plans.tiling import Tiling
 
 MAX_TREE_AXES = 8
@@ -57,6 +57,7 @@ def knn_join_exact(
     query_cols: Sequence[str] = (),
     point_cols: Sequence[str] = (),
     measure: Measure = SQUARED_EUCLIDEAN,
+    sizes: Sizes | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest points, however far away, for integer or real vectors.
 
@@ -72,6 +73,8 @@ def knn_join_exact(
         query_cols: Columns of the queries to keep in the result.
         point_cols: Columns of the points to bring along, which saves joining them back.
         measure: The cost that ``dist_sq`` holds; see :func:`knn_join_by`.
+        sizes: What :func:`vicinal.measure_tables` found in these tables. That saves a scan, unless
+            ``k``, ``same`` or ``as_of`` leaves rows out.
     """
     if not isinstance(k, Column):
         require_k(k)
@@ -109,7 +112,11 @@ def knn_join_exact(
 
     found = F.array(F.struct(F.lit(0).cast(dtype).alias("dist_sq"), *brought)).alias("_found")
     schema = asked.select(kept).schema.add(known.select(found).schema[0]).toNullable()
-    tiling = Tiling.plan(asked, known, include_equal, measure, layout)
+    if sizes and not (isinstance(k, Column) or k == 0 or same or as_of):
+        sizes = sizes._replace(max_k=k + int(exclude_self), mean_k=k + int(exclude_self))
+    else:
+        sizes = None
+    tiling = Tiling.plan(asked, known, include_equal, measure, layout, sizes)
     if tiling is None:
         lists, short = queries.sparkSession.createDataFrame([], schema), True
     else:

@@ -1,6 +1,8 @@
 """How widely to spread work, and collecting a table only after proving it small."""
 
+import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +10,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vicinal.functions.vectors import holds_null
+
 _ROWS_WORTH_A_SHUFFLE = 25_000
 _LARGEST_SAMPLE_SHARE = 0.1
 _FEW_ROWS = 200
 
 
+class Sizes(NamedTuple):
+    """What a join has to know about its two tables before it can be planned."""
+
+    n_points: int
+    n_queries: int
+    max_k: int
+    mean_k: float
+    point_partitions: int
+    query_partitions: int
+    dims: int
+
+
+def measure_tables(queries: DataFrame, points: DataFrame) -> Sizes:
+    """Count and check both tables in one scan, which several joins of them can then share."""
+    known = points.select(F.lit(True).alias("_is_point"), "vec")
+    asking = queries.select(F.lit(False).alias("_is_point"), "vec", F.lit(1).alias("_k"))
+    return measure_sides(known.unionByName(asking, allowMissingColumns=True))
+
+
+def measure_sides(both: DataFrame) -> Sizes:
+    """Measure a union of points, which have ``_is_point``, and queries, which want ``_k``."""
+    placed = both.withColumn("_part", F.spark_partition_id())
+    is_point = F.col("_is_point")
+    largest = F.greatest(-F.array_min("vec").cast("double"), F.array_max("vec"))
+    *counts, shortest, longest, n_broken = placed.agg(
+        F.count_if(is_point),
+        F.count_if(~is_point),
+        F.max("_k"),
+        F.avg("_k"),
+        partitions_of(is_point),
+        partitions_of(~is_point),
+        F.min(F.size("vec")),
+        F.max(F.size("vec")),
+        F.count_if(holds_null("vec") | (largest >= math.inf)),
+    ).first()
+    if n_broken or shortest != longest:
+        raise ValueError("All vectors must have the same length and hold finite numbers only")
+    return Sizes(*counts, dims=longest)
+
+
 def task_count(df: DataFrame) -> int:
     """Into how many parts to cut work on a small table, so that it still uses the cluster."""
     return df.sparkSession.sparkContext.defaultParallelism

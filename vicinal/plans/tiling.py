@@ -10,7 +10,6 @@ that is too large for one task is cut into slices, each of which sees all of the
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import arithmetic_type, axes, holds_null
+from vicinal.functions.vectors import arithmetic_type, axes
 from vicinal.kernels.batches import chunks, exact_matrix, ranges, with_column
 from vicinal.kernels.layouts import BoxLayout, Layout, SpareCopies
 from vicinal.kernels.matches import Matches, Points, Queries, needed_copies, rounded_up
 from vicinal.kernels.measures import Measure
-from vicinal.plans.sizing import partitions_of, sample_share, spread_over_cores, task_count
+from vicinal.plans.sizing import Sizes, measure_sides, sample_share, spread_over_cores, task_count
 from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_needed, piece_count
 
 MIN_TILE_ROWS = 1_000
@@ -47,16 +46,6 @@ Placement = Callable[[pa.Table], tuple[pa.Table, np.ndarray]]
 Report = Callable[[pa.Table, pa.Table, Matches], pa.Table]
 
 
-class Sizes(NamedTuple):
-    n_points: int
-    n_queries: int
-    max_k: int
-    mean_k: float
-    point_partitions: int
-    query_partitions: int
-    dims: int
-
-
 @dataclass(frozen=True)
 class Tiling:
     """A layout with the estimates that are needed to spread its tiles evenly over tasks.
@@ -82,15 +71,16 @@ class Tiling:
         equal: bool,
         measure: Measure,
         layout_for: Callable[[int], type[Layout]],
+        sizes: Sizes | None = None,
     ) -> "Tiling | None":
         """Measure and sample both sides, or return None if one of them is empty.
 
-        ``layout_for`` picks the kind of layout from the number of axes.
+        ``layout_for`` picks the layout from the number of axes. Known ``sizes`` save a scan.
         """
         known = points.select(F.lit(True).alias("_is_point"), "id", *_search_columns(points))
         asking = queries.select(F.lit(False).alias("_is_point"), *_search_columns(queries))
         both = known.unionByName(asking, allowMissingColumns=True)
-        sizes = _measure(both)
+        sizes = sizes or measure_sides(both)
         if not sizes.n_points or not sizes.n_queries:
             return None
         kind = layout_for(sizes.dims)
@@ -203,26 +193,6 @@ def _search_columns(df: DataFrame) -> list[str]:
     return [name for name in names if name in df.columns]
 
 
-def _measure(both: DataFrame) -> Sizes:
-    placed = both.withColumn("_part", F.spark_partition_id())
-    is_point = F.col("_is_point")
-    largest = F.greatest(-F.array_min("vec").cast("double"), F.array_max("vec"))
-    *counts, shortest, longest, n_broken = placed.agg(
-        F.count_if(is_point),
-        F.count_if(~is_point),
-        F.max("_k"),
-        F.avg("_k"),
-        partitions_of(is_point),
-        partitions_of(~is_point),
-        F.min(F.size("vec")),
-        F.max(F.size("vec")),
-        F.count_if(holds_null("vec") | (largest >= np.inf)),
-    ).first()
-    if n_broken or shortest != longest:
-        raise ValueError("All vectors must have the same length and hold finite numbers only")
-    return Sizes(*counts, dims=longest)
-
-
 def _shrink_regions(layout: BoxLayout, points: DataFrame, dims: int) -> None:
     """Collect one bounding box per region; there are fewer regions than sampled points."""
     if "_group" in points.columns:
