@@ -111,14 +111,6 @@ def unless_overflowed(cost: str, dtype: str) -> Column:
     return F.when(F.abs(cost) == 2**63 - 1, too_large).otherwise(F.col(cost))
 
 
-def from_double(dist_sq: str, dtype: str) -> Column:
-    """A squared distance that was added up in doubles, which is exact for integers below 2^53."""
-    if dtype == "double":
-        return F.col(dist_sq)
-    inexact = F.raise_error("A squared distance exceeds 2^53; cast the vectors to doubles")
-    return F.when(F.col(dist_sq) >= 2.0**53, inexact).otherwise(F.col(dist_sq).cast("long"))
-
-
 def long_array(values: Iterable[int]) -> Column:
     """A constant array that stays a single node of the plan, however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import arithmetic_type, axes, from_double
-from vicinal.kernels.batches import chunks, matrix, vector_column
+from vicinal.functions.vectors import arithmetic_type, axes, unless_overflowed
+from vicinal.kernels.batches import chunks, exact_matrix, matrix, vector_column
 from vicinal.kernels.dense import farthest_first, nearest_centres, rough_centres, sum_by
+from vicinal.kernels.matches import reported
 from vicinal.operators.exact_join import knn_join_exact
 from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import scratch_table
@@ -52,21 +53,22 @@ def two_nearest_anchors(points: DataFrame, anchors: DataFrame) -> DataFrame:
         return ranked.withColumnRenamed("query_id", "id")
 
     few = few.sort_by("id")
+    centres = exact_matrix(few["vec"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _ASSIGNED_AT_ONCE):
-            nearest = nearest_centres(matrix(chunk["vec"]), matrix(few["vec"]), len(prefixes))
+            nearest = nearest_centres(exact_matrix(chunk["vec"]), centres, len(prefixes))
             columns = {"id": chunk["id"]}
             for place, prefix in enumerate(prefixes):
                 columns[f"{prefix}anchor_id"] = few["id"].take(nearest.point[place::2])
-                columns[f"{prefix}dist_sq"] = nearest.dist_sq[place::2]
+                columns[f"{prefix}dist_sq"] = reported(nearest.dist_sq[place::2], dtype)
             yield from pa.table(columns).to_batches()
 
     schema = StructType([points.schema["id"]])
     for prefix in prefixes:
         schema.add(f"{prefix}anchor_id", anchors.schema["id"].dataType)
-        schema.add(f"{prefix}dist_sq", "double")
-    typed = {f"{prefix}dist_sq": from_double(f"{prefix}dist_sq", dtype) for prefix in prefixes}
+        schema.add(f"{prefix}dist_sq", dtype)
+    typed = {name: unless_overflowed(name, dtype) for name in ("dist_sq", "second_dist_sq")}
     return points.select("id", "vec").mapInArrow(assign, schema).withColumns(typed)
 
 
@@ -76,14 +78,18 @@ def _totals_by_centre(
     """For each ``centre`` that is some point's nearest, in order: ``n``, ``sums`` and more.
 
     ``dist_sq`` is the points' total, ``farthest`` the most remote of them, and ``moved`` counts
-    those whose nearest among the centres ``before`` had another number.
+    those whose nearest among the centres ``before`` had another number. Integers are added up in
+    halves of 32 bits, for which doubles are exact within a chunk, and their sums are decimals.
     """
-    dtype = arithmetic_type(points)
+    integral, dims = arithmetic_type(points) == "long", centres.shape[1]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _ASSIGNED_AT_ONCE):
-            vectors = matrix(chunk["vec"])
-            _, centre, dist_sq = nearest_centres(vectors, centres)
+            terms = vectors = exact_matrix(chunk["vec"])
+            if integral:
+                terms = np.hstack(np.divmod(matrix(chunk["vec"], np.int64), 2**32))
+            nearest = nearest_centres(vectors, centres)
+            centre, dist_sq = nearest.point, nearest.dist_sq.astype(float)
             moved = centre != (centre if before is None else nearest_centres(vectors, before).point)
             used = np.flatnonzero(np.bincount(centre))
             reach, remote = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
@@ -94,11 +100,11 @@ def _totals_by_centre(
                 {
                     "centre": used,
                     "n": np.bincount(centre)[used],
-                    "sums": vector_column(sum_by(centre, vectors, len(centres))[used]),
+                    "sums": vector_column(sum_by(centre, terms, len(centres))[used]),
                     "dist_sq": np.bincount(centre, dist_sq)[used],
                     "moved": np.bincount(centre, moved)[used],
                     "reach": reach[used],
-                    "vec": vector_column(vectors[remote[used]]),
+                    "vec": vector_column(vectors[remote[used]].astype(float)),
                 }
             )
 
@@ -106,7 +112,11 @@ def _totals_by_centre(
         "centre long, n long, sums array<double>, dist_sq double, moved double,"
         " reach double, vec array<double>"
     )
-    sums = map(F.sum, axes("sums", centres.shape[1], dtype))
+    if integral:
+        halves = [F.sum(half.cast("decimal(20)")) for half in axes("sums", 2 * dims)]
+        sums = [high * 2**32 + low for high, low in zip(halves[:dims], halves[dims:], strict=True)]
+    else:
+        sums = map(F.sum, axes("sums", dims, "double"))
     totals = (
         points.select("vec")
         .mapInArrow(add_up, schema)
@@ -133,10 +143,10 @@ def refine_anchors(points: DataFrame, anchors: DataFrame, passes: int) -> DataFr
     centres = matrix(few["vec"], np.int64)
     totals: list[Row] = []
     for done in range(passes + 1 if len(centres) else 0):
-        totals = _totals_by_centre(points, centres.astype(float))
+        totals = _totals_by_centre(points, exact_matrix(vector_column(centres)))
         moved = centres.copy()
         for row in totals:
-            moved[row.centre] = [total // row.n for total in row.sums]
+            moved[row.centre] = [int(total) // row.n for total in row.sums]
         if done == passes or (moved == centres).all():
             break
         centres = moved
@@ -181,38 +191,42 @@ def farthest_point_centres(points: DataFrame, n_centres: int) -> DataFrame:
     """
     if not 0 < n_centres <= MAX_PICKS:
         raise ValueError(f"n_centres must be between 1 and {MAX_PICKS}")
-    points = points.select("id", "vec")
+    points, dtype = points.select("id", "vec"), arithmetic_type(points)
     sample = points.sample(fraction=sample_share(_FIRST_POOL_ROWS, points.count()), seed=0)
     pool, picks, gaps = dict(points.orderBy("id").limit(1).union(sample).collect()), [], []
     while pool:
         ids = sorted(pool)
-        rows, gaps = farthest_first(np.array([pool[i] for i in ids], float), n_centres)
+        rows, gaps = farthest_first(exact_matrix(pa.array([pool[i] for i in ids])), n_centres)
         guess = [ids[row] for row in rows]
         if guess == picks:
             break
         picks = guess
-        pool.update(_farthest_at_each_step(points, np.array([pool[i] for i in picks], float)))
+        picked = exact_matrix(pa.array([pool[i] for i in picks]))
+        pool.update(_farthest_at_each_step(points, picked))
+    gaps = reported(np.array(gaps), dtype).tolist()
     rows = zip(range(1, len(picks) + 1), picks, [None, *gaps], strict=False)
     id_type = points.schema["id"].dataType.simpleString()
-    table = small_table(points.sparkSession, rows, f"pick_no int, id {id_type}, gap_sq double")
-    return table.withColumn("gap_sq", from_double("gap_sq", arithmetic_type(points)))
+    table = small_table(points.sparkSession, rows, f"pick_no int, id {id_type}, gap_sq {dtype}")
+    return table.withColumn("gap_sq", unless_overflowed("gap_sq", dtype))
 
 
 def _farthest_at_each_step(points: DataFrame, picks: np.ndarray) -> list[Row]:
     """For the first pick, the first two and so on, the few points that are farthest from them."""
+    dtype = arithmetic_type(points)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _ASSIGNED_AT_ONCE):
             chunk, gaps = chunk.sort_by("id"), np.inf
-            vectors = np.asfortranarray(matrix(chunk["vec"]))
+            vectors = np.asfortranarray(exact_matrix(chunk["vec"]))
             n_rivals = min(_RIVALS_PER_STEP, len(chunk))
             for step, pick in enumerate(picks):
                 gaps = np.minimum(gaps, np.square(vectors - pick).sum(axis=1))
                 rows = np.union1d(np.argpartition(gaps, -n_rivals)[-n_rivals:], [gaps.argmax()])
                 rivals = chunk.take(rows).append_column("step", [np.full(len(rows), step)])
-                yield from rivals.append_column("gap_sq", [gaps[rows]]).to_batches()
+                rivals = rivals.append_column("gap_sq", [reported(gaps[rows], dtype)])
+                yield from rivals.to_batches()
 
-    schema = points.schema.toNullable().add("step", "long").add("gap_sq", "double")
+    schema = points.schema.toNullable().add("step", "long").add("gap_sq", dtype)
     rivals, order = points.mapInArrow(scan, schema), [F.desc("gap_sq"), "id"]
     farthest = top_rows_per_group(rivals, ["step"], order, _RIVALS_PER_STEP)
     return farthest.select("id", "vec").collect()
@@ -254,7 +268,7 @@ class LearnedCells(Model):
             if seeds is not None and settled and not fresh:
                 return cls(seeds.tolist(), centres.tolist())
             seeds = centres if len(totals) == len(centres) and not fresh else None
-            centres = np.array([*(np.divide(row.sums, row.n) for row in totals), *fresh])
+            centres = np.array([*(np.array(row.sums, float) / row.n for row in totals), *fresh])
         raise RuntimeError(f"The cells did not settle in {MAX_PASSES} passes; raise max_moved")
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import Grid, arithmetic_type, from_double
-from vicinal.kernels.batches import matrix, place_in_run
+from vicinal.functions.vectors import Grid, arithmetic_type, unless_overflowed
+from vicinal.kernels.batches import exact_matrix, matrix, place_in_run
 from vicinal.kernels.bits import pack_rows
 from vicinal.kernels.dense import nearest_others
 from vicinal.kernels.graphs import refine_lists
-from vicinal.kernels.matches import Matches, Points
+from vicinal.kernels.matches import Matches, Points, reported
 from vicinal.operators.audit import MAX_RECALL, assured_recall, audit_sample
 from vicinal.operators.curve_join import nearest_candidates
 from vicinal.operators.curves import require_k, with_z_value
@@ -52,23 +52,22 @@ _STEPS_PER_UNIT = 4096
 
 
 def _edge_schema(points: DataFrame) -> StructType:
-    columns = points.select(
-        F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("dist_sq")
-    )
+    dist_sq = F.lit(0).cast(arithmetic_type(points)).alias("dist_sq")
+    columns = points.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", dist_sq)
     return columns.schema.toNullable()
 
 
 def _typed(edges: DataFrame, points: DataFrame) -> DataFrame:
-    return edges.withColumn("dist_sq", from_double("dist_sq", arithmetic_type(points)))
+    return edges.withColumn("dist_sq", unless_overflowed("dist_sq", arithmetic_type(points)))
 
 
-def _edges(ids: pa.ChunkedArray, lists: Matches) -> pa.Table:
+def _edges(ids: pa.ChunkedArray, lists: Matches, dtype: str) -> pa.Table:
     return pa.table(
         {
             "query_id": ids.take(lists.query),
             "rank": place_in_run(lists.query).astype(np.int32) + 1,
             "id": ids.take(lists.point),
-            "dist_sq": lists.dist_sq.astype(float),
+            "dist_sq": reported(lists.dist_sq, dtype),
         }
     )
 
@@ -89,13 +88,14 @@ def refined_curve_graph(points: DataFrame, grid: Grid, k: int, passes: int) -> D
     first = F.floor(F.greatest(F.col("position") - margin, F.lit(0)) / size).cast("int")
     last = F.floor(F.least(F.col("position") + margin, F.lit(n_rows - 1)) / size).cast("int")
     copies = rows.select("id", "vec", "position", F.explode(F.sequence(first, last)).alias("block"))
+    dtype = arithmetic_type(points)
 
     def refine(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         position = block["position"].to_numpy()
-        lists = refine_lists(matrix(block["vec"]), np.argsort(position), k, passes)
+        lists = refine_lists(exact_matrix(block["vec"]), np.argsort(position), k, passes)
         own = position // size == block["block"][0].as_py()
-        return _edges(block["id"], lists.where(own[lists.query]))
+        return _edges(block["id"], lists.where(own[lists.query]), dtype)
 
     blocks = copies.repartitionById(partition_count(points), "block").groupBy("block")
     return _typed(blocks.applyInArrow(refine, _edge_schema(points)), points)
@@ -154,13 +154,13 @@ def _places_in_orderings(
 
 def _search_runs(points: DataFrame, places: DataFrame, n_points: int, k: int) -> DataFrame:
     """Each point's best ``k`` in each of its runs. A short last run joins the one before it."""
-    size = max(RUN_ROWS, 2 * k)
+    size, dtype = max(RUN_ROWS, 2 * k), arithmetic_type(points)
     run = F.least(F.floor(F.col("position") % n_points / size), F.lit(max(n_points // size - 1, 0)))
     members = places.select("id", "ordering", run.alias("run")).join(points, "id")
 
     def search(run: pa.Table) -> pa.Table:
         run = run.sort_by("id")
-        return _edges(run["id"], nearest_others(Points.of(run), k))
+        return _edges(run["id"], nearest_others(Points.of(run), k), dtype)
 
     runs = members.repartition(partition_count(points), "ordering", "run")
     found = runs.groupBy("ordering", "run").applyInArrow(search, _edge_schema(points))
