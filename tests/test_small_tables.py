@@ -86,6 +86,7 @@ CASES = {
         [],
     ),
     graphs.mutual_neighbour_edges: ([(1, 3, 9, 1), (1, 4, 49, 1), (3, 4, 16, 1)], []),
+    graphs.density_clusters: ([(i, "noise", None) for i in range(1, 5)], []),
     preparation.z_range_splits: ([(0, 0, 1, 1), (1, 0, 2, 1), (2, 9, 3, 1), (3, 73, 4, 1)], []),
     search.knn_search_blocks: (
         [

@@ -29,8 +29,7 @@ def z_number(vector: Sequence[int]) -> int:
 def z_long(coords: Sequence[Column], bits: int) -> Column:
     """The key of coordinates that are known to have at most ``bits`` digits, as a BIGINT."""
     dims = len(coords)
-    if dims * bits > LONG_KEY_BITS:
-        raise ValueError(f"{dims} axes of {bits} bits do not fit a {LONG_KEY_BITS}-bit key")
+    _require_fit(dims, bits)
     step = min(bits, _LOOKUP_BITS)
     spread = long_array(z_number([0] * (dims - 1) + [value]) for value in range(1 << step))
     pieces = []
@@ -41,6 +40,17 @@ def z_long(coords: Sequence[Column], bits: int) -> Column:
     return _never_null(reduce(lambda key, piece: key.bitwiseOR(piece), pieces))
 
 
+def packed_long(coords: Sequence[Column], bits: int) -> Column:
+    """BIGINT coordinates side by side: far cheaper than :func:`z_long` where order is no matter."""
+    _require_fit(len(coords), bits)
+    return _never_null(reduce(lambda key, coord: F.shiftleft(key, bits) + coord, coords))
+
+
+def _require_fit(dims: int, bits: int) -> None:
+    if dims * bits > LONG_KEY_BITS:
+        raise ValueError(f"{dims} axes of {bits} bits do not fit a {LONG_KEY_BITS}-bit key")
+
+
 def z_bytes(
     vec: str, grid: Grid, bits: int, shift: str | None = None, hilbert: bool = False
 ) -> Column:

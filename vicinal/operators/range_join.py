@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinal.functions.vectors import Grid, axes, sum_of_squares
-from vicinal.functions.zorder import z_long
+from vicinal.functions.zorder import packed_long, z_long
 from vicinal.plans.scratch import checkpoint, scratch_path
 from vicinal.plans.sizing import task_count
 from vicinal.plans.skew import lookup
@@ -184,12 +184,17 @@ def _with_extent(
     return df.withColumns(starts | ends).where(reduce(and_, in_order))
 
 
-def _with_cells(df: DataFrame, spans: Sequence[tuple[Column, Column]], grid: Grid) -> DataFrame:
+def _with_cells(
+    df: DataFrame,
+    spans: Sequence[tuple[Column, Column]],
+    grid: Grid,
+    key: Callable[[Sequence[Column], int], Column],
+) -> DataFrame:
     """One row for each ``cell`` whose coordinates lie within the spans, one span per axis."""
     names = [f"_cell{axis}" for axis in range(grid.dims)]
     for name, (first, last) in zip(names, spans, strict=True):
         df = df.withColumn(name, F.explode(F.sequence(first, last)))
-    return df.withColumn("cell", z_long([F.col(name) for name in names], grid.bits)).drop(*names)
+    return df.withColumn("cell", key([F.col(name) for name in names], grid.bits)).drop(*names)
 
 
 def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _Step) -> DataFrame:
@@ -202,7 +207,7 @@ def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _
         (F.call_function("shiftright", start, "level"), F.call_function("shiftright", end, "level"))
         for start, end in extents
     ]
-    waiting = checkpoint(_with_cells(shapes, spans, grid))
+    waiting = checkpoint(_with_cells(shapes, spans, grid, z_long))
 
     results = []
     while True:
@@ -294,9 +299,9 @@ def pairs_within(
     cells = places.select(
         *(F.col(name).alias(f"other_{name}") for name in places.columns),
         *(x.alias(name) for x, name in zip(coords, other, strict=True)),
-        z_long([F.floor(x / side) for x in coords], grid.bits).alias("cell"),
+        packed_long([F.floor(x / side) for x in coords], grid.bits).alias("cell"),
     )
-    probes = _with_cells(flat, spans, grid)
+    probes = _with_cells(flat, spans, grid, packed_long)
     if same:
         probes = probes.withColumn("cell", F.xxhash64("cell", same))
         cells = cells.withColumn("cell", F.xxhash64("cell", f"other_{same}"))
@@ -330,12 +335,13 @@ def facing_other_groups(
     lows = [F.col(f"low{axis}") - radius for axis in coords]
     highs = [F.col(f"high{axis}") + radius for axis in coords]
     spans = [(F.floor(F.col(f"from{a}") / side), F.floor(F.col(f"to{a}") / side)) for a in coords]
-    reaching = _with_cells(_with_extent(boxes.drop(piece), lows, highs, grid), spans, grid)
+    widened = _with_extent(boxes.drop(piece), lows, highs, grid)
+    reaching = _with_cells(widened, spans, grid, packed_long)
     in_cell = Window.partitionBy("cell")
     contested = F.min("_owner").over(in_cell) != F.max("_owner").over(in_cell)
     reaching = reaching.withColumn("_contested", contested).where(F.col("_contested"))
 
-    cell = z_long([F.floor(x / side) for x in coords.values()], grid.bits)
+    cell = packed_long([F.floor(x / side) for x in coords.values()], grid.bits)
     probes = places.withColumns({"cell": cell} | {f"q{axis}": x for axis, x in coords.items()})
     met = lookup(probes, reaching, "cell", "id", fan_out=_FAN_OUT)
     facing = met.where((F.col(group) != F.col("_owner")) & (_nearest(grid) <= radius**2))
