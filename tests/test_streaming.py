@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, rows
 from vicinal import CellPyramid, CurveIndex, Curves, Grid, LiveIndex, as_changes, locations
+from vicinal.functions import steps
 from vicinal.operators import live_index
+from vicinal.plans import sections
 from vicinal.plans.sizing import small_table
 from vicinal.sources.parts import PartTable
 from vicinal.sources.tables import SCHEMAS
@@ -86,6 +88,18 @@ def test_requests_are_answered_once_despite_a_crash(spark, deliver, output, tmp_
     assert rows(PartTable(spark, output).read()) == expected
 
 
+def test_requests_find_their_way_among_many_sections(spark, deliver, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "MAX_INLINE_CUTS", 1)
+    monkeypatch.setattr(sections, "MIN_MARK_SPACING", 8)
+    known = {i: (10 * i, 7 * i % 1000) for i in range(100)}
+    index = CurveIndex.build(frame(spark, known), CURVES, f"{tmp_path}/index")
+    assert len(index.sections.cuts) > steps.MAX_INLINE_CUTS
+    deliver("query_feed", REQUESTS, lambda feed: requests.answer_requests(feed, index, 2, output))
+    asked = {i: vector for i, vector, _ in LATER_REQUESTS if vector}
+    expected = brute_force.curve_neighbours(asked, known, 2, CURVES.shifts)
+    assert rows(PartTable(spark, output).read()) == expected
+
+
 def test_a_point_at_exactly_the_radius_prevents_an_alert(spark, deliver, output):
     pyramid = CellPyramid(locations(frame(spark, POINTS), GRID), GRID, keep=True)
 
