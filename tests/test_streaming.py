@@ -1,6 +1,6 @@
 """Every delivery is followed by a fresh start of the job, so each test also covers restarts."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -120,6 +120,30 @@ def test_late_requests_count_in_their_own_hour(spark, deliver, output):
     ]
 
 
+@pytest.mark.parametrize("job", ["answers", "alerts", "traffic"])
+def test_ids_expire_and_old_repeats_still_count_once(spark, deliver, output, tmp_path, job):
+    def start(feed):
+        runs.append(begin(feed, *arguments, output, max_lag=timedelta(hours=6)))
+        return runs[-1]
+
+    runs, begin, arguments = [], requests.count_cell_traffic, (GRID, 9)
+    if job == "answers":
+        index = CurveIndex.build(frame(spark, POINTS), CURVES, f"{tmp_path}/index")
+        begin, arguments = requests.answer_requests, (index, 1)
+    if job == "alerts":
+        pyramid = CellPyramid(locations(frame(spark, POINTS), GRID), GRID, keep=True)
+        begin, arguments = requests.alert_on_far_requests, (pyramid, 5)
+    hourly = [(n, (900, n), march(1), march(2) + timedelta(hours=n)) for n in range(200)]
+    # The second delivery repeats the first, and brings a straggler that is five hours behind it.
+    deliver("query_feed", [hourly[:94] + hourly[95:100], hourly], start)
+    if job == "traffic":
+        assert rows(requests.read_cell_traffic(spark, output), "n_requests") == [(200,)]
+    else:
+        assert rows(PartTable(spark, output).read(), "query_id") == [(n,) for n in range(200)]
+    states = runs[-1].lastProgress["stateOperators"]
+    assert [s["numRowsTotal"] for s in states if s["operatorName"] == "dedupe"] == [6]
+
+
 def test_the_index_follows_changes_that_arrive_out_of_order(spark, deliver, output):
     index = LiveIndex.create(frame(spark, POINTS), CURVES, output)
     deliver("point_changes", CHANGES, lambda feed: points.follow_changes(changes_in(feed), output))

@@ -1,10 +1,18 @@
 """Jobs on a stream of search requests: ``request_id``, ``vec`` and ``asked_at``.
 
-A request may be delivered again at any later time and still counts once, so the ids seen are
-kept in Spark's state store without a watermark. Malformed vectors are ignored. Every job saves a
-:class:`vicinal.sources.parts.PartTable` in ``output`` and resumes if started on it again.
+A request may be delivered again at any later time and still counts once. By default the ids seen
+are therefore kept in Spark's state store for ever. Malformed vectors are ignored. Every job saves
+a :class:`vicinal.sources.parts.PartTable` in ``output`` and resumes if started on it again.
+
+``max_lag`` bounds that state, for feeds in which every delivery carries the request's first
+``arrived_at``. It promises that a *first* delivery trails the newest arrival by less than that
+much. Ids are then forgotten after that long, and whatever is older is known to be a repeat, however
+late. A first delivery that breaks the promise is lost, and shows in the stream's progress under
+``numRowsDroppedByWatermark``. A job that resumes must keep to having a ``max_lag``, or none.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +27,12 @@ from vicinal.streaming.batches import start_batches, sums_up
 _TRAFFIC_KEYS = ["hour_start", "cell_z"]
 
 
-def _first_deliveries(requests: DataFrame, grid: Grid) -> DataFrame:
+def _first_deliveries(requests: DataFrame, grid: Grid, max_lag: timedelta | None) -> DataFrame:
     valid = requests.where(grid.contains()).withColumnRenamed("request_id", "query_id")
-    return valid.dropDuplicates(["query_id"])
+    if max_lag is None:
+        return valid.dropDuplicates(["query_id"])
+    watermarked = valid.withWatermark("arrived_at", f"{max_lag.total_seconds():f} seconds")
+    return watermarked.dropDuplicates(["query_id", "arrived_at"])
 
 
 def answer_requests(
@@ -31,6 +42,7 @@ def answer_requests(
     output: str,
     *,
     include_equal: bool = True,
+    max_lag: timedelta | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Save each request's approximate ``k`` nearest points from a saved index."""
@@ -41,7 +53,7 @@ def answer_requests(
             answers.add(batch_no, index.answer(batch, k, include_equal=include_equal))
 
     # Every batch is stored anyway, so keying the stream itself computes each key only once.
-    probes = index.probes(_first_deliveries(requests, index.curves.grid))
+    probes = index.probes(_first_deliveries(requests, index.curves.grid, max_lag))
     return start_batches(probes, answer, output, interval)
 
 
@@ -51,6 +63,7 @@ def alert_on_far_requests(
     radius: int,
     output: str,
     *,
+    max_lag: timedelta | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Save the requests that have no point within ``radius``. Let the pyramid keep its levels."""
@@ -60,15 +73,25 @@ def alert_on_far_requests(
         if not alerts.has(batch_no):
             alerts.add(batch_no, far_queries(batch, pyramid, radius))
 
-    return start_batches(_first_deliveries(requests, pyramid.grid), alert, output, interval)
+    fresh = _first_deliveries(requests, pyramid.grid, max_lag)
+    return start_batches(fresh, alert, output, interval)
 
 
 def count_cell_traffic(
-    requests: DataFrame, grid: Grid, cell_bits: int, output: str, *, interval: str | None = None
+    requests: DataFrame,
+    grid: Grid,
+    cell_bits: int,
+    output: str,
+    *,
+    max_lag: timedelta | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Count requests per UTC hour and cell, saving after each batch the counts that it changed."""
+    """Count requests per UTC hour and cell, saving after each batch the counts that it changed.
+
+    The counts themselves, one per hour and cell, never expire, so any late request finds its own.
+    """
     counts = (
-        _first_deliveries(requests.dropna(subset="asked_at"), grid)
+        _first_deliveries(requests.dropna(subset="asked_at"), grid, max_lag)
         .groupBy(F.window("asked_at", "1 hour"), cell_key(grid, cell_bits).alias("cell_z"))
         .count()
         .select(
