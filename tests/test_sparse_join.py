@@ -5,29 +5,37 @@ from random import Random
 import pytest
 
 from tests.support import rows
-from vicinal import sparse_cosine_graph
+from vicinal import sparse_cosine_graph, sparse_cosine_join
 from vicinal.operators import sparse_join
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
 
 ENTRIES = "id long, term long, weight double"
+QUERIES = "query_id long, term int, weight double"
 
 
-def brute_graph(entries, k):
-    vectors, found = defaultdict(Counter), []
-    for i, term, weight in entries:
-        vectors[i][term] += weight
-    norms = {i: sum(weight**2 for weight in vector.values()) for i, vector in vectors.items()}
-    for q, own in vectors.items():
+def brute_join(queries, entries, k, exclude_self=False):
+    def summed(listed):
+        vectors = defaultdict(Counter)
+        for i, term, weight in listed:
+            vectors[i][term] += weight
+        return [(i, v, sum(weight**2 for weight in v.values())) for i, v in vectors.items()]
+
+    known, found = summed(entries), []
+    for q, own, own_norm in summed(queries):
         scored = []
-        for i, other in vectors.items():
-            if i != q and (shared := own.keys() & other.keys()):
+        for i, other, norm in known:
+            if (i != q or not exclude_self) and (shared := own.keys() & other.keys()):
                 dot = sum(own[term] * other[term] for term in shared)
-                scored.append((-dot / math.sqrt(norms[q] * norms[i]), i, len(shared)))
+                scored.append((-dot / math.sqrt(own_norm * norm), i, len(shared)))
         found += [(q, r, i, n, -score) for r, (score, i, n) in enumerate(sorted(scored)[:k], 1)]
     return sorted(found)
 
 
+def brute_graph(entries, k):
+    return brute_join(entries, entries, k, exclude_self=True)
+
+
 @pytest.mark.parametrize("heaviest", [1, 9])
 def test_skewed_terms_and_vectors_match_brute_force(spark, monkeypatch, many_partitions, heaviest):
     monkeypatch.setattr(sparse_join, "SLICE_ENTRIES", 6)
@@ -64,3 +72,31 @@ def test_unusable_entries_and_lone_vectors_give_no_rows(spark):
     entries = small_table(spark, listed, ENTRIES)
     assert rows(sparse_cosine_graph(entries, 4)) == [(1, 1, 2, 1, 1.0), (2, 1, 1, 1, 1.0)]
     assert sparse_cosine_graph(entries.limit(0), 4).collect() == []
+
+
+def test_two_tables_with_the_same_ids_and_their_own_hot_terms(spark, monkeypatch, many_partitions):
+    def skewed(n_vectors, longest):
+        return [
+            (i, int(300 ** random.random()), float(random.randint(1, 4)))
+            for i in range(n_vectors)
+            for _ in range(400 if i == longest else random.randint(1, 5))
+        ]
+
+    monkeypatch.setattr(sparse_join, "SLICE_ENTRIES", 6)
+    monkeypatch.setattr(sparse_join, "TERMS_PER_SHARD", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    random = Random(0)
+    entries = [*skewed(300, longest=7), (5, -1, 1.0), (6, -1, 2.0)]
+    # Half the queries have a term that is rare among the vectors, and half one that none has.
+    queries = skewed(250, longest=9) + [(q, -1 - q % 2, 1.0) for q in range(260)]
+    tables = small_table(spark, queries, QUERIES), small_table(spark, entries, ENTRIES)
+    expected = brute_join(queries, entries, 3)
+    assert rows(sparse_cosine_join(*tables, 3)) == expected
+    assert any(q == i for q, _, i, *_ in expected)
+
+
+def test_a_join_with_an_empty_side_is_empty(spark):
+    queries, entries = (small_table(spark, [(1, 5, 2.0)], schema) for schema in (QUERIES, ENTRIES))
+    assert rows(sparse_cosine_join(queries, entries, 4)) == [(1, 1, 1, 1, 1.0)]
+    assert sparse_cosine_join(queries.limit(0), entries, 4).collect() == []
+    assert sparse_cosine_join(queries, entries.limit(0), 4).collect() == []

@@ -27,6 +27,7 @@ from vicinal.operators.clusters import (
     stable_clusters,
 )
 from vicinal.operators.coded_join import knn_join_coded, knn_self_join_coded
+from vicinal.operators.coded_ranges import radius_counts_coded
 from vicinal.operators.components import connected_components, minimum_spanning_forest
 from vicinal.operators.compressed_index import CompressedIndex, ProductQuantizer
 from vicinal.operators.curve_index import CurveIndex, ResumableJoin
@@ -80,7 +81,7 @@ from vicinal.operators.search import (
     search_vectors,
     z_candidates,
 )
-from vicinal.operators.sparse_join import sparse_cosine_graph
+from vicinal.operators.sparse_join import sparse_cosine_graph, sparse_cosine_join
 from vicinal.operators.statistics import (
     coverage,
     distance_outliers,
@@ -181,6 +182,7 @@ __all__ = [
     "profile_points",
     "quantize",
     "radius_counts",
+    "radius_counts_coded",
     "radius_join",
     "random_shifts",
     "range_splits",
@@ -195,6 +197,7 @@ __all__ = [
     "side_counts",
     "spanning_forest",
     "sparse_cosine_graph",
+    "sparse_cosine_join",
     "spread_labels",
     "spread_to_points",
     "stable_clusters",

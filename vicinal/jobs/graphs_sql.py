@@ -29,3 +29,24 @@ SELECT customer_id,
        row_number() OVER (PARTITION BY customer_id ORDER BY cosine DESC, neighbour_id)::INT AS rank,
        neighbour_id, n_shared, cosine
 FROM pairs QUALIFY rank <= 4"""
+
+MATCHING_SUPPLIERS = """
+WITH lines AS (
+    SELECT * FROM lineitem WHERE l_partkey IS NOT NULL AND isfinite(l_quantity) AND l_quantity > 0),
+bought AS (
+    SELECT *, sum(amount * amount) OVER (PARTITION BY customer_id) AS norm
+    FROM (SELECT o_custkey AS customer_id, l_partkey, sum(l_quantity) AS amount
+          FROM lines JOIN orders ON l_orderkey = o_orderkey
+          WHERE customer_id IS NOT NULL GROUP BY ALL)),
+sold AS (
+    SELECT *, sum(amount * amount) OVER (PARTITION BY supplier_id) AS norm
+    FROM (SELECT l_suppkey AS supplier_id, l_partkey, sum(l_quantity) AS amount
+          FROM lines WHERE supplier_id IS NOT NULL GROUP BY ALL)),
+pairs AS (
+    SELECT customer_id, supplier_id, count(*) AS n_shared,
+           sum(a.amount * b.amount) / sqrt(max(a.norm * b.norm)) AS cosine
+    FROM bought a JOIN sold b USING (l_partkey) GROUP BY ALL)
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY cosine DESC, supplier_id)::INT AS rank,
+       supplier_id, n_shared, cosine
+FROM pairs QUALIFY rank <= 4"""

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinal.operators import range_join
+from vicinal.operators.coded_ranges import radius_counts_coded
 from vicinal.operators.matching import match_closest_first
 from vicinal.operators.points import locations, spread_to_points
 from vicinal.operators.range_join import CellPyramid
 from vicinal.plans.scratch import scratch_path
 from vicinal.sources.folders import Location
-from vicinal.sources.tables import POINT_GRID, SCHEMAS
+from vicinal.sources.tables import DESCRIPTOR_GRID, POINT_GRID, SCHEMAS
 
 # Children per cell: counting gains from covering cells early, listing only from few passes.
 FINE_STEPS = 64
@@ -84,6 +85,19 @@ def neighbour_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_to_points(points, others, POINT_GRID).withColumnRenamed("id", "point_id")
 
 
+def descriptor_density(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many other descriptors lie within 20 of each one, to tell common patterns from rare."""
+    descriptors = (
+        spark.read.schema(SCHEMAS["descriptors"])
+        .parquet(f"{sf_dir}/descriptors.parquet")
+        .where(DESCRIPTOR_GRID.contains("vec"))
+        .withColumnRenamed("descriptor_id", "id")
+    )
+
+    counts = radius_counts_coded(descriptors.withColumnRenamed("id", "query_id"), descriptors, 20)
+    return counts.select("query_id", F.col("n_points") - 1).toDF("descriptor_id", "n_near")
+
+
 def match_one_to_one(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save a point of its own for each query, closest pairs first, as for cases and controls.
 

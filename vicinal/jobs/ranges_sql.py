@@ -27,3 +27,7 @@ NEAR_POINT_COUNTS = f"""
 SELECT q.id AS point_id, count(*) - 1 AS n_near,
        count(*) FILTER ({sql.dist_sq()} = 0) - 1 AS n_equal
 FROM {sql.POINTS} q, {sql.POINTS} p WHERE {sql.dist_sq()} <= 400 GROUP BY q.id"""
+
+NEAR_DESCRIPTOR_COUNTS = f"""
+SELECT q.id AS descriptor_id, count(*) FILTER ({sql.dist_sq(32)} <= 400) - 1 AS n_near
+FROM {sql.DESCRIPTORS} q, {sql.DESCRIPTORS} p GROUP BY q.id"""

@@ -76,6 +76,25 @@ def bounded_pairs(
         yield rows, bound, uppers.within(bound), lowers.within(bound)
 
 
+def settled_counts(
+    asked: Approximations, known: Approximations, weights: np.ndarray, radius: float
+) -> Iterator[tuple[slice, np.ndarray, Matches]]:
+    """Settle by the triangle inequality which pairs lie within ``radius``, for a few queries each.
+
+    Yields those queries' rows, the total weight of the points that surely do, and the pairs that
+    the codes leave in doubt.
+    """
+    for rows, rough, rounding in rough_distances(asked.vectors, known.vectors):
+        own, rounding = asked.errors[rows], rounding[:, 0]
+        reach = _ROUNDING * np.square(radius + own + known.errors.max()) + rounding
+        query, point = np.divmod(np.flatnonzero(rough <= reach[:, None]), rough.shape[1])
+        between, error = rough[query, point], own[query] + known.errors[point]
+        sure = _ROUNDING * (np.sqrt(between + rounding[query]) + error) <= radius
+        possible = between - rounding[query] <= _ROUNDING * np.square(radius + error)
+        n_sure = np.bincount(query[sure], weights[point[sure]], len(rough)).astype(np.int64)
+        yield rows, n_sure, Matches(query, point, between).where(possible & ~sure)
+
+
 def nearest_by_tables(
     vectors: np.ndarray, entries: Sequence[np.ndarray], codes: np.ndarray, k: int
 ) -> Matches:

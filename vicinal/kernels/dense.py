@@ -60,6 +60,22 @@ def nearest_dense(points: Points, queries: Queries, equal: bool = True) -> Match
     return Matches.concat(found)
 
 
+def counts_within(
+    points: Points, weights: np.ndarray, queries: Queries, limit: float
+) -> np.ndarray:
+    """The total weight of the points within a squared ``limit`` of each query.
+
+    Only pairs that the products' rounding leaves in doubt are measured axis by axis.
+    """
+    counts = np.zeros(len(queries), np.int64)
+    for rows, rough, error in rough_distances(queries.vectors, points.vectors):
+        inside = rough < limit - 2 * error
+        query, point = np.nonzero(~inside & ~(rough > limit + 2 * error))
+        inside[query, point] = distances(queries.take(rows), query, points, point, True) <= limit
+        counts[rows] = inside @ weights
+    return counts
+
+
 def nearest_others(points: Points, k: int) -> Matches:
     """Each point's ``k`` nearest other points."""
     needed = np.flatnonzero(needed_copies(points, k + 1))

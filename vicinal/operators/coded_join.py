@@ -14,8 +14,10 @@ not listed; the query's vector searches that block directly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +51,7 @@ MAX_LISTED_SURVIVORS = 64
 
 _FEW_CELLS = 32
 _VISITS_AT_ONCE = 200_000
-_CODED = ("cell", "block", "code", "low", "step", "error")
+CODE_COLUMNS = ("cell", "block", "code", "low", "step", "error")
 
 
 def knn_join_coded(queries: DataFrame, points: DataFrame, k: int, *, bits: int = 8) -> DataFrame:
@@ -58,7 +60,7 @@ def knn_join_coded(queries: DataFrame, points: DataFrame, k: int, *, bits: int =
     Codes have 1, 2, 4 or 8 ``bits`` per axis. Fewer leave more survivors, and suit tight clusters.
     """
     index = CodedBlocks.build(points, table_shape(points, queries), k, bits)
-    asked = scratch_table(_encoded(distinct_queries(queries), index.blocks, index.code))
+    asked = scratch_table(index.encoded(distinct_queries(queries)))
     return answers_for_copies(queries, index.measure(index.survivors(asked), asked), k)
 
 
@@ -78,26 +80,41 @@ class CodedBlocks:
     saved: Buckets
     blocks: Blocks
     code: ResidualCode
-    k: int
+    k: int = 1
 
     @classmethod
-    def build(cls, points: DataFrame, shape: tuple[int, int], k: int, bits: int) -> "CodedBlocks":
+    def build(cls, points: DataFrame, shape: tuple[int, int], k: int, bits: int) -> Self:
         require_k(k)
+        k = max(k, 1)
+        return replace(cls.of(distinct_points(points, k), points, shape, bits), k=k)
+
+    @classmethod
+    def of(cls, distinct: DataFrame, points: DataFrame, shape: tuple[int, int], bits: int) -> Self:
+        """Save the ``distinct`` vectors of the points, with whatever columns those have."""
         if bits not in (1, 2, 4, 8):
             raise ValueError("A code has 1, 2, 4 or 8 bits per axis")
-        (n_points, dims), k, code = shape, max(k, 1), ResidualCode(bits)
+        (n_points, dims), code = shape, ResidualCode(bits)
         block_rows = max(MAX_BLOCK_VALUES // dims, 1)
         # More cells prune better, but on data without clusters every code visits them all.
         most_cells = max(2 * n_points // block_rows, task_count(points), _FEW_CELLS)
         blocks = Blocks.learn(points, shape, min(math.isqrt(n_points) // 4, most_cells), block_rows)
-        coded = _encoded(distinct_points(points, k), blocks, code)
+        coded = _encoded(distinct, blocks, code)
         folder = Location(points.sparkSession, scratch_path(points.sparkSession, "blocks"))
         saved = Buckets.save(coded, "block", bucket_count(points, n_points, block_rows), folder)
-        return cls(saved, blocks, code, k)
+        return cls(saved, blocks, code)
+
+    def encoded(self, distinct: DataFrame) -> DataFrame:
+        """Add each vector's block and code."""
+        return _encoded(distinct, self.blocks, self.code)
+
+    @property
+    def decoder(self) -> Callable[[pa.Table], Approximations]:
+        """A function that tasks can take along, to turn codes into vectors and errors."""
+        return partial(_decoded, blocks=self.blocks, code=self.code)
 
     def survivors(self, asked: DataFrame) -> DataFrame:
         """By ``vector_key`` and ``block``, the ``wanted`` ids; null if the whole block is."""
-        codes = asked.select("vector_key", *_CODED, F.lit(math.inf).alias("limit"))
+        codes = asked.select("vector_key", *CODE_COLUMNS, F.lit(math.inf).alias("limit"))
         at_home = scratch_table(self._bounded(codes, codes.columns))
         away = self._bounded(self.elsewhere(at_home.select(codes.columns)), ["vector_key", "block"])
         kth_upper = F.get(F.sort_array(F.flatten(F.collect_list("uppers"))), self.k - 1)
@@ -149,14 +166,15 @@ class CodedBlocks:
 
         requests = scratch_table(survivors.join(asked.select("vector_key", "vec"), "vector_key"))
         schema = self.saved.rows.select("vector_key", "ids").schema.add("dist_sq", dtype)
-        found = visit(self._only("ids", "vec"), requests, "vector_key", self._dims, answer, schema)
+        found = visit(self.only("ids", "vec"), requests, "vector_key", self.dims, answer, schema)
         return found.withColumn("dist_sq", unless_overflowed("dist_sq", dtype))
 
     @property
-    def _dims(self) -> int:
+    def dims(self) -> int:
         return len(self.blocks.centres[0])
 
-    def _only(self, *columns: str) -> Buckets:
+    def only(self, *columns: str) -> Buckets:
+        """The saved points with their block, their id and just these other columns."""
         return replace(self.saved, rows=self.saved.rows.select(sorted({"block", "id", *columns})))
 
     def _bounded(self, visitors: DataFrame, kept: list[str]) -> DataFrame:
@@ -182,7 +200,7 @@ class CodedBlocks:
         bounds = self.saved.rows.select(point, F.array("error"), "error")
         bounds = bounds.toDF("listed", "uppers", "lowest").schema
         schema = StructType([*visitors.select(kept).schema, *bounds]).toNullable()
-        return visit(self._only(*_CODED), visitors, "vector_key", self._dims, answer, schema)
+        return visit(self.only(*CODE_COLUMNS), visitors, "vector_key", self.dims, answer, schema)
 
 
 def _encoded(distinct: DataFrame, blocks: Blocks, code: ResidualCode) -> DataFrame:

@@ -40,11 +40,23 @@ def distinct_points(points: DataFrame, k: int) -> DataFrame:
     )
 
 
+def counted_points(points: DataFrame) -> DataFrame:
+    """Each ``vec`` once, with its ``vector_key``, its first ``id`` and its ``n_points``."""
+    counted = points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n_points"))
+    return counted.select(_vector_key(), "*")
+
+
 def distinct_queries(queries: DataFrame) -> DataFrame:
     """Each ``vec`` once, with its ``vector_key``."""
     return queries.select("vec").distinct().select(_vector_key(), "vec")
 
 
+def with_answers(queries: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
+    """Each ``query_id`` with the one row that ``answers`` has for its ``vector_key``."""
+    keyed = queries.select("query_id", _vector_key())
+    return lookup(keyed, answers, "vector_key", "query_id", how).drop("vector_key")
+
+
 def answers_for_copies(
     queries: DataFrame, found: DataFrame, k: int, exclude_self: bool = False
 ) -> DataFrame:
@@ -55,7 +67,7 @@ def answers_for_copies(
         .groupBy("vector_key")
         .agg(F.sort_array(F.collect_list(F.struct("dist_sq", "id"))).alias("found"))
     )
-    asked = lookup(queries.select("query_id", _vector_key()), lists, "vector_key", "query_id")
+    asked = with_answers(queries, lists)
     others = F.filter("found", lambda point: point["id"] != F.col("query_id"))
     best = F.posexplode(F.slice(others if exclude_self else "found", 1, k)).alias("place", "point")
     return asked.select("query_id", best).select(
