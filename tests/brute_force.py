@@ -87,3 +87,10 @@ class Groups:
         if low != high:
             self.parent[high] = low
         return low != high
+
+
+def radius_counts(queries, points, radius):
+    return sorted(
+        (q, sum(dist_sq(query, point) <= radius * radius for point in points.values()))
+        for q, query in queries.items()
+    )

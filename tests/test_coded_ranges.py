@@ -4,20 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import dist_sq
+from tests import brute_force
 from tests.support import frame, lumpy_vectors, rows
 from vicinal import radius_counts_coded
 from vicinal.operators import coded_join, coded_ranges
 from vicinal.plans import tasks
 
 
-def brute_counts(queries, points, radius):
-    return sorted(
-        (q, sum(dist_sq(query, point) <= radius * radius for point in points.values()))
-        for q, query in queries.items()
-    )
-
-
 def counts(spark, queries, points, radius, dtype="long", **options):
     tables = frame(spark, queries, "query_id", dtype), frame(spark, points, dtype=dtype)
     return rows(radius_counts_coded(*tables, radius, **options))
@@ -32,7 +25,7 @@ def test_counts_are_exact_with_sliced_busy_and_crowded_blocks(
     monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", 20 * 15)
     queries, points = lumpy_vectors(150, 1, 20), lumpy_vectors(500, 2, 20)
     found = counts(spark, queries, points, radius, bits=bits)
-    assert found == brute_counts(queries, points, radius)
+    assert found == brute_force.radius_counts(queries, points, radius)
 
 
 def test_the_boundary_counts_and_one_step_beyond_does_not(spark):

@@ -146,13 +146,23 @@ def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])
 
 
-def rough_centres(sample: np.ndarray, n_centres: int, passes: int, seed: int = 0) -> np.ndarray:
-    """Up to ``n_centres`` different k-means centres of a sample, from a k-means++ start."""
+def rough_centres(
+    sample: np.ndarray, n_centres: int, passes: int, seed: int = 0, trials: int = 1
+) -> np.ndarray:
+    """Up to ``n_centres`` different k-means centres of a sample, from a k-means++ start.
+
+    Each start is the best of ``trials`` draws. With several, two rarely fall into one cluster.
+    """
     random = np.random.default_rng(seed)
     picks = [random.integers(len(sample))]
-    gaps = np.square(sample - sample[picks[0]]).sum(axis=1)
+    offsets = sample - sample[picks[0]]
+    gaps = norms = np.square(offsets).sum(axis=1)
     while len(picks) < n_centres and 0 < gaps.sum() < np.inf:
-        picks.append(random.choice(len(sample), p=gaps / gaps.sum()))
+        drawn, best = random.choice(len(sample), trials, p=gaps / gaps.sum()), 0
+        if trials > 1:
+            to_drawn = norms[drawn, None] - 2 * offsets[drawn] @ offsets.T + norms
+            best = np.minimum(gaps, to_drawn).sum(axis=1).argmin()
+        picks.append(drawn[best])
         gaps = np.minimum(gaps, np.square(sample - sample[picks[-1]]).sum(axis=1))
     centres = sample[picks]
     for _ in range(passes):

@@ -10,7 +10,8 @@ axis and that code's exact error, so two codes bound the true distance from both
 
 On clustered data a query meets few blocks. Without clusters it meets all of them, as in any exact
 method, but as a code. Where points lie so close that codes cannot tell them apart, survivors are
-not listed; the query's vector searches that block directly.
+not listed; the query's vector searches that block directly. The cells of a very large table are
+split into subcells, whose walls prune in the same way.
 """
 
 import math
@@ -41,6 +42,7 @@ from vicinal.operators.curves import require_k
 from vicinal.plans.blocks import Blocks, bucket_count
 from vicinal.plans.scratch import scratch_path, scratch_table
 from vicinal.plans.sizing import task_count
+from vicinal.plans.subcells import Subcells, needs_subcells
 from vicinal.plans.visits import visit
 from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
@@ -80,6 +82,7 @@ class CodedBlocks:
     saved: Buckets
     blocks: Blocks
     code: ResidualCode
+    subcells: Subcells | None
     k: int = 1
 
     @classmethod
@@ -97,15 +100,23 @@ class CodedBlocks:
         block_rows = max(MAX_BLOCK_VALUES // dims, 1)
         # More cells prune better, but on data without clusters every code visits them all.
         most_cells = max(2 * n_points // block_rows, task_count(points), _FEW_CELLS)
-        blocks = Blocks.learn(points, shape, min(math.isqrt(n_points) // 4, most_cells), block_rows)
-        coded = _encoded(distinct, blocks, code)
+        n_cells = min(math.isqrt(n_points) // 4, most_cells)
+        blocks, subcells = Blocks.learn(points, shape, n_cells, block_rows), None
         folder = Location(points.sparkSession, scratch_path(points.sparkSession, "blocks"))
-        saved = Buckets.save(coded, "block", bucket_count(points, n_points, block_rows), folder)
-        return cls(saved, blocks, code)
+        if needs_subcells(n_cells, dims):
+            blocks, cell_rows = blocks.unsliced(), n_points // n_cells
+            in_cells = scratch_table(_encoded(distinct, blocks, code))
+            subcells = Subcells.learn(in_cells, dims, cell_rows, block_rows, folder / "subcells")
+            coded = subcells.place(in_cells, "vector_key")
+        else:
+            coded = _encoded(distinct, blocks, code)
+        n_buckets = bucket_count(points, n_points, block_rows)
+        return cls(Buckets.save(coded, "block", n_buckets, folder / "rows"), blocks, code, subcells)
 
     def encoded(self, distinct: DataFrame) -> DataFrame:
         """Add each vector's block and code."""
-        return _encoded(distinct, self.blocks, self.code)
+        coded = _encoded(distinct, self.blocks, self.code)
+        return self.subcells.place(scratch_table(coded), "vector_key") if self.subcells else coded
 
     @property
     def decoder(self) -> Callable[[pa.Table], Approximations]:
@@ -134,16 +145,22 @@ class CodedBlocks:
 
     def elsewhere(self, codes: DataFrame) -> DataFrame:
         """A copy of each code for every other block within its ``limit``."""
-        blocks, code = self.blocks, self.code
+        blocks, decode = self.blocks, self.decoder
+
+        def in_reach(some: pa.Table, among: Blocks) -> tuple[np.ndarray, np.ndarray]:
+            vectors, errors = decode(some)
+            return among.in_reach(vectors, some["limit"].to_numpy() + errors)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, max(_VISITS_AT_ONCE // sum(blocks.slices), 1)):
-                vectors, errors = _decoded(chunk, blocks, code)
-                row, block = blocks.in_reach(vectors, chunk["limit"].to_numpy() + errors)
-                away = block != chunk["block"].to_numpy()[row]
-                yield from with_column(chunk.take(row[away]), "block", block[away]).to_batches()
-
-        return codes.mapInArrow(route, codes.schema)
+                row, block = in_reach(chunk, blocks)
+                yield from with_column(chunk.take(row), "block", block).to_batches()
+
+        leaving = codes.withColumns({"home": F.col("block"), "block": F.col("cell")})
+        visits = leaving.mapInArrow(route, leaving.schema)
+        if self.subcells:
+            visits = self.subcells.routed(visits, "vector_key", in_reach)
+        return visits.where(F.col("block") != F.col("home")).drop("home")
 
     def measure(self, survivors: DataFrame, asked: DataFrame) -> DataFrame:
         """The true ``dist_sq`` and the ``ids`` of each query's nearest survivors in each block."""

@@ -7,6 +7,7 @@ through distance tables, and only its shortlist is measured against full vectors
 
 The folder holds the ``quantizer`` and ``blocks``; ``codes`` with one row per point; ``lists`` with
 the codes of distinct vectors by block; those ``vectors`` by id; and ``index.json``, written last.
+Where the cells are too many for one level, it also holds their ``subcells``.
 """
 
 import math
@@ -36,6 +37,7 @@ from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import checkpoint, scratch_table
 from vicinal.plans.sizing import partition_count
 from vicinal.plans.skew import lookup
+from vicinal.plans.subcells import Subcells, needs_subcells
 from vicinal.plans.visits import visit
 from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
@@ -129,9 +131,12 @@ class CompressedIndex:
         """
         spark, folder = points.sparkSession, Location(points.sparkSession, path)
         folder.require_absent()
-        n_points, _ = shape = table_shape(points)
+        n_points, dims = shape = table_shape(points)
+        n_cells = math.isqrt(n_points)
         quantizer = ProductQuantizer.fit(points, shape, n_pieces, sample_rows)
-        blocks = Blocks.learn(points, shape, math.isqrt(n_points), MAX_BLOCK_CODES)
+        blocks = Blocks.learn(points, shape, n_cells, MAX_BLOCK_CODES)
+        if split := needs_subcells(n_cells, dims):
+            blocks = blocks.unsliced()
         quantizer.save(spark, (folder / "quantizer").path)
         blocks.save(spark, (folder / "blocks").path)
 
@@ -140,9 +145,14 @@ class CompressedIndex:
         distinct = distinct_points(points, max_k + 1).drop("vector_key")
         vectors = Buckets.save(distinct, "id", n_buckets, folder / "vectors")
         block = F.arrow_udf(lambda vec: pa.array(blocks.place(matrix(vec))[1]), "int")("vec")
-        lists = vectors.rows.select(block.alias("block"), "id", code.alias("code"))
+        placed = vectors.rows.select(block.alias("block"), "id", "vec")
+        if split:
+            placed, cell_rows = scratch_table(placed), n_points // n_cells
+            subcells = Subcells.learn(placed, dims, cell_rows, MAX_BLOCK_CODES, folder / "subcells")
+            placed = subcells.place(placed, "id")
+        lists = placed.select("block", "id", code.alias("code"))
         Buckets.save(lists, "block", n_buckets, folder / "lists")
-        (folder / _MANIFEST).write_json({"n_points": n_points, "max_k": max_k})
+        (folder / _MANIFEST).write_json({"n_points": n_points, "max_k": max_k, "split": split})
         return cls(spark, path)
 
     def codes(self) -> DataFrame:
@@ -218,6 +228,10 @@ class CompressedIndex:
 
         lists = Buckets.open(self._folder / "lists")
         visitors = asked.mapInArrow(route, asked.withColumn("block", F.lit(0)).schema.toNullable())
+        if self._manifest.get("split"):
+            subcells = Subcells(Buckets.open(self._folder / "subcells"), len(blocks.centres[0]))
+            nearest = subcells.nearest(visitors, "vector_key", n_cells)
+            visitors = asked.join(scratch_table(nearest), "vector_key")
         schema = asked.drop("vec").schema.add(lists.rows.schema["id"]).add("estimate", "double")
         cost = len(blocks.centres[0]) + length
         scored = visit(lists, visitors, "vector_key", cost, scan, schema)

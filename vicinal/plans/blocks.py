@@ -1,6 +1,6 @@
 """Dealing wide vectors into blocks of bounded size, each of which lies around one centre."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -16,12 +16,18 @@ from vicinal.sources.models import Model
 
 MAX_CELLS = 4096
 MAX_CENTRE_VALUES = 500_000
+SAMPLE_ROWS_PER_CELL = 32
 
-_SAMPLE_ROWS_PER_CELL = 32
 _PASSES = 3
+_TRIALS = 4
 _BLOCKS_PER_BUCKET = 4
 
 
+def most_cells(dims: int) -> int:
+    """How many centres may travel with a task."""
+    return max(min(MAX_CELLS, MAX_CENTRE_VALUES // dims), 1)
+
+
 @dataclass(frozen=True)
 class Blocks(Model):
     """A cell holds the vectors nearest to its centre, hashed into its number of ``slices``.
@@ -39,16 +45,26 @@ class Blocks(Model):
         ``shape`` gives the numbers of points and axes. Only a bounded sample is collected.
         """
         n_points, dims = shape
-        n_cells = max(min(n_cells, MAX_CELLS, MAX_CENTRE_VALUES // dims), 1)
-        n_drawn = min(n_cells * _SAMPLE_ROWS_PER_CELL, n_points)
+        n_cells = max(min(n_cells, most_cells(dims)), 1)
+        n_drawn = min(n_cells * SAMPLE_ROWS_PER_CELL, n_points)
         drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(max(n_points, 1))) < n_drawn)
         vectors = drawn.select("vec").toArrow()["vec"]
-        sample = np.unique(matrix(vectors), axis=0) if len(vectors) else np.zeros((1, dims))
-        centres = rough_centres(sample, n_cells, _PASSES)
+        sample = matrix(vectors) if len(vectors) else np.zeros((1, dims))
+        return cls.fit(sample, n_points / max(n_drawn, 1), n_cells, most_rows)
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, weight: float, n_cells: int, most_rows: int) -> Self:
+        """Like :meth:`learn`, on a sample whose rows each stand for ``weight`` points."""
+        sample = np.unique(sample, axis=0)
+        centres = rough_centres(sample, n_cells, _PASSES, trials=_TRIALS)
         occupied, counts = np.unique(nearest_centres(sample, centres).point, return_counts=True)
-        slices = np.ceil(counts * n_points / max(n_drawn, 1) / most_rows).clip(1)
+        slices = np.ceil(counts * weight / most_rows).clip(1)
         return cls(centres[occupied].tolist(), slices.astype(int).tolist())
 
+    def unsliced(self) -> Self:
+        """The same cells as one block each."""
+        return replace(self, slices=[1] * len(self.slices))
+
     @cached_property
     def positions(self) -> np.ndarray:
         """The centres as a matrix."""
