@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, lumpy_vectors, rows
 from vicinal import radius_counts_coded
+from vicinal.cli import main
 from vicinal.operators import coded_join, coded_ranges
 from vicinal.plans import tasks
 
@@ -57,3 +58,15 @@ def test_empty_tables_and_bad_radii(spark):
     for radius in -1, math.inf, math.nan:
         with pytest.raises(ValueError, match="radius"):
             counts(spark, {}, {}, radius)
+
+
+def test_the_command_line_joins_and_counts_wide_vectors(spark, tmp_path):
+    queries, points = lumpy_vectors(9, 1, 12), lumpy_vectors(40, 2, 12)
+    tables = [f"{tmp_path}/queries", f"{tmp_path}/points"]
+    frame(spark, queries, "query_id").write.parquet(tables[0])
+    frame(spark, points).write.parquet(tables[1])
+    main(["join-wide", *tables, "-k", "2", "--bits", "4", "--output", f"{tmp_path}/joined"])
+    main(["count-wide", *tables, "--radius", "17.5", "--output", f"{tmp_path}/counted"])
+    joined, counted = (rows(spark.read.parquet(f"{tmp_path}/{n}")) for n in ("joined", "counted"))
+    assert joined == brute_force.true_neighbours(queries, points, 2)
+    assert counted == brute_force.radius_counts(queries, points, 17.5)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import rows
 from vicinal import sparse_cosine_graph, sparse_cosine_join
+from vicinal.cli import main
 from vicinal.operators import sparse_join
 from vicinal.plans import skew
 from vicinal.plans.sizing import small_table
@@ -100,3 +101,11 @@ def test_a_join_with_an_empty_side_is_empty(spark):
     assert rows(sparse_cosine_join(queries, entries, 4)) == [(1, 1, 1, 1, 1.0)]
     assert sparse_cosine_join(queries.limit(0), entries, 4).collect() == []
     assert sparse_cosine_join(queries, entries.limit(0), 4).collect() == []
+
+
+def test_the_command_line_joins_sparse_tables(spark, tmp_path):
+    queries, entries, found = (f"{tmp_path}/{name}" for name in ("queries", "entries", "found"))
+    small_table(spark, [(1, 5, 3.0), (1, 6, 4.0)], QUERIES).write.parquet(queries)
+    small_table(spark, [(1, 5, 1.0), (2, 6, 9.0), (3, 7, 1.0)], ENTRIES).write.parquet(entries)
+    main(["join-sparse", queries, entries, "--output", found])
+    assert rows(spark.read.parquet(found)) == [(1, 1, 2, 1, 0.8), (1, 2, 1, 1, 0.6)]

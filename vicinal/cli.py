@@ -21,10 +21,13 @@ from vicinal.jobs import (
     search,
 )
 from vicinal.kernels.measures import MEASURES
+from vicinal.operators.coded_join import knn_join_coded
+from vicinal.operators.coded_ranges import radius_counts_coded
 from vicinal.operators.compressed_index import FIRST_CELLS, FIRST_SHORTLIST, CompressedIndex
 from vicinal.operators.curve_index import CurveIndex
 from vicinal.operators.curves import DEFAULT_SHIFT_RANGE, Curves, random_shifts
 from vicinal.operators.exact_join import knn_join_by
+from vicinal.operators.sparse_join import sparse_cosine_join
 from vicinal.session import get_session
 from vicinal.sources.tables import POINT_GRID, first_shifts
 
@@ -48,6 +51,8 @@ def _vector(text: str) -> list[int]:
 _ARGUMENTS = {
     "points": {"help": "Parquet table with vectors and, except for a single search, ids"},
     "queries": {"help": "Parquet table with query_id and vec"},
+    "query_entries": {"help": "Parquet table with query_id, term and weight"},
+    "entries": {"help": "Parquet table with id, term and weight"},
     "folder": {"help": "folder of text files with lines like Vector(12, 0, 7)"},
     "index": {"help": "folder that build-index wrote"},
     "codes": {"help": "folder that compress wrote"},
@@ -69,6 +74,8 @@ _ARGUMENTS = {
     "--shifts": {"help": "Parquet table with round_no and shift_vec, instead of random shifts"},
     "--hilbert": {"action": "store_true", "help": "follow Hilbert curves instead of Z-order"},
     "--measure": {"choices": MEASURES, "default": "squared_euclidean", "help": "what best means"},
+    "--bits": {"type": int, "default": 8, "choices": (1, 2, 4, 8), "help": "code bits per axis"},
+    "--radius": {"required": True, "type": float, "help": "greatest distance that counts"},
     "--bytes": {"type": int, "default": 8, "help": "size of each vector's code"},
     "--cells": {"type": int, "default": FIRST_CELLS, "help": "cells that a query visits"},
     "--shortlist": {"type": int, "default": FIRST_SHORTLIST, "help": "spare vectors to measure"},
@@ -87,6 +94,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         ("search-files", _search_files, f"folder --query {_SEARCH_OPTIONS}"),
         ("join", _join, f"queries {_POINTS} --dims {_SEARCH_OPTIONS}"),
         ("join-exact", _join_exact, f"queries {_POINTS} -k --measure --output"),
+        ("join-wide", _join_wide, f"queries {_POINTS} -k --bits --output"),
+        ("count-wide", _count_wide, f"queries {_POINTS} --radius --bits --output"),
+        ("join-sparse", _join_sparse, "query_entries entries -k --output"),
         ("build-index", _build_index, f"{_POINTS} --output --dims --hilbert {_CURVE_OPTIONS}"),
         ("search-index", _search_index, "queries index -k --output --include-equal"),
         ("compress", _compress, f"{_POINTS} --bytes --output"),
@@ -158,6 +168,24 @@ def _join_exact(args: argparse.Namespace) -> None:
     knn_join_by(_read(args.queries), _points(args), args.k, args.measure).write.parquet(args.output)
 
 
+def _join_wide(args: argparse.Namespace) -> None:
+    """Save the true neighbours of a table of wide vectors."""
+    found = knn_join_coded(_read(args.queries), _points(args), args.k, bits=args.bits)
+    found.write.parquet(args.output)
+
+
+def _count_wide(args: argparse.Namespace) -> None:
+    """Save how many points lie within a radius of each of a table of wide vectors."""
+    counts = radius_counts_coded(_read(args.queries), _points(args), args.radius, bits=args.bits)
+    counts.write.parquet(args.output)
+
+
+def _join_sparse(args: argparse.Namespace) -> None:
+    """Save the sparse vectors that are most like each query, by cosine."""
+    found = sparse_cosine_join(_read(args.query_entries), _read(args.entries), args.k)
+    found.write.parquet(args.output)
+
+
 def _build_index(args: argparse.Namespace) -> None:
     """Save a search index of a table."""
     curves = replace(_curves(args), hilbert=args.hilbert)
