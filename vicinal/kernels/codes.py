@@ -9,6 +9,7 @@ import pyarrow as pa
 from vicinal.kernels.batches import byte_column, byte_matrix
 from vicinal.kernels.dense import kth_bound, rough_distances
 from vicinal.kernels.matches import Matches
+from vicinal.kernels.patches import Patches
 
 _ROUNDING = 1 + 1e-9
 _LOOKUPS_AT_ONCE = 250_000
@@ -61,18 +62,13 @@ def bounded_pairs(
     Yields those queries' rows, their tightened limits, their ``k`` pairs with the smallest upper
     bounds, and all pairs whose lower bound is within the limit. No distance here is squared.
     """
-    for rows, rough, rounding in rough_distances(asked.vectors, known.vectors):
-        own, bound, wanted = asked.errors[rows], limit[rows], np.full(len(rough), k)
-        worst, rounding = own + known.errors.max(), rounding[:, 0]
-        reach = bound
-        if len(known.errors) >= k:
-            reach = np.minimum(bound, np.sqrt(kth_bound(rough, k) + rounding) + worst)
-        within = rough <= (_ROUNDING * np.square(reach + worst) + rounding)[:, None]
-        query, point = np.divmod(np.flatnonzero(within), rough.shape[1])
-        between, error = rough[query, point], own[query] + known.errors[point]
+    worst = asked.errors + known.errors.max()
+    near = Patches(known.vectors).near(asked.vectors, limit + worst, k, 2 * worst)
+    for rows, (query, point, between), rounding in near:
+        error, wanted = asked.errors[rows][query] + known.errors[point], np.full(len(rounding), k)
         uppers = Matches(query, point, np.sqrt(between + rounding[query]) + error).best(wanted)
         lowers = Matches(query, point, np.sqrt((between - rounding[query]).clip(0)) - error)
-        bound = np.minimum(bound, uppers.bound(wanted))
+        bound = np.minimum(limit[rows], uppers.bound(wanted))
         yield rows, bound, uppers.within(bound), lowers.within(bound)
 
 

@@ -58,8 +58,8 @@ class KdTree:
     children are ``left[n]`` (0 for a leaf) and the next node; values from ``cut[n]`` go right.
     """
 
-    def __init__(self, points: Points) -> None:
-        self.points = points
+    def __init__(self, points: Points, leaf_rows: int = LEAF_ROWS) -> None:
+        self.points, self._leaf_rows = points, leaf_rows
         self._histories: dict[tuple[int, int], History] = {}
         self.order = np.argsort(points.times, kind="stable")
         levels = list(self._split(points.axes))
@@ -87,7 +87,7 @@ class KdTree:
             value = block[axis[node], np.arange(len(node))]
             mean = np.add.reduceat(value / size[node], first)
             cut = np.clip(mean, np.nextafter(least, np.inf), most)
-            inner = (size > LEAF_ROWS) & (least < most)
+            inner = (size > self._leaf_rows) & (least < most)
             yield start, size, rows[first], low, high, axis, cut, inner
 
             side = 2 * node + (value >= cut[node])

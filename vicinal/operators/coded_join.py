@@ -11,7 +11,8 @@ axis and that code's exact error, so two codes bound the true distance from both
 On clustered data a query meets few blocks. Without clusters it meets all of them, as in any exact
 method, but as a code. Where points lie so close that codes cannot tell them apart, survivors are
 not listed; the query's vector searches that block directly. The cells of a very large table are
-split into subcells, whose walls prune in the same way.
+split into subcells, whose walls prune in the same way. Inside a block, a code is compared only with
+the patches in its reach; see :mod:`vicinal.kernels.patches`.
 """
 
 import math
@@ -154,10 +155,13 @@ class CodedBlocks:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, max(_VISITS_AT_ONCE // sum(blocks.slices), 1)):
                 row, block = in_reach(chunk, blocks)
-                yield from with_column(chunk.take(row), "block", block).to_batches()
+                reached = list_column(block, row, len(chunk))
+                yield from with_column(chunk, "block", reached).to_batches()
 
-        leaving = codes.withColumns({"home": F.col("block"), "block": F.col("cell")})
-        visits = leaving.mapInArrow(route, leaving.schema)
+        leaving = codes.withColumns({"home": F.col("block"), "block": F.array("cell")})
+        # Visits are counted before they are made, so the routes are saved, one row per code.
+        routes = scratch_table(leaving.mapInArrow(route, leaving.schema.toNullable()))
+        visits = routes.withColumn("block", F.explode("block"))
         if self.subcells:
             visits = self.subcells.routed(visits, "vector_key", in_reach)
         return visits.where(F.col("block") != F.col("home")).drop("home")
