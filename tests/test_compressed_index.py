@@ -85,3 +85,22 @@ def test_job_without_any_neighbour(spark, tmp_path, points):
     frame(spark, points, "descriptor_id", "int").write.parquet(f"{tmp_path}/descriptors.parquet")
     expected = [(i, "00" * 8, ",".join("3" * 32), None, None) for i in points]
     assert rows(indexes.compressed_index_search(spark, str(tmp_path))) == expected
+
+
+def test_a_large_table_is_searched_once_whatever_effort_it_needs(spark, monkeypatch, tmp_path):
+    def counting(index, queries, **options):
+        searched.append(queries.count())
+        return knn_join(index, queries, **options)
+
+    searched, knn_join = [], CompressedIndex.knn_join
+    monkeypatch.setattr(CompressedIndex, "knn_join", counting)
+    monkeypatch.setattr(compressed_index, "MAX_ROWS_WITHOUT_TRIAL", 0)
+    monkeypatch.setattr(compressed_index, "AUDIT_QUERIES", 200)
+    monkeypatch.setattr(compressed_index, "ENTRIES_PER_PIECE", 1)
+    vectors = np.random.default_rng(0).integers(1000, size=(900, 2))
+    points = dict(enumerate(vectors.tolist()))
+    table = frame(spark, points)
+    graph, _ = CompressedIndex.build(table, f"{tmp_path}/index").audited_graph(table, 1, 0.8)
+    pairs = zip(rows(graph), brute_force.true_graph(points, 1), strict=True)
+    assert np.mean([found == true for found, true in pairs]) >= 0.8
+    assert len(searched) > 2 and searched.count(len(points)) == 1

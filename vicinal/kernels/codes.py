@@ -12,7 +12,7 @@ from vicinal.kernels.matches import Matches
 from vicinal.kernels.patches import Patches
 
 _ROUNDING = 1 + 1e-9
-_LOOKUPS_AT_ONCE = 250_000
+_ESTIMATES_AT_ONCE = 250_000
 _MOST_QUERIES_AT_ONCE = 512
 
 
@@ -96,19 +96,18 @@ def nearest_by_tables(
 ) -> Matches:
     """Each vector's ``k`` nearest product codes, whose bytes number the ``entries`` of each piece.
 
-    A vector is measured once against all entries. A code then costs one lookup per piece.
+    The codes are looked up once. One matrix product then scores them for many vectors.
     """
-    pieces, found = np.array_split(vectors, len(entries), axis=1), []
-    step = np.clip(_LOOKUPS_AT_ONCE // len(codes), 8, _MOST_QUERIES_AT_ONCE)
+    decoded = np.hstack([own[numbers] for own, numbers in zip(entries, codes.T, strict=True)])
+    known, found = np.float32(decoded - decoded[0]), []
+    # Two more axes make the product |a|^2 - 2 a.b + |b|^2.
+    right = np.column_stack([-2 * known, np.square(known).sum(axis=1), np.ones_like(known[:, 0])])
+    step = np.clip(_ESTIMATES_AT_ONCE // len(codes), 8, _MOST_QUERIES_AT_ONCE)
     for first in range(0, len(vectors), step):
-        estimates = np.zeros((len(codes), len(vectors[first : first + step])), np.float32)
-        for piece, own, numbers in zip(pieces, entries, codes.T, strict=True):
-            some, own = np.float32(piece[first : first + step] - own[0]), np.float32(own - own[0])
-            # Two more axes make the product |a|^2 - 2 a.b + |b|^2.
-            left = np.column_stack([-2 * own, np.square(own).sum(axis=1), np.ones_like(own[:, 0])])
-            right = np.column_stack([some, np.ones_like(some[:, 0]), np.square(some).sum(axis=1)])
-            estimates += (left @ right.T).take(numbers, axis=0)
-        point, query = np.nonzero(estimates <= kth_bound(estimates.T, k))
-        best = Matches(query, point, estimates[point, query]).best(np.full(step, k))
+        some = np.float32(vectors[first : first + step] - decoded[0])
+        left = np.column_stack([some, np.ones_like(some[:, 0]), np.square(some).sum(axis=1)])
+        estimates = left @ right.T
+        cells = np.flatnonzero(estimates <= kth_bound(estimates, k)[:, None])
+        best = Matches(*np.divmod(cells, len(codes)), estimates.take(cells)).best(np.full(step, k))
         found.append(best._replace(query=best.query + first))
     return Matches.concat(found)

@@ -10,6 +10,7 @@ _CELLS_AT_ONCE = 500_000
 _MIN_ROWS_AT_ONCE = 32
 _MEDIAN_ROWS = 100
 _MIN_PILES = 64
+_PRODUCT_ERROR = 1e-9
 
 
 def rough_distances(
@@ -156,14 +157,18 @@ def rough_centres(
     random = np.random.default_rng(seed)
     picks = [random.integers(len(sample))]
     offsets = sample - sample[picks[0]]
-    gaps = norms = np.square(offsets).sum(axis=1)
+    norms = np.square(offsets).sum(axis=1)
+    gaps, nearer = norms.copy(), slice(None)
     while len(picks) < n_centres and 0 < gaps.sum() < np.inf:
         drawn, best = random.choice(len(sample), trials, p=gaps / gaps.sum()), 0
         if trials > 1:
             to_drawn = norms[drawn, None] - 2 * offsets[drawn] @ offsets.T + norms
             best = np.minimum(gaps, to_drawn).sum(axis=1).argmin()
+            rounding = _PRODUCT_ERROR * (norms + norms[drawn[best]])
+            nearer = np.flatnonzero(~(to_drawn[best] > gaps + rounding))
         picks.append(drawn[best])
-        gaps = np.minimum(gaps, np.square(sample - sample[picks[-1]]).sum(axis=1))
+        to_pick = np.square(sample[nearer] - sample[picks[-1]]).sum(axis=1)
+        gaps[nearer] = np.minimum(gaps[nearer], to_pick)
     centres = sample[picks]
     for _ in range(passes):
         cell = nearest_centres(sample, centres).point

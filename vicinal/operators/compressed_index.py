@@ -2,29 +2,32 @@
 
 After Jegou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search" (2011), a vector
 is cut into pieces, and each piece is replaced by the number of its nearest learned entry. The codes
-are filed in about ``sqrt(n)`` cells. A query visits its nearest few cells, scores their codes
-through distance tables, and only its shortlist is measured against full vectors.
+are filed in about ``sqrt(n)`` cells. A query visits its nearest few cells and scores their codes.
+Only its shortlist is measured against full vectors, which lie beside their codes, so no vector is
+shuffled once for each query that lists it.
 
 The folder holds the ``quantizer`` and ``blocks``; ``codes`` with one row per point; ``lists`` with
-the codes of distinct vectors by block; those ``vectors`` by id; and ``index.json``, written last.
+the distinct vectors and their codes by block; and ``index.json``, written last.
 Where the cells are too many for one level, it also holds their ``subcells``.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vicinal.functions.vectors import arithmetic_type, squared_distance
-from vicinal.kernels.batches import byte_column, byte_matrix, chunks, matrix
+from vicinal.functions.vectors import arithmetic_type, unless_overflowed
+from vicinal.kernels.batches import byte_column, byte_matrix, chunks, list_column, matrix
 from vicinal.kernels.codes import nearest_by_tables
 from vicinal.kernels.dense import nearest_centres, rough_centres
+from vicinal.kernels.matches import Matches, Points, Queries, distances, reported
 from vicinal.operators.audit import MAX_RECALL, assured_recall, audit_sample
 from vicinal.operators.copies import (
     answers_for_copies,
@@ -32,11 +35,10 @@ from vicinal.operators.copies import (
     distinct_queries,
     table_shape,
 )
-from vicinal.plans.blocks import Blocks, bucket_count
+from vicinal.plans.blocks import Blocks
 from vicinal.plans.ordering import top_rows_per_group
 from vicinal.plans.scratch import checkpoint, scratch_table
-from vicinal.plans.sizing import partition_count
-from vicinal.plans.skew import lookup
+from vicinal.plans.sizing import partition_count, task_count
 from vicinal.plans.subcells import Subcells, needs_subcells
 from vicinal.plans.visits import visit
 from vicinal.sources.buckets import Buckets
@@ -45,12 +47,18 @@ from vicinal.sources.models import Model
 
 ENTRIES_PER_PIECE = 256
 MAX_BLOCK_CODES = 250_000
+MAX_BLOCK_VALUES = 8_000_000
 FIRST_CELLS = 4
 FIRST_SHORTLIST = 16
 AUDIT_QUERIES = 1000
+# Searching a table of this size costs little more than a trial on its audited queries.
+MAX_ROWS_WITHOUT_TRIAL = 100_000
 
 _PASSES = 8
 _VISITS_AT_ONCE = 100_000
+_PAIRS_AT_ONCE = 100_000
+_ROWS_PER_BUCKET = 100_000
+_LEAST_GAIN = 1 / 8
 _MANIFEST = "index.json"
 
 
@@ -133,25 +141,24 @@ class CompressedIndex:
         folder.require_absent()
         n_points, dims = shape = table_shape(points)
         n_cells = math.isqrt(n_points)
+        block_rows = min(MAX_BLOCK_CODES, math.ceil(MAX_BLOCK_VALUES / dims))
         quantizer = ProductQuantizer.fit(points, shape, n_pieces, sample_rows)
-        blocks = Blocks.learn(points, shape, n_cells, MAX_BLOCK_CODES)
+        blocks = Blocks.learn(points, shape, n_cells, block_rows)
         if split := needs_subcells(n_cells, dims):
             blocks = blocks.unsliced()
         quantizer.save(spark, (folder / "quantizer").path)
         blocks.save(spark, (folder / "blocks").path)
 
-        code, n_buckets = quantizer.encoded(), bucket_count(points, n_points, MAX_BLOCK_CODES)
+        code, n_buckets = quantizer.encoded(), max(task_count(points), n_points // _ROWS_PER_BUCKET)
         points.select("id", code.alias("code")).write.parquet((folder / "codes").path)
         distinct = distinct_points(points, max_k + 1).drop("vector_key")
-        vectors = Buckets.save(distinct, "id", n_buckets, folder / "vectors")
         block = F.arrow_udf(lambda vec: pa.array(blocks.place(matrix(vec))[1]), "int")("vec")
-        placed = vectors.rows.select(block.alias("block"), "id", "vec")
+        placed = distinct.select(block.alias("block"), "id", "ids", "vec")
         if split:
             placed, cell_rows = scratch_table(placed), n_points // n_cells
-            subcells = Subcells.learn(placed, dims, cell_rows, MAX_BLOCK_CODES, folder / "subcells")
+            subcells = Subcells.learn(placed, dims, cell_rows, block_rows, folder / "subcells")
             placed = subcells.place(placed, "id")
-        lists = placed.select("block", "id", code.alias("code"))
-        Buckets.save(lists, "block", n_buckets, folder / "lists")
+        Buckets.save(placed.withColumn("code", code), "block", n_buckets, folder / "lists")
         (folder / _MANIFEST).write_json({"n_points": n_points, "max_k": max_k, "split": split})
         return cls(spark, path)
 
@@ -167,10 +174,13 @@ class CompressedIndex:
         n_cells: int = FIRST_CELLS,
         shortlist: int = FIRST_SHORTLIST,
         exclude_self: bool = False,
+        pooled: bool = True,
     ) -> DataFrame:
         """Each query's ``k`` truly nearest among the best codes of its ``n_cells`` nearest cells.
 
-        The ``shortlist`` is that many codes longer than the answer.
+        The ``shortlist`` is that many codes longer than the answer. Unless it is ``pooled`` over
+        the cells, each block gives a whole one of its own. That measures more pairs but shuffles
+        far fewer, and finds neighbours at least as near.
         """
         if not 0 <= k <= self._manifest["max_k"]:
             raise ValueError(f"This index was built for a k from 0 to {self._manifest['max_k']}")
@@ -179,61 +189,105 @@ class CompressedIndex:
         (n_queries, dims), wanted = table_shape(queries), k + exclude_self
         if n_queries and dims != len(self._blocks.centres[0]):
             raise ValueError("The queries must have the same length as the indexed vectors")
-        asked = scratch_table(distinct_queries(queries).repartition(partition_count(queries)))
+        asked = distinct_queries(queries).repartition(partition_count(queries))
         # Every cell is occupied, so as many cells as neighbours are sure to hold enough.
-        listed = scratch_table(self._shortlists(asked, max(n_cells, wanted), wanted + shortlist))
-        vectors = Buckets.open(self._folder / "vectors").matching(listed)
-        pairs = lookup(listed, vectors, "id", "vector_key").join(
-            asked.withColumnRenamed("vec", "own_vec"), "vector_key"
-        )
-        dist_sq = squared_distance("own_vec", "vec", dims, arithmetic_type(asked, vectors))
-        return answers_for_copies(queries, pairs.withColumn("dist_sq", dist_sq), k, exclude_self)
+        visitors = self._visitors(asked, max(n_cells, wanted))
+        pairs = self._shortlists(visitors, wanted, wanted + shortlist, pooled)
+        return answers_for_copies(queries, pairs, k, exclude_self)
 
     def audited_graph(self, points: DataFrame, k: int, recall: float) -> tuple[DataFrame, float]:
         """The indexed points' ``k`` near others, and the share that an exact audit vouches for.
 
-        Cells and shortlists double until that share, of neighbours as near as the true k-th,
-        reaches ``recall``.
+        Shortlists double until that share, of neighbours as near as the true k-th, reaches
+        ``recall``; cells double too where that gains little. Each effort is tried on the audited
+        queries first, so a large table is searched only with the one that suffices.
         """
         if not 0 <= recall <= MAX_RECALL:
             raise ValueError(f"A sample can vouch for a recall of {MAX_RECALL} at most")
         n_points, queries = self._manifest["n_points"], points.withColumnRenamed("id", "query_id")
         if min(k, n_points - 1) < 1:
             return self.knn_join(queries, k, exclude_self=True), 1.0
-        _, exact = audit_sample(points, n_points, AUDIT_QUERIES, k)
+        audited, exact = audit_sample(points, n_points, AUDIT_QUERIES, k)
         limits = checkpoint(exact.groupBy("query_id").agg(F.max("dist_sq").alias("limit")))
-        effort = {"n_cells": FIRST_CELLS, "shortlist": FIRST_SHORTLIST}
-        while True:
-            graph = scratch_table(self.knn_join(queries, k, exclude_self=True, **effort))
+        search = partial(self.knn_join, k=k, exclude_self=True)
+        if n_points <= MAX_ROWS_WITHOUT_TRIAL:
+            graph = scratch_table(search(queries))
             if (assured := assured_recall(graph, limits, n_points)) >= recall:
                 return graph, assured
-            effort = {name: 2 * value for name, value in effort.items()}
-
-    def _shortlists(self, asked: DataFrame, n_cells: int, length: int) -> DataFrame:
-        """Each ``vector_key`` with the ``id`` of its best codes."""
-        blocks, tables = self._blocks, self.quantizer.tables
+        effort = {"n_cells": FIRST_CELLS, "shortlist": FIRST_SHORTLIST, "pooled": False}
+        before = -math.inf
+        while True:
+            if (assured := assured_recall(search(audited, **effort), limits, n_points)) >= recall:
+                graph = scratch_table(search(queries, **effort))
+                if (assured := assured_recall(graph, limits, n_points)) >= recall:
+                    return graph, assured
+            effort["shortlist"] *= 2
+            if assured - before < _LEAST_GAIN * (1 - assured):
+                effort["n_cells"] *= 2
+            before = assured
+
+    def _visitors(self, asked: DataFrame, n_cells: int) -> DataFrame:
+        """A copy of each query for every ``block`` of its nearest cells."""
+        blocks = self._blocks
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, max(_VISITS_AT_ONCE // n_cells // max(blocks.slices), 1)):
                 row, block = blocks.nearest(matrix(chunk["vec"]), n_cells)
-                yield from chunk.take(row).append_column("block", [block]).to_batches()
-
-        def scan(visitors: pa.Table, codes: pa.Table) -> pa.Table:
-            if not visitors.num_rows or not codes.num_rows:
+                reached = list_column(block, row, len(chunk))
+                yield from chunk.append_column("block", reached).to_batches()
+
+        schema = asked.withColumn("block", F.array(F.lit(0))).schema.toNullable()
+        routes = scratch_table(asked.mapInArrow(route, schema))
+        visitors = routes.withColumn("block", F.explode("block"))
+        if not self._manifest.get("split"):
+            return visitors
+        subcells = Subcells(Buckets.open(self._folder / "subcells"), len(blocks.centres[0]))
+        nearest = subcells.nearest(visitors, "vector_key", n_cells)
+        return routes.drop("block").join(scratch_table(nearest), "vector_key")
+
+    def _shortlists(self, visitors: DataFrame, k: int, length: int, pooled: bool) -> DataFrame:
+        """Each ``vector_key`` with the ``ids`` and the true ``dist_sq`` of its best codes."""
+        tables, lists = self.quantizer.tables, self._lists()
+        dtype = arithmetic_type(visitors, lists.rows)
+
+        def scan(asked: pa.Table, block: pa.Table) -> pa.Table:
+            if not asked.num_rows or not block.num_rows or not length:
                 return pa.table({})
-            codes, vectors = codes.sort_by("id"), matrix(visitors["vec"])
-            best = nearest_by_tables(vectors, tables, byte_matrix(codes["code"]), length)
-            keys, ids = visitors["vector_key"].take(best.query), codes["id"].take(best.point)
-            return pa.table([keys, ids, best.dist_sq], schema.names)
-
+            block, parts = block.sort_by("id"), []
+            codes, names = byte_matrix(block["code"]), block.select(["id", "ids"])
+            for some in chunks(asked.to_batches(), max(_PAIRS_AT_ONCE // length, 1)):
+                listed = nearest_by_tables(matrix(some["vec"]), tables, codes, length)
+                pairs, estimates = _measured(some, block, listed), [listed.dist_sq]
+                if not pooled:
+                    pairs, estimates = pairs.best(np.full(len(some), k)), []
+                columns = [some["vector_key"].take(pairs.query), *names.take(pairs.point).columns]
+                columns += [reported(pairs.dist_sq, dtype), *estimates]
+                parts.append(pa.table(columns, schema.names))
+            return pa.concat_tables(parts)
+
+        fields = [visitors.schema["vector_key"], *lists.rows.select("id", "ids").schema]
+        schema = StructType(fields).toNullable().add("dist_sq", dtype)
+        if pooled:
+            schema.add("estimate", "double")
+        cost = len(self._blocks.centres[0]) + length
+        found = visit(lists, visitors, "vector_key", cost, scan, schema)
+        if pooled:
+            found = top_rows_per_group(found, ["vector_key"], ["estimate", "id"], length)
+        return found.withColumn("dist_sq", unless_overflowed("dist_sq", dtype))
+
+    def _lists(self) -> Buckets:
         lists = Buckets.open(self._folder / "lists")
-        visitors = asked.mapInArrow(route, asked.withColumn("block", F.lit(0)).schema.toNullable())
-        if self._manifest.get("split"):
-            subcells = Subcells(Buckets.open(self._folder / "subcells"), len(blocks.centres[0]))
-            nearest = subcells.nearest(visitors, "vector_key", n_cells)
-            visitors = asked.join(scratch_table(nearest), "vector_key")
-        schema = asked.drop("vec").schema.add(lists.rows.schema["id"]).add("estimate", "double")
-        cost = len(blocks.centres[0]) + length
-        scored = visit(lists, visitors, "vector_key", cost, scan, schema)
-        best = top_rows_per_group(scored, ["vector_key"], ["estimate", "id"], length)
-        return best.select("vector_key", "id")
+        if "vec" in lists.rows.columns:
+            return lists
+        # An index of the earlier format keeps its vectors apart.
+        vectors = Buckets.open(self._folder / "vectors").rows
+        return replace(lists, rows=lists.rows.join(vectors, "id"))
+
+
+def _measured(asked: pa.Table, block: pa.Table, listed: Matches) -> Matches:
+    """The listed pairs with their true distances, for which no other vectors are unpacked."""
+    is_listed = np.bincount(listed.point, minlength=len(block)) > 0
+    if not is_listed.any():
+        return listed
+    points, place = Points.of(block.filter(is_listed)), np.cumsum(is_listed)[listed.point] - 1
+    return listed._replace(dist_sq=distances(Queries.of(asked), listed.query, points, place, True))
