@@ -11,7 +11,7 @@ import numpy as np
 
 from vicinal.kernels.dense import kth_bound
 from vicinal.kernels.kdtree import KdTree
-from vicinal.kernels.matches import Matches, Points
+from vicinal.kernels.matches import Matches, Points, Queries, distances, needed_copies
 
 PATCH_ROWS = 384
 MAX_PAIRS = 1_000_000
@@ -145,3 +145,16 @@ def _kth_distances(pairs: Matches, k: int, n_queries: int) -> np.ndarray:
     places = (np.cumsum(counts) - counts)[counts >= k] + k - 1
     kth[counts >= k] = codes[places].astype(np.uint32).view(np.float32)
     return kth
+
+
+def nearest_in_patches(points: Points, k: int) -> Matches:
+    """Each point's ``k`` nearest other points, measured axis by axis."""
+    needed, found = np.flatnonzero(needed_copies(points, k + 1)), []
+    unbounded = np.full(len(points), np.inf)
+    for rows, pairs, _ in Patches(points.vectors[needed]).near(points.vectors, unbounded, k + 1):
+        pairs = pairs._replace(point=needed[pairs.point])
+        query, point, _ = pairs.where(pairs.query + rows.start != pairs.point)
+        some = Queries.plain(points.vectors[rows], k)
+        best = Matches(query, point, distances(some, query, points, point, True)).best(some.k)
+        found.append(best._replace(query=best.query + rows.start))
+    return Matches.concat(found)

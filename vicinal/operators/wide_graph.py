@@ -2,8 +2,9 @@
 
 The map starts from the two principal components, which fix the overall arrangement. Every edge of
 the neighbour graph is then a spring: a vector's nearest few pull it, and the next ones push it
-away while they are too close. A pass joins all edges to the places of their ends and moves each
-vector to where its springs balance. Places and sums are integers, so partitioning changes nothing.
+away while they are too close. Springs are saved once, by regions of alike vectors. A pass sends
+each place to the regions that have a spring on it, adds up their forces, and moves each vector to
+where its springs balance. Places and sums are integers, so partitioning changes nothing.
 
 A plane has little room around a point, so a vector that very many list loses most of them.
 """
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,18 +25,23 @@ from vicinal.kernels.bits import pack_rows
 from vicinal.kernels.dense import nearest_others
 from vicinal.kernels.graphs import refine_lists
 from vicinal.kernels.matches import Matches, Points, reported
+from vicinal.kernels.patches import nearest_in_patches
 from vicinal.operators.audit import MAX_RECALL, assured_recall, audit_sample
 from vicinal.operators.curve_join import nearest_candidates
 from vicinal.operators.curves import require_k, with_z_value
 from vicinal.operators.transforms import Projection
+from vicinal.plans.blocks import Blocks, bucket_count
 from vicinal.plans.ordering import number_rows
 from vicinal.plans.scratch import checkpoint, scratch_path, scratch_table
 from vicinal.plans.sizing import partition_count, task_count
-from vicinal.plans.skew import hot_keys, lookup
+from vicinal.plans.skew import lookup
 from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
 
 RUN_ROWS = 1024
+RUNS_PER_ORDERING = 512
+MAX_RUN_VALUES = 1 << 19
+REGION_ROWS = 16_384
 AUDIT_QUERIES = 1000
 FIRST_ORDERINGS = 4
 MAX_ORDERINGS_AT_ONCE = 32
@@ -104,8 +111,9 @@ def refined_curve_graph(points: DataFrame, grid: Grid, k: int, passes: int) -> D
 def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
     """Each point's ``k`` near others, of which a share of ``recall`` is as near as the true k-th.
 
-    Points are sorted by the sides of random hyperplanes that they lie on, and each run of about
-    ``RUN_ROWS`` is searched alone, so an ordering takes linear work. Orderings are added until an
+    Points are sorted by the sides of random hyperplanes that they lie on, and each run is searched
+    alone. Runs have about ``RUN_ROWS``; in a large table, where short ones part many neighbours,
+    up to ``MAX_RUN_VALUES`` values. An ordering thus takes linear work. More are added until an
     exact audit of a random sample shows that the target is met with a wide statistical margin. The
     graph depends on the points alone, not on how they are partitioned.
     """
@@ -123,7 +131,7 @@ def high_recall_graph(points: DataFrame, k: int, recall: float) -> DataFrame:
     while graph is None or assured_recall(graph, limits, n_points) < recall:
         n_orderings = min(FIRST_ORDERINGS << attempt, MAX_ORDERINGS_AT_ONCE)
         places = _places_in_orderings(points, pivots, n_orderings, seed=attempt)
-        found = _search_runs(points, places, n_points, k)
+        found = _search_runs(points, places, (n_points, pivots.shape[1]), k)
         graph = checkpoint(nearest_candidates(found.union(graph) if attempt else found, k))
         attempt += 1
     return graph
@@ -152,15 +160,17 @@ def _places_in_orderings(
     return number_rows(points.mapInArrow(find_sides, schema), order).rows.drop("sides")
 
 
-def _search_runs(points: DataFrame, places: DataFrame, n_points: int, k: int) -> DataFrame:
+def _search_runs(points: DataFrame, places: DataFrame, shape: tuple[int, int], k: int) -> DataFrame:
     """Each point's best ``k`` in each of its runs. A short last run joins the one before it."""
-    size, dtype = max(RUN_ROWS, 2 * k), arithmetic_type(points)
+    (n_points, dims), dtype = shape, arithmetic_type(points)
+    size = max(RUN_ROWS, 2 * k, min(n_points // RUNS_PER_ORDERING, MAX_RUN_VALUES // dims))
+    nearest = nearest_in_patches if size > 2 * RUN_ROWS else nearest_others
     run = F.least(F.floor(F.col("position") % n_points / size), F.lit(max(n_points // size - 1, 0)))
     members = places.select("id", "ordering", run.alias("run")).join(points, "id")
 
     def search(run: pa.Table) -> pa.Table:
         run = run.sort_by("id")
-        return _edges(run["id"], nearest_others(Points.of(run), k), dtype)
+        return _edges(run["id"], nearest(Points.of(run), k), dtype)
 
     runs = members.repartition(partition_count(points), "ordering", "run")
     found = runs.groupBy("ordering", "run").applyInArrow(search, _edge_schema(points))
@@ -183,14 +193,15 @@ def layout_2d(
     distinct = scratch_table(
         points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n_points"))
     )
-    folder = Location(points.sparkSession, scratch_path(points.sparkSession, "springs"))
-    edges = _springs(distinct, k, n_listed, graph_recall)
-    springs = Buckets.save(edges, "query_id", partition_count(points), folder).rows
-    hubs = hot_keys(springs, "id")
-    radius = _ROOM * _STEPS_PER_UNIT * math.sqrt(max(distinct.count(), 1))
+    n_distinct = distinct.count()
+    springs = _by_region(_springs(distinct, k, n_listed, graph_recall), distinct, n_distinct, dims)
+    ends = springs.select("region", F.explode(F.array_append("ids", F.col("query_id"))).alias("id"))
+    regions = ends.distinct().groupBy("id").agg(F.collect_list("region").alias("regions"))
+    regions = scratch_table(regions)
+    radius = _ROOM * _STEPS_PER_UNIT * math.sqrt(max(n_distinct, 1))
     places = scratch_table(_principal_places(distinct, dims, radius))
     for _ in range(passes):
-        places = scratch_table(_relaxed(places, springs, hubs))
+        places = scratch_table(_relaxed(places, springs, regions))
     mapped = checkpoint(distinct.join(places, "id").select("vec", "x", "y"))
     return lookup(points.select("id", "vec"), mapped, "vec", "id").select(
         "id", *((F.col(axis) / radius).alias(axis) for axis in "xy")
@@ -206,6 +217,21 @@ def _springs(distinct: DataFrame, k: int, n_listed: int, recall: float) -> DataF
     return edges.select("query_id", "id", pull.alias("pull"))
 
 
+def _by_region(edges: DataFrame, distinct: DataFrame, n_distinct: int, dims: int) -> DataFrame:
+    """Each ``query_id`` with its springs' ``ids`` and ``pulls``, saved by its ``region``."""
+    n_regions = max(n_distinct // REGION_ROWS, task_count(distinct))
+    blocks = Blocks.learn(distinct, (n_distinct, dims), n_regions, 2 * REGION_ROWS)
+    region = F.arrow_udf(lambda vec: pa.array(blocks.place(matrix(vec))[1]), "int")("vec")
+    homes = scratch_table(distinct.select(F.col("id").alias("query_id"), region.alias("region")))
+    lists = edges.groupBy("query_id").agg(F.collect_list(F.struct("id", "pull")).alias("ends"))
+    springs = lists.join(homes, "query_id").select(
+        "region", "query_id", F.col("ends.id").alias("ids"), F.col("ends.pull").alias("pulls")
+    )
+    folder = Location(edges.sparkSession, scratch_path(edges.sparkSession, "springs"))
+    n_buckets = bucket_count(distinct, n_distinct, 2 * REGION_ROWS)
+    return Buckets.save(springs, "region", n_buckets, folder).rows
+
+
 def _principal_places(distinct: DataFrame, dims: int, radius: float) -> DataFrame:
     projection = Projection.fit(distinct, dims, 2)
     scale = radius / (math.sqrt(2 * max(sum(projection.variances), 0)) or 1.0)
@@ -215,26 +241,34 @@ def _principal_places(distinct: DataFrame, dims: int, radius: float) -> DataFram
     return projection.transform(distinct).select("id", x.alias("x"), y.alias("y"))
 
 
-def _relaxed(places: DataFrame, springs: DataFrame, hubs: pa.Table) -> DataFrame:
+def _forces(springs: pa.Table, places: pa.Table) -> pa.Table:
+    """The sums of force and stiffness that one region's springs put on each of their ends."""
+    ids, x, y = places["id"].combine_chunks(), places["x"].to_numpy(), places["y"].to_numpy()
+    lengths = pc.list_value_length(springs["ids"]).to_numpy()
+    start = np.repeat(pc.index_in(springs["query_id"], ids).to_numpy(), lengths)
+    end = pc.index_in(pc.list_flatten(springs["ids"]), ids).to_numpy()
+    pull = pc.list_flatten(springs["pulls"]).to_numpy()
+    dx, dy = x[end] - x[start], y[end] - y[start]
+    length = np.maximum(np.hypot(dx, dy), 1) / _STEPS_PER_UNIT
+    firm = np.where(pull > 0, pull / np.hypot(1.0, length), _PUSH * (length < _PUSH_REACH))
+    tension = np.where(pull > 0, firm, firm * (1 - _PUSH_REACH / length))
+
+    def summed(values: np.ndarray, sign_at_end: int) -> np.ndarray:
+        sums, whole = np.zeros(len(ids), np.int64), values.astype(np.int64)
+        np.add.at(sums, start, whole)
+        np.add.at(sums, end, sign_at_end * whole)
+        return sums
+
+    forces = {"force_x": summed(tension * dx, -1), "force_y": summed(tension * dy, -1)}
+    return pa.table({"id": ids, **forces, "stiffness": summed(np.ceil(firm * _STEPS_PER_UNIT), 1)})
+
+
+def _relaxed(places: DataFrame, springs: DataFrame, regions: DataFrame) -> DataFrame:
     """Move every vector by the sum of its springs' forces over the sum of their stiffness."""
-    starts = springs.join(places.toDF("query_id", "from_x", "from_y"), "query_id")
-    ends = lookup(starts, places, "id", "query_id", hot=hubs)
-    pull, length, firm = F.col("pull"), F.col("length"), F.col("firm")
-    firmness = F.when(pull > 0, pull / F.hypot(1.0, length)).when(length < _PUSH_REACH, _PUSH)
-    tension = F.when(pull > 0, firm).otherwise(firm * (1 - _PUSH_REACH / length))
-    forces = (
-        ends.withColumns({f"d{axis}": F.col(axis) - F.col(f"from_{axis}") for axis in "xy"})
-        .withColumn("length", F.greatest(F.hypot("dx", "dy"), F.lit(1)) / _STEPS_PER_UNIT)
-        .withColumn("firm", firmness.otherwise(0.0))
-        .withColumn("tension", tension)
-        .select("*", F.stack(F.lit(2), "query_id", F.lit(1), "id", F.lit(-1)).alias("end", "sign"))
-        .select(
-            F.col("end").alias("id"),
-            (F.col("sign") * F.col("tension") * F.col("dx")).cast("long").alias("force_x"),
-            (F.col("sign") * F.col("tension") * F.col("dy")).cast("long").alias("force_y"),
-            F.ceil(firm * _STEPS_PER_UNIT).alias("stiffness"),
-        )
-    )
+    sent = places.join(regions, "id").select(F.explode("regions").alias("region"), "id", "x", "y")
+    sums = StructType.fromDDL("force_x long, force_y long, stiffness long")
+    schema = StructType([places.schema["id"], *sums])
+    forces = springs.groupBy("region").cogroup(sent.groupBy("region")).applyInArrow(_forces, schema)
     moved = []
     for axis in "xy":
         step = F.try_divide(F.sum(f"force_{axis}"), F.sum("stiffness")) * _STEPS_PER_UNIT
