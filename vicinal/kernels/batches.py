@@ -56,8 +56,10 @@ def sortable(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Integer keys, or binary keys of one length, as an array that sorts the way Spark does."""
     if pa.types.is_integer(keys.type):
         return keys.to_numpy()
-    width = len(keys[0].as_py()) if len(keys) else 1
-    return keys.to_numpy(zero_copy_only=False).astype(f"S{width}")
+    if len(keys) == 0:
+        return np.empty(0, "S1")
+    rows = byte_matrix(pa.chunked_array([keys]) if isinstance(keys, pa.Array) else keys)
+    return rows.view(f"S{rows.shape[1]}").ravel()
 
 
 def vector_column(rows: np.ndarray) -> pa.ListArray:

@@ -32,7 +32,8 @@ from vicinal.sources.buckets import Buckets
 from vicinal.sources.folders import Location
 
 MIN_SECTION_ROWS = 5_000
-MAX_SECTION_BYTES = 128 << 20
+# A Python worker holds several copies of its section at once, and every core has a worker.
+MAX_SECTION_BYTES = 16 << 20
 MAX_MARK_BYTES = 256 << 20
 # How many times as long as an overlap a section should be, and has to be, if marks are sampled.
 WANTED_OVERLAP_RATIO = 64
@@ -139,10 +140,13 @@ class Sections:
     ) -> DataFrame:
         """Like :meth:`meet` if every entry is a probe too; one shuffled row plays both parts."""
         cuts, copies = self._share_out(self._keys, n_matches, task_count(entries))
-        rows = self._with_spare(entries).withColumn("_own", _own_task("id", cuts, copies))
-        tasks = F.when(F.col("_spare"), F.array("_own")).otherwise(self._tasks(cuts, copies))
+        # Lookups in one projection share one Python worker.
+        routes = {"_own": _own_task("id", cuts, copies), "_all": self._tasks(cuts, copies)}
+        rows = self._with_spare(entries).withColumns(routes)
+        tasks = F.when(F.col("_spare"), F.array("_own")).otherwise(F.col("_all"))
         role = F.when(F.col("_spare"), -1).when(F.col("_task") == F.col("_own"), 0).otherwise(1)
-        rows = rows.withColumn("_task", F.explode(tasks))
+        # No list is empty. For a plain explode Spark would check that, and key every row twice.
+        rows = rows.withColumn("_task", F.explode_outer(tasks))
         rows = rows.select(*entries.columns, "_task", role.alias("_role"))
 
         def split(section: pa.Table) -> pa.Table:
