@@ -58,3 +58,13 @@ def test_bounding_neighbours_takes_linear_work_in_a_large_block(products, n_rows
     true = np.sort(squared_distances(block.vectors[::500], block.vectors))[:, 4] ** 0.5
     assert limits[::500] == pytest.approx(true + 0.02)
     assert n_rows < sum(products) < 1000 * n_rows
+
+
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_counting_takes_linear_work_in_a_large_block(products, n_rows):
+    block = sheet(n_rows)
+    found = codes.settled_counts(block, block, np.ones(n_rows), 2.0)
+    n_sure = np.concatenate([counts for _, counts, _ in found])
+    true = squared_distances(block.vectors[::500], block.vectors) ** 0.5
+    assert (n_sure[::500] == (true <= 1.98).sum(axis=1)).all()
+    assert n_rows < sum(products) < 1000 * n_rows

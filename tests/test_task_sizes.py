@@ -1,5 +1,6 @@
 """What one task holds stays small, however large the tables are and however few the cores."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +55,11 @@ def test_keying_and_routing_take_one_python_worker_each(spark, monkeypatch):
     monkeypatch.setattr(steps, "MAX_INLINE_CUTS", 0)
     graph = vicinal.knn_self_join(scattered(spark, 3000, 32), 4, curves(32, 4))
     assert plan_of(graph).count("+- ArrowEvalPython") == 2
+
+
+def test_a_partition_works_through_only_a_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "task_count", lambda _: 1)
+    work = spark.range(160).select(F.col("id").cast("int").alias("_task"))
+    done = tasks.group_by_task(work, 160).applyInArrow(lambda _: pa.table({"n": [1]}), "n long")
+    placed = done.select(F.spark_partition_id().alias("partition"))
+    assert max(n_tasks for _, n_tasks in placed.groupBy("partition").count().collect()) <= 8

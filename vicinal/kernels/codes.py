@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from vicinal.kernels.batches import byte_column, byte_matrix
-from vicinal.kernels.dense import kth_bound, rough_distances
+from vicinal.kernels.dense import kth_bound
 from vicinal.kernels.matches import Matches
 from vicinal.kernels.patches import Patches
 
@@ -80,14 +80,12 @@ def settled_counts(
     Yields those queries' rows, the total weight of the points that surely do, and the pairs that
     the codes leave in doubt.
     """
-    for rows, rough, rounding in rough_distances(asked.vectors, known.vectors):
-        own, rounding = asked.errors[rows], rounding[:, 0]
-        reach = _ROUNDING * np.square(radius + own + known.errors.max()) + rounding
-        query, point = np.divmod(np.flatnonzero(rough <= reach[:, None]), rough.shape[1])
-        between, error = rough[query, point], own[query] + known.errors[point]
+    near = Patches(known.vectors).near(asked.vectors, radius + asked.errors + known.errors.max())
+    for rows, (query, point, between), rounding in near:
+        error = asked.errors[rows][query] + known.errors[point]
         sure = _ROUNDING * (np.sqrt(between + rounding[query]) + error) <= radius
         possible = between - rounding[query] <= _ROUNDING * np.square(radius + error)
-        n_sure = np.bincount(query[sure], weights[point[sure]], len(rough)).astype(np.int64)
+        n_sure = np.bincount(query[sure], weights[point[sure]], len(rounding)).astype(np.int64)
         yield rows, n_sure, Matches(query, point, between).where(possible & ~sure)
 
 

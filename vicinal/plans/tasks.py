@@ -15,6 +15,7 @@ MAX_MATCHES_PER_TASK = 4_000_000
 
 _TOLERATED_IMBALANCE = 1.5
 _PARTITIONS_PER_CORE = 4
+_MOST_TASKS_PER_PARTITION = 8
 
 
 def piece_count(n_rows: int, sizes: tuple[int, int], n_matches: float, n_cores: int) -> int:
@@ -36,7 +37,8 @@ def copies_needed(work: np.ndarray, n_cores: int) -> np.ndarray:
 
 def group_by_task(df: DataFrame, n_tasks: int) -> GroupedData:
     """Deal each ``_task`` to a partition in turn; hashing a few equal tasks would pile some up."""
-    most = max(partition_count(df), _PARTITIONS_PER_CORE * task_count(df))
+    needed = math.ceil(n_tasks / _MOST_TASKS_PER_PARTITION)
+    most = max(partition_count(df), _PARTITIONS_PER_CORE * task_count(df), needed)
     # Fresh column identities keep Spark from pruning columns that both sides have from one table.
     return df.toDF(*df.columns).repartitionById(min(n_tasks, most), "_task").groupBy("_task")
 
