@@ -24,8 +24,8 @@ def few(points):
     return points.where(F.col("id") < 10).withColumnRenamed("id", "query_id")
 
 
-def curves(dims, n_rounds):
-    return vicinal.Curves(vicinal.Grid(dims, 255), random_shifts(dims, n_rounds))
+def curves(dims, n_rounds, hilbert=False):
+    return vicinal.Curves(vicinal.Grid(dims, 255), random_shifts(dims, n_rounds), hilbert)
 
 
 def rows_per_piece(monkeypatch, plan, search):
@@ -63,3 +63,18 @@ def test_a_partition_works_through_only_a_few_tasks(spark, monkeypatch):
     done = tasks.group_by_task(work, 160).applyInArrow(lambda _: pa.table({"n": [1]}), "n long")
     placed = done.select(F.spark_partition_id().alias("partition"))
     assert max(n_tasks for _, n_tasks in placed.groupBy("partition").count().collect()) <= 8
+
+
+def test_equal_queries_are_dealt_out_by_the_size_of_their_candidates(spark, monkeypatch):
+    def counting(probes, *arguments):
+        n_probes.extend(n for _, n in probes.groupBy("_task").count().collect())
+        return tasks.cogroup_by_task(probes, *arguments)
+
+    n_probes = []
+    monkeypatch.setattr(sections, "cogroup_by_task", counting)
+    monkeypatch.setattr(tasks, "MAX_MATCHES_PER_TASK", 20_000)
+    queries = spark.range(3000).toDF("query_id").withColumn("vec", F.lit([9, 9, 9]))
+    search = vicinal.WindowSearch(curves(3, 1, hilbert=True), 4)
+    assert search.candidates(queries, scattered(spark, 100, 3)).count() == 8 * 3000
+    # Each of a probe's eight candidates has three coordinates and four more values.
+    assert max(n_probes) * 8 * 7 <= 20_000

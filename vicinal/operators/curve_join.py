@@ -59,6 +59,12 @@ class WindowSearch:
         """How far along a curve a window can extend from the query."""
         return 2 * self.k + 1
 
+    @property
+    def cost(self) -> int:
+        """What a probe weighs in its task, in matches: its vector and the values that it yields."""
+        dims = self.curves.grid.dims
+        return dims + self.reach * (2 if self.shortlist else 4 + dims)
+
     def candidates(
         self,
         queries: DataFrame,
@@ -86,7 +92,7 @@ class WindowSearch:
         entries = self._keyed(spread_over_cores(points, "id", *known), "id", rounds)
         probes = self._keyed(spread_over_cores(queries, "query_id", *asked), "query_id", rounds)
 
-        n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
+        n_sections = section_count(entries, n_entries, dims, n_probes * self.cost)
         mark_share = Marks.share_to_sample(n_entries, n_sections, self.reach, dims)
         probe_share = self._probe_share(n_sections, n_probes)
         share = F.when(F.col("id").isNull(), probe_share).otherwise(mark_share)
@@ -96,7 +102,7 @@ class WindowSearch:
 
         sections = Sections(marks, self.reach, n_sections)
         probe_keys = drawn["key"].filter(drawn["id"].is_null())
-        meet = partial(sections.meet, probes, entries, probe_keys, n_probes * self.reach)
+        meet = partial(sections.meet, probes, entries, probe_keys, n_probes * self.cost)
         return self._match(probes, entries, meet)
 
     def own_candidates(self, points: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ class WindowSearch:
         known = placed.agg(F.count("*"), partitions_of(F.lit(True))).first()
         entries = self._keyed(spread_over_cores(points, "id", *known), "id", None)
         n_entries, dims = known[0] * self.curves.n_rounds, self.curves.grid.dims
-        n_matches = n_entries * self.reach
+        n_matches = n_entries * self.cost
         n_sections = section_count(entries, n_entries, dims, n_matches)
         if share := Marks.share_to_sample(n_entries, n_sections, self.reach, dims):
             drawn = self.curves.keyed(points.where(F.rand(0) < share), self.on)
@@ -118,7 +124,7 @@ class WindowSearch:
 
     def candidates_in_sections(self, probes: DataFrame, sections: StoredSections) -> DataFrame:
         """The candidates of :func:`probes_for` sections that overlap by at least :attr:`reach`."""
-        meet = partial(sections.meet, probes, self.reach)
+        meet = partial(sections.meet, probes, self.cost)
         return self._match(probes, sections.buckets.rows, meet)
 
     def candidates_in_index(
@@ -130,7 +136,7 @@ class WindowSearch:
         """
         probes, dims = probes.select("round_no", "key", "query_id", "vec"), self.curves.grid.dims
         entries, n_probes = entries.select("round_no", "key", "id", "vec"), probes.count()
-        n_sections = section_count(entries, n_entries, dims, n_probes * self.reach)
+        n_sections = section_count(entries, n_entries, dims, n_probes * self.cost)
         sections = Sections(marks, self.reach, n_sections)
         if n_probes <= min(MAX_LISTED_PROBES, len(marks.entries)):
             keys = probes.select("key").toArrow()
@@ -138,7 +144,7 @@ class WindowSearch:
         else:
             share = self._probe_share(n_sections, n_probes)
             keys = probes.select("key").sample(fraction=share, seed=0).toArrow()
-        meet = partial(sections.meet, probes, entries, keys["key"], n_probes * self.reach)
+        meet = partial(sections.meet, probes, entries, keys["key"], n_probes * self.cost)
         return self._match(probes, entries, meet)
 
     def _keyed(self, df: DataFrame, id_column: str, rounds: Sequence[int] | None) -> DataFrame:

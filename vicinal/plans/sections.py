@@ -270,7 +270,7 @@ class StoredSections:
     def meet(
         self,
         probes: DataFrame,
-        reach: int,
+        cost: int,
         answer: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
     ) -> DataFrame:
@@ -278,4 +278,4 @@ class StoredSections:
 
         Only a section with more probes than one task should take is shuffled, into copies.
         """
-        return visit(self.buckets, probes, "query_id", reach, answer, schema, self.amendments)
+        return visit(self.buckets, probes, "query_id", cost, answer, schema, self.amendments)
