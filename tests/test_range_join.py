@@ -119,3 +119,21 @@ def test_each_near_pair_comes_once(spark, radius):
         for b in distinct
         if a < b and dist_sq(distinct[a], distinct[b]) <= radius**2
     )
+
+
+def test_nested_cells_give_the_same_counts_without_shuffling_a_balls_surface(spark, monkeypatch):
+    def scattered(n):
+        return {i: [random.randrange(1000) for _ in range(3)] for i in range(n)}
+
+    def counting(probes, n_probes, children):
+        n_joined.append(n_probes)
+        return with_children(probes, n_probes, children)
+
+    random, n_joined, with_children = Random(0), [], range_join._with_children
+    monkeypatch.setattr(range_join, "_with_children", counting)
+    balls = frame(spark, scattered(20), "query_id")
+    cells = pyramid(spark, scattered(10_000), 3, max_children=64)
+    nested = rows(radius_counts(balls, cells, 330, 33))
+    assert sum(n_joined) <= 8 * 20
+    monkeypatch.setattr(range_join, "MAX_NESTED_CELLS", 1)
+    assert rows(radius_counts(balls, cells, 330, 33)) == nested

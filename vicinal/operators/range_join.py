@@ -5,6 +5,9 @@ At each level it drops the cells that it misses, counts whole those that it cove
 only the ones that its surface cuts. A cell has a bounded number of children, so no join key
 carries an unbounded number of points, however large the shape or dense the data.
 
+A wide ball cuts hundreds of small cells. For counts, the last levels are therefore nested inside
+the rows of a coarser one, and a ball opens them where it meets that row, without another shuffle.
+
 Everything here searches the distinct vectors from :func:`vicinal.operators.points.locations`.
 """
 
@@ -12,6 +15,7 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +30,7 @@ from vicinal.sources.folders import Location
 
 MAX_BROADCAST_PROBES = 200_000
 CELLS_PER_BUCKET = 1_000_000
+MAX_NESTED_CELLS = 4096
 
 _FAN_OUT = 20
 
@@ -33,6 +38,14 @@ _FAN_OUT = 20
 _Step = Callable[[DataFrame], tuple[list[DataFrame], DataFrame]]
 
 
+class _Floor(NamedTuple):
+    """The last level that is joined, how many lie inside it, and when a shape ``covers`` a cell."""
+
+    bits: int = 0
+    depth: int = 0
+    covers: Column | None = None
+
+
 class CellPyramid:
     """The occupied cells of some locations, at resolutions of up to ``max_children`` per cell.
 
@@ -48,21 +61,35 @@ class CellPyramid:
         self.step = max((max_children.bit_length() - 1) // grid.dims, 1)
         self._places = places
         self._keep = keep
-        self._levels: dict[int, Buckets] = {}
+        self._levels: dict[tuple[int, int], Buckets] = {}
 
-    def level(self, bits: int, probes: DataFrame) -> DataFrame:
+    def level(self, bits: int, probes: DataFrame, depth: int = 0) -> DataFrame:
         """Counts and bounding box of each ``child`` of side ``2 ** bits``, by parent ``cell``.
 
-        Cells that none of the ``probes`` names may be left out.
+        Cells that none of the ``probes`` names may be left out. With a ``depth``, each child holds
+        that many finer levels ``inside`` it, and only points are counted.
         """
         if not self._keep:
-            return self._summaries(bits)
-        if bits not in self._levels:
+            return self._nested(bits, depth)
+        if (bits, depth) not in self._levels:
             spark = self._places.sparkSession
             n_buckets = max(math.ceil(self._places.count() / CELLS_PER_BUCKET), task_count(probes))
             folder = Location(spark, scratch_path(spark, "cells"))
-            self._levels[bits] = Buckets.save(self._summaries(bits), "cell", n_buckets, folder)
-        return self._levels[bits].matching(probes)
+            cells = self._nested(bits, depth)
+            self._levels[bits, depth] = Buckets.save(cells, "cell", n_buckets, folder)
+        return self._levels[bits, depth].matching(probes)
+
+    def _nested(self, bits: int, depth: int) -> DataFrame:
+        if depth == 0:
+            return self._summaries(bits)
+        finer = self._nested(bits - self.step, depth - 1).drop("child", "id", "n_vectors")
+        children = finer.groupBy(F.col("cell").alias("child")).agg(
+            F.sum("n_points").alias("n_points"),
+            *(F.min(f"low{axis}").alias(f"low{axis}") for axis in range(self.grid.dims)),
+            *(F.max(f"high{axis}").alias(f"high{axis}") for axis in range(self.grid.dims)),
+            F.collect_list(F.struct(*finer.drop("cell").columns)).alias("inside"),
+        )
+        return children.withColumn("cell", F.shiftright("child", self.grid.dims * self.step))
 
     def _summaries(self, bits: int) -> DataFrame:
         coords = dict(enumerate(axes("vec", self.grid.dims)))
@@ -105,8 +132,10 @@ def radius_counts(
     grid, distinct = pyramid.grid, _distinct_queries(queries)
     balls = _balls(distinct, F.lit(radius - tolerance), grid)
     touches = _nearest(grid) <= (radius - tolerance) ** 2
-    step = _summing(balls, _farthest(grid) <= (radius + tolerance) ** 2)
-    counts = _totals(distinct, _descend(balls, pyramid, touches, step)).join(distinct, "query_id")
+    covers = _farthest(grid) <= (radius + tolerance) ** 2
+    floor = _Floor(*_nesting(pyramid, radius - tolerance, 2 * tolerance), covers)
+    covered = _descend(balls, pyramid, touches, _summing(balls, covers), floor)
+    counts = _totals(distinct, covered).join(distinct, "query_id")
     asked = queries.select("query_id", "vec")
     return lookup(asked, counts.select("vec", "n_points"), "vec", "query_id").drop("vec")
 
@@ -147,6 +176,16 @@ def box_counts(boxes: DataFrame, pyramid: CellPyramid) -> DataFrame:
     return _totals(boxes, _descend(shapes, pyramid, touches, _summing(shapes, covers)))
 
 
+def _nesting(pyramid: CellPyramid, radius: int, rim: int) -> tuple[int, int]:
+    """The last level that balls join, and how many more it takes until cells fit into the rim."""
+    grid, step = pyramid.grid, pyramid.step
+    first = (max(min(int(radius), grid.max_coord), 1).bit_length() - 1) // step
+    side = math.isqrt(max(int(rim), 0) ** 2 // grid.dims) + 1
+    finest = min((side.bit_length() - 1) // step, first)
+    depth = min((MAX_NESTED_CELLS.bit_length() - 1) // (grid.dims * step), first - finest)
+    return (finest + depth) * step, depth
+
+
 def _distinct_queries(queries: DataFrame) -> DataFrame:
     return checkpoint(queries.groupBy("vec").agg(F.min("query_id").alias("query_id")))
 
@@ -197,12 +236,20 @@ def _with_cells(
     return df.withColumn("cell", key([F.col(name) for name in names], grid.bits)).drop(*names)
 
 
-def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _Step) -> DataFrame:
-    """All that ``settle`` yields on the way down, and the single locations reached at the end."""
+def _descend(
+    shapes: DataFrame,
+    pyramid: CellPyramid,
+    touches: Column,
+    settle: _Step,
+    floor: _Floor = _Floor(),
+) -> DataFrame:
+    """All that ``settle`` yields on the way down, and what is reached on the ``floor``."""
     grid, step = pyramid.grid, pyramid.step
+    last = floor.bits + step
     extents = [(F.col(f"from{axis}"), F.col(f"to{axis}")) for axis in range(grid.dims)]
     widest = F.greatest(F.lit(0), *(end - start for start, end in extents))
-    shapes = shapes.withColumn("level", F.ceil(F.length(F.bin(widest)) / step).cast("int") * step)
+    own_level = F.ceil(F.length(F.bin(widest)) / step).cast("int") * step
+    shapes = shapes.withColumn("level", F.greatest(own_level, F.lit(last)))
     spans = [
         (F.call_function("shiftright", start, "level"), F.call_function("shiftright", end, "level"))
         for start, end in extents
@@ -214,11 +261,13 @@ def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _
         coarsest = waiting.groupBy("level").count().orderBy(F.desc("level")).first()
         if results and not coarsest:
             break
-        level, n_probes = coarsest or (step, 0)
+        level, n_probes = coarsest or (last, 0)
         probes = waiting.where(F.col("level") == level)
-        pairs = _with_children(probes, n_probes, pyramid.level(level - step, probes)).where(touches)
-        if level == step:
-            results.append(pairs)
+        depth = floor.depth if level == last else 0
+        children = pyramid.level(level - step, probes, depth)
+        pairs = _with_children(probes, n_probes, children).where(touches)
+        if level == last:
+            results.append(_summed_inside(pairs, touches, floor.covers) if depth else pairs)
             break
         settled, opened = settle(pairs)
         results += settled
@@ -230,6 +279,9 @@ def _descend(shapes: DataFrame, pyramid: CellPyramid, touches: Column, settle: _
 def _with_children(probes: DataFrame, n_probes: int, children: DataFrame) -> DataFrame:
     if n_probes <= MAX_BROADCAST_PROBES:
         return children.join(F.broadcast(probes), "cell")
+    if "inside" in children.columns:
+        # Nested cells are costly to copy, and their pairs are added up without being listed.
+        return lookup(probes, children, "cell", "query_id")
     sizes = children.groupBy("cell").count()
     (fan_out,) = sizes.agg(
         F.ceil(F.try_divide(F.sum(F.col("count") * F.col("count")), F.sum("count")))
@@ -237,6 +289,20 @@ def _with_children(probes: DataFrame, n_probes: int, children: DataFrame) -> Dat
     return lookup(probes, children, "cell", "query_id", fan_out=fan_out or 1)
 
 
+def _summed_inside(pairs: DataFrame, touches: Column, covers: Column) -> DataFrame:
+    """Each shape's points in nested cells, of which it opens those that its surface cuts."""
+    while "inside" in pairs.columns:
+        parts = F.explode_outer(F.when(~covers, F.col("inside")))
+        pairs = pairs.withColumn("part", parts).drop("inside")
+        part_or_whole = {
+            name: F.coalesce(f"part.{name}", name) if name != "inside" else F.col("part.inside")
+            for name in pairs.schema["part"].dataType.names
+        }
+        pairs = pairs.withColumns(part_or_whole).drop("part").where(touches)
+    totals = pairs.groupBy("query_id").agg(F.sum("n_points").alias("n_points"))
+    return totals.withColumns({"n_vectors": F.lit(0), "id": F.lit(None)})
+
+
 def _summing(shapes: DataFrame, covers: Column) -> _Step:
     """A step that adds up the covered cells before anything is saved.
 
