@@ -8,7 +8,7 @@ import vicinal
 from tests.support import plan_of
 from vicinal.functions import steps
 from vicinal.operators.curves import random_shifts
-from vicinal.plans import sections, tasks
+from vicinal.plans import sections, tasks, tiling
 
 
 class Planned(Exception):
@@ -78,3 +78,18 @@ def test_equal_queries_are_dealt_out_by_the_size_of_their_candidates(spark, monk
     assert search.candidates(queries, scattered(spark, 100, 3)).count() == 8 * 3000
     # Each of a probe's eight candidates has three coordinates and four more values.
     assert max(n_probes) * 8 * 7 <= 20_000
+
+
+IN_TILES = {
+    "saved table": lambda p, path: vicinal.NeighbourTable(p.sparkSession, path, 4).build(few(p), p),
+}
+
+
+@pytest.mark.parametrize("search", IN_TILES)
+def test_tiles_stay_small(spark, monkeypatch, tmp_path, search):
+    run, points = IN_TILES[search], scattered(spark, 500_000, 3)
+    assert rows_per_piece(monkeypatch, tiling, lambda: run(points, f"{tmp_path}/saved")) <= 200_000
+
+
+def test_the_sample_that_tasks_hold_stops_growing():
+    assert tiling.sample_rows(8) < tiling.sample_rows(400) == tiling.sample_rows(4000) <= 300_000

@@ -46,7 +46,8 @@ class BoxLayout:
     """For few axes: a tile is a run of consecutive leaves of the sample's k-d tree."""
 
     max_tiles = 1 << 18
-    max_tile_rows = 2_000_000
+    # Building a tree takes several hundred bytes a point, in a Python worker on every core.
+    max_tile_rows = 400_000
 
     def __init__(self, sample: Points, n_tiles: int) -> None:
         self.tree = tree = KdTree(sample)

@@ -28,6 +28,9 @@ from vicinal.plans.tasks import MAX_MATCHES_PER_TASK, cogroup_by_task, copies_ne
 
 MIN_TILE_ROWS = 1_000
 SAMPLE_ROWS_PER_TILE = 2_000
+# Every routing task holds the sample, so beyond this size tiles make do with fewer rows each.
+FULL_SAMPLE_ROWS = 300_000
+FEWEST_SAMPLE_ROWS_PER_TILE = 64
 MAX_SAMPLE_VALUES = 16_000_000
 # With many tiles and fewer sampled points than this per tile and wanted neighbour, the sample's
 # limits are so loose that it pays to search each query's own tile first.
@@ -90,7 +93,7 @@ class Tiling:
         n_tiles = min(n_tiles, kind.max_tiles)
         n_tasks = max(n_tiles, work / MAX_MATCHES_PER_TASK)
         most = MAX_SAMPLE_VALUES // (sizes.dims + 1)
-        point_share = sample_share(min(n_tiles * SAMPLE_ROWS_PER_TILE, most), sizes.n_points)
+        point_share = sample_share(min(sample_rows(n_tiles), most), sizes.n_points)
         query_share = sample_share(min(n_tasks * _SAMPLED_QUERIES_PER_TASK, most), sizes.n_queries)
         share = F.when(F.col("_is_point"), point_share).otherwise(query_share)
         drawn = both.where(F.rand(0) < share).toArrow()
@@ -188,6 +191,12 @@ class Tiling:
         return work * self.sizes.n_queries / self.query_sample.num_rows
 
 
+def sample_rows(n_tiles: int) -> int:
+    """How many points to learn the tiles from. That decides their balance, never an answer."""
+    thinned = max(FULL_SAMPLE_ROWS, n_tiles * FEWEST_SAMPLE_ROWS_PER_TILE)
+    return min(n_tiles * SAMPLE_ROWS_PER_TILE, thinned)
+
+
 def _search_columns(df: DataFrame) -> list[str]:
     names = ("vec", "_group", "_time", "_k", "_limit", "_slack")
     return [name for name in names if name in df.columns]
