@@ -40,6 +40,7 @@ def rows_per_piece(monkeypatch, plan, search):
 
 ON_CURVES = {
     "wide graph": (32, lambda p, _: vicinal.knn_self_join(p, 4, curves(32, 4))),
+    "join": (3, lambda p, _: vicinal.knn_join(few(p), p, 4, curves(3, 4))),
 }
 
 
