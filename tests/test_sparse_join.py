@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from vicinal import sparse_cosine_graph, sparse_cosine_join
@@ -109,3 +110,19 @@ def test_the_command_line_joins_sparse_tables(spark, tmp_path):
     small_table(spark, [(1, 5, 1.0), (2, 6, 9.0), (3, 7, 1.0)], ENTRIES).write.parquet(entries)
     main(["join-sparse", queries, entries, "--output", found])
     assert rows(spark.read.parquet(found)) == [(1, 1, 2, 1, 0.8), (1, 2, 1, 1, 0.6)]
+
+
+def test_a_task_adds_up_a_bounded_number_of_pairs(spark, monkeypatch):
+    def counting(*sides):
+        pairs = pairs_on_short_terms(*sides)
+        placed = pairs.select(F.spark_partition_id().alias("partition"))
+        n_pairs.extend(n for _, n in placed.groupBy("partition").count().collect())
+        return pairs
+
+    n_pairs, pairs_on_short_terms = [], sparse_join._pairs_on_short_terms
+    monkeypatch.setattr(sparse_join, "_pairs_on_short_terms", counting)
+    monkeypatch.setattr(sparse_join, "MAX_ROWS_PER_PARTITION", 2000)
+    entries = [(i, i % 20, i % 7 + 1.0) for i in range(600)]
+    tables = small_table(spark, entries, QUERIES), small_table(spark, entries, ENTRIES)
+    assert rows(sparse_cosine_join(*tables, 2)) == brute_join(entries, entries, 2)
+    assert sum(n_pairs) == 600 * 30 and max(n_pairs) <= 2000
