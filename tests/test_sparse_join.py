@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import plan_of, rows
 from vicinal import sparse_cosine_graph, sparse_cosine_join
 from vicinal.cli import main
 from vicinal.operators import sparse_join
@@ -126,3 +126,11 @@ def test_a_task_adds_up_a_bounded_number_of_pairs(spark, monkeypatch):
     tables = small_table(spark, entries, QUERIES), small_table(spark, entries, ENTRIES)
     assert rows(sparse_cosine_join(*tables, 2)) == brute_join(entries, entries, 2)
     assert sum(n_pairs) == 600 * 30 and max(n_pairs) <= 2000
+
+
+def test_pairs_are_formed_only_behind_their_shuffle(spark):
+    side = sparse_join._Side.of(small_table(spark, [(1, 5, 2.0), (2, 5, 3.0)], ENTRIES))
+    pairs = sparse_join._pairs_on_short_terms(side, side)
+    plan = plan_of(pairs)
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert rows(pairs, "query_id", "id", "dot") == [(1, 2, 6.0), (2, 1, 6.0)]
