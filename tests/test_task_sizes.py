@@ -42,6 +42,7 @@ ON_CURVES = {
     "wide graph": (32, lambda p, _: vicinal.knn_self_join(p, 4, curves(32, 4))),
     "join": (3, lambda p, _: vicinal.knn_join(few(p), p, 4, curves(3, 4))),
     "eight curves": (3, lambda p, _: vicinal.WindowSearch(curves(3, 8), 4).candidates(few(p), p)),
+    "until stable": (3, lambda p, _: vicinal.knn_join_until_stable(few(p), p, 4, curves(3, 8))),
 }
 
 
