@@ -48,6 +48,7 @@ ON_CURVES = {
     "eight curves": (3, lambda p, _: vicinal.WindowSearch(curves(3, 8), 4).candidates(few(p), p)),
     "until stable": (3, lambda p, _: vicinal.knn_join_until_stable(few(p), p, 4, curves(3, 8))),
     "live index": (3, lambda p, path: vicinal.LiveIndex.create(p, curves(3, 1), path)),
+    "wide audit": (32, lambda p, _: vicinal.WindowSearch(curves(32, 8), 4).candidates(few(p), p)),
 }
 
 
