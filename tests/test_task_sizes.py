@@ -28,6 +28,10 @@ def timed(points):
     return points.withColumn("vec", F.array_append("vec", F.col("id") + 10**12))
 
 
+def grouped(points):
+    return points.withColumn("group", F.col("id") % 3)
+
+
 def curves(dims, n_rounds, hilbert=False):
     return vicinal.Curves(vicinal.Grid(dims, 255), random_shifts(dims, n_rounds), hilbert)
 
@@ -92,6 +96,7 @@ def test_equal_queries_are_dealt_out_by_the_size_of_their_candidates(spark, monk
 IN_TILES = {
     "saved table": lambda p, path: vicinal.NeighbourTable(p.sparkSession, path, 4).build(few(p), p),
     "large coordinates": lambda p, _: vicinal.knn_join_exact(few(timed(p)), timed(p), 4),
+    "groups": lambda p, _: vicinal.knn_join_exact(few(grouped(p)), grouped(p), 4, same="group"),
 }
 
 
