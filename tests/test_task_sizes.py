@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import vicinal
 from tests.support import plan_of
 from vicinal.functions import steps
+from vicinal.operators import components
 from vicinal.operators.curves import random_shifts
 from vicinal.plans import sections, tasks, tiling
 
@@ -109,3 +110,15 @@ def test_tiles_stay_small(spark, monkeypatch, tmp_path, search):
 
 def test_the_sample_that_tasks_hold_stops_growing():
     assert tiling.sample_rows(8) < tiling.sample_rows(400) == tiling.sample_rows(4000) <= 300_000
+
+
+def test_ranges_of_edges_are_shrunk_in_small_chunks_and_a_remainder_whole(spark):
+    def count(chunk):
+        return pa.table({"n": [len(chunk)]})
+
+    def sizes(**options):
+        return [row.n for row in components._per_chunk(edges, count, "n long", **options).collect()]
+
+    edges = spark.range(600_000, numPartitions=1)
+    assert sizes() == [500_000, 100_000]
+    assert sizes(whole=True) == [600_000]

@@ -24,6 +24,8 @@ from vicinal.plans.sizing import partition_count
 from vicinal.plans.skew import lookup
 
 MAX_TASK_EDGES = 2_000_000
+# Ranges are shrunk on all cores at once, so each gets less memory than the one finishing task.
+MAX_RANGE_EDGES = 500_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -38,13 +40,19 @@ def _by_node_range(edges: DataFrame) -> DataFrame:
 
 
 def _per_chunk(
-    edges: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+    edges: DataFrame,
+    work: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    whole: bool = False,
 ) -> DataFrame:
+    """Call ``work`` on runs of edges, or on a counted remainder as a ``whole``."""
+    n_edges = MAX_TASK_EDGES if whole else min(MAX_TASK_EDGES, MAX_RANGE_EDGES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, MAX_TASK_EDGES):
+        for chunk in chunks(batches, n_edges):
             yield from work(chunk).to_batches()
 
-    return edges.mapInArrow(run, schema)
+    return (edges.repartition(1) if whole else edges).mapInArrow(run, schema)
 
 
 def _numbered(
@@ -72,7 +80,7 @@ def _merge_local_components(edges: DataFrame, depth: int) -> DataFrame:
 
     schema = "node long, component long"
     if depth and edges.count() <= MAX_TASK_EDGES:
-        return _per_chunk(edges.repartition(1), local_roots, schema)
+        return _per_chunk(edges, local_roots, schema, whole=True)
 
     claims = _per_chunk(_by_node_range(edges), local_roots, schema)
     of_node = Window.partitionBy("node").orderBy("component")
@@ -116,7 +124,7 @@ def minimum_spanning_forest(edges: DataFrame, order_by: Sequence[str]) -> DataFr
     while pending.count() > MAX_TASK_EDGES:
         picked, pending = _join_nearest_trees(pending, order_by)
         forest.append(picked)
-    rest = _per_chunk(pending.repartition(1), lambda chunk: _settle(chunk, order_by, []), schema)
+    rest = _per_chunk(pending, lambda chunk: _settle(chunk, order_by, []), schema, whole=True)
     return reduce(DataFrame.union, (part.select(*order_by) for part in (*forest, rest)))
 
 
