@@ -55,6 +55,7 @@ ON_CURVES = {
     "live index": (3, lambda p, path: vicinal.LiveIndex.create(p, curves(3, 1), path)),
     "wide audit": (32, lambda p, _: vicinal.WindowSearch(curves(32, 8), 4).candidates(few(p), p)),
     "graph": (3, lambda p, _: vicinal.knn_self_join(p, 1, curves(3, 4))),
+    "candidates": (3, lambda p, _: vicinal.WindowSearch(curves(3, 4), 4).candidates(few(p), p)),
 }
 
 
