@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import vicinal
-from tests.support import plan_of
+from tests import brute_force
+from tests.support import frame, lumpy_vectors, plan_of, rows
 from vicinal.functions import steps
-from vicinal.operators import components
+from vicinal.operators import components, exact_join
 from vicinal.operators.curves import random_shifts
 from vicinal.plans import sections, tasks, tiling
 
@@ -109,6 +110,28 @@ def test_tiles_stay_small(spark, monkeypatch, tmp_path, search):
     assert rows_per_piece(monkeypatch, tiling, lambda: run(points, f"{tmp_path}/saved")) <= 200_000
 
 
+@pytest.mark.parametrize(("layout", "dims"), [("BoxLayout", 3), ("PivotLayout", 9)])
+def test_queries_that_reach_many_tiles_are_routed_few_at_a_time(spark, monkeypatch, layout, dims):
+    class Watched(getattr(exact_join, layout)):
+        max_tile_rows = 40
+
+        def visits(self, queries, equal):
+            visits = super().visits(queries, equal)
+            n_values = len(visits.tile) * (dims + 1)
+            assert n_values <= 8000
+            return visits
+
+    monkeypatch.setattr(exact_join, layout, Watched)
+    monkeypatch.setattr(tiling, "MANY_TILES", 4)
+    monkeypatch.setattr(tiling, "MAX_ROUTED_VALUES", 8000)
+    points = {i: (*vec, i % 1000) for i, vec in lumpy_vectors(1000, 1, dims).items()}
+    queries = {i: (*vec, 10**9) for i, vec in lumpy_vectors(300, 2, dims).items()}
+    asked = frame(spark, queries, "query_id").coalesce(1)
+    # More neighbours are wanted than the sample holds, so it cannot rule out any tile.
+    found = vicinal.knn_join_exact(asked, frame(spark, points), 250)
+    assert rows(found) == brute_force.true_neighbours(queries, points, 250)
+
+
 def test_the_sample_that_tasks_hold_stops_growing():
     assert tiling.sample_rows(8) < tiling.sample_rows(400) == tiling.sample_rows(4000) <= 300_000
 

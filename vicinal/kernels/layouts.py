@@ -28,6 +28,7 @@ class Layout(Protocol):
     max_tiles: int
     max_tile_rows: int
     n_tiles: int
+    n_regions: int
 
     def __init__(self, sample: Points, n_tiles: int) -> None: ...
 
@@ -65,6 +66,7 @@ class BoxLayout:
                 corner[:, left] = corner[:, right] = corner[:, node]
             self.high[tree.axis[node], left] = self.low[tree.axis[node], right] = tree.cut[node]
             node = np.concatenate([left, right])
+        self.n_regions = 1 + sum(map(len, self._divided))
 
     def tile_of(self, vectors: np.ndarray) -> np.ndarray:
         return self.tile[self.region_of(vectors)]
@@ -131,7 +133,7 @@ class PivotLayout:
         step = max(len(sample) // (self._WITNESSES_PER_TILE * max(n_tiles, 64)), 1)
         self.witnesses = sample.take(slice(None, None, step))
         self.centres = rough_centres(self.witnesses.vectors.astype(float), n_tiles, self._PASSES)
-        self.n_tiles = len(self.centres)
+        self.n_tiles = self.n_regions = len(self.centres)
 
     def tile_of(self, vectors: np.ndarray) -> np.ndarray:
         return nearest_centres(vectors, self.centres).point

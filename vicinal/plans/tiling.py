@@ -39,6 +39,8 @@ MANY_TILES = 64
 # The outer tiles extend without end, so queries far from the data visit many. Beyond this mean
 # number of visits, one more scan measures where each tile's points really are.
 MAX_MEAN_VISITS = 3
+# A query may still reach every region. Those routed together then have this many coordinates.
+MAX_ROUTED_VALUES = 16_000_000
 
 _SAMPLED_QUERIES_PER_TASK = 250
 _SEARCH_COST_IN_MATCHES = 8
@@ -104,7 +106,10 @@ class Tiling:
         sampled = np.bincount(layout.tile_of(sample.vectors[needed]), minlength=layout.n_tiles)
         asked = drawn.filter(pc.invert(drawn["_is_point"]))
         if isinstance(layout, BoxLayout) and n_tiles > MANY_TILES and asked.num_rows:
-            n_visits = len(layout.visits(Queries.of(asked, measure=measure), equal).tile)
+            n_visits = sum(
+                len(layout.visits(Queries.of(some, measure=measure), equal).tile)
+                for some in chunks(asked.to_batches(), _queries_at_once(layout, sizes.dims))
+            )
             if n_visits > MAX_MEAN_VISITS * asked.num_rows:
                 _shrink_regions(layout, points, sizes.dims)
         return cls(
@@ -151,7 +156,8 @@ class Tiling:
         """Cogroup both sides by task: one task for each tile, slice and copy."""
         layout, spare, max_k, equal = self.layout, self.spare, self.sizes.max_k, self.equal
         slices = np.ceil(self.tile_rows / layout.max_tile_rows).clip(1).astype(np.int64)
-        copies = copies_needed(self._work_per_tile(place_queries), task_count(points))
+        at_once = _queries_at_once(layout, self.sizes.dims, int(slices.sum()))
+        copies = copies_needed(self._work_per_tile(place_queries, at_once), task_count(points))
         first_task = np.cumsum(slices * copies) - slices * copies
         search, measure = layout.search, self.measure
 
@@ -178,17 +184,17 @@ class Tiling:
                 matches = search(Points.of(tile), Queries.of(asked, measure=measure), equal)
             return report(asked.drop_columns("_task"), tile, matches)
 
-        asked = _with_task(queries, "query_id", route_queries)
-        tiles = _with_task(points, "id", route_points)
+        asked = _with_task(queries, "query_id", route_queries, at_once)
+        tiles = _with_task(points, "id", route_points, _ROUTED_AT_ONCE)
         return cogroup_by_task(asked, tiles, int((slices * copies).sum()), answer, schema)
 
-    def _work_per_tile(self, place_queries: Placement) -> np.ndarray:
-        if self.query_sample.num_rows == 0:
-            return np.zeros(self.layout.n_tiles)
-        placed, tile = place_queries(self.query_sample)
-        matches = np.minimum(placed["_k"].to_numpy(), self.tile_rows[tile])
-        work = np.bincount(tile, matches + _SEARCH_COST_IN_MATCHES, self.layout.n_tiles)
-        return work * self.sizes.n_queries / self.query_sample.num_rows
+    def _work_per_tile(self, place_queries: Placement, at_once: int) -> np.ndarray:
+        work = np.zeros(self.layout.n_tiles)
+        for some in chunks(self.query_sample.to_batches(), at_once):
+            placed, tile = place_queries(some)
+            matches = np.minimum(placed["_k"].to_numpy(), self.tile_rows[tile])
+            work += np.bincount(tile, matches + _SEARCH_COST_IN_MATCHES, len(work))
+        return work * self.sizes.n_queries / max(self.query_sample.num_rows, 1)
 
 
 def sample_rows(n_tiles: int) -> int:
@@ -197,6 +203,12 @@ def sample_rows(n_tiles: int) -> int:
     return min(n_tiles * SAMPLE_ROWS_PER_TILE, thinned)
 
 
+def _queries_at_once(layout: Layout, dims: int, n_slices: int = 1) -> int:
+    """How many queries fit a task's memory together, even if each is copied to every tile."""
+    fitting = MAX_ROUTED_VALUES // max(dims * max(layout.n_regions, n_slices), 1)
+    return min(max(fitting, 1), _ROUTED_AT_ONCE)
+
+
 def _search_columns(df: DataFrame) -> list[str]:
     names = ("vec", "_group", "_time", "_k", "_limit", "_slack")
     return [name for name in names if name in df.columns]
@@ -215,11 +227,11 @@ def _shrink_regions(layout: BoxLayout, points: DataFrame, dims: int) -> None:
     layout.shrink(regions.to_numpy(), exact_matrix(lows), exact_matrix(highs))
 
 
-def _with_task(df: DataFrame, id_column: str, route: Placement) -> DataFrame:
+def _with_task(df: DataFrame, id_column: str, route: Placement, at_once: int) -> DataFrame:
     """Copy rows for the tasks that ``route`` names; it finds a hash of the id in ``_task``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in chunks(batches, _ROUTED_AT_ONCE):
+        for table in chunks(batches, at_once):
             routed, task = route(table)
             yield from with_column(routed, "_task", task.astype(np.int32)).to_batches()
 
